@@ -1,0 +1,74 @@
+"""General-purpose pieces of Spark SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """Columns for `select` or `agg`, each written as `name="expression"`."""
+    return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
+
+
+def literal(value: object) -> str:
+    """A Python value as a SQL literal."""
+    match value:
+        case None:
+            return "NULL"
+        case str():
+            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        case datetime():
+            return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
+        case date():
+            return f"DATE '{value.isoformat()}'"
+        case float():
+            return f"{float(value)!r}D"
+        case list() | tuple():
+            return f"array({', '.join(map(literal, value))})"
+        case _:
+            return str(value)
+
+
+def one_of(expression: str, values: Iterable[object]) -> str:
+    """Whether the expression equals one of the values; false if there are none."""
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
+def first_match(cases: Mapping[str, object], otherwise: object = None) -> str:
+    """The value of the first condition that holds."""
+    branches = " ".join(f"WHEN {test} THEN {literal(value)}" for test, value in cases.items())
+    return f"CASE {branches} ELSE {literal(otherwise)} END"
+
+
+def translate(expression: str, values: Mapping[object, object], otherwise: object = None) -> str:
+    """The expression looked up in a short list of exact values."""
+    cases = {f"{expression} = {literal(key)}": value for key, value in values.items()}
+    return first_match(cases, otherwise)
+
+
+def sum_if(condition: str, value: str) -> str:
+    """The sum over the rows that meet a condition, 0 if there are none."""
+    return f"coalesce(sum(if({condition}, {value}, NULL)), 0)"
+
+
+def fingerprint(columns: Iterable[str]) -> str:
+    """An aggregate that tells two collections of rows apart, whatever their order."""
+    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
+    return f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(20,0))))"
+
+
+def stack(rows: Sequence[Sequence[str]], *names: str) -> Column:
+    """Turn each input row into several, one per sequence of expressions, with the given columns."""
+    cells = ", ".join(cell for row in rows for cell in row)
+    return F.expr(f"stack({len(rows)}, {cells}) AS ({', '.join(names)})")
+
+
+def inline_table(spark: SparkSession, rows: Iterable[Sequence[object]], *names: str) -> DataFrame:
+    """A few declared rows as a DataFrame, made without starting a Python worker."""
+    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {values} AS declared({', '.join(names)})")
