@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.functions.ratios import percent
-from pledgemart.functions.sql import named
+from pledgemart.functions.ratios import mean, percent
+from pledgemart.functions.sql import literal, named
 from pledgemart.operators.components import connected_components
 from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.overlap import SetOverlaps
+from pledgemart.periods import AS_OF
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import PLEDGES
 
@@ -16,6 +19,12 @@ from pledgemart.sources.schemas import PLEDGES
 VIRAL_PATRONS = 500
 VIRAL_DAYS = 14
 
+# A new creator has stalled on gaining fewer patrons than this within this many months, as this
+# percentage of them is expected to.
+RAMP_UP_PATRONS = 20
+RAMP_UP_MONTHS = 6
+STALLED_TARGET_PCT = 40
+
 
 def audience_overlaps(pledges: DataFrame) -> SetOverlaps:
     """Audiences as sets of patrons."""
@@ -66,6 +75,28 @@ def creator_audience_groups(
     )
 
 
+def creator_ramp_up(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """By the quarter of their first pledge, the share of creators who stall in their first months.
+
+    Creators whose first months are not over at the as-of time can't be judged yet and are left out.
+    """
+    gains = daily_gains(read_raw(spark, data_dir, PLEDGES))
+    gains = gains.select("*", *named(launch="min(day) OVER (PARTITION BY creator_id)"))
+    deadline = f"add_months(launch, {RAMP_UP_MONTHS})"
+    early = gains.where(f"day < {deadline} AND {deadline} <= {literal(as_of)}")
+    creators = early.groupBy("creator_id", "launch").agg(*named(patrons="sum(gains)"))
+    stalled = f"count_if(patrons < {RAMP_UP_PATRONS})"
+    return creators.groupBy(*named(launch_quarter="trunc(launch, 'quarter')")).agg(
+        *named(
+            creator_count="count(*)",
+            avg_patrons=mean("patrons"),
+            stalled_creators=stalled,
+            stalled_pct=percent(stalled, "count(*)"),
+            target_pct=literal(STALLED_TARGET_PCT),
+        )
+    )
+
+
 def viral_creator_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creator's best two weeks for gaining patrons, the earliest if several are as good."""
     ahead = f"RANGE BETWEEN CURRENT ROW AND {VIRAL_DAYS - 1} FOLLOWING"

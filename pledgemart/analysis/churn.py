@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pledgemart.functions.business import IS_CHURNED, expected_churn_pct
 from pledgemart.functions.dates import during, month_date, month_number, whole_days
-from pledgemart.functions.ratios import mean, money, percent
+from pledgemart.functions.money import cents, dollars, total
+from pledgemart.functions.ratios import mean, percent
 from pledgemart.functions.sql import first_match, literal, named, sum_if, translate
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.balances import monthly_balances, monthly_flows, platform_balances
@@ -34,7 +35,7 @@ def churn_reason_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     reasons = churned.groupBy("churn_reason").agg(
         *named(
             pledge_count="count(*)",
-            lost_mrr_usd=money("sum(pledge_amount_usd)"),
+            lost_mrr_usd=total("pledge_amount_usd"),
             avg_duration_days=mean("pledge_duration_days"),
         )
     )
@@ -89,7 +90,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
             cohort=month_number("started_at"),
             end_month=f"least({month_number('ended_at')}, {months.last + 1})",
         )
-    ).agg(*named(pledges="count(*)", mrr="sum(pledge_amount_usd)"))
+    ).agg(*named(pledges="count(*)", mrr=f"sum({cents('pledge_amount_usd')})"))
     ages = named(months_since=f"explode(sequence(0, {months.last} - cohort))")
     is_retained = "end_month > cohort + months_since"
     followed = lifetimes.select("*", *ages)
@@ -97,7 +98,7 @@ def cohort_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
         *named(
             cohort_size="sum(pledges)",
             retained_pledges=sum_if(is_retained, "pledges"),
-            retained_mrr_usd=money(sum_if(is_retained, "mrr")),
+            retained_mrr_usd=dollars(sum_if(is_retained, "mrr")),
             retention_pct=percent(sum_if(is_retained, "pledges"), "sum(pledges)"),
         )
     )

@@ -56,12 +56,11 @@ def engagement_by_tier_rank(
     A member is a patron of one creator, grouped by the highest tier among their live pledges.
     """
     raw, months = raw_tables(spark, data_dir), Months.before(as_of)
-    spans = month_spans(raw["pledges"], months).select(*_PAIR, "tier_id", "start_month", "end_month")
+    spans = month_spans(raw["pledges"], months)
     ranked = join_lookup(spans, raw["tiers"].select("tier_id", "tier_rank"), ["tier_id"], "left")
-    closes = ranked.select(
-        *_PAIR,
-        *named(rank="coalesce(tier_rank, 0)", month="explode(sequence(start_month, end_month - 1))"),
-    ).where(f"month >= {months.first}")
+    each_close = "explode(sequence(start_month, end_month - 1))"
+    closes = ranked.select(*_PAIR, *named(rank="coalesce(tier_rank, 0)", month=each_close))
+    closes = closes.where(f"month >= {months.first}")
 
     members = _with_events(closes, raw["engagement_events"], months)
     members = members.agg(*named(rank="max(rank)", engaged="bool_or(engaged)"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pledgemart.functions.business import size_band
 from pledgemart.functions.dates import month_date
-from pledgemart.functions.ratios import money, percent
+from pledgemart.functions.money import cents, dollars
+from pledgemart.functions.ratios import percent
 from pledgemart.functions.sql import literal, named, stack
 from pledgemart.models.calendar import time_spine
 from pledgemart.operators.balances import (
@@ -54,9 +55,9 @@ def mrr_bridge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
         "creator_id",
         *named(
             month_start_date=month_date("month"),
-            opening_mrr_usd=money("opening_mrr"),
-            **{name: money(name) for name in movements},
-            closing_mrr_usd=money("closing_mrr"),
+            opening_mrr_usd=dollars("opening_mrr"),
+            **{name: dollars(name) for name in movements},
+            closing_mrr_usd=dollars("closing_mrr"),
         ),
     )
 
@@ -67,12 +68,12 @@ def growth_by_size_band(spark: SparkSession, data_dir: str, as_of: datetime = AS
     flows = monthly_flows(read_raw(spark, data_dir, PLEDGES), _CREATOR, months)
     earning = monthly_balances(flows, _CREATOR, months).where("opening_mrr > 0")
     growth = percent("mrr_change", "opening_mrr")
-    bands = named(month_start_date=month_date("month"), size_band=size_band("opening_mrr"))
+    bands = named(month_start_date=month_date("month"), size_band=size_band("opening_mrr / 100"))
     return earning.groupBy(*bands).agg(
         *named(
             creator_count="count(*)",
-            opening_mrr_usd=money("sum(opening_mrr)"),
-            closing_mrr_usd=money("sum(closing_mrr)"),
+            opening_mrr_usd=dollars("sum(opening_mrr)"),
+            closing_mrr_usd=dollars("sum(closing_mrr)"),
             avg_growth_pct=f"avg({growth})",
             stddev_growth_pct=f"stddev_samp({growth})",
         )
@@ -94,8 +95,8 @@ def mrr_change_drivers(
         "driver_rank",
         "creator_id",
         *named(
-            mrr_change_usd=money("mrr_change"),
-            platform_change_usd=money("platform_change"),
+            mrr_change_usd=dollars("mrr_change"),
+            platform_change_usd=dollars("platform_change"),
             share_of_change_pct=percent("mrr_change", "platform_change"),
         ),
     )
@@ -111,8 +112,8 @@ def category_mrr_drops(spark: SparkSession, data_dir: str, as_of: datetime = AS_
         *named(month_start_date=month_date("month")),
         "category",
         *named(
-            opening_mrr_usd=money("opening_mrr"),
-            closing_mrr_usd=money("closing_mrr"),
+            opening_mrr_usd=dollars("opening_mrr"),
+            closing_mrr_usd=dollars("closing_mrr"),
             change_pct=percent("mrr_change", "greatest(opening_mrr, 0)"),
             platform_change_pct=percent(
                 f"sum(mrr_change) {in_month}", f"greatest(sum(opening_mrr) {in_month}, 0)"
@@ -143,7 +144,7 @@ def creator_departures(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     departures = losses.join(emptied(_CREATOR), [*_CREATOR, "month"]).select(
         *named(month_start_date=month_date("month")),
         "creator_id",
-        *named(lost_mrr_usd=money("opening_mrr")),
+        *named(lost_mrr_usd=dollars("opening_mrr")),
         "lost_patrons",
         "patrons_left_platform",
     )
@@ -164,9 +165,10 @@ def daily_live_pledges(spark: SparkSession, data_dir: str, as_of: datetime = AS_
         end=f"least(date(ended_at), {literal(after_last)})",
     )
     spans = read_raw(spark, data_dir, PLEDGES).select("*", *days).where("start < end")
+    stops_paying = "greatest(least(date(pause_started_at), end), start)"
     steps = [
-        ("start", "1", "1", "pledge_amount_usd"),
-        ("greatest(least(date(pause_started_at), end), start)", "0", "-1", "-pledge_amount_usd"),
+        ("start", "1", "1", cents("pledge_amount_usd")),
+        (stops_paying, "0", "-1", cents("-pledge_amount_usd")),
         ("end", "-1", "0", "NULL"),
     ]
     bookings = spans.select("patron_id", stack(steps, "date_day", "live", "paying", "mrr"))
@@ -186,6 +188,6 @@ def daily_live_pledges(spark: SparkSession, data_dir: str, as_of: datetime = AS_
             live_pledges=f"sum(live) {so_far}",
             paused_pledges=f"sum(live - paying) {so_far}",
             paying_patrons=f"sum(patrons) {so_far}",
-            mrr_usd=money(f"sum(mrr) {so_far}"),
+            mrr_usd=dollars(f"sum(mrr) {so_far}"),
         ),
     )

@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.functions.business import FAILED, IS_ATTEMPT, RECOVERY_HOURS, SUCCEEDED
-from pledgemart.functions.dates import month_start
-from pledgemart.functions.ratios import money, percent, ratio
-from pledgemart.functions.sql import named
+from pledgemart.functions.business import (
+    FAILED,
+    IS_ATTEMPT,
+    IS_CHARGEBACK,
+    IS_PAYMENT,
+    IS_REFUND,
+    IS_REVENUE,
+    IS_REVERSAL,
+    RECOVERY_HOURS,
+    SUCCEEDED,
+)
+from pledgemart.functions.dates import during, month_start
+from pledgemart.functions.money import cents, dollars, dollars_or_null
+from pledgemart.functions.ratios import percent, ratio
+from pledgemart.functions.sql import named, sum_if
+from pledgemart.models.calendar import dim_date
+from pledgemart.periods import AS_OF, Months
 from pledgemart.reports.health import DECLINE_BANDS
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import TRANSACTIONS
@@ -22,7 +37,7 @@ def billing_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions by day of the month, all months pooled, to show the billing peak."""
     transactions = read_raw(spark, data_dir, TRANSACTIONS)
     observed = transactions.groupBy(*named(day_of_month="day(transaction_at)")).agg(
-        *named(rows="count(*)", gross="sum(gross_amount_usd)")
+        *named(rows="count(*)", gross=f"sum({cents('gross_amount_usd')})")
     )
     days = spark.range(1, 32, numPartitions=1).select(*named(day_of_month="int(id)"))
     count = "coalesce(rows, 0)"
@@ -30,7 +45,7 @@ def billing_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
         "day_of_month",
         *named(
             tx_count=count,
-            gross_usd=money("gross"),
+            gross_usd=dollars("gross"),
             share_pct=percent(count, "sum(rows) OVER ()"),
             cumulative_share_pct=percent(
                 f"sum({count}) OVER (ORDER BY day_of_month)", "sum(rows) OVER ()"
@@ -39,6 +54,63 @@ def billing_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_revenue_calendar(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Every day's revenue beside that of the same day a month earlier, on the date dimension.
+
+    Billing follows the day of the month, so that is the fair comparison; it is null where the
+    month before has no such day.
+    """
+    months = Months.before(as_of)
+    needed = Months(months.first - 1, months.last)
+    paid = read_raw(spark, data_dir, TRANSACTIONS).where(IS_REVENUE)
+    paid = paid.where(during("transaction_at", needed))
+    daily = paid.groupBy(*named(full_date="date(transaction_at)")).agg(
+        *named(payment_count="count(*)", revenue=f"sum({cents('gross_amount_usd')})")
+    )
+    days = dim_date(spark, needed.opening.date(), needed.close.date() - timedelta(days=1))
+    same_days = "OVER (PARTITION BY day_of_month ORDER BY full_date)"
+    follows = f"add_months(lag(month_start_date) {same_days}, 1) = month_start_date"
+    filled = days.join(daily, "full_date", "left").fillna(0)
+    compared = filled.select("*", *named(before=f"if({follows}, lag(revenue) {same_days}, NULL)"))
+    return compared.where(during("full_date", months)).select(
+        "full_date",
+        "day_name",
+        "is_weekend",
+        "is_month_start",
+        "payment_count",
+        *named(
+            revenue_usd=dollars("revenue"),
+            month_before_usd=dollars_or_null("before"),
+            change_pct=percent("revenue - before", "greatest(before, 0)"),
+        ),
+    )
+
+
+def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refunds and chargebacks against collections per month; the mart's revenue leaves them in.
+
+    A transaction counts once however often it was delivered, and a reversal whatever its sign.
+    """
+    settled = read_raw(spark, data_dir, TRANSACTIONS).where(f"{IS_REVENUE} OR {IS_REVERSAL}")
+    amount = cents(f"if({IS_PAYMENT}, gross_amount_usd, abs(gross_amount_usd))")
+    distinct = settled.groupBy("transaction_id", "transaction_type").agg(
+        *named(month_start_date=month_start("min(transaction_at)"), amount=f"max({amount})")
+    )
+    collected = sum_if(IS_PAYMENT, "amount")
+    return distinct.groupBy("month_start_date").agg(
+        *named(
+            collected_usd=dollars(collected),
+            refunds=f"count_if({IS_REFUND})",
+            refunded_usd=dollars(sum_if(IS_REFUND, "amount")),
+            chargebacks=f"count_if({IS_CHARGEBACK})",
+            charged_back_usd=dollars(sum_if(IS_CHARGEBACK, "amount")),
+            reversed_pct=percent(f"sum(amount) - {collected}", collected),
+        )
+    )
+
+
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, the bills that fail at the first attempt and those paid within seven days.
 
@@ -81,9 +153,9 @@ def decline_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     attempts, as in a processor outage. Its commonest failure reason points to the cause.
     """
     attempts = read_raw(spark, data_dir, TRANSACTIONS).where(IS_ATTEMPT)
-    reasons = attempts.groupBy(
-        *named(transaction_date="date(transaction_at)", reason=f"if({FAILED}, failure_reason, NULL)")
-    ).agg(*named(tried="count(*)", declined=f"count_if({FAILED})"))
+    reason = f"if({FAILED}, failure_reason, NULL)"
+    reasons = attempts.groupBy(*named(transaction_date="date(transaction_at)", reason=reason))
+    reasons = reasons.agg(*named(tried="count(*)", declined=f"count_if({FAILED})"))
     commonest = "(min(struct(-declined, reason)) FILTER (WHERE reason IS NOT NULL)).reason"
     days = reasons.groupBy("transaction_date").agg(
         *named(attempts="sum(tried)", failed="sum(declined)", top_failure_reason=commonest)

@@ -17,8 +17,10 @@ from pledgemart.functions.business import (
     size_band,
 )
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.ratios import money, percent, ratio
-from pledgemart.functions.sql import literal, named, stack, translate
+from pledgemart.functions.money import cents, dollars, total
+from pledgemart.functions.ratios import percent, ratio, rounded_mean
+from pledgemart.functions.sql import inline_table, literal, named, stack, translate
+from pledgemart.models.staging import staged_tables
 from pledgemart.operators.balances import platform_balances
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.operators.ranking import with_position
@@ -38,6 +40,9 @@ CATEGORY_TARGETS = {
 SIZE_BAND_TARGETS = {"emerging": 60, "established": 30, "top_creator": 10}
 TIER_RANK_TARGETS = {1: 50, 2: 35, 3: 12, 4: 3}
 
+# The expected monthly price of each tier rank, as lowest and highest amount in dollars.
+TIER_PRICE_TARGETS = {1: (2, 5), 2: (7, 15), 3: (20, 50), 4: (75, 150)}
+
 # Expected platform figures in percent, as lowest and highest value.
 COHERENCE_TARGETS = {"mrr_growth": (50, 50), "monthly_churn": (6, 8), "payment_success": (92, 92)}
 
@@ -49,7 +54,7 @@ def creator_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     """How creators spread over categories, size bands and numbers of tiers."""
     raw = raw_tables(spark, data_dir)
     live = raw["pledges"].where(live_at(as_of))
-    mrr = live.groupBy("creator_id").agg(*named(mrr="sum(pledge_amount_usd)"))
+    mrr = live.groupBy("creator_id").agg(*named(mrr=total("pledge_amount_usd")))
     tiers = raw["tiers"].groupBy("creator_id").agg(*named(tiers="count(*)"))
     creators = raw["creators"].join(mrr, "creator_id", "left").join(tiers, "creator_id", "left")
 
@@ -77,7 +82,7 @@ def tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(
             pledge_count="count(*)",
             members="count(DISTINCT patron_id, creator_id)",
-            mrr_usd=money("sum(pledge_amount_usd)"),
+            mrr_usd=total("pledge_amount_usd"),
             min_price_usd="min(price_usd)",
             max_price_usd="max(price_usd)",
         )
@@ -94,6 +99,39 @@ def tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tier_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rank, the tiers on offer and how many are priced outside the rank's expected range."""
+    ranges = [(rank, *prices) for rank, prices in TIER_PRICE_TARGETS.items()]
+    targets = inline_table(spark, ranges, "tier_rank", "target_low_usd", "target_high_usd")
+    offered = staged_tables(spark, data_dir)["tiers"].where("is_active")
+    ranks = offered.join(F.broadcast(targets), "tier_rank", "left").groupBy(*targets.columns)
+    return ranks.agg(
+        *named(
+            tier_count="count(*)",
+            priced_below="sum(int(price_usd < target_low_usd))",
+            priced_above="sum(int(price_usd > target_high_usd))",
+            avg_price_usd=rounded_mean("price_usd"),
+        )
+    )
+
+
+def patron_value_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patrons by value tier: what they have spent, and how much of today's MRR rests on them."""
+    staged = staged_tables(spark, data_dir)
+    running = staged["pledges"].where("is_currently_active").groupBy("patron_id")
+    running = running.agg(*named(mrr=f"sum({cents('pledge_amount_usd')})"))
+    by_tier = staged["patrons"].join(running, "patron_id", "left").groupBy("patron_value_tier")
+    tiers = by_tier.agg(
+        *named(
+            patron_count="count(*)",
+            paying_patrons="count(mrr)",
+            lifetime_spend_usd=total("lifetime_spend_usd"),
+            mrr_usd=dollars("sum(mrr)"),
+        )
+    )
+    return tiers.select("*", *named(mrr_share_pct=percent("mrr_usd", "sum(mrr_usd) OVER ()")))
+
+
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """New pledges, new patrons, engagement and expired cards by month of the year; 1 is average."""
     raw = raw_tables(spark, data_dir)
@@ -120,22 +158,22 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of each tenth of the creators, from the best-earning tenth down."""
     raw = raw_tables(spark, data_dir)
     earned = raw["payment_transactions"].where(IS_REVENUE).groupBy("creator_id")
-    earned = earned.agg(*named(revenue="sum(gross_amount_usd)"))
+    earned = earned.agg(*named(revenue=f"sum({cents('gross_amount_usd')})"))
     creators = raw["creators"].join(earned, "creator_id", "left")
-    creators = creators.select("creator_id", *named(revenue=money("revenue")))
+    creators = creators.select("creator_id", *named(revenue="coalesce(revenue, 0)"))
 
     placed = with_position(creators, [F.desc("revenue"), "creator_id"])
     deciles = placed.groupBy(*named(decile="int(10 * (position - 1) DIV group_size + 1)")).agg(
         *named(
             creator_count="count(*)",
-            revenue_usd=money("sum(revenue)"),
-            min_revenue_usd="min(revenue)",
+            revenue_usd=dollars("sum(revenue)"),
+            min_revenue_usd=dollars("min(revenue)"),
         )
     )
-    total = "sum(revenue_usd) OVER ()"
+    overall = "sum(revenue_usd) OVER ()"
     shares = named(
-        share_pct=percent("revenue_usd", total),
-        cumulative_share_pct=percent("sum(revenue_usd) OVER (ORDER BY decile)", total),
+        share_pct=percent("revenue_usd", overall),
+        cumulative_share_pct=percent("sum(revenue_usd) OVER (ORDER BY decile)", overall),
     )
     return deciles.select("*", *shares)
 
@@ -148,15 +186,15 @@ def approx_earnings_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     raw = raw_tables(spark, data_dir)
     by_month = named(month_start_date=month_start("transaction_at"))
     earnings = raw["payment_transactions"].where(IS_REVENUE).groupBy("creator_id", *by_month)
-    earnings = earnings.agg(*named(earned=money("sum(net_amount_usd)")))
+    earnings = earnings.agg(*named(earned=f"coalesce(sum({cents('net_amount_usd')}), 0)"))
     cuts = f"approx_percentile(earned, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
     groups = earnings.join(raw["creators"], "creator_id").groupBy("category", "month_start_date")
     return groups.agg(
         *named(
             creator_count="count(*)",
-            p50_usd=f"{cuts}[0]",
-            p90_usd=f"{cuts}[1]",
-            p99_usd=f"{cuts}[2]",
+            p50_usd=dollars(f"{cuts}[0]"),
+            p90_usd=dollars(f"{cuts}[1]"),
+            p99_usd=dollars(f"{cuts}[2]"),
         )
     )
 
@@ -164,7 +202,7 @@ def approx_earnings_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 def platform_coherence_checks(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """MRR growth over the reporting months, mean monthly churn and payment success, with targets."""
+    """Overall MRR growth, mean monthly churn and payment success, beside their targets."""
     raw = raw_tables(spark, data_dir)
     from_pledges = platform_balances(raw["pledges"], Months.before(as_of)).select(
         *named(
@@ -181,6 +219,7 @@ def platform_coherence_checks(
             (literal(name), name, *map(literal, COHERENCE_TARGETS[name]))
             for name in figures.columns
         ]
-        return figures.select(stack(rows, "check_name", "measured_pct", "target_low", "target_high"))
+        columns = ("check_name", "measured_pct", "target_low", "target_high")
+        return figures.select(stack(rows, *columns))
 
     return union_all(map(beside_targets, [from_pledges, from_payments]))

@@ -8,6 +8,7 @@ removed, and the search repeats, so the answers never overlap and their contribu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import combinations
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemart.functions.business import FAILED, IS_ATTEMPT, SUCCEEDED, price_bucket
+from pledgemart.functions.money import cents
 from pledgemart.functions.ratios import percent, ratio
 from pledgemart.functions.sql import first_match, literal, named, sum_if
 from pledgemart.models.staging import staged_tables
-from pledgemart.operators.joins import join_lookup
+from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.periods import AS_OF, Months
 from pledgemart.sources.raw import Tables
 from pledgemart.sources.scratch import materialize
@@ -28,7 +30,8 @@ Period = tuple[datetime, datetime]
 Segment = dict[str, str]
 
 CREATOR_ATTRIBUTES = ("category", "plan", "country")
-ATTRIBUTES = ("creator", *CREATOR_ATTRIBUTES, "payment_method", "price_bucket", "pledge_kind")
+PAYMENT_ATTRIBUTES = ("payment_method", "price_bucket", "pledge_kind")
+ATTRIBUTES = ("creator", *CREATOR_ATTRIBUTES, *PAYMENT_ATTRIBUTES)
 MAX_DEPTH = 3
 EXPLAINED_ENOUGH = 0.9
 REMAINDER = "everything else"
@@ -36,18 +39,18 @@ REMAINDER = "everything else"
 
 @dataclass(frozen=True)
 class Kpi:
-    """The sum of `part` over payment attempts or, given a `whole`, its percentage of that sum."""
+    """An amount, summed in cents over payment attempts, or a `part` as percentage of a `whole`."""
 
     part: str
     whole: str | None = None
 
 
-_REVENUE = f"if({SUCCEEDED}, gross_amount_usd, 0)"
-_FEES = f"if({SUCCEEDED}, platform_fee_usd, 0)"
+_REVENUE = f"if({SUCCEEDED}, {cents('gross_amount_usd')}, 0)"
+_FEES = f"if({SUCCEEDED}, {cents('platform_fee_usd')}, 0)"
 KPIS = {
     "revenue": Kpi(_REVENUE),
     "platform_fees": Kpi(_FEES),
-    "net_earnings": Kpi(f"if({SUCCEEDED}, net_amount_usd, 0)"),
+    "net_earnings": Kpi(f"if({SUCCEEDED}, {cents('net_amount_usd')}, 0)"),
     "take_rate": Kpi(_FEES, _REVENUE),
     "decline_rate": Kpi(f"int({FAILED})", "1"),
 }
@@ -89,7 +92,7 @@ def kpi_root_cause_search(
 
     def value(period: str) -> str:
         part = f"part_{period}"
-        return percent(part, f"whole_{period}") if KPIS[kpi].whole else f"double({part})"
+        return percent(part, f"whole_{period}") if KPIS[kpi].whole else f"{part} / 100"
 
     return parts.select(
         *named(kpi=literal(kpi), before_start=literal(before[0]), after_start=literal(after[0])),
@@ -142,7 +145,7 @@ def _effect(kpi: Kpi, total: Row) -> str:
     which covers both a change of their own rate and a shift of volume towards them.
     """
     if not kpi.whole:
-        return "double(part_after - part_before)"
+        return "(part_after - part_before) / 100"
     old_rate = ratio(literal(total["part_before"]), literal(total["whole_before"]))
 
     def pull(period: str) -> str:
@@ -159,10 +162,9 @@ def _search(cells: DataFrame, effect: str, max_segments: int) -> list[Segment]:
     segments: list[Segment] = []
     unexplained = move
     while move and unexplained / move > 1 - EXPLAINED_ENOUGH and len(segments) < max_segments:
-        candidates = cells.groupingSets(_attribute_sets(), *ATTRIBUTES).agg(*named(**_SUMS))
         share = ratio("volume", literal(volume))
         excess = f"(effect - {share} * {literal(unexplained)}) / {literal(move)}"
-        scored = candidates.select(*ATTRIBUTES, *measured).select(
+        scored = _candidates(cells).select(*ATTRIBUTES, *measured).select(
             "*",
             *named(
                 score=ratio(f"round({excess}, 9)", f"sqrt(greatest({share} * (1 - {share}), 0))"),
@@ -179,14 +181,21 @@ def _search(cells: DataFrame, effect: str, max_segments: int) -> list[Segment]:
     return segments
 
 
-def _attribute_sets() -> list[tuple[str, ...]]:
-    """The combinations worth trying; a creator already settles category, plan and country."""
-    return [
-        names
-        for depth in range(1, MAX_DEPTH + 1)
-        for names in combinations(ATTRIBUTES, depth)
-        if "creator" not in names or set(names).isdisjoint(CREATOR_ATTRIBUTES)
-    ]
+def _candidates(cells: DataFrame) -> DataFrame:
+    """The sums of every segment; an attribute that is not part of it is null.
+
+    Most combinations leave out the creator, so they are formed from the far fewer cells of all
+    creators together. A creator, in turn, already settles category, plan and country.
+    """
+
+    def sums(rows: DataFrame, fixed: Sequence[str], free: Sequence[str]) -> DataFrame:
+        sizes = range(1 - len(fixed), MAX_DEPTH + 1 - len(fixed))
+        sets = [(*fixed, *names) for size in sizes for names in combinations(free, size)]
+        return rows.groupingSets(sets, *fixed, *free).agg(*named(**_SUMS))
+
+    shared = [*CREATOR_ATTRIBUTES, *PAYMENT_ATTRIBUTES]
+    pooled = cells.groupBy(*shared).agg(*named(**_SUMS))
+    return union_all([sums(pooled, [], shared), sums(cells, ["creator"], PAYMENT_ATTRIBUTES)])
 
 
 def _condition(segment: Segment) -> str:

@@ -14,7 +14,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemart.forecasting.features import pledge_snapshots
+from pledgemart.forecasting.features import FEATURES, pledge_snapshots
 from pledgemart.forecasting.linear import LinearModel
 from pledgemart.functions.ratios import ratio
 from pledgemart.functions.sql import literal, named, stack
@@ -42,8 +42,18 @@ INPUTS = {
     "retry_failed": "int(failed_payments > 1)",
     "log_creator_posts": "log1p(creator_posts)",
     "creator_silent": "int(creator_posts = 0)",
-    "paused": "if(pause_started_at < snapshot_at, 1, 0)",
-    "log_amount": "log1p(greatest(pledge_amount_usd, 0))",
+    "paused": "int(is_paused)",
+    "log_amount": "log1p(amount)",
+}
+
+# For training, the logarithm of each feature is rounded to a multiple of this step.
+_LOG_STEPS = {
+    "tenure_days": 0.25,
+    "engagement_score": 0.5,
+    "days_since_event": 0.5,
+    "failed_payments": 0.5,
+    "creator_posts": 0.5,
+    "amount": 1.0,
 }
 
 
@@ -61,22 +71,37 @@ def known_snapshots(raw: Tables, cutoff: int, months_back: int = 0) -> DataFrame
     """Snapshots up to the opening of the numbered month `cutoff`, with later ends erased."""
     known_end = F.expr(f"if(ended_at < {literal(first_instant(cutoff))}, ended_at, NULL)")
     known = ChainMap({"pledges": raw["pledges"].withColumn("ended_at", known_end)}, raw)
-    return pledge_snapshots(known, Months(cutoff - months_back, cutoff))
+    terms = named(
+        is_paused="(pause_started_at < snapshot_at) IS TRUE",
+        amount="double(greatest(pledge_amount_usd, 0))",
+    )
+    snapshots = pledge_snapshots(known, Months(cutoff - months_back, cutoff))
+    return snapshots.select("pledge_id", "month", "end_month", *FEATURES, *terms)
 
 
 def train(snapshots: DataFrame, cutoff: int) -> LinearModel:
     """Fit on the snapshots whose outcome is known at the cutoff.
 
-    With fewer cases of an outcome than inputs, the model is just the smoothed overall rate.
+    Snapshots with the same rounded features become one weighted example. All of them count, yet
+    the passes of the fit run over a table that stops growing with the platform. With fewer cases
+    of an outcome than inputs, the model is just the smoothed overall rate.
     """
-    examples = snapshots.where(f"month + {HORIZON_MONTHS} <= {cutoff}").select(
-        "*", *named(label=f"double(end_month < month + {HORIZON_MONTHS})")
+    rounded = {
+        name: f"expm1(rint(log1p({name}) / {step}) * {step})" for name, step in _LOG_STEPS.items()
+    }
+    known = snapshots.where(f"month + {HORIZON_MONTHS} <= {cutoff}")
+    profiles = known.groupBy("is_paused", *named(**rounded)).agg(
+        *named(cases="count(*)", ended=f"count_if(end_month < month + {HORIZON_MONTHS})")
     )
-    ended, stayed = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    if min(ended, stayed) < len(INPUTS):
-        return LinearModel(math.log((ended + 1) / (stayed + 1)))
-    learner = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-4)
-    return LinearModel.fit(examples, INPUTS, learner)
+    with Scratch(snapshots.sparkSession) as scratch:
+        examples = scratch.keep(profiles.select("*", *named(label="ended / cases")))
+        ended, cases = examples.selectExpr("nvl(sum(ended), 0)", "nvl(sum(cases), 0)").first()
+        if min(ended, cases - ended) < len(INPUTS):
+            return LinearModel(math.log((ended + 1) / (cases - ended + 1)))
+        learner = GeneralizedLinearRegression(
+            family="binomial", weightCol="cases", regParam=1e-3, tol=1e-4
+        )
+        return LinearModel.fit(examples, INPUTS, learner)
 
 
 def score(model: LinearModel, snapshots: DataFrame, cutoff: int) -> DataFrame:
@@ -124,8 +149,7 @@ def churn_prediction(
     scores = warehouse.table(MARTS, "churn_scores", comment="Churn risk in the held-out quarter")
 
     with Scratch(spark) as scratch:
-        snapshots = known_snapshots(raw, cutoff, HORIZON_MONTHS + TRAINING_MONTHS - 1)
-        snapshots = scratch.keep(snapshots.drop("patron_id", "creator_id"))
+        snapshots = scratch.keep(known_snapshots(raw, cutoff, HORIZON_MONTHS + TRAINING_MONTHS - 1))
         model = train(snapshots, cutoff)
         model.save(model_table(warehouse))
         scores.replace(score(model, snapshots, cutoff).join(outcomes, "pledge_id"))

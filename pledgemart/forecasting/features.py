@@ -17,7 +17,13 @@ from pledgemart.sources.raw import Tables, raw_tables
 from pledgemart.sources.stored import ByMonth
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
-FEATURES = ["tenure_days", "engagement_score", "failed_payments", "creator_posts", "days_since_event"]
+FEATURES = [
+    "tenure_days",
+    "engagement_score",
+    "failed_payments",
+    "creator_posts",
+    "days_since_event",
+]
 
 _PAIR = ["patron_id", "creator_id"]
 
@@ -66,8 +72,9 @@ def pledge_snapshots(raw: Tables, snapshots: Months) -> DataFrame:
 
     terms = ["pledge_id", *_PAIR, "pledge_amount_usd", "started_at", "ended_at", "pause_started_at"]
     spans = month_spans(raw["pledges"].select(*terms), snapshots)
-    pledges = join_lookup(spans, posts, ["creator_id"], "left")
-    pledges = join_lookup(pledges, engagement, _PAIR, "left").join(failures, "pledge_id", "left")
+    pledges = spans.join(failures, "pledge_id", "left")
+    pledges = join_lookup(pledges, posts, ["creator_id"], "left", keyed_like=spans)
+    pledges = join_lookup(pledges, engagement, _PAIR, "left", keyed_like=spans)
 
     repeated = pledges.select("*", *named(month="explode(sequence(start_month + 1, end_month))"))
     dated = repeated.where(f"month <= {snapshots.last}").select(

@@ -16,7 +16,7 @@ from pledgemart.sources.schemas import PLEDGES
 
 INFLOW_MONTHS = 12
 
-# From this month of tenure on, churn no longer changes, so older pledges need no class of their own.
+# From this month of tenure on, churn no longer changes, so all older pledges form one class.
 _SETTLED = max(EXPECTED_CHURN_PCT)
 _TENURES = range(1, _SETTLED + 1)
 

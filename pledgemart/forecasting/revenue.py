@@ -17,7 +17,8 @@ from pledgemart.forecasting.features import by_month, value_in
 from pledgemart.forecasting.linear import LinearModel
 from pledgemart.functions.business import IS_REVENUE
 from pledgemart.functions.dates import month_date, month_number
-from pledgemart.functions.ratios import money, ratio
+from pledgemart.functions.money import cents, dollars
+from pledgemart.functions.ratios import ratio
 from pledgemart.functions.sql import literal, named
 from pledgemart.operators.balances import monthly_flows
 from pledgemart.operators.joins import union_all
@@ -61,11 +62,11 @@ def forecast_cases(raw: Tables, origins: Months) -> DataFrame:
         paid.where(f"transaction_at < {literal(history.close)}"),
         ["creator_id"],
         f"greatest({month_number('transaction_at')}, {history.first - 1})",
-        revenues="sum(gross_amount_usd)",
+        revenues=f"sum({cents('gross_amount_usd')})",
     )
     paying = raw["pledges"].withColumn("ended_at", F.expr("least(ended_at, pause_started_at)"))
     flows = monthly_flows(paying, ["creator_id"], history)
-    changes = by_month(flows, ["creator_id"], "month", changes="bigint(100 * sum(mrr_change))")
+    changes = by_month(flows, ["creator_id"], "month", changes="sum(mrr_change)")
 
     def mrr_at(month: str) -> str:
         add = f"(total, change) -> total + if(change.key < {month}, change.value, 0)"
@@ -77,14 +78,14 @@ def forecast_cases(raw: Tables, origins: Months) -> DataFrame:
     known = creators.where("array_min(map_keys(revenues)) < origin").select(
         "*",
         *named(
-            last_revenue=f"double({recent[0]})",
-            recent_revenue=ratio(" + ".join(recent), str(LOOKBACK_MONTHS)),
+            last_revenue=ratio(recent[0], "100"),
+            recent_revenue=ratio(" + ".join(recent), f"100 * {LOOKBACK_MONTHS}"),
             running_mrr=mrr_at("origin"),
             mrr_trend=f"{mrr_at('origin')} - {mrr_at(f'origin - {LOOKBACK_MONTHS}')}",
         ),
     )
     cases = known.select("*", *named(ahead=f"explode(sequence(0, {HORIZON_MONTHS - 1}))"))
-    outcome = named(revenue=money(value_in("revenues", "origin + ahead")))
+    outcome = named(revenue=dollars(value_in("revenues", "origin + ahead")))
     return cases.select("*", *outcome).drop("revenues", "changes")
 
 
@@ -95,7 +96,8 @@ def train(cases: DataFrame, origin: int) -> LinearModel:
     """
     size = "greatest(abs(last_revenue), abs(recent_revenue), abs(running_mrr))"
     known = cases.where(f"origin + ahead < {origin} AND origin >= {origin - TRAINING_ORIGINS}")
-    examples = known.select("*", *named(label="revenue - last_revenue", weight=f"1 / (10 + {size})"))
+    target = named(label="revenue - last_revenue", weight=f"1 / (10 + {size})")
+    examples = known.select("*", *target)
     if not examples.selectExpr("min(label) < max(label)").first()[0]:
         return LinearModel()
     learner = GeneralizedLinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight")

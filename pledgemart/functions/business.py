@@ -13,6 +13,11 @@ FAILED = "transaction_status = 'failed'"
 IS_REVENUE = f"({IS_PAYMENT} AND {SUCCEEDED})"
 IS_ATTEMPT = f"({IS_PAYMENT} AND ({SUCCEEDED} OR {FAILED}))"
 
+IS_REFUND = "transaction_type = 'refund'"
+IS_CHARGEBACK = "transaction_type = 'chargeback'"
+_WENT_THROUGH = "transaction_status IN ('succeeded', 'refunded')"
+IS_REVERSAL = f"(({IS_REFUND} OR {IS_CHARGEBACK}) AND {_WENT_THROUGH})"
+
 IS_ACTIVE = "pledge_status = 'active'"
 IS_CHURNED = "pledge_status = 'churned'"
 IS_CURRENTLY_ACTIVE = f"({IS_ACTIVE} AND pause_started_at IS NULL)"

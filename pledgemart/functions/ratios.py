@@ -1,15 +1,10 @@
-"""Money and ratios. Every ratio is null when its divisor is null or zero.
+"""Ratios and means. Every ratio is null when its divisor is null or zero.
 
-Rounded ratios are worked out in decimals, with halves going away from zero: binary floating point
-would put some exact halves on the wrong side.
+Rounded ones are worked out in whole numbers, with halves going away from zero: binary floating
+point would put some exact halves on the wrong side.
 """
 
-MONEY = "DECIMAL(20,2)"
-
-
-def money(amount: str) -> str:
-    """An amount as the type of all reported money, with null as 0."""
-    return f"CAST(coalesce({amount}, 0) AS {MONEY})"
+from decimal import Decimal
 
 
 def ratio(part: str, whole: str) -> str:
@@ -19,26 +14,27 @@ def ratio(part: str, whole: str) -> str:
 
 def percent(part: str, whole: str) -> str:
     """An unrounded percentage."""
-    return ratio(f"100 * ({part})", whole)
+    return ratio(f"100 * CAST({part} AS DOUBLE)", whole)
 
 
-def rounded_percent(part: str, whole: str) -> str:
-    """A percentage with two decimal places."""
-    quotient = f"try_divide(100 * CAST({part} AS {MONEY}), CAST({whole} AS {MONEY}))"
-    return f"CAST(round({quotient}, 2) AS {MONEY})"
+def mean(column: str) -> str:
+    """The unrounded mean of the non-null values, summed exactly and so independent of row order."""
+    return ratio(f"sum({column})", f"count({column})")
+
 
+def rounded_ratio(part: str, whole: str, places: int = 2, digits: int = 20) -> str:
+    """The quotient of two integers or decimals, as a decimal with the given digits and places."""
+    halves = f"({2 * 10**places}L * ({part}) DIV nullif({whole}, 0))"
+    # `halves` is cut toward zero; its odd half, if any, carries the result away from zero.
+    units = f"({halves} - {halves} DIV 2)"
+    return f"CAST({units} * {Decimal(10) ** -places:f} AS DECIMAL({digits},{places}))"
 
-def rounded_ratio(part: str, whole: str, places: int = 2) -> str:
-    """A quotient with the given number of decimal places."""
-    quotient = f"try_divide(CAST({part} AS {MONEY}), CAST({whole} AS {MONEY}))"
-    return f"CAST(round({quotient}, {places}) AS DECIMAL(20,{places}))"
+
+def rounded_percent(part: str, whole: str, digits: int = 20) -> str:
+    """A percentage with two decimal places."""
+    return rounded_ratio(f"100L * ({part})", whole, digits=digits)
 
 
 def rounded_mean(column: str) -> str:
     """The mean of the non-null values with two places, rounded once; `avg` would round twice."""
     return rounded_ratio(f"sum({column})", f"count({column})")
-
-
-def mean(column: str) -> str:
-    """The unrounded mean of the non-null values, summed exactly and so independent of row order."""
-    return ratio(f"sum({column})", f"count({column})")

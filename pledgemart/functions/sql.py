@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime
 
@@ -20,7 +21,8 @@ def literal(value: object) -> str:
         case None:
             return "NULL"
         case str():
-            return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+            # A brace is escaped too, or Spark would substitute a variable for `${name}`.
+            return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
         case datetime():
             return f"TIMESTAMP '{value.isoformat(sep=' ')}'"
         case date():
@@ -58,8 +60,9 @@ def sum_if(condition: str, value: str) -> str:
 
 def fingerprint(columns: Iterable[str]) -> str:
     """An aggregate that tells two collections of rows apart, whatever their order."""
-    values = ", ".join(f"{name}, {name} IS NULL" for name in columns)
-    return f"concat_ws(':', count(*), sum(CAST(xxhash64({values}) AS DECIMAL(20,0))))"
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in columns)})"
+    # Equal rows cancel out in the XOR, so a part of each hash that cannot overflow is summed too.
+    return f"concat_ws(':', count(*), bit_xor({row_hash}), sum(shiftright({row_hash}, 42)))"
 
 
 def stack(rows: Sequence[Sequence[str]], *names: str) -> Column:

@@ -1,4 +1,4 @@
-"""What happened per creator and month: the additive measures behind the mart.
+"""What happened per creator and month: the additive measures behind the mart, with money in cents.
 
 Distinct patrons and posts are counted in two steps, first per patron or post and then as a sum of
 flags. That spreads a hot creator over all tasks, and it avoids the copy of every input row that
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgemart.functions.business import FAILED, IS_ACTIVE, IS_CHURNED, IS_PAYMENT, SUCCEEDED
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.ratios import MONEY, money, rounded_percent, rounded_ratio
+from pledgemart.functions.money import cents, dollars, dollars_or_null
+from pledgemart.functions.ratios import rounded_ratio
 from pledgemart.functions.sql import named, sum_if
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.joins import join_lookup, union_all
@@ -28,20 +29,19 @@ ACTIVITY_TIMES = {
     "engagement_events": "event_at",
 }
 
-# Aggregates over pledge payments. Refunds and chargebacks are other types and subtract nothing.
-PAYMENT_MEASURES = {
-    "gross_revenue_usd": sum_if(SUCCEEDED, "gross_amount_usd"),
-    "platform_fees_usd": sum_if(SUCCEEDED, "platform_fee_usd"),
-    "processing_fees_usd": sum_if(SUCCEEDED, "processing_fee_usd"),
-    "net_creator_earnings_usd": sum_if(SUCCEEDED, "net_amount_usd"),
-    "successful_transactions": f"count_if({SUCCEEDED})",
-    "failed_transactions": f"count_if({FAILED})",
-    "declined_amount_usd": sum_if(FAILED, "gross_amount_usd"),
+AVERAGE_PLEDGE = rounded_ratio("billed_cents", "100 * billings", places=6, digits=16)
+
+# A patron counts in a class if any of their billed pledges to the creator meets its condition.
+_STATUS_CLASSES = {
+    "active_patrons": IS_ACTIVE,
+    "new_patrons": "is_first_pledge",
+    "churned_patrons": IS_CHURNED,
+}
+_TIER_CLASSES = {
+    "tier_1_patrons": "tier_rank = 1",
+    "tier_2_patrons": "tier_rank = 2",
+    "tier_3_plus_patrons": "tier_rank >= 3",
 }
-DECLINE_RATE = money(
-    rounded_percent("failed_transactions", "successful_transactions + failed_transactions")
-)
-AVERAGE_PLEDGE = f"CAST({rounded_ratio('billed_usd', 'billings', 6)} AS DECIMAL(16,6))"
 
 
 class Section(Flag):
@@ -63,126 +63,83 @@ def monthly_activity(staged: Tables, sections: Section = Section.ALL) -> DataFra
     parts = []
     if Section.PLEDGES in sections:
         tiers = staged["tiers"] if Section.TIERS in sections else None
-        parts.append(_billed_patrons(staged["pledges"], staged["payment_transactions"], tiers))
+        parts.append(monthly_billings(staged["pledges"], staged["payment_transactions"], tiers))
     if Section.PAYMENTS in sections:
         parts.append(monthly_payments(staged["payment_transactions"]))
     if Section.CONTENT in sections:
-        parts.append(_published_posts(staged["posts"]))
+        parts.append(monthly_content(staged["posts"]))
     if Section.ENGAGEMENT in sections:
-        parts.append(_engaged_patrons(staged["engagement_events"]))
-    rows = union_all(parts)
-    sums = {name: f"sum({name})" for name in rows.columns if name not in KEY}
-    return rows.groupBy(*KEY).agg(*named(**sums))
-
-
-def monthly_payments(transactions: DataFrame) -> DataFrame:
-    """`PAYMENT_MEASURES` by the creator on the transaction, from a batch or a stream."""
-    by_month = named(month_start_date=month_start("transaction_at"))
-    payments = transactions.where(IS_PAYMENT)
-    return payments.groupBy("creator_id", *by_month).agg(*named(**PAYMENT_MEASURES))
-
-
-def with_previous(activity: DataFrame) -> DataFrame:
-    """Add `prev_mrr` and `prev_patrons` from the creator's last billed month before this one.
-
-    That need not be the calendar month before. A month without billings is compared with nothing.
-    """
-    by_month = "OVER (PARTITION BY creator_id ORDER BY month_start_date)"
-
-    def previous(measure: str) -> str:
-        return f"if({measure} IS NULL, NULL, lag({measure}) IGNORE NULLS {by_month})"
-
-    earlier = named(prev_mrr=previous("gross_mrr_usd"), prev_patrons=previous("active_patrons"))
-    return activity.select("*", *earlier)
-
-
-def monthly_pledge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patrons and MRR per creator and billed month, with the values of the billed month before.
-
-    `distinct_mrr_usd` counts each pledge once, and so shows how far retries inflate gross MRR.
-    """
-    activity = monthly_activity(staged_tables(spark, data_dir), Section.PLEDGES | Section.TIERS)
-    amounts = ("gross_mrr_usd", "new_mrr_usd", "churned_mrr_usd", "distinct_mrr_usd")
-    return with_previous(activity).select(
-        *KEY,
-        "total_patrons",
-        *_PATRON_CLASSES,
-        *_TIER_CLASSES,
-        *named(
-            **{name: money(name) for name in amounts},
-            avg_pledge_amount_usd=AVERAGE_PLEDGE,
-            prev_mrr=f"CAST(prev_mrr AS {MONEY})",
-        ),
-        "prev_patrons",
-    )
+        parts.append(monthly_engagement(staged["engagement_events"]))
+    return _add_up(union_all(parts)) if len(parts) > 1 else parts[0]
 
 
-_PATRON_CLASSES = {
-    "active_patrons": IS_ACTIVE,
-    "new_patrons": "is_first_pledge",
-    "churned_patrons": IS_CHURNED,
-}
-_TIER_CLASSES = {
-    "tier_1_patrons": "tier_rank = 1",
-    "tier_2_patrons": "tier_rank = 2",
-    "tier_3_plus_patrons": "tier_rank >= 3",
-}
-
-
-def _billed_patrons(
-    pledges: DataFrame, transactions: DataFrame, tiers: DataFrame | None
+def monthly_billings(
+    pledges: DataFrame, transactions: DataFrame, tiers: DataFrame | None = None
 ) -> DataFrame:
-    """One row per patron, creator and month in which a pledge between them has a transaction.
+    """Patrons and MRR over the pledges with a transaction in the month, by the pledge's creator.
 
     Two things follow from the definition of the mart. A pledge's amount counts once per
     transaction row of any kind, so a retry doubles it. And a pledge is classed by its status
     today, also in past months; `operators.balances` gives the point-in-time view.
     """
-    classes = dict(_PATRON_CLASSES)
-    pledges = pledges.selectExpr(
-        "pledge_id",
-        "patron_id",
-        "creator_id",
-        "tier_id",
-        "pledge_amount_usd",
-        "pledge_status",
-        "is_first_pledge",
-    )
+    classes = dict(_STATUS_CLASSES)
     if tiers is not None:
         classes |= _TIER_CLASSES
         pledges = join_lookup(pledges, tiers.select("tier_id", "tier_rank"), ["tier_id"], "left")
 
+    # All classes pass through the shuffles as the bits of one number.
+    bits = " | ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(classes.values()))
+    member = {name: f"bit_get(classes, {bit})" for bit, name in enumerate(classes)}
+    terms = named(amount=cents("pledge_amount_usd"), classes=bits)
+    pledges = pledges.select("pledge_id", "patron_id", "creator_id", *terms)
+
     by_month = named(month_start_date=month_start("transaction_at"))
     bills = transactions.groupBy("pledge_id", *by_month).agg(*named(rows="count(*)"))
-    billed = f"CAST(pledge_amount_usd * rows AS {MONEY})"
+    amounts = {
+        "gross_mrr_cents": f"sum(amount * rows * {member['active_patrons']})",
+        "new_mrr_cents": f"sum(amount * rows * {member['new_patrons']})",
+        "churned_mrr_cents": f"sum(amount * rows * {member['churned_patrons']})",
+        "distinct_mrr_cents": f"sum(amount * {member['active_patrons']})",
+        "billed_cents": "sum(amount * rows)",
+        "billings": "sum(rows)",
+    }
+    patrons = bills.join(pledges, "pledge_id").groupBy(*KEY, "patron_id")
+    patrons = patrons.agg(*named(classes="bit_or(classes)", **amounts))
+    return _add_up(patrons.select(*KEY, *named(total_patrons="1", **member), *amounts))
+
+
+def monthly_payments(transactions: DataFrame) -> DataFrame:
+    """Collections and declines by the creator on the transaction, from a batch or a stream.
+
+    Refunds and chargebacks are not pledge payments, and subtract nothing.
+    """
+    by_month = named(month_start_date=month_start("transaction_at"))
     measures = named(
-        total_patrons="1",
-        **{name: f"max(if({test}, 1, 0))" for name, test in classes.items()},
-        gross_mrr_usd=sum_if(IS_ACTIVE, billed),
-        new_mrr_usd=sum_if("is_first_pledge", billed),
-        churned_mrr_usd=sum_if(IS_CHURNED, billed),
-        distinct_mrr_usd=sum_if(IS_ACTIVE, "pledge_amount_usd"),
-        billed_usd=f"sum({billed})",
-        billings="sum(rows)",
+        gross_revenue_cents=sum_if(SUCCEEDED, cents("gross_amount_usd")),
+        platform_fees_cents=sum_if(SUCCEEDED, cents("platform_fee_usd")),
+        processing_fees_cents=sum_if(SUCCEEDED, cents("processing_fee_usd")),
+        net_creator_earnings_cents=sum_if(SUCCEEDED, cents("net_amount_usd")),
+        successful_transactions=f"count_if({SUCCEEDED})",
+        failed_transactions=f"count_if({FAILED})",
+        declined_amount_cents=sum_if(FAILED, cents("gross_amount_usd")),
     )
-    per_patron = bills.join(pledges, "pledge_id").groupBy(*KEY, "patron_id").agg(*measures)
-    return per_patron.drop("patron_id")
+    return transactions.where(IS_PAYMENT).groupBy("creator_id", *by_month).agg(*measures)
 
 
-def _published_posts(posts: DataFrame) -> DataFrame:
-    """One row per post, creator and month of publication."""
+def monthly_content(posts: DataFrame) -> DataFrame:
+    """Distinct posts by their month of publication; drafts count nowhere."""
     by_month = named(month_start_date=month_start("published_at"))
     measures = named(
         posts_published="1",
         paywalled_posts="max(int(content_access_type = 'paywalled'))",
         free_posts="max(int(content_access_type = 'free'))",
     )
-    published = posts.where("published_at IS NOT NULL")
-    return published.groupBy("creator_id", *by_month, "post_id").agg(*measures).drop("post_id")
+    published = posts.where("published_at IS NOT NULL").groupBy("creator_id", *by_month, "post_id")
+    return _add_up(published.agg(*measures).drop("post_id"))
 
 
-def _engaged_patrons(events: DataFrame) -> DataFrame:
-    """One row per patron, member or not, creator and month with an event between them."""
+def monthly_engagement(events: DataFrame) -> DataFrame:
+    """Events by type, their score and the distinct patrons behind them, members or not."""
     by_month = named(month_start_date=month_start("event_at"))
     measures = named(
         engaged_patrons="1",
@@ -191,4 +148,49 @@ def _engaged_patrons(events: DataFrame) -> DataFrame:
         total_comments="count_if(event_type = 'comment')",
         total_engagement_score="sum(engagement_weight)",
     )
-    return events.groupBy("creator_id", *by_month, "patron_id").agg(*measures).drop("patron_id")
+    patrons = events.groupBy("creator_id", *by_month, "patron_id")
+    return _add_up(patrons.agg(*measures).drop("patron_id"))
+
+
+def with_previous(activity: DataFrame) -> DataFrame:
+    """Add `prev_mrr_cents` and `prev_patrons` from the creator's last billed month before this one.
+
+    That need not be the calendar month before. A month without billings is compared with nothing.
+    """
+    by_month = "OVER (PARTITION BY creator_id ORDER BY month_start_date)"
+
+    def previous(measure: str) -> str:
+        return f"if({measure} IS NULL, NULL, lag({measure}) IGNORE NULLS {by_month})"
+
+    return activity.select(
+        "*",
+        *named(prev_mrr_cents=previous("gross_mrr_cents"), prev_patrons=previous("active_patrons")),
+    )
+
+
+def monthly_pledge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patrons and MRR per creator and billed month, with the values of the billed month before.
+
+    `distinct_mrr_usd` counts each pledge once, and so shows how far retries inflate gross MRR.
+    """
+    activity = monthly_activity(staged_tables(spark, data_dir), Section.PLEDGES | Section.TIERS)
+    return with_previous(activity).select(
+        *KEY,
+        "total_patrons",
+        *_STATUS_CLASSES,
+        *_TIER_CLASSES,
+        *named(
+            gross_mrr_usd=dollars("gross_mrr_cents"),
+            new_mrr_usd=dollars("new_mrr_cents"),
+            churned_mrr_usd=dollars("churned_mrr_cents"),
+            distinct_mrr_usd=dollars("distinct_mrr_cents"),
+            avg_pledge_amount_usd=AVERAGE_PLEDGE,
+            prev_mrr=dollars_or_null("prev_mrr_cents"),
+        ),
+        "prev_patrons",
+    )
+
+
+def _add_up(rows: DataFrame) -> DataFrame:
+    sums = {name: f"sum({name})" for name in rows.columns if name not in KEY}
+    return rows.groupBy(*KEY).agg(*named(**sums))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -13,7 +13,7 @@ from pledgemart.models.activity import ACTIVITY_TIMES, KEY, Section, monthly_act
 from pledgemart.models.mart_columns import COMPARISONS, MART_COLUMNS
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.spine import with_each_month
-from pledgemart.periods import AS_OF, Months
+from pledgemart.periods import Months
 from pledgemart.sources.raw import LazyTables, Tables
 from pledgemart.sources.stored import ByMonth, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
@@ -21,38 +21,36 @@ from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 MART = "creator_monthly_performance"
 BY_MART_MONTH = ByMonth("month_start_date", "month_start_date")
 
+# A creator's rows begin with the month of the first pledge; without a recorded one there are none.
+HAS_BEGUN = f"month_start_date >= {month_start('first_pledge_received_at')}"
 
-def build_mart(
-    staged: Tables, sections: Section = Section.ALL, built_at: datetime = AS_OF
-) -> DataFrame:
-    """The mart with the columns that the given sections allow."""
-    activity = monthly_activity(staged, sections)
+
+def build_mart(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
+    """The mart with the columns that the given sections allow.
+
+    Its months are those in which anyone has a transaction.
+    """
     times = staged["payment_transactions"].select("transaction_at")
-    return assemble_mart(activity, staged["creators"], times, sections, built_at)
+    cells = creator_months(staged["creators"], times)
+    return mart_rows(cells, monthly_activity(staged, sections), sections)
 
 
-def assemble_mart(
-    activity: DataFrame,
-    creators: DataFrame,
-    billing_times: DataFrame,
-    sections: Section = Section.ALL,
-    built_at: datetime = AS_OF,
-) -> DataFrame:
-    """Lay monthly activity over the creator-months, and derive changes and rates.
+def creator_months(creators: DataFrame, times: DataFrame) -> DataFrame:
+    """Staged creators, repeated for each month of `times` in which they have a mart row."""
+    return with_each_month(creators, times, "month_start_date").where(HAS_BEGUN)
 
-    The mart's months are those of `billing_times`, that is, those in which anyone has a
-    transaction. A creator has a row for each of them from the month of the first pledge on, with
-    or without activity; a creator without a recorded first pledge has none.
+
+def mart_rows(cells: DataFrame, activity: DataFrame, sections: Section = Section.ALL) -> DataFrame:
+    """The mart's rows for some `creator_months`, given all of those creators' monthly activity.
+
+    `updated_at` is the time of this call, the same in all rows however often they are computed.
     """
     if Section.PLEDGES in sections:
         activity = with_previous(activity)
-    creator_months = with_each_month(creators, billing_times, "month_start_date").where(
-        f"month_start_date >= {month_start('first_pledge_received_at')}"
-    )
     columns = [column for column in MART_COLUMNS if column.needs in sections]
     expressions = {column.field.name: column.expression for column in columns}
-    rows = creator_months.join(activity, KEY, "left")
-    rows = rows.select(*named(**expressions | {"updated_at": literal(built_at)}))
+    rows = cells.join(activity, KEY, "left")
+    rows = rows.select(*named(**expressions | {"updated_at": literal(datetime.now(UTC))}))
     return rows.to(T.StructType([column.field for column in columns]))
 
 
@@ -93,12 +91,9 @@ def load_latest_month(spark: SparkSession, data_dir: str, sections: Section) ->
 
 
 def creator_monthly_performance(
-    spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
+    spark: SparkSession, data_dir: str, output: Output = None
 ) -> DataFrame:
-    """Rebuild the mart from the raw tables, replace the stored one and return its rows.
-
-    `updated_at` is the as-of time of the build.
-    """
+    """Rebuild the mart from the raw tables, replace the stored one and return its rows."""
     table = mart_table(Warehouse.at(spark, output))
-    table.replace(build_mart(staged_tables(spark, data_dir, as_of), built_at=as_of))
+    table.replace(build_mart(staged_tables(spark, data_dir)))
     return table.read()

@@ -12,8 +12,9 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from pledgemart.functions.ratios import money, rounded_percent
-from pledgemart.models.activity import AVERAGE_PLEDGE, DECLINE_RATE, Section
+from pledgemart.functions.money import dollars
+from pledgemart.functions.ratios import rounded_percent
+from pledgemart.models.activity import AVERAGE_PLEDGE, Section
 
 _NO_SECTION = Section(0)
 _PLEDGES, _PAYMENTS = Section.PLEDGES, Section.PAYMENTS
@@ -60,7 +61,8 @@ def _count(
 
 def _amount(name: str, needs: Section, comment: str, value: str = "", **more: Any) -> MartColumn:
     metadata = {"comment": comment, "unit": "usd", "aggregation": "sum", **more}
-    return _measure(name, _TWO_PLACES, needs, money(value or name), **metadata)
+    in_cents = value or name.replace("_usd", "_cents")
+    return _measure(name, _TWO_PLACES, needs, dollars(in_cents), **metadata)
 
 
 def _rate(name: str, needs: Section, comment: str, value: str, **more: Any) -> MartColumn:
@@ -68,8 +70,8 @@ def _rate(name: str, needs: Section, comment: str, value: str, **more: Any) -> M
     return _measure(name, _TWO_PLACES, needs, value, **metadata)
 
 
-def _of_positive(part: str, whole: str) -> str:
-    return f"if({whole} > 0, {rounded_percent(part, whole)}, NULL)"
+def _of_positive(part: str, whole: str, otherwise: str = "NULL") -> str:
+    return f"if({whole} > 0, {rounded_percent(part, whole)}, {otherwise})"
 
 
 # Churn and decline rates fall back to 0 where they are undefined; the other rates stay null.
@@ -101,7 +103,7 @@ MART_COLUMNS = (
         "patron_churn_rate_pct",
         _PLEDGES,
         "Churned patrons over the active ones of the billed month before",
-        money(_of_positive("churned_patrons", "prev_patrons")),
+        _of_positive("churned_patrons", "prev_patrons", otherwise="0"),
         kpi=True,
         alert_above=10,
     ),
@@ -112,13 +114,13 @@ MART_COLUMNS = (
         "mrr_change_usd",
         _PLEDGES,
         "Gross MRR less that of the billed month before",
-        "gross_mrr_usd - coalesce(prev_mrr, 0)",
+        "gross_mrr_cents - coalesce(prev_mrr_cents, 0)",
     ),
     _rate(
         "mrr_growth_rate_pct",
         _PLEDGES,
         "Change of gross MRR over that of the billed month before",
-        _of_positive("gross_mrr_usd - prev_mrr", "prev_mrr"),
+        _of_positive("gross_mrr_cents - prev_mrr_cents", "prev_mrr_cents"),
     ),
     _amount("gross_revenue_usd", _PAYMENTS, "Collected by successful payments", kpi=True),
     _amount("platform_fees_usd", _PAYMENTS, "The platform's share of the revenue"),
@@ -128,7 +130,7 @@ MART_COLUMNS = (
         "collection_rate_pct",
         _PLEDGES | _PAYMENTS,
         "Revenue over gross MRR; null in a month without payments",
-        _of_positive("gross_revenue_usd", "gross_mrr_usd"),
+        _of_positive("gross_revenue_cents", "gross_mrr_cents"),
         alert_below=90,
     ),
     _count("successful_transactions", _PAYMENTS, "transactions", "Payments that succeeded"),
@@ -138,7 +140,9 @@ MART_COLUMNS = (
         "decline_rate_pct",
         _PAYMENTS,
         "Failed payments over failed and successful ones",
-        DECLINE_RATE,
+        _of_positive(
+            "failed_transactions", "successful_transactions + failed_transactions", otherwise="0"
+        ),
         alert_above=15,
     ),
     _count("tier_1_patrons", _TIERS, "patrons", "Billed in the lowest tier"),
@@ -172,4 +176,14 @@ MART_COLUMNS = (
 )
 
 # The columns that compare a month with the billed month before it.
-COMPARISONS = tuple(column.field.name for column in MART_COLUMNS if "prev_" in column.expression)
+COMPARISONS = (
+    "net_patron_change",
+    "patron_churn_rate_pct",
+    "mrr_change_usd",
+    "mrr_growth_rate_pct",
+)
+
+
+def measures_of(section: Section) -> dict[str, str]:
+    """The expressions of the measures that come from exactly one section's activity, by name."""
+    return {col.field.name: col.expression for col in MART_COLUMNS if col.needs == section}

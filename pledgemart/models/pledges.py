@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from pledgemart.functions.sql import named
 from pledgemart.operators.history import versions
 from pledgemart.operators.ranking import latest_per_key
 from pledgemart.sources.schemas import PLEDGES
@@ -33,6 +34,13 @@ def current_states(states: DataFrame) -> DataFrame:
     return latest_per_key(states, ["pledge_id"], NEWNESS)
 
 
+def first_versions(pledges: DataFrame) -> DataFrame:
+    """The `term_history` of pledges that have no updates yet."""
+    unknown = "CAST(NULL AS TIMESTAMP)"
+    period = named(valid_from=unknown, valid_to=unknown, is_current="true")
+    return pledges.select("pledge_id", *named(version="1"), *TERMS, *period)
+
+
 def term_history(states: DataFrame) -> DataFrame:
     """One version per change of tier, amount or status; of simultaneous states the last counts."""
     settled = latest_per_key(states, ["pledge_id", "changed_at"], ["update_id"])

@@ -1,4 +1,5 @@
 -- The mart: every creator with every month of transactions, from the first pledge's month on.
+-- The build time, updated_at, differs from run to run and is left out.
 WITH content AS (
     SELECT
         creator_id,
@@ -60,6 +61,5 @@ SELECT
     ifnull(by_type['comment'], 0)::BIGINT AS total_comments,
     ifnull(visitors, 0) AS engaged_patrons,
     ifnull(score, 0)::BIGINT AS total_engagement_score,
-    round(engagement::DECIMAL(28, 10), 2)::DECIMAL(20, 2) AS patron_engagement_rate_pct,
-    TIMESTAMP '2025-01-01' AS updated_at
+    round(engagement::DECIMAL(28, 10), 2)::DECIMAL(20, 2) AS patron_engagement_rate_pct
 FROM joined

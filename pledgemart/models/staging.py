@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgemart.functions import business
 from pledgemart.functions.dates import whole_days, whole_months
+from pledgemart.functions.money import cents
 from pledgemart.functions.ratios import rounded_percent
 from pledgemart.functions.sql import literal
 from pledgemart.periods import AS_OF
@@ -68,7 +69,7 @@ def _month_and_day(prefix: str, time: str) -> dict[str, str]:
 
 
 def _fee_rate(fee: str) -> str:
-    rate = f"CAST({rounded_percent(fee, 'gross_amount_usd')} AS DECIMAL(17,2))"
+    rate = rounded_percent(cents(fee), cents("gross_amount_usd"), digits=17)
     return f"if({business.SUCCEEDED} AND gross_amount_usd > 0, {rate}, NULL)"
 
 

@@ -7,6 +7,8 @@ and closes at the next month's.
 A pledge is not copied to each month of its life. It books two flows, its start and its end, which
 are summed per group and month before any shuffle; balances are running totals of those. However
 many pledges a group has, a window therefore sees at most one row of it per month.
+
+All amounts are in cents.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from pledgemart.functions.dates import month_number
+from pledgemart.functions.money import cents
 from pledgemart.functions.sql import named, stack
 from pledgemart.periods import Months
 
@@ -40,8 +43,8 @@ def monthly_flows(pledges: DataFrame, by: Sequence[str], months: Months) -> Data
 
     A pledge that starts and ends within one month is never live at a boundary and books nothing.
     """
-    start = ("start_month", "1", "0", "pledge_amount_usd")
-    end = ("end_month", "0", "1", "-pledge_amount_usd")
+    start = ("start_month", "1", "0", cents("pledge_amount_usd"))
+    end = ("end_month", "0", "1", cents("-pledge_amount_usd"))
     bookings = month_spans(pledges, months).select(*by, stack([start, end], "month", *FLOWS))
     return sum_flows(bookings.where(f"month <= {months.last}"), by)
 
@@ -91,13 +94,13 @@ def _closings(by: Sequence[str]) -> dict[str, str]:
     so_far = f"OVER ({_in_order(by)} ROWS UNBOUNDED PRECEDING)"
     return {
         "closing_pledges": f"sum(started_pledges - ended_pledges) {so_far}",
-        "closing_mrr": f"sum(CAST(mrr_change AS DECIMAL(20,2))) {so_far}",
+        "closing_mrr": f"sum(mrr_change) {so_far}",
     }
 
 
 def _with_openings(closed: DataFrame) -> DataFrame:
     openings = named(
         opening_pledges="closing_pledges - started_pledges + ended_pledges",
-        opening_mrr="closing_mrr - CAST(mrr_change AS DECIMAL(20,2))",
+        opening_mrr="closing_mrr - mrr_change",
     )
     return closed.select("*", *openings)

@@ -33,13 +33,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    keyed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with few rows per key.
 
     The lookup is broadcast if its size is within the session's broadcast limit. Beyond that, the
     hot keys are found in a sample; their facts are spread over several salts and their lookup rows
     copied to each. The sample only decides where rows go, never which rows come out.
+
+    Where the facts are costly to compute, `keyed_like` is a cheaper frame to take the sample from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
@@ -47,7 +53,7 @@ def join_lookup(
         return facts.join(F.broadcast(lookup), list(keys), how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    salts = _salts_of_hot_keys(facts, key_hash)
+    salts = _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash)
     if not salts:
         return facts.join(lookup, list(keys), how)
 
@@ -57,9 +63,8 @@ def join_lookup(
         marked = rows.join(hot, F.expr(f"{key_hash} = _hot_hash"), "left")
         return marked.select(*rows.columns, *named(_salt=salt))
 
-    # The input partition is hashed too, because identical rows would otherwise share one salt.
-    spread = f"xxhash64(spark_partition_id(), {', '.join(_hashable_columns(facts))})"
-    left = salted(facts, f"CAST(pmod({spread}, coalesce(_salts, 1)) AS INT)")
+    # Salting by input partition also separates identical rows, and a retried task repeats it.
+    left = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
     right = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
@@ -83,7 +88,3 @@ def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
         key: min(math.ceil(count / sampled_per_salt), most_salts)
         for key, count in hottest.limit(MAX_SALTED_KEYS).collect()
     }
-
-
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name, type_name in rows.dtypes if "map<" not in type_name]

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -11,11 +10,11 @@ from pledgemart.functions.sql import first_match, named
 from pledgemart.operators.joins import join_null_safe, union_all
 from pledgemart.operators.ranking import latest_per_key
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, StoredTable
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 
 
 def months_of(rows: DataFrame, *times: str) -> set[str]:
-    """The partitions that any of the time expressions falls in; the calendar bounds their number."""
+    """The partitions that any of the given times falls in; the calendar bounds their number."""
     found = rows.selectExpr(*(f"collect_set({ByMonth(time).label})" for time in times)).first()
     return set().union(*found)
 
@@ -25,7 +24,7 @@ def upsert(
     rows: DataFrame,
     key: Sequence[str],
     superseded: DataFrame | None = None,
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Put rows into a table in place of the stored rows with the same key, as one new version.
 
@@ -53,7 +52,7 @@ def upsert_latest(
     rows: DataFrame,
     key: Sequence[str],
     newness: Sequence[str],
-    notes: Mapping[str, Any] | None = None,
+    notes: Notes | None = None,
 ) -> None:
     """Keep each key's newest row, whether it is stored or among `rows`.
 

@@ -1,6 +1,6 @@
 """The as-of time of a run and the calendar months that it reports on.
 
-No calculation reads the wall clock. Ages, open-ended durations and reporting windows are all
+No figure depends on the wall clock. Ages, open-ended durations and reporting windows are all
 measured against one as-of time, so that a rerun gives the same rows.
 """
 

@@ -61,7 +61,7 @@ def _publish_time_spine(warehouse: Warehouse, data_dir: str, run: Run) -> None:
 
 def _publish_mart(warehouse: Warehouse, data_dir: str, run: Run) -> None:
     staged = staged_tables(warehouse.spark, data_dir, run.as_of)
-    run.write_once(mart_table(warehouse), build_mart(staged, built_at=run.as_of))
+    run.write_once(mart_table(warehouse), build_mart(staged))
 
 
 # In dependency order: a model comes after all that it needs.

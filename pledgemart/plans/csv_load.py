@@ -43,10 +43,10 @@ def load_csv_files(
         accepted = lines.where(f"outcome = {literal(LOADED)}")
         if one_row_per_key and not table.append_log:
             accepted = top_per_group(accepted, [table.key], ["line_id"], 1, "_copy")
-        rejected = lines.where(f"outcome <> {literal(LOADED)}")
+        rejected = lines.where(f"outcome <> {literal(LOADED)}").drop(*table.columns)
         writes += [
             (warehouse.raw_table(table), conform(accepted, table, run.as_of)),
-            (quarantine_table(warehouse, table), rejected.select("line_id", "line_text", "outcome")),
+            (quarantine_table(warehouse, table), rejected),
         ]
     side_by_side(warehouse.spark, lambda write: run.write_once(*write), writes)
 

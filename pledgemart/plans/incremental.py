@@ -1,9 +1,9 @@
 """Keeping the stored mart up to date without rebuilding it.
 
 Beside the mart lies a table of activity per creator and month. A refresh finds the creator-months
-that newly loaded rows fall in, however old, and recomputes the activity of just those. Mart rows
-are then derived from the activity again, and the ones that came out differently are upserted; that
-includes later months, whose changes are measured against a corrected one.
+that newly loaded rows fall in, however old, and recomputes the activity of just those. It then
+derives and upserts the mart rows that depend on them: their own, those of the billed months that
+are compared with them, and all rows of a month that has its first transaction.
 
 The mart's version notes record how far each log has been merged. They are published together with
 its rows, and recomputing is repeatable, so a stopped or repeated refresh applies nothing twice.
@@ -13,16 +13,16 @@ from __future__ import annotations
 
 import logging
 from collections import ChainMap
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import asdict, dataclass
 from datetime import datetime
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.sql import fingerprint, literal, named
+from pledgemart.functions.sql import fingerprint, literal, named, one_of
 from pledgemart.models.activity import ACTIVITY_TIMES, KEY, monthly_activity
-from pledgemart.models.mart import BY_MART_MONTH, assemble_mart, mart_table
+from pledgemart.models.mart import BY_MART_MONTH, HAS_BEGUN, creator_months, mart_rows, mart_table
 from pledgemart.models.staging import stage
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.operators.upsert import months_of, upsert, with_merge_action
@@ -34,8 +34,7 @@ from pledgemart.sources.warehouse import Output, Warehouse
 
 log = logging.getLogger(__name__)
 
-Progress = Mapping[str, Mapping[str, Any]]
-
+# These tables hold a present state, which colours all past months of the mart.
 _SNAPSHOTS = (CREATORS, TIERS, PLEDGES)
 _REPORTED = [
     "gross_mrr_usd",
@@ -46,6 +45,37 @@ _REPORTED = [
 ]
 
 
+@dataclass(frozen=True)
+class LogPosition:
+    """How far an append log reaches: its last load time, and its rows with and without one."""
+
+    loaded_through: str | None = None
+    stamped_rows: int = 0
+    unstamped_rows: int = 0
+
+    @property
+    def covers(self) -> str:
+        """Whether a row was loaded by then; null for a row without a load time."""
+        if self.loaded_through is None:
+            return f"if({LOADED_AT} IS NULL, NULL, false)"
+        return f"{LOADED_AT} <= TIMESTAMP {literal(self.loaded_through)}"
+
+    def added_since(self, earlier: LogPosition) -> str:
+        """Which rows may be new. Unstamped ones can't be told apart, so one more means them all."""
+        later = f"NOT ({earlier.covers})"
+        if self.unstamped_rows == earlier.unstamped_rows:
+            return later
+        return f"{later} OR {LOADED_AT} IS NULL"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """The state of the inputs that a mart was made from."""
+
+    digests: Mapping[str, str]
+    positions: Mapping[str, LogPosition]
+
+
 class IncrementalMart:
     """A warehouse's mart together with the state that its refreshes need."""
 
@@ -53,46 +83,59 @@ class IncrementalMart:
         self.mart = mart_table(warehouse)
         self._activity = warehouse.state_table("creator_month_activity", BY_MART_MONTH)
 
-    def refresh(self, raw: Tables, as_of: datetime = AS_OF, full: bool = False) -> None:
+    def progress(self) -> Progress | None:
+        """What has been merged; None if the mart is missing or came from another job."""
+        notes = self.mart.notes()
+        if "positions" not in notes:
+            return None
+        positions = {name: LogPosition(**noted) for name, noted in notes["positions"].items()}
+        return Progress(notes["digests"], positions)
+
+    def refresh(self, raw: Tables, full: bool = False) -> None:
         """Bring the mart to what a rebuild from `raw` would give.
 
         It is rebuilt if asked to, and whenever merging can't get there: if creators, tiers or
-        pledges have changed, whose present state colours all past months, or if log rows have
-        come or gone with load times that were already merged.
+        pledges have changed, or if log rows have gone or come with load times already merged.
         """
-        merged = self.mart.notes().get("merged")
-        progress, appended_only = _measure(raw, merged or {})
-        if full or not merged or not appended_only:
+        merged = self.progress()
+        present, only_appended = _measure(raw, merged)
+        if full or not only_appended:
             log.info("Rebuilding %s in full", self.mart.path)
-            self._rebuild(stage(raw, as_of), as_of, {"merged": progress})
-        elif progress != merged:
-            new_rows = {name: raw[name].where(_is_new(merged[name])) for name in ACTIVITY_TIMES}
-            self._merge(stage(raw, as_of), new_rows, as_of, {"merged": progress})
-
-    def _rebuild(self, staged: Tables, as_of: datetime, notes: Mapping[str, Any]) -> None:
+            self._rebuild(stage(raw), present)
+        elif present != merged:
+            added = {
+                name: raw[name].where(position.added_since(merged.positions[name]))
+                for name, position in present.positions.items()
+            }
+            self._merge(stage(raw), added, present)
+        else:
+            self.mart.announce()
+
+    def _rebuild(self, staged: Tables, progress: Progress) -> None:
         self._activity.replace(monthly_activity(staged))
         times = staged["payment_transactions"].select("transaction_at")
-        rows = assemble_mart(self._activity.read(), staged["creators"], times, built_at=as_of)
-        self.mart.replace(rows, notes)
+        rows = mart_rows(creator_months(staged["creators"], times), self._activity.read())
+        self.mart.replace(rows, asdict(progress))
 
-    def _merge(
-        self, staged: Tables, new_rows: Tables, as_of: datetime, notes: Mapping[str, Any]
-    ) -> None:
+    def _merge(self, staged: Tables, added: Tables, progress: Progress) -> None:
         with Scratch(self.mart.spark) as scratch:
-            touched = scratch.keep(_touched_cells(new_rows, staged["pledges"]))
+            touched = scratch.keep(_touched_cells(added, staged["pledges"]))
             months = months_of(touched, "month_start_date")
-            activity = monthly_activity(_narrowed(staged, touched, months))
-            upsert(self._activity, activity.join(touched, KEY, "left_semi"), KEY)
+            recomputed = monthly_activity(_narrowed(staged, touched, months))
+            upsert(self._activity, recomputed.join(touched, KEY, "left_semi"), KEY)
+
+            cells = scratch.keep(self._outdated_cells(staged["creators"], added, touched))
+            activity = self._activity.read().join(cells, "creator_id", "left_semi")
+            upsert(self.mart, mart_rows(cells, activity), KEY, notes=asdict(progress))
 
-        stored = self.mart.read()
-        billed = new_rows["payment_transactions"].selectExpr("date(transaction_at)")
-        times = stored.select("month_start_date").union(billed)
-        fresh = assemble_mart(self._activity.read(), staged["creators"], times, built_at=as_of)
-        affected = f"month_start_date >= DATE {literal(min(months))}" if months else "false"
-        compared = [name for name in fresh.columns if name not in (*KEY, "updated_at")]
-        judged = with_merge_action(fresh.where(affected), stored.where(affected), KEY, compared)
-        changed = judged.where("merge_action <> 'unchanged'").drop("merge_action")
-        upsert(self.mart, changed, KEY, notes=notes)
+    def _outdated_cells(self, creators: DataFrame, added: Tables, touched: DataFrame) -> DataFrame:
+        """The creator-months whose mart rows have to be derived again, or for the first time."""
+        is_stored = one_of("string(month_start_date)", self.mart.months())
+        activity = self._activity.read().join(touched, "creator_id", "left_semi")
+        corrected = _with_comparing_months(touched, activity).where(is_stored)
+        billed = _with_month("payment_transactions", added["payment_transactions"])
+        opened = creator_months(creators, billed.where(f"NOT {is_stored}").select("transaction_at"))
+        return opened.unionByName(creators.join(corrected, "creator_id").where(HAS_BEGUN))
 
 
 def loaded_before(raw: Tables, cutoff: datetime) -> Tables:
@@ -115,15 +158,15 @@ def mart_incremental_refresh(
     """
     raw, target = raw_tables(spark, data_dir), IncrementalMart(Warehouse.at(spark, output))
     if not target.mart.exists():
-        earlier = Months.before(as_of, 1).opening
-        target.refresh(loaded_before(raw, earlier), earlier)
+        target.refresh(loaded_before(raw, Months.before(as_of, 1).opening))
     before = target.mart.read()
-    target.refresh(raw, as_of, full_refresh)
+    target.refresh(raw, full_refresh)
     return with_merge_action(target.mart.read().select(*KEY, *_REPORTED), before, KEY, _REPORTED)
 
 
-def _measure(raw: Tables, merged: Progress) -> tuple[Progress, bool]:
-    """The state of the inputs, and whether rows have only been appended since `merged`."""
+def _measure(raw: Tables, merged: Progress | None) -> tuple[Progress, bool]:
+    """The state of the inputs, and whether log rows have only been appended since `merged`."""
+    known = merged.positions if merged else dict.fromkeys(ACTIVITY_TIMES, LogPosition())
     snapshots = [
         raw[table.name].select(*named(name=literal(table.name), digest=fingerprint(table.columns)))
         for table in _SNAPSHOTS
@@ -132,63 +175,64 @@ def _measure(raw: Tables, merged: Progress) -> tuple[Progress, bool]:
         raw[name].select(
             *named(
                 name=literal(name),
-                loaded_through=f"string(max({LOADED_AT}))",
-                rows="count(*)",
-                stamped_rows=f"count({LOADED_AT})",
-                old_rows=f"count_if(NOT {_is_new(merged.get(name, {}))})",
+                through=f"string(max({LOADED_AT}))",
+                stamped=f"count({LOADED_AT})",
+                unstamped=f"count_if({LOADED_AT} IS NULL)",
+                covered=f"count_if({position.covers})",
             )
         )
-        for name in ACTIVITY_TIMES
+        for name, position in known.items()
     ]
-    progress, appended_only = {}, True
-    for row in union_all([*snapshots, *logs]).collect():
-        state = {key: value for key, value in row.asDict().items() if value is not None}
-        name, old_rows = state.pop("name"), state.pop("old_rows", None)
-        known = merged.get(name, {})
-        appended_only &= (state.get("digest"), old_rows) == (
-            known.get("digest"),
-            known.get("stamped_rows"),
-        )
-        progress[name] = state
-    return progress, appended_only
-
-
-def _is_new(merged: Mapping[str, Any]) -> str:
-    """Which rows of a log may not have been merged; without a load time, one can't tell."""
-    if "loaded_through" not in merged:
-        return "true"
-    return f"({LOADED_AT} IS NULL OR {LOADED_AT} > TIMESTAMP {literal(merged['loaded_through'])})"
+    found = {row.name: row for row in union_all([*snapshots, *logs]).collect()}
+    digests = {table.name: found.pop(table.name).digest for table in _SNAPSHOTS}
+    positions = {
+        name: LogPosition(row.through, row.stamped, row.unstamped) for name, row in found.items()
+    }
+    logs_intact = all(
+        row.covered == known[name].stamped_rows and row.unstamped >= known[name].unstamped_rows
+        for name, row in found.items()
+    )
+    return Progress(digests, positions), bool(merged) and digests == merged.digests and logs_intact
 
 
 def _with_month(name: str, rows: DataFrame) -> DataFrame:
     return rows.select("*", *named(month_start_date=month_start(ACTIVITY_TIMES[name])))
 
 
-def _touched_cells(new_rows: Tables, pledges: DataFrame) -> DataFrame:
+def _touched_cells(added: Tables, pledges: DataFrame) -> DataFrame:
     """The creator-months that new rows count in; a transaction also counts for its pledge's."""
-    dated = {name: _with_month(name, rows) for name, rows in new_rows.items()}
+    dated = {name: _with_month(name, rows) for name, rows in added.items()}
     bills = dated["payment_transactions"].select("pledge_id", "month_start_date").distinct()
-    cells = union_all(rows.select(*KEY) for rows in (*dated.values(), bills.join(pledges, "pledge_id")))
+    sources = [*dated.values(), bills.join(pledges, "pledge_id")]
+    cells = union_all(rows.select(*KEY) for rows in sources)
     return cells.where("month_start_date IS NOT NULL").distinct()
 
 
-def _narrowed(staged: Tables, touched: DataFrame, months: set[str]) -> Tables:
+def _with_comparing_months(touched: DataFrame, activity: DataFrame) -> DataFrame:
+    """The touched creator-months, and after each the next billed one, which is compared with it."""
+    billed = "if(billings IS NULL, NULL, month_start_date)"
+    in_order = "OVER (PARTITION BY creator_id ORDER BY month_start_date)"
+    linked = activity.select(*KEY, *named(next_billed=f"lead({billed}) IGNORE NULLS {in_order}"))
+    both = named(month_start_date="explode(array(month_start_date, next_billed))")
+    return linked.join(touched, KEY, "left_semi").select("creator_id", *both).dropna().distinct()
+
+
+def _narrowed(staged: Tables, touched: DataFrame, months: Collection[str]) -> Tables:
     """The staged tables without rows that can't count in any touched creator-month."""
+    first, last = (f"timestamp({literal(pick(months, default=None))})" for pick in (min, max))
 
-    def in_months(name: str) -> DataFrame:
+    def in_range(name: str) -> DataFrame:
         time = ACTIVITY_TIMES[name]
-        starts = [f"TIMESTAMP {literal(month)}" for month in sorted(months)]
-        ranges = [f"({time} >= {at} AND {time} < {at} + INTERVAL 1 MONTH)" for at in starts]
-        return staged[name].where(" OR ".join(ranges) or "false")
+        return staged[name].where(f"{time} >= {first} AND {time} < {last} + INTERVAL 1 MONTH")
 
     def in_cells(name: str) -> DataFrame:
-        rows = join_lookup(_with_month(name, in_months(name)), touched, KEY, "left_semi")
+        rows = join_lookup(_with_month(name, in_range(name)), touched, KEY, "left_semi")
         return rows.drop("month_start_date")
 
     creators = touched.select("creator_id").distinct()
     narrowed = {
         "pledges": join_lookup(staged["pledges"], creators, ["creator_id"], "left_semi"),
-        "payment_transactions": in_months("payment_transactions"),
+        "payment_transactions": in_range("payment_transactions"),
         "posts": in_cells("posts"),
         "engagement_events": in_cells("engagement_events"),
     }

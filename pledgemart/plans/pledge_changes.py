@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from pledgemart.models.pledges import (
     NEWNESS,
     TERMS,
     exported_states,
+    first_versions,
     term_history,
     updated_states,
 )
@@ -20,7 +20,7 @@ from pledgemart.operators.upsert import upsert, upsert_latest, with_merge_action
 from pledgemart.sources.raw import raw_tables
 from pledgemart.sources.schemas import PLEDGES
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, StoredTable
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
 _KEY = ["pledge_id"]
@@ -42,7 +42,7 @@ def history_table(warehouse: Warehouse) -> StoredTable:
 
 def pending_loads(
     table: StoredTable, feed: DataFrame, loads: int
-) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+) -> Iterator[tuple[DataFrame, Notes]]:
     """The updates that a table has not taken in yet, in arrival order, as up to `loads` loads.
 
     Each comes with the notes to publish with it, after which it is never offered again.
@@ -85,7 +85,7 @@ def pledge_history(
     raw, table = raw_tables(spark, data_dir), history_table(Warehouse.at(spark, output))
     exported, feed = exported_states(raw["pledges"]), raw["pledge_updates"]
     if not table.exists():
-        table.replace(term_history(exported))
+        table.replace(first_versions(exported))
     for updates, notes in pending_loads(table, feed, loads):
         arrived = updated_states(feed.where(f"update_id <= {notes[_POSITION]}"))
         states = exported.unionByName(arrived).select(*_KEY, *TERMS, *NEWNESS)

@@ -7,11 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgemart.functions.money import cents, dollars_or_null
 from pledgemart.functions.sql import fingerprint, literal, named
 from pledgemart.operators.joins import union_all
 from pledgemart.periods import AS_OF
 from pledgemart.session import side_by_side
-from pledgemart.sources.raw import conform, export_path
+from pledgemart.sources.raw import conform, export_path, read_raw
 from pledgemart.sources.schemas import (
     CREATORS,
     PATRONS,
@@ -52,16 +53,15 @@ def store_raw_tables(
         warehouse.raw_table(table).publish(draft)
 
 
-def recluster(table: StoredTable, keys: Sequence[str]) -> None:
-    """Rewrite a table as few, evenly sized files that each hold a narrow range of `keys`.
+def recluster(table: StoredTable, old: DataFrame, keys: Sequence[str]) -> None:
+    """Rewrite a table's rows as few, evenly sized files that each hold a narrow range of `keys`.
 
     Lookups by those keys can then skip most files. The new copy is published only after it has
-    been read back and found to hold the same rows.
+    been read back and found to hold the same rows as the `old` one.
     """
-    old = table.read()
     draft = table.draft(old, cluster_by=keys)
-    digest = fingerprint(old.columns)
-    before, after = union_all(rows.selectExpr(digest) for rows in (old, table.scan(draft))).collect()
+    digests = [rows.selectExpr(fingerprint(old.columns)) for rows in (old, table.scan(draft))]
+    before, after = union_all(digests).collect()
     if before != after:
         raise RuntimeError(f"The rewrite of {table.path} changed its rows and was not published")
     table.publish(draft, table.notes())
@@ -88,16 +88,20 @@ def raw_layer_build(
 def raw_layout_optimize(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
     """Compact and cluster the most-read raw tables, and report control figures of the new copies.
 
-    A table that the warehouse doesn't hold yet is first stored from `data_dir`.
+    For a table that the warehouse doesn't hold yet, the one in `data_dir` is the old copy.
     """
     warehouse = Warehouse.at(spark, output)
     stored = {table: warehouse.raw_table(table) for table in CLUSTER_KEYS}
-    store_raw_tables(warehouse, data_dir, [table for table in stored if not stored[table].exists()])
-    side_by_side(spark, lambda table: recluster(stored[table], CLUSTER_KEYS[table]), stored)
+
+    def rewrite(table: RawTable) -> None:
+        old = stored[table].read() if stored[table].exists() else read_raw(spark, data_dir, table)
+        recluster(stored[table], old, CLUSTER_KEYS[table])
+
+    side_by_side(spark, rewrite, stored)
 
     def control_figures(table: RawTable) -> DataFrame:
         rows = stored[table].read()
-        total = f"sum({_CONTROL_AMOUNTS[table]})" if table in _CONTROL_AMOUNTS else "NULL"
+        total = dollars_or_null(f"sum({cents(_CONTROL_AMOUNTS.get(table, 'NULL'))})")
         return rows.select(
             *named(
                 table_name=literal(table.name),

@@ -104,18 +104,20 @@ def count_values(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
         if test.parent:
             cells[test.parent.name].append((str(number), test.parent.key, "true", "true"))
     values = union_all(
-        tables[model].select(stack(rows, "test_no", "value", "is_parent", "counts"))
+        tables[model]
+        .where(" OR ".join(suspect for *_, suspect in rows))
+        .select(stack(rows, "test_no", "value", "is_parent", "suspect"))
         for model, rows in cells.items()
     )
     totals = named(row_count="count_if(NOT is_parent)", has_parent="bool_or(is_parent)")
-    return values.where("counts").groupBy("test_no", "value").agg(*totals)
+    return values.where("suspect").groupBy("test_no", "value").agg(*totals)
 
 
 def find_failures(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test and `failing_value`, with the number of rows that hold the value."""
-    offences = _offences(tables, tests)
+    offences = _offences(tables, tests).withColumnRenamed("value", "failing_value")
     labelled = offences.join(F.broadcast(_labels(offences.sparkSession, tests)), "test_no")
-    return labelled.selectExpr("model", "column_name", "test", "value AS failing_value", "row_count")
+    return labelled.select("model", "column_name", "test", "failing_value", "row_count")
 
 
 def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:

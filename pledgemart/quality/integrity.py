@@ -29,6 +29,7 @@ from pledgemart.sources.schemas import (
     TIME,
     RawTable,
 )
+from pledgemart.sources.scratch import materialize
 
 MAX_TIERS = 8
 
@@ -147,14 +148,19 @@ def uncovered_events(events: DataFrame, pledges: DataFrame) -> DataFrame:
     brief = brief.groupBy(*_PAIR, *named(day=start_day), "started_at")
     brief = brief.agg(*named(ended_at="max(ended_at)"))
 
-    pairs = periods.select(*_PAIR, *named(reason="'outside_period'")).distinct()
+    pairs = periods.select(*_PAIR, *named(has_pledged="true")).distinct()
     coverage = pairs.join(_listed(lasting, _PAIR), _PAIR, "left")
-    left = events.select("event_id", *_PAIR, "event_at", *named(day=day_number("event_at")))
+    left = _outside(events.select("event_id", *_PAIR, "event_at"), coverage, _PAIR)
+    left = materialize(left).select("*", *named(day=day_number("event_at")))
+    left = _outside(left, _listed(brief, [*_PAIR, "day"]), [*_PAIR, "day"])
+    reason = "if(has_pledged, 'outside_period', 'never_pledged')"
+    return left.select("event_id", *_PAIR, "event_at", *named(reason=reason))
+
+
+def _outside(events: DataFrame, period_lists: DataFrame, keys: list[str]) -> DataFrame:
     covered = "exists(periods, period -> event_at BETWEEN period.started_at AND period.ended_at)"
-    by_day = [*_PAIR, "day"]
-    for lists, keys in ((coverage, _PAIR), (_listed(brief, by_day), by_day)):
-        left = join_lookup(left, lists, keys, "left").where(f"{covered} IS NOT TRUE").drop("periods")
-    return left.select("event_id", *_PAIR, "event_at", *named(reason="nvl(reason, 'never_pledged')"))
+    joined = join_lookup(events, period_lists, keys, "left")
+    return joined.where(f"{covered} IS NOT TRUE").drop("periods")
 
 
 def _listed(periods: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,35 +2,32 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemart.functions.business import IS_PAYMENT, IS_REVENUE, PLAN_FEE_RATES, value_tier
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.ratios import MONEY, money, percent
-from pledgemart.functions.sql import named, sum_if, translate
+from pledgemart.functions.money import cents, dollars, dollars_or_null, total
+from pledgemart.functions.ratios import percent
+from pledgemart.functions.sql import named, translate
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.joins import join_lookup
 from pledgemart.sources.raw import raw_tables, read_raw
 from pledgemart.sources.schemas import TRANSACTIONS
 
 # Amounts are rounded to cents one by one, so a difference of one cent is no error.
-TOLERANCE_USD = Decimal("0.01")
+TOLERANCE_CENTS = 1
 
 
 def amount_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction rows whose fees and net don't add up to the gross; a null share passes."""
-    shares = "platform_fee_usd + processing_fee_usd + net_amount_usd"
-    checked = read_raw(spark, data_dir, TRANSACTIONS).select(
+    shares = " + ".join(map(cents, ["platform_fee_usd", "processing_fee_usd", "net_amount_usd"]))
+    gap = f"{cents('gross_amount_usd')} - ({shares})"
+    offending = read_raw(spark, data_dir, TRANSACTIONS).where(f"abs({gap}) > {TOLERANCE_CENTS}")
+    return offending.select(
         "transaction_id",
         "gross_amount_usd",
-        *named(
-            calculated_gross=f"CAST({shares} AS {MONEY})",
-            discrepancy=f"CAST(gross_amount_usd - ({shares}) AS {MONEY})",
-        ),
+        *named(calculated_gross=dollars(shares), discrepancy=dollars(gap)),
     )
-    return checked.where(f"abs(discrepancy) > {TOLERANCE_USD}")
 
 
 def fee_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,20 +38,20 @@ def fee_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     staged = staged_tables(spark, data_dir)
     price_point = named(
         month_start_date=month_start("transaction_at"),
-        gross="gross_amount_usd",
-        charged="coalesce(platform_fee_usd, 0)",
+        gross=cents("gross_amount_usd"),
+        charged=f"coalesce({cents('platform_fee_usd')}, 0)",
     )
     # A creator has few price points, so even the largest brings few rows to the join.
     payments = staged["payment_transactions"].where(IS_REVENUE).groupBy("creator_id", *price_point)
     planned = payments.agg(*named(payments="count(*)")).join(staged["creators"], "creator_id")
-    expected = f"round(gross * {translate('plan_type', PLAN_FEE_RATES)}, 2)"
+    expected = f"bigint(round(gross * {translate('plan_type', PLAN_FEE_RATES)}))"
     return planned.groupBy("plan_type", "month_start_date").agg(
         *named(
             payment_count="sum(payments)",
-            charged_fees_usd=money("sum(payments * charged)"),
-            expected_fees_usd=f"CAST(sum(payments * {expected}) AS {MONEY})",
-            overcharged=f"sum(payments * int(charged - {expected} > {TOLERANCE_USD}))",
-            undercharged=f"sum(payments * int({expected} - charged > {TOLERANCE_USD}))",
+            charged_fees_usd=dollars("sum(payments * charged)"),
+            expected_fees_usd=dollars_or_null(f"sum(payments * {expected})"),
+            overcharged=f"sum(payments * int(charged - {expected} > {TOLERANCE_CENTS}))",
+            undercharged=f"sum(payments * int({expected} - charged > {TOLERANCE_CENTS}))",
         )
     )
 
@@ -86,7 +83,7 @@ def transaction_pledge_mismatch(spark: SparkSession, data_dir: str) -> DataFrame
             patron_mismatches="count_if(patron_id <> pledge_patron)",
             payment_rows="count_if(is_payment)",
             amount_mismatches=f"count_if({amount_differs})",
-            amount_gap_usd=money(sum_if(amount_differs, "gross_amount_usd - pledge_amount_usd")),
+            amount_gap_usd=total("gross_amount_usd - pledge_amount_usd", where=amount_differs),
             amount_mismatch_pct=percent(f"count_if({amount_differs})", "count_if(is_payment)"),
         )
     )
@@ -100,14 +97,14 @@ def lifetime_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """
     raw = raw_tables(spark, data_dir)
     payments = raw["payment_transactions"].where(IS_REVENUE).groupBy("patron_id", "transaction_id")
-    payments = payments.agg(*named(amount="max(gross_amount_usd)"))
+    payments = payments.agg(*named(amount=f"max({cents('gross_amount_usd')})"))
     paid = payments.groupBy("patron_id").agg(*named(paid="sum(amount)"))
-    amounts = named(recorded_usd=money("lifetime_spend_usd"), paid_usd=money("paid"))
+    amounts = named(recorded_usd=dollars(cents("lifetime_spend_usd")), paid_usd=dollars("paid"))
     compared = raw["patrons"].join(paid, "patron_id", "left").select("patron_id", *amounts)
     return compared.where("recorded_usd < paid_usd").select(
         "*",
         *named(
-            shortfall_usd=money("paid_usd - recorded_usd"),
+            shortfall_usd=dollars(cents("paid_usd - recorded_usd")),
             recorded_tier=value_tier("recorded_usd"),
             paid_tier=value_tier("paid_usd"),
         ),

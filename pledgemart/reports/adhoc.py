@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pledgemart.functions.sql import inline_table
 from pledgemart.models.calendar import DIM_DATE, TIME_SPINE, dim_date, time_spine
 from pledgemart.models.mart import MART, load_mart
 from pledgemart.models.staging import STAGING_VIEWS
@@ -65,6 +66,17 @@ def preview(
     return open_relation(spark, data_dir, name, as_of).limit(rows)
 
 
+def describe(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The columns of a table or model, each with its type, comment and further metadata."""
+    rows = []
+    for field in open_relation(spark, data_dir, name).schema:
+        metadata = dict(sorted(field.metadata.items()))
+        comment = metadata.pop("comment", "")
+        details = ", ".join(f"{key}={value}" for key, value in metadata.items())
+        rows.append((field.name, field.dataType.simpleString(), comment, details))
+    return inline_table(spark, rows, "column_name", "type", "comment", "metadata")
+
+
 def adhoc_analysis(
     spark: SparkSession,
     data_dir: str,

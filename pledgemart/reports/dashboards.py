@@ -7,7 +7,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.functions.ratios import money, rounded_mean
+from pledgemart.functions.money import total
+from pledgemart.functions.ratios import rounded_mean
 from pledgemart.functions.sql import named
 from pledgemart.models.activity import Section
 from pledgemart.models.mart import load_mart
@@ -21,9 +22,9 @@ GRAIN = ["month_start_date", "creator_category"]
 
 DASHBOARDS = {
     "platform": {
-        "gross_mrr_usd": money("sum(gross_mrr_usd)"),
+        "gross_mrr_usd": total("gross_mrr_usd"),
         "active_patrons": "sum(active_patrons)",
-        "gross_revenue_usd": money("sum(gross_revenue_usd)"),
+        "gross_revenue_usd": total("gross_revenue_usd"),
     },
     "creator": {
         "top_creator_id": "min(struct(-gross_mrr_usd, creator_id)).creator_id",

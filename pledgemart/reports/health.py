@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.functions.ratios import mean, money, percent
+from pledgemart.functions.money import MONEY, total
+from pledgemart.functions.ratios import mean, percent
 from pledgemart.functions.sql import first_match, literal, named, stack
 from pledgemart.models.activity import KEY, Section
 from pledgemart.models.mart import load_mart
@@ -59,9 +60,9 @@ def grade_rates(mart: DataFrame) -> DataFrame:
 def find_breaches(mart: DataFrame) -> DataFrame:
     """One row per mart row and column whose value lies beyond the threshold in its metadata."""
     checks = [
-        (literal(name), name, money(literal(threshold)), f"{name} {beyond} {literal(threshold)}")
+        (literal(name), name, f"CAST({limit} AS {MONEY})", f"{name} {beyond} {limit}")
         for key, beyond in (("alert_above", ">"), ("alert_below", "<"))
-        for name, threshold in declared(mart, key).items()
+        for name, limit in declared(mart, key).items()
     ]
     checked = mart.select(*KEY, stack(checks, "metric", "metric_value", "threshold", "breached"))
     return checked.where("breached").drop("breached")
@@ -94,11 +95,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     select_kpis(mart).createOrReplaceTempView(KPI_VIEW)
     return mart.groupBy("month_start_date").agg(
         *named(
-            gross_mrr_usd=money("sum(gross_mrr_usd)"),
+            gross_mrr_usd=total("gross_mrr_usd"),
             active_patrons="sum(active_patrons)",
-            net_creator_earnings_usd=money("sum(net_creator_earnings_usd)"),
-            take_rate_pct=percent("sum(platform_fees_usd)", "sum(gross_revenue_usd)"),
-            collection_rate_pct=percent("sum(gross_revenue_usd)", "sum(gross_mrr_usd)"),
+            net_creator_earnings_usd=total("net_creator_earnings_usd"),
+            take_rate_pct=percent(total("platform_fees_usd"), total("gross_revenue_usd")),
+            collection_rate_pct=percent(total("gross_revenue_usd"), total("gross_mrr_usd")),
             patron_engagement_rate_pct=mean("patron_engagement_rate_pct"),
         )
     )

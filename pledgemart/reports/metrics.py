@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.functions.ratios import mean, money, percent
+from pledgemart.functions.money import total
+from pledgemart.functions.ratios import mean, percent
 from pledgemart.functions.sql import literal, named, one_of, stack
 from pledgemart.models.activity import Section
 from pledgemart.models.calendar import time_spine
@@ -119,14 +120,14 @@ CREATOR_PERFORMANCE = SemanticModel(
     },
     metrics={
         "platform_total_mrr": Metric(
-            money("sum(gross_mrr_usd)"), "Gross MRR; over several months a sum, not a balance"
+            total("gross_mrr_usd"), "Gross MRR; over several months a sum, not a balance"
         ),
         "patrons": Metric("sum(active_patrons)", "Active patrons, once per creator and month"),
-        "total_revenue": Metric(money("sum(gross_revenue_usd)"), "Collected payments"),
-        "total_platform_fees": Metric(money("sum(platform_fees_usd)"), "The platform's share"),
-        "earnings": Metric(money("sum(net_creator_earnings_usd)"), "The creators' share"),
+        "total_revenue": Metric(total("gross_revenue_usd"), "Collected payments"),
+        "total_platform_fees": Metric(total("platform_fees_usd"), "The platform's share"),
+        "earnings": Metric(total("net_creator_earnings_usd"), "The creators' share"),
         "platform_take_rate": Metric(
-            percent("sum(platform_fees_usd)", "sum(gross_revenue_usd)"),
+            percent(total("platform_fees_usd"), total("gross_revenue_usd")),
             "Fees as a percentage of revenue, taken from the totals",
             when_empty=None,
         ),
@@ -141,15 +142,28 @@ def roll_up(mart: DataFrame, **groups: str) -> DataFrame:
     aggregates = {"creator_months": "count(*)"}
     for name, aggregation in declared(mart, "aggregation").items():
         _require_declared("aggregation", [aggregation], ("sum", "average"))
-        total = money(f"sum({name})") if units.get(name) == "usd" else f"sum({name})"
-        aggregates[name] = mean(name) if aggregation == "average" else total
+        summed = total(name) if units.get(name) == "usd" else f"sum({name})"
+        aggregates[name] = mean(name) if aggregation == "average" else summed
     return mart.groupBy(*named(**groups)).agg(*named(**aggregates))
 
 
+def query_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    metrics: Sequence[str],
+    by: Sequence[str] = (),
+    where: Mapping[str, Collection[object]] | None = None,
+) -> DataFrame:
+    """Put a question to `CREATOR_PERFORMANCE`; a name that it doesn't declare is refused."""
+    mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
+    return CREATOR_PERFORMANCE.query(mart, metrics, by, where)
+
+
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR, patrons, revenue, fees, earnings and take rate by month, category, plan and country."""
-    return CREATOR_PERFORMANCE.query(
-        load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS),
+    return query_metrics(
+        spark,
+        data_dir,
         metrics=[
             "platform_total_mrr",
             "patrons",

@@ -1,4 +1,4 @@
--- Every mart measure per category and quarter: rates and the average pledge as means, others summed.
+-- Every mart measure per category and quarter: means of rates and averages, sums of the rest.
 SELECT
     creator_category,
     date_trunc('quarter', month_start_date)::DATE AS quarter_start_date,

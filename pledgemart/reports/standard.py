@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemart.functions.ratios import money, rounded_mean, rounded_percent
+from pledgemart.functions.money import total
+from pledgemart.functions.ratios import rounded_mean, rounded_percent
 from pledgemart.functions.sql import literal, named
 from pledgemart.models.activity import Section
 from pledgemart.models.mart import load_latest_month, load_mart
@@ -18,7 +19,7 @@ def top_creators_by_revenue(spark: SparkSession, data_dir: str, top: int = 20) -
     """The creator names with the most revenue over all months; namesakes are added together."""
     mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
     totals = mart.groupBy("creator_name").agg(
-        *named(total_revenue=money("sum(gross_revenue_usd)"), total_patrons="sum(active_patrons)")
+        *named(total_revenue=total("gross_revenue_usd"), total_patrons="sum(active_patrons)")
     )
     return totals.orderBy(F.desc("total_revenue"), "creator_name").limit(top)
 
@@ -51,32 +52,35 @@ def high_performing_creators(
         "posts_published",
     )
     engaging = latest.where(F.col("patron_engagement_rate_pct") > engagement_above)
-    return engaging.where(F.col("gross_mrr_usd") > mrr_above)
+    earning = engaging.where(F.col("gross_mrr_usd") > mrr_above)
+    return earning.orderBy(F.desc("gross_mrr_usd"), "creator_id")
 
 
 def monthly_platform_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, fees, patrons and creators per month. A patron of two creators counts twice."""
     mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
-    return mart.groupBy("month_start_date").agg(
+    totals = mart.groupBy("month_start_date").agg(
         *named(
-            total_revenue=money("sum(gross_revenue_usd)"),
-            total_platform_fees=money("sum(platform_fees_usd)"),
+            total_revenue=total("gross_revenue_usd"),
+            total_platform_fees=total("platform_fees_usd"),
             total_patrons="sum(active_patrons)",
             active_creators="count(*)",
         )
     )
+    return totals.orderBy("month_start_date")
 
 
 def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churned patrons per category, and the mean churn and collection rate of a creator-month."""
     mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
-    return mart.groupBy("creator_category").agg(
+    totals = mart.groupBy("creator_category").agg(
         *named(
             avg_churn_rate=rounded_mean("patron_churn_rate_pct"),
             avg_collection_rate=rounded_mean("collection_rate_pct"),
             total_churned="sum(churned_patrons)",
         )
     )
+    return totals.orderBy(F.desc("avg_churn_rate"), "creator_category")
 
 
 def take_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +88,9 @@ def take_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = load_mart(spark, data_dir, Section.PAYMENTS)
     return mart.groupBy("plan_type").agg(
         *named(
-            gross_revenue=money("sum(gross_revenue_usd)"),
-            platform_fees=money("sum(platform_fees_usd)"),
-            take_rate_pct=rounded_percent("sum(platform_fees_usd)", "sum(gross_revenue_usd)"),
+            gross_revenue=total("gross_revenue_usd"),
+            platform_fees=total("platform_fees_usd"),
+            take_rate_pct=rounded_percent(total("platform_fees_usd"), total("gross_revenue_usd")),
         )
     )
 
@@ -95,19 +99,20 @@ def payment_success_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful and failed payments and the success rate, per month."""
     successful, failed = "sum(successful_transactions)", "sum(failed_transactions)"
     mart = load_mart(spark, data_dir, Section.PAYMENTS)
-    return mart.groupBy("month_start_date").agg(
+    totals = mart.groupBy("month_start_date").agg(
         *named(
             successful=successful,
             failed=failed,
             success_rate_pct=rounded_percent(successful, f"{successful} + {failed}"),
         )
     )
+    return totals.orderBy("month_start_date")
 
 
 def engagement_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, views, likes, comments and the mean engagement rate, per category."""
     mart = load_mart(spark, data_dir, Section.PLEDGES | Section.CONTENT | Section.ENGAGEMENT)
-    return mart.groupBy("creator_category").agg(
+    totals = mart.groupBy("creator_category").agg(
         *named(
             total_posts="sum(posts_published)",
             total_views="sum(total_views)",
@@ -116,20 +121,22 @@ def engagement_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
             avg_engagement_rate=rounded_mean("patron_engagement_rate_pct"),
         )
     )
+    return totals.orderBy(F.desc("total_views"), "creator_category")
 
 
 def pledge_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of pledges and their mean amount per status, as spelt in the data."""
     by_status = read_raw(spark, data_dir, PLEDGES).groupBy("pledge_status")
-    return by_status.agg(
+    totals = by_status.agg(
         *named(pledge_count="count(*)", avg_pledge_amount=rounded_mean("pledge_amount_usd"))
     )
+    return totals.orderBy(F.desc("pledge_count"), "pledge_status")
 
 
 def transaction_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of transaction rows and their gross amount per status, as spelt in the data."""
     by_status = read_raw(spark, data_dir, TRANSACTIONS).groupBy("transaction_status")
-    return by_status.agg(*named(tx_count="count(*)", total_amount=money("sum(gross_amount_usd)")))
+    return by_status.agg(*named(tx_count="count(*)", total_amount=total("gross_amount_usd")))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,7 @@
-"""The Spark session: the settings the library relies on, and where it may put working files."""
+"""The Spark session and the settings that the library relies on."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -14,8 +12,6 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
 # Days and months are UTC ones. Times are written as 64-bit values because Parquet keeps no
 # statistics for Spark's default INT96, and filters on a time could then skip no file.
 REQUIRED_SETTINGS = {
@@ -23,46 +19,37 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# These change no result, and give way to any value that the session already has.
+TUNING_DEFAULTS = {
+    # Ids share their first bytes, which makes them slow to sort. With this, Spark hashes one side
+    # of a join instead wherever it has measured all of that side's partitions to be small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and the mart is wide enough to generate some.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the library's settings; `settings` override the recommended."""
-    merged = {**RECOMMENDED_SETTINGS, **(settings or {}), **REQUIRED_SETTINGS}
-    return SparkSession.builder.appName("pledgemart").config(map=merged).getOrCreate()
+    """Start or join a session with the library's settings and any further ones."""
+    startup = {"spark.ui.enabled": "false", **(settings or {})}
+    return prepare(SparkSession.builder.appName("pledgemart").config(map=startup).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required settings to a session that somebody else started."""
+    """Apply the library's settings to a session; every reader and writer does this first."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in TUNING_DEFAULTS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 
-def new_shared_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the folder that all executors share, as named by `spark.checkpoint.dir`.
-
-    Only a local session may leave the setting out; it is then given a temporary folder.
-    """
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="pledgemart-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/pledgemart-{purpose}-{uuid.uuid4().hex}"
-
-
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

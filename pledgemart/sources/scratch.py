@@ -1,4 +1,4 @@
-"""Intermediate results, written to the cluster's shared folder.
+"""Working files, kept in the folder that the cluster names in `spark.checkpoint.dir`.
 
 Writing a result cuts its lineage in a way that survives the loss of an executor. It also gives
 the optimizer the result's real size, which it needs to choose between broadcast and shuffle.
@@ -6,31 +6,43 @@ the optimizer the result's real size, which it needs to choose between broadcast
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.session import new_shared_path
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors share. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pledgemart-"))
+    return context.getCheckpointDir()
 
 
 class Scratch:
-    """A new folder for intermediate tables.
+    """A newly made `folder` for intermediate tables.
 
     It is removed at the end of the `with` block, or else when the application exits.
     """
 
     def __init__(self, spark: SparkSession) -> None:
         self._spark = spark
-        self._folder = new_shared_path(spark, "scratch")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        self.folder = f"{shared_folder(spark)}/pledgemart-{uuid.uuid4().hex}"
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.folder)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a plain table scan."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 

@@ -8,7 +8,8 @@ lists the table's live folders, appears beside it:
 
 A job that stops before that moment leaves the table as it was. A version also carries the job's
 notes, such as how far its input has been merged, so data and progress are committed together.
-Superseded folders are left in place for running readers. A table has one writer at a time.
+Nothing is ever deleted: superseded folders stay for running readers, and can be listed for
+whoever looks after the storage. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pledgemart.functions.dates import month_start
 from pledgemart.session import prepare
 from pledgemart.sources.files import Location
 
+Notes = Mapping[str, Any]
+
 PARTITION_MONTH = "partition_month"
 _WRITE_ID = "write_id"
 
@@ -52,7 +55,7 @@ class Version:
     schema: T.StructType
     partition_column: str | None
     folders: list[str]
-    notes: Mapping[str, Any] = field(default_factory=dict)
+    notes: Notes = field(default_factory=dict)
 
     @property
     def full_schema(self) -> T.StructType:
@@ -85,16 +88,13 @@ class StoredTable:
     def current(self) -> Version | None:
         """The latest published version, if there is one."""
         name = Location(self.spark, f"{self.path}/_versions").last_name("*.json")
-        if name is None:
-            return None
-        stored = json.loads(Location(self.spark, f"{self.path}/_versions/{name}").read_text())
-        return Version(**stored | {"schema": T.StructType.fromJson(stored["schema"])})
+        return self._version(name) if name else None
 
     def exists(self) -> bool:
         """Whether any version has been published."""
         return self.current() is not None
 
-    def notes(self) -> Mapping[str, Any]:
+    def notes(self) -> Notes:
         """What the last writer recorded with the data."""
         version = self.current()
         return version.notes if version else {}
@@ -118,7 +118,8 @@ class StoredTable:
             return self.spark.createDataFrame([], version.full_schema).limit(0)
         schema = T.StructType([*version.full_schema, T.StructField(_WRITE_ID, T.StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in version.folders)).drop(_WRITE_ID)
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in version.folders))
+        return rows.to(version.full_schema)
 
     def draft(self, rows: DataFrame, cluster_by: Collection[str] = ()) -> Version:
         """Write rows as the next version without publishing it."""
@@ -133,9 +134,10 @@ class StoredTable:
             folders = [f"{folder}/{month}" for month in months]
         else:
             writer.parquet(f"{self.path}/{folder}")
-        return Version(previous.number + 1 if previous else 1, rows.schema, column, folders)
+        number = previous.number + 1 if previous else 1
+        return Version(number, rows.schema.toNullable(), column, folders)
 
-    def publish(self, draft: Version, notes: Mapping[str, Any] | None = None) -> None:
+    def publish(self, draft: Version, notes: Notes | None = None) -> None:
         """Make a draft the table's state. Fails if another version was published in between."""
         version = replace(draft, notes=dict(notes or {}))
         content = json.dumps(vars(version) | {"schema": version.schema.jsonValue()}, indent=1)
@@ -148,12 +150,12 @@ class StoredTable:
         if self._on_publish:
             self._on_publish(version or self._published())
 
-    def replace(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the table's whole content."""
         self.publish(self.draft(rows), notes)
 
     def replace_months(
-        self, rows: DataFrame, months: Collection[str], notes: Mapping[str, Any] | None = None
+        self, rows: DataFrame, months: Collection[str], notes: Notes | None = None
     ) -> None:
         """Drop the given partitions and add the rows; other partitions keep their files."""
         previous = self.current()
@@ -163,12 +165,23 @@ class StoredTable:
             draft = replace(draft, number=previous.number + 1, folders=kept + draft.folders)
         self.publish(draft, notes)
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> None:
+    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Add rows to a partitioned table."""
         if not self.partitioning:
             raise ValueError(f"Only partitioned tables can be appended to, and {self.path} is not")
         self.replace_months(rows, (), notes)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use. A draft in the making is never among them."""
+        names = Location(self.spark, f"{self.path}/_versions").names("*.json")
+        used = [set(self._version(name).folders) for name in names]
+        superseded = set().union(*used).difference(*used[-1:])
+        return [f"{self.path}/{folder}" for folder in sorted(superseded)]
+
+    def _version(self, name: str) -> Version:
+        stored = json.loads(Location(self.spark, f"{self.path}/_versions/{name}").read_text())
+        return Version(**stored | {"schema": T.StructType.fromJson(stored["schema"])})
+
     def _published(self) -> Version:
         version = self.current()
         if version is None:

@@ -10,11 +10,14 @@ from pyspark.sql import SparkSession
 from pyspark.sql import types as T
 
 from pledgemart.functions.sql import literal
-from pledgemart.session import new_shared_path, prepare
+from pledgemart.session import prepare
+from pledgemart.sources.files import Location
 from pledgemart.sources.schemas import RawTable
+from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import ByMonth, StoredTable, Version, folder_month
 
 RAW, STAGING, MARTS, AUDIT = "raw", "staging", "marts", "audit"
+_STATE = "state"
 
 LAYER_COMMENTS = {
     RAW: "Source records as they were delivered",
@@ -36,11 +39,11 @@ class Warehouse:
     def at(cls, spark: SparkSession, output: Warehouse | str | None) -> Warehouse:
         """The warehouse that a job's `output` argument stands for.
 
-        Without an output the job is a trial run: it gets a new folder and namespaces of its own,
-        and so cannot disturb any table in use.
+        Without an output the job is a trial run: it gets namespaces of its own and a folder that
+        lasts as long as the application, and so cannot disturb any table in use.
         """
         if output is None:
-            return cls(spark, new_shared_path(spark, "trial"), f"trial_{uuid.uuid4().hex[:8]}_")
+            return cls(spark, Scratch(spark).folder, f"trial_{uuid.uuid4().hex[:8]}_")
         return output if isinstance(output, Warehouse) else cls(spark, output)
 
     def table(
@@ -57,7 +60,16 @@ class Warehouse:
 
     def state_table(self, name: str, partitioning: ByMonth | None = None) -> StoredTable:
         """A table that an incremental job keeps for itself; it stays out of the catalog."""
-        return StoredTable(self.spark, self.path("state", name), partitioning)
+        return StoredTable(self.spark, self.path(_STATE, name), partitioning)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of all stored tables that their published versions no longer use."""
+        tables = (
+            StoredTable(self.spark, self.path(layer, name))
+            for layer in (*LAYER_COMMENTS, _STATE)
+            for name in Location(self.spark, self.path(layer)).names("*")
+        )
+        return [folder for table in tables for folder in table.superseded_folders()]
 
     def path(self, *parts: str) -> str:
         """A path inside the warehouse."""

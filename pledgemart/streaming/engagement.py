@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +14,7 @@ from pledgemart.operators.joins import join_lookup, join_null_safe
 from pledgemart.operators.upsert import months_of, upsert
 from pledgemart.sources.schemas import EVENTS
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, StoredTable
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
@@ -92,9 +90,9 @@ def _join_sessions(pieces: DataFrame) -> DataFrame:
 
 
 def _merge_engagement(
-    totals: StoredTable, seen: StoredTable, batch: DataFrame, notes: Mapping[str, Any]
+    totals: StoredTable, seen: StoredTable, batch: DataFrame, notes: Notes
 ) -> None:
-    """Add the unseen events to `seen`, then recount the touched days; both steps can be repeated."""
+    """Add the unseen events to `seen`, then recount the touched days; both steps are repeatable."""
     if not totals.exists():
         seen.replace(batch.distinct())
         totals.replace(daily_engagement(seen.read()), notes)
@@ -108,7 +106,7 @@ def _merge_engagement(
         upsert(totals, daily_engagement(known.unionByName(unseen)), _DAY, notes=notes)
 
 
-def _merge_sessions(sessions: StoredTable, batch: DataFrame, notes: Mapping[str, Any]) -> None:
+def _merge_sessions(sessions: StoredTable, batch: DataFrame, notes: Notes) -> None:
     """Join the batch's visits with the stored ones that they may reach."""
     if not sessions.exists():
         sessions.replace(sessionize(batch), notes)
@@ -122,7 +120,7 @@ def _merge_sessions(sessions: StoredTable, batch: DataFrame, notes: Mapping[str,
         # This bound is a constant, so files that hold only older visits are skipped.
         recent = sessions.read().where(f"session_end >= timestamp({literal(earliest)})")
         paired = join_lookup(recent, reach, _PAIR)
-        near = paired.where("session_end >= since AND session_start <= until").drop("since", "until")
-        near = scratch.keep(near)
+        near = paired.where("session_end >= since AND session_start <= until")
+        near = scratch.keep(near.drop("since", "until"))
         joined = _join_sessions(near.unionByName(arrived))
         upsert(sessions, joined, [*_PAIR, "session_start"], near, notes)

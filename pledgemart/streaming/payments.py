@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemart.functions.business import FAILED, IS_ATTEMPT, IS_PAYMENT, RECOVERY_HOURS, SUCCEEDED
 from pledgemart.functions.dates import slot_number
-from pledgemart.functions.ratios import money, rounded_percent
-from pledgemart.functions.sql import literal, named, stack, sum_if
-from pledgemart.models.activity import DECLINE_RATE, KEY, PAYMENT_MEASURES, monthly_payments
+from pledgemart.functions.money import total
+from pledgemart.functions.ratios import rounded_percent
+from pledgemart.functions.sql import literal, named, stack
+from pledgemart.models.activity import KEY, Section, monthly_payments
+from pledgemart.models.mart_columns import measures_of
 from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.upsert import months_of, upsert, upsert_latest
 from pledgemart.reports.health import DECLINE_BANDS
 from pledgemart.sources.schemas import LOADED_AT, TRANSACTIONS
-from pledgemart.sources.stored import ByMonth, StoredTable
+from pledgemart.sources.scratch import Scratch
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
@@ -34,14 +35,14 @@ def stream_transaction_ingest(
 ) -> DataFrame:
     """Keep a table that holds each transaction once, in its latest delivered state.
 
-    Deliveries with the same load time are ordered by their values, so the winner is always the same.
+    Deliveries with the same load time are ordered by their values, so the winner never varies.
     """
     table = Warehouse.at(spark, output).table(
         MARTS, "current_transactions", ByMonth("transaction_at"), "One row per transaction"
     )
     newness = [LOADED_AT, *TRANSACTIONS.columns[1:]]
 
-    def merge(batch: DataFrame, notes: Mapping[str, Any]) -> None:
+    def merge(batch: DataFrame, notes: Notes) -> None:
         upsert_latest(table, batch, [TRANSACTIONS.key], newness, notes)
 
     return maintain(table, read_arrivals(spark, data_dir, TRANSACTIONS, pace), merge, pace)
@@ -52,8 +53,7 @@ def stream_creator_revenue(
 ) -> DataFrame:
     """Keep each creator's monthly revenue and payment health current, as the mart defines them."""
     totals = monthly_payments(read_arrivals(spark, data_dir, TRANSACTIONS, pace))
-    measures = {name: money(name) if name.endswith("_usd") else name for name in PAYMENT_MEASURES}
-    rows = totals.select(*KEY, *named(**measures, decline_rate_pct=DECLINE_RATE))
+    rows = totals.select(*KEY, *named(**measures_of(Section.PAYMENTS)))
     table = Warehouse.at(spark, output).table(
         MARTS,
         "live_creator_revenue",
@@ -66,13 +66,13 @@ def stream_creator_revenue(
 def stream_decline_monitor(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Grade the decline rate of each payment method in sliding windows, to catch an outage early."""
+    """Grade the decline rate of each payment method in sliding windows, to catch outages early."""
     attempts = read_arrivals(spark, data_dir, TRANSACTIONS, pace).where(IS_ATTEMPT)
     window = F.window("transaction_at", MONITOR_WINDOW, MONITOR_SLIDE)
     measures = {
         "attempts": "count(*)",
         "failed": f"count_if({FAILED})",
-        "declined_amount_usd": money(sum_if(FAILED, "gross_amount_usd")),
+        "declined_amount_usd": total("gross_amount_usd", where=FAILED),
         "decline_rate_pct": rounded_percent(f"count_if({FAILED})", "count(*)"),
     }
     totals = attempts.groupBy(window, "payment_method").agg(*named(**measures))
@@ -113,7 +113,7 @@ def without_recovered(failures: DataFrame, successes: DataFrame) -> DataFrame:
     """The failures (`failed_at`) that no success (`paid_at`) of their pledge follows in time.
 
     Time is cut into slots as long as the recovery period. A failure can only be recovered by the
-    last success in its own slot or the first in the next, so it meets one row, not all of a pledge's.
+    last success in its own slot or the first in the next, so it is joined with a single row.
     """
     paid_slot = slot_number("paid_at", RECOVERY_HOURS * 3600)
     roles = [(paid_slot, "paid_at", "NULL"), (f"{paid_slot} - 1", "NULL", "paid_at")]
@@ -125,38 +125,43 @@ def without_recovered(failures: DataFrame, successes: DataFrame) -> DataFrame:
     return joined.where(f"({recovered}) IS NOT TRUE").select(*failures.columns)
 
 
-def _maintain_totals(table: StoredTable, totals: DataFrame, key: list[str], pace: Pace) -> DataFrame:
-    def merge(changed: DataFrame, notes: Mapping[str, Any]) -> None:
+def _maintain_totals(
+    table: StoredTable, totals: DataFrame, key: list[str], pace: Pace
+) -> DataFrame:
+    def merge(changed: DataFrame, notes: Notes) -> None:
         upsert(table, changed, key, notes=notes)
 
     return maintain(table, totals, merge, pace, mode="update")
 
 
 def _merge_failures(
-    failures: StoredTable, successes: StoredTable, batch: DataFrame, notes: Mapping[str, Any]
+    failures: StoredTable, successes: StoredTable, batch: DataFrame, notes: Notes
 ) -> None:
     """Rewrite the months in which a failure may have been added, recovered or expired.
 
-    Successes are kept because a failure may arrive after the one that recovers it. Appending them
-    twice after a stop does no harm.
+    Listed failures are checked against the batch's successes only. Earlier successes are kept
+    because a failure may arrive after the one that recovers it; keeping one twice does no harm.
     """
-    successes.append(batch.where(SUCCEEDED).selectExpr("pledge_id", "transaction_at AS paid_at"))
     old_clock = f"timestamp({literal(failures.notes().get(_CLOCK))})"
     (clock,) = batch.selectExpr(f"string(greatest(max(transaction_at), {old_clock}))").first()
-
-    candidates = batch.where(FAILED).selectExpr(
-        "pledge_id", "transaction_id", "transaction_at AS failed_at", "gross_amount_usd AS amount_usd"
-    )
-    months, paid = set(), successes.read()
-    if failures.exists():
-        times = ["transaction_at", old_clock]
-        months = months_of(batch, *times, *(f"{time} - {_RECOVERY}" for time in times))
-        following = months_of(batch, *(f"{time} + INTERVAL 1 MONTH" for time in times))
-        candidates = candidates.unionByName(failures.read(months).drop("state"))
-        paid = successes.read(months | following)
-
-    distinct = candidates.groupBy("pledge_id", "transaction_id", "failed_at")
-    still_open = without_recovered(distinct.agg(*named(amount_usd="max(amount_usd)")), paid)
-    state = f"if(timestamp({literal(clock)}) > failed_at + {_RECOVERY}, 'expired', 'waiting')"
-    listed = still_open.select("*", *named(state=state))
-    failures.replace_months(listed, months, {**notes, _CLOCK: clock})
+    paid = batch.where(SUCCEEDED).select("pledge_id", *named(paid_at="transaction_at"))
+    names = {"transaction_at": "failed_at", "gross_amount_usd": "amount_usd"}
+    failed = batch.where(FAILED).withColumnsRenamed(names).drop("transaction_status")
+
+    with Scratch(failures.spark) as scratch:
+        months, candidates, known = set(), scratch.keep(failed), paid
+        if failures.exists():
+            times = ["transaction_at", old_clock]
+            months = months_of(batch, *times, *(f"{time} - {_RECOVERY}" for time in times))
+            near = successes.read(months_of(candidates, "failed_at", f"failed_at + {_RECOVERY}"))
+            failing = candidates.select("pledge_id").distinct()
+            known = paid.unionByName(join_lookup(near, failing, ["pledge_id"], "left_semi"))
+            candidates = candidates.unionByName(failures.read(months).drop("state"))
+        successes.append(paid)
+
+        still_open = without_recovered(candidates, known)
+        state = f"if(timestamp({literal(clock)}) > failed_at + {_RECOVERY}, 'expired', 'waiting')"
+        listed = still_open.groupBy("pledge_id", "transaction_id", "failed_at").agg(
+            *named(amount_usd="max(amount_usd)", state=state)
+        )
+        failures.replace_months(listed, months, {**notes, _CLOCK: clock})

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pledgemart.functions.business import IS_CURRENTLY_ACTIVE
-from pledgemart.functions.ratios import money
-from pledgemart.functions.sql import named, sum_if
+from pledgemart.functions.money import total
+from pledgemart.functions.sql import named
 from pledgemart.models.pledges import current_states, exported_states, updated_states
-from pledgemart.operators.joins import join_lookup
-from pledgemart.operators.upsert import upsert
+from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import PLEDGE_UPDATES, PLEDGES
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, StoredTable
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
-from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
+from pledgemart.streaming.runner import BATCH, CATCH_UP, Pace, maintain, read_arrivals
+
+_SUMS = {
+    "pledge_count": "sum(pledge_count)",
+    "active_pledges": "sum(active_pledges)",
+    "active_patrons": "sum(active_patrons)",
+    "current_mrr_usd": total("current_mrr_usd"),
+}
 
 
 def stream_current_mrr(
@@ -44,35 +48,34 @@ def current_mrr(pledges: DataFrame) -> DataFrame:
             pledge_count="count(*)",
             active_pledges=f"count_if({IS_CURRENTLY_ACTIVE})",
             active_patrons=f"count(DISTINCT if({IS_CURRENTLY_ACTIVE}, patron_id, NULL))",
-            current_mrr_usd=money(sum_if(IS_CURRENTLY_ACTIVE, "pledge_amount_usd")),
+            current_mrr_usd=total("pledge_amount_usd", where=IS_CURRENTLY_ACTIVE),
         )
     )
 
 
 def _merge_changes(
-    totals: StoredTable,
-    changes: StoredTable,
-    exported: DataFrame,
-    batch: DataFrame,
-    notes: Mapping[str, Any],
+    totals: StoredTable, changes: StoredTable, exported: DataFrame, batch: DataFrame, notes: Notes
 ) -> None:
-    """Log the batch, then recount every creator that one of its pledges has ever belonged to.
+    """Log the batch, which may safely happen twice, and move the totals by what it changed.
 
-    The pledges themselves are never rewritten, and logging a batch twice does no harm.
+    Every figure adds up over a creator's patrons. So only the patrons that the batch touches are
+    counted, once without it and once with it, however large their creators are.
     """
-    changes.append(batch)
-    states = exported.unionByName(changes.read())
+    changes.append(batch.select("*", *named(logged_in=f"{notes[BATCH]}L")))
+    states = union_all([exported, changes.read()])
     if not totals.exists():
         totals.replace(current_mrr(current_states(states)), notes)
         return
 
     with Scratch(totals.spark) as scratch:
 
-        def follow(ids: DataFrame, to: str) -> DataFrame:
-            related = join_lookup(states, ids, ids.columns, "left_semi")
-            return scratch.keep(related.select(to).distinct())
+        def states_with(ids: DataFrame) -> DataFrame:
+            return join_lookup(states, scratch.keep(ids.distinct()), ids.columns, "left_semi")
 
-        creators = follow(scratch.keep(batch.select("pledge_id").distinct()), "creator_id")
-        theirs = join_lookup(states, follow(creators, "pledge_id"), ["pledge_id"], "left_semi")
-        recounted = current_mrr(current_states(theirs)).join(creators, "creator_id", "left_semi")
-        upsert(totals, recounted, ["creator_id"], creators, notes)
+        members = states_with(batch.select("pledge_id")).select("creator_id", "patron_id")
+        theirs = scratch.keep(states_with(states_with(members).select("pledge_id")))
+        earlier = theirs.where(f"logged_in IS DISTINCT FROM {notes[BATCH]}")
+        after, before = (current_mrr(current_states(rows)) for rows in (theirs, earlier))
+        undone = before.select("creator_id", *named(**{name: f"-{name}" for name in _SUMS}))
+        moved = union_all([totals.read(), after, undone]).groupBy("creator_id").agg(*named(**_SUMS))
+        totals.replace(moved.where("pledge_count > 0"), notes)

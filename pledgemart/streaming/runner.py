@@ -11,11 +11,12 @@ from pledgemart.session import prepare
 from pledgemart.sources.files import Location
 from pledgemart.sources.raw import export_path
 from pledgemart.sources.schemas import RawTable
-from pledgemart.sources.stored import StoredTable
+from pledgemart.sources.stored import Notes, StoredTable
 
-Merge = Callable[[DataFrame, dict[str, int]], None]
+Merge = Callable[[DataFrame, Notes], None]
 
-_BATCH = "batch_id"
+BATCH = "batch_id"
+_NO_BATCH = -1
 
 
 @dataclass(frozen=True)
@@ -59,11 +60,11 @@ def maintain(
     """
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
-        merged = result.notes().get(_BATCH, -1)
+        merged = result.notes().get(BATCH, _NO_BATCH)
         if batch_id < merged:
             raise RuntimeError(f"The stream's checkpoint is older than its table {result.path}")
         if batch_id > merged:
-            merge(batch, {_BATCH: batch_id})
+            merge(batch, {BATCH: batch_id})
         else:
             # Spark commits a batch's state only once all of its rows have been read.
             batch.write.format("noop").mode("append").save()
@@ -77,5 +78,5 @@ def maintain(
     finally:
         stream.stop()
     if not result.exists():
-        merge(result.spark.createDataFrame([], rows.schema).limit(0), {})
+        merge(result.spark.createDataFrame([], rows.schema).limit(0), {BATCH: _NO_BATCH})
     return result.read()
