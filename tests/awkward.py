@@ -170,7 +170,8 @@ def _post(dice: _Dice) -> Record:
 
 def _event(dice: _Dice, pledges: list[Record]) -> Record:
     pledge = dice.choice(pledges)
-    anchor = dice.pick(pledge["started_at"], pledge["ended_at"], None) or dice.time(0, 1, 11, 12, 20)
+    boundary = dice.pick(pledge["started_at"], pledge["ended_at"], None)
+    anchor = boundary or dice.time(0, 1, 11, 12, 20)
     return {
         "event_id": dice.id("ev", 2000),
         "patron_id": dice.maybe(pledge["patron_id"], 0.9) or dice.id("pa", 60),

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pledgemart import crosscheck
 from pledgemart.sources.schemas import TABLES_BY_NAME
+from pledgemart.sources.stored import StoredTable
 
 Record = Mapping[str, object]
 
-_LINES = pa.schema([("line_id", pa.int64()), ("file_name", pa.string()), ("line_text", pa.string())])
+_LINES = pa.schema({"line_id": pa.int64(), "file_name": pa.string(), "line_text": pa.string()})
 _FILLERS = {
     T.StringType: "x",
     T.TimestampType: "2020-01-01",
@@ -35,10 +40,17 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
 
 
+def records(table: str) -> list[Record]:
+    """The rows of a text table with a header line and `|` between cells; an empty cell is null."""
+    lines = table.strip().splitlines()
+    header, *rows = ([cell.strip() or None for cell in line.split("|")] for line in lines)
+    return [dict(zip(header, row, strict=True)) for row in rows]
+
+
 def add_file(folder: Path, name: str, records: Iterable[Record]) -> None:
     """Add one Parquet file to a table of an export.
 
-    Times and amounts may be given as text. Required columns that a record leaves out are filled in.
+    Any value may be given as text. Required columns that a record leaves out are filled in.
     """
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
@@ -62,9 +74,9 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with the tables of an export as views."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in (*TABLES_BY_NAME, "csv_lines"):
-        path = Path(data_dir) / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).to_view(path.stem)
     return connection
 
 
@@ -83,12 +95,34 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 
 def assert_matches_statement(result: DataFrame, name: str, data_dir: str | Path) -> None:
-    """The result has the columns and rows of the named SQL statement."""
-    expected = duck(data_dir).sql(crosscheck.statement(name))
+    """The result has the columns and rows of the named SQL statement, the build time aside."""
+    result, expected = result.drop("updated_at"), duck(data_dir).sql(crosscheck.statement(name))
     assert result.columns == expected.columns, f"{result.columns} != {expected.columns}"
     assert_same_rows(values(result), expected.fetchall())
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark would start to execute, as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def stop_before_publishing(table: str, step: str = "publish") -> Iterator[None]:
+    """Make the job inside the block fail when it reaches one step of writing the named table."""
+    original, stops = getattr(StoredTable, step), []
+
+    def failing(self: StoredTable, *arguments: object) -> None:
+        if self.path.endswith(table):
+            stops.append(self.path)
+            raise RuntimeError("The job was stopped")
+        original(self, *arguments)
+
+    with patch.object(StoredTable, step, failing):
+        with pytest.raises((RuntimeError, StreamingQueryException)):
+            yield
+    assert stops, f"The job failed before it reached {table}"
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
@@ -117,6 +151,8 @@ def _complete(name: str, record: Record, serial: str) -> dict[str, object]:
             row[field.name] = at(value)
         elif isinstance(field.dataType, T.DecimalType) and value is not None:
             row[field.name] = Decimal(value)
+        elif isinstance(value, str) and not isinstance(field.dataType, T.StringType):
+            row[field.name] = json.loads(value)
     return row
 
 
