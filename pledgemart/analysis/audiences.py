@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pledgemart.functions.ratios import mean, percent
-from pledgemart.functions.sql import literal, named
+from pledgemart.functions.ratios import exact_mean, percent
 from pledgemart.operators.components import connected_components
 from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.overlap import SetOverlaps
@@ -26,29 +26,20 @@ RAMP_UP_MONTHS = 6
 STALLED_TARGET_PCT = 40
 
 
-def audience_overlaps(pledges: DataFrame) -> SetOverlaps:
-    """Audiences as sets of patrons."""
-    return SetOverlaps(pledges.selectExpr("creator_id AS set_id", "patron_id AS member").distinct())
-
-
-def daily_gains(pledges: DataFrame) -> DataFrame:
-    """Per creator and `day`, the `gains`: patrons whose first pledge to the creator began then."""
-    joined = pledges.groupBy("creator_id", "patron_id").agg(*named(day="date(min(started_at))"))
-    return joined.groupBy("creator_id", "day").agg(*named(gains="count(*)"))
-
-
 def creator_audience_overlap(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """For each creator, the others with whom they share the most patrons."""
+    """For each creator, the others with whom they share the most patrons.
+
+    Platform totals count such patrons once per creator. Ties go to the lesser id, and
+    `audience_share_pct` is the shared part of the first creator's audience.
+    """
     overlaps = audience_overlaps(read_raw(spark, data_dir, PLEDGES))
     closest = overlaps.largest(top).join(overlaps.sizes, "set_id")
     return closest.select(
-        *named(
-            creator_id="set_id",
-            overlap_rank="rank",
-            other_creator_id="other_id",
-            shared_patrons="shared",
-            audience_share_pct=percent("shared", "size"),
-        )
+        F.col("set_id").alias("creator_id"),
+        F.col("rank").alias("overlap_rank"),
+        F.col("other_id").alias("other_creator_id"),
+        F.col("shared").alias("shared_patrons"),
+        percent("shared", "size").alias("audience_share_pct"),
     )
 
 
@@ -58,20 +49,24 @@ def creator_audience_groups(
     """Groups of creators who are linked by shared patrons, directly or through others.
 
     Two creators are linked if they share `min_shared` patrons who make up `min_union_pct` of their
-    joint audience. A group is named after its least creator id.
+    joint audience. A group is named after its least creator id; a creator without links is one.
     """
     overlaps = audience_overlaps(read_raw(spark, data_dir, PLEDGES))
     similar = overlaps.similar(min_shared, min_union_pct)
     followers = connected_components(similar.links).toDF("set_id", "root")
-    group_sizes = followers.groupBy(*named(group_id="root")).agg(*named(followers="count(*)"))
+    follower_counts = followers.groupBy(F.col("root").alias("group_id")).count()
 
-    grouped = overlaps.sizes.join(followers, "set_id", "left")
-    grouped = grouped.select("set_id", *named(group_id="coalesce(root, set_id)"))
-    sized = join_lookup(grouped, group_sizes, ["group_id"], "left")
-    return sized.join(similar.counts, "set_id", "left").select(
-        *named(creator_id="set_id"),
+    grouped = (
+        overlaps.sizes.join(followers, "set_id", "left")
+        .join(similar.counts, "set_id", "left")
+        .withColumn("group_id", F.coalesce("root", "set_id"))
+    )
+    keyed_like = followers.withColumnRenamed("root", "group_id")
+    return join_lookup(grouped, follower_counts, ["group_id"], "left", keyed_like).select(
+        F.col("set_id").alias("creator_id"),
         "group_id",
-        *named(group_size="coalesce(followers, 0) + 1", link_count="coalesce(link_count, 0)"),
+        (F.zeroifnull("count") + 1).alias("group_size"),
+        F.zeroifnull("link_count").alias("link_count"),
     )
 
 
@@ -80,35 +75,50 @@ def creator_ramp_up(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 
     Creators whose first months are not over at the as-of time can't be judged yet and are left out.
     """
-    gains = daily_gains(read_raw(spark, data_dir, PLEDGES))
-    gains = gains.select("*", *named(launch="min(day) OVER (PARTITION BY creator_id)"))
-    deadline = f"add_months(launch, {RAMP_UP_MONTHS})"
-    early = gains.where(f"day < {deadline} AND {deadline} <= {literal(as_of)}")
-    creators = early.groupBy("creator_id", "launch").agg(*named(patrons="sum(gains)"))
-    stalled = f"count_if(patrons < {RAMP_UP_PATRONS})"
-    return creators.groupBy(*named(launch_quarter="trunc(launch, 'quarter')")).agg(
-        *named(
-            creator_count="count(*)",
-            avg_patrons=mean("patrons"),
-            stalled_creators=stalled,
-            stalled_pct=percent(stalled, "count(*)"),
-            target_pct=literal(STALLED_TARGET_PCT),
-        )
+    deadline = F.add_months("launch", RAMP_UP_MONTHS)
+    creators = (
+        daily_gains(read_raw(spark, data_dir, PLEDGES))
+        .withColumn("launch", F.min("day").over(Window.partitionBy("creator_id")))
+        .where((F.col("day") < deadline) & (deadline <= as_of))
+        .groupBy("creator_id", "launch")
+        .agg(F.sum("gains").alias("patrons"))
+    )
+    stalled = F.count_if(F.col("patrons") < RAMP_UP_PATRONS)
+    return creators.groupBy(F.trunc("launch", "quarter").alias("launch_quarter")).agg(
+        F.count("*").alias("creator_count"),
+        exact_mean("patrons").alias("avg_patrons"),
+        stalled.alias("stalled_creators"),
+        percent(stalled, F.count("*")).alias("stalled_pct"),
+        F.lit(STALLED_TARGET_PCT).alias("target_pct"),
     )
 
 
 def viral_creator_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each creator's best two weeks for gaining patrons, the earliest if several are as good."""
-    ahead = f"RANGE BETWEEN CURRENT ROW AND {VIRAL_DAYS - 1} FOLLOWING"
-    windows = daily_gains(read_raw(spark, data_dir, PLEDGES)).select(
-        "*", *named(window_gains=f"sum(gains) OVER (PARTITION BY creator_id ORDER BY day {ahead})")
-    )
+    by_day = Window.partitionBy("creator_id").orderBy(F.unix_date("day"))
+    ahead = F.sum("gains").over(by_day.rangeBetween(0, VIRAL_DAYS - 1))
+    windows = daily_gains(read_raw(spark, data_dir, PLEDGES)).withColumn("window_gains", ahead)
+    peak, total = F.max("window_gains"), F.sum("gains")
     return windows.groupBy("creator_id").agg(
-        *named(
-            peak_start_date="min(struct(-window_gains, day)).day",
-            peak_new_patrons="max(window_gains)",
-            total_patrons="sum(gains)",
-            peak_share_pct=percent("max(window_gains)", "sum(gains)"),
-            is_viral=f"max(window_gains) >= {VIRAL_PATRONS}",
-        )
+        F.min(F.struct(-F.col("window_gains"), "day"))["day"].alias("peak_start_date"),
+        peak.alias("peak_new_patrons"),
+        total.alias("total_patrons"),
+        percent(peak, total).alias("peak_share_pct"),
+        (peak >= VIRAL_PATRONS).alias("is_viral"),
+    )
+
+
+def audience_overlaps(pledges: DataFrame) -> SetOverlaps:
+    """Audiences as sets of patrons."""
+    memberships = pledges.select("creator_id", "patron_id").distinct()
+    return SetOverlaps(memberships.toDF("set_id", "member"))
+
+
+def daily_gains(pledges: DataFrame) -> DataFrame:
+    """Per creator and `day`, the `gains`: patrons whose first pledge to the creator began then."""
+    return (
+        pledges.groupBy("creator_id", "patron_id")
+        .agg(F.to_date(F.min("started_at")).alias("day"))
+        .groupBy("creator_id", "day")
+        .agg(F.count("*").alias("gains"))
     )

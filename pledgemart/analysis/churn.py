@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pledgemart.functions.business import IS_CHURNED, expected_churn_pct
+from pledgemart.functions.business import expected_churn_pct, has_churned
+from pledgemart.functions.columns import first_match, look_up, sum_if, sums
 from pledgemart.functions.dates import during, month_date, month_number, whole_days
-from pledgemart.functions.money import cents, dollars, total
-from pledgemart.functions.ratios import mean, percent
-from pledgemart.functions.sql import first_match, literal, named, sum_if, translate
+from pledgemart.functions.money import cents, dollars, sum_usd
+from pledgemart.functions.ratios import exact_mean, percent, quotient, ratio, share_pct
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.balances import monthly_balances, monthly_flows, platform_balances
 from pledgemart.periods import AS_OF, Months
@@ -30,22 +30,17 @@ SPIKE_PCT_OF_BASELINE = 115
 
 
 def churn_reason_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Churned pledges by reason, with the MRR lost and how long they lasted."""
-    churned = staged_tables(spark, data_dir, as_of)["pledges"].where(IS_CHURNED)
-    reasons = churned.groupBy("churn_reason").agg(
-        *named(
-            pledge_count="count(*)",
-            lost_mrr_usd=total("pledge_amount_usd"),
-            avg_duration_days=mean("pledge_duration_days"),
-        )
-    )
-    return reasons.select(
-        "churn_reason",
-        "pledge_count",
-        *named(share_pct=percent("pledge_count", "sum(pledge_count) OVER ()")),
-        "lost_mrr_usd",
-        "avg_duration_days",
-        *named(target_pct=translate("churn_reason", REASON_TARGETS)),
+    """Churned pledges by reason, with the MRR lost, how long they lasted and the expected share.
+
+    A churned pledge without an end is taken to have lasted until the as-of time.
+    """
+    churned = staged_tables(spark, data_dir, as_of)["pledges"].where(has_churned())
+    return churned.groupBy("churn_reason").agg(
+        F.count("*").alias("pledge_count"),
+        share_pct(F.count("*")).alias("share_pct"),
+        sum_usd("pledge_amount_usd").alias("lost_mrr_usd"),
+        exact_mean("pledge_duration_days").alias("avg_duration_days"),
+        look_up("churn_reason", REASON_TARGETS).alias("target_pct"),
     )
 
 
@@ -53,105 +48,109 @@ def churn_by_tenure(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
     """A life table of pledges: the risk of ending in each 30-day month of tenure, and survival.
 
     A pledge is at risk only in months that are over by the as-of time, so that young pledges
-    don't make the risk look smaller than it is.
+    don't make the risk look smaller than it is. Pledges are counted once, by their last month at
+    risk, and only those few counts are spread over the months.
     """
-    pledges = read_raw(spark, data_dir, PLEDGES).where("(ended_at < started_at) IS NOT TRUE")
-    observed = f"{whole_days('started_at', literal(as_of))} DIV {TENURE_MONTH_DAYS}"
-    final = f"{whole_days('started_at', 'ended_at')} DIV {TENURE_MONTH_DAYS} + 1"
-    exits = pledges.groupBy(*named(last_month=f"int(least({observed}, {final}))")).agg(
-        *named(leaving="count(*)", ending=f"count_if({final} <= {observed})")
-    )
-    stretches = exits.where("last_month >= 1").select(
-        "*",
-        *named(
-            first_month="lag(last_month, 1, 0) OVER (ORDER BY last_month) + 1",
-            at_risk="sum(leaving) OVER (ORDER BY last_month DESC)",
-        ),
+    start, end = F.col("started_at"), F.col("ended_at")
+    observed = quotient(whole_days(start, F.lit(as_of)), TENURE_MONTH_DAYS)
+    ends_in = quotient(whole_days(start, end), TENURE_MONTH_DAYS) + 1
+    month, last_month = F.col("tenure_month"), F.col("last_month")
+    exits = (
+        read_raw(spark, data_dir, PLEDGES)
+        .where(end.isNull() | (end >= start))
+        .groupBy(F.least(observed, ends_in).cast("int").alias("last_month"))
+        .agg(F.count("*").alias("leaving"), F.count_if(ends_in <= observed).alias("ending"))
+        .where(last_month >= 1)
     )
-    table = stretches.select("*", *named(tenure_month="explode(sequence(first_month, last_month))"))
-    table = table.select(
-        "tenure_month", "at_risk", *named(ended="if(tenure_month = last_month, ending, 0)")
+    life_table = (
+        exits.withColumn("at_risk", F.sum("leaving").over(Window.orderBy(last_month.desc())))
+        .withColumn("first_month", F.lag(last_month, 1, 0).over(Window.orderBy(last_month)) + 1)
+        .withColumn("tenure_month", F.explode(F.sequence("first_month", last_month)))
+        .withColumn("ended", F.when(month == last_month, F.col("ending")).otherwise(0))
     )
-    survival = F.product(F.expr("1 - ended / at_risk")).over(Window.orderBy("tenure_month"))
-    return table.select(
-        "*",
-        *named(churn_pct=percent("ended", "at_risk")),
+    survival = F.product(1 - ratio("ended", "at_risk")).over(Window.orderBy(month))
+    return life_table.select(
+        "tenure_month",
+        "at_risk",
+        "ended",
+        percent("ended", "at_risk").alias("churn_pct"),
         (100 * survival).alias("survival_pct"),
-        *named(target_pct=expected_churn_pct("tenure_month")),
+        expected_churn_pct(month).alias("target_pct"),
     )
 
 
 def cohort_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """For the pledges begun in each month: how many, and how much MRR, are left at each close."""
-    months = Months.before(as_of)
-    pledges = read_raw(spark, data_dir, PLEDGES).where(f"started_at < {literal(months.close)}")
-    lifetimes = pledges.groupBy(
-        *named(
-            cohort=month_number("started_at"),
-            end_month=f"least({month_number('ended_at')}, {months.last + 1})",
-        )
-    ).agg(*named(pledges="count(*)", mrr=f"sum({cents('pledge_amount_usd')})"))
-    ages = named(months_since=f"explode(sequence(0, {months.last} - cohort))")
-    is_retained = "end_month > cohort + months_since"
-    followed = lifetimes.select("*", *ages)
-    return followed.groupBy(*named(cohort_month=month_date("cohort")), "months_since").agg(
-        *named(
-            cohort_size="sum(pledges)",
-            retained_pledges=sum_if(is_retained, "pledges"),
-            retained_mrr_usd=dollars(sum_if(is_retained, "mrr")),
-            retention_pct=percent(sum_if(is_retained, "pledges"), "sum(pledges)"),
+    """For the pledges begun in each month: how many, and how much MRR, are left at each close.
+
+    `months_since` 0 is the close of the cohort's own month. A returning patron's new pledge
+    belongs to a new cohort.
+    """
+    months, cohort = Months.before(as_of), F.col("cohort")
+    end_month = F.least(month_number("ended_at"), F.lit(months.last + 1))
+    lifetimes = (
+        read_raw(spark, data_dir, PLEDGES)
+        .where(F.col("started_at") < months.close)
+        .groupBy(month_number("started_at").alias("cohort"), end_month.alias("end_month"))
+        .agg(F.count("*").alias("pledges"), F.sum(cents("pledge_amount_usd")).alias("mrr_cents"))
+    )
+    ages = F.explode(F.sequence(F.lit(0), months.last - cohort))
+    is_retained = F.col("end_month") > cohort + F.col("months_since")
+    return (
+        lifetimes.withColumn("months_since", ages)
+        .groupBy(month_date(cohort).alias("cohort_month"), "months_since")
+        .agg(
+            F.sum("pledges").alias("cohort_size"),
+            sum_if(is_retained, "pledges").alias("retained_pledges"),
+            dollars(sum_if(is_retained, "mrr_cents")).alias("retained_mrr_usd"),
         )
+        .withColumn("retention_pct", percent("retained_pledges", "cohort_size"))
     )
 
 
 def churn_by_posting_cadence(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Monthly churn by how often the creator posted in the month before."""
-    raw, months = raw_tables(spark, data_dir), Months.before(as_of)
-    by = ["creator_id"]
-    balances = monthly_balances(monthly_flows(raw["pledges"], by, months), by, months)
-    earlier = raw["posts"].where(during("published_at", Months(months.first - 1, months.last - 1)))
-    posted = earlier.groupBy(*by, *named(month=f"{month_number('published_at')} + 1")).agg(
-        *named(posts="count(DISTINCT post_id)")
+    """Monthly churn by how often the creator posted in the month before, all months pooled."""
+    raw, months, by = raw_tables(spark, data_dir), Months.before(as_of), ["creator_id"]
+    posted_before = (
+        raw["posts"]
+        .where(during("published_at", Months(months.first - 1, months.last - 1)))
+        .groupBy(*by, (month_number("published_at") + 1).alias("month"))
+        .agg(F.count_distinct("post_id").alias("posts"))
     )
-    cadences = {f"posts >= {floor}": cadence for cadence, floor in CADENCE_FLOORS.items()}
-    joined = balances.where("opening_pledges > 0").join(posted, [*by, "month"], "left")
-    totals = joined.groupBy(*named(cadence=first_match(cadences, "silent"))).agg(
-        *named(
-            creator_months="count(*)",
-            opening_pledges="sum(opening_pledges)",
-            ended_pledges="sum(ended_pledges)",
-        )
+    cadences = {cadence: F.col("posts") >= floor for cadence, floor in CADENCE_FLOORS.items()}
+    return (
+        monthly_balances(monthly_flows(raw["pledges"], by, months), by, months)
+        .where(F.col("opening_pledges") > 0)
+        .join(posted_before, [*by, "month"], "left")
+        .groupBy(first_match(cadences, otherwise="silent").alias("cadence"))
+        .agg(F.count("*").alias("creator_months"), *sums("opening_pledges", "ended_pledges"))
+        .withColumn("churn_pct", percent("ended_pledges", "opening_pledges"))
     )
-    return totals.select("*", *named(churn_pct=percent("ended_pledges", "opening_pledges")))
 
 
 def seasonal_churn_spikes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Each month's churn beside that of the half year before and of the same month a year ago."""
+    """Each month's churn beside that of the half year before and of the same month a year ago.
+
+    A spike that last year's month shows as well is a season rather than an incident.
+    """
     months = Months.before(as_of)
-    pledges = read_raw(spark, data_dir, PLEDGES)
-    balances = platform_balances(pledges, Months(months.first - 12, months.last))
-    churn = percent("ended_pledges", "opening_pledges")
-    before = f"OVER (ORDER BY month ROWS BETWEEN {BASELINE_MONTHS} PRECEDING AND 1 PRECEDING)"
-    compared = balances.select(
-        "*",
-        *named(
-            ended_before=f"CAST(sum(ended_pledges) {before} AS DECIMAL(18,0))",
-            opening_before=f"CAST(sum(opening_pledges) {before} AS DECIMAL(18,0))",
-            last_year_pct=f"lag({churn}, 12) OVER (ORDER BY month)",
-        ),
-    )
+    opening, ended = F.col("opening_pledges"), F.col("ended_pledges")
+    by_month = Window.orderBy("month")
+    half_year = by_month.rowsBetween(-BASELINE_MONTHS, -1)
+    opening_before = F.sum(opening).over(half_year).cast("decimal(18,0)")
+    ended_before = F.sum(ended).over(half_year).cast("decimal(18,0)")
     # The two ratios are compared cross-multiplied, so that a month right on the limit counts.
-    is_spike = (
-        "ended_pledges > 0 AND ended_before > 0 AND 100 * opening_before * ended_pledges"
-        f" >= {SPIKE_PCT_OF_BASELINE} * ended_before * opening_pledges"
-    )
-    return compared.where(f"month >= {months.first}").select(
-        *named(month_start_date=month_date("month")),
-        "opening_pledges",
-        "ended_pledges",
-        *named(churn_pct=churn, baseline_pct=percent("ended_before", "opening_before")),
-        "last_year_pct",
-        *named(is_spike=is_spike),
+    is_high = 100 * opening_before * ended >= SPIKE_PCT_OF_BASELINE * ended_before * opening
+
+    pledges = read_raw(spark, data_dir, PLEDGES)
+    compared = platform_balances(pledges, Months(months.first - 12, months.last)).select(
+        month_date("month").alias("month_start_date"),
+        opening,
+        ended,
+        percent(ended, opening).alias("churn_pct"),
+        percent(ended_before, opening_before).alias("baseline_pct"),
+        F.lag(percent(ended, opening), 12).over(by_month).alias("last_year_pct"),
+        ((ended > 0) & (ended_before > 0) & is_high).alias("is_spike"),
     )
+    return compared.where(during("month_start_date", months))

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pledgemart.functions.business import engagement_weight
+from pledgemart.functions.columns import first_match, look_up, one_row_each, sum_if
 from pledgemart.functions.dates import during, month_date, month_number, month_start
-from pledgemart.functions.ratios import percent, ratio
-from pledgemart.functions.sql import first_match, named, stack, sum_if, translate
+from pledgemart.functions.ratios import exact_mean, percent, ratio
+from pledgemart.models.staging import staged_tables
 from pledgemart.operators.balances import month_spans
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.periods import AS_OF, Months
@@ -25,26 +26,25 @@ _PAIR = ["patron_id", "creator_id"]
 
 
 def engagement_by_post_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events, score and distinct patrons per post, by post type; posts without events count too."""
-    raw = raw_tables(spark, data_dir)
-    per_post = raw["engagement_events"].groupBy("post_id")
-    per_post = per_post.agg(
-        *named(
-            events="count(*)",
-            score=f"sum({engagement_weight()})",
-            patrons="count(DISTINCT patron_id)",
-        )
+    """Events, score and distinct patrons per post, by post type; posts without events count too.
+
+    A post that was delivered with two types counts under both.
+    """
+    staged = staged_tables(spark, data_dir)
+    per_post = staged["engagement_events"].groupBy("post_id")
+    drawn = per_post.agg(
+        F.count("*").alias("events"),
+        F.sum("engagement_weight").alias("score"),
+        F.count_distinct("patron_id").alias("patrons"),
     )
-    posts = raw["posts"].select("post_id", "post_type").distinct()
-    by_type = posts.join(per_post, "post_id", "left").groupBy("post_type")
+    posts = staged["posts"].select("post_id", "post_type").distinct()
+    by_type = posts.join(drawn, "post_id", "left").fillna(0).groupBy("post_type")
     return by_type.agg(
-        *named(
-            post_count="count(*)",
-            event_count="coalesce(sum(events), 0)",
-            engagement_score="coalesce(sum(score), 0)",
-            events_per_post=ratio("coalesce(sum(events), 0)", "count(*)"),
-            patrons_per_post=ratio("coalesce(sum(patrons), 0)", "count(*)"),
-        )
+        F.count("*").alias("post_count"),
+        F.sum("events").alias("event_count"),
+        F.sum("score").alias("engagement_score"),
+        exact_mean("events").alias("events_per_post"),
+        exact_mean("patrons").alias("patrons_per_post"),
     )
 
 
@@ -53,71 +53,89 @@ def engagement_by_tier_rank(
 ) -> DataFrame:
     """Per month and tier group, the share of members at the close who engaged during the month.
 
-    A member is a patron of one creator, grouped by the highest tier among their live pledges.
+    A member is a patron of one creator, grouped by the highest tier among their live pledges;
+    without a known tier they are `custom`.
     """
-    raw, months = raw_tables(spark, data_dir), Months.before(as_of)
-    spans = month_spans(raw["pledges"], months)
-    ranked = join_lookup(spans, raw["tiers"].select("tier_id", "tier_rank"), ["tier_id"], "left")
-    each_close = "explode(sequence(start_month, end_month - 1))"
-    closes = ranked.select(*_PAIR, *named(rank="coalesce(tier_rank, 0)", month=each_close))
-    closes = closes.where(f"month >= {months.first}")
-
-    members = _with_events(closes, raw["engagement_events"], months)
-    members = members.agg(*named(rank="max(rank)", engaged="bool_or(engaged)"))
-    groups = {"rank >= 3": "tier_3_plus", "rank = 2": "tier_2", "rank = 1": "tier_1"}
-    by_group = members.where("rank IS NOT NULL").groupBy(
-        *named(month_start_date=month_date("month"), tier_group=first_match(groups, "custom"))
+    raw, months, rank = raw_tables(spark, data_dir), Months.before(as_of), F.col("rank")
+    ranks = raw["tiers"].select("tier_id", "tier_rank")
+    each_close = F.explode(F.sequence("start_month", F.col("end_month") - 1))
+    closes = (
+        join_lookup(month_spans(raw["pledges"], months), ranks, ["tier_id"], "left")
+        .select(*_PAIR, F.zeroifnull("tier_rank").alias("rank"), each_close.alias("month"))
+        .where(F.col("month") >= months.first)
+    )
+    members = (
+        _grouped_with_events(closes, raw["engagement_events"], months)
+        .agg(F.max(rank).alias("rank"), F.bool_or("engaged").alias("engaged"))
+        .where(rank.isNotNull())
     )
-    return by_group.agg(
-        *named(
-            members="count(*)",
-            engaged_members="count_if(engaged)",
-            engagement_rate_pct=percent("count_if(engaged)", "count(*)"),
-        )
+    groups = {"tier_3_plus": rank >= 3, "tier_2": rank == 2, "tier_1": rank == 1}
+    tier_group = first_match(groups, otherwise="custom").alias("tier_group")
+    return (
+        members.groupBy(month_date("month").alias("month_start_date"), tier_group)
+        .agg(F.count("*").alias("members"), F.count_if("engaged").alias("engaged_members"))
+        .withColumn("engagement_rate_pct", percent("engaged_members", "members"))
     )
 
 
 def engagement_churn_correlation(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """How a creator's engaged share of pledges correlates with churn that month and the next."""
-    raw, months = raw_tables(spark, data_dir), Months.before(as_of)
-    openings = month_spans(raw["pledges"], months).select(
-        "*", *named(month="explode(sequence(start_month + 1, end_month))")
-    )
-    openings = openings.where(f"month <= {months.last}")
-    openings = openings.select(*_PAIR, "month", *named(ends="month = end_month"))
+    """How a creator's engagement correlates with their churn in the same month and the next.
 
-    members = _with_events(openings, raw["engagement_events"], months).agg(
-        *named(pledges="count(ends)", ended="count_if(ends)", engaged="bool_or(engaged)")
+    Both are shares of the pledges live at the month's opening: those whose patron had an event
+    for the creator, and those that ended. A negative coefficient means that engagement retains.
+    """
+    raw, months, month = raw_tables(spark, data_dir), Months.before(as_of), F.col("month")
+    openings = (
+        month_spans(raw["pledges"], months)
+        .withColumn("month", F.explode(F.sequence(F.col("start_month") + 1, "end_month")))
+        .where(month <= months.last)
+        .select(*_PAIR, month, (month == F.col("end_month")).alias("ends"))
     )
-    rates = named(
-        engagement=ratio(sum_if("engaged", "pledges"), "sum(pledges)"),
-        churn=ratio("sum(ended)", "sum(pledges)"),
+    members = _grouped_with_events(openings, raw["engagement_events"], months).agg(
+        F.count("ends").alias("pledges"),
+        F.count_if("ends").alias("ended"),
+        F.bool_or("engaged").alias("engaged"),
     )
-    creators = members.where("pledges > 0").groupBy("creator_id", "month").agg(*rates)
-
-    by_month = "OVER (PARTITION BY creator_id ORDER BY month)"
-    next_churn = f"if(lead(month) {by_month} = month + 1, lead(churn) {by_month}, NULL)"
-    paired = creators.select("*", *named(next_churn=next_churn))
-    figures = paired.select(
-        *named(
-            same_pairs="count(churn)",
-            same_month=_correlation("engagement", "churn"),
-            next_pairs="count(next_churn)",
-            next_month=_correlation("engagement", "next_churn"),
-        )
+    by_creator = members.where(F.col("pledges") > 0).groupBy("creator_id", month)
+    rates = by_creator.agg(
+        ratio(sum_if(F.col("engaged"), "pledges"), F.sum("pledges")).alias("engagement"),
+        ratio(F.sum("ended"), F.sum("pledges")).alias("churn"),
+    )
+
+    in_order = Window.partitionBy("creator_id").orderBy(month)
+    next_churn = F.when(F.lead(month).over(in_order) == month + 1, F.lead("churn").over(in_order))
+    lags = [
+        {"lag_months": lag, "pair_count": F.count(y), "correlation": _pearson("engagement", y)}
+        for lag, y in enumerate(["churn", "next_churn"])
+    ]
+    return rates.withColumn("next_churn", next_churn).agg(one_row_each(*lags))
+
+
+def approx_audience_reach(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Estimate the distinct engaged patrons by category and month, with all subtotals.
+
+    A subtotal merges sketches instead of adding counts, so no patron is counted twice. The
+    sketches are stored, and `estimate_reach` gives any other grouping from them.
+    """
+    raw, table = raw_tables(spark, data_dir), sketch_table(Warehouse.at(spark, output))
+    table.replace(audience_sketches(raw["engagement_events"], raw["creators"]))
+    levels = dict(enumerate(["category_month", "category", "month", "all"]))
+    return (
+        table.read()
+        .cube("category", "month_start_date")
+        .agg(look_up(F.grouping_id(), levels).alias("level"), *_merged_sketches())
+        .select("level", "category", "month_start_date", "event_count", "engaged_patrons")
     )
-    lags = [("0", "same_pairs", "same_month"), ("1", "next_pairs", "next_month")]
-    return figures.select(stack(lags, "lag_months", "pair_count", "correlation"))
 
 
 def audience_sketches(events: DataFrame, creators: DataFrame) -> DataFrame:
     """The event count and a HyperLogLog sketch of the patrons, per category and month."""
-    events = events.select(*_PAIR, *named(month_start_date=month_start("event_at")))
     placed = join_lookup(events, creators.select("creator_id", "category"), ["creator_id"])
-    return placed.groupBy("category", "month_start_date").agg(
-        *named(event_count="count(*)", patron_sketch=f"hll_sketch_agg(patron_id, {SKETCH_BITS})")
+    return placed.groupBy("category", month_start("event_at").alias("month_start_date")).agg(
+        F.count("*").alias("event_count"),
+        F.hll_sketch_agg("patron_id", SKETCH_BITS).alias("patron_sketch"),
     )
 
 
@@ -129,39 +147,29 @@ def sketch_table(warehouse: Warehouse) -> StoredTable:
 
 def estimate_reach(sketches: DataFrame, by: Sequence[str]) -> DataFrame:
     """Events and distinct patrons for any grouping of sketches, without rereading the events."""
-    return sketches.groupBy(*by).agg(*named(**_REACH))
+    return sketches.groupBy(*by).agg(*_merged_sketches())
 
 
-def approx_audience_reach(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Store the audience sketches, and estimate reach by category and month with all subtotals."""
-    raw = raw_tables(spark, data_dir)
-    table = sketch_table(Warehouse.at(spark, output))
-    table.replace(audience_sketches(raw["engagement_events"], raw["creators"]))
-    levels = {0: "category_month", 1: "category", 2: "month", 3: "all"}
-    cube = table.read().cube("category", "month_start_date")
-    reach = cube.agg(*named(level=translate("grouping_id()", levels), **_REACH))
-    return reach.select("level", "category", "month_start_date", *_REACH)
-
+def _merged_sketches() -> list[Column]:
+    return [
+        F.sum("event_count").alias("event_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("patron_sketch")).alias("engaged_patrons"),
+    ]
 
-_REACH = {
-    "event_count": "sum(event_count)",
-    "engaged_patrons": "hll_sketch_estimate(hll_union_agg(patron_sketch))",
-}
 
-
-def _with_events(pledge_months: DataFrame, events: DataFrame, months: Months) -> GroupedData:
+def _grouped_with_events(pledges: DataFrame, events: DataFrame, months: Months) -> GroupedData:
     """Pledge rows grouped by patron, creator and month with that month's events as `engaged` rows.
 
     Unlike a join, the grouping combines a busy pair's rows on both sides before the shuffle.
     """
-    marks = named(month=month_number("event_at"), engaged="true")
-    engaged = events.where(during("event_at", months)).select(*_PAIR, *marks)
-    return union_all([pledge_months, engaged]).groupBy(*_PAIR, "month")
+    engaged = events.where(during("event_at", months)).select(
+        *_PAIR, month_number("event_at").alias("month"), F.lit(True).alias("engaged")
+    )
+    return union_all([pledges, engaged]).groupBy(*_PAIR, "month")
 
 
-def _correlation(x: str, y: str) -> str:
-    """Pearson's coefficient over the rows that have `y`; null where `corr` would divide by 0."""
-    x = f"if({y} IS NULL, NULL, {x})"
-    varies = f"min({x}) < max({x}) AND min({y}) < max({y})"
-    coefficient = ratio(f"covar_pop({x}, {y})", f"stddev_pop({x}) * stddev_pop({y})")
-    return f"if({varies}, {coefficient}, NULL)"
+def _pearson(x: str, y: str) -> Column:
+    """The correlation over the rows that have `y`; null for a constant side, where `corr` fails."""
+    paired_x = F.when(F.isnotnull(y), F.col(x))
+    varies = (F.min(paired_x) < F.max(paired_x)) & (F.min(y) < F.max(y))
+    return F.when(varies, ratio(F.covar_pop(x, y), F.stddev_pop(paired_x) * F.stddev_pop(y)))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgemart.functions.business import size_band
+from pledgemart.functions.columns import one_row_each, sums
 from pledgemart.functions.dates import month_date
 from pledgemart.functions.money import cents, dollars
-from pledgemart.functions.ratios import percent
-from pledgemart.functions.sql import literal, named, stack
+from pledgemart.functions.ratios import if_positive, percent
 from pledgemart.models.calendar import time_spine
 from pledgemart.operators.balances import (
     month_spans,
@@ -25,6 +25,7 @@ from pledgemart.operators.ranking import top_per_group, with_position
 from pledgemart.periods import AS_OF, Months
 from pledgemart.sources.raw import raw_tables, read_raw
 from pledgemart.sources.schemas import PLEDGES
+from pledgemart.sources.scratch import materialize
 
 # A category has collapsed if it closes a month with at most this percentage of its opening MRR.
 DROP_TO_PCT = 80
@@ -42,63 +43,60 @@ def mrr_bridge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> D
     """
     months, member = Months.before(as_of), [*_CREATOR, *_PATRON]
     flows = monthly_flows(read_raw(spark, data_dir, PLEDGES), member, months)
-    stays = "opening_pledges > 0 AND closing_pledges > 0"
+    change = F.col("change_cents")
+    joins, leaves = F.col("opening_pledges") == 0, F.col("closing_pledges") == 0
     movements = {
-        "new_mrr_usd": "if(opening_pledges = 0, mrr_change, 0)",
-        "expansion_mrr_usd": f"if({stays}, greatest(mrr_change, 0), 0)",
-        "contraction_mrr_usd": f"if({stays}, greatest(-mrr_change, 0), 0)",
-        "lost_mrr_usd": "if(closing_pledges = 0, -mrr_change, 0)",
+        "new": F.when(joins, change),
+        "expansion": F.when(~joins & ~leaves, if_positive(change)),
+        "contraction": F.when(~joins & ~leaves, if_positive(-change)),
+        "lost": F.when(leaves, -change),
     }
-    judged = running_balances(flows, member).select("*", *named(**movements))
-    creators = monthly_balances(sum_flows(judged, _CREATOR, [*movements]), _CREATOR, months)
+    judged = running_balances(flows, member).withColumns(movements)
+    creators = monthly_balances(sum_flows(judged, _CREATOR, also=[*movements]), _CREATOR, months)
     return creators.select(
         "creator_id",
-        *named(
-            month_start_date=month_date("month"),
-            opening_mrr_usd=dollars("opening_mrr"),
-            **{name: dollars(name) for name in movements},
-            closing_mrr_usd=dollars("closing_mrr"),
-        ),
+        month_date("month").alias("month_start_date"),
+        dollars("opening_cents").alias("opening_mrr_usd"),
+        *(dollars(name).alias(f"{name}_mrr_usd") for name in movements),
+        dollars("closing_cents").alias("closing_mrr_usd"),
     )
 
 
 def growth_by_size_band(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The mean and spread of creators' monthly MRR growth, by their size at the month's opening."""
-    months = Months.before(as_of)
+    months, opening = Months.before(as_of), F.col("opening_cents")
     flows = monthly_flows(read_raw(spark, data_dir, PLEDGES), _CREATOR, months)
-    earning = monthly_balances(flows, _CREATOR, months).where("opening_mrr > 0")
-    growth = percent("mrr_change", "opening_mrr")
-    bands = named(month_start_date=month_date("month"), size_band=size_band("opening_mrr / 100"))
-    return earning.groupBy(*bands).agg(
-        *named(
-            creator_count="count(*)",
-            opening_mrr_usd=dollars("sum(opening_mrr)"),
-            closing_mrr_usd=dollars("sum(closing_mrr)"),
-            avg_growth_pct=f"avg({growth})",
-            stddev_growth_pct=f"stddev_samp({growth})",
-        )
+    earning = monthly_balances(flows, _CREATOR, months).where(opening > 0)
+    growth = percent("change_cents", opening)
+    month = month_date("month").alias("month_start_date")
+    return earning.groupBy(month, size_band(opening).alias("size_band")).agg(
+        F.count("*").alias("creator_count"),
+        dollars(F.sum(opening)).alias("opening_mrr_usd"),
+        dollars(F.sum("closing_cents")).alias("closing_mrr_usd"),
+        F.avg(growth).alias("avg_growth_pct"),
+        F.stddev_samp(growth).alias("stddev_growth_pct"),
     )
 
 
 def mrr_change_drivers(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, top: int = 10
 ) -> DataFrame:
-    """Per month, the creators whose MRR moved most, up or down, and their share of the total."""
-    months = Months.before(as_of)
+    """Per month, the creators whose MRR moved most, up or down, and their share of the total.
+
+    Gains and losses offset each other in the total, so a share may be negative or above 100.
+    """
+    months, change = Months.before(as_of), F.col("change_cents")
     flows = monthly_flows(read_raw(spark, data_dir, PLEDGES), _CREATOR, months)
-    changes = flows.where(f"month >= {months.first} AND mrr_change <> 0")
-    per_month = changes.groupBy("month").agg(*named(platform_change="sum(mrr_change)"))
-    largest_first = [F.expr("-abs(mrr_change)"), "creator_id"]
-    leaders = top_per_group(changes, ["month"], largest_first, top, "driver_rank")
-    return leaders.join(F.broadcast(per_month), "month").select(
-        *named(month_start_date=month_date("month")),
+    changes = flows.where((F.col("month") >= months.first) & (change != 0))
+    per_month = changes.groupBy("month").agg(F.sum(change).alias("platform_cents"))
+    leaders = top_per_group(changes, ["month"], [-F.abs(change), "creator_id"], top, "driver_rank")
+    return leaders.join(per_month, "month").select(
+        month_date("month").alias("month_start_date"),
         "driver_rank",
         "creator_id",
-        *named(
-            mrr_change_usd=dollars("mrr_change"),
-            platform_change_usd=dollars("platform_change"),
-            share_of_change_pct=percent("mrr_change", "platform_change"),
-        ),
+        dollars(change).alias("mrr_change_usd"),
+        dollars("platform_cents").alias("platform_change_usd"),
+        percent(change, "platform_cents").alias("share_of_change_pct"),
     )
 
 
@@ -107,19 +105,17 @@ def category_mrr_drops(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     raw, months = raw_tables(spark, data_dir), Months.before(as_of)
     flows = monthly_flows(raw["pledges"], _CREATOR, months).join(raw["creators"], "creator_id")
     categories = monthly_balances(sum_flows(flows, ["category"]), ["category"], months)
-    in_month = "OVER (PARTITION BY month)"
+    opening, closing, change = (F.col(f"{name}_cents") for name in ("opening", "closing", "change"))
+    in_month = Window.partitionBy("month")
+    overall = percent(F.sum(change).over(in_month), if_positive(F.sum(opening).over(in_month)))
     return categories.select(
-        *named(month_start_date=month_date("month")),
+        month_date("month").alias("month_start_date"),
         "category",
-        *named(
-            opening_mrr_usd=dollars("opening_mrr"),
-            closing_mrr_usd=dollars("closing_mrr"),
-            change_pct=percent("mrr_change", "greatest(opening_mrr, 0)"),
-            platform_change_pct=percent(
-                f"sum(mrr_change) {in_month}", f"greatest(sum(opening_mrr) {in_month}, 0)"
-            ),
-            is_drop=f"opening_mrr > 0 AND 100 * closing_mrr <= {DROP_TO_PCT} * opening_mrr",
-        ),
+        dollars(opening).alias("opening_mrr_usd"),
+        dollars(closing).alias("closing_mrr_usd"),
+        percent(change, if_positive(opening)).alias("change_pct"),
+        overall.alias("platform_change_pct"),
+        ((opening > 0) & (100 * closing <= DROP_TO_PCT * opening)).alias("is_drop"),
     )
 
 
@@ -132,24 +128,27 @@ def creator_departures(spark: SparkSession, data_dir: str, as_of: datetime = AS_
 
     def emptied(by: list[str]) -> DataFrame:
         balances = running_balances(monthly_flows(pledges, by, months), by)
-        return balances.where("closing_pledges = 0")
-
-    endings = month_spans(pledges, months).where(f"end_month <= {months.last}")
-    endings = endings.selectExpr("creator_id", "patron_id", "end_month AS month")
-    leavers = emptied(_PATRON).selectExpr("patron_id", "month", "true AS left_platform")
-    lost = join_lookup(endings, leavers, [*_PATRON, "month"], "left").distinct()
-    losses = lost.groupBy("creator_id", "month").agg(
-        *named(lost_patrons="count(*)", patrons_left_platform="count(left_platform)")
+        return balances.where(F.col("closing_pledges") == 0)
+
+    endings = month_spans(pledges, months).where(F.col("end_month") <= months.last)
+    endings = endings.select("creator_id", "patron_id", F.col("end_month").alias("month"))
+    leavers = emptied(_PATRON).select("patron_id", "month", F.lit(True).alias("has_left"))
+    losses = (
+        join_lookup(endings, leavers, [*_PATRON, "month"], "left")
+        .distinct()
+        .groupBy("creator_id", "month")
+        .agg(F.count("*").alias("lost_patrons"), F.count("has_left").alias("patrons_left_platform"))
     )
     departures = losses.join(emptied(_CREATOR), [*_CREATOR, "month"]).select(
-        *named(month_start_date=month_date("month")),
+        month_date("month").alias("month_start_date"),
         "creator_id",
-        *named(lost_mrr_usd=dollars("opening_mrr")),
+        dollars("opening_cents").alias("lost_mrr_usd"),
         "lost_patrons",
         "patrons_left_platform",
     )
-    ranked = with_position(departures, [F.desc("lost_mrr_usd"), "creator_id"], ["month_start_date"])
-    return ranked.select(*departures.columns, *named(departure_rank="int(position)"))
+    largest_first = [F.desc("lost_mrr_usd"), "creator_id"]
+    ranked = with_position(materialize(departures), largest_first, by=["month_start_date"])
+    return ranked.select(*departures.columns, F.col("position").cast("int").alias("departure_rank"))
 
 
 def daily_live_pledges(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -160,34 +159,38 @@ def daily_live_pledges(spark: SparkSession, data_dir: str, as_of: datetime = AS_
     """
     months = Months.before(as_of)
     first, after_last = months.opening.date(), months.close.date()
-    days = named(
-        start=f"greatest(date(started_at), {literal(first)})",
-        end=f"least(date(ended_at), {literal(after_last)})",
+    start = F.greatest(F.to_date("started_at"), F.lit(first))
+    end = F.least(F.to_date("ended_at"), F.lit(after_last))
+    stops_paying = F.greatest(F.least(F.to_date("pause_started_at"), end), start)
+    amount = cents("pledge_amount_usd")
+    steps = one_row_each(
+        {"date_day": start, "live": 1, "paying": 1, "mrr_cents": amount},
+        {"date_day": stops_paying, "live": 0, "paying": -1, "mrr_cents": -amount},
+        {"date_day": end, "live": -1, "paying": 0, "mrr_cents": 0},
     )
-    spans = read_raw(spark, data_dir, PLEDGES).select("*", *days).where("start < end")
-    stops_paying = "greatest(least(date(pause_started_at), end), start)"
-    steps = [
-        ("start", "1", "1", cents("pledge_amount_usd")),
-        (stops_paying, "0", "-1", cents("-pledge_amount_usd")),
-        ("end", "-1", "0", "NULL"),
-    ]
-    bookings = spans.select("patron_id", stack(steps, "date_day", "live", "paying", "mrr"))
-
-    per_patron = bookings.where("paying <> 0").groupBy("patron_id", "date_day")
-    held = "sum(change) OVER (PARTITION BY patron_id ORDER BY date_day)"
-    turns = per_patron.agg(*named(change="sum(paying)")).select(
-        "date_day", *named(patrons=f"int({held} > 0) - int({held} - change > 0)")
+    bookings = read_raw(spark, data_dir, PLEDGES).where(start < end).select("patron_id", steps)
+
+    daily = (
+        union_all([time_spine(spark, first, after_last), bookings, _patron_turns(bookings)])
+        .where(F.col("date_day") < after_last)
+        .groupBy("date_day")
+        .agg(*sums("live", "paying", "patrons", "mrr_cents"))
+        .fillna(0)
     )
-    calendar = time_spine(spark, first, after_last)
-    totals = {name: f"coalesce(sum({name}), 0)" for name in ("live", "paying", "patrons", "mrr")}
-    daily = union_all([calendar, bookings, turns]).groupBy("date_day").agg(*named(**totals))
-    so_far = "OVER (ORDER BY date_day)"
-    return daily.where(f"date_day < {literal(after_last)}").select(
+    so_far = Window.orderBy("date_day")
+    return daily.select(
         "date_day",
-        *named(
-            live_pledges=f"sum(live) {so_far}",
-            paused_pledges=f"sum(live - paying) {so_far}",
-            paying_patrons=f"sum(patrons) {so_far}",
-            mrr_usd=dollars(f"sum(mrr) {so_far}"),
-        ),
+        F.sum("live").over(so_far).alias("live_pledges"),
+        F.sum(F.col("live") - F.col("paying")).over(so_far).alias("paused_pledges"),
+        F.sum("patrons").over(so_far).alias("paying_patrons"),
+        dollars(F.sum("mrr_cents").over(so_far)).alias("mrr_usd"),
     )
+
+
+def _patron_turns(bookings: DataFrame) -> DataFrame:
+    """`patrons` is 1 on a day when a patron begins to pay anyone, and -1 when they cease to."""
+    changes = bookings.where(F.col("paying") != 0).groupBy("patron_id", "date_day")
+    after = F.sum("paying").over(Window.partitionBy("patron_id").orderBy("date_day"))
+    before = after - F.col("paying")
+    turn = (after > 0).cast("int") - (before > 0).cast("int")
+    return changes.agg(*sums("paying")).select("date_day", turn.alias("patrons"))

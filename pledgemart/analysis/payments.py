@@ -1,26 +1,24 @@
-"""When payments are made, how they fail and whether they recover."""
+"""When payments are made, how they fail, and whether they recover or are taken back."""
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from pledgemart.functions.business import (
-    FAILED,
-    IS_ATTEMPT,
-    IS_CHARGEBACK,
-    IS_PAYMENT,
-    IS_REFUND,
-    IS_REVENUE,
-    IS_REVERSAL,
-    RECOVERY_HOURS,
-    SUCCEEDED,
+    RECOVERY_PERIOD,
+    has_failed,
+    has_succeeded,
+    is_attempt,
+    is_payment,
+    is_revenue,
 )
-from pledgemart.functions.dates import during, month_start
+from pledgemart.functions.columns import sum_if, sums
+from pledgemart.functions.dates import during, month_number, month_start
 from pledgemart.functions.money import cents, dollars, dollars_or_null
-from pledgemart.functions.ratios import percent, ratio
-from pledgemart.functions.sql import named, sum_if
+from pledgemart.functions.ratios import cumulative_share_pct, if_positive, percent, ratio, share_pct
 from pledgemart.models.calendar import dim_date
 from pledgemart.periods import AS_OF, Months
 from pledgemart.reports.health import DECLINE_BANDS
@@ -32,25 +30,25 @@ BASELINE_DAYS = 28
 # Chance alone lifts one day in a thousand above this z-score.
 ANOMALY_Z_SCORE = 3.09
 
+# The statuses of a refund or chargeback that went through.
+REVERSED_STATUSES = ("succeeded", "refunded")
+
 
 def billing_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions by day of the month, all months pooled, to show the billing peak."""
-    transactions = read_raw(spark, data_dir, TRANSACTIONS)
-    observed = transactions.groupBy(*named(day_of_month="day(transaction_at)")).agg(
-        *named(rows="count(*)", gross=f"sum({cents('gross_amount_usd')})")
+    """Transactions of any kind by day of the month, all months pooled, to show the billing peak."""
+    observed = (
+        read_raw(spark, data_dir, TRANSACTIONS)
+        .groupBy(F.day("transaction_at").alias("day_of_month"))
+        .agg(F.count("*").alias("tx_count"), F.sum(cents("gross_amount_usd")).alias("gross_cents"))
     )
-    days = spark.range(1, 32, numPartitions=1).select(*named(day_of_month="int(id)"))
-    count = "coalesce(rows, 0)"
-    return days.join(observed, "day_of_month", "left").select(
+    days = spark.range(1, 32, numPartitions=1).select(F.col("id").cast("int").alias("day_of_month"))
+    filled = days.join(observed, "day_of_month", "left").fillna(0)
+    return filled.select(
         "day_of_month",
-        *named(
-            tx_count=count,
-            gross_usd=dollars("gross"),
-            share_pct=percent(count, "sum(rows) OVER ()"),
-            cumulative_share_pct=percent(
-                f"sum({count}) OVER (ORDER BY day_of_month)", "sum(rows) OVER ()"
-            ),
-        ),
+        "tx_count",
+        dollars("gross_cents").alias("gross_usd"),
+        share_pct("tx_count").alias("share_pct"),
+        cumulative_share_pct("tx_count", order="day_of_month").alias("cumulative_share_pct"),
     )
 
 
@@ -64,28 +62,27 @@ def daily_revenue_calendar(
     """
     months = Months.before(as_of)
     needed = Months(months.first - 1, months.last)
-    paid = read_raw(spark, data_dir, TRANSACTIONS).where(IS_REVENUE)
-    paid = paid.where(during("transaction_at", needed))
-    daily = paid.groupBy(*named(full_date="date(transaction_at)")).agg(
-        *named(payment_count="count(*)", revenue=f"sum({cents('gross_amount_usd')})")
+    daily = (
+        read_raw(spark, data_dir, TRANSACTIONS)
+        .where(is_revenue() & during("transaction_at", needed))
+        .groupBy(F.to_date("transaction_at").alias("full_date"))
+        .agg(F.count("*").alias("payment_count"), F.sum(cents("gross_amount_usd")).alias("revenue"))
     )
-    days = dim_date(spark, needed.opening.date(), needed.close.date() - timedelta(days=1))
-    same_days = "OVER (PARTITION BY day_of_month ORDER BY full_date)"
-    follows = f"add_months(lag(month_start_date) {same_days}, 1) = month_start_date"
+    days = dim_date(spark, needed.opening.date(), needed.close.date())
+    same_days = Window.partitionBy("day_of_month").orderBy(month_number("full_date"))
+    revenue, before = F.col("revenue"), F.sum("revenue").over(same_days.rangeBetween(-1, -1))
     filled = days.join(daily, "full_date", "left").fillna(0)
-    compared = filled.select("*", *named(before=f"if({follows}, lag(revenue) {same_days}, NULL)"))
-    return compared.where(during("full_date", months)).select(
+    compared = filled.select(
         "full_date",
         "day_name",
         "is_weekend",
         "is_month_start",
         "payment_count",
-        *named(
-            revenue_usd=dollars("revenue"),
-            month_before_usd=dollars_or_null("before"),
-            change_pct=percent("revenue - before", "greatest(before, 0)"),
-        ),
+        dollars(revenue).alias("revenue_usd"),
+        dollars_or_null(before).alias("month_before_usd"),
+        percent(revenue - before, if_positive(before)).alias("change_pct"),
     )
+    return compared.where(during("full_date", months))
 
 
 def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,21 +90,22 @@ def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A transaction counts once however often it was delivered, and a reversal whatever its sign.
     """
-    settled = read_raw(spark, data_dir, TRANSACTIONS).where(f"{IS_REVENUE} OR {IS_REVERSAL}")
-    amount = cents(f"if({IS_PAYMENT}, gross_amount_usd, abs(gross_amount_usd))")
-    distinct = settled.groupBy("transaction_id", "transaction_type").agg(
-        *named(month_start_date=month_start("min(transaction_at)"), amount=f"max({amount})")
+    kind, gross = F.col("transaction_type"), cents("gross_amount_usd")
+    is_refund, is_chargeback = kind == "refund", kind == "chargeback"
+    is_reversal = (is_refund | is_chargeback) & F.col("transaction_status").isin(*REVERSED_STATUSES)
+    settled = read_raw(spark, data_dir, TRANSACTIONS).where(is_revenue() | is_reversal)
+    distinct = settled.groupBy("transaction_id", kind).agg(
+        month_start(F.min("transaction_at")).alias("month_start_date"),
+        F.max(F.when(is_payment(), gross).otherwise(F.abs(gross))).alias("amount"),
     )
-    collected = sum_if(IS_PAYMENT, "amount")
+    collected = sum_if(is_payment(), "amount")
     return distinct.groupBy("month_start_date").agg(
-        *named(
-            collected_usd=dollars(collected),
-            refunds=f"count_if({IS_REFUND})",
-            refunded_usd=dollars(sum_if(IS_REFUND, "amount")),
-            chargebacks=f"count_if({IS_CHARGEBACK})",
-            charged_back_usd=dollars(sum_if(IS_CHARGEBACK, "amount")),
-            reversed_pct=percent(f"sum(amount) - {collected}", collected),
-        )
+        dollars(collected).alias("collected_usd"),
+        F.count_if(is_refund).alias("refunds"),
+        dollars(sum_if(is_refund, "amount")).alias("refunded_usd"),
+        F.count_if(is_chargeback).alias("chargebacks"),
+        dollars(sum_if(is_chargeback, "amount")).alias("charged_back_usd"),
+        percent(F.sum("amount") - collected, collected).alias("reversed_pct"),
     )
 
 
@@ -117,32 +115,25 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     A bill is a pledge's attempts in one month. The success that can recover it is that month's
     first or else the next month's first, so two times per bill are all that has to be shuffled.
     """
-    attempts = read_raw(spark, data_dir, TRANSACTIONS).where(IS_ATTEMPT)
-    by_month = named(month_start_date=month_start("transaction_at"))
-    bills = attempts.groupBy("pledge_id", *by_month).agg(
-        *named(
-            failed_at=f"min(transaction_at) FILTER (WHERE {FAILED})",
-            paid_at=f"min(transaction_at) FILTER (WHERE {SUCCEEDED})",
-        )
+    time, failed_at, paid_at = F.col("transaction_at"), F.col("failed_at"), F.col("paid_at")
+    attempts = read_raw(spark, data_dir, TRANSACTIONS).where(is_attempt())
+    bills = attempts.groupBy("pledge_id", month_start(time).alias("month_start_date")).agg(
+        F.min(F.when(has_failed(), time)).alias("failed_at"),
+        F.min(F.when(has_succeeded(), time)).alias("paid_at"),
     )
-    next_paid_at = "lead(paid_at) OVER (PARTITION BY pledge_id ORDER BY month_start_date)"
-    deadline = f"failed_at + INTERVAL {RECOVERY_HOURS} HOURS"
-    judged = bills.select(
-        "month_start_date",
-        *named(
-            failed_first="paid_at IS NULL OR failed_at < paid_at",
-            paid_in_time=f"coalesce(paid_at, {next_paid_at}) <= {deadline}",
-        ),
-    )
-    failures, recovered = "count_if(failed_first)", "count_if(failed_first AND paid_in_time)"
-    return judged.groupBy("month_start_date").agg(
-        *named(
-            bills="count(*)",
-            first_failures=failures,
-            recovered=recovered,
-            first_failure_pct=percent(failures, "count(*)"),
-            recovery_pct=percent(recovered, failures),
+    next_paid_at = F.lead(paid_at).over(Window.partitionBy("pledge_id").orderBy("month_start_date"))
+    failed_first = paid_at.isNull() | (failed_at < paid_at)
+    paid_in_time = F.coalesce(paid_at, "next_paid_at") <= failed_at + RECOVERY_PERIOD
+    return (
+        bills.withColumn("next_paid_at", next_paid_at)
+        .groupBy("month_start_date")
+        .agg(
+            F.count("*").alias("bills"),
+            F.count_if(failed_first).alias("first_failures"),
+            F.count_if(failed_first & paid_in_time).alias("recovered"),
         )
+        .withColumn("first_failure_pct", percent("first_failures", "bills"))
+        .withColumn("recovery_pct", percent("recovered", "first_failures"))
     )
 
 
@@ -152,33 +143,29 @@ def decline_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     A day is an anomaly if its rate is both critical and too high to be chance for its number of
     attempts, as in a processor outage. Its commonest failure reason points to the cause.
     """
-    attempts = read_raw(spark, data_dir, TRANSACTIONS).where(IS_ATTEMPT)
-    reason = f"if({FAILED}, failure_reason, NULL)"
-    reasons = attempts.groupBy(*named(transaction_date="date(transaction_at)", reason=reason))
-    reasons = reasons.agg(*named(tried="count(*)", declined=f"count_if({FAILED})"))
-    commonest = "(min(struct(-declined, reason)) FILTER (WHERE reason IS NOT NULL)).reason"
-    days = reasons.groupBy("transaction_date").agg(
-        *named(attempts="sum(tried)", failed="sum(declined)", top_failure_reason=commonest)
+    attempts, failed, reason = F.col("attempts"), F.col("failed"), F.col("failure_reason")
+    commonest = F.min(F.when(reason.isNotNull() & (failed > 0), F.struct(-failed, reason)))
+    days = (
+        read_raw(spark, data_dir, TRANSACTIONS)
+        .where(is_attempt())
+        .groupBy(F.to_date("transaction_at").alias("transaction_date"), reason)
+        .agg(F.count("*").alias("attempts"), F.count_if(has_failed()).alias("failed"))
+        .groupBy("transaction_date")
+        .agg(commonest["failure_reason"].alias("top_failure_reason"), *sums("attempts", "failed"))
     )
 
-    before = (
-        f"OVER (ORDER BY transaction_date RANGE BETWEEN {BASELINE_DAYS} PRECEDING AND 1 PRECEDING)"
-    )
-    rates = named(
-        rate=ratio("failed", "attempts"),
-        baseline=ratio(f"sum(failed) {before}", f"sum(attempts) {before}"),
-    )
-    z_score = ratio("rate - baseline", "sqrt(baseline * (1 - baseline) / attempts)")
-    critical = f"100 * failed > {DECLINE_BANDS.critical_beyond} * attempts"
-    return days.select("*", *rates).select(
+    before = Window.orderBy(F.unix_date("transaction_date")).rangeBetween(-BASELINE_DAYS, -1)
+    baseline = F.col("baseline")
+    z_score = ratio(failed / attempts - baseline, F.sqrt(baseline * (1 - baseline) / attempts))
+    is_critical = 100 * failed > DECLINE_BANDS.high * attempts
+    pooled = ratio(F.sum(failed).over(before), F.sum(attempts).over(before))
+    return days.withColumn("baseline", pooled).select(
         "transaction_date",
-        "attempts",
-        "failed",
-        *named(
-            decline_rate_pct=percent("failed", "attempts"),
-            baseline_pct="100 * baseline",
-            z_score=z_score,
-            is_anomaly=f"({z_score} > {ANOMALY_Z_SCORE} AND {critical}) IS TRUE",
-        ),
+        attempts,
+        failed,
+        percent(failed, attempts).alias("decline_rate_pct"),
+        (100 * baseline).alias("baseline_pct"),
+        z_score.alias("z_score"),
+        (is_critical & (F.zeroifnull(z_score) > ANOMALY_Z_SCORE)).alias("is_anomaly"),
         "top_failure_reason",
     )

@@ -4,22 +4,29 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgemart.functions.business import (
-    FAILED,
-    IS_ACTIVE,
-    IS_ATTEMPT,
-    IS_REVENUE,
-    SUCCEEDED,
+    has_failed,
+    has_succeeded,
+    is_active,
+    is_attempt,
+    is_revenue,
     live_at,
     size_band,
 )
+from pledgemart.functions.columns import look_up, one_row_each
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.money import cents, dollars, total
-from pledgemart.functions.ratios import percent, ratio, rounded_mean
-from pledgemart.functions.sql import inline_table, literal, named, stack, translate
+from pledgemart.functions.money import cents, dollars, sum_usd
+from pledgemart.functions.ratios import (
+    cumulative_share_pct,
+    percent,
+    quotient,
+    ratio,
+    rounded_mean,
+    share_pct,
+)
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.balances import platform_balances
 from pledgemart.operators.joins import join_lookup, union_all
@@ -41,161 +48,162 @@ SIZE_BAND_TARGETS = {"emerging": 60, "established": 30, "top_creator": 10}
 TIER_RANK_TARGETS = {1: 50, 2: 35, 3: 12, 4: 3}
 
 # The expected monthly price of each tier rank, as lowest and highest amount in dollars.
-TIER_PRICE_TARGETS = {1: (2, 5), 2: (7, 15), 3: (20, 50), 4: (75, 150)}
+TIER_PRICE_TARGETS = {1: [2, 5], 2: [7, 15], 3: [20, 50], 4: [75, 150]}
 
 # Expected platform figures in percent, as lowest and highest value.
-COHERENCE_TARGETS = {"mrr_growth": (50, 50), "monthly_churn": (6, 8), "payment_success": (92, 92)}
+COHERENCE_TARGETS = {"mrr_growth": [50, 50], "monthly_churn": [6, 8], "payment_success": [92, 92]}
 
 # The rank error of an earnings percentile is at most the inverse of this.
 PERCENTILE_ACCURACY = 10_000
 
 
 def creator_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """How creators spread over categories, size bands and numbers of tiers."""
+    """How creators spread over categories, size bands and numbers of tiers.
+
+    Every creator counts once in each dimension; the size band goes by MRR at the as-of time.
+    """
     raw = raw_tables(spark, data_dir)
     live = raw["pledges"].where(live_at(as_of))
-    mrr = live.groupBy("creator_id").agg(*named(mrr=total("pledge_amount_usd")))
-    tiers = raw["tiers"].groupBy("creator_id").agg(*named(tiers="count(*)"))
+    mrr = live.groupBy("creator_id").agg(F.sum(cents("pledge_amount_usd")).alias("mrr_cents"))
+    tiers = raw["tiers"].groupBy("creator_id").count()
     creators = raw["creators"].join(mrr, "creator_id", "left").join(tiers, "creator_id", "left")
 
-    buckets = [
-        ("'category'", "category", translate("category", CATEGORY_TARGETS)),
-        ("'size_band'", size_band("mrr"), translate(size_band("mrr"), SIZE_BAND_TARGETS)),
-        ("'tier_count'", "string(coalesce(tiers, 0))", "NULL"),
-    ]
-    placed = creators.select(stack(buckets, "dimension", "bucket", "target_pct"))
-    share = percent("count", "sum(count) OVER (PARTITION BY dimension)")
-    counted = placed.groupBy(*placed.columns).count()
+    genre, band = F.col("category"), size_band(F.col("mrr_cents"))
+    buckets = one_row_each(
+        {"dimension": "category", "bucket": genre, "target": look_up(genre, CATEGORY_TARGETS)},
+        {"dimension": "size_band", "bucket": band, "target": look_up(band, SIZE_BAND_TARGETS)},
+        {"dimension": "tier_count", "bucket": F.zeroifnull("count").cast("string"), "target": None},
+    )
+    counted = creators.select(buckets).groupBy("dimension", "bucket", "target").count()
     return counted.select(
-        "dimension", "bucket", *named(creator_count="count", share_pct=share), "target_pct"
+        "dimension",
+        "bucket",
+        F.col("count").alias("creator_count"),
+        share_pct("count", within=["dimension"]).alias("share_pct"),
+        F.col("target").alias("target_pct"),
     )
 
 
 def tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How active members spread over tier ranks; pledges without a known tier have a null rank."""
+    """How active members spread over tier ranks; pledges without a known tier have a null rank.
+
+    A member is a patron of one creator, and counts in each rank in which they hold a pledge.
+    """
     raw = raw_tables(spark, data_dir)
-    active = raw["pledges"].where(IS_ACTIVE)
-    active = active.select("tier_id", "patron_id", "creator_id", "pledge_amount_usd")
     tiers = raw["tiers"].select("tier_id", "tier_rank", "price_usd")
-    tiered = join_lookup(active, tiers, ["tier_id"], "left")
-    ranks = tiered.groupBy("tier_rank").agg(
-        *named(
-            pledge_count="count(*)",
-            members="count(DISTINCT patron_id, creator_id)",
-            mrr_usd=total("pledge_amount_usd"),
-            min_price_usd="min(price_usd)",
-            max_price_usd="max(price_usd)",
-        )
-    )
-    return ranks.select(
-        "tier_rank",
-        "pledge_count",
-        "members",
-        *named(share_pct=percent("members", "sum(members) OVER ()")),
-        "mrr_usd",
-        "min_price_usd",
-        "max_price_usd",
-        *named(target_pct=translate("tier_rank", TIER_RANK_TARGETS)),
+    tiered = join_lookup(raw["pledges"].where(is_active()), tiers, ["tier_id"], "left")
+    members = F.count_distinct("patron_id", "creator_id")
+    return tiered.groupBy("tier_rank").agg(
+        F.count("*").alias("pledge_count"),
+        members.alias("members"),
+        share_pct(members).alias("share_pct"),
+        sum_usd("pledge_amount_usd").alias("mrr_usd"),
+        F.min("price_usd").alias("min_price_usd"),
+        F.max("price_usd").alias("max_price_usd"),
+        look_up("tier_rank", TIER_RANK_TARGETS).alias("target_pct"),
     )
 
 
 def tier_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rank, the tiers on offer and how many are priced outside the rank's expected range."""
-    ranges = [(rank, *prices) for rank, prices in TIER_PRICE_TARGETS.items()]
-    targets = inline_table(spark, ranges, "tier_rank", "target_low_usd", "target_high_usd")
+    price, target = F.col("price_usd"), look_up("tier_rank", TIER_PRICE_TARGETS)
     offered = staged_tables(spark, data_dir)["tiers"].where("is_active")
-    ranks = offered.join(F.broadcast(targets), "tier_rank", "left").groupBy(*targets.columns)
-    return ranks.agg(
-        *named(
-            tier_count="count(*)",
-            priced_below="sum(int(price_usd < target_low_usd))",
-            priced_above="sum(int(price_usd > target_high_usd))",
-            avg_price_usd=rounded_mean("price_usd"),
-        )
+    return offered.groupBy("tier_rank").agg(
+        target[0].alias("target_low_usd"),
+        target[1].alias("target_high_usd"),
+        F.count("*").alias("tier_count"),
+        F.sum((price < target[0]).cast("int")).alias("priced_below"),
+        F.sum((price > target[1]).cast("int")).alias("priced_above"),
+        rounded_mean(price).alias("avg_price_usd"),
     )
 
 
 def patron_value_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patrons by value tier: what they have spent, and how much of today's MRR rests on them."""
     staged = staged_tables(spark, data_dir)
-    running = staged["pledges"].where("is_currently_active").groupBy("patron_id")
-    running = running.agg(*named(mrr=f"sum({cents('pledge_amount_usd')})"))
-    by_tier = staged["patrons"].join(running, "patron_id", "left").groupBy("patron_value_tier")
-    tiers = by_tier.agg(
-        *named(
-            patron_count="count(*)",
-            paying_patrons="count(mrr)",
-            lifetime_spend_usd=total("lifetime_spend_usd"),
-            mrr_usd=dollars("sum(mrr)"),
-        )
+    paying = staged["pledges"].where("is_currently_active")
+    mrr = paying.groupBy("patron_id").agg(F.sum(cents("pledge_amount_usd")).alias("mrr_cents"))
+    tier_mrr = dollars(F.sum("mrr_cents"))
+    patrons = staged["patrons"].join(mrr, "patron_id", "left")
+    return patrons.groupBy("patron_value_tier").agg(
+        F.count("*").alias("patron_count"),
+        F.count("mrr_cents").alias("paying_patrons"),
+        sum_usd("lifetime_spend_usd").alias("lifetime_spend_usd"),
+        tier_mrr.alias("mrr_usd"),
+        share_pct(tier_mrr).alias("mrr_share_pct"),
     )
-    return tiers.select("*", *named(mrr_share_pct=percent("mrr_usd", "sum(mrr_usd) OVER ()")))
 
 
 def seasonality_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New pledges, new patrons, engagement and expired cards by month of the year; 1 is average."""
+    """New pledges, new patrons, engagement and expired cards by month of the year; 1 is average.
+
+    All years are pooled, and months are not adjusted for their length.
+    """
     raw = raw_tables(spark, data_dir)
-    expired = raw["payment_transactions"].where(f"{FAILED} AND failure_reason = 'card_expired'")
-    series = {
-        "new_pledges": (raw["pledges"], "started_at"),
-        "new_patrons": (raw["patrons"].where("first_pledge_at IS NOT NULL"), "first_pledge_at"),
-        "engagement": (raw["engagement_events"], "event_at"),
-        "card_expired": (expired, "transaction_at"),
+    is_expired = has_failed() & (F.col("failure_reason") == "card_expired")
+    times = {
+        "new_pledges": raw["pledges"].select("started_at"),
+        "new_patrons": raw["patrons"].select("first_pledge_at").dropna(),
+        "engagement": raw["engagement_events"].select("event_at"),
+        "card_expired": raw["payment_transactions"].where(is_expired).select("transaction_at"),
     }
-    every_month = spark.range(1, 13, numPartitions=1).select(
-        *named(series=f"explode({literal(list(series))})", month_of_year="int(id)", rows="0")
+    observed = union_all(
+        rows.select(F.lit(series).alias("series"), F.month(rows[0]).alias("month_of_year"))
+        for series, rows in times.items()
+    )
+    grid = spark.range(1, 13, numPartitions=1).select(
+        F.explode(F.lit(list(times))).alias("series"),
+        F.col("id").cast("int").alias("month_of_year")
     )
-    observed = [
-        rows.select(*named(series=literal(name), month_of_year=f"month({time})", rows="1"))
-        for name, (rows, time) in series.items()
-    ]
-    counts = union_all([every_month, *observed]).groupBy("series", "month_of_year")
-    index = ratio("row_count", "avg(row_count) OVER (PARTITION BY series)")
-    return counts.agg(*named(row_count="sum(rows)")).select("*", *named(season_index=index))
+    counts = observed.groupBy(*grid.columns).agg(F.count("*").alias("row_count"))
+    index = ratio("row_count", F.avg("row_count").over(Window.partitionBy("series")))
+    return grid.join(counts, grid.columns, "left").fillna(0).withColumn("season_index", index)
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue of each tenth of the creators, from the best-earning tenth down."""
+    """The revenue of each tenth of the creators, from the best-earning tenth down.
+
+    Creators without revenue count too. The ranking is exact, yet no task sorts all creators.
+    """
     raw = raw_tables(spark, data_dir)
-    earned = raw["payment_transactions"].where(IS_REVENUE).groupBy("creator_id")
-    earned = earned.agg(*named(revenue=f"sum({cents('gross_amount_usd')})"))
-    creators = raw["creators"].join(earned, "creator_id", "left")
-    creators = creators.select("creator_id", *named(revenue="coalesce(revenue, 0)"))
+    collected = raw["payment_transactions"].where(is_revenue())
+    earned = collected.groupBy("creator_id").agg(F.sum(cents("gross_amount_usd")).alias("revenue"))
+    creators = raw["creators"].select("creator_id").join(earned, "creator_id", "left").fillna(0)
 
     placed = with_position(creators, [F.desc("revenue"), "creator_id"])
-    deciles = placed.groupBy(*named(decile="int(10 * (position - 1) DIV group_size + 1)")).agg(
-        *named(
-            creator_count="count(*)",
-            revenue_usd=dollars("sum(revenue)"),
-            min_revenue_usd=dollars("min(revenue)"),
+    decile = quotient(10 * (F.col("position") - 1), F.col("group_size")) + 1
+    return (
+        placed.groupBy(decile.cast("int").alias("decile"))
+        .agg(
+            F.count("*").alias("creator_count"),
+            dollars(F.sum("revenue")).alias("revenue_usd"),
+            dollars(F.min("revenue")).alias("min_revenue_usd"),
         )
+        .withColumn("share_pct", share_pct("revenue_usd"))
+        .withColumn("cumulative_share_pct", cumulative_share_pct("revenue_usd", order="decile"))
     )
-    overall = "sum(revenue_usd) OVER ()"
-    shares = named(
-        share_pct=percent("revenue_usd", overall),
-        cumulative_share_pct=percent("sum(revenue_usd) OVER (ORDER BY decile)", overall),
-    )
-    return deciles.select("*", *shares)
 
 
 def approx_earnings_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of creators' monthly net earnings, per category.
 
-    The percentiles come from mergeable summaries, so no task sorts a whole category.
+    Only creators who collected a payment that month count. The percentiles are actual earnings,
+    but come from mergeable summaries, so no task sorts a whole category.
     """
     raw = raw_tables(spark, data_dir)
-    by_month = named(month_start_date=month_start("transaction_at"))
-    earnings = raw["payment_transactions"].where(IS_REVENUE).groupBy("creator_id", *by_month)
-    earnings = earnings.agg(*named(earned=f"coalesce(sum({cents('net_amount_usd')}), 0)"))
-    cuts = f"approx_percentile(earned, array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})"
+    earnings = (
+        raw["payment_transactions"]
+        .where(is_revenue())
+        .groupBy("creator_id", month_start("transaction_at").alias("month_start_date"))
+        .agg(F.zeroifnull(F.sum(cents("net_amount_usd"))).alias("earned"))
+    )
+    cuts = F.approx_percentile("earned", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     groups = earnings.join(raw["creators"], "creator_id").groupBy("category", "month_start_date")
     return groups.agg(
-        *named(
-            creator_count="count(*)",
-            p50_usd=dollars(f"{cuts}[0]"),
-            p90_usd=dollars(f"{cuts}[1]"),
-            p99_usd=dollars(f"{cuts}[2]"),
-        )
+        F.count("*").alias("creator_count"),
+        dollars(cuts[0]).alias("p50_usd"),
+        dollars(cuts[1]).alias("p90_usd"),
+        dollars(cuts[2]).alias("p99_usd"),
     )
 
 
@@ -205,21 +213,15 @@ def platform_coherence_checks(
     """Overall MRR growth, mean monthly churn and payment success, beside their targets."""
     raw = raw_tables(spark, data_dir)
     from_pledges = platform_balances(raw["pledges"], Months.before(as_of)).select(
-        *named(
-            mrr_growth=percent("sum(mrr_change)", "min_by(opening_mrr, month)"),
-            monthly_churn=f"avg({percent('ended_pledges', 'opening_pledges')})",
-        )
+        percent(F.sum("change_cents"), F.min_by("opening_cents", "month")).alias("mrr_growth"),
+        F.avg(percent("ended_pledges", "opening_pledges")).alias("monthly_churn"),
+    )
+    success = percent(F.count_if(has_succeeded()), F.count("*")).alias("payment_success")
+    from_payments = raw["payment_transactions"].where(is_attempt()).select(success)
+
+    checks = union_all(
+        figures.unpivot([], figures.columns, "check_name", "measured_pct")
+        for figures in (from_pledges, from_payments)
     )
-    attempts = raw["payment_transactions"].where(IS_ATTEMPT)
-    success = percent(f"count_if({SUCCEEDED})", "count(*)")
-    from_payments = attempts.select(*named(payment_success=success))
-
-    def beside_targets(figures: DataFrame) -> DataFrame:
-        rows = [
-            (literal(name), name, *map(literal, COHERENCE_TARGETS[name]))
-            for name in figures.columns
-        ]
-        columns = ("check_name", "measured_pct", "target_low", "target_high")
-        return figures.select(stack(rows, *columns))
-
-    return union_all(map(beside_targets, [from_pledges, from_payments]))
+    target = look_up("check_name", COHERENCE_TARGETS)
+    return checks.withColumns({"target_low": target[0], "target_high": target[1]})

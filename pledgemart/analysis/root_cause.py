@@ -13,14 +13,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pledgemart.functions.business import FAILED, IS_ATTEMPT, SUCCEEDED, price_bucket
+from pledgemart.functions.business import has_failed, has_succeeded, is_attempt
+from pledgemart.functions.columns import all_of, any_of, first_match, look_up, sum_if, sums
 from pledgemart.functions.money import cents
-from pledgemart.functions.ratios import percent, ratio
-from pledgemart.functions.sql import first_match, literal, named, sum_if
-from pledgemart.models.staging import staged_tables
+from pledgemart.functions.ratios import if_positive, percent, ratio, share_pct
+from pledgemart.models.staging import price_bucket, staged_tables
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.periods import AS_OF, Months
 from pledgemart.sources.raw import Tables
@@ -36,29 +36,45 @@ MAX_DEPTH = 3
 EXPLAINED_ENOUGH = 0.9
 REMAINDER = "everything else"
 
+_SUMS = ("part_before", "part_after", "whole_before", "whole_after")
+
 
 @dataclass(frozen=True)
 class Kpi:
-    """An amount, summed in cents over payment attempts, or a `part` as percentage of a `whole`."""
+    """The sum of an amount over payment attempts or, given a `whole`, a percentage of two sums."""
 
     part: str
     whole: str | None = None
 
+    def value(self, period: str) -> Column:
+        """The KPI, in dollars or percent, of some cells in the period `before` or `after`."""
+        part = F.col(f"part_{period}")
+        return percent(part, f"whole_{period}") if self.whole else part / 100
 
-_REVENUE = f"if({SUCCEEDED}, {cents('gross_amount_usd')}, 0)"
-_FEES = f"if({SUCCEEDED}, {cents('platform_fee_usd')}, 0)"
-KPIS = {
-    "revenue": Kpi(_REVENUE),
-    "platform_fees": Kpi(_FEES),
-    "net_earnings": Kpi(f"if({SUCCEEDED}, {cents('net_amount_usd')}, 0)"),
-    "take_rate": Kpi(_FEES, _REVENUE),
-    "decline_rate": Kpi(f"int({FAILED})", "1"),
-}
+    def effect(self, total: Row) -> Column:
+        """What some cells add to the change of the KPI over all cells, whose sums are `total`.
+
+        For a rate, that is the change in how far the cells pull it away from its old overall
+        value, which covers both a change of their own rate and a shift of volume towards them.
+        """
+        if not self.whole:
+            return (F.col("part_after") - F.col("part_before")) / 100
+        old_rate = ratio(F.lit(total.part_before), F.lit(total.whole_before))
+
+        def pull(period: str) -> Column:
+            excess = F.col(f"part_{period}") - old_rate * F.col(f"whole_{period}")
+            return percent(excess, F.lit(total[f"whole_{period}"]))
+
+        return pull("after") - pull("before")
 
-_SUMS = {
-    name: f"sum({name})" for name in ("part_before", "part_after", "whole_before", "whole_after")
+
+KPIS = {
+    "revenue": Kpi("gross"),
+    "platform_fees": Kpi("fee"),
+    "net_earnings": Kpi("net"),
+    "take_rate": Kpi("fee", whole="gross"),
+    "decline_rate": Kpi("failed", whole="attempted"),
 }
-_VOLUME = "double(abs(whole_before) + abs(whole_after))"
 
 
 def kpi_root_cause_search(
@@ -82,102 +98,87 @@ def kpi_root_cause_search(
     before = before or (Months.before(after[0], 1).opening, after[0])
 
     cells = materialize(_cells(staged_tables(spark, data_dir), KPIS[kpi], before, after))
-    effect = _effect(KPIS[kpi], cells.select(*named(**_SUMS)).first())
-    segments = _search(cells, effect, max_segments)
-
-    ranks = {_condition(segment): rank for rank, segment in enumerate(segments, 1)}
-    rank = first_match(ranks | {"true": len(segments) + 1})
-    labels = [*map(_label, segments), REMAINDER]
-    parts = cells.groupBy(*named(segment_rank=rank)).agg(*named(**_SUMS))
-
-    def value(period: str) -> str:
-        part = f"part_{period}"
-        return percent(part, f"whole_{period}") if KPIS[kpi].whole else f"{part} / 100"
-
+    effect = KPIS[kpi].effect(cells.select(*sums(*_SUMS)).first())
+    segments = dict(enumerate(_search(cells, effect, max_segments), start=1))
+
+    last = len(segments) + 1
+    ranks = {rank: _contains(segment) for rank, segment in segments.items()} | {last: F.lit(True)}
+    labels = {rank: _label(segment) for rank, segment in segments.items()} | {last: REMAINDER}
+    parts = cells.groupBy(first_match(ranks).alias("segment_rank")).agg(*sums(*_SUMS))
+    move = F.round(F.sum(effect).over(Window.partitionBy()), 9)
     return parts.select(
-        *named(kpi=literal(kpi), before_start=literal(before[0]), after_start=literal(after[0])),
+        F.lit(kpi).alias("kpi"),
+        F.lit(before[0]).alias("before_start"),
+        F.lit(after[0]).alias("after_start"),
         "segment_rank",
-        *named(
-            segment=f"element_at({literal(labels)}, segment_rank)",
-            value_before=value("before"),
-            value_after=value("after"),
-            contribution=effect,
-            share_of_change_pct=percent(effect, f"round(sum({effect}) OVER (), 9)"),
-            share_of_volume_pct=percent(_VOLUME, f"sum({_VOLUME}) OVER ()"),
-        ),
+        look_up("segment_rank", labels).alias("segment"),
+        KPIS[kpi].value("before").alias("value_before"),
+        KPIS[kpi].value("after").alias("value_after"),
+        effect.alias("contribution"),
+        percent(effect, move).alias("share_of_change_pct"),
+        share_pct(_volume()).alias("share_of_volume_pct"),
     ).orderBy("segment_rank")
 
 
 def _cells(staged: Tables, kpi: Kpi, before: Period, after: Period) -> DataFrame:
     """The KPI's sums in both periods per combination of all attributes."""
+    time = F.col("transaction_at")
     periods = {
-        name: f"(transaction_at >= {literal(start)} AND transaction_at < {literal(end)})"
-        for name, (start, end) in (("before", before), ("after", after))
+        name: (time >= start) & (time < end)
+        for name, (start, end) in {"before": before, "after": after}.items()
     }
-    attempts = staged["payment_transactions"].where(IS_ATTEMPT).where(" OR ".join(periods.values()))
-    attempts = attempts.select(
-        "pledge_id",
-        "creator_id",
-        "payment_method",
-        *named(part=kpi.part, whole=kpi.whole or kpi.part, **periods),
-    )
+    figures = {
+        "gross": F.when(has_succeeded(), cents("gross_amount_usd")),
+        "fee": F.when(has_succeeded(), cents("platform_fee_usd")),
+        "net": F.when(has_succeeded(), cents("net_amount_usd")),
+        "failed": has_failed().cast("int"),
+        "attempted": F.lit(1),
+    }
+    totals = [
+        sum_if(in_period, figures[figure]).alias(f"{side}_{period}")
+        for side, figure in {"part": kpi.part, "whole": kpi.whole or kpi.part}.items()
+        for period, in_period in periods.items()
+    ]
+    attempts = staged["payment_transactions"].where(is_attempt() & any_of(periods.values()))
     pledges = staged["pledges"].select(
         "pledge_id",
-        *named(
-            price_bucket=price_bucket("pledge_amount_usd"),
-            pledge_kind="if(is_first_pledge, 'first', 'returning')",
-        ),
+        price_bucket("pledge_amount_usd").alias("price_bucket"),
+        F.when(F.col("is_first_pledge"), "first").otherwise("returning").alias("pledge_kind"),
     )
-    sums = {
-        f"{side}_{period}": sum_if(period, side) for side in ("part", "whole") for period in periods
-    }
-    joined = join_lookup(attempts, pledges, ["pledge_id"], "left")
-    cells = joined.groupBy("creator_id", "payment_method", "price_bucket", "pledge_kind")
-    cells = cells.agg(*named(**sums)).join(staged["creators"], "creator_id", "left")
     names = {"creator_id": "creator", "plan_type": "plan", "country_code": "country"}
-    return cells.withColumnsRenamed(names).select(*ATTRIBUTES, *sums).fillna("(unknown)")
-
-
-def _effect(kpi: Kpi, total: Row) -> str:
-    """What a set of cells adds to the KPI's change.
-
-    For a rate, that is the change in how far the cells pull it away from its old overall value,
-    which covers both a change of their own rate and a shift of volume towards them.
-    """
-    if not kpi.whole:
-        return "(part_after - part_before) / 100"
-    old_rate = ratio(literal(total["part_before"]), literal(total["whole_before"]))
-
-    def pull(period: str) -> str:
-        excess = f"part_{period} - {old_rate} * whole_{period}"
-        return percent(excess, literal(total[f"whole_{period}"]))
-
-    return f"({pull('after')} - {pull('before')})"
+    return (
+        join_lookup(attempts, pledges, ["pledge_id"], "left")
+        .groupBy("creator_id", *PAYMENT_ATTRIBUTES)
+        .agg(*totals)
+        .join(staged["creators"], "creator_id", "left")
+        .withColumnsRenamed(names)
+        .select(*ATTRIBUTES, *_SUMS)
+        .fillna("(unknown)")
+    )
 
 
-def _search(cells: DataFrame, effect: str, max_segments: int) -> list[Segment]:
+def _search(cells: DataFrame, effect: Column, max_segments: int) -> list[Segment]:
     """Pick segments greedily; each pass brings back only its single best row."""
-    measured = named(effect=effect, volume=_VOLUME)
-    move, volume = cells.select(*named(**_SUMS)).select(*measured).first()
-    segments: list[Segment] = []
-    unexplained = move
+    measured = [effect.alias("effect"), _volume().alias("volume")]
+    depth = sum(F.isnotnull(name).cast("int") for name in ATTRIBUTES)
+    move, volume = cells.select(*sums(*_SUMS)).select(*measured).first()
+    segments, unexplained = [], move
     while move and unexplained / move > 1 - EXPLAINED_ENOUGH and len(segments) < max_segments:
-        share = ratio("volume", literal(volume))
-        excess = f"(effect - {share} * {literal(unexplained)}) / {literal(move)}"
-        scored = _candidates(cells).select(*ATTRIBUTES, *measured).select(
-            "*",
-            *named(
-                score=ratio(f"round({excess}, 9)", f"sqrt(greatest({share} * (1 - {share}), 0))"),
-                depth=" + ".join(f"int({name} IS NOT NULL)" for name in ATTRIBUTES),
-            ),
+        share = ratio("volume", F.lit(volume))
+        excess = F.round((F.col("effect") - share * unexplained) / move, 9)
+        score = excess / F.sqrt(if_positive(share * (1 - share)))
+        best = (
+            _candidates(cells)
+            .select(*ATTRIBUTES, *measured)
+            .where((score > 0) & (F.col("effect") / move > 0))
+            .orderBy(score.desc(), depth, *map(F.asc_nulls_last, ATTRIBUTES))
+            .first()
         )
-        helpful = scored.where(f"score > 0 AND effect / {literal(move)} > 0")
-        best = helpful.orderBy(F.desc("score"), "depth", *map(F.asc_nulls_last, ATTRIBUTES)).first()
         if best is None:
             break
         segments.append({name: best[name] for name in ATTRIBUTES if best[name] is not None})
-        cells = cells.where(f"NOT ({_condition(segments[-1])})")
-        unexplained, volume = unexplained - best["effect"], volume - best["volume"]
+        cells = cells.where(~_contains(segments[-1]))
+        unexplained, volume = unexplained - best.effect, volume - best.volume
     return segments
 
 
@@ -188,18 +189,23 @@ def _candidates(cells: DataFrame) -> DataFrame:
     creators together. A creator, in turn, already settles category, plan and country.
     """
 
-    def sums(rows: DataFrame, fixed: Sequence[str], free: Sequence[str]) -> DataFrame:
+    def segments(rows: DataFrame, fixed: Sequence[str], free: Sequence[str]) -> DataFrame:
         sizes = range(1 - len(fixed), MAX_DEPTH + 1 - len(fixed))
         sets = [(*fixed, *names) for size in sizes for names in combinations(free, size)]
-        return rows.groupingSets(sets, *fixed, *free).agg(*named(**_SUMS))
+        return rows.groupingSets(sets, *fixed, *free).agg(*sums(*_SUMS))
 
     shared = [*CREATOR_ATTRIBUTES, *PAYMENT_ATTRIBUTES]
-    pooled = cells.groupBy(*shared).agg(*named(**_SUMS))
-    return union_all([sums(pooled, [], shared), sums(cells, ["creator"], PAYMENT_ATTRIBUTES)])
+    pooled = cells.groupBy(*shared).agg(*sums(*_SUMS))
+    by_creator = segments(cells, ["creator"], PAYMENT_ATTRIBUTES)
+    return union_all([segments(pooled, [], shared), by_creator])
+
+
+def _volume() -> Column:
+    return F.abs("whole_before") + F.abs("whole_after")
 
 
-def _condition(segment: Segment) -> str:
-    return " AND ".join(f"{name} = {literal(value)}" for name, value in segment.items())
+def _contains(segment: Segment) -> Column:
+    return all_of(F.col(name) == value for name, value in segment.items())
 
 
 def _label(segment: Segment) -> str:

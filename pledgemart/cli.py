@@ -18,7 +18,7 @@ from pledgemart.plans.incremental import IncrementalMart
 from pledgemart.quality.column_tests import all_passed, data_test_suite, stored_test_failures
 from pledgemart.quality.freshness import MAX_AGE, all_fresh, source_freshness
 from pledgemart.reports.adhoc import RELATIONS, adhoc_analysis, describe, preview
-from pledgemart.reports.metrics import CREATOR_PERFORMANCE, query_metrics
+from pledgemart.reports.metrics import METRICS, load_measured_mart, query_metrics
 from pledgemart.session import create_session
 from pledgemart.sources.raw import raw_tables
 from pledgemart.sources.scratch import materialize
@@ -98,7 +98,8 @@ def _stream(spark: SparkSession, options: Namespace) -> int:
 def _metrics(spark: SparkSession, options: Namespace) -> int:
     """Ask for declared metrics by declared dimensions."""
     where = {dimension: values.split(",") for dimension, values in options.where}
-    return _deliver(query_metrics(spark, options.input, options.names, options.by, where), options)
+    mart = load_measured_mart(spark, options.input)
+    return _deliver(query_metrics(mart, options.names, options.by, where), options)
 
 
 def _why(spark: SparkSession, options: Namespace) -> int:
@@ -184,7 +185,7 @@ def _parser() -> ArgumentParser:
     setup, build = add("setup", _setup, needs_output=True), add("build", _build, needs_output=True)
     build.add_argument("--select", nargs="+", default=[], help="name, layer:L or tag:T, with +")
     for resumable in (setup, build):
-        resumable.add_argument("--run-id", help="give it and --as-of again to resume a stopped run")
+        resumable.add_argument("--run-id", help="give the same id again to resume a stopped run")
     refresh = add("refresh", _refresh, needs_output=True)
     refresh.add_argument("--full", action="store_true", help="rebuild instead of merging")
     add("test", _test).add_argument("--model", help="only this raw table's tests, or the mart's")
@@ -197,7 +198,8 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--max-files", type=int, help="the most files per batch")
 
     metrics = add("metrics", _metrics)
-    metrics.add_argument("names", nargs="+", choices=CREATOR_PERFORMANCE.metrics)
+    offered = "; ".join(f"{name}: {metric.description}" for name, metric in METRICS.items())
+    metrics.add_argument("names", nargs="+", choices=METRICS, metavar="METRIC", help=offered)
     metrics.add_argument("--by", nargs="+", default=[], metavar="DIMENSION")
     metrics.add_argument("--where", help="a dimension and its values, with commas", **assignments)
 

@@ -11,15 +11,16 @@ from collections import ChainMap
 from datetime import datetime
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgemart.forecasting.features import FEATURES, pledge_snapshots
-from pledgemart.forecasting.linear import LinearModel
+from pledgemart.forecasting.linear import Inputs, LinearModel
+from pledgemart.functions.columns import one_row_each, sums
 from pledgemart.functions.ratios import ratio
-from pledgemart.functions.sql import literal, named, stack
-from pledgemart.periods import AS_OF, Months, first_instant
-from pledgemart.sources.raw import Tables, raw_tables
+from pledgemart.models.staging import staged_tables
+from pledgemart.periods import AS_OF, Months, first_instant, month_number_of
+from pledgemart.sources.raw import Tables
 from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import AUDIT, MARTS, Output, Warehouse
@@ -29,23 +30,6 @@ HORIZON_MONTHS = 3
 # A whole year, so that no season is over-represented.
 TRAINING_MONTHS = 12
 
-INPUTS = {
-    "log_tenure": "ln(30 + tenure_days)",
-    "in_first_month": "greatest(1 - tenure_days / 30, 0)",
-    "in_first_quarter": "greatest(1 - tenure_days / 90, 0)",
-    "in_first_year": "greatest(1 - tenure_days / 360, 0)",
-    "log_engagement": "log1p(engagement_score)",
-    "engaged": "int(engagement_score > 0)",
-    "never_engaged": "int(days_since_event IS NULL)",
-    "log_days_quiet": "log1p(coalesce(days_since_event, tenure_days))",
-    "payment_failed": "int(failed_payments > 0)",
-    "retry_failed": "int(failed_payments > 1)",
-    "log_creator_posts": "log1p(creator_posts)",
-    "creator_silent": "int(creator_posts = 0)",
-    "paused": "int(is_paused)",
-    "log_amount": "log1p(amount)",
-}
-
 # For training, the logarithm of each feature is rounded to a multiple of this step.
 _LOG_STEPS = {
     "tenure_days": 0.25,
@@ -57,6 +41,40 @@ _LOG_STEPS = {
 }
 
 
+def churn_prediction(
+    spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Train a churn model up to the last quarter, and score the pledges running at its start.
+
+    That quarter is held out: `churned` is what really happened in it. The model, the scores and
+    their quality are stored; `score_running_pledges` applies the stored model to a later date.
+    """
+    staged, warehouse = staged_tables(spark, data_dir), Warehouse.at(spark, output)
+    held_out = Months.before(as_of, HORIZON_MONTHS)
+    cutoff = held_out.first
+    churned = F.isnotnull("ended_at") & (F.col("ended_at") < held_out.close)
+    outcomes = staged["pledges"].select("pledge_id", churned.alias("churned"))
+    scores = warehouse.table(MARTS, "churn_scores", comment="Churn risk in the held-out quarter")
+
+    with Scratch(spark) as scratch:
+        months_back = HORIZON_MONTHS + TRAINING_MONTHS - 1
+        snapshots = scratch.materialize(known_snapshots(staged, cutoff, months_back))
+        model = train(snapshots, cutoff)
+        model.save(model_table(warehouse))
+        scores.replace(score(model, snapshots, cutoff).join(outcomes, "pledge_id"))
+    quality_table(warehouse).replace(evaluate(scores.read()))
+    return scores.read().select("pledge_id", "churn_probability", "churned")
+
+
+def score_running_pledges(
+    spark: SparkSession, data_dir: str, output: Warehouse | str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Score the pledges running at the start of the as-of month with a warehouse's saved model."""
+    model = LinearModel.load(model_table(Warehouse.at(spark, output)))
+    cutoff = month_number_of(as_of)
+    return score(model, known_snapshots(staged_tables(spark, data_dir), cutoff), cutoff)
+
+
 def model_table(warehouse: Warehouse) -> StoredTable:
     """The saved weights, for `LinearModel.load`."""
     return warehouse.table(MARTS, "churn_model", comment="Weights of the churn model")
@@ -67,16 +85,41 @@ def quality_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table(AUDIT, "churn_model_quality", comment="Quality on the held-out quarter")
 
 
-def known_snapshots(raw: Tables, cutoff: int, months_back: int = 0) -> DataFrame:
+def known_snapshots(staged: Tables, cutoff: int, months_back: int = 0) -> DataFrame:
     """Snapshots up to the opening of the numbered month `cutoff`, with later ends erased."""
-    known_end = F.expr(f"if(ended_at < {literal(first_instant(cutoff))}, ended_at, NULL)")
-    known = ChainMap({"pledges": raw["pledges"].withColumn("ended_at", known_end)}, raw)
-    terms = named(
-        is_paused="(pause_started_at < snapshot_at) IS TRUE",
-        amount="double(greatest(pledge_amount_usd, 0))",
+    end, pause = F.col("ended_at"), F.col("pause_started_at")
+    pledges = staged["pledges"].withColumn("ended_at", F.when(end < first_instant(cutoff), end))
+    known = ChainMap({"pledges": pledges}, staged)
+    return pledge_snapshots(known, Months(cutoff - months_back, cutoff)).select(
+        "pledge_id",
+        "month",
+        "end_month",
+        *FEATURES,
+        (pause.isNotNull() & (pause < F.col("snapshot_at"))).alias("is_paused"),
+        F.greatest(F.col("pledge_amount_usd").cast("double"), F.lit(0)).alias("amount"),
     )
-    snapshots = pledge_snapshots(known, Months(cutoff - months_back, cutoff))
-    return snapshots.select("pledge_id", "month", "end_month", *FEATURES, *terms)
+
+
+def model_inputs() -> Inputs:
+    """What the regression sees of a snapshot. Risk falls steeply at first, hence four for age."""
+    tenure, engagement = F.col("tenure_days"), F.col("engagement_score")
+    failures, posts = F.col("failed_payments"), F.col("creator_posts")
+    return {
+        "log_tenure": F.log(30 + tenure),
+        "in_first_month": F.greatest(1 - tenure / 30, F.lit(0)),
+        "in_first_quarter": F.greatest(1 - tenure / 90, F.lit(0)),
+        "in_first_year": F.greatest(1 - tenure / 360, F.lit(0)),
+        "log_engagement": F.log1p(engagement),
+        "engaged": (engagement > 0).cast("int"),
+        "never_engaged": F.isnull("days_since_event").cast("int"),
+        "log_days_quiet": F.log1p(F.coalesce("days_since_event", tenure)),
+        "payment_failed": (failures > 0).cast("int"),
+        "retry_failed": (failures > 1).cast("int"),
+        "log_creator_posts": F.log1p(posts),
+        "creator_silent": (posts == 0).cast("int"),
+        "paused": F.col("is_paused").cast("int"),
+        "log_amount": F.log1p("amount"),
+    }
 
 
 def train(snapshots: DataFrame, cutoff: int) -> LinearModel:
@@ -86,28 +129,33 @@ def train(snapshots: DataFrame, cutoff: int) -> LinearModel:
     the passes of the fit run over a table that stops growing with the platform. With fewer cases
     of an outcome than inputs, the model is just the smoothed overall rate.
     """
-    rounded = {
-        name: f"expm1(rint(log1p({name}) / {step}) * {step})" for name, step in _LOG_STEPS.items()
-    }
-    known = snapshots.where(f"month + {HORIZON_MONTHS} <= {cutoff}")
-    profiles = known.groupBy("is_paused", *named(**rounded)).agg(
-        *named(cases="count(*)", ended=f"count_if(end_month < month + {HORIZON_MONTHS})")
+    rounded = [
+        F.expm1(F.rint(F.log1p(name) / step) * step).alias(name)
+        for name, step in _LOG_STEPS.items()
+    ]
+    horizon, inputs = F.col("month") + HORIZON_MONTHS, model_inputs()
+    profiles = (
+        snapshots.where(horizon <= cutoff)
+        .groupBy("is_paused", *rounded)
+        .agg(F.count("*").alias("cases"), F.count_if(F.col("end_month") < horizon).alias("ended"))
+        .withColumn("label", ratio("ended", "cases"))
     )
     with Scratch(snapshots.sparkSession) as scratch:
-        examples = scratch.keep(profiles.select("*", *named(label="ended / cases")))
-        ended, cases = examples.selectExpr("nvl(sum(ended), 0)", "nvl(sum(cases), 0)").first()
-        if min(ended, cases - ended) < len(INPUTS):
+        examples = scratch.materialize(profiles)
+        ended, cases = examples.select(*sums("ended", "cases")).fillna(0).first()
+        if min(ended, cases - ended) < len(inputs):
             return LinearModel(math.log((ended + 1) / (cases - ended + 1)))
         learner = GeneralizedLinearRegression(
             family="binomial", weightCol="cases", regParam=1e-3, tol=1e-4
         )
-        return LinearModel.fit(examples, INPUTS, learner)
+        return LinearModel.fit(examples, inputs, learner)
 
 
 def score(model: LinearModel, snapshots: DataFrame, cutoff: int) -> DataFrame:
     """The `churn_probability` of every pledge that is live at the cutoff."""
-    probability = named(churn_probability=f"1 / (1 + exp(-{model.score(INPUTS)}))")
-    return snapshots.where(f"month = {cutoff}").select("pledge_id", "tenure_days", *probability)
+    probability = 1 / (1 + F.exp(-model.score(model_inputs())))
+    running = snapshots.where(F.col("month") == cutoff)
+    return running.select("pledge_id", "tenure_days", probability.alias("churn_probability"))
 
 
 def evaluate(scored: DataFrame) -> DataFrame:
@@ -115,52 +163,24 @@ def evaluate(scored: DataFrame) -> DataFrame:
 
     Pledges are counted per level of risk first, so only those levels have to be sorted.
     """
-    rankings = [
-        ("'model'", "round(churn_probability, 4)", "churn_probability"),
-        ("'newest_first'", "double(-tenure_days)", "NULL"),
-    ]
-    ranked = scored.select("churned", stack(rankings, "ranking", "risk", "probability"))
-    levels = ranked.groupBy("ranking", "risk").agg(
-        *named(ended="count_if(churned)", stayed="count_if(NOT churned)", odds="sum(probability)")
+    probability, churned = F.col("churn_probability"), F.col("churned")
+    rankings = one_row_each(
+        {"ranking": "model", "risk": F.rint(10_000 * probability), "probability": probability},
+        {"ranking": "newest_first", "risk": -F.col("tenure_days"), "probability": None},
     )
-    safer = "sum(stayed) OVER (PARTITION BY ranking ORDER BY risk) - stayed / 2"
-    figures = named(
-        pledge_count="sum(ended + stayed)",
-        churned_share=ratio("sum(ended)", "sum(ended + stayed)"),
-        mean_probability=ratio("sum(odds)", "sum(ended + stayed)"),
-        area_under_roc=ratio("sum(ended * safer)", "double(sum(ended)) * sum(stayed)"),
+    by_risk = scored.select(churned, rankings).groupBy("ranking", "risk")
+    levels = by_risk.agg(
+        F.count_if(churned).alias("ended"),
+        F.count_if(~churned).alias("stayed"),
+        F.sum("probability").alias("expected"),
+    )
+    ended, stayed = F.col("ended"), F.col("stayed")
+    safer = F.sum(stayed).over(Window.partitionBy("ranking").orderBy("risk")) - stayed / 2
+    pledges, pairs = F.sum(ended + stayed), F.sum(ended).cast("double") * F.sum(stayed)
+    by_ranking = levels.withColumn("safer", safer).groupBy("ranking")
+    return by_ranking.agg(
+        pledges.alias("pledge_count"),
+        ratio(F.sum(ended), pledges).alias("churned_share"),
+        ratio(F.sum("expected"), pledges).alias("mean_probability"),
+        ratio(F.sum(ended * F.col("safer")), pairs).alias("area_under_roc"),
     )
-    return levels.select("*", *named(safer=safer)).groupBy("ranking").agg(*figures)
-
-
-def churn_prediction(
-    spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Train up to the start of the last quarter, and score the pledges that were running then.
-
-    That quarter is held out: `churned` is what really happened in it. The model, the scores and
-    their quality are stored; `score_running_pledges` applies the stored model to a later date.
-    """
-    raw, warehouse = raw_tables(spark, data_dir), Warehouse.at(spark, output)
-    held_out = Months.before(as_of, HORIZON_MONTHS)
-    cutoff = held_out.first
-    ended = f"(ended_at < {literal(held_out.close)}) IS TRUE"
-    outcomes = raw["pledges"].select("pledge_id", *named(churned=ended))
-    scores = warehouse.table(MARTS, "churn_scores", comment="Churn risk in the held-out quarter")
-
-    with Scratch(spark) as scratch:
-        snapshots = scratch.keep(known_snapshots(raw, cutoff, HORIZON_MONTHS + TRAINING_MONTHS - 1))
-        model = train(snapshots, cutoff)
-        model.save(model_table(warehouse))
-        scores.replace(score(model, snapshots, cutoff).join(outcomes, "pledge_id"))
-    quality_table(warehouse).replace(evaluate(scores.read()))
-    return scores.read().select("pledge_id", "churn_probability", "churned")
-
-
-def score_running_pledges(
-    spark: SparkSession, data_dir: str, output: Warehouse | str, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Score the pledges running at the start of the as-of month with a warehouse's saved model."""
-    model = LinearModel.load(model_table(Warehouse.at(spark, output)))
-    cutoff = Months.before(as_of).last + 1
-    return score(model, known_snapshots(raw_tables(spark, data_dir), cutoff), cutoff)

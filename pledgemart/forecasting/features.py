@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.business import FAILED, IS_PAYMENT, engagement_weight
+from pledgemart.functions.business import has_failed, is_payment
 from pledgemart.functions.dates import during, month_date, month_number, whole_days
-from pledgemart.functions.sql import literal, named
+from pledgemart.models.staging import staged_tables
 from pledgemart.operators.balances import month_spans
 from pledgemart.operators.joins import join_lookup
+from pledgemart.operators.month_maps import month_maps, value_in
 from pledgemart.periods import AS_OF, REPORTING_MONTHS, Months
-from pledgemart.sources.raw import Tables, raw_tables
+from pledgemart.sources.raw import Tables
 from pledgemart.sources.stored import ByMonth
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
@@ -28,92 +29,77 @@ FEATURES = [
 _PAIR = ["patron_id", "creator_id"]
 
 
-def by_month(rows: DataFrame, keys: Sequence[str], month: str, **aggregates: str) -> DataFrame:
-    """One row per key, with each aggregate as a map from month number to its value that month."""
-    monthly = rows.groupBy(*keys, *named(month=month)).agg(*named(**aggregates))
-    maps = {name: f"map_from_entries(collect_list(struct(month, {name})))" for name in aggregates}
-    return monthly.groupBy(*keys).agg(*named(**maps))
-
-
-def value_in(month_map: str, month: str) -> str:
-    """One month's value from a map made by `by_month`, 0 if it has none."""
-    return f"coalesce(try_element_at({month_map}, {month}), 0)"
-
-
-def pledge_snapshots(raw: Tables, snapshots: Months) -> DataFrame:
-    """One row per pledge and numbered `month` at whose opening it is live, with `FEATURES`.
-
-    The features use only what happened before that instant. Histories are joined once per pledge,
-    as maps with at most one entry per month, and pledges are repeated per month only after the
-    last shuffle.
-    """
-    before = Months(snapshots.first - 1, snapshots.last - 1)
-    posts = by_month(
-        raw["posts"].where(during("published_at", before)),
-        ["creator_id"],
-        month_number("published_at"),
-        posts="count(DISTINCT post_id)",
-    )
-    # Older events matter only for the time of the latest one, so they share a single entry.
-    engagement = by_month(
-        raw["engagement_events"].where(f"event_at < {literal(before.close)}"),
-        _PAIR,
-        f"greatest({month_number('event_at')}, {before.first - 1})",
-        scores=f"sum({engagement_weight()})",
-        last_events="max(event_at)",
-    )
-    failed = raw["payment_transactions"].where(f"{IS_PAYMENT} AND {FAILED}")
-    failures = by_month(
-        failed.where(during("transaction_at", before)),
-        ["pledge_id"],
-        month_number("transaction_at"),
-        failures="count(DISTINCT transaction_id)",
-    )
-
-    terms = ["pledge_id", *_PAIR, "pledge_amount_usd", "started_at", "ended_at", "pause_started_at"]
-    spans = month_spans(raw["pledges"].select(*terms), snapshots)
-    pledges = spans.join(failures, "pledge_id", "left")
-    pledges = join_lookup(pledges, posts, ["creator_id"], "left", keyed_like=spans)
-    pledges = join_lookup(pledges, engagement, _PAIR, "left", keyed_like=spans)
-
-    repeated = pledges.select("*", *named(month="explode(sequence(start_month + 1, end_month))"))
-    dated = repeated.where(f"month <= {snapshots.last}").select(
-        "*", *named(snapshot_at=f"timestamp({month_date('month')})")
-    )
-    last_event = "array_max(filter(map_values(last_events), time -> time < snapshot_at))"
-    return dated.select(
-        *spans.columns,
-        "month",
-        "snapshot_at",
-        *named(
-            tenure_days=whole_days("started_at", "snapshot_at"),
-            engagement_score=value_in("scores", "month - 1"),
-            failed_payments=value_in("failures", "month - 1"),
-            creator_posts=value_in("posts", "month - 1"),
-            days_since_event=whole_days(last_event, "snapshot_at"),
-        ),
-    )
-
-
 def churn_features(
     spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Write and return the feature table; `churned` says whether the pledge ended that month.
+    """Write the feature table: each running pledge at the start of each month, and its outcome.
 
-    The first reporting month has no snapshot, because the logs don't cover the month before it.
+    The patron's engagement, the pledge's failed payments and the creator's posts are those of the
+    month before; only `churned`, whether the pledge ended that month, looks ahead. The first
+    reporting month has no snapshot, because the logs don't cover the month before it.
     """
     snapshots = Months.before(as_of, REPORTING_MONTHS - 1)
-    features = pledge_snapshots(raw_tables(spark, data_dir), snapshots).select(
+    features = pledge_snapshots(staged_tables(spark, data_dir), snapshots).select(
         "pledge_id",
-        *named(snapshot_date="date(snapshot_at)"),
+        F.to_date("snapshot_at").alias("snapshot_date"),
         *FEATURES,
-        *named(churned="end_month = month"),
+        (F.col("end_month") == F.col("month")).alias("churned"),
     )
     table = Warehouse.at(spark, output).table(
         MARTS,
         "churn_features",
-        ByMonth("snapshot_date", "snapshot_date"),
+        ByMonth("snapshot_date", column="snapshot_date"),
         "What was known of each running pledge at the start of each month, and its outcome",
     )
     table.replace(features)
     return table.read()
+
+
+def pledge_snapshots(staged: Tables, snapshots: Months) -> DataFrame:
+    """One row per pledge and numbered `month` at whose opening it is live, with `FEATURES`.
+
+    The features use only what happened before that instant, `snapshot_at`. Histories are joined
+    once per pledge, and pledges are repeated per month only after the last shuffle.
+    """
+    before = Months(snapshots.first - 1, snapshots.last - 1)
+    spans = month_spans(staged["pledges"], snapshots)
+    posts, events = _posts(staged["posts"], before), _events(staged["engagement_events"], before)
+    pledges = spans.join(_failures(staged["payment_transactions"], before), "pledge_id", "left")
+    pledges = join_lookup(pledges, posts, ["creator_id"], "left", keyed_like=spans)
+    pledges = join_lookup(pledges, events, _PAIR, "left", keyed_like=spans)
+
+    month, now = F.col("month"), F.col("snapshot_at")
+    last_event = F.array_max(F.filter(F.map_values("last_events"), lambda time: time < now))
+    features = {
+        "tenure_days": whole_days("started_at", now),
+        "engagement_score": value_in("scores", month - 1),
+        "failed_payments": value_in("failures", month - 1),
+        "creator_posts": value_in("posts", month - 1),
+        "days_since_event": whole_days(last_event, now),
+    }
+    return (
+        pledges.withColumn("month", F.explode(F.sequence(F.col("start_month") + 1, "end_month")))
+        .where(month <= snapshots.last)
+        .withColumn("snapshot_at", month_date(month).cast("timestamp"))
+        .withColumns(features)
+    )
+
+
+def _posts(posts: DataFrame, months: Months) -> DataFrame:
+    published, month = posts.where(during("published_at", months)), month_number("published_at")
+    return month_maps(published, ["creator_id"], month, posts=F.count_distinct("post_id"))
+
+
+def _events(events: DataFrame, months: Months) -> DataFrame:
+    # Older events matter only for the time of the latest one, so they share a single entry.
+    month = F.greatest(month_number("event_at"), F.lit(months.first - 1))
+    known = events.where(F.col("event_at") < months.close)
+    return month_maps(
+        known, _PAIR, month, scores=F.sum("engagement_weight"), last_events=F.max("event_at")
+    )
+
+
+def _failures(transactions: DataFrame, months: Months) -> DataFrame:
+    failed = transactions.where(is_payment() & has_failed() & during("transaction_at", months))
+    month = month_number("transaction_at")
+    return month_maps(failed, ["pledge_id"], month, failures=F.count_distinct("transaction_id"))

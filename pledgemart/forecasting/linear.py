@@ -1,4 +1,4 @@
-"""Linear models that are fitted with Spark ML, stored as a table and applied as plain SQL."""
+"""Linear models that are fitted with Spark ML, stored as a table and applied as an expression."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import inline_table, literal
+from pledgemart.sources.local import local_table
 from pledgemart.sources.stored import StoredTable
 
+Inputs = Mapping[str, Column]
+
 _INTERCEPT = "(intercept)"
 
 
@@ -25,12 +27,11 @@ class LinearModel:
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, inputs: Mapping[str, str], learner: GeneralizedLinearRegression
+        cls, examples: DataFrame, inputs: Inputs, learner: GeneralizedLinearRegression
     ) -> LinearModel:
         """Fit on all examples. Each pass only sums a small matrix, whatever their number."""
-        values = ", ".join(f"double({expression})" for expression in inputs.values())
-        vectors = examples.withColumn("features", array_to_vector(F.expr(f"array({values})")))
-        fitted = learner.fit(vectors)
+        vector = array_to_vector(F.array(*(value.cast("double") for value in inputs.values())))
+        fitted = learner.fit(examples.withColumn("features", vector))
         weights = dict(zip(inputs, map(float, fitted.coefficients), strict=True))
         return cls(fitted.intercept, weights)
 
@@ -43,9 +44,9 @@ class LinearModel:
     def save(self, table: StoredTable) -> None:
         """Store the model as one row per weight."""
         rows = {_INTERCEPT: self.intercept, **self.weights}.items()
-        table.replace(inline_table(table.spark, rows, "input", "weight"))
+        table.replace(local_table(table.spark, rows, "input", "weight"))
 
-    def score(self, inputs: Mapping[str, str]) -> str:
-        """The weighted sum of the inputs, as SQL."""
-        terms = [f"{literal(weight)} * ({inputs[name]})" for name, weight in self.weights.items()]
-        return f"({' + '.join([literal(self.intercept), *terms])})"
+    def score(self, inputs: Inputs) -> Column:
+        """The intercept plus the weighted sum of the inputs."""
+        terms = (weight * inputs[name] for name, weight in self.weights.items())
+        return sum(terms, F.lit(self.intercept))

@@ -6,10 +6,12 @@ import math
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgemart.functions.business import EXPECTED_CHURN_PCT, live_at
+from pledgemart.functions.columns import one_row_each, sum_if
 from pledgemart.functions.dates import during, month_number
-from pledgemart.functions.sql import literal, named, stack, sum_if
+from pledgemart.functions.money import cents
 from pledgemart.periods import AS_OF, Months, first_instant
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import PLEDGES
@@ -40,34 +42,30 @@ def mrr_projection(
     and a table of survival shares stand in for stepping through the months.
     """
     year = Months.before(as_of, INFLOW_MONTHS)
-    pledges = read_raw(spark, data_dir, PLEDGES).select(
-        "creator_id",
-        *named(
-            amount="pledge_amount_usd",
-            is_live=live_at(year.close),
-            is_recent=during("started_at", year),
-            tenure=f"least({year.last + 1} - {month_number('started_at')}, {_SETTLED})",
-        ),
-    )
-    by_tenure = [sum_if(f"is_live AND tenure = {tenure}", "amount") for tenure in _TENURES]
-    today = named(
-        mrr=f"CAST(array({', '.join(by_tenure)}) AS ARRAY<DOUBLE>)",
-        inflow=f"double({sum_if('is_recent', 'amount')}) / {INFLOW_MONTHS}",
+    is_live, is_recent = live_at(year.close), during("started_at", year)
+    tenure = F.least(year.last + 1 - month_number("started_at"), F.lit(_SETTLED))
+    mrr_by_tenure = [sum_if(F.col("tenure") == month, "amount") / 100 for month in _TENURES]
+    monthly_inflow = sum_if(is_recent, "amount") / 100 / INFLOW_MONTHS
+    creators = (
+        read_raw(spark, data_dir, PLEDGES)
+        .where(is_live | is_recent)
+        .withColumns({"amount": cents("pledge_amount_usd"), "tenure": F.when(is_live, tenure)})
+        .groupBy("creator_id")
+        .agg(F.array(*mrr_by_tenure).alias("mrr"), monthly_inflow.alias("inflow"))
     )
-    creators = pledges.where("is_live OR is_recent").groupBy("creator_id").agg(*today)
 
     steps = [
-        (
-            literal(first_instant(year.last + step).date()),
-            literal([survival(tenure, step) for tenure in _TENURES]),
-            literal(sum(survival(1, age) for age in range(step))),
-        )
+        {
+            "month_start_date": first_instant(year.last + step).date(),
+            "surviving": [survival(month, step) for month in _TENURES],
+            "inflows_left": sum(survival(1, age) for age in range(step)),
+        }
         for step in range(1, months_ahead + 1)
     ]
-    ahead = creators.select("*", stack(steps, "month_start_date", "surviving", "inflows_left"))
-    retained = " + ".join(f"mrr[{index}] * surviving[{index}]" for index in range(_SETTLED))
-    return ahead.select(
+    retained = sum(F.col("mrr")[index] * F.col("surviving")[index] for index in range(_SETTLED))
+    return creators.select("*", one_row_each(*steps)).select(
         "creator_id",
         "month_start_date",
-        *named(projected_mrr_usd=f"{retained} + inflow * inflows_left", retained_mrr_usd=retained),
+        (retained + F.col("inflow") * F.col("inflows_left")).alias("projected_mrr_usd"),
+        retained.alias("retained_mrr_usd"),
     )

@@ -10,18 +10,17 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemart.forecasting.features import by_month, value_in
-from pledgemart.forecasting.linear import LinearModel
-from pledgemart.functions.business import IS_REVENUE
+from pledgemart.forecasting.linear import Inputs, LinearModel
+from pledgemart.functions.business import is_revenue
 from pledgemart.functions.dates import month_date, month_number
 from pledgemart.functions.money import cents, dollars
 from pledgemart.functions.ratios import ratio
-from pledgemart.functions.sql import literal, named
 from pledgemart.operators.balances import monthly_flows
 from pledgemart.operators.joins import union_all
+from pledgemart.operators.month_maps import month_maps, value_in
 from pledgemart.periods import AS_OF, Months
 from pledgemart.sources.raw import Tables, raw_tables
 from pledgemart.sources.scratch import Scratch
@@ -32,17 +31,25 @@ HORIZON_MONTHS = 3
 TRAINING_ORIGINS = 15
 LOOKBACK_MONTHS = 3
 
-_SIGNALS = {
-    "level": "last_revenue",
-    "gap_to_mrr": "running_mrr - last_revenue",
-    "gap_to_recent": "recent_revenue - last_revenue",
-    "mrr_trend": "mrr_trend",
-}
-INPUTS = {
-    f"{name}_month_{ahead + 1}": f"if(ahead = {ahead}, {signal}, 0)"
-    for ahead in range(HORIZON_MONTHS)
-    for name, signal in _SIGNALS.items()
-}
+
+def revenue_forecast(
+    spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Forecast each creator's revenue for the coming quarter and, as a backtest, for the last.
+
+    Each of the two origins has its own model, fitted only on what happened before it. The
+    forecasts are stored, and so is the backtest's error beside that of the simple forecast.
+    """
+    warehouse = Warehouse.at(spark, output)
+    last_quarter = Months.before(as_of, HORIZON_MONTHS)
+    backtest, now = last_quarter.first, last_quarter.last + 1
+    table = warehouse.table(MARTS, "revenue_forecast", comment="Forecast revenue per creator")
+    with Scratch(spark) as scratch:
+        origins = Months(backtest - TRAINING_ORIGINS, now)
+        cases = scratch.materialize(forecast_cases(raw_tables(spark, data_dir), origins))
+        table.replace(union_all(forecast(cases, origin, now) for origin in (backtest, now)))
+    backtest_table(warehouse).replace(backtest_errors(table.read()))
+    return table.read().drop("baseline_revenue_usd")
 
 
 def backtest_table(warehouse: Warehouse) -> StoredTable:
@@ -52,41 +59,49 @@ def backtest_table(warehouse: Warehouse) -> StoredTable:
 
 
 def forecast_cases(raw: Tables, origins: Months) -> DataFrame:
-    """One row per `origin` month, creator with revenue before it, and month `ahead` of it.
+    """One row per `origin` month, creator with revenue before it, and `month` to be forecast.
 
-    `revenue` is the outcome. All other figures are known at the origin's first instant.
+    `revenue_cents` is the outcome. All other figures are dollars, known when the origin opens.
     """
     history = Months(origins.first - LOOKBACK_MONTHS, origins.last - 1)
-    paid = raw["payment_transactions"].where(IS_REVENUE)
-    revenues = by_month(
-        paid.where(f"transaction_at < {literal(history.close)}"),
-        ["creator_id"],
-        f"greatest({month_number('transaction_at')}, {history.first - 1})",
-        revenues=f"sum({cents('gross_amount_usd')})",
-    )
-    paying = raw["pledges"].withColumn("ended_at", F.expr("least(ended_at, pause_started_at)"))
+    paid = raw["payment_transactions"].where(is_revenue())
+    paid = paid.where(F.col("transaction_at") < history.close)
+    paid_in = F.greatest(month_number("transaction_at"), F.lit(history.first - 1))
+    revenues = month_maps(paid, ["creator_id"], paid_in, revenues=F.sum(cents("gross_amount_usd")))
+    paying = raw["pledges"].withColumn("ended_at", F.least("ended_at", "pause_started_at"))
     flows = monthly_flows(paying, ["creator_id"], history)
-    changes = by_month(flows, ["creator_id"], "month", changes="sum(mrr_change)")
-
-    def mrr_at(month: str) -> str:
-        add = f"(total, change) -> total + if(change.key < {month}, change.value, 0)"
-        return f"coalesce(aggregate(map_entries(changes), 0L, {add}), 0) / 100"
-
-    recent = [value_in("revenues", f"origin - {back + 1}") for back in range(LOOKBACK_MONTHS)]
-    each_origin = named(origin=f"explode(sequence({origins.first}, {origins.last}))")
-    creators = revenues.join(changes, "creator_id", "left").select("*", *each_origin)
-    known = creators.where("array_min(map_keys(revenues)) < origin").select(
-        "*",
-        *named(
-            last_revenue=ratio(recent[0], "100"),
-            recent_revenue=ratio(" + ".join(recent), f"100 * {LOOKBACK_MONTHS}"),
-            running_mrr=mrr_at("origin"),
-            mrr_trend=f"{mrr_at('origin')} - {mrr_at(f'origin - {LOOKBACK_MONTHS}')}",
-        ),
+    changes = month_maps(flows, ["creator_id"], F.col("month"), changes=F.sum("change_cents"))
+
+    origin = F.col("origin")
+    recent = [value_in("revenues", origin - back - 1) / 100 for back in range(LOOKBACK_MONTHS)]
+    return (
+        revenues.join(changes, "creator_id", "left")
+        .withColumn("origin", F.explode(F.sequence(F.lit(origins.first), F.lit(origins.last))))
+        .where(F.array_min(F.map_keys("revenues")) < origin)
+        .withColumn("last_revenue", recent[0])
+        .withColumn("recent_revenue", sum(recent) / LOOKBACK_MONTHS)
+        .withColumn("running_mrr", _opening_mrr(origin))
+        .withColumn("mrr_trend", F.col("running_mrr") - _opening_mrr(origin - LOOKBACK_MONTHS))
+        .withColumn("month", F.explode(F.sequence(origin, origin + HORIZON_MONTHS - 1)))
+        .withColumn("revenue_cents", value_in("revenues", F.col("month")))
+        .drop("revenues", "changes")
     )
-    cases = known.select("*", *named(ahead=f"explode(sequence(0, {HORIZON_MONTHS - 1}))"))
-    outcome = named(revenue=dollars(value_in("revenues", "origin + ahead")))
-    return cases.select("*", *outcome).drop("revenues", "changes")
+
+
+def model_inputs() -> Inputs:
+    """What the regression sees of a case; each month ahead has its own weight for each signal."""
+    last, ahead = F.col("last_revenue"), F.col("month") - F.col("origin") + 1
+    signals = {
+        "level": last,
+        "gap_to_mrr": F.col("running_mrr") - last,
+        "gap_to_recent": F.col("recent_revenue") - last,
+        "mrr_trend": F.col("mrr_trend"),
+    }
+    return {
+        f"{name}_month_{step}": F.when(ahead == step, signal).otherwise(0)
+        for step in range(1, HORIZON_MONTHS + 1)
+        for name, signal in signals.items()
+    }
 
 
 def train(cases: DataFrame, origin: int) -> LinearModel:
@@ -94,57 +109,50 @@ def train(cases: DataFrame, origin: int) -> LinearModel:
 
     A case weighs inversely to the creator's size, as the variance of revenue grows with it.
     """
-    size = "greatest(abs(last_revenue), abs(recent_revenue), abs(running_mrr))"
-    known = cases.where(f"origin + ahead < {origin} AND origin >= {origin - TRAINING_ORIGINS}")
-    target = named(label="revenue - last_revenue", weight=f"1 / (10 + {size})")
-    examples = known.select("*", *target)
-    if not examples.selectExpr("min(label) < max(label)").first()[0]:
+    size = F.greatest(F.abs("last_revenue"), F.abs("recent_revenue"), F.abs("running_mrr"))
+    examples = (
+        cases.where((F.col("month") < origin) & (F.col("origin") >= origin - TRAINING_ORIGINS))
+        .withColumn("label", F.col("revenue_cents") / 100 - F.col("last_revenue"))
+        .withColumn("weight", 1 / (10 + size))
+    )
+    (varies,) = examples.select(F.min("label") < F.max("label")).first()
+    if not varies:
         return LinearModel()
     learner = GeneralizedLinearRegression(fitIntercept=False, regParam=1e-3, weightCol="weight")
-    return LinearModel.fit(examples, INPUTS, learner)
+    return LinearModel.fit(examples, model_inputs(), learner)
 
 
 def forecast(cases: DataFrame, origin: int, observed_until: int) -> DataFrame:
     """The forecasts made at one origin, with the actual revenue of the months already observed."""
-    correction = train(cases, origin).score(INPUTS)
-    return cases.where(f"origin = {origin}").select(
-        *named(origin_date=month_date("origin")),
+    last, is_observed = F.col("last_revenue"), F.col("month") < observed_until
+    corrected = last + train(cases, origin).score(model_inputs())
+    return cases.where(F.col("origin") == origin).select(
+        month_date("origin").alias("origin_date"),
         "creator_id",
-        *named(
-            month_start_date=month_date("origin + ahead"),
-            forecast_revenue_usd=f"greatest(last_revenue + {correction}, 0)",
-            actual_revenue_usd=f"if(origin + ahead < {observed_until}, revenue, NULL)",
-            baseline_revenue_usd="last_revenue",
-        ),
+        month_date("month").alias("month_start_date"),
+        F.greatest(corrected, F.lit(0)).alias("forecast_revenue_usd"),
+        F.when(is_observed, dollars("revenue_cents")).alias("actual_revenue_usd"),
+        last.alias("baseline_revenue_usd"),
     )
 
 
 def backtest_errors(forecasts: DataFrame) -> DataFrame:
     """Per observed month, the summed absolute error of the model and of the simple forecast."""
-    model_error = "sum(abs(forecast_revenue_usd - actual_revenue_usd))"
-    baseline_error = "sum(abs(baseline_revenue_usd - actual_revenue_usd))"
-    observed = forecasts.where("actual_revenue_usd IS NOT NULL")
-    return observed.groupBy("origin_date", "month_start_date").agg(
-        *named(
-            creator_count="count(*)",
-            model_error_usd=model_error,
-            baseline_error_usd=baseline_error,
-            error_ratio=ratio(model_error, baseline_error),
+    actual = F.col("actual_revenue_usd")
+    return (
+        forecasts.where(actual.isNotNull())
+        .groupBy("origin_date", "month_start_date")
+        .agg(
+            F.count("*").alias("creator_count"),
+            F.sum(F.abs(F.col("forecast_revenue_usd") - actual)).alias("model_error_usd"),
+            F.sum(F.abs(F.col("baseline_revenue_usd") - actual)).alias("baseline_error_usd"),
         )
+        .withColumn("error_ratio", ratio("model_error_usd", "baseline_error_usd"))
     )
 
 
-def revenue_forecast(
-    spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
-) -> DataFrame:
-    """Forecast the coming quarter and, as a backtest, the last one; store both and the errors."""
-    warehouse = Warehouse.at(spark, output)
-    last_quarter = Months.before(as_of, HORIZON_MONTHS)
-    backtest, now = last_quarter.first, last_quarter.last + 1
-    table = warehouse.table(MARTS, "revenue_forecast", comment="Forecast revenue per creator")
-    with Scratch(spark) as scratch:
-        origins = Months(backtest - TRAINING_ORIGINS, now)
-        cases = scratch.keep(forecast_cases(raw_tables(spark, data_dir), origins))
-        table.replace(union_all(forecast(cases, origin, now) for origin in (backtest, now)))
-    backtest_table(warehouse).replace(backtest_errors(table.read()))
-    return table.read().drop("baseline_revenue_usd")
+def _opening_mrr(month: Column) -> Column:
+    """The dollars of MRR when a month opens: the sum of all earlier `changes`."""
+    earlier = F.map_values(F.map_filter("changes", lambda changed_in, _: changed_in < month))
+    total = F.aggregate(earlier, F.lit(0).cast("bigint"), lambda so_far, change: so_far + change)
+    return F.zeroifnull(total) / 100

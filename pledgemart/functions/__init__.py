@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-They take and return SQL text, so the same definition serves DataFrame code and catalog views. An
-expression also reaches the JVM in one call that way, where `Column` operators make several each.
-"""
+"""Column expressions that several jobs share: money, ratios, dates and business definitions."""

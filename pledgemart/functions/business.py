@@ -1,84 +1,78 @@
-"""The platform's business definitions, each stated once. Text is always compared exactly."""
+"""The platform's business definitions, each stated once. Text is always compared exactly.
+
+Those that the staging views publish as columns are in `models.staging`.
+"""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from decimal import Decimal
 
-from pledgemart.functions.sql import first_match, literal, translate
-
-IS_PAYMENT = "transaction_type = 'pledge_payment'"
-SUCCEEDED = "transaction_status = 'succeeded'"
-FAILED = "transaction_status = 'failed'"
-IS_REVENUE = f"({IS_PAYMENT} AND {SUCCEEDED})"
-IS_ATTEMPT = f"({IS_PAYMENT} AND ({SUCCEEDED} OR {FAILED}))"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-IS_REFUND = "transaction_type = 'refund'"
-IS_CHARGEBACK = "transaction_type = 'chargeback'"
-_WENT_THROUGH = "transaction_status IN ('succeeded', 'refunded')"
-IS_REVERSAL = f"(({IS_REFUND} OR {IS_CHARGEBACK}) AND {_WENT_THROUGH})"
-
-IS_ACTIVE = "pledge_status = 'active'"
-IS_CHURNED = "pledge_status = 'churned'"
-IS_CURRENTLY_ACTIVE = f"({IS_ACTIVE} AND pause_started_at IS NULL)"
+from pledgemart.functions.columns import first_match
 
 # How long after a failed payment a successful one still counts as its recovery.
-RECOVERY_HOURS = 168
+RECOVERY_PERIOD = timedelta(hours=168)
 
 # The platform's share of a payment, by the creator's plan.
 PLAN_FEE_RATES = {"lite": Decimal("0.05"), "pro": Decimal("0.08"), "premium": Decimal("0.12")}
 
-# What an event adds to an engagement score; any other type, `unlike` too, adds as much as a view.
-ENGAGEMENT_WEIGHTS = {"view": 1, "like": 3, "comment": 5, "share": 7}
-
-# The class of content behind each access level of a post.
-ACCESS_TYPES = {"public": "free", "patrons_only": "paywalled", "tier_specific": "premium"}
-
-# Dollar limits: the least lifetime spend of a value tier, the highest price of a price bucket and
-# the least MRR of a creator size band. Each list has one more class for all remaining amounts.
-VALUE_TIER_FLOORS = {"whale": 1000, "high_value": 500, "regular": 100}
-PRICE_BUCKET_CEILINGS = {"micro": 5, "standard": 15, "premium": 30}
+# The least MRR of each creator size band, in dollars; all other creators are emerging.
 SIZE_BAND_FLOORS = {"top_creator": 10_000, "established": 1000}
 
 # The expected monthly churn in percent, by the first month of tenure that it applies to.
 EXPECTED_CHURN_PCT = {1: 25, 2: 12, 4: 6, 13: 3}
 
 
-def live_at(instant: datetime) -> str:
-    """Whether a pledge started before an instant and did not end before it, whatever its status."""
-    moment = literal(instant)
-    return f"(started_at < {moment} AND (ended_at IS NULL OR ended_at >= {moment}))"
+def is_payment() -> Column:
+    """Whether a transaction bills a pledge, as opposed to reversing a payment."""
+    return F.col("transaction_type") == "pledge_payment"
+
 
+def has_succeeded() -> Column:
+    """Whether a transaction of any type went through."""
+    return F.col("transaction_status") == "succeeded"
 
-def engagement_weight(event_type: str = "event_type") -> str:
-    """What an event adds to an engagement score."""
-    return translate(event_type, ENGAGEMENT_WEIGHTS, ENGAGEMENT_WEIGHTS["view"])
 
+def has_failed() -> Column:
+    """Whether a transaction of any type was declined."""
+    return F.col("transaction_status") == "failed"
 
-def access_type(access_level: str) -> str:
-    """The class of content behind an access level."""
-    return translate(access_level, ACCESS_TYPES, "unknown")
 
+def is_revenue() -> Column:
+    """Whether a transaction is a payment that was collected."""
+    return is_payment() & has_succeeded()
 
-def value_tier(spend: str) -> str:
-    """A patron's class by what they have spent."""
-    cases = {f"{spend} >= {floor}": tier for tier, floor in VALUE_TIER_FLOORS.items()}
-    return first_match(cases, "casual")
 
+def is_attempt() -> Column:
+    """Whether a transaction is a payment with an outcome, good or bad."""
+    return is_payment() & (has_succeeded() | has_failed())
 
-def price_bucket(price: str) -> str:
-    """A tier's class by its monthly price."""
-    cases = {f"{price} <= {top}": bucket for bucket, top in PRICE_BUCKET_CEILINGS.items()}
-    return first_match(cases, "whale")
+
+def is_active() -> Column:
+    """Whether a pledge's status today is active; it may still be paused."""
+    return F.col("pledge_status") == "active"
+
+
+def has_churned() -> Column:
+    """Whether a pledge's status today is churned."""
+    return F.col("pledge_status") == "churned"
+
+
+def live_at(instant: datetime) -> Column:
+    """Whether a pledge started before an instant and did not end before it, whatever its status."""
+    return (F.col("started_at") < instant) & (F.isnull("ended_at") | (F.col("ended_at") >= instant))
 
 
-def size_band(mrr: str) -> str:
+def size_band(mrr_cents: Column) -> Column:
     """A creator's class by their monthly recurring revenue."""
-    cases = {f"{mrr} >= {floor}": band for band, floor in SIZE_BAND_FLOORS.items()}
-    return first_match(cases, "emerging")
+    bands = {band: mrr_cents >= 100 * floor for band, floor in SIZE_BAND_FLOORS.items()}
+    return first_match(bands, otherwise="emerging")
 
 
-def expected_churn_pct(tenure_month: str) -> str:
+def expected_churn_pct(tenure_month: Column) -> Column:
     """The expected churn of a month of tenure, counted from 1."""
-    steps = reversed(EXPECTED_CHURN_PCT.items())
-    return first_match({f"{tenure_month} >= {first}": pct for first, pct in steps})
+    latest_first = reversed(EXPECTED_CHURN_PCT.items())
+    return first_match({pct: tenure_month >= first for first, pct in latest_first})

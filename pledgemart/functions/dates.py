@@ -1,46 +1,45 @@
 """Calendar arithmetic in the session's time zone, which the library sets to UTC."""
 
-from pledgemart.functions.sql import literal
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pledgemart.functions.columns import ColumnOrName, as_column
+from pledgemart.functions.ratios import quotient
 from pledgemart.periods import Months
 
 
-def during(time: str, months: Months) -> str:
+def during(time: ColumnOrName, months: Months) -> Column:
     """Whether a time lies in a run of months, in the form that is pushed down to a scan."""
-    return f"({time} >= {literal(months.opening)} AND {time} < {literal(months.close)})"
+    time = as_column(time)
+    return (time >= months.opening) & (time < months.close)
 
 
-def month_start(time: str) -> str:
+def month_start(time: ColumnOrName) -> Column:
     """The first day of a time's month, as a date."""
-    return f"trunc(CAST({time} AS DATE), 'month')"
+    return F.trunc(F.to_date(time), "month")
 
 
-def month_number(time: str) -> str:
+def month_number(time: ColumnOrName) -> Column:
     """A time's month, numbered as `periods.month_number_of` does."""
-    return f"(year({time}) * 12 + month({time}) - 1)"
+    return F.year(time) * 12 + F.month(time) - 1
 
 
-def month_date(number: str) -> str:
+def month_date(number: ColumnOrName) -> Column:
     """The first day of a numbered month."""
-    return f"make_date(CAST(({number}) DIV 12 AS INT), CAST(({number}) % 12 + 1 AS INT), 1)"
-
+    number = as_column(number)
+    return F.make_date(quotient(number, 12).cast("int"), number % 12 + 1, F.lit(1))
 
-def day_number(time: str) -> str:
-    """A time's day, counted from 1970-01-01."""
-    return f"unix_date(CAST({time} AS DATE))"
 
-
-def slot_number(time: str, seconds: int) -> str:
+def slot_number(time: ColumnOrName, length: timedelta) -> Column:
     """Which of the consecutive slots of the given length a time falls in."""
-    micros = f"unix_micros({time})"
-    length = f"{seconds * 1_000_000}L"
-    return f"(({micros} - pmod({micros}, {length})) DIV {length})"
+    micros, slot_micros = F.unix_micros(time), length // timedelta(microseconds=1)
+    return quotient(micros - F.pmod(micros, slot_micros), slot_micros)
 
 
-def whole_days(start: str, end: str) -> str:
+def whole_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Elapsed 24-hour days, cut toward zero; not the number of midnights in between."""
-    return f"timestampdiff(DAY, {start}, {end})"
-
-
-def whole_months(start: str, end: str) -> str:
-    """Elapsed calendar months, time of day included, cut toward zero."""
-    return f"timestampdiff(MONTH, {start}, {end})"
+    return F.timestamp_diff("DAY", start, end)

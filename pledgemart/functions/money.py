@@ -1,27 +1,36 @@
 """Money: stored and reported as decimal dollars, but added up as whole cents.
 
 A sum of decimals is wider than 18 digits, so Spark keeps it as an object and rewrites it for every
-row. A sum of cents is a plain 64-bit integer, just as exact and several times faster.
+row. A sum of cents is a plain 64-bit integer, just as exact and much cheaper.
 """
 
-MONEY = "DECIMAL(20,2)"
+from __future__ import annotations
 
+from decimal import Decimal
 
-def cents(amount: str) -> str:
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from pledgemart.functions.columns import ColumnOrName, as_column
+
+MONEY = "decimal(20,2)"
+
+
+def cents(amount: ColumnOrName) -> Column:
     """A dollar amount as a whole number of cents; exact for decimals of up to 15 digits."""
-    return f"CAST(rint(100 * CAST({amount} AS DOUBLE)) AS BIGINT)"
+    return F.rint(as_column(amount).cast("double") * 100).cast("bigint")
 
 
-def dollars_or_null(amount_cents: str) -> str:
+def dollars_or_null(amount_cents: ColumnOrName) -> Column:
     """A number of cents as the type of all reported money."""
-    return f"CAST(({amount_cents}) * 0.01 AS {MONEY})"
+    return (as_column(amount_cents) * Decimal("0.01")).cast(MONEY)
 
 
-def dollars(amount_cents: str) -> str:
+def dollars(amount_cents: ColumnOrName) -> Column:
     """A number of cents as the type of all reported money, with null as 0."""
-    return dollars_or_null(f"coalesce({amount_cents}, 0)")
+    return dollars_or_null(F.zeroifnull(amount_cents))
 
 
-def total(amount: str, where: str = "true") -> str:
-    """The sum of a dollar column over the rows that meet a condition, 0 if there are none."""
-    return dollars(f"sum(if({where}, {cents(amount)}, NULL))")
+def sum_usd(amount: ColumnOrName) -> Column:
+    """The sum of a dollar column, 0 if it has no values."""
+    return dollars(F.sum(cents(amount)))

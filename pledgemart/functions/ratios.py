@@ -1,40 +1,72 @@
 """Ratios and means. Every ratio is null when its divisor is null or zero.
 
-Rounded ones are worked out in whole numbers, with halves going away from zero: binary floating
-point would put some exact halves on the wrong side.
+Rounded ones take halves away from zero, and never pass through binary floating point, which would
+put some exact halves on the wrong side.
 """
 
+from __future__ import annotations
+
+from collections.abc import Sequence
 from decimal import Decimal
 
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+from pledgemart.functions.columns import ColumnOrName, as_column
+
 
-def ratio(part: str, whole: str) -> str:
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division, cut toward zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def ratio(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """An unrounded quotient."""
-    return f"try_divide(CAST({part} AS DOUBLE), CAST({whole} AS DOUBLE))"
+    return F.try_divide(as_column(part).cast("double"), whole)
 
 
-def percent(part: str, whole: str) -> str:
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """An unrounded percentage."""
-    return ratio(f"100 * CAST({part} AS DOUBLE)", whole)
+    return F.try_divide(as_column(part).cast("double") * 100, whole)
+
 
+def share_pct(value: ColumnOrName, within: Sequence[str] = ()) -> Column:
+    """A row's percentage of all rows' total. One task adds them up, so aggregate them first."""
+    return percent(value, F.sum(value).over(Window.partitionBy(*within)))
 
-def mean(column: str) -> str:
+
+def cumulative_share_pct(value: ColumnOrName, order: ColumnOrName) -> Column:
+    """Like `share_pct`, for a row together with all rows before it."""
+    so_far = F.sum(value).over(Window.orderBy(order))
+    return percent(so_far, F.sum(value).over(Window.partitionBy()))
+
+
+def exact_mean(column: ColumnOrName) -> Column:
     """The unrounded mean of the non-null values, summed exactly and so independent of row order."""
-    return ratio(f"sum({column})", f"count({column})")
+    return ratio(F.sum(column), F.count(column))
+
+
+def if_positive(value: ColumnOrName) -> Column:
+    """The value where it is above zero, else null; for ratios that need a positive divisor."""
+    value = as_column(value)
+    return F.when(value > 0, value)
 
 
-def rounded_ratio(part: str, whole: str, places: int = 2, digits: int = 20) -> str:
-    """The quotient of two integers or decimals, as a decimal with the given digits and places."""
-    halves = f"({2 * 10**places}L * ({part}) DIV nullif({whole}, 0))"
-    # `halves` is cut toward zero; its odd half, if any, carries the result away from zero.
-    units = f"({halves} - {halves} DIV 2)"
-    return f"CAST({units} * {Decimal(10) ** -places:f} AS DECIMAL({digits},{places}))"
+def rounded_ratio(
+    part: ColumnOrName, whole: ColumnOrName, places: int = 2, digits: int = 20
+) -> Column:
+    """The quotient of two 64-bit integers or decimals, as a `decimal(digits, places)`."""
+    # One further place, cut off rather than rounded, is all that the cast needs to round rightly.
+    scale = places + 1
+    cut = quotient(as_column(part) * 10**scale, F.nullifzero(whole))
+    return (cut * Decimal(1).scaleb(-scale)).cast(f"decimal({digits},{places})")
 
 
-def rounded_percent(part: str, whole: str, digits: int = 20) -> str:
+def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A percentage with two decimal places."""
-    return rounded_ratio(f"100L * ({part})", whole, digits=digits)
+    return rounded_ratio(as_column(part) * 100, whole)
 
 
-def rounded_mean(column: str) -> str:
+def rounded_mean(column: ColumnOrName) -> Column:
     """The mean of the non-null values with two places, rounded once; `avg` would round twice."""
-    return rounded_ratio(f"sum({column})", f"count({column})")
+    return rounded_ratio(F.sum(column), F.count(column))

@@ -9,13 +9,20 @@ from __future__ import annotations
 
 from enum import Flag, auto
 
-from pyspark.sql import DataFrame, SparkSession
-
-from pledgemart.functions.business import FAILED, IS_ACTIVE, IS_CHURNED, IS_PAYMENT, SUCCEEDED
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pledgemart.functions.business import (
+    has_churned,
+    has_failed,
+    has_succeeded,
+    is_active,
+    is_payment,
+)
+from pledgemart.functions.columns import aliased, sum_if, sums
 from pledgemart.functions.dates import month_start
 from pledgemart.functions.money import cents, dollars, dollars_or_null
 from pledgemart.functions.ratios import rounded_ratio
-from pledgemart.functions.sql import named, sum_if
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.sources.raw import Tables
@@ -29,19 +36,8 @@ ACTIVITY_TIMES = {
     "engagement_events": "event_at",
 }
 
-AVERAGE_PLEDGE = rounded_ratio("billed_cents", "100 * billings", places=6, digits=16)
-
-# A patron counts in a class if any of their billed pledges to the creator meets its condition.
-_STATUS_CLASSES = {
-    "active_patrons": IS_ACTIVE,
-    "new_patrons": "is_first_pledge",
-    "churned_patrons": IS_CHURNED,
-}
-_TIER_CLASSES = {
-    "tier_1_patrons": "tier_rank = 1",
-    "tier_2_patrons": "tier_rank = 2",
-    "tier_3_plus_patrons": "tier_rank >= 3",
-}
+PATRON_COUNTS = ("total_patrons", "active_patrons", "new_patrons", "churned_patrons")
+TIER_COUNTS = ("tier_1_patrons", "tier_2_patrons", "tier_3_plus_patrons")
 
 
 class Section(Flag):
@@ -55,11 +51,8 @@ class Section(Flag):
     ALL = PLEDGES | TIERS | PAYMENTS | CONTENT | ENGAGEMENT
 
 
-def monthly_activity(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
-    """One row per creator id, known or not, and month with any activity.
-
-    The measures of a section in which the creator had no rows that month are null.
-    """
+def activity_by_section(staged: Tables, sections: Section = Section.ALL) -> list[DataFrame]:
+    """For each section, one row per creator id, known or not, and month with such activity."""
     parts = []
     if Section.PLEDGES in sections:
         tiers = staged["tiers"] if Section.TIERS in sections else None
@@ -70,7 +63,13 @@ def monthly_activity(staged: Tables, sections: Section = Section.ALL) -> DataFra
         parts.append(monthly_content(staged["posts"]))
     if Section.ENGAGEMENT in sections:
         parts.append(monthly_engagement(staged["engagement_events"]))
-    return _add_up(union_all(parts)) if len(parts) > 1 else parts[0]
+    return parts
+
+
+def all_activity(staged: Tables) -> DataFrame:
+    """All sections in one table; a section's measures are null in a month without its activity."""
+    rows = union_all(activity_by_section(staged))
+    return rows.groupBy(*KEY).agg(*sums(*rows.drop(*KEY).columns))
 
 
 def monthly_billings(
@@ -82,30 +81,41 @@ def monthly_billings(
     transaction row of any kind, so a retry doubles it. And a pledge is classed by its status
     today, also in past months; `operators.balances` gives the point-in-time view.
     """
-    classes = dict(_STATUS_CLASSES)
+    classes = {
+        "active_patrons": is_active(),
+        "new_patrons": F.col("is_first_pledge"),
+        "churned_patrons": has_churned(),
+    }
     if tiers is not None:
-        classes |= _TIER_CLASSES
+        rank = F.col("tier_rank")
+        classes |= dict(zip(TIER_COUNTS, (rank == 1, rank == 2, rank >= 3), strict=True))
         pledges = join_lookup(pledges, tiers.select("tier_id", "tier_rank"), ["tier_id"], "left")
 
-    # All classes pass through the shuffles as the bits of one number.
-    bits = " | ".join(f"if({test}, {1 << bit}, 0)" for bit, test in enumerate(classes.values()))
-    member = {name: f"bit_get(classes, {bit})" for bit, name in enumerate(classes)}
-    terms = named(amount=cents("pledge_amount_usd"), classes=bits)
-    pledges = pledges.select("pledge_id", "patron_id", "creator_id", *terms)
+    # A pledge's classes pass through the shuffles as the bits of one number.
+    bits = sum(F.when(test, 1 << bit).otherwise(0) for bit, test in enumerate(classes.values()))
+    in_class = {name: F.bit_get("classes", F.lit(bit)) for bit, name in enumerate(classes)}
+    terms = pledges.withColumns({"amount": cents("pledge_amount_usd"), "classes": bits})
 
-    by_month = named(month_start_date=month_start("transaction_at"))
-    bills = transactions.groupBy("pledge_id", *by_month).agg(*named(rows="count(*)"))
+    bills = transactions.groupBy("pledge_id", _month("transaction_at")).count()
+    billed = F.col("amount") * F.col("count")
     amounts = {
-        "gross_mrr_cents": f"sum(amount * rows * {member['active_patrons']})",
-        "new_mrr_cents": f"sum(amount * rows * {member['new_patrons']})",
-        "churned_mrr_cents": f"sum(amount * rows * {member['churned_patrons']})",
-        "distinct_mrr_cents": f"sum(amount * {member['active_patrons']})",
-        "billed_cents": "sum(amount * rows)",
-        "billings": "sum(rows)",
+        "gross_mrr_cents": F.sum(billed * in_class["active_patrons"]),
+        "new_mrr_cents": F.sum(billed * in_class["new_patrons"]),
+        "churned_mrr_cents": F.sum(billed * in_class["churned_patrons"]),
+        "distinct_mrr_cents": F.sum(F.col("amount") * in_class["active_patrons"]),
+        "billed_cents": F.sum(billed),
+        "billings": F.sum("count"),
     }
-    patrons = bills.join(pledges, "pledge_id").groupBy(*KEY, "patron_id")
-    patrons = patrons.agg(*named(classes="bit_or(classes)", **amounts))
-    return _add_up(patrons.select(*KEY, *named(total_patrons="1", **member), *amounts))
+    patrons = (
+        bills.join(terms, "pledge_id")
+        .groupBy(*KEY, "patron_id")
+        .agg(F.bit_or("classes").alias("classes"), *aliased(amounts))
+    )
+    return patrons.groupBy(*KEY).agg(
+        F.count("*").alias("total_patrons"),
+        *(F.sum(flag).alias(name) for name, flag in in_class.items()),
+        *sums(*amounts),
+    )
 
 
 def monthly_payments(transactions: DataFrame) -> DataFrame:
@@ -113,84 +123,89 @@ def monthly_payments(transactions: DataFrame) -> DataFrame:
 
     Refunds and chargebacks are not pledge payments, and subtract nothing.
     """
-    by_month = named(month_start_date=month_start("transaction_at"))
-    measures = named(
-        gross_revenue_cents=sum_if(SUCCEEDED, cents("gross_amount_usd")),
-        platform_fees_cents=sum_if(SUCCEEDED, cents("platform_fee_usd")),
-        processing_fees_cents=sum_if(SUCCEEDED, cents("processing_fee_usd")),
-        net_creator_earnings_cents=sum_if(SUCCEEDED, cents("net_amount_usd")),
-        successful_transactions=f"count_if({SUCCEEDED})",
-        failed_transactions=f"count_if({FAILED})",
-        declined_amount_cents=sum_if(FAILED, cents("gross_amount_usd")),
+    succeeded, failed, gross = has_succeeded(), has_failed(), cents("gross_amount_usd")
+    payments = transactions.where(is_payment())
+    return payments.groupBy("creator_id", _month("transaction_at")).agg(
+        sum_if(succeeded, gross).alias("gross_revenue_cents"),
+        sum_if(succeeded, cents("platform_fee_usd")).alias("platform_fees_cents"),
+        sum_if(succeeded, cents("processing_fee_usd")).alias("processing_fees_cents"),
+        sum_if(succeeded, cents("net_amount_usd")).alias("net_creator_earnings_cents"),
+        F.count_if(succeeded).alias("successful_transactions"),
+        F.count_if(failed).alias("failed_transactions"),
+        sum_if(failed, gross).alias("declined_amount_cents"),
     )
-    return transactions.where(IS_PAYMENT).groupBy("creator_id", *by_month).agg(*measures)
 
 
 def monthly_content(posts: DataFrame) -> DataFrame:
     """Distinct posts by their month of publication; drafts count nowhere."""
-    by_month = named(month_start_date=month_start("published_at"))
-    measures = named(
-        posts_published="1",
-        paywalled_posts="max(int(content_access_type = 'paywalled'))",
-        free_posts="max(int(content_access_type = 'free'))",
+    access = F.col("content_access_type")
+    published = posts.where(F.isnotnull("published_at"))
+    distinct = published.groupBy("creator_id", _month("published_at"), "post_id").agg(
+        F.bool_or(access == "paywalled").alias("is_paywalled"),
+        F.bool_or(access == "free").alias("is_free"),
+    )
+    return distinct.groupBy(*KEY).agg(
+        F.count("*").alias("posts_published"),
+        F.count_if("is_paywalled").alias("paywalled_posts"),
+        F.count_if("is_free").alias("free_posts"),
     )
-    published = posts.where("published_at IS NOT NULL").groupBy("creator_id", *by_month, "post_id")
-    return _add_up(published.agg(*measures).drop("post_id"))
 
 
 def monthly_engagement(events: DataFrame) -> DataFrame:
     """Events by type, their score and the distinct patrons behind them, members or not."""
-    by_month = named(month_start_date=month_start("event_at"))
-    measures = named(
-        engaged_patrons="1",
-        total_views="count_if(event_type = 'view')",
-        total_likes="count_if(event_type = 'like')",
-        total_comments="count_if(event_type = 'comment')",
-        total_engagement_score="sum(engagement_weight)",
-    )
-    patrons = events.groupBy("creator_id", *by_month, "patron_id")
-    return _add_up(patrons.agg(*measures).drop("patron_id"))
+    event_type = F.col("event_type")
+    totals = {
+        "total_views": F.count_if(event_type == "view"),
+        "total_likes": F.count_if(event_type == "like"),
+        "total_comments": F.count_if(event_type == "comment"),
+        "total_engagement_score": F.sum("engagement_weight"),
+    }
+    patrons = events.groupBy("creator_id", _month("event_at"), "patron_id").agg(*aliased(totals))
+    return patrons.groupBy(*KEY).agg(F.count("*").alias("engaged_patrons"), *sums(*totals))
 
 
-def with_previous(activity: DataFrame) -> DataFrame:
+def with_previous(billings: DataFrame) -> DataFrame:
     """Add `prev_mrr_cents` and `prev_patrons` from the creator's last billed month before this one.
 
     That need not be the calendar month before. A month without billings is compared with nothing.
     """
-    by_month = "OVER (PARTITION BY creator_id ORDER BY month_start_date)"
+    by_month = Window.partitionBy("creator_id").orderBy("month_start_date")
+    earlier = by_month.rowsBetween(Window.unboundedPreceding, -1)
 
-    def previous(measure: str) -> str:
-        return f"if({measure} IS NULL, NULL, lag({measure}) IGNORE NULLS {by_month})"
+    def previous(measure: str) -> Column:
+        return F.when(F.isnotnull(measure), F.last(measure, ignorenulls=True).over(earlier))
 
-    return activity.select(
-        "*",
-        *named(prev_mrr_cents=previous("gross_mrr_cents"), prev_patrons=previous("active_patrons")),
+    return billings.withColumns(
+        {"prev_mrr_cents": previous("gross_mrr_cents"), "prev_patrons": previous("active_patrons")}
     )
 
 
+def average_pledge() -> Column:
+    """The mean pledge amount in dollars over the transactions of `monthly_billings`."""
+    return rounded_ratio("billed_cents", F.col("billings") * 100, places=6, digits=16)
+
+
 def monthly_pledge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patrons and MRR per creator and billed month, with the values of the billed month before.
 
-    `distinct_mrr_usd` counts each pledge once, and so shows how far retries inflate gross MRR.
+    Unlike the mart, this also covers creator ids that have no account. `distinct_mrr_usd` counts
+    each active pledge once, and so shows how far retries and refunds inflate gross MRR.
     """
-    activity = monthly_activity(staged_tables(spark, data_dir), Section.PLEDGES | Section.TIERS)
-    return with_previous(activity).select(
+    staged = staged_tables(spark, data_dir)
+    billings = monthly_billings(staged["pledges"], staged["payment_transactions"], staged["tiers"])
+    return with_previous(billings).select(
         *KEY,
-        "total_patrons",
-        *_STATUS_CLASSES,
-        *_TIER_CLASSES,
-        *named(
-            gross_mrr_usd=dollars("gross_mrr_cents"),
-            new_mrr_usd=dollars("new_mrr_cents"),
-            churned_mrr_usd=dollars("churned_mrr_cents"),
-            distinct_mrr_usd=dollars("distinct_mrr_cents"),
-            avg_pledge_amount_usd=AVERAGE_PLEDGE,
-            prev_mrr=dollars_or_null("prev_mrr_cents"),
-        ),
+        *PATRON_COUNTS,
+        *TIER_COUNTS,
+        dollars("gross_mrr_cents").alias("gross_mrr_usd"),
+        dollars("new_mrr_cents").alias("new_mrr_usd"),
+        dollars("churned_mrr_cents").alias("churned_mrr_usd"),
+        dollars("distinct_mrr_cents").alias("distinct_mrr_usd"),
+        average_pledge().alias("avg_pledge_amount_usd"),
+        dollars_or_null("prev_mrr_cents").alias("prev_mrr"),
         "prev_patrons",
     )
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    sums = {name: f"sum({name})" for name in rows.columns if name not in KEY}
-    return rows.groupBy(*KEY).agg(*named(**sums))
+def _month(time: str) -> Column:
+    return month_start(time).alias("month_start_date")

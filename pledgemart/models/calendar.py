@@ -5,9 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.sql import literal, named
 
 TIME_SPINE = "time_spine"
 DIM_DATE = "dim_date"
@@ -19,27 +19,26 @@ LAST_DAY = date(2030, 12, 31)
 def time_spine(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One `date_day` per day, both ends included."""
     offsets = spark.range((last - first).days + 1, numPartitions=1)
-    return offsets.select(*named(date_day=f"date_add({literal(first)}, CAST(id AS INT))"))
+    return offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_day"))
 
 
 def dim_date(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """The days of the spine with their attributes. Weeks are ISO weeks; Sunday is day 1."""
+    day = F.col("date_day")
     return time_spine(spark, first, last).select(
-        *named(
-            date_key="year(date_day) * 10000 + month(date_day) * 100 + day(date_day)",
-            full_date="date_day",
-            year="year(date_day)",
-            quarter="quarter(date_day)",
-            month="month(date_day)",
-            month_name="date_format(date_day, 'MMMM')",
-            week_of_year="weekofyear(date_day)",
-            day_of_month="day(date_day)",
-            day_of_week="dayofweek(date_day)",
-            day_name="date_format(date_day, 'EEEE')",
-            is_weekend="weekday(date_day) >= 5",
-            is_month_start=f"date_day = {month_start('date_day')}",
-            is_month_end="date_day = last_day(date_day)",
-            month_start_date=month_start("date_day"),
-            month_end_date="last_day(date_day)",
-        )
+        (F.year(day) * 10000 + F.month(day) * 100 + F.day(day)).alias("date_key"),
+        day.alias("full_date"),
+        F.year(day).alias("year"),
+        F.quarter(day).alias("quarter"),
+        F.month(day).alias("month"),
+        F.date_format(day, "MMMM").alias("month_name"),
+        F.weekofyear(day).alias("week_of_year"),
+        F.day(day).alias("day_of_month"),
+        F.dayofweek(day).alias("day_of_week"),
+        F.date_format(day, "EEEE").alias("day_name"),
+        (F.weekday(day) >= 5).alias("is_weekend"),
+        (day == month_start(day)).alias("is_month_start"),
+        (day == F.last_day(day)).alias("is_month_end"),
+        month_start(day).alias("month_start_date"),
+        F.last_day(day).alias("month_end_date"),
     )

@@ -1,16 +1,32 @@
-"""The mart: the performance of each creator in each month."""
+"""The mart: the performance of each creator in each month.
+
+Its months are those in which anyone has a transaction. A creator has a row for each of them from
+the month of their first pledge on, with or without activity. `models.activity` says how the
+measures are counted, and `models.mart_columns` describes every column.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgemart.functions.dates import during, month_number, month_start
-from pledgemart.functions.sql import literal, named
-from pledgemart.models.activity import ACTIVITY_TIMES, KEY, Section, monthly_activity, with_previous
-from pledgemart.models.mart_columns import COMPARISONS, MART_COLUMNS
+from pledgemart.functions.money import dollars
+from pledgemart.functions.ratios import if_positive, rounded_percent
+from pledgemart.models.activity import (
+    ACTIVITY_TIMES,
+    KEY,
+    PATRON_COUNTS,
+    TIER_COUNTS,
+    Section,
+    activity_by_section,
+    average_pledge,
+    with_previous,
+)
+from pledgemart.models.mart_columns import MART_COLUMNS
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.spine import with_each_month
 from pledgemart.periods import Months
@@ -19,45 +35,33 @@ from pledgemart.sources.stored import ByMonth, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
 MART = "creator_monthly_performance"
-BY_MART_MONTH = ByMonth("month_start_date", "month_start_date")
-
-# A creator's rows begin with the month of the first pledge; without a recorded one there are none.
-HAS_BEGUN = f"month_start_date >= {month_start('first_pledge_received_at')}"
-
+BY_MART_MONTH = ByMonth("month_start_date", column="month_start_date")
 
-def build_mart(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
-    """The mart with the columns that the given sections allow.
-
-    Its months are those in which anyone has a transaction.
-    """
-    times = staged["payment_transactions"].select("transaction_at")
-    cells = creator_months(staged["creators"], times)
-    return mart_rows(cells, monthly_activity(staged, sections), sections)
-
-
-def creator_months(creators: DataFrame, times: DataFrame) -> DataFrame:
-    """Staged creators, repeated for each month of `times` in which they have a mart row."""
-    return with_each_month(creators, times, "month_start_date").where(HAS_BEGUN)
+# How the catalog classes the mart.
+MART_PROPERTIES = {"team": "data-platform", "tier": "gold", "domain": "creator_success"}
 
+# The columns that compare a month with the billed month before it.
+_COMPARISONS = [
+    "net_patron_change",
+    "patron_churn_rate_pct",
+    "mrr_change_usd",
+    "mrr_growth_rate_pct",
+]
 
-def mart_rows(cells: DataFrame, activity: DataFrame, sections: Section = Section.ALL) -> DataFrame:
-    """The mart's rows for some `creator_months`, given all of those creators' monthly activity.
 
-    `updated_at` is the time of this call, the same in all rows however often they are computed.
-    """
-    if Section.PLEDGES in sections:
-        activity = with_previous(activity)
-    columns = [column for column in MART_COLUMNS if column.needs in sections]
-    expressions = {column.field.name: column.expression for column in columns}
-    rows = cells.join(activity, KEY, "left")
-    rows = rows.select(*named(**expressions | {"updated_at": literal(datetime.now(UTC))}))
-    return rows.to(T.StructType([column.field for column in columns]))
+def creator_monthly_performance(
+    spark: SparkSession, data_dir: str, output: Output = None
+) -> DataFrame:
+    """Rebuild the mart from the raw tables, replace the stored one and return its rows."""
+    table = mart_table(Warehouse.at(spark, output))
+    table.replace(build_mart(staged_tables(spark, data_dir)))
+    return table.read()
 
 
 def mart_table(warehouse: Warehouse) -> StoredTable:
     """The stored mart, partitioned by month."""
     comment = "Patrons, revenue, payment health, content and engagement per creator and month"
-    return warehouse.table(MARTS, MART, BY_MART_MONTH, comment)
+    return warehouse.table(MARTS, MART, BY_MART_MONTH, comment, MART_PROPERTIES)
 
 
 def load_mart(spark: SparkSession, data_dir: str, sections: Section = Section.ALL) -> DataFrame:
@@ -76,24 +80,114 @@ def load_latest_month(spark: SparkSession, data_dir: str, sections: Section) ->
     """
     stored = mart_table(Warehouse(spark, data_dir))
     if stored.exists():
-        return stored.read(stored.months()[-1:]).drop(*COMPARISONS)
+        return stored.read(stored.months()[-1:]).drop(*_COMPARISONS)
 
     staged = staged_tables(spark, data_dir)
-    newest = staged["payment_transactions"].selectExpr(month_number("max(transaction_at)"))
-    (latest,) = newest.first()
+    (latest,) = staged["payment_transactions"].select(month_number(F.max("transaction_at"))).first()
 
     def narrowed(name: str) -> DataFrame:
         if name not in ACTIVITY_TIMES or latest is None:
             return staged[name]
         return staged[name].where(during(ACTIVITY_TIMES[name], Months(latest, latest)))
 
-    return build_mart(LazyTables(narrowed), sections).drop(*COMPARISONS)
+    return build_mart(LazyTables(narrowed), sections).drop(*_COMPARISONS)
 
 
-def creator_monthly_performance(
-    spark: SparkSession, data_dir: str, output: Output = None
+def build_mart(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
+    """The mart over staged tables, with the columns that the given sections allow."""
+    times = staged["payment_transactions"].select("transaction_at")
+    cells = creator_months(staged["creators"], times)
+    return mart_rows(cells, activity_by_section(staged, sections), sections)
+
+
+def creator_months(creators: DataFrame, times: DataFrame) -> DataFrame:
+    """Staged creators, repeated for each month of `times` in which they have a mart row."""
+    return with_each_month(creators, times, "month_start_date").where(has_begun())
+
+
+def has_begun() -> Column:
+    """Whether a creator's first pledge came in or before a month; null if none is recorded."""
+    return F.col("month_start_date") >= month_start("first_pledge_received_at")
+
+
+def mart_rows(
+    cells: DataFrame, activity: Iterable[DataFrame], sections: Section = Section.ALL
 ) -> DataFrame:
-    """Rebuild the mart from the raw tables, replace the stored one and return its rows."""
-    table = mart_table(Warehouse.at(spark, output))
-    table.replace(build_mart(staged_tables(spark, data_dir)))
-    return table.read()
+    """The mart's rows for some `creator_months`, given those creators' activity in all months.
+
+    `updated_at` is the time of this call, the same in all rows however often they are computed.
+    """
+    for part in activity:
+        compared = with_previous(part) if "gross_mrr_cents" in part.columns else part
+        cells = cells.join(compared, KEY, "left")
+    values = {
+        "creator_month_key": F.md5(F.concat_ws("-", *KEY)),
+        **{name: F.col(name) for name in (*KEY, "creator_name", "plan_type")},
+        "creator_category": F.col("category"),
+        "creator_country": F.col("country_code"),
+        **_measures(sections),
+        "updated_at": F.lit(datetime.now(UTC)),
+    }
+    columns = [
+        values[name].alias(name, metadata=metadata)
+        for name, metadata in MART_COLUMNS.items()
+        if name in values
+    ]
+    return cells.select(*columns)
+
+
+def payment_measures() -> dict[str, Column]:
+    """The mart's revenue and payment health columns, from those of `monthly_payments`."""
+    failed = F.col("failed_transactions")
+    decline_rate = rounded_percent(failed, F.col("successful_transactions") + failed)
+    return {
+        **_amounts("gross_revenue", "platform_fees", "processing_fees", "net_creator_earnings"),
+        **_counts("successful_transactions", "failed_transactions"),
+        **_amounts("declined_amount"),
+        "decline_rate_pct": F.zeroifnull(decline_rate),
+    }
+
+
+def _billing_measures() -> dict[str, Column]:
+    patron_change = F.col("active_patrons") - F.zeroifnull("prev_patrons")
+    mrr_change = F.col("gross_mrr_cents") - F.zeroifnull("prev_mrr_cents")
+    return {
+        **_counts(*PATRON_COUNTS),
+        "net_patron_change": F.zeroifnull(patron_change),
+        "patron_churn_rate_pct": F.zeroifnull(rounded_percent("churned_patrons", "prev_patrons")),
+        **_amounts("gross_mrr", "new_mrr", "churned_mrr"),
+        "mrr_change_usd": dollars(mrr_change),
+        "mrr_growth_rate_pct": rounded_percent(mrr_change, if_positive("prev_mrr_cents")),
+        "avg_pledge_amount_usd": F.zeroifnull(average_pledge()),
+    }
+
+
+def _measures(sections: Section) -> dict[str, Column]:
+    """Absent counts and amounts are 0, as are undefined churn and decline; other rates are null."""
+    measures = {}
+    if Section.PLEDGES in sections:
+        measures |= _billing_measures()
+    if Section.PAYMENTS in sections:
+        measures |= payment_measures()
+    if Section.CONTENT in sections:
+        measures |= _counts("posts_published", "paywalled_posts", "free_posts")
+    if Section.ENGAGEMENT in sections:
+        measures |= _counts("total_views", "total_likes", "total_comments")
+        measures |= _counts("engaged_patrons", "total_engagement_score")
+    if (Section.PLEDGES | Section.TIERS) in sections:
+        measures |= _counts(*TIER_COUNTS)
+    if (Section.PLEDGES | Section.PAYMENTS) in sections:
+        collected = rounded_percent("gross_revenue_cents", if_positive("gross_mrr_cents"))
+        measures["collection_rate_pct"] = collected
+    if (Section.PLEDGES | Section.ENGAGEMENT) in sections:
+        engaged = rounded_percent("engaged_patrons", "active_patrons")
+        measures["patron_engagement_rate_pct"] = engaged
+    return measures
+
+
+def _counts(*names: str) -> dict[str, Column]:
+    return {name: F.zeroifnull(name) for name in names}
+
+
+def _amounts(*names: str) -> dict[str, Column]:
+    return {f"{name}_usd": dollars(f"{name}_cents") for name in names}

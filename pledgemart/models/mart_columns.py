@@ -1,4 +1,4 @@
-"""The mart's columns: how each is computed, and the metadata that is stored with it.
+"""The mart's columns, in order, with the metadata that is stored with each.
 
 Roll-ups, KPI views and alerts read that metadata from whichever mart they are given, so a change
 of aggregation or threshold here needs no change there.
@@ -6,30 +6,11 @@ of aggregation or threshold here needs no change there.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from pledgemart.functions.money import dollars
-from pledgemart.functions.ratios import rounded_percent
-from pledgemart.models.activity import AVERAGE_PLEDGE, Section
-
-_NO_SECTION = Section(0)
-_PLEDGES, _PAYMENTS = Section.PLEDGES, Section.PAYMENTS
-_CONTENT, _ENGAGEMENT = Section.CONTENT, Section.ENGAGEMENT
-_TIERS = Section.PLEDGES | Section.TIERS
-_TWO_PLACES = T.DecimalType(20, 2)
-
-
-@dataclass(frozen=True)
-class MartColumn:
-    """A column with its expression over creator and activity, and the sections that it needs."""
-
-    field: T.StructField
-    expression: str
-    needs: Section = _NO_SECTION
+Metadata = dict[str, Any]
 
 
 def declared(mart: DataFrame, key: str) -> dict[str, Any]:
@@ -37,153 +18,64 @@ def declared(mart: DataFrame, key: str) -> dict[str, Any]:
     return {field.name: field.metadata[key] for field in mart.schema if key in field.metadata}
 
 
-def _label(
-    name: str, role: str, comment: str, source: str = "", type_: T.DataType | None = None
-) -> MartColumn:
-    metadata = {"comment": comment, "role": role}
-    field = T.StructField(name, type_ or T.StringType(), metadata=metadata)
-    return MartColumn(field, source or name)
-
-
-def _measure(
-    name: str, type_: T.DataType, needs: Section, expression: str, **metadata: Any
-) -> MartColumn:
-    field = T.StructField(name, type_, metadata={"role": "measure", **metadata})
-    return MartColumn(field, expression, needs)
-
-
-def _count(
-    name: str, needs: Section, unit: str, comment: str, value: str = "", **more: Any
-) -> MartColumn:
-    metadata = {"comment": comment, "unit": unit, "aggregation": "sum", **more}
-    return _measure(name, T.LongType(), needs, f"coalesce({value or name}, 0)", **metadata)
-
-
-def _amount(name: str, needs: Section, comment: str, value: str = "", **more: Any) -> MartColumn:
-    metadata = {"comment": comment, "unit": "usd", "aggregation": "sum", **more}
-    in_cents = value or name.replace("_usd", "_cents")
-    return _measure(name, _TWO_PLACES, needs, dollars(in_cents), **metadata)
+def _label(role: str, comment: str) -> Metadata:
+    return {"role": role, "comment": comment}
 
 
-def _rate(name: str, needs: Section, comment: str, value: str, **more: Any) -> MartColumn:
-    metadata = {"comment": comment, "unit": "percent", "aggregation": "average", **more}
-    return _measure(name, _TWO_PLACES, needs, value, **metadata)
+def _summed(unit: str, comment: str, **more: Any) -> Metadata:
+    return {**_label("measure", comment), "unit": unit, "aggregation": "sum", **more}
 
 
-def _of_positive(part: str, whole: str, otherwise: str = "NULL") -> str:
-    return f"if({whole} > 0, {rounded_percent(part, whole)}, {otherwise})"
+def _averaged(unit: str, comment: str, **more: Any) -> Metadata:
+    return {**_label("measure", comment), "unit": unit, "aggregation": "average", **more}
 
 
-# Churn and decline rates fall back to 0 where they are undefined; the other rates stay null.
-MART_COLUMNS = (
-    _label(
-        "creator_month_key",
-        "primary_key",
-        "Hash of creator and month, the same in every build",
-        "md5(concat_ws('-', creator_id, CAST(month_start_date AS STRING)))",
+MART_COLUMNS = {
+    "creator_month_key": _label("primary_key", "Hash of creator and month, alike in every build"),
+    "creator_id": _label("foreign_key", "The creator"),
+    "month_start_date": _label("date", "First day of the month"),
+    "creator_name": _label("dimension", "Public name; not unique"),
+    "creator_category": _label("dimension", "Main kind of content"),
+    "plan_type": _label("dimension", "Plan that sets the platform fee"),
+    "creator_country": _label("dimension", "Two-letter country"),
+    "total_patrons": _summed("patrons", "Patrons billed this month"),
+    "active_patrons": _summed("patrons", "Billed on a pledge that is now active", kpi=True),
+    "new_patrons": _summed("patrons", "Billed on a first pledge"),
+    "churned_patrons": _summed("patrons", "Billed on a pledge that has since churned"),
+    "net_patron_change": _summed("patrons", "Active patrons less those of the billed month before"),
+    "patron_churn_rate_pct": _averaged(
+        "percent", "Churned over the billed month before's active patrons", kpi=True, alert_above=10
     ),
-    _label("creator_id", "foreign_key", "The creator"),
-    _label("month_start_date", "date", "First day of the month", type_=T.DateType()),
-    _label("creator_name", "dimension", "Public name; not unique"),
-    _label("creator_category", "dimension", "Main kind of content", "category"),
-    _label("plan_type", "dimension", "Plan that sets the platform fee"),
-    _label("creator_country", "dimension", "Two-letter country", "country_code"),
-    _count("total_patrons", _PLEDGES, "patrons", "Patrons billed this month"),
-    _count("active_patrons", _PLEDGES, "patrons", "Billed on a pledge now active", kpi=True),
-    _count("new_patrons", _PLEDGES, "patrons", "Billed on a first pledge"),
-    _count("churned_patrons", _PLEDGES, "patrons", "Billed on a pledge now churned"),
-    _count(
-        "net_patron_change",
-        _PLEDGES,
-        "patrons",
-        "Active patrons less those of the billed month before",
-        "active_patrons - coalesce(prev_patrons, 0)",
+    "gross_mrr_usd": _summed("usd", "Active pledges' amounts, once per transaction", kpi=True),
+    "new_mrr_usd": _summed("usd", "First pledges' amounts, once per transaction"),
+    "churned_mrr_usd": _summed("usd", "Churned pledges' amounts, once per transaction"),
+    "mrr_change_usd": _summed("usd", "Gross MRR less that of the billed month before"),
+    "mrr_growth_rate_pct": _averaged("percent", "MRR change over the billed month before's MRR"),
+    "gross_revenue_usd": _summed("usd", "Collected by successful payments", kpi=True),
+    "platform_fees_usd": _summed("usd", "The platform's share of the revenue"),
+    "processing_fees_usd": _summed("usd", "The processors' share of the revenue"),
+    "net_creator_earnings_usd": _summed("usd", "The creator's share of the revenue", kpi=True),
+    "collection_rate_pct": _averaged(
+        "percent", "Revenue over gross MRR; null in a month without payments", alert_below=90
     ),
-    _rate(
-        "patron_churn_rate_pct",
-        _PLEDGES,
-        "Churned patrons over the active ones of the billed month before",
-        _of_positive("churned_patrons", "prev_patrons", otherwise="0"),
-        kpi=True,
-        alert_above=10,
+    "successful_transactions": _summed("transactions", "Payments that succeeded"),
+    "failed_transactions": _summed("transactions", "Payments that failed"),
+    "declined_amount_usd": _summed("usd", "Amount of the failed payments"),
+    "decline_rate_pct": _averaged("percent", "Failed over failed and successful", alert_above=15),
+    "tier_1_patrons": _summed("patrons", "Billed in the lowest tier"),
+    "tier_2_patrons": _summed("patrons", "Billed in the second tier"),
+    "tier_3_plus_patrons": _summed("patrons", "Billed in a higher tier"),
+    "avg_pledge_amount_usd": _averaged("usd", "Mean pledge amount, weighted by transactions"),
+    "posts_published": _summed("posts", "Posts of any access level"),
+    "paywalled_posts": _summed("posts", "Posts for all patrons"),
+    "free_posts": _summed("posts", "Public posts"),
+    "total_views": _summed("views", "View events"),
+    "total_likes": _summed("likes", "Like events"),
+    "total_comments": _summed("comments", "Comment events"),
+    "engaged_patrons": _summed("patrons", "Patrons with any event, members or not"),
+    "total_engagement_score": _summed("points", "Events weighted by their type"),
+    "patron_engagement_rate_pct": _averaged(
+        "percent", "Engaged over active patrons; may pass 100, and is null without events", kpi=True
     ),
-    _amount("gross_mrr_usd", _PLEDGES, "Active pledges' amounts, once per transaction", kpi=True),
-    _amount("new_mrr_usd", _PLEDGES, "First pledges' amounts, once per transaction"),
-    _amount("churned_mrr_usd", _PLEDGES, "Churned pledges' amounts, once per transaction"),
-    _amount(
-        "mrr_change_usd",
-        _PLEDGES,
-        "Gross MRR less that of the billed month before",
-        "gross_mrr_cents - coalesce(prev_mrr_cents, 0)",
-    ),
-    _rate(
-        "mrr_growth_rate_pct",
-        _PLEDGES,
-        "Change of gross MRR over that of the billed month before",
-        _of_positive("gross_mrr_cents - prev_mrr_cents", "prev_mrr_cents"),
-    ),
-    _amount("gross_revenue_usd", _PAYMENTS, "Collected by successful payments", kpi=True),
-    _amount("platform_fees_usd", _PAYMENTS, "The platform's share of the revenue"),
-    _amount("processing_fees_usd", _PAYMENTS, "The processors' share of the revenue"),
-    _amount("net_creator_earnings_usd", _PAYMENTS, "The creator's share of the revenue", kpi=True),
-    _rate(
-        "collection_rate_pct",
-        _PLEDGES | _PAYMENTS,
-        "Revenue over gross MRR; null in a month without payments",
-        _of_positive("gross_revenue_cents", "gross_mrr_cents"),
-        alert_below=90,
-    ),
-    _count("successful_transactions", _PAYMENTS, "transactions", "Payments that succeeded"),
-    _count("failed_transactions", _PAYMENTS, "transactions", "Payments that failed"),
-    _amount("declined_amount_usd", _PAYMENTS, "Amount of the failed payments"),
-    _rate(
-        "decline_rate_pct",
-        _PAYMENTS,
-        "Failed payments over failed and successful ones",
-        _of_positive(
-            "failed_transactions", "successful_transactions + failed_transactions", otherwise="0"
-        ),
-        alert_above=15,
-    ),
-    _count("tier_1_patrons", _TIERS, "patrons", "Billed in the lowest tier"),
-    _count("tier_2_patrons", _TIERS, "patrons", "Billed in the second tier"),
-    _count("tier_3_plus_patrons", _TIERS, "patrons", "Billed in a higher tier"),
-    _measure(
-        "avg_pledge_amount_usd",
-        T.DecimalType(16, 6),
-        _PLEDGES,
-        f"coalesce({AVERAGE_PLEDGE}, 0)",
-        comment="Mean pledge amount, weighted by transactions",
-        unit="usd",
-        aggregation="average",
-    ),
-    _count("posts_published", _CONTENT, "posts", "Posts of any access level"),
-    _count("paywalled_posts", _CONTENT, "posts", "Posts for all patrons"),
-    _count("free_posts", _CONTENT, "posts", "Public posts"),
-    _count("total_views", _ENGAGEMENT, "views", "View events"),
-    _count("total_likes", _ENGAGEMENT, "likes", "Like events"),
-    _count("total_comments", _ENGAGEMENT, "comments", "Comment events"),
-    _count("engaged_patrons", _ENGAGEMENT, "patrons", "Patrons with any event, members or not"),
-    _count("total_engagement_score", _ENGAGEMENT, "points", "Events weighted by their type"),
-    _rate(
-        "patron_engagement_rate_pct",
-        _PLEDGES | _ENGAGEMENT,
-        "Engaged over active patrons; may pass 100, and is null in a month without events",
-        _of_positive("engaged_patrons", "active_patrons"),
-        kpi=True,
-    ),
-    _label("updated_at", "timestamp", "When the row was built", type_=T.TimestampType()),
-)
-
-# The columns that compare a month with the billed month before it.
-COMPARISONS = (
-    "net_patron_change",
-    "patron_churn_rate_pct",
-    "mrr_change_usd",
-    "mrr_growth_rate_pct",
-)
-
-
-def measures_of(section: Section) -> dict[str, str]:
-    """The expressions of the measures that come from exactly one section's activity, by name."""
-    return {col.field.name: col.expression for col in MART_COLUMNS if col.needs == section}
+    "updated_at": _label("timestamp", "When the row was built"),
+}

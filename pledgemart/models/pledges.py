@@ -8,8 +8,8 @@ a late or repeated delivery gives the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import named
 from pledgemart.operators.history import versions
 from pledgemart.operators.ranking import latest_per_key
 from pledgemart.sources.schemas import PLEDGES
@@ -20,13 +20,16 @@ TERMS = ["tier_id", "pledge_amount_usd", "pledge_status"]
 
 def exported_states(pledges: DataFrame) -> DataFrame:
     """Exported pledges as states that are older than any update."""
-    undated = ["CAST(NULL AS TIMESTAMP) AS changed_at", "CAST(NULL AS BIGINT) AS update_id"]
-    return pledges.selectExpr(*PLEDGES.columns, *undated)
+    return pledges.select(
+        *PLEDGES.columns,
+        F.lit(None).cast("timestamp").alias("changed_at"),
+        F.lit(None).cast("bigint").alias("update_id"),
+    )
 
 
 def updated_states(updates: DataFrame) -> DataFrame:
     """Updates as states, with the columns of `exported_states`."""
-    return updates.selectExpr(*PLEDGES.columns, *NEWNESS)
+    return updates.select(*PLEDGES.columns, *NEWNESS)
 
 
 def current_states(states: DataFrame) -> DataFrame:
@@ -36,9 +39,15 @@ def current_states(states: DataFrame) -> DataFrame:
 
 def first_versions(pledges: DataFrame) -> DataFrame:
     """The `term_history` of pledges that have no updates yet."""
-    unknown = "CAST(NULL AS TIMESTAMP)"
-    period = named(valid_from=unknown, valid_to=unknown, is_current="true")
-    return pledges.select("pledge_id", *named(version="1"), *TERMS, *period)
+    unknown = F.lit(None).cast("timestamp")
+    return pledges.select(
+        "pledge_id",
+        F.lit(1).alias("version"),
+        *TERMS,
+        unknown.alias("valid_from"),
+        unknown.alias("valid_to"),
+        F.lit(True).alias("is_current"),
+    )
 
 
 def term_history(states: DataFrame) -> DataFrame:

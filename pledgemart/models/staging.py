@@ -2,6 +2,8 @@
 
 Staging repairs nulls in columns that have a declared default and adds derived columns. It never
 drops, merges or respells a row, so repeats and unknown values stay visible to the data tests.
+
+The views are defined in SQL, so that the same text serves DataFrames, streams and the catalog.
 """
 
 from __future__ import annotations
@@ -9,19 +11,27 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions import business
-from pledgemart.functions.dates import whole_days, whole_months
-from pledgemart.functions.money import cents
-from pledgemart.functions.ratios import rounded_percent
-from pledgemart.functions.sql import literal
 from pledgemart.periods import AS_OF
 from pledgemart.sources import schemas
 from pledgemart.sources.raw import LazyTables, Tables, raw_tables, read_raw
 from pledgemart.sources.schemas import Field, RawTable
 
+# What an event adds to an engagement score; any other type, `unlike` too, adds as much as a view.
+ENGAGEMENT_WEIGHTS = {"view": 1, "like": 3, "comment": 5, "share": 7}
+
+# The class of content behind each access level of a post.
+ACCESS_TYPES = {"public": "free", "patrons_only": "paywalled", "tier_specific": "premium"}
+
+# Dollar limits: the lifetime spend from which a patron is in a value tier, and the monthly price
+# up to which a tier is in a price bucket. Each has one more class for all remaining amounts.
+VALUE_TIER_FLOORS = {1000: "whale", 500: "high_value", 100: "regular"}
+PRICE_BUCKET_CEILINGS = {5: "micro", 15: "standard", 30: "premium"}
+
 
 @dataclass(frozen=True)
 class StagingView:
@@ -33,10 +43,11 @@ class StagingView:
 
     def expressions(self, as_of: datetime) -> list[str]:
         """The view's select list."""
+        moment = f"TIMESTAMP '{as_of.isoformat()}'"
         derived = {**self.derived, "_stg_loaded_at": "{as_of}"}
         return [
             *map(_with_default, self.source.fields),
-            *(f"{sql.format(as_of=literal(as_of))} AS {name}" for name, sql in derived.items()),
+            *(f"{sql.format(as_of=moment)} AS {name}" for name, sql in derived.items()),
         ]
 
     def apply(self, raw: DataFrame, as_of: datetime = AS_OF) -> DataFrame:
@@ -54,11 +65,34 @@ class StagingView:
         return staged
 
 
+def value_tier(spend: str) -> Column:
+    """The patron value tier of the dollar amount in any column."""
+    return F.expr(_value_tier(spend))
+
+
+def price_bucket(price: str) -> Column:
+    """The price bucket of the dollar amount in any column."""
+    return F.expr(_price_bucket(price))
+
+
+def _classify(column: str, comparison: str, classes: Mapping[Any, Any], otherwise: Any) -> str:
+    """The class of the first limit that the column passes the comparison with."""
+    cases = [f"WHEN {column} {comparison} {key!r} THEN {name!r}" for key, name in classes.items()]
+    return f"CASE {' '.join(cases)} ELSE {otherwise!r} END"
+
+
+def _value_tier(spend: str) -> str:
+    return _classify(spend, ">=", VALUE_TIER_FLOORS, otherwise="casual")
+
+
+def _price_bucket(price: str) -> str:
+    return _classify(price, "<=", PRICE_BUCKET_CEILINGS, otherwise="whale")
+
+
 def _with_default(field: Field) -> str:
     if field.default is None:
         return field.name
-    default = f"CAST({literal(field.default)} AS {field.type.simpleString()})"
-    return f"coalesce({field.name}, {default}) AS {field.name}"
+    return f"coalesce({field.name}, {field.default!r}) AS {field.name}"
 
 
 def _month_and_day(prefix: str, time: str) -> dict[str, str]:
@@ -69,15 +103,19 @@ def _month_and_day(prefix: str, time: str) -> dict[str, str]:
 
 
 def _fee_rate(fee: str) -> str:
-    rate = rounded_percent(cents(fee), cents("gross_amount_usd"), digits=17)
-    return f"if({business.SUCCEEDED} AND gross_amount_usd > 0, {rate}, NULL)"
+    """A fee's percentage of a successful charge, worked out like `ratios.rounded_percent`."""
+    part, whole = (f"bigint(rint(100 * double({name})))" for name in (fee, "gross_amount_usd"))
+    rate = f"CAST((100000 * {part} DIV {whole}) * 0.001 AS DECIMAL(17,2))"
+    return f"if({_SUCCEEDED} AND gross_amount_usd > 0, {rate}, NULL)"
 
 
 def _days_so_far(start: str, end: str) -> str:
-    return whole_days(start, f"coalesce({end}, {{as_of}})")
+    return f"timestampdiff(DAY, {start}, coalesce({end}, {{as_of}}))"
 
 
-_ACCOUNT_AGE = whole_months("created_at", "{as_of}")
+_ACCOUNT_AGE = "timestampdiff(MONTH, created_at, {as_of})"
+_ACTIVE = "pledge_status = 'active'"
+_SUCCEEDED = "transaction_status = 'succeeded'"
 
 CREATORS = StagingView(
     "stg_creators",
@@ -92,21 +130,17 @@ PATRONS = StagingView(
     schemas.PATRONS,
     {
         "account_age_months": _ACCOUNT_AGE,
-        "patron_value_tier": business.value_tier("lifetime_spend_usd"),
+        "patron_value_tier": _value_tier("lifetime_spend_usd"),
     },
 )
-TIERS = StagingView(
-    "stg_tiers", schemas.TIERS, {"price_bucket": business.price_bucket("price_usd")}
-)
+TIERS = StagingView("stg_tiers", schemas.TIERS, {"price_bucket": _price_bucket("price_usd")})
 PLEDGES = StagingView(
     "stg_pledges",
     schemas.PLEDGES,
     {
         "pledge_month": "date_trunc('month', started_at)",
-        "pledge_duration_days": (
-            f"if({business.IS_ACTIVE}, NULL, {_days_so_far('started_at', 'ended_at')})"
-        ),
-        "is_currently_active": f"{business.IS_CURRENTLY_ACTIVE} IS TRUE",
+        "pledge_duration_days": f"if({_ACTIVE}, NULL, {_days_so_far('started_at', 'ended_at')})",
+        "is_currently_active": f"({_ACTIVE} AND pause_started_at IS NULL) IS TRUE",
     },
 )
 TRANSACTIONS = StagingView(
@@ -116,7 +150,7 @@ TRANSACTIONS = StagingView(
         **_month_and_day("transaction", "transaction_at"),
         "platform_fee_rate_pct": _fee_rate("platform_fee_usd"),
         "processing_fee_rate_pct": _fee_rate("processing_fee_usd"),
-        "is_successful": f"if({business.SUCCEEDED}, 1, 0)",
+        "is_successful": f"if({_SUCCEEDED}, 1, 0)",
     },
 )
 POSTS = StagingView(
@@ -124,13 +158,16 @@ POSTS = StagingView(
     schemas.POSTS,
     {
         **_month_and_day("published", "published_at"),
-        "content_access_type": business.access_type("access_level"),
+        "content_access_type": _classify("access_level", "=", ACCESS_TYPES, otherwise="unknown"),
     },
 )
 EVENTS = StagingView(
     "stg_engagement_events",
     schemas.EVENTS,
-    {**_month_and_day("event", "event_at"), "engagement_weight": business.engagement_weight()},
+    {
+        **_month_and_day("event", "event_at"),
+        "engagement_weight": _classify("event_type", "=", ENGAGEMENT_WEIGHTS, otherwise=1),
+    },
 )
 
 STAGING_VIEWS = (CREATORS, PATRONS, TIERS, PLEDGES, TRANSACTIONS, POSTS, EVENTS)

@@ -1,4 +1,4 @@
-"""Live pledges and their monthly recurring revenue (MRR) at month boundaries.
+"""Live pledges and their monthly recurring revenue (MRR), in cents, at month boundaries.
 
 A pledge is live at an instant if it started before it and did not end before it; its status is
 ignored, since that is today's and says nothing about the past. A month opens at its first instant
@@ -7,22 +7,21 @@ and closes at the next month's.
 A pledge is not copied to each month of its life. It books two flows, its start and its end, which
 are summed per group and month before any shuffle; balances are running totals of those. However
 many pledges a group has, a window therefore sees at most one row of it per month.
-
-All amounts are in cents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from pledgemart.functions.columns import one_row_each, sums
 from pledgemart.functions.dates import month_number
 from pledgemart.functions.money import cents
-from pledgemart.functions.sql import named, stack
 from pledgemart.periods import Months
 
-FLOWS = ("started_pledges", "ended_pledges", "mrr_change")
+FLOWS = ("started_pledges", "ended_pledges", "change_cents")
 
 
 def month_spans(pledges: DataFrame, months: Months) -> DataFrame:
@@ -31,11 +30,9 @@ def month_spans(pledges: DataFrame, months: Months) -> DataFrame:
     A pledge is live at the closes from `start_month` to the one before `end_month`. Earlier starts
     are moved to the month before the range, later and missing ends to the month after it.
     """
-    spans = named(
-        start_month=f"greatest({month_number('started_at')}, {months.first - 1})",
-        end_month=f"least({month_number('ended_at')}, {months.last + 1})",
-    )
-    return pledges.select("*", *spans).where("start_month < end_month")
+    start = F.greatest(month_number("started_at"), F.lit(months.first - 1))
+    end = F.least(month_number("ended_at"), F.lit(months.last + 1))
+    return pledges.where(start < end).withColumns({"start_month": start, "end_month": end})
 
 
 def monthly_flows(pledges: DataFrame, by: Sequence[str], months: Months) -> DataFrame:
@@ -43,21 +40,23 @@ def monthly_flows(pledges: DataFrame, by: Sequence[str], months: Months) -> Data
 
     A pledge that starts and ends within one month is never live at a boundary and books nothing.
     """
-    start = ("start_month", "1", "0", cents("pledge_amount_usd"))
-    end = ("end_month", "0", "1", cents("-pledge_amount_usd"))
-    bookings = month_spans(pledges, months).select(*by, stack([start, end], "month", *FLOWS))
-    return sum_flows(bookings.where(f"month <= {months.last}"), by)
+    start, end, amount = F.col("start_month"), F.col("end_month"), cents("pledge_amount_usd")
+    bookings = one_row_each(
+        {"month": start, "started_pledges": 1, "ended_pledges": 0, "change_cents": amount},
+        {"month": end, "started_pledges": 0, "ended_pledges": 1, "change_cents": -amount},
+    )
+    booked = month_spans(pledges, months).select(*by, bookings)
+    return sum_flows(booked.where(F.col("month") <= months.last), by)
 
 
 def sum_flows(flows: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """Add flows, and the further flows in `also`, up to coarser groups."""
-    sums = {name: f"sum({name})" for name in (*FLOWS, *also)}
-    return flows.groupBy(*by, "month").agg(*named(**sums))
+    return flows.groupBy(*by, "month").agg(*sums(*FLOWS, *also))
 
 
 def running_balances(flows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Flows with `opening_pledges`, `closing_pledges`, `opening_mrr` and `closing_mrr`."""
-    return _with_openings(flows.select("*", *named(**_closings(by))))
+    """Flows with `opening_pledges`, `closing_pledges`, `opening_cents` and `closing_cents`."""
+    return _with_openings(_with_closings(flows, by))
 
 
 def monthly_balances(flows: DataFrame, by: Sequence[str], months: Months) -> DataFrame:
@@ -65,42 +64,47 @@ def monthly_balances(flows: DataFrame, by: Sequence[str], months: Months) -> Dat
 
     Months in which nothing moved are filled in, with all flows 0.
     """
-    amounts = [name for name in flows.columns if name not in (*by, "month")]
-    quiet_until = f"lead(month, 1, {months.last + 1}) OVER ({_in_order(by)}) - 1"
-    closed = flows.select("*", *named(**_closings(by), _quiet_until=quiet_until))
-    repeated = closed.select("*", *named(_month="explode(sequence(month, _quiet_until))"))
-    filled = repeated.select(
-        *by,
-        *named(month="_month", **{name: f"if(_month = month, {name}, 0)" for name in amounts}),
-        *_closings(by),
+    in_order = Window.partitionBy(*by).orderBy("month")
+    month, moved_in = F.col("month"), F.col("_moved_in")
+    flow_names = [name for name in flows.columns if name not in (*by, "month")]
+    own_flows = {name: F.when(month == moved_in, F.col(name)).otherwise(0) for name in flow_names}
+    filled = (
+        _with_closings(flows, by)
+        .withColumn("_quiet_until", F.lead(month, default=months.last + 1).over(in_order) - 1)
+        .withColumnRenamed("month", "_moved_in")
+        .withColumn("month", F.explode(F.sequence(moved_in, "_quiet_until")))
+        .withColumns(own_flows)
+        .drop("_moved_in", "_quiet_until")
     )
-    is_live = "opening_pledges > 0 OR closing_pledges > 0"
-    return _with_openings(filled).where(f"month >= {months.first} AND ({is_live})")
+    is_live = (F.col("opening_pledges") > 0) | (F.col("closing_pledges") > 0)
+    return _with_openings(filled).where((month >= months.first) & is_live)
 
 
 def platform_balances(pledges: DataFrame, months: Months) -> DataFrame:
     """The balances of all pledges together, for every month of the range, empty ones too."""
     calendar = pledges.sparkSession.range(months.first, months.last + 1, numPartitions=1)
-    nothing = calendar.select(*named(month="CAST(id AS INT)", **dict.fromkeys(FLOWS, "0")))
-    flows = sum_flows(monthly_flows(pledges, [], months).unionByName(nothing), [])
-    return running_balances(flows, []).where(f"month >= {months.first}")
-
-
-def _in_order(by: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(by)} ORDER BY month" if by else "ORDER BY month"
-
-
-def _closings(by: Sequence[str]) -> dict[str, str]:
-    so_far = f"OVER ({_in_order(by)} ROWS UNBOUNDED PRECEDING)"
-    return {
-        "closing_pledges": f"sum(started_pledges - ended_pledges) {so_far}",
-        "closing_mrr": f"sum(mrr_change) {so_far}",
-    }
+    no_flows = calendar.select(F.col("id").cast("int").alias("month"))
+    no_flows = no_flows.withColumns(dict.fromkeys(FLOWS, F.lit(0)))
+    flows = sum_flows(monthly_flows(pledges, [], months).unionByName(no_flows), [])
+    return running_balances(flows, []).where(F.col("month") >= months.first)
+
+
+def _with_closings(flows: DataFrame, by: Sequence[str]) -> DataFrame:
+    so_far = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    net_pledges = F.col("started_pledges") - F.col("ended_pledges")
+    return flows.withColumns(
+        {
+            "closing_pledges": F.sum(net_pledges).over(so_far),
+            "closing_cents": F.sum("change_cents").over(so_far),
+        }
+    )
 
 
 def _with_openings(closed: DataFrame) -> DataFrame:
-    openings = named(
-        opening_pledges="closing_pledges - started_pledges + ended_pledges",
-        opening_mrr="closing_mrr - mrr_change",
+    net_pledges = F.col("started_pledges") - F.col("ended_pledges")
+    return closed.withColumns(
+        {
+            "opening_pledges": F.col("closing_pledges") - net_pledges,
+            "opening_cents": F.col("closing_cents") - F.col("change_cents"),
+        }
     )
-    return closed.select("*", *openings)

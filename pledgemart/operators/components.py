@@ -9,10 +9,11 @@ from __future__ import annotations
 from itertools import cycle
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import named, stack
+from pledgemart.functions.columns import one_row_each
 from pledgemart.operators.joins import join_lookup
-from pledgemart.sources.scratch import Scratch
+from pledgemart.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -20,35 +21,39 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     `links` has two columns of node ids. Roots and unlinked nodes get no row.
     """
-    one, other = links.columns
-    downward = named(node=f"greatest({one}, {other})", root=f"least({one}, {other})")
-    scratch = Scratch(links.sparkSession)
-    edges = scratch.keep(links.select(*downward).where("node <> root").distinct())
+    higher, lower = F.greatest(*links.columns), F.least(*links.columns)
+    downward = links.where(higher != lower).select(higher.alias("node"), lower.alias("root"))
+    edges = materialize(downward.distinct())
     steps = cycle([_large_star, _small_star])
     while not _is_star_forest(edges):
-        edges = scratch.keep(next(steps)(edges))
+        edges = materialize(next(steps)(edges))
     return edges
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(*named(least="min(root)"))
+    return edges.groupBy("node").agg(F.min("root").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of every edge on to its own least neighbour."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
     joined = join_lookup(edges, onward, ["root"], "left")
-    return joined.select("node", *named(root="coalesce(least, root)")).distinct()
+    return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie every node, and its other lower neighbours, to its least neighbour."""
+    node, root, least = F.col("node"), F.col("root"), F.col("least")
+    tied = F.when(root == least, node).otherwise(root)
     joined = join_lookup(edges, _least_neighbours(edges), ["node"])
-    return joined.select(*named(node="if(root = least, node, root)", root="least")).distinct()
+    return joined.select(tied.alias("node"), least.alias("root")).distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """Whether no node that points to a root has any other edge."""
-    ends = edges.select(stack([("node", "true"), ("root", "false")], "id", "points"))
-    degrees = ends.groupBy("id").agg(*named(points="bool_or(points)", degree="count(*)"))
-    return degrees.where("points AND degree > 1").isEmpty()
+    both_ends = one_row_each(
+        {"id": F.col("node"), "points": True}, {"id": F.col("root"), "points": False}
+    )
+    unsettled = F.bool_or("points") & (F.count("*") > 1)
+    nodes = edges.select(both_ends).groupBy("id").agg(unsettled.alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()

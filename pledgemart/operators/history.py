@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import named
 from pledgemart.operators.joins import join_null_safe
 
 
@@ -19,52 +19,55 @@ def versions(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     No window holds all states of a key. Changes are found within each hour; a second window, over
     one summary row per key and hour, then settles what carries over from hour to hour.
     """
-    in_hour = f"OVER (PARTITION BY {key}, hour ORDER BY valid_from)"
-    hourly = states.select(
-        key,
-        "valid_from",
-        *named(hour="date_trunc('hour', valid_from)", state=f"struct({', '.join(tracked)})"),
-    )
+    in_hour = Window.partitionBy(key, "hour").orderBy("valid_from")
     changes = (
-        hourly.select("*", *named(repeats=f"state <=> lag(state) {in_hour}"))
-        .where("NOT repeats")
-        .select("*", *named(place=f"row_number() {in_hour}", until=f"lead(valid_from) {in_hour}"))
+        states.select(key, "valid_from", F.struct(*tracked).alias("state"))
+        .withColumn("hour", F.date_trunc("hour", "valid_from"))
+        .withColumn("differs", ~F.equal_null("state", F.lag("state").over(in_hour)))
+        .where("differs")
+        .withColumn("place", F.row_number().over(in_hour))
+        .withColumn("until", F.lead("valid_from").over(in_hour))
     )
-    carried = _carry_over(changes, key)
-    kept = join_null_safe(changes, carried, [key, "hour"], "inner").where("place > continued")
-    return kept.select(
-        key,
-        *named(version="CAST(earlier_versions + place - continued AS INT)"),
-        "state.*",
-        "valid_from",
-        *named(
-            valid_to="coalesce(until, later_start)",
-            is_current="coalesce(until, later_start) IS NULL",
-        ),
+    place_among_new = F.col("place") - F.col("continued")
+    valid_to = F.coalesce("until", "later_start")
+    return (
+        join_null_safe(changes, _carry_over(changes, key), [key, "hour"], "inner")
+        .where(place_among_new > 0)
+        .select(
+            key,
+            (F.col("earlier_versions") + place_among_new).cast("int").alias("version"),
+            "state.*",
+            "valid_from",
+            valid_to.alias("valid_to"),
+            valid_to.isNull().alias("is_current"),
+        )
     )
 
 
 def _carry_over(changes: DataFrame, key: str) -> DataFrame:
-    """Per key and hour: whether its first state `continued` the one before (1 or 0), the number of
-    `earlier_versions`, and the `later_start` of the first version after the hour."""
+    """What each hour of a key needs to know of the others.
+
+    That is whether its first state just `continued` the one before (1 or 0), the number of
+    `earlier_versions`, and the `later_start` of the first version after the hour.
+    """
     hours = changes.groupBy(key, "hour").agg(
-        *named(
-            changes="count(*)",
-            first_state="min_by(state, place)",
-            last_state="max_by(state, place)",
-            first_start="min(valid_from)",
-            second_start="min(until)",
-        )
+        F.count("*").alias("changes"),
+        F.min_by("state", "place").alias("first_state"),
+        F.max_by("state", "place").alias("last_state"),
+        F.min("valid_from").alias("first_start"),
+        F.min("until").alias("second_start"),
     )
-    in_order = f"OVER (PARTITION BY {key} ORDER BY hour)"
-    linked = hours.select("*", *named(continued=f"int(first_state <=> lag(last_state) {in_order})"))
-    start = "if(continued = 1, second_start, first_start)"
-    return linked.select(
+    forward = Window.partitionBy(key).orderBy("hour")
+    earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("hour"))
+
+    continues = F.equal_null("first_state", F.lag("last_state").over(forward))
+    new_versions = F.col("changes") - F.col("continued")
+    start = F.when(F.col("continued") == 1, F.col("second_start")).otherwise(F.col("first_start"))
+    return hours.withColumn("continued", continues.cast("int")).select(
         key,
         "hour",
         "continued",
-        *named(
-            earlier_versions=f"sum(changes - continued) {in_order} - (changes - continued)",
-            later_start=f"lead({start}) IGNORE NULLS {in_order}",
-        ),
+        F.zeroifnull(F.sum(new_versions).over(earlier)).alias("earlier_versions"),
+        F.min(start).over(later).alias("later_start"),
     )

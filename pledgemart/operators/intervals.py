@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import named
+from pledgemart.functions.columns import sums
 
 
 def merge_intervals(
@@ -14,18 +16,20 @@ def merge_intervals(
     by: Sequence[str],
     start: str,
     end: str,
-    gap_seconds: int = 0,
-    sums: Sequence[str] = (),
+    gap: timedelta = timedelta(0),
+    added_up: Sequence[str] = (),
 ) -> DataFrame:
-    """Join each group's intervals that overlap or lie at most `gap_seconds` apart.
+    """Join each group's intervals that overlap or lie at most `gap` apart.
 
-    The `sums` columns are added up over the joined intervals. One task sorts a group, so reduce
+    The `added_up` columns are summed over the joined intervals. One task sorts a group, so reduce
     its intervals to one per calendar slot first: its size is then bounded by the calendar.
     """
-    in_order = f"PARTITION BY {', '.join(by)} ORDER BY {start}"
-    reach = f"max({end}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    opens = f"if({start} <= {reach} + INTERVAL {gap_seconds} SECONDS, 0, 1)"
-    marked = intervals.select("*", *named(_opens=opens))
-    numbered = marked.select("*", *named(_interval=f"sum(_opens) OVER ({in_order})"))
-    merged = {start: f"min({start})", end: f"max({end})"} | {name: f"sum({name})" for name in sums}
-    return numbered.groupBy(*by, "_interval").agg(*named(**merged)).drop("_interval")
+    in_order = Window.partitionBy(*by).orderBy(start)
+    reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
+    return (
+        intervals.withColumn("_opens", F.when(F.col(start) <= reach, 0).otherwise(1))
+        .withColumn("_interval", F.sum("_opens").over(in_order))
+        .groupBy(*by, "_interval")
+        .agg(F.min(start).alias(start), F.max(end).alias(end), *sums(*added_up))
+        .drop("_interval")
+    )

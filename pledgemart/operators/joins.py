@@ -6,13 +6,16 @@ import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import inline_table, named
+from pledgemart.functions.columns import all_of
+from pledgemart.sources.local import local_table
 
 ROWS_PER_SALT_SETTING = "spark.pledgemart.join.rowsPerSalt"
 DEFAULT_ROWS_PER_SALT = 100_000
+
+# Any further key holds under a thousandth of the rows, and joins unsalted.
 MAX_SALTED_KEYS = 1000
 
 # The sample is drawn so that a key just large enough to be split shows up about this often.
@@ -27,9 +30,8 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided equi-join in which a null key matches a null key."""
     renamed = {key: f"_right_{key}" for key in keys}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())
-    joined = left.join(right.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    condition = all_of(F.equal_null(key, other) for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def join_lookup(
@@ -52,20 +54,21 @@ def join_lookup(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
 
-    key_hash = f"xxhash64({', '.join(keys)})"
-    salts = _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash)
-    if not salts:
+    key_hash = F.xxhash64(*keys)
+    hot_keys = _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash)
+    if not hot_keys:
         return facts.join(lookup, list(keys), how)
 
-    hot = F.broadcast(inline_table(facts.sparkSession, salts.items(), "_hot_hash", "_salts"))
+    hot = F.broadcast(local_table(facts.sparkSession, hot_keys.items(), "_hot_hash", "_salts"))
+    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows: DataFrame, salt: str) -> DataFrame:
-        marked = rows.join(hot, F.expr(f"{key_hash} = _hot_hash"), "left")
-        return marked.select(*rows.columns, *named(_salt=salt))
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = rows.join(hot, key_hash == F.col("_hot_hash"), "left")
+        return marked.withColumn("_salt", salt).drop(*hot.columns)
 
     # Salting by input partition also separates identical rows, and a retried task repeats it.
-    left = salted(facts, "spark_partition_id() % coalesce(_salts, 1)")
-    right = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    left = salted(facts, F.spark_partition_id() % salts)
+    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -75,15 +78,16 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
-    """How many salts each of the largest keys needs, by key hash. Other keys join unsalted."""
+def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How many salts each of the largest keys needs, by key hash."""
     conf = facts.sparkSession.conf
     rows_per_salt = int(conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
     most_salts = 4 * int(conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     sampled_per_salt = rows_per_salt * fraction
-    counts = facts.select(*named(key_hash=key_hash)).sample(fraction, 0).groupBy("key_hash").count()
-    hottest = counts.where(f"count > {sampled_per_salt}").orderBy(F.desc("count"))
+
+    counts = facts.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
+    hottest = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count"))
     return {
         key: min(math.ceil(count / sampled_per_salt), most_salts)
         for key, count in hottest.limit(MAX_SALTED_KEYS).collect()

@@ -1,25 +1,27 @@
 """Exact overlaps between sets, given as distinct (`set_id`, `member`) rows.
 
 Counting shared members by pairing up the sets of each member is linear work only while members
-belong to few sets. A member of more than `HUB_DEGREE` sets is a hub, and its sets are never paired
-up. Instead, sets with the same hubs form a class, and overlaps through hubs are worked out once per
+belong to few sets. A member of more sets than a limit is a hub, and its sets are never paired up.
+Instead, sets with the same hubs form a class, and overlaps through hubs are worked out once per
 pair of classes: a hub that belongs to a million sets adds one class, not a trillion pairs. Nothing
 is capped or dropped; both kinds of member count in every result.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import named
+from pledgemart.functions.columns import sums
 from pledgemart.operators.joins import join_lookup, union_all
-from pledgemart.operators.ranking import top_per_group
+from pledgemart.operators.ranking import first_per_group, top_per_group
 from pledgemart.sources.scratch import materialize
 
-HUB_DEGREE = 128
+# The limits to choose from. Even the highest leaves a task only a few million pairs per member.
+HUB_LIMITS = (128, 256, 512, 1024, 2048)
 
 
 @dataclass(frozen=True)
@@ -34,24 +36,35 @@ class Similarity:
     counts: DataFrame
 
 
+def cheapest_hub_limit(members_by_degree: Mapping[int, int]) -> int:
+    """The limit that leaves the fewest pairs, given how many members belong to how many sets.
+
+    `n` hubs make at most 2^n classes, so it can pay to pair up many mid-sized members in order
+    to leave only a few giant ones as hubs.
+    """
+
+    def pairs(limit: int) -> int:
+        hubs = sum(count for degree, count in members_by_degree.items() if degree > limit)
+        classes = 2 ** min(hubs, 64)
+        return sum(
+            count * (degree if degree <= limit else min(degree, classes)) ** 2
+            for degree, count in members_by_degree.items()
+        )
+
+    return min(HUB_LIMITS, key=pairs)
+
+
 class SetOverlaps:
-    """The overlaps of a family of sets."""
+    """The overlaps of a family of sets; `sizes` has each `set_id` with its `size`."""
 
-    def __init__(self, memberships: DataFrame, hub_degree: int = HUB_DEGREE) -> None:
+    def __init__(self, memberships: DataFrame, hub_limit: int | None = None) -> None:
         memberships = materialize(memberships)
-        degrees = memberships.groupBy("member").count()
-        hubs = degrees.where(f"count > {hub_degree}").select("member")
-        self.sizes = memberships.groupBy("set_id").agg(*named(size="count(*)"))
-        self._ordinary = memberships
-        self._in_hubs = None
-        if not hubs.isEmpty():
-            hubs = materialize(hubs)
-            self._ordinary = join_lookup(memberships, hubs, ["member"], "left_anti")
-            self._in_hubs = materialize(join_lookup(memberships, hubs, ["member"], "left_semi"))
-            # A 128-bit fingerprint stands for a set's hubs, so that no task has to list them.
-            fingerprint = "struct(bit_xor(xxhash64(1, member)), bit_xor(xxhash64(2, member)))"
-            profile = named(hub_count="count(*)", hub_list=fingerprint)
-            self._profiles = materialize(self._in_hubs.groupBy("set_id").agg(*profile))
+        self.sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
+        self._hubs = None
+        if (hubs := _find_hubs(memberships, hub_limit)) is not None:
+            self._hubs = _HubOverlaps(join_lookup(memberships, hubs, ["member"], "left_semi"))
+            memberships = join_lookup(memberships, hubs, ["member"], "left_anti")
+        self._pairs = _count_shared(memberships).where(_are_different())
 
     def largest(self, n: int) -> DataFrame:
         """For each set, the `n` others (`other_id`) with the most `shared` members, by `rank`.
@@ -59,104 +72,144 @@ class SetOverlaps:
         Ties go to the lesser id. A set that shares only hubs can be among the first `n` only if it
         is among the first `n` by hubs alone, so no further candidates are needed.
         """
-        pairs = self._ordinary_pairs()
-        if self._in_hubs is not None:
-            both = union_all([self._add_hubs(pairs), self._largest_through_hubs(n)])
-            pairs = both.groupBy("set_id", "other_id").agg(*named(shared="max(shared)"))
+        pairs = self._pairs
+        if self._hubs:
+            candidates = union_all([self._hubs.added_to(pairs), self._hubs.largest(n)])
+            pairs = candidates.groupBy("set_id", "other_id").agg(F.max("shared").alias("shared"))
         return top_per_group(pairs, ["set_id"], [F.desc("shared"), "other_id"], n, "rank")
 
     def similar(self, min_shared: int, min_union_pct: int) -> Similarity:
         """Link the sets that share `min_shared` members and `min_union_pct` of their union."""
 
-        def enough(shared: str) -> str:
-            union = f"size + other_size - {shared}"
-            return f"({shared} >= {min_shared} AND 100 * {shared} >= {min_union_pct} * ({union}))"
-
-        def counted(links: DataFrame) -> DataFrame:
-            return links.groupBy("set_id").agg(*named(link_count="sum(link_count)"))
-
-        one_link = ["set_id", "other_id", *named(link_count="1L")]
-        if self._in_hubs is None:
-            pairs = materialize(self._ordinary_pairs().where(f"shared >= {min_shared}"))
-            links = self._with_sizes(pairs).where(enough("shared")).select(*one_link)
-            return Similarity(links.drop("link_count"), counted(links))
-
-        pairs = self._with_sizes(materialize(self._add_hubs(self._ordinary_pairs())))
-        needs_both = f"{enough('shared')} AND NOT {enough('shared_hubs')}"
-        single = materialize(pairs.where(needs_both).select(*one_link))
-
-        # Sets of one size with the same hubs are alike: hubs alone link all of them or none.
-        profiles = self._profiles.join(self.sizes, "set_id")
-        able = f"hub_count >= {min_shared} AND 100 * hub_count >= {min_union_pct} * size"
-        classes = self._classes(profiles.where(able), ["hub_list", "size"])
-        class_pairs = self._with_sizes(self._class_pairs(classes)).where(enough("shared"))
-        class_links = materialize(class_pairs.select("set_id", "other_id"))
-
-        class_sizes = classes.groupBy(*named(other_id="class_id")).count()
-        reach = join_lookup(class_links, class_sizes, ["other_id"]).groupBy(
-            *named(class_id="set_id")
+        def is_enough(shared: Column) -> Column:
+            union = F.col("size") + F.col("other_size") - shared
+            return (shared >= min_shared) & (100 * shared >= min_union_pct * union)
+
+        is_linked = is_enough(F.col("shared"))
+        pairs, through_hubs = self._pairs, []
+        if self._hubs:
+            pairs = self._hubs.added_to(pairs)
+            through_hubs = self._hubs.links(self.sizes, is_enough)
+            is_linked &= ~is_enough(F.col("shared_hubs"))
+
+        candidates = materialize(pairs.where(F.col("shared") >= min_shared))
+        single = _with_sizes(candidates, self.sizes).where(is_linked)
+        single = single.select("set_id", "other_id", F.lit(1).alias("link_count"))
+        links = materialize(union_all([single, *through_hubs]))
+        counts = links.groupBy("set_id").agg(*sums("link_count"))
+        return Similarity(links.drop("link_count"), counts)
+
+
+class _HubOverlaps:
+    """The part of the overlaps that runs through hubs."""
+
+    def __init__(self, memberships: DataFrame) -> None:
+        self._memberships = materialize(memberships.select("set_id", "member"))
+        # A 128-bit fingerprint stands for a set's hubs, so that no task has to list them.
+        halves = [F.bit_xor(F.xxhash64(F.lit(seed), "member")) for seed in (1, 2)]
+        self._profiles = materialize(
+            self._memberships.groupBy("set_id").agg(
+                F.count("*").alias("hub_count"), F.struct(*halves).alias("hub_list")
+            )
         )
-        reach = materialize(reach.agg(*named(link_count="sum(count - int(set_id = other_id))")))
-        members = join_lookup(classes, reach, ["class_id"])
-        to_class = members.select("set_id", *named(other_id="class_id"), "link_count")
-        links = union_all([single, to_class, class_links]).drop("link_count")
-        return Similarity(links, counted(union_all([single, to_class])))
-
-    def _ordinary_pairs(self) -> DataFrame:
-        """Members that sets share, hubs left out: at most `hub_degree` rows per membership."""
-        return _count_shared(self._ordinary).where("set_id <> other_id")
 
-    def _add_hubs(self, pairs: DataFrame) -> DataFrame:
+    def added_to(self, pairs: DataFrame) -> DataFrame:
         """Count the `shared_hubs` of given pairs into `shared`, from the side with fewer hubs."""
         pairs = materialize(pairs)
-        counts = self._profiles.select("set_id", "hub_count")
-        sized = join_lookup(pairs, counts, ["set_id"])
-        sized = join_lookup(sized, counts.toDF("other_id", "other_count"), ["other_id"])
-        sides = named(
-            fewer="if(hub_count <= other_count, set_id, other_id)",
-            more="if(hub_count <= other_count, other_id, set_id)",
+        sized = _with_sizes(pairs, self._profiles.select("set_id", "hub_count"))
+        one, other = F.col("set_id"), F.col("other_id")
+        has_fewer = F.col("size") <= F.col("other_size")
+        sides = {
+            "fewer": F.when(has_fewer, one).otherwise(other),
+            "more": F.when(has_fewer, other).otherwise(one),
+        }
+        tried = materialize(sized.withColumns(sides).select(one, other, *sides))
+        tried = join_lookup(tried, self._memberships.toDF("fewer", "member"), ["fewer"])
+        of_more = self._memberships.toDF("more", "member")
+        found = join_lookup(tried, of_more, of_more.columns, "left_semi")
+        found = found.groupBy(one, other).count()
+
+        shared_hubs = F.zeroifnull("count")
+        return pairs.join(found, ["set_id", "other_id"], "left").select(
+            one,
+            other,
+            (F.col("shared") + shared_hubs).alias("shared"),
+            shared_hubs.alias("shared_hubs"),
         )
-        hubs_of = self._in_hubs.select("set_id", "member").toDF
-        tried = sized.select("set_id", "other_id", *sides)
-        tried = join_lookup(tried, hubs_of("fewer", "member"), ["fewer"])
-        found = join_lookup(tried, hubs_of("more", "member"), ["more", "member"], "left_semi")
-        hubs = found.groupBy("set_id", "other_id").count()
-        totals = named(shared="shared + coalesce(count, 0)", shared_hubs="coalesce(count, 0)")
-        joined = pairs.join(hubs, ["set_id", "other_id"], "left")
-        return joined.select("set_id", "other_id", *totals)
-
-    def _largest_through_hubs(self, n: int) -> DataFrame:
+
+    def largest(self, n: int) -> DataFrame:
         """Each set's first others by shared hubs alone; one more is kept, as it may be the set."""
-        classes = self._classes(self._profiles, ["hub_list"])
-        leaders = top_per_group(classes, ["class_id"], ["set_id"], n + 1, "place")
-        leaders = leaders.select(*named(other_class="class_id", other_id="set_id"))
-        class_pairs = self._class_pairs(classes).toDF("class_id", "other_class", "shared")
 
-        def first(rows: DataFrame, tie_break: str) -> DataFrame:
+        def closest(rows: DataFrame, tie_break: str) -> DataFrame:
             order = [F.desc("shared"), tie_break]
-            return top_per_group(rows, ["class_id"], order, n + 1, "place").drop("place")
+            return materialize(first_per_group(rows, ["class_id"], order, n + 1))
 
-        near = materialize(first(class_pairs, "other_class"))
-        best = materialize(first(join_lookup(near, leaders, ["other_class"]), "other_id"))
-        candidates = join_lookup(classes, best, ["class_id"]).where("set_id <> other_id")
-        return candidates.select("set_id", "other_id", "shared")
+        classes = _classes(self._profiles, ["hub_list"])
+        leaders = first_per_group(classes, ["class_id"], ["set_id"], n + 1)
+        leaders = leaders.toDF("other_id", "other_class")
+        class_pairs = self._class_pairs(classes).toDF("class_id", "other_class", "shared")
+        near_sets = join_lookup(closest(class_pairs, "other_class"), leaders, ["other_class"])
+        candidates = join_lookup(classes, closest(near_sets, "other_id"), ["class_id"])
+        return candidates.where(_are_different()).select("set_id", "other_id", "shared")
+
+    def links(self, sizes: DataFrame, is_enough: Callable[[Column], Column]) -> list[DataFrame]:
+        """Stand-ins for the links that hubs make alone, with the `link_count` each stands for.
 
-    def _classes(self, profiles: DataFrame, alike: list[str]) -> DataFrame:
-        """Each set's `class_id`: the least set that agrees with it in the `alike` columns."""
-        least = materialize(profiles.groupBy(*alike).agg(*named(class_id="min(set_id)")))
-        return materialize(join_lookup(profiles, least, alike).select("set_id", "class_id"))
+        Sets of one size with the same hubs are alike: hubs link all of them to a set, or none. So
+        each is tied to the least of its class, and only those least sets to one another.
+        """
+        # A set's most favourable partner would consist of nothing but the set's own hubs.
+        profiles = self._profiles.join(sizes, "set_id").withColumn("other_size", F.col("hub_count"))
+        classes = _classes(profiles.where(is_enough(F.col("hub_count"))), ["hub_list", "size"])
+        linked = _with_sizes(materialize(self._class_pairs(classes)), sizes)
+        linked = materialize(linked.where(is_enough(F.col("shared"))).select("set_id", "other_id"))
+
+        class_sizes = classes.groupBy(F.col("class_id").alias("other_id")).count()
+        partners = F.when(_are_different(), F.col("count")).otherwise(F.col("count") - 1)
+        reach = materialize(
+            join_lookup(linked, class_sizes, ["other_id"])
+            .groupBy(F.col("set_id").alias("class_id"))
+            .agg(F.sum(partners).alias("link_count"))
+        )
+        to_least = join_lookup(classes, reach, ["class_id"])
+        to_least = to_least.withColumnRenamed("class_id", "other_id")
+        return [to_least, linked.withColumn("link_count", F.lit(0))]
 
     def _class_pairs(self, classes: DataFrame) -> DataFrame:
         """The hubs that classes share, also each with itself, named by their least sets."""
-        least_sets = classes.where("set_id = class_id").select("set_id")
-        return _count_shared(join_lookup(self._in_hubs, least_sets, ["set_id"], "left_semi"))
+        least_sets = classes.where(F.col("set_id") == F.col("class_id")).select("set_id")
+        return _count_shared(join_lookup(self._memberships, least_sets, ["set_id"], "left_semi"))
+
 
-    def _with_sizes(self, pairs: DataFrame) -> DataFrame:
-        sized = join_lookup(pairs, self.sizes, ["set_id"])
-        return join_lookup(sized, self.sizes.toDF("other_id", "other_size"), ["other_id"])
+def _find_hubs(memberships: DataFrame, limit: int | None) -> DataFrame | None:
+    """The members of more than `limit` sets, if there are any. The limit is chosen if not given."""
+    degree = F.col("count")
+    lowest = HUB_LIMITS[0] if limit is None else limit
+    large = memberships.groupBy("member").count().where(degree > lowest)
+    magnitudes = large.groupBy(F.ceil(F.log2(degree))).agg(F.max(degree), F.count("*")).collect()
+    members_by_degree = {highest: members for _, highest, members in magnitudes}
+    if limit is None:
+        limit = cheapest_hub_limit(members_by_degree)
+    if max(members_by_degree, default=0) <= limit:
+        return None
+    return materialize(large.where(degree > limit).select("member"))
 
 
 def _count_shared(memberships: DataFrame) -> DataFrame:
-    others = memberships.select("member", *named(other_id="set_id"))
-    pairs = memberships.join(others, "member")
-    return pairs.groupBy("set_id", "other_id").agg(*named(shared="count(*)"))
+    pairs = memberships.join(memberships.withColumnRenamed("set_id", "other_id"), "member")
+    return pairs.groupBy("set_id", "other_id").agg(F.count("*").alias("shared"))
+
+
+def _classes(profiles: DataFrame, alike: list[str]) -> DataFrame:
+    """Each set's `class_id`: the least set that agrees with it in the `alike` columns."""
+    least = materialize(profiles.groupBy(*alike).agg(F.min("set_id").alias("class_id")))
+    return materialize(join_lookup(profiles, least, alike).select("set_id", "class_id"))
+
+
+def _with_sizes(pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    sized = join_lookup(pairs, sizes.toDF("set_id", "size"), ["set_id"])
+    return join_lookup(sized, sizes.toDF("other_id", "other_size"), ["other_id"], keyed_like=pairs)
+
+
+def _are_different() -> Column:
+    return F.col("set_id") != F.col("other_id")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import named
+from pledgemart.functions.columns import ColumnOrName
 from pledgemart.operators.joins import join_null_safe
 from pledgemart.sources.scratch import materialize
 
-Order = Sequence[Column | str]
+Order = Sequence[ColumnOrName]
 
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int, rank: str) -> DataFrame:
@@ -21,13 +21,17 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int, rank
     any size sends at most `n` rows per input task.
     """
     number = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return rows.withColumn(rank, number).where(f"{rank} <= {n}")
+    return rows.withColumn(rank, number).where(F.col(rank) <= n)
+
+
+def first_per_group(rows: DataFrame, by: Sequence[str], order: Order, n: int = 1) -> DataFrame:
+    """Like `top_per_group`, without the numbers."""
+    return top_per_group(rows, by, order, n, "_rank").drop("_rank")
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], newness: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the `newness` columns, null being least."""
-    order = [F.desc_nulls_last(column) for column in newness]
-    return top_per_group(rows, key, order, 1, "_rank").drop("_rank")
+    return first_per_group(rows, key, [F.desc_nulls_last(column) for column in newness])
 
 
 def with_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> DataFrame:
@@ -37,19 +41,21 @@ def with_position(rows: DataFrame, order: Order, by: Sequence[str] = ()) -> Data
     sizes of the ranges are then added up. The sorted rows are written once, since the bounds of
     the ranges come from a sample and both uses must see the same ones.
     """
-    ranges = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    marks = named(_range="spark_partition_id()", _id="monotonically_increasing_id()")
-    numbered = materialize(ranges.select("*", *marks))
-
-    group = f"PARTITION BY {', '.join(by)}" if by else ""
-    sizes = numbered.groupBy(*by, "_range").agg(*named(size="count(*)", last_id="max(_id)"))
-    offsets = sizes.select(
+    numbered = materialize(
+        rows.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*by, *order)
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+    ranges = numbered.groupBy(*by, "_range").agg(
+        F.count("*").alias("size"), F.max("_id").alias("last_id")
+    )
+    group = Window.partitionBy(*by)
+    offsets = ranges.select(
         *by,
         "_range",
-        *named(
-            _offset=f"sum(size) OVER ({group} ORDER BY _range) - last_id",
-            group_size=f"sum(size) OVER ({group})",
-        ),
+        (F.sum("size").over(group.orderBy("_range")) - F.col("last_id")).alias("_offset"),
+        F.sum("size").over(group).alias("group_size"),
     )
+    position = F.col("_id") + F.col("_offset")
     placed = join_null_safe(numbered, offsets, [*by, "_range"], "inner")
-    return placed.select(*rows.columns, *named(position="_id + _offset"), "group_size")
+    return placed.select(*rows.columns, position.alias("position"), "group_size")

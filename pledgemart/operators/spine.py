@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.sql import named
 
 
 def with_each_month(rows: DataFrame, times: DataFrame, name: str) -> DataFrame:
@@ -14,8 +14,7 @@ def with_each_month(rows: DataFrame, times: DataFrame, name: str) -> DataFrame:
     The months reach the tasks as a single array, bounded by the calendar, so no join is needed.
     """
     (time,) = times.columns
-    months = times.selectExpr(f"collect_set({month_start(time)})").scalar()
-    listed = rows.withColumn("_months", months)
+    months = times.select(F.collect_set(month_start(time))).scalar()
     # A plain explode would make the optimizer copy the subquery into a filter of its own.
-    repeated = listed.select("*", *named(**{name: "explode_outer(_months)"}))
-    return repeated.drop("_months").where(f"{name} IS NOT NULL")
+    repeated = rows.withColumn(name, months).withColumn(name, F.explode_outer(name))
+    return repeated.where(F.isnotnull(name))

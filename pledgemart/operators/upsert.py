@@ -5,18 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import first_match, named
-from pledgemart.operators.joins import join_null_safe, union_all
+from pledgemart.functions.columns import first_match
+from pledgemart.operators.joins import join_null_safe
 from pledgemart.operators.ranking import latest_per_key
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, Notes, StoredTable
-
-
-def months_of(rows: DataFrame, *times: str) -> set[str]:
-    """The partitions that any of the given times falls in; the calendar bounds their number."""
-    found = rows.selectExpr(*(f"collect_set({ByMonth(time).label})" for time in times)).first()
-    return set().union(*found)
+from pledgemart.sources.stored import Notes, StoredTable, months_of
 
 
 def upsert(
@@ -29,20 +24,19 @@ def upsert(
     """Put rows into a table in place of the stored rows with the same key, as one new version.
 
     Stored rows are looked for only in the partitions that `rows` fall in. Where a key may move to
-    another month, or vanish, pass its stored row in `superseded`.
+    another month, or vanish, pass its stored row in `superseded`. `rows` are computed only once.
     """
-    changes = rows.select("*", *named(_time=_time(table), _stays="true"))
+    changes = rows.withColumn("_stays", F.lit(True))
     if superseded is not None:
-        gone = superseded.select(*key, *named(_time=_time(table), _stays="false"))
-        changes = union_all([changes, gone])
+        changes = changes.unionByName(superseded.withColumn("_stays", F.lit(False)))
 
     with Scratch(table.spark) as scratch:
-        changes = scratch.keep(changes)
-        content = changes.where("_stays").drop("_time", "_stays")
+        changes = scratch.materialize(changes)
+        content = changes.where("_stays").drop("_stays")
         if not table.exists():
             table.replace(content, notes)
             return
-        months = months_of(changes, "_time")
+        months = _partitions(table, changes)
         untouched = join_null_safe(table.read(months), changes.select(*key), key, "left_anti")
         table.replace_months(untouched.unionByName(content), months, notes)
 
@@ -50,7 +44,7 @@ def upsert(
 def upsert_latest(
     table: StoredTable,
     rows: DataFrame,
-    key: Sequence[str],
+    key: str,
     newness: Sequence[str],
     notes: Notes | None = None,
 ) -> None:
@@ -58,21 +52,23 @@ def upsert_latest(
 
     The outcome is the same in whatever order, and however often, the rows are delivered.
     """
-    newest = latest_per_key(rows, key, newness)
+    newest = latest_per_key(rows, [key], newness)
     if not table.exists():
         table.replace(newest, notes)
         return
     with Scratch(table.spark) as scratch:
-        newest = scratch.keep(newest)
+        newest = scratch.materialize(newest)
+        lowest, highest = newest.select(F.min(key), F.max(key)).first()
 
         def contenders(stored: DataFrame) -> DataFrame:
-            return newest.unionByName(stored.join(newest, list(key), "left_semi"))
+            in_range = stored.where(F.col(key).between(lowest, highest))
+            return newest.unionByName(in_range.join(newest, key, "left_semi"))
 
-        # A key may move between months, so the key column of all months is searched.
-        months = months_of(contenders(table.read()), _time(table))
+        # A key may move between months, so all are searched; the range of keys skips old files.
+        months = _partitions(table, contenders(table.read()))
         stored = table.read(months)
-        winners = latest_per_key(contenders(stored), key, newness)
-        untouched = stored.join(newest, list(key), "left_anti")
+        winners = latest_per_key(contenders(stored), [key], newness)
+        untouched = stored.join(newest, key, "left_anti")
         table.replace_months(winners.unionByName(untouched), months, notes)
 
 
@@ -80,11 +76,11 @@ def with_merge_action(
     after: DataFrame, before: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:
     """Mark each row as `inserted`, `updated` in a compared column, or `unchanged`."""
-    values = f"struct({', '.join(compared)})"
-    joined = after.join(before.select(*key, *named(_before=values)), list(key), "left")
-    actions = {"_before IS NULL": "inserted", f"_before = {values}": "unchanged"}
-    return joined.select(*after.columns, *named(merge_action=first_match(actions, "updated")))
+    now, then = F.struct(*compared), F.col("_before")
+    action = first_match({"inserted": then.isNull(), "unchanged": then == now}, otherwise="updated")
+    joined = after.join(before.select(*key, now.alias("_before")), list(key), "left")
+    return joined.select(*after.columns, action.alias("merge_action"))
 
 
-def _time(table: StoredTable) -> str:
-    return f"CAST({table.partitioning.time if table.partitioning else 'NULL'} AS DATE)"
+def _partitions(table: StoredTable, rows: DataFrame) -> set[str]:
+    return months_of(rows, table.partitioning.time) if table.partitioning else set()

@@ -9,8 +9,8 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import literal, named
 from pledgemart.models.calendar import DIM_DATE, TIME_SPINE, dim_date, time_spine
 from pledgemart.models.mart import MART, build_mart, mart_table
 from pledgemart.models.staging import PATRONS, STAGING_VIEWS, StagingView, staged_tables
@@ -20,7 +20,6 @@ from pledgemart.plans.csv_load import load_csv_files
 from pledgemart.plans.runs import Run
 from pledgemart.quality.column_tests import data_test_suite
 from pledgemart.sources.raw import register_raw
-from pledgemart.sources.schemas import RAW_TABLES
 from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import AUDIT, MARTS, RAW, STAGING, Output, Warehouse
 
@@ -126,19 +125,18 @@ def daily_build(
     select: Iterable[str] = (),
     run_id: str | None = None,
 ) -> DataFrame:
-    """Build the selected models and count the rows that each publishes.
+    """Build the staging views, time spine and mart, or a selection, and count each one's rows.
 
+    See `select_models` for selectors. A failed model holds back only those that depend on it.
     Give a stopped build's `run_id` again to resume it; without one, everything is rebuilt.
     """
     warehouse, models = Warehouse.at(spark, output), select_models(select)
     build_models(warehouse, data_dir, models, Run(as_of, run_id))
     return union_all(
         spark.table(warehouse.qualified(model.layer, model.name)).select(
-            *named(
-                model=literal(model.name),
-                materialization=literal(model.materialization),
-                row_count="count(*)",
-            )
+            F.lit(model.name).alias("model"),
+            F.lit(model.materialization).alias("materialization"),
+            F.count("*").alias("row_count"),
         )
         for model in models
     )
@@ -161,29 +159,27 @@ def csv_to_mart_run(
     Failing tests are logged but don't fail the setup. Returns the mart's headline columns.
     """
     warehouse, run = Warehouse.at(spark, output), Run(as_of, run_id)
-    load_csv_files(warehouse, data_dir, RAW_TABLES, run, one_row_per_key=True)
+    load_csv_files(warehouse, data_dir, run, one_row_per_key=True)
     run.write_once(warehouse.table(RAW, DIM_DATE, comment="One row per day"), dim_date(spark))
     build_models(warehouse, warehouse.root, MODELS, run)
 
     results = results_table(warehouse)
     run.write_once(results, data_test_suite(spark, warehouse.root))
-    for model, column, test, failures, _ in results.read().where("NOT passed").collect():
+    for model, column, test, failures, _ in results.read().where(~F.col("passed")).collect():
         log.warning("Test %s on %s.%s has %d failures", test, model, column, failures)
 
-    return mart_table(warehouse).read().selectExpr(*_HEADLINE_COLUMNS)
-
-
-_HEADLINE_COLUMNS = (
-    "creator_id",
-    "month_start_date",
-    "creator_name",
-    "plan_type",
-    "active_patrons",
-    "gross_mrr_usd",
-    "gross_revenue_usd",
-    "posts_published",
-    "engaged_patrons",
-)
+    mart = mart_table(warehouse).read()
+    return mart.select(
+        "creator_id",
+        "month_start_date",
+        "creator_name",
+        "plan_type",
+        "active_patrons",
+        "gross_mrr_usd",
+        "gross_revenue_usd",
+        "posts_published",
+        "engaged_patrons",
+    )
 
 
 def _labels(model: Model) -> set[str]:

@@ -2,69 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import literal, named
 from pledgemart.operators.joins import union_all
-from pledgemart.operators.ranking import top_per_group
+from pledgemart.operators.ranking import first_per_group
 from pledgemart.periods import AS_OF
 from pledgemart.plans.runs import Run
-from pledgemart.session import side_by_side
+from pledgemart.session import run_concurrently
 from pledgemart.sources.csv import LOADED, file_name, parse_lines, read_lines
 from pledgemart.sources.raw import conform
 from pledgemart.sources.schemas import RAW_TABLES, TRANSACTIONS, RawTable
+from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import AUDIT, Output, Warehouse
 
 
-def quarantine_table(warehouse: Warehouse, table: RawTable) -> StoredTable:
-    """The lines of a table's file that the last load rejected, each with its `outcome`."""
-    comment = f"Lines of {file_name(table)} that could not be loaded"
-    return warehouse.table(AUDIT, f"rejected_{table.name}", comment=comment)
-
-
-def load_csv_files(
-    warehouse: Warehouse,
-    data_dir: str,
-    tables: Sequence[RawTable],
-    run: Run,
-    one_row_per_key: bool = False,
-) -> None:
-    """Replace raw tables, and their quarantines, by the content of their CSV files.
-
-    With `one_row_per_key`, tables other than the append logs keep only each key's first line.
-    """
-    writes = []
-    for table in tables:
-        lines = parse_lines(read_lines(warehouse.spark, data_dir, table), table)
-        accepted = lines.where(f"outcome = {literal(LOADED)}")
-        if one_row_per_key and not table.append_log:
-            accepted = top_per_group(accepted, [table.key], ["line_id"], 1, "_copy")
-        rejected = lines.where(f"outcome <> {literal(LOADED)}").drop(*table.columns)
-        writes += [
-            (warehouse.raw_table(table), conform(accepted, table, run.as_of)),
-            (quarantine_table(warehouse, table), rejected),
-        ]
-    side_by_side(warehouse.spark, lambda write: run.write_once(*write), writes)
-
-
 def csv_raw_load(
     spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Load the seven CSV files, and count each file's lines by outcome from what was written."""
+    """Load the seven CSV files into typed raw tables, and count each file's lines by outcome.
+
+    The counts come from what was written, so they add up to the files' data lines only if nothing
+    was lost on the way. Repeated lines and keys are all kept.
+    """
     warehouse = Warehouse.at(spark, output)
-    load_csv_files(warehouse, data_dir, RAW_TABLES, Run(as_of))
+    load_csv_files(warehouse, data_dir, Run(as_of))
 
     def outcomes(table: RawTable) -> DataFrame:
-        loaded = warehouse.raw_table(table).read().select(*named(outcome=literal(LOADED)))
-        lines = loaded.union(quarantine_table(warehouse, table).read().select("outcome"))
-        return lines.select(*named(file_name=literal(file_name(table))), "outcome")
+        loaded = warehouse.raw_table(table).read().select(F.lit(LOADED).alias("outcome"))
+        rejected = quarantine_table(warehouse, table).read().select("outcome")
+        return loaded.union(rejected).withColumn("file_name", F.lit(file_name(table)))
 
     lines = union_all(map(outcomes, RAW_TABLES))
-    return lines.groupBy("file_name", "outcome").agg(*named(line_count="count(*)"))
+    return lines.groupBy("file_name", "outcome").agg(F.count("*").alias("line_count"))
 
 
 def csv_transactions_load(
@@ -72,5 +46,42 @@ def csv_transactions_load(
 ) -> DataFrame:
     """Load only the payment file into its month-partitioned table, and return the stored rows."""
     warehouse = Warehouse.at(spark, output)
-    load_csv_files(warehouse, data_dir, [TRANSACTIONS], Run(as_of))
+    load_csv_file(warehouse, data_dir, Run(as_of), TRANSACTIONS)
     return warehouse.raw_table(TRANSACTIONS).read().select(*TRANSACTIONS.columns)
+
+
+def quarantine_table(warehouse: Warehouse, table: RawTable) -> StoredTable:
+    """The lines of a table's file that the last load rejected, each with its `outcome`."""
+    comment = f"Lines of {file_name(table)} that could not be loaded"
+    return warehouse.table(AUDIT, f"rejected_{table.name}", comment=comment)
+
+
+def load_csv_files(
+    warehouse: Warehouse, data_dir: str, run: Run, one_row_per_key: bool = False
+) -> None:
+    """Run `load_csv_file` for all seven raw tables."""
+    load = partial(load_csv_file, warehouse, data_dir, run, one_row_per_key=one_row_per_key)
+    run_concurrently(warehouse.spark, load, RAW_TABLES)
+
+
+def load_csv_file(
+    warehouse: Warehouse, data_dir: str, run: Run, table: RawTable, one_row_per_key: bool = False
+) -> None:
+    """Replace a raw table and its quarantine by the content of its file, which is parsed once.
+
+    With `one_row_per_key`, a table that is not an append log keeps only each key's first line.
+    """
+    target, quarantine = warehouse.raw_table(table), quarantine_table(warehouse, table)
+    if run.has_written(target) and run.has_written(quarantine):
+        return
+
+    is_rejected = F.col("outcome") != LOADED
+    lines = parse_lines(read_lines(warehouse.spark, data_dir, table), table)
+    lines = lines.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
+    with Scratch(warehouse.spark) as scratch:
+        lines = scratch.materialize(lines)
+        accepted = lines.where(~is_rejected)
+        if one_row_per_key and not table.append_log:
+            accepted = first_per_group(accepted, [table.key], ["line_id"])
+        run.write_once(quarantine, lines.where(is_rejected).drop(*table.columns))
+        run.write_once(target, conform(accepted, table, run.as_of))

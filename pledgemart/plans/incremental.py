@@ -13,23 +13,25 @@ from __future__ import annotations
 
 import logging
 from collections import ChainMap
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from pledgemart.functions.columns import fingerprint
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.sql import fingerprint, literal, named, one_of
-from pledgemart.models.activity import ACTIVITY_TIMES, KEY, monthly_activity
-from pledgemart.models.mart import BY_MART_MONTH, HAS_BEGUN, creator_months, mart_rows, mart_table
+from pledgemart.models.activity import ACTIVITY_TIMES, KEY, all_activity
+from pledgemart.models.mart import BY_MART_MONTH, creator_months, has_begun, mart_rows, mart_table
 from pledgemart.models.staging import stage
 from pledgemart.operators.joins import join_lookup, union_all
-from pledgemart.operators.upsert import months_of, upsert, with_merge_action
+from pledgemart.operators.upsert import upsert, with_merge_action
 from pledgemart.periods import AS_OF, Months
 from pledgemart.sources.raw import Tables, raw_tables
 from pledgemart.sources.schemas import CREATORS, LOADED_AT, PLEDGES, TIERS
 from pledgemart.sources.scratch import Scratch
+from pledgemart.sources.stored import months_of
 from pledgemart.sources.warehouse import Output, Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,6 +47,32 @@ _REPORTED = [
 ]
 
 
+def mart_incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    as_of: datetime = AS_OF,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Merge newly loaded rows into the stored mart, and say what that did to each of its rows.
+
+    A warehouse without a mart first gets the one that stood a month before the as-of time, so
+    that the result shows what the last month's loads have changed.
+    """
+    raw, target = raw_tables(spark, data_dir), IncrementalMart(Warehouse.at(spark, output))
+    if not target.mart.exists():
+        target.refresh(loaded_before(raw, Months.before(as_of, 1).opening))
+    before = target.mart.read()
+    target.refresh(raw, full_refresh)
+    return with_merge_action(target.mart.read().select(*KEY, *_REPORTED), before, KEY, _REPORTED)
+
+
+def loaded_before(raw: Tables, cutoff: datetime) -> Tables:
+    """The tables with their logs as they stood at a load time; unstamped rows count as later."""
+    logs = {name: raw[name].where(F.col(LOADED_AT) < cutoff) for name in ACTIVITY_TIMES}
+    return ChainMap(logs, raw)
+
+
 @dataclass(frozen=True)
 class LogPosition:
     """How far an append log reaches: its last load time, and its rows with and without one."""
@@ -53,19 +81,17 @@ class LogPosition:
     stamped_rows: int = 0
     unstamped_rows: int = 0
 
-    @property
-    def covers(self) -> str:
-        """Whether a row was loaded by then; null for a row without a load time."""
+    def is_later(self) -> Column:
+        """Whether a row has a load time beyond this position."""
         if self.loaded_through is None:
-            return f"if({LOADED_AT} IS NULL, NULL, false)"
-        return f"{LOADED_AT} <= TIMESTAMP {literal(self.loaded_through)}"
+            return F.isnotnull(LOADED_AT)
+        return F.col(LOADED_AT) > F.lit(self.loaded_through).cast("timestamp")
 
-    def added_since(self, earlier: LogPosition) -> str:
+    def added_since(self, earlier: LogPosition) -> Column:
         """Which rows may be new. Unstamped ones can't be told apart, so one more means them all."""
-        later = f"NOT ({earlier.covers})"
         if self.unstamped_rows == earlier.unstamped_rows:
-            return later
-        return f"{later} OR {LOADED_AT} IS NULL"
+            return earlier.is_later()
+        return earlier.is_later() | F.isnull(LOADED_AT)
 
 
 @dataclass(frozen=True)
@@ -109,94 +135,62 @@ class IncrementalMart:
             }
             self._merge(stage(raw), added, present)
         else:
-            self.mart.announce()
+            self.mart.sync_catalog()
 
     def _rebuild(self, staged: Tables, progress: Progress) -> None:
-        self._activity.replace(monthly_activity(staged))
+        self._activity.replace(all_activity(staged))
         times = staged["payment_transactions"].select("transaction_at")
-        rows = mart_rows(creator_months(staged["creators"], times), self._activity.read())
+        rows = mart_rows(creator_months(staged["creators"], times), [self._activity.read()])
         self.mart.replace(rows, asdict(progress))
 
     def _merge(self, staged: Tables, added: Tables, progress: Progress) -> None:
         with Scratch(self.mart.spark) as scratch:
-            touched = scratch.keep(_touched_cells(added, staged["pledges"]))
-            months = months_of(touched, "month_start_date")
-            recomputed = monthly_activity(_narrowed(staged, touched, months))
+            touched = scratch.materialize(_touched_cells(added, staged["pledges"]))
+            recomputed = all_activity(_narrowed(staged, touched))
             upsert(self._activity, recomputed.join(touched, KEY, "left_semi"), KEY)
 
-            cells = scratch.keep(self._outdated_cells(staged["creators"], added, touched))
+            cells = scratch.materialize(self._outdated_cells(staged["creators"], added, touched))
             activity = self._activity.read().join(cells, "creator_id", "left_semi")
-            upsert(self.mart, mart_rows(cells, activity), KEY, notes=asdict(progress))
+            upsert(self.mart, mart_rows(cells, [activity]), KEY, notes=asdict(progress))
 
     def _outdated_cells(self, creators: DataFrame, added: Tables, touched: DataFrame) -> DataFrame:
         """The creator-months whose mart rows have to be derived again, or for the first time."""
-        is_stored = one_of("string(month_start_date)", self.mart.months())
+        is_stored = F.col("month_start_date").cast("string").isin(self.mart.months())
         activity = self._activity.read().join(touched, "creator_id", "left_semi")
         corrected = _with_comparing_months(touched, activity).where(is_stored)
         billed = _with_month("payment_transactions", added["payment_transactions"])
-        opened = creator_months(creators, billed.where(f"NOT {is_stored}").select("transaction_at"))
-        return opened.unionByName(creators.join(corrected, "creator_id").where(HAS_BEGUN))
-
-
-def loaded_before(raw: Tables, cutoff: datetime) -> Tables:
-    """The tables with their logs as they stood at a load time; unstamped rows count as later."""
-    earlier = f"{LOADED_AT} < {literal(cutoff)}"
-    return ChainMap({name: raw[name].where(earlier) for name in ACTIVITY_TIMES}, raw)
-
-
-def mart_incremental_refresh(
-    spark: SparkSession,
-    data_dir: str,
-    output: Output = None,
-    as_of: datetime = AS_OF,
-    full_refresh: bool = False,
-) -> DataFrame:
-    """Merge newly loaded rows into the stored mart, and say what that did to each of its rows.
-
-    A warehouse without a mart first gets the one that stood a month before the as-of time, so
-    that the result shows what the last month's loads have changed.
-    """
-    raw, target = raw_tables(spark, data_dir), IncrementalMart(Warehouse.at(spark, output))
-    if not target.mart.exists():
-        target.refresh(loaded_before(raw, Months.before(as_of, 1).opening))
-    before = target.mart.read()
-    target.refresh(raw, full_refresh)
-    return with_merge_action(target.mart.read().select(*KEY, *_REPORTED), before, KEY, _REPORTED)
+        opened = creator_months(creators, billed.where(~is_stored).select("transaction_at"))
+        return opened.unionByName(creators.join(corrected, "creator_id").where(has_begun()))
 
 
 def _measure(raw: Tables, merged: Progress | None) -> tuple[Progress, bool]:
     """The state of the inputs, and whether log rows have only been appended since `merged`."""
     known = merged.positions if merged else dict.fromkeys(ACTIVITY_TIMES, LogPosition())
-    snapshots = [
-        raw[table.name].select(*named(name=literal(table.name), digest=fingerprint(table.columns)))
-        for table in _SNAPSHOTS
-    ]
-    logs = [
-        raw[name].select(
-            *named(
-                name=literal(name),
-                through=f"string(max({LOADED_AT}))",
-                stamped=f"count({LOADED_AT})",
-                unstamped=f"count_if({LOADED_AT} IS NULL)",
-                covered=f"count_if({position.covers})",
-            )
-        )
-        for name, position in known.items()
-    ]
-    found = {row.name: row for row in union_all([*snapshots, *logs]).collect()}
+    figures = {table.name: [fingerprint(table.columns).alias("digest")] for table in _SNAPSHOTS}
+    for name, position in known.items():
+        figures[name] = [
+            F.max(LOADED_AT).cast("string").alias("through"),
+            F.count(LOADED_AT).alias("stamped"),
+            F.count_if(F.isnull(LOADED_AT)).alias("unstamped"),
+            F.count_if(position.is_later()).alias("later"),
+        ]
+    summaries = (raw[name].select(F.lit(name).alias("name"), *figures[name]) for name in figures)
+    found = {row.name: row for row in union_all(summaries).collect()}
+
     digests = {table.name: found.pop(table.name).digest for table in _SNAPSHOTS}
     positions = {
         name: LogPosition(row.through, row.stamped, row.unstamped) for name, row in found.items()
     }
     logs_intact = all(
-        row.covered == known[name].stamped_rows and row.unstamped >= known[name].unstamped_rows
+        row.stamped - row.later == known[name].stamped_rows
+        and row.unstamped >= known[name].unstamped_rows
         for name, row in found.items()
     )
     return Progress(digests, positions), bool(merged) and digests == merged.digests and logs_intact
 
 
 def _with_month(name: str, rows: DataFrame) -> DataFrame:
-    return rows.select("*", *named(month_start_date=month_start(ACTIVITY_TIMES[name])))
+    return rows.withColumn("month_start_date", month_start(ACTIVITY_TIMES[name]))
 
 
 def _touched_cells(added: Tables, pledges: DataFrame) -> DataFrame:
@@ -204,26 +198,33 @@ def _touched_cells(added: Tables, pledges: DataFrame) -> DataFrame:
     dated = {name: _with_month(name, rows) for name, rows in added.items()}
     bills = dated["payment_transactions"].select("pledge_id", "month_start_date").distinct()
     sources = [*dated.values(), bills.join(pledges, "pledge_id")]
-    cells = union_all(rows.select(*KEY) for rows in sources)
-    return cells.where("month_start_date IS NOT NULL").distinct()
+    return union_all(rows.select(*KEY) for rows in sources).dropna().distinct()
 
 
 def _with_comparing_months(touched: DataFrame, activity: DataFrame) -> DataFrame:
     """The touched creator-months, and after each the next billed one, which is compared with it."""
-    billed = "if(billings IS NULL, NULL, month_start_date)"
-    in_order = "OVER (PARTITION BY creator_id ORDER BY month_start_date)"
-    linked = activity.select(*KEY, *named(next_billed=f"lead({billed}) IGNORE NULLS {in_order}"))
-    both = named(month_start_date="explode(array(month_start_date, next_billed))")
-    return linked.join(touched, KEY, "left_semi").select("creator_id", *both).dropna().distinct()
+    month = F.col("month_start_date")
+    backward = Window.partitionBy("creator_id").orderBy(month.desc())
+    later = backward.rowsBetween(Window.unboundedPreceding, -1)
+    next_billed = F.min(F.when(F.isnotnull("billings"), month)).over(later)
+    return (
+        activity.withColumn("next_billed", next_billed)
+        .join(touched, KEY, "left_semi")
+        .select("creator_id", F.explode(F.array(month, "next_billed")).alias("month_start_date"))
+        .dropna()
+        .distinct()
+    )
 
 
-def _narrowed(staged: Tables, touched: DataFrame, months: Collection[str]) -> Tables:
+def _narrowed(staged: Tables, touched: DataFrame) -> Tables:
     """The staged tables without rows that can't count in any touched creator-month."""
-    first, last = (f"timestamp({literal(pick(months, default=None))})" for pick in (min, max))
+    months = months_of(touched, "month_start_date")
+    opening = F.lit(min(months, default=None)).cast("timestamp")
+    close = F.add_months(F.lit(max(months, default=None)), 1).cast("timestamp")
 
     def in_range(name: str) -> DataFrame:
-        time = ACTIVITY_TIMES[name]
-        return staged[name].where(f"{time} >= {first} AND {time} < {last} + INTERVAL 1 MONTH")
+        time = F.col(ACTIVITY_TIMES[name])
+        return staged[name].where((time >= opening) & (time < close))
 
     def in_cells(name: str) -> DataFrame:
         rows = join_lookup(_with_month(name, in_range(name)), touched, KEY, "left_semi")

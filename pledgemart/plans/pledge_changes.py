@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pledgemart.models.pledges import (
     NEWNESS,
@@ -23,75 +24,75 @@ from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
-_KEY = ["pledge_id"]
 _POSITION = "feed_position"
 
 
-def current_table(warehouse: Warehouse) -> StoredTable:
-    """Each pledge's current row, with the time and id of the update that it came from."""
-    comment = "Each pledge with all changes applied"
-    return warehouse.table(MARTS, "current_pledges", ByMonth("started_at"), comment)
-
-
-def history_table(warehouse: Warehouse) -> StoredTable:
-    """The versions of each pledge, by the month they were closed in; open ones lie together."""
-    closed_in = ByMonth("coalesce(valid_to, TIMESTAMP '9999-12-01')")
-    comment = "One version per change of a pledge's tier, amount or status"
-    return warehouse.table(MARTS, "pledge_history", closed_in, comment)
-
-
-def pending_loads(
-    table: StoredTable, feed: DataFrame, loads: int
-) -> Iterator[tuple[DataFrame, Notes]]:
-    """The updates that a table has not taken in yet, in arrival order, as up to `loads` loads.
-
-    Each comes with the notes to publish with it, after which it is never offered again.
-    """
-    if (position := table.notes().get(_POSITION)) is not None:
-        feed = feed.where(f"update_id > {position}")
-    first, last = feed.selectExpr("min(update_id)", "max(update_id)").first()
-    if first is None:
-        return
-    cuts = {first - 1 + (last - first + 1) * load // loads for load in range(loads + 1)}
-    for after, through in pairwise(sorted(cuts)):
-        yield feed.where(f"update_id > {after} AND update_id <= {through}"), {_POSITION: through}
-
-
 def pledge_upsert(
     spark: SparkSession, data_dir: str, output: Output = None, loads: int = 2
 ) -> DataFrame:
     """Merge the pending updates into the current pledges, and compare each with the export.
 
-    The backlog is committed in `loads` steps, so a stop loses at most one of them.
+    A pledge takes all its values from its newest update, so an older change that arrives late
+    overwrites nothing. The backlog is committed in `loads` steps; a stop loses at most one of them.
     """
     raw, table = raw_tables(spark, data_dir), current_table(Warehouse.at(spark, output))
     if not table.exists():
         table.replace(exported_states(raw["pledges"]))
     for updates, notes in pending_loads(table, raw["pledge_updates"], loads):
-        upsert_latest(table, updated_states(updates), _KEY, NEWNESS, notes)
-    current = table.read().selectExpr(*PLEDGES.columns, "update_id AS last_update_id")
-    return with_merge_action(current, raw["pledges"], _KEY, PLEDGES.columns)
+        upsert_latest(table, updated_states(updates), "pledge_id", NEWNESS, notes)
+    current = table.read().select(*PLEDGES.columns, F.col("update_id").alias("last_update_id"))
+    return with_merge_action(current, raw["pledges"], ["pledge_id"], PLEDGES.columns)
 
 
 def pledge_history(
     spark: SparkSession, data_dir: str, output: Output = None, loads: int = 2
 ) -> DataFrame:
-    """Bring the type 2 history of pledges up to date in `loads` steps, and return it.
+    """Keep a type 2 history of pledges: one version per change of tier, amount or status.
 
-    A load replays the pledges that it touches from the export and the feed so far. That puts a
-    late change at its right time, and revives a change that had seemed to change nothing. The
-    export must therefore stay the one that the feed starts from.
+    Each of the `loads` replays the pledges that it touches from the export and the feed so far.
+    That puts a late change at its right time, and revives a change that had seemed to change
+    nothing. The export must therefore stay the one that the feed starts from.
     """
     raw, table = raw_tables(spark, data_dir), history_table(Warehouse.at(spark, output))
     exported, feed = exported_states(raw["pledges"]), raw["pledge_updates"]
     if not table.exists():
         table.replace(first_versions(exported))
     for updates, notes in pending_loads(table, feed, loads):
-        arrived = updated_states(feed.where(f"update_id <= {notes[_POSITION]}"))
-        states = exported.unionByName(arrived).select(*_KEY, *TERMS, *NEWNESS)
+        arrived = updated_states(feed.where(F.col("update_id") <= notes[_POSITION]))
+        states = exported.unionByName(arrived).select("pledge_id", *TERMS, *NEWNESS)
         with Scratch(spark) as scratch:
-            touched = scratch.keep(updates.select(*_KEY).distinct())
-            replayed = term_history(join_lookup(states, touched, _KEY, "left_semi"))
-            superseded = join_lookup(table.read(), touched, _KEY, "left_semi")
-            upsert(table, replayed, [*_KEY, "version"], superseded, notes)
+            touched = scratch.materialize(updates.select("pledge_id").distinct())
+            replayed = term_history(join_lookup(states, touched, ["pledge_id"], "left_semi"))
+            superseded = join_lookup(table.read(), touched, ["pledge_id"], "left_semi")
+            upsert(table, replayed, ["pledge_id", "version"], superseded, notes)
     return table.read()
+
+
+def current_table(warehouse: Warehouse) -> StoredTable:
+    """Each pledge's current row, with the time and id of the update that it came from."""
+    comment = "Each pledge with all changes applied"
+    return warehouse.table(MARTS, "current_pledges", ByMonth("started_at"), comment)
+
+
+def history_table(warehouse: Warehouse) -> StoredTable:
+    """The versions of each pledge, by the month they were closed in; open ones lie together."""
+    comment = "One version per change of a pledge's tier, amount or status"
+    return warehouse.table(MARTS, "pledge_history", ByMonth("valid_to"), comment)
+
+
+def pending_loads(
+    table: StoredTable, feed: DataFrame, loads: int
+) -> Iterator[tuple[DataFrame, Notes]]:
+    """The updates that a table has not taken in yet, in arrival order, as up to `loads` loads.
+
+    Each comes with the notes to publish with it, after which it is never offered again.
+    """
+    update_id = F.col("update_id")
+    if (position := table.notes().get(_POSITION)) is not None:
+        feed = feed.where(update_id > position)
+    first, last = feed.select(F.min(update_id), F.max(update_id)).first()
+    if first is None:
+        return
+    cuts = {first + (last - first + 1) * load // loads for load in range(loads + 1)}
+    for start, stop in pairwise(sorted(cuts)):
+        yield feed.where(update_id.between(start, stop - 1)), {_POSITION: stop - 1}

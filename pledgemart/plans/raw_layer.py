@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pledgemart.functions.columns import fingerprint
 from pledgemart.functions.money import cents, dollars_or_null
-from pledgemart.functions.sql import fingerprint, literal, named
 from pledgemart.operators.joins import union_all
 from pledgemart.periods import AS_OF
-from pledgemart.session import side_by_side
+from pledgemart.session import run_concurrently
 from pledgemart.sources.raw import conform, export_path, read_raw
 from pledgemart.sources.schemas import (
     CREATORS,
@@ -40,48 +41,23 @@ _CONTROL_AMOUNTS = {
 }
 
 
-def store_raw_tables(
-    warehouse: Warehouse, data_dir: str, tables: Sequence[RawTable], loaded_at: datetime = AS_OF
-) -> None:
-    """Replace stored raw tables by those of an export. If one is refused, none is replaced."""
-
-    def write(table: RawTable) -> Version:
-        delivered = warehouse.spark.read.parquet(export_path(data_dir, table.name))
-        return warehouse.raw_table(table).draft(conform(delivered, table, loaded_at))
-
-    for table, draft in zip(tables, side_by_side(warehouse.spark, write, tables), strict=True):
-        warehouse.raw_table(table).publish(draft)
-
-
-def recluster(table: StoredTable, old: DataFrame, keys: Sequence[str]) -> None:
-    """Rewrite a table's rows as few, evenly sized files that each hold a narrow range of `keys`.
-
-    Lookups by those keys can then skip most files. The new copy is published only after it has
-    been read back and found to hold the same rows as the `old` one.
-    """
-    draft = table.draft(old, cluster_by=keys)
-    digests = [rows.selectExpr(fingerprint(old.columns)) for rows in (old, table.scan(draft))]
-    before, after = union_all(digests).collect()
-    if before != after:
-        raise RuntimeError(f"The rewrite of {table.path} changed its rows and was not published")
-    table.publish(draft, table.notes())
-
-
 def raw_layer_build(
     spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Create the namespaces, store the seven raw tables, and count rows and keys per partition."""
+    """Create the namespaces, store the seven raw tables, and count rows and keys per partition.
+
+    Values are stored unchanged, repeats included. Pledges, transactions and events are partitioned
+    by month; each of the other tables gives one row without a month.
+    """
     warehouse = Warehouse.at(spark, output)
     warehouse.create_namespaces(RAW, STAGING, MARTS)
     store_raw_tables(warehouse, data_dir, RAW_TABLES, as_of)
 
-    def census(table: RawTable) -> DataFrame:
+    def counts(table: RawTable) -> DataFrame:
         partitions = [PARTITION_MONTH] if table.month_of else []
-        counts = named(row_count="count(*)", key_count=f"count(DISTINCT {table.key})")
-        counted = warehouse.raw_table(table).scan().groupBy(*partitions).agg(*counts)
-        return counted.select("*", *named(table_name=literal(table.name)))
+        return warehouse.raw_table(table).scan().groupBy(*partitions).agg(*_row_counts(table))
 
-    counted = union_all(map(census, RAW_TABLES))
+    counted = union_all(map(counts, RAW_TABLES))
     return counted.select("table_name", PARTITION_MONTH, "row_count", "key_count")
 
 
@@ -97,19 +73,50 @@ def raw_layout_optimize(spark: SparkSession, data_dir: str, output: Output = Non
         old = stored[table].read() if stored[table].exists() else read_raw(spark, data_dir, table)
         recluster(stored[table], old, CLUSTER_KEYS[table])
 
-    side_by_side(spark, rewrite, stored)
-
     def control_figures(table: RawTable) -> DataFrame:
         rows = stored[table].read()
-        total = dollars_or_null(f"sum({cents(_CONTROL_AMOUNTS.get(table, 'NULL'))})")
+        total = dollars_or_null(F.sum(cents(_CONTROL_AMOUNTS.get(table, F.lit(None)))))
         return rows.select(
-            *named(
-                table_name=literal(table.name),
-                row_count="count(*)",
-                key_count=f"count(DISTINCT {table.key})",
-                amount_total_usd=f"CAST({total} AS DECIMAL(22,2))",
-                file_count=f"{len(rows.inputFiles())}L",
-            )
+            *_row_counts(table),
+            total.cast("decimal(22,2)").alias("amount_total_usd"),
+            F.lit(len(rows.inputFiles())).cast("bigint").alias("file_count"),
         )
 
+    run_concurrently(spark, rewrite, stored)
     return union_all(map(control_figures, stored))
+
+
+def store_raw_tables(
+    warehouse: Warehouse, data_dir: str, tables: Sequence[RawTable], loaded_at: datetime = AS_OF
+) -> None:
+    """Replace stored raw tables by those of an export. If one is refused, none is replaced."""
+
+    def write(table: RawTable) -> Version:
+        # Read with the files' own columns, since a declared schema would hide which are missing.
+        delivered = warehouse.spark.read.parquet(export_path(data_dir, table.name))
+        return warehouse.raw_table(table).draft(conform(delivered, table, loaded_at))
+
+    for table, draft in zip(tables, run_concurrently(warehouse.spark, write, tables), strict=True):
+        warehouse.raw_table(table).publish(draft)
+
+
+def recluster(table: StoredTable, old: DataFrame, keys: Sequence[str]) -> None:
+    """Rewrite a table's rows as few, evenly sized files that each hold a narrow range of `keys`.
+
+    Lookups by those keys can then skip most files. The new copy is published only after it has
+    been read back and found to hold the same rows as the `old` one.
+    """
+    draft = table.draft(old, cluster_by=keys)
+    digest = fingerprint(old.columns)
+    before, after = old.select(digest).union(table.scan(draft).select(digest)).collect()
+    if before != after:
+        raise RuntimeError(f"The rewrite of {table.path} changed its rows and was not published")
+    table.publish(draft, table.notes())
+
+
+def _row_counts(table: RawTable) -> list[Column]:
+    return [
+        F.lit(table.name).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count_distinct(table.key).alias("key_count"),
+    ]

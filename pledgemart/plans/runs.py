@@ -8,23 +8,31 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from pledgemart.sources.stored import StoredTable
+from pledgemart.sources.stored import Notes, StoredTable
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Run:
-    """One logical run. Attempts that share `run_id` and `as_of` don't repeat finished writes."""
+    """One logical run. Attempts that share a `run_id` don't repeat each other's finished writes."""
 
     as_of: datetime
     run_id: str | None = None
 
+    def has_written(self, table: StoredTable) -> bool:
+        """Whether an earlier attempt published the table; if so, its catalog entry is renewed."""
+        if self.run_id is None or table.notes() != self._stamp:
+            return False
+        log.info("Run %s has already written %s", self.run_id, table.path)
+        table.sync_catalog()
+        return True
+
     def write_once(self, table: StoredTable, rows: DataFrame) -> None:
         """Replace a table's content, unless an earlier attempt of this run has done so."""
-        stamp = {"run_id": self.run_id, "as_of": self.as_of.isoformat()}
-        if self.run_id is not None and table.notes() == stamp:
-            log.info("Run %s has already written %s", self.run_id, table.path)
-            table.announce()
-        else:
-            table.replace(rows, stamp)
+        if not self.has_written(table):
+            table.replace(rows, self._stamp)
+
+    @property
+    def _stamp(self) -> Notes:
+        return {"run_id": self.run_id}

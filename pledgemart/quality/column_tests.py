@@ -10,14 +10,15 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemart.functions.business import PLAN_FEE_RATES
-from pledgemart.functions.sql import inline_table, named, one_of, stack
+from pledgemart.functions.columns import any_of, one_row_each
 from pledgemart.models.mart import load_mart
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.joins import union_all
+from pledgemart.sources.local import local_table
 from pledgemart.sources.raw import LazyTables, Tables
 from pledgemart.sources.schemas import CREATORS, PATRONS, RAW_TABLES, RawTable
 from pledgemart.sources.stored import StoredTable
@@ -38,14 +39,14 @@ class ColumnTest:
     accepted: tuple[str, ...] = ()
     parent: RawTable | None = None
 
-    @property
-    def suspect(self) -> str:
-        """Which rows may break the rule."""
+    def is_suspect(self) -> Column:
+        """Whether a row may break the rule; for keys, that depends on the other rows."""
+        value = F.col(self.column)
         if self.kind == NOT_NULL:
-            return f"{self.column} IS NULL"
+            return value.isNull()
         if self.kind == ACCEPTED_VALUES:
-            return f"NOT {one_of(self.column, self.accepted)}"
-        return f"{self.column} IS NOT NULL"
+            return ~value.isin(*self.accepted)
+        return value.isNotNull()
 
 
 _KEYS = [*((table.name, table.key) for table in RAW_TABLES), (MART_MODEL, "creator_month_key")]
@@ -99,18 +100,27 @@ def count_values(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     The keys of parent tables are counted along with the rest, so foreign keys need no join.
     """
     cells = defaultdict(list)
+
+    def count(model: str, test_no: int, column: str, where: Column, is_parent: bool) -> None:
+        value = F.col(column).cast("string")
+        cells[model].append(
+            {"test_no": test_no, "value": value, "is_parent": is_parent, "counts": where}
+        )
+
     for number, test in enumerate(tests):
-        cells[test.model].append((str(number), f"string({test.column})", "false", test.suspect))
+        count(test.model, number, test.column, test.is_suspect(), is_parent=False)
         if test.parent:
-            cells[test.parent.name].append((str(number), test.parent.key, "true", "true"))
+            count(test.parent.name, number, test.parent.key, F.lit(True), is_parent=True)
+
+    # The first filter reaches the scan, which can then skip files without any suspect row.
     values = union_all(
-        tables[model]
-        .where(" OR ".join(suspect for *_, suspect in rows))
-        .select(stack(rows, "test_no", "value", "is_parent", "suspect"))
-        for model, rows in cells.items()
+        tables[model].where(any_of(cell["counts"] for cell in own)).select(one_row_each(*own))
+        for model, own in cells.items()
+    ).where("counts")
+    return values.groupBy("test_no", "value").agg(
+        F.count_if(~F.col("is_parent")).alias("row_count"),
+        F.bool_or("is_parent").alias("has_parent"),
     )
-    totals = named(row_count="count_if(NOT is_parent)", has_parent="bool_or(is_parent)")
-    return values.where("suspect").groupBy("test_no", "value").agg(*totals)
 
 
 def find_failures(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
@@ -122,19 +132,22 @@ def find_failures(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
 
 def run_tests(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     """One row per test. `failures` counts values for `unique` and `accepted_values`, else rows."""
-    totals = _offences(tables, tests).groupBy("test_no")
-    totals = totals.agg(*named(value_count="count(*)", row_count="sum(row_count)"))
-    counts_values = one_of("test", [UNIQUE, ACCEPTED_VALUES])
-    failures = f"coalesce(if({counts_values}, value_count, row_count), 0)"
+    totals = (
+        _offences(tables, tests)
+        .groupBy("test_no")
+        .agg(F.count("*").alias("bad_values"), F.sum("row_count").alias("bad_rows"))
+    )
+    counts_values = F.col("test").isin(UNIQUE, ACCEPTED_VALUES)
+    failures = F.zeroifnull(F.when(counts_values, F.col("bad_values")).otherwise(F.col("bad_rows")))
     results = _labels(totals.sparkSession, tests).join(totals, "test_no", "left")
     return results.select(
-        "model", "column_name", "test", *named(failures=failures, passed=f"{failures} = 0")
+        "model", "column_name", "test", failures.alias("failures"), (failures == 0).alias("passed")
     )
 
 
 def all_passed(results: DataFrame) -> bool:
     """The overall verdict on the results of `run_tests`."""
-    return results.where("NOT passed").isEmpty()
+    return results.where(~F.col("passed")).isEmpty()
 
 
 def failures_table(warehouse: Warehouse) -> StoredTable:
@@ -145,7 +158,8 @@ def failures_table(warehouse: Warehouse) -> StoredTable:
 def data_test_suite(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Run the declared tests on the staged tables and the mart, or on one `model` of them.
 
-    A failing test is a row of the result, not an error, so it never hides the others.
+    A failing test is a row of the result, not an error, so it never hides the others;
+    `all_passed` gives the overall verdict.
     """
     staged = staged_tables(spark, data_dir)
     models = LazyTables(
@@ -162,14 +176,16 @@ def stored_test_failures(spark: SparkSession, data_dir: str, output: Output = No
     tests = [test for test in DECLARED_TESTS if test.model != MART_MODEL]
     table = failures_table(Warehouse.at(spark, output))
     table.replace(find_failures(staged_tables(spark, data_dir), tests))
-    return table.read().where("failing_value IS NOT NULL")
+    return table.read().where(F.isnotnull("failing_value"))
 
 
 def _offences(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
-    unique = one_of("test_no", [no for no, test in enumerate(tests) if test.kind == UNIQUE])
-    return count_values(tables, tests).where(f"NOT has_parent AND row_count > if({unique}, 1, 0)")
+    unique = [number for number, test in enumerate(tests) if test.kind == UNIQUE]
+    tolerated_rows = F.col("test_no").isin(unique).cast("int")
+    counted = count_values(tables, tests)
+    return counted.where(~F.col("has_parent") & (F.col("row_count") > tolerated_rows))
 
 
 def _labels(spark: SparkSession, tests: Sequence[ColumnTest]) -> DataFrame:
     rows = [(number, test.model, test.column, test.kind) for number, test in enumerate(tests)]
-    return inline_table(spark, rows, "test_no", "model", "column_name", "test")
+    return local_table(spark, rows, "test_no", "model", "column_name", "test")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import literal, named
 from pledgemart.operators.joins import union_all
 from pledgemart.periods import AS_OF
 from pledgemart.sources.raw import read_raw
@@ -18,17 +18,20 @@ MAX_AGE = timedelta(hours=24)
 def source_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, max_age: timedelta = MAX_AGE
 ) -> DataFrame:
-    """Each raw table's last load. It is stale if that is older than `max_age`, or unknown."""
-    last = f"max({LOADED_AT})"
-    figures = named(
-        last_loaded_at=last,
-        age_seconds=f"timestampdiff(SECOND, {last}, {literal(as_of)})",
-        is_stale=f"coalesce({last} < {literal(as_of - max_age)}, true)",
-        row_count="count(*)",
-        unstamped_rows=f"count_if({LOADED_AT} IS NULL)",
-    )
+    """Each raw table's last load, to check before a build; it is stale if too old or unknown.
+
+    `unstamped_rows` counts the rows without a load time, which the age says nothing about.
+    """
+    last = F.max(LOADED_AT)
+    figures = [
+        last.alias("last_loaded_at"),
+        F.timestamp_diff("SECOND", last, F.lit(as_of)).alias("age_seconds"),
+        (last.isNull() | (last < as_of - max_age)).alias("is_stale"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.isnull(LOADED_AT)).alias("unstamped_rows"),
+    ]
     return union_all(
-        read_raw(spark, data_dir, table).select(*named(table_name=literal(table.name)), *figures)
+        read_raw(spark, data_dir, table).select(F.lit(table.name).alias("table_name"), *figures)
         for table in RAW_TABLES
     )
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.dates import day_number
-from pledgemart.functions.sql import inline_table, literal, named, stack, sum_if
+from pledgemart.functions.columns import any_of, one_row_each, sum_if
 from pledgemart.operators.intervals import merge_intervals
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.periods import AS_OF
@@ -18,7 +19,8 @@ from pledgemart.quality.column_tests import (
     count_values,
     run_tests,
 )
-from pledgemart.sources.raw import Tables, raw_tables
+from pledgemart.sources.local import local_table
+from pledgemart.sources.raw import raw_tables
 from pledgemart.sources.schemas import (
     CREATORS,
     PATRONS,
@@ -48,20 +50,21 @@ FOREIGN_KEYS = tuple(
     if column in _PARENT_BY_COLUMN
 )
 
-# Per table, the rules that a row can break by itself, apart from lying in the future.
-_ROW_RULES = {
-    "creators": {"time_order": "first_pledge_received_at < created_at"},
-    "patrons": {"time_order": "first_pledge_at < created_at"},
-    "tiers": {"time_order": "archived_at < created_at", "non_positive_amount": "price_usd <= 0"},
-    "pledges": {
-        "time_order": "least(ended_at, pause_started_at) < started_at",
-        "non_positive_amount": "pledge_amount_usd <= 0",
-    },
-    "payment_transactions": {"non_positive_amount": "gross_amount_usd <= 0"},
+# Per table, the amount that must be positive, and the time that none of the others may precede.
+_POSITIVE_AMOUNTS = {
+    "tiers": "price_usd",
+    "pledges": "pledge_amount_usd",
+    "payment_transactions": "gross_amount_usd",
+}
+_ORDERED_TIMES = {
+    "creators": ("created_at", "first_pledge_received_at"),
+    "patrons": ("created_at", "first_pledge_at"),
+    "tiers": ("created_at", "archived_at"),
+    "pledges": ("started_at", "ended_at", "pause_started_at"),
 }
 
 _PAIR = ["patron_id", "creator_id"]
-_FOREVER = "TIMESTAMP '99999-01-01'"
+_FOREVER = "99999-01-01"
 
 
 def orphaned_pledges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,61 +76,85 @@ def orphaned_pledges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every foreign key: the rows that name a parent, and those whose parent is missing."""
-    totals = {
-        "checked_rows": "sum(row_count)",
-        "orphan_rows": sum_if("NOT has_parent", "row_count"),
-        "orphan_values": "count_if(NOT has_parent)",
-    }
+    """For each of the twelve foreign keys, the rows that name a parent and those that lack it.
+
+    Clean keys are listed too. `orphan_values` tells one missing parent with many children from
+    many missing parents.
+    """
+    is_orphan = ~F.col("has_parent")
     values = count_values(raw_tables(spark, data_dir), FOREIGN_KEYS)
-    found = values.groupBy("test_no").agg(*named(**totals))
-    labels = ["child_table", "child_column", "parent_table"]
+    found = values.groupBy("test_no").agg(
+        F.sum("row_count").alias("checked_rows"),
+        sum_if(is_orphan, "row_count").alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_values"),
+    )
     keys = [(no, key.model, key.column, key.parent.name) for no, key in enumerate(FOREIGN_KEYS)]
-    audited = inline_table(spark, keys, "test_no", *labels).join(found, "test_no", "left")
-    return audited.select(*labels, *named(**{name: f"coalesce({name}, 0)" for name in totals}))
+    labels = local_table(spark, keys, "test_no", "child_table", "child_column", "parent_table")
+    return labels.join(found, "test_no", "left").drop("test_no").fillna(0)
 
 
 def required_column_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in every column that the raw schemas require; a load would refuse them."""
     tests = [
-        ColumnTest(table.name, field.name, NOT_NULL)
+        ColumnTest(table.name, column, NOT_NULL)
         for table in RAW_TABLES
-        for field in table.fields
-        if field.required
+        for column in table.required_columns
     ]
-    results = run_tests(raw_tables(spark, data_dir), tests)
-    return results.selectExpr("model AS table_name", "column_name", "failures AS null_rows")
+    return run_tests(raw_tables(spark, data_dir), tests).select(
+        F.col("model").alias("table_name"), "column_name", F.col("failures").alias("null_rows")
+    )
 
 
 def first_pledge_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts whose recorded first-pledge time contradicts their earliest pledge.
 
-    A creator's must equal it. A patron's may be earlier, as old pledges can be missing.
+    A creator's must equal it, since it decides where the creator's mart rows begin. A patron's may
+    be earlier, as old pledges can be missing.
     """
     raw = raw_tables(spark, data_dir)
+    recorded, earliest = F.col("recorded_at"), F.col("earliest_started_at")
 
-    def offenders(entity: str, accounts: RawTable, recorded: str, offends: str) -> DataFrame:
-        earliest = raw["pledges"].groupBy(accounts.key)
-        earliest = earliest.agg(*named(earliest_started_at="min(started_at)"))
-        labels = named(entity=literal(entity), entity_id=accounts.key, recorded_at=recorded)
-        joined = raw[accounts.name].join(earliest, accounts.key, "left")
-        return joined.select(*labels, "earliest_started_at").where(offends)
+    def compare(entity: str, accounts: RawTable, recorded_in: str) -> DataFrame:
+        starts = raw["pledges"].groupBy(accounts.key).agg(F.min("started_at").alias("started_at"))
+        joined = raw[accounts.name].join(starts, accounts.key, "left")
+        return joined.select(
+            F.lit(entity).alias("entity"),
+            F.col(accounts.key).alias("entity_id"),
+            F.col(recorded_in).alias("recorded_at"),
+            F.col("started_at").alias("earliest_started_at"),
+        )
 
-    differs = "recorded_at IS DISTINCT FROM earliest_started_at"
-    too_late = "coalesce(recorded_at > earliest_started_at, earliest_started_at IS NOT NULL)"
-    creators = offenders("creator", CREATORS, "first_pledge_received_at", differs)
-    return creators.unionByName(offenders("patron", PATRONS, "first_pledge_at", too_late))
+    creators = compare("creator", CREATORS, "first_pledge_received_at")
+    patrons = compare("patron", PATRONS, "first_pledge_at")
+    is_too_late = earliest.isNotNull() & (recorded.isNull() | (recorded > earliest))
+    return creators.where(~recorded.eqNullSafe(earliest)).unionByName(patrons.where(is_too_late))
 
 
 def row_rule_violations(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """The records with future dates, non-positive amounts, times out of order or too many tiers."""
+    """The records with future dates, non-positive amounts, times out of order or too many tiers.
+
+    There is one row per record and broken rule, however often the record repeats. A null time
+    breaks no rule, and neither does a post whose creator is unknown.
+    """
     raw = raw_tables(spark, data_dir)
-    own_rules = [_broken_row_rules(raw[table.name], table, as_of) for table in RAW_TABLES]
-    return union_all([*own_rules, _posts_before_creator(raw), _too_many_tiers(raw)]).distinct()
+    found = [_offenders(raw[table.name], table, _row_rules(table, as_of)) for table in RAW_TABLES]
+
+    creators = raw["creators"].select("creator_id", "created_at")
+    posts = join_lookup(raw["posts"], creators, ["creator_id"])
+    is_early = F.col("published_at") <= F.col("created_at")
+    found.append(_offenders(posts, POSTS, {"post_before_creator": is_early}))
+
+    tier_counts = creators.join(raw["tiers"].groupBy("creator_id").count(), "creator_id")
+    found.append(_offenders(tier_counts, CREATORS, {"too_many_tiers": F.col("count") > MAX_TIERS}))
+    return union_all(found).distinct()
 
 
 def events_outside_pledges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The engagement events that happened while the patron had no pledge to the creator."""
+    """The engagement events that happened while the patron had no pledge to the creator.
+
+    A pledge covers its start and its end, whatever its status. The `reason` is `never_pledged` if
+    the two have no pledge at all, else `outside_period`.
+    """
     raw = raw_tables(spark, data_dir)
     return uncovered_events(raw["engagement_events"], raw["pledges"])
 
@@ -140,55 +167,57 @@ def uncovered_events(events: DataFrame, pledges: DataFrame) -> DataFrame:
     at most one period per day, and those to one short list. Pledges that end on the day they start
     are listed per day instead, and checked only against the events that are still left.
     """
-    periods = pledges.select(*_PAIR, "started_at", *named(ended_at=f"nvl(ended_at, {_FOREVER})"))
-    start_day, end_day = day_number("started_at"), day_number("ended_at")
-    lasting = periods.where(f"{end_day} > {start_day}").groupBy(*_PAIR, *named(day=start_day))
-    lasting = lasting.agg(*named(started_at="min(started_at)", ended_at="max(ended_at)"))
-    brief = periods.where(f"{end_day} = {start_day} AND ended_at >= started_at")
-    brief = brief.groupBy(*_PAIR, *named(day=start_day), "started_at")
-    brief = brief.agg(*named(ended_at="max(ended_at)"))
-
-    pairs = periods.select(*_PAIR, *named(has_pledged="true")).distinct()
-    coverage = pairs.join(_listed(lasting, _PAIR), _PAIR, "left")
-    left = _outside(events.select("event_id", *_PAIR, "event_at"), coverage, _PAIR)
-    left = materialize(left).select("*", *named(day=day_number("event_at")))
-    left = _outside(left, _listed(brief, [*_PAIR, "day"]), [*_PAIR, "day"])
-    reason = "if(has_pledged, 'outside_period', 'never_pledged')"
-    return left.select("event_id", *_PAIR, "event_at", *named(reason=reason))
-
-
-def _outside(events: DataFrame, period_lists: DataFrame, keys: list[str]) -> DataFrame:
-    covered = "exists(periods, period -> event_at BETWEEN period.started_at AND period.ended_at)"
-    joined = join_lookup(events, period_lists, keys, "left")
-    return joined.where(f"{covered} IS NOT TRUE").drop("periods")
-
-
-def _listed(periods: DataFrame, keys: list[str]) -> DataFrame:
-    merged = merge_intervals(periods, keys, "started_at", "ended_at")
-    return merged.groupBy(*keys).agg(*named(periods="collect_list(struct(started_at, ended_at))"))
-
-
-def _violation(table: RawTable, rule: str) -> list[str]:
-    return [f"{literal(table.name)} AS table_name", f"{table.key} AS record_id", f"{rule} AS rule"]
-
-
-def _broken_row_rules(rows: DataFrame, table: RawTable, as_of: datetime) -> DataFrame:
-    future = [f"{field.name} > {literal(as_of)}" for field in table.fields if field.type == TIME]
-    rules = {"future_date": " OR ".join(future), **_ROW_RULES.get(table.name, {})}
-    verdicts = stack([(literal(rule), test) for rule, test in rules.items()], "rule", "broken")
+    start, end, day = F.col("started_at"), F.col("ended_at"), F.col("day")
+    periods = pledges.withColumns(
+        {"day": F.to_date(start), "ended_at": F.coalesce(end, F.lit(_FOREVER).cast("timestamp"))}
+    )
+    lasting = (
+        periods.where(F.to_date(end) > day)
+        .groupBy(*_PAIR, day)
+        .agg(F.min(start).alias("started_at"), F.max(end).alias("ended_at"))
+    )
+    brief = (
+        periods.where((F.to_date(end) == day) & (end >= start))
+        .groupBy(*_PAIR, day, start)
+        .agg(F.max(end).alias("ended_at"))
+    )
+
+    columns = ["event_id", *_PAIR, "event_at"]
+    candidates = materialize(_outside(events.select(*columns), lasting, _PAIR))
+    left = _outside(candidates.withColumn("day", F.to_date("event_at")), brief, [*_PAIR, "day"])
+    pairs = pledges.select(*_PAIR).distinct().withColumn("reason", F.lit("outside_period"))
+    explained = join_lookup(left, pairs, _PAIR, "left", keyed_like=candidates)
+    return explained.select(*columns, F.coalesce("reason", F.lit("never_pledged")).alias("reason"))
+
+
+def _outside(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
+    """The events that lie in none of the periods with the same keys."""
+    lists = (
+        merge_intervals(periods, keys, "started_at", "ended_at")
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("started_at", "ended_at")).alias("periods"))
+    )
+    time = F.col("event_at")
+    is_covered = F.exists("periods", lambda span: time.between(span.started_at, span.ended_at))
+    joined = join_lookup(events, lists, keys, "left")
+    return joined.where(~F.coalesce(is_covered, F.lit(False))).drop("periods")
+
+
+def _row_rules(table: RawTable, as_of: datetime) -> dict[str, Column]:
+    """The rules that a row of the table can break by itself, each as the condition that does."""
+    times = [field.name for field in table.fields if field.type == TIME]
+    rules = {"future_date": any_of(F.col(time) > as_of for time in times)}
+    if table.name in _POSITIVE_AMOUNTS:
+        rules["non_positive_amount"] = F.col(_POSITIVE_AMOUNTS[table.name]) <= 0
+    if table.name in _ORDERED_TIMES:
+        first, *later = _ORDERED_TIMES[table.name]
+        rules["time_order"] = any_of(F.col(time) < F.col(first) for time in later)
+    return rules
+
+
+def _offenders(rows: DataFrame, table: RawTable, rules: Mapping[str, Column]) -> DataFrame:
+    verdicts = one_row_each(*({"rule": rule, "is_broken": test} for rule, test in rules.items()))
+    record = [F.lit(table.name).alias("table_name"), F.col(table.key).alias("record_id")]
     # The first filter reaches the scan, which then skips files without any offending row.
-    offending = rows.where(" OR ".join(rules.values())).select(table.key, verdicts)
-    return offending.where("broken").selectExpr(*_violation(table, "rule"))
-
-
-def _posts_before_creator(raw: Tables) -> DataFrame:
-    posts = raw["posts"].select("post_id", "creator_id", "published_at")
-    joined = join_lookup(posts, raw["creators"].select("creator_id", "created_at"), ["creator_id"])
-    early = joined.where("published_at <= created_at")
-    return early.selectExpr(*_violation(POSTS, "'post_before_creator'"))
-
-
-def _too_many_tiers(raw: Tables) -> DataFrame:
-    crowded = raw["tiers"].groupBy("creator_id").count().where(f"count > {MAX_TIERS}")
-    known = raw["creators"].join(crowded, "creator_id", "left_semi")
-    return known.selectExpr(*_violation(CREATORS, "'too_many_tiers'"))
+    offending = rows.where(any_of(rules.values()))
+    return offending.select(*record, verdicts).where("is_broken").drop("is_broken")

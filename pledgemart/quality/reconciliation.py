@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.business import IS_PAYMENT, IS_REVENUE, PLAN_FEE_RATES, value_tier
+from pledgemart.functions.business import PLAN_FEE_RATES, is_payment, is_revenue
+from pledgemart.functions.columns import look_up, sum_if
 from pledgemart.functions.dates import month_start
-from pledgemart.functions.money import cents, dollars, dollars_or_null, total
+from pledgemart.functions.money import MONEY, cents, dollars, dollars_or_null
 from pledgemart.functions.ratios import percent
-from pledgemart.functions.sql import named, translate
-from pledgemart.models.staging import staged_tables
+from pledgemart.models.staging import staged_tables, value_tier
 from pledgemart.operators.joins import join_lookup
 from pledgemart.sources.raw import raw_tables, read_raw
 from pledgemart.sources.schemas import TRANSACTIONS
@@ -20,72 +21,76 @@ TOLERANCE_CENTS = 1
 
 def amount_discrepancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transaction rows whose fees and net don't add up to the gross; a null share passes."""
-    shares = " + ".join(map(cents, ["platform_fee_usd", "processing_fee_usd", "net_amount_usd"]))
-    gap = f"{cents('gross_amount_usd')} - ({shares})"
-    offending = read_raw(spark, data_dir, TRANSACTIONS).where(f"abs({gap}) > {TOLERANCE_CENTS}")
+    shares = cents("platform_fee_usd") + cents("processing_fee_usd") + cents("net_amount_usd")
+    gap = cents("gross_amount_usd") - shares
+    offending = read_raw(spark, data_dir, TRANSACTIONS).where(F.abs(gap) > TOLERANCE_CENTS)
     return offending.select(
         "transaction_id",
         "gross_amount_usd",
-        *named(calculated_gross=dollars(shares), discrepancy=dollars(gap)),
+        dollars(shares).alias("calculated_gross"),
+        dollars(gap).alias("discrepancy"),
     )
 
 
 def fee_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Platform fees as charged and as the creator's plan calls for, per plan and month.
 
-    A plan without a known rate has no expected fee, and so nothing over- or undercharged.
+    It covers the collected payments of known creators, and takes a missing fee as none charged. A
+    plan without a known rate has no expected fee, and so nothing over- or undercharged.
     """
     staged = staged_tables(spark, data_dir)
-    price_point = named(
-        month_start_date=month_start("transaction_at"),
-        gross=cents("gross_amount_usd"),
-        charged=f"coalesce({cents('platform_fee_usd')}, 0)",
-    )
+    collected = staged["payment_transactions"].where(is_revenue())
     # A creator has few price points, so even the largest brings few rows to the join.
-    payments = staged["payment_transactions"].where(IS_REVENUE).groupBy("creator_id", *price_point)
-    planned = payments.agg(*named(payments="count(*)")).join(staged["creators"], "creator_id")
-    expected = f"bigint(round(gross * {translate('plan_type', PLAN_FEE_RATES)}))"
+    price_points = collected.groupBy(
+        "creator_id",
+        month_start("transaction_at").alias("month_start_date"),
+        cents("gross_amount_usd").alias("gross"),
+        F.zeroifnull(cents("platform_fee_usd")).alias("charged"),
+    ).count()
+
+    payments, charged = F.col("count"), F.col("charged")
+    expected = F.round(F.col("gross") * look_up("plan_type", PLAN_FEE_RATES)).cast("bigint")
+    excess = charged - expected
+    planned = price_points.join(staged["creators"], "creator_id")
     return planned.groupBy("plan_type", "month_start_date").agg(
-        *named(
-            payment_count="sum(payments)",
-            charged_fees_usd=dollars("sum(payments * charged)"),
-            expected_fees_usd=dollars_or_null(f"sum(payments * {expected})"),
-            overcharged=f"sum(payments * int(charged - {expected} > {TOLERANCE_CENTS}))",
-            undercharged=f"sum(payments * int({expected} - charged > {TOLERANCE_CENTS}))",
-        )
+        F.sum(payments).alias("payment_count"),
+        dollars(F.sum(payments * charged)).alias("charged_fees_usd"),
+        dollars_or_null(F.sum(payments * expected)).alias("expected_fees_usd"),
+        F.sum(payments * (excess > TOLERANCE_CENTS).cast("int")).alias("overcharged"),
+        F.sum(payments * (excess < -TOLERANCE_CENTS).cast("int")).alias("undercharged"),
     )
 
 
 def transaction_pledge_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, how often transactions disagree with their pledge on creator, patron or amount.
 
-    Some amount mismatches are expected: a pledge shows only its amount after the last tier change.
+    Transactions of unknown pledges are left to `foreign_key_audit`. Some amount mismatches are
+    expected: a pledge shows only its amount after the last tier change.
     """
     raw = raw_tables(spark, data_dir)
     transactions = raw["payment_transactions"].select(
         "pledge_id",
         "patron_id",
         "creator_id",
-        "gross_amount_usd",
-        *named(is_payment=IS_PAYMENT, month_start_date=month_start("transaction_at")),
+        F.when(is_payment(), cents("gross_amount_usd")).alias("paid"),
+        month_start("transaction_at").alias("month_start_date"),
     )
     pledges = raw["pledges"].select(
         "pledge_id",
-        "pledge_amount_usd",
-        *named(pledge_patron="patron_id", pledge_creator="creator_id"),
+        F.col("patron_id").alias("pledge_patron"),
+        F.col("creator_id").alias("pledge_creator"),
+        cents("pledge_amount_usd").alias("pledged"),
     )
-    amount_differs = "is_payment AND gross_amount_usd <> pledge_amount_usd"
-    by_month = join_lookup(transactions, pledges, ["pledge_id"]).groupBy("month_start_date")
-    return by_month.agg(
-        *named(
-            checked_rows="count(*)",
-            creator_mismatches="count_if(creator_id <> pledge_creator)",
-            patron_mismatches="count_if(patron_id <> pledge_patron)",
-            payment_rows="count_if(is_payment)",
-            amount_mismatches=f"count_if({amount_differs})",
-            amount_gap_usd=total("gross_amount_usd - pledge_amount_usd", where=amount_differs),
-            amount_mismatch_pct=percent(f"count_if({amount_differs})", "count_if(is_payment)"),
-        )
+    gap = F.col("paid") - F.col("pledged")
+    checked = join_lookup(transactions, pledges, ["pledge_id"])
+    return checked.groupBy("month_start_date").agg(
+        F.count("*").alias("checked_rows"),
+        F.count_if(F.col("creator_id") != F.col("pledge_creator")).alias("creator_mismatches"),
+        F.count_if(F.col("patron_id") != F.col("pledge_patron")).alias("patron_mismatches"),
+        F.count("paid").alias("payment_rows"),
+        F.count_if(gap != 0).alias("amount_mismatches"),
+        dollars(sum_if(gap != 0, gap)).alias("amount_gap_usd"),
+        percent(F.count_if(gap != 0), F.count("paid")).alias("amount_mismatch_pct"),
     )
 
 
@@ -93,19 +98,23 @@ def lifetime_spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     """The patrons whose recorded spend is below what they paid, and the value tier of each sum.
 
     A higher record is normal, since accounts are older than the transaction log. A payment that
-    was delivered several times counts once, at its greatest amount.
+    was delivered several times counts once, at its greatest amount; refunds subtract nothing.
     """
-    raw = raw_tables(spark, data_dir)
-    payments = raw["payment_transactions"].where(IS_REVENUE).groupBy("patron_id", "transaction_id")
-    payments = payments.agg(*named(amount=f"max({cents('gross_amount_usd')})"))
-    paid = payments.groupBy("patron_id").agg(*named(paid="sum(amount)"))
-    amounts = named(recorded_usd=dollars(cents("lifetime_spend_usd")), paid_usd=dollars("paid"))
-    compared = raw["patrons"].join(paid, "patron_id", "left").select("patron_id", *amounts)
-    return compared.where("recorded_usd < paid_usd").select(
-        "*",
-        *named(
-            shortfall_usd=dollars(cents("paid_usd - recorded_usd")),
-            recorded_tier=value_tier("recorded_usd"),
-            paid_tier=value_tier("paid_usd"),
-        ),
+    staged = staged_tables(spark, data_dir)
+    spending = (
+        staged["payment_transactions"]
+        .where(is_revenue())
+        .groupBy("patron_id", "transaction_id")
+        .agg(F.max(cents("gross_amount_usd")).alias("amount"))
+        .groupBy("patron_id")
+        .agg(F.sum("amount").alias("paid_cents"))
     )
+    recorded, paid = F.col("lifetime_spend_usd"), dollars("paid_cents")
+    behind = staged["patrons"].join(spending, "patron_id", "left").where(recorded < paid)
+    return behind.select(
+        "patron_id",
+        recorded.cast(MONEY).alias("recorded_usd"),
+        paid.alias("paid_usd"),
+        (paid - recorded).cast(MONEY).alias("shortfall_usd"),
+        F.col("patron_value_tier").alias("recorded_tier"),
+    ).withColumn("paid_tier", value_tier("paid_usd"))

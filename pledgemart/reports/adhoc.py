@@ -9,18 +9,21 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.functions.sql import inline_table
 from pledgemart.models.calendar import DIM_DATE, TIME_SPINE, dim_date, time_spine
 from pledgemart.models.mart import MART, load_mart
 from pledgemart.models.staging import STAGING_VIEWS
 from pledgemart.periods import AS_OF
+from pledgemart.sources.local import local_table
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import TABLES_BY_NAME
 
 _STAGING = {view.name: view for view in STAGING_VIEWS}
 _CALENDARS = {TIME_SPINE: time_spine, DIM_DATE: dim_date}
 
-RELATIONS = (*TABLES_BY_NAME, *_STAGING, *_CALENDARS, MART)
+# Other names that analysts' queries commonly use.
+_ALIASES = {"transactions": "payment_transactions", f"fct_{MART}": MART}
+
+RELATIONS = (*TABLES_BY_NAME, *_STAGING, *_CALENDARS, MART, *_ALIASES)
 
 # Does a fast start pay? Mixes a raw table, a staging view and the mart.
 EXAMPLE_QUESTION = """
@@ -48,6 +51,7 @@ def open_relation(
     spark: SparkSession, data_dir: str, name: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """Any of `RELATIONS` by name."""
+    name = _ALIASES.get(name, name)
     if name in TABLES_BY_NAME:
         return read_raw(spark, data_dir, TABLES_BY_NAME[name])
     if name in _STAGING:
@@ -74,7 +78,7 @@ def describe(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         comment = metadata.pop("comment", "")
         details = ", ".join(f"{key}={value}" for key, value in metadata.items())
         rows.append((field.name, field.dataType.simpleString(), comment, details))
-    return inline_table(spark, rows, "column_name", "type", "comment", "metadata")
+    return local_table(spark, rows, "column_name", "type", "comment", "metadata")
 
 
 def adhoc_analysis(
@@ -84,9 +88,10 @@ def adhoc_analysis(
     parameters: Mapping[str, Any] | None = None,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Run Spark SQL in which `RELATIONS` are tables and `:name` stands for a parameter.
+    """Run an analyst's Spark SQL over the raw tables, staging views, calendars and mart.
 
-    Only relations whose name occurs in the text are opened, as views of this session.
+    `:name` in the text stands for a parameter. Only those of `RELATIONS` whose name occurs in it
+    are opened, as views of this session.
     """
     for name in set(re.findall(r"\w+", sql.lower())).intersection(RELATIONS):
         open_relation(spark, data_dir, name, as_of).createOrReplaceTempView(name)

@@ -2,76 +2,75 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.money import total
+from pledgemart.functions.columns import sums
+from pledgemart.functions.money import cents, sum_usd
 from pledgemart.functions.ratios import rounded_mean
-from pledgemart.functions.sql import named
 from pledgemart.models.activity import Section
 from pledgemart.models.mart import load_mart
 from pledgemart.operators.joins import join_null_safe
-from pledgemart.session import side_by_side
+from pledgemart.session import run_concurrently
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import StoredTable
+from pledgemart.sources.stored import StoredTable, Version
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
 GRAIN = ["month_start_date", "creator_category"]
 
 DASHBOARDS = {
-    "platform": {
-        "gross_mrr_usd": total("gross_mrr_usd"),
-        "active_patrons": "sum(active_patrons)",
-        "gross_revenue_usd": total("gross_revenue_usd"),
-    },
-    "creator": {
-        "top_creator_id": "min(struct(-gross_mrr_usd, creator_id)).creator_id",
-        "top_creator_mrr_usd": "max(gross_mrr_usd)",
-    },
-    "health": {
-        "avg_churn_rate": rounded_mean("patron_churn_rate_pct"),
-        "avg_decline_rate": rounded_mean("decline_rate_pct"),
-        "avg_collection_rate": rounded_mean("collection_rate_pct"),
-    },
-    "engagement": {
-        "total_views": "sum(total_views)",
-        "total_likes": "sum(total_likes)",
-        "total_comments": "sum(total_comments)",
-    },
+    "platform": ["gross_mrr_usd", "active_patrons", "gross_revenue_usd"],
+    "creator": ["top_creator_id", "top_creator_mrr_usd"],
+    "health": ["avg_churn_rate", "avg_decline_rate", "avg_collection_rate"],
+    "engagement": ["total_views", "total_likes", "total_comments"],
 }
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
+    """Refresh the four dashboards, and return their stored figures per month and category."""
+    warehouse = Warehouse.at(spark, output)
+    sections = Section.PLEDGES | Section.PAYMENTS | Section.ENGAGEMENT
+    refresh_dashboards(warehouse, load_mart(spark, data_dir, sections))
+    stored = [dashboard_table(warehouse, name).read() for name in DASHBOARDS]
+    return reduce(lambda left, right: join_null_safe(left, right, GRAIN, "inner"), stored)
+
+
 def dashboard_table(warehouse: Warehouse, dashboard: str) -> StoredTable:
     """The stored figures of one dashboard."""
     comment = f"Figures of the {dashboard} dashboard per month and category"
     return warehouse.table(MARTS, f"dashboard_{dashboard}", comment=comment)
 
 
+def dashboard_figures(mart: DataFrame) -> DataFrame:
+    """The columns of all dashboards. Of creators with the same top MRR, the least id is named."""
+    by_mrr = F.struct(-cents("gross_mrr_usd"), "creator_id")
+    return mart.groupBy(*GRAIN).agg(
+        sum_usd("gross_mrr_usd").alias("gross_mrr_usd"),
+        sum_usd("gross_revenue_usd").alias("gross_revenue_usd"),
+        F.min(by_mrr)["creator_id"].alias("top_creator_id"),
+        F.max("gross_mrr_usd").alias("top_creator_mrr_usd"),
+        rounded_mean("patron_churn_rate_pct").alias("avg_churn_rate"),
+        rounded_mean("decline_rate_pct").alias("avg_decline_rate"),
+        rounded_mean("collection_rate_pct").alias("avg_collection_rate"),
+        *sums("active_patrons", "total_views", "total_likes", "total_comments"),
+    )
+
+
 def refresh_dashboards(warehouse: Warehouse, mart: DataFrame) -> None:
     """Replace all dashboard tables.
 
     The figures come from a single pass over the mart, so the dashboards cannot disagree, and none
     is published until all are written.
     """
-    figures = mart.groupBy(*GRAIN).agg(*named(**ChainMap(*DASHBOARDS.values())))
     tables = {name: dashboard_table(warehouse, name) for name in DASHBOARDS}
     with Scratch(warehouse.spark) as scratch:
-        figures = scratch.keep(figures)
-        drafts = side_by_side(
-            warehouse.spark,
-            lambda name: tables[name].draft(figures.select(*GRAIN, *DASHBOARDS[name])),
-            tables,
-        )
-    for table, draft in zip(tables.values(), drafts, strict=True):
-        table.publish(draft)
+        figures = scratch.materialize(dashboard_figures(mart))
 
+        def write(name: str) -> Version:
+            return tables[name].draft(figures.select(*GRAIN, *DASHBOARDS[name]))
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:
-    """Refresh the four dashboards and return their stored figures side by side."""
-    warehouse = Warehouse.at(spark, output)
-    sections = Section.PLEDGES | Section.PAYMENTS | Section.ENGAGEMENT
-    refresh_dashboards(warehouse, load_mart(spark, data_dir, sections))
-    stored = [dashboard_table(warehouse, name).read() for name in DASHBOARDS]
-    return reduce(lambda left, right: join_null_safe(left, right, GRAIN, "inner"), stored)
+        drafts = run_concurrently(warehouse.spark, write, tables)
+    for table, draft in zip(tables.values(), drafts, strict=True):
+        table.publish(draft)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.money import MONEY, total
-from pledgemart.functions.ratios import mean, percent
-from pledgemart.functions.sql import first_match, literal, named, stack
+from pledgemart.functions.columns import one_row_each
+from pledgemart.functions.money import MONEY, sum_usd
+from pledgemart.functions.ratios import exact_mean, percent
 from pledgemart.models.activity import KEY, Section
 from pledgemart.models.mart import load_mart
 from pledgemart.models.mart_columns import declared
@@ -19,66 +21,41 @@ _KPI_SECTIONS = Section.PLEDGES | Section.PAYMENTS | Section.ENGAGEMENT
 
 @dataclass(frozen=True)
 class Bands:
-    """The limits between the grades of a rate. A rate on either limit is a warning."""
+    """The grades of a rate: a warning from `low` to `high`, both included, and those outside."""
 
-    healthy_beyond: int
-    critical_beyond: int
+    below: str
+    low: int
+    high: int
+    above: str
 
-    def grade(self, rate: str) -> str:
+    def grade(self, rate: Column) -> Column:
         """`healthy`, `warning` or `critical`; null for a null rate."""
-        better, worse = "<>" if self.healthy_beyond < self.critical_beyond else "><"
-        return first_match(
-            {
-                f"{rate} {better} {self.healthy_beyond}": "healthy",
-                f"{rate} {worse} {self.critical_beyond}": "critical",
-                f"{rate} IS NOT NULL": "warning",
-            }
+        return (
+            F.when(rate < self.low, self.below)
+            .when(rate <= self.high, "warning")
+            .when(rate > self.high, self.above)
         )
 
 
 # Limits in percent.
-CHURN_BANDS = Bands(healthy_beyond=5, critical_beyond=10)
-COLLECTION_BANDS = Bands(healthy_beyond=95, critical_beyond=90)
-DECLINE_BANDS = Bands(healthy_beyond=10, critical_beyond=15)
+CHURN_BANDS = Bands("healthy", 5, 10, "critical")
+COLLECTION_BANDS = Bands("critical", 90, 95, "healthy")
+DECLINE_BANDS = Bands("healthy", 10, 15, "critical")
 
 
-def grade_rates(mart: DataFrame) -> DataFrame:
-    """The churn, collection and decline rate of each mart row, with their grades."""
-    return mart.select(
+def health_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each creator-month's churn, collection and decline rate, as healthy, warning or critical."""
+    return load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS).select(
         *KEY,
         "patron_churn_rate_pct",
         "collection_rate_pct",
         "decline_rate_pct",
-        *named(
-            churn_band=CHURN_BANDS.grade("patron_churn_rate_pct"),
-            collection_band=COLLECTION_BANDS.grade("collection_rate_pct"),
-            decline_band=DECLINE_BANDS.grade("decline_rate_pct"),
-        ),
+        CHURN_BANDS.grade(F.col("patron_churn_rate_pct")).alias("churn_band"),
+        COLLECTION_BANDS.grade(F.col("collection_rate_pct")).alias("collection_band"),
+        DECLINE_BANDS.grade(F.col("decline_rate_pct")).alias("decline_band"),
     )
 
 
-def find_breaches(mart: DataFrame) -> DataFrame:
-    """One row per mart row and column whose value lies beyond the threshold in its metadata."""
-    checks = [
-        (literal(name), name, f"CAST({limit} AS {MONEY})", f"{name} {beyond} {limit}")
-        for key, beyond in (("alert_above", ">"), ("alert_below", "<"))
-        for name, limit in declared(mart, key).items()
-    ]
-    checked = mart.select(*KEY, stack(checks, "metric", "metric_value", "threshold", "breached"))
-    return checked.where("breached").drop("breached")
-
-
-def select_kpis(mart: DataFrame) -> DataFrame:
-    """The mart cut down to the columns that its metadata flags as KPIs."""
-    flagged = [name for name, is_kpi in declared(mart, "kpi").items() if is_kpi]
-    return mart.select(*KEY, *flagged)
-
-
-def health_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each creator-month's churn, collection and decline rate, graded."""
-    return grade_rates(load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS))
-
-
 def health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every breach of an alert threshold; a null rate or one on the limit is none."""
     return find_breaches(load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS))
@@ -90,16 +67,40 @@ def creator_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The platform's KPIs per month. Those of each creator are published as `KPI_VIEW`."""
+    """The platform's six KPIs per month; those of each creator are published as a view.
+
+    The take and collection rates come from the month's totals, while the engagement rate is the
+    mean over the creators who have one.
+    """
     mart = load_mart(spark, data_dir, _KPI_SECTIONS)
     select_kpis(mart).createOrReplaceTempView(KPI_VIEW)
+    mrr, revenue = sum_usd("gross_mrr_usd"), sum_usd("gross_revenue_usd")
     return mart.groupBy("month_start_date").agg(
-        *named(
-            gross_mrr_usd=total("gross_mrr_usd"),
-            active_patrons="sum(active_patrons)",
-            net_creator_earnings_usd=total("net_creator_earnings_usd"),
-            take_rate_pct=percent(total("platform_fees_usd"), total("gross_revenue_usd")),
-            collection_rate_pct=percent(total("gross_revenue_usd"), total("gross_mrr_usd")),
-            patron_engagement_rate_pct=mean("patron_engagement_rate_pct"),
-        )
+        mrr.alias("gross_mrr_usd"),
+        F.sum("active_patrons").alias("active_patrons"),
+        sum_usd("net_creator_earnings_usd").alias("net_creator_earnings_usd"),
+        percent(sum_usd("platform_fees_usd"), revenue).alias("take_rate_pct"),
+        percent(revenue, mrr).alias("collection_rate_pct"),
+        exact_mean("patron_engagement_rate_pct").alias("patron_engagement_rate_pct"),
     )
+
+
+def find_breaches(mart: DataFrame) -> DataFrame:
+    """One row per mart row and column whose value lies beyond the threshold in its metadata."""
+    checks = [
+        {
+            "metric": name,
+            "metric_value": F.col(name),
+            "threshold": F.lit(threshold).cast(MONEY),
+            "is_breached": is_beyond(F.col(name), threshold),
+        }
+        for key, is_beyond in {"alert_above": operator.gt, "alert_below": operator.lt}.items()
+        for name, threshold in declared(mart, key).items()
+    ]
+    return mart.select(*KEY, one_row_each(*checks)).where("is_breached").drop("is_breached")
+
+
+def select_kpis(mart: DataFrame) -> DataFrame:
+    """The mart cut down to the columns that its metadata flags as KPIs."""
+    flagged = [name for name, is_kpi in declared(mart, "kpi").items() if is_kpi]
+    return mart.select(*KEY, *flagged)

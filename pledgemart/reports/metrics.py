@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.money import total
-from pledgemart.functions.ratios import mean, percent
-from pledgemart.functions.sql import literal, named, one_of, stack
+from pledgemart.functions.columns import ColumnOrName, one_row_each
+from pledgemart.functions.money import sum_usd
+from pledgemart.functions.ratios import exact_mean, percent
 from pledgemart.models.activity import Section
 from pledgemart.models.calendar import time_spine
 from pledgemart.models.mart import load_mart
@@ -19,159 +20,75 @@ from pledgemart.operators.spine import with_each_month
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import CREATORS
 
-GRAINS = ("month", "quarter", "year")
+Filters = Mapping[str, Collection[object]]
 
 
 @dataclass(frozen=True)
 class Metric:
-    """An aggregate over mart rows; `when_empty` is its value for a period without any."""
+    """A summed measure or, with `percent_of`, its percentage of another measure's sum."""
 
-    expression: str
     description: str
-    when_empty: int | None = 0
+    measure: str
+    percent_of: str | None = None
+
+    def value(self) -> Column:
+        """The metric of a row of summed measures."""
+        return percent(self.measure, self.percent_of) if self.percent_of else F.col(self.measure)
+
+
+# Each measure's column in the mart. All of them can be added up in any number of steps.
+MONEY_MEASURES = {
+    "mrr": "gross_mrr_usd",
+    "revenue": "gross_revenue_usd",
+    "earnings": "net_creator_earnings_usd",
+    "platform_fees": "platform_fees_usd",
+}
+COUNT_MEASURES = {"patrons": "active_patrons", "creator_months": "one"}
+
+METRICS = {
+    "platform_total_mrr": Metric("Gross MRR; over several months a sum, not a balance", "mrr"),
+    "patrons": Metric("Active patrons, once per creator and month", "patrons"),
+    "total_revenue": Metric("Collected payments", "revenue"),
+    "total_platform_fees": Metric("The platform's share of the revenue", "platform_fees"),
+    "earnings": Metric("The creators' share of the revenue", "earnings"),
+    "platform_take_rate": Metric("Fees in percent of revenue", "platform_fees", "revenue"),
+    "creator_count": Metric("Creators, once per month", "creator_months"),
+}
+
+# Each dimension's column in the mart. Time is a dimension too, at each of the mart's grains.
+DIMENSIONS = {
+    "creator": "creator_id",
+    "category": "creator_category",
+    "plan": "plan_type",
+    "country": "creator_country",
+}
+GRAINS = ("month", "quarter", "year")
+TIME_DIMENSIONS = {f"report_{grain}": grain for grain in GRAINS}
 
 
-@dataclass(frozen=True)
-class SemanticModel:
-    """Metrics and dimensions over a monthly table.
+def query_metrics(
+    mart: DataFrame, metrics: Sequence[str], by: Sequence[str] = (), where: Filters | None = None
+) -> DataFrame:
+    """Metrics by dimensions. `where` lists the values to keep per dimension, None included.
 
-    Time is a dimension too, named `report_month`, `report_quarter` or `report_year`.
+    A name that is not declared is refused. Ratios are taken from each group's totals.
     """
-
-    month_column: str
-    dimensions: Mapping[str, str]
-    metrics: Mapping[str, Metric]
-
-    def query(
-        self,
-        mart: DataFrame,
-        metrics: Sequence[str],
-        by: Sequence[str] = (),
-        where: Mapping[str, Collection[object]] | None = None,
-    ) -> DataFrame:
-        """Metrics by dimensions. `where` lists the values to keep per dimension, None included."""
-        for dimension, values in (where or {}).items():
-            value = self._dimension(dimension)
-            kept = one_of(value, values) + (f" OR {value} IS NULL" if None in values else "")
-            mart = mart.where(kept)
-        groups = named(**{name: self._dimension(name) for name in by})
-        return mart.groupBy(*groups).agg(*named(**self._aggregates(metrics)))
-
-    def breakdowns(
-        self,
-        mart: DataFrame,
-        metrics: Sequence[str],
-        grains: Sequence[str],
-        dimensions: Sequence[str],
-    ) -> DataFrame:
-        """Metrics at several grains, overall and by each dimension in turn, in one pass."""
-        slices = {"all": "CAST(NULL AS STRING)"} | {
-            name: f"CAST({self._dimension(name)} AS STRING)" for name in dimensions
-        }
-        cells = [
-            (literal(grain), self._period(grain), literal(dimension), value)
-            for grain in grains
-            for dimension, value in slices.items()
-        ]
-        keys = ("grain", "period_start", "dimension", "dimension_value")
-        copies = mart.select("*", stack(cells, *keys))
-        return copies.groupBy(*keys).agg(*named(**self._aggregates(metrics)))
-
-    def gap_filled(
-        self, mart: DataFrame, metrics: Sequence[str], groups: DataFrame, spine: DataFrame
-    ) -> DataFrame:
-        """Metrics for every month of a daily spine and every row of dimensions in `groups`."""
-        by = ["report_month", *groups.columns]
-        grid = with_each_month(groups.distinct(), spine, "report_month")
-        found = join_null_safe(grid, self.query(mart, metrics, by), by, "left")
-        filled = {
-            name: f"coalesce({name}, {literal(self.metrics[name].when_empty)})" for name in metrics
-        }
-        return found.select(*by, *named(**filled))
-
-    def _period(self, grain: str) -> str:
-        _require_declared("grain", [grain], GRAINS)
-        return self.month_column if grain == "month" else f"trunc({self.month_column}, '{grain}')"
-
-    def _dimension(self, name: str) -> str:
-        periods = {f"report_{grain}": self._period(grain) for grain in GRAINS}
-        dimensions = periods | dict(self.dimensions)
-        _require_declared("dimension", [name], dimensions)
-        return dimensions[name]
-
-    def _aggregates(self, metrics: Sequence[str]) -> dict[str, str]:
-        _require_declared("metric", metrics, self.metrics)
-        return {name: self.metrics[name].expression for name in metrics}
-
-
-def _require_declared(kind: str, names: Iterable[str], known: Collection[str]) -> None:
-    for name in names:
-        if name not in known:
-            raise ValueError(f"Unknown {kind} {name!r}; choose from {', '.join(known)}")
-
-
-CREATOR_PERFORMANCE = SemanticModel(
-    month_column="month_start_date",
-    dimensions={
-        "creator": "creator_id",
-        "category": "creator_category",
-        "plan": "plan_type",
-        "country": "creator_country",
-    },
-    metrics={
-        "platform_total_mrr": Metric(
-            total("gross_mrr_usd"), "Gross MRR; over several months a sum, not a balance"
-        ),
-        "patrons": Metric("sum(active_patrons)", "Active patrons, once per creator and month"),
-        "total_revenue": Metric(total("gross_revenue_usd"), "Collected payments"),
-        "total_platform_fees": Metric(total("platform_fees_usd"), "The platform's share"),
-        "earnings": Metric(total("net_creator_earnings_usd"), "The creators' share"),
-        "platform_take_rate": Metric(
-            percent(total("platform_fees_usd"), total("gross_revenue_usd")),
-            "Fees as a percentage of revenue, taken from the totals",
-            when_empty=None,
-        ),
-        "creator_count": Metric("count(*)", "Creators, once per month"),
-    },
-)
-
-
-def roll_up(mart: DataFrame, **groups: str) -> DataFrame:
-    """Every measure per group, summed or averaged as the column's own metadata says."""
-    units = declared(mart, "unit")
-    aggregates = {"creator_months": "count(*)"}
-    for name, aggregation in declared(mart, "aggregation").items():
-        _require_declared("aggregation", [aggregation], ("sum", "average"))
-        summed = total(name) if units.get(name) == "usd" else f"sum({name})"
-        aggregates[name] = mean(name) if aggregation == "average" else summed
-    return mart.groupBy(*named(**groups)).agg(*named(**aggregates))
+    for name, values in (where or {}).items():
+        is_listed = _dimension(name).isin(*values)
+        mart = mart.where(is_listed | _dimension(name).isNull() if None in values else is_listed)
+    return _measures(mart, by).select(*by, *_values(metrics))
 
 
-def query_metrics(
-    spark: SparkSession,
-    data_dir: str,
-    metrics: Sequence[str],
-    by: Sequence[str] = (),
-    where: Mapping[str, Collection[object]] | None = None,
-) -> DataFrame:
-    """Put a question to `CREATOR_PERFORMANCE`; a name that it doesn't declare is refused."""
-    mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
-    return CREATOR_PERFORMANCE.query(mart, metrics, by, where)
+def load_measured_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with the sections that the declared metrics need."""
+    return load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
 
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """MRR, patrons, revenue, fees, earnings and take rate by month, category, plan and country."""
     return query_metrics(
-        spark,
-        data_dir,
-        metrics=[
-            "platform_total_mrr",
-            "patrons",
-            "total_revenue",
-            "total_platform_fees",
-            "earnings",
-            "platform_take_rate",
-        ],
+        load_measured_mart(spark, data_dir),
+        metrics=[name for name in METRICS if name != "creator_count"],
         by=["report_month", "category", "plan", "country"],
     )
 
@@ -179,32 +96,86 @@ def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_by_time_grain(
     spark: SparkSession, data_dir: str, grains: Sequence[str] = GRAINS
 ) -> DataFrame:
-    """The headline metrics per period, overall and by category, plan and country.
+    """The headline metrics per month, quarter and year, overall and by category, plan and country.
 
-    The mart is monthly, so a finer grain is refused.
+    The mart is monthly, so a finer grain is refused. It is added up once, by month and all three
+    dimensions, and only those totals are repeated for each grain and dimension.
     """
-    return CREATOR_PERFORMANCE.breakdowns(
-        load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS),
-        ["platform_total_mrr", "total_revenue", "total_platform_fees", "platform_take_rate"],
-        grains,
-        ["category", "plan", "country"],
-    )
+    dimensions = ["category", "plan", "country"]
+    metrics = ["platform_total_mrr", "total_revenue", "total_platform_fees", "platform_take_rate"]
+    slices = {"all": None} | {name: F.col(name) for name in dimensions}
+    cells = [
+        {
+            "grain": grain,
+            "period_start": F.trunc("report_month", _declared("grain", grain, GRAINS)),
+            "dimension": dimension,
+            "dimension_value": value,
+        }
+        for grain in grains
+        for dimension, value in slices.items()
+    ]
+    finest = _measures(load_measured_mart(spark, data_dir), ["report_month", *dimensions])
+    totals = _add_up(finest.select("*", one_row_each(*cells)), by=list(cells[0]))
+    return totals.select(*cells[0], *_values(metrics))
 
 
 def metrics_gap_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue metrics per category for every month of the time spine, so charts have no holes."""
-    return CREATOR_PERFORMANCE.gap_filled(
-        load_mart(spark, data_dir, Section.PAYMENTS),
-        ["creator_count", "total_revenue", "total_platform_fees", "platform_take_rate"],
-        groups=read_raw(spark, data_dir, CREATORS).select("category"),
-        spine=time_spine(spark),
-    )
+    by = ["report_month", "category"]
+    metrics = ["creator_count", "total_revenue", "total_platform_fees", "platform_take_rate"]
+    categories = read_raw(spark, data_dir, CREATORS).select("category").distinct()
+    grid = with_each_month(categories, time_spine(spark), "report_month")
+    measured = _measures(load_mart(spark, data_dir, Section.PAYMENTS), by)
+    return join_null_safe(grid, measured, by, "left").fillna(0).select(*by, *_values(metrics))
 
 
 def mart_rollup_declared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All mart measures per category and quarter, each by its declared aggregation."""
-    return roll_up(
-        load_mart(spark, data_dir),
-        creator_category="creator_category",
-        quarter_start_date="trunc(month_start_date, 'quarter')",
+    """All mart measures per category and quarter, each by its declared aggregation.
+
+    Rates become unweighted means of creator-months, and patron counts add up across months.
+    """
+    quarter = F.trunc("month_start_date", "quarter").alias("quarter_start_date")
+    return roll_up(load_mart(spark, data_dir), "creator_category", quarter)
+
+
+def roll_up(mart: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    """Every measure per group, summed or averaged as the column's own metadata says."""
+    units = declared(mart, "unit")
+    aggregates = [F.count("*").alias("creator_months")]
+    for name, aggregation in declared(mart, "aggregation").items():
+        methods: dict[str, Callable[[str], Column]] = {
+            "sum": sum_usd if units.get(name) == "usd" else F.sum,
+            "average": exact_mean,
+        }
+        aggregates.append(methods[_declared("aggregation", aggregation, methods)](name).alias(name))
+    return mart.groupBy(*groups).agg(*aggregates)
+
+
+def _measures(mart: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The measures that a mart has the columns for, summed by dimensions."""
+    rows = mart.withColumns({"one": F.lit(1)} | {name: _dimension(name) for name in by})
+    names = {column: name for name, column in (MONEY_MEASURES | COUNT_MEASURES).items()}
+    return _add_up(rows.withColumnsRenamed(names), by)
+
+
+def _add_up(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*by).agg(
+        *(sum_usd(name).alias(name) for name in MONEY_MEASURES if name in rows.columns),
+        *(F.sum(name).alias(name) for name in COUNT_MEASURES if name in rows.columns),
     )
+
+
+def _values(metrics: Sequence[str]) -> list[Column]:
+    return [METRICS[_declared("metric", name, METRICS)].value().alias(name) for name in metrics]
+
+
+def _dimension(name: str) -> Column:
+    if _declared("dimension", name, DIMENSIONS | TIME_DIMENSIONS) in DIMENSIONS:
+        return F.col(DIMENSIONS[name])
+    return F.trunc("month_start_date", TIME_DIMENSIONS[name])
+
+
+def _declared(kind: str, name: str, known: Collection[str]) -> str:
+    if name not in known:
+        raise ValueError(f"Unknown {kind} {name!r}; choose from {', '.join(known)}")
+    return name

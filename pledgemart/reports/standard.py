@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemart.functions.money import total
-from pledgemart.functions.ratios import rounded_mean, rounded_percent
-from pledgemart.functions.sql import literal, named
+from pledgemart.functions.columns import sums
+from pledgemart.functions.money import sum_usd
+from pledgemart.functions.ratios import rounded_mean, rounded_percent, rounded_ratio
 from pledgemart.models.activity import Section
 from pledgemart.models.mart import load_latest_month, load_mart
 from pledgemart.operators.joins import union_all
@@ -16,134 +16,165 @@ from pledgemart.sources.schemas import PLEDGES, RAW_TABLES, TRANSACTIONS
 
 
 def top_creators_by_revenue(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The creator names with the most revenue over all months; namesakes are added together."""
-    mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
-    totals = mart.groupBy("creator_name").agg(
-        *named(total_revenue=total("gross_revenue_usd"), total_patrons="sum(active_patrons)")
+    """The creator names with the most revenue over all months; namesakes are added together.
+
+    `total_patrons` adds up the months, so it counts patron-months rather than people.
+    """
+    return (
+        load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
+        .groupBy("creator_name")
+        .agg(
+            sum_usd("gross_revenue_usd").alias("total_revenue"),
+            F.sum("active_patrons").alias("total_patrons"),
+        )
+        .orderBy(F.desc("total_revenue"), "creator_name")
+        .limit(top)
     )
-    return totals.orderBy(F.desc("total_revenue"), "creator_name").limit(top)
 
 
 def top_creators_latest_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The creators with the highest MRR in the latest month."""
-    latest = load_latest_month(spark, data_dir, Section.PLEDGES | Section.ENGAGEMENT).select(
-        "creator_id",
-        "creator_name",
-        "creator_category",
-        "plan_type",
-        "gross_mrr_usd",
-        "active_patrons",
-        "patron_engagement_rate_pct",
+    """The creators with the highest MRR in the latest month that has a transaction."""
+    return (
+        load_latest_month(spark, data_dir, Section.PLEDGES | Section.ENGAGEMENT)
+        .select(
+            "creator_id",
+            "creator_name",
+            "creator_category",
+            "plan_type",
+            "gross_mrr_usd",
+            "active_patrons",
+            "patron_engagement_rate_pct",
+        )
+        .orderBy(F.desc("gross_mrr_usd"), "creator_id")
+        .limit(top)
     )
-    return latest.orderBy(F.desc("gross_mrr_usd"), "creator_id").limit(top)
 
 
 def high_performing_creators(
     spark: SparkSession, data_dir: str, engagement_above: int = 50, mrr_above: int = 1000
 ) -> DataFrame:
     """The creators with both a high engagement rate and a high MRR in the latest month."""
-    sections = Section.PLEDGES | Section.CONTENT | Section.ENGAGEMENT
-    latest = load_latest_month(spark, data_dir, sections).select(
-        "creator_id",
-        "creator_name",
-        "creator_category",
-        "gross_mrr_usd",
-        "patron_engagement_rate_pct",
-        "posts_published",
+    return (
+        load_latest_month(spark, data_dir, Section.PLEDGES | Section.CONTENT | Section.ENGAGEMENT)
+        .where(F.col("patron_engagement_rate_pct") > engagement_above)
+        .where(F.col("gross_mrr_usd") > mrr_above)
+        .select(
+            "creator_id",
+            "creator_name",
+            "creator_category",
+            "gross_mrr_usd",
+            "patron_engagement_rate_pct",
+            "posts_published",
+        )
+        .orderBy(F.desc("gross_mrr_usd"), "creator_id")
     )
-    engaging = latest.where(F.col("patron_engagement_rate_pct") > engagement_above)
-    earning = engaging.where(F.col("gross_mrr_usd") > mrr_above)
-    return earning.orderBy(F.desc("gross_mrr_usd"), "creator_id")
 
 
 def monthly_platform_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, fees, patrons and creators per month. A patron of two creators counts twice."""
-    mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
-    totals = mart.groupBy("month_start_date").agg(
-        *named(
-            total_revenue=total("gross_revenue_usd"),
-            total_platform_fees=total("platform_fees_usd"),
-            total_patrons="sum(active_patrons)",
-            active_creators="count(*)",
+    """Revenue, fees, patrons and creators per month.
+
+    A patron of two creators counts twice, and a creator counts from their first pledge on, with
+    or without activity.
+    """
+    return (
+        load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
+        .groupBy("month_start_date")
+        .agg(
+            sum_usd("gross_revenue_usd").alias("total_revenue"),
+            sum_usd("platform_fees_usd").alias("total_platform_fees"),
+            F.sum("active_patrons").alias("total_patrons"),
+            F.count("*").alias("active_creators"),
         )
+        .orderBy("month_start_date")
     )
-    return totals.orderBy("month_start_date")
 
 
 def churn_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Churned patrons per category, and the mean churn and collection rate of a creator-month."""
-    mart = load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
-    totals = mart.groupBy("creator_category").agg(
-        *named(
-            avg_churn_rate=rounded_mean("patron_churn_rate_pct"),
-            avg_collection_rate=rounded_mean("collection_rate_pct"),
-            total_churned="sum(churned_patrons)",
+    """Churned patrons per category, and the mean churn and collection rate of a creator-month.
+
+    The means are unweighted, so a small creator's month counts as much as a large one's.
+    """
+    return (
+        load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
+        .groupBy("creator_category")
+        .agg(
+            rounded_mean("patron_churn_rate_pct").alias("avg_churn_rate"),
+            rounded_mean("collection_rate_pct").alias("avg_collection_rate"),
+            F.sum("churned_patrons").alias("total_churned"),
         )
+        .orderBy(F.desc("avg_churn_rate"), "creator_category")
     )
-    return totals.orderBy(F.desc("avg_churn_rate"), "creator_category")
 
 
 def take_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, platform fees and the share that the fees take, per plan."""
-    mart = load_mart(spark, data_dir, Section.PAYMENTS)
-    return mart.groupBy("plan_type").agg(
-        *named(
-            gross_revenue=total("gross_revenue_usd"),
-            platform_fees=total("platform_fees_usd"),
-            take_rate_pct=rounded_percent(total("platform_fees_usd"), total("gross_revenue_usd")),
+    return (
+        load_mart(spark, data_dir, Section.PAYMENTS)
+        .groupBy("plan_type")
+        .agg(
+            sum_usd("gross_revenue_usd").alias("gross_revenue"),
+            sum_usd("platform_fees_usd").alias("platform_fees"),
         )
+        .withColumn("take_rate_pct", rounded_percent("platform_fees", "gross_revenue"))
     )
 
 
 def payment_success_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful and failed payments and the success rate, per month."""
-    successful, failed = "sum(successful_transactions)", "sum(failed_transactions)"
-    mart = load_mart(spark, data_dir, Section.PAYMENTS)
-    totals = mart.groupBy("month_start_date").agg(
-        *named(
-            successful=successful,
-            failed=failed,
-            success_rate_pct=rounded_percent(successful, f"{successful} + {failed}"),
+    """Successful and failed payments and the success rate per month; pending ones don't count."""
+    attempts = F.col("successful") + F.col("failed")
+    return (
+        load_mart(spark, data_dir, Section.PAYMENTS)
+        .groupBy("month_start_date")
+        .agg(
+            F.sum("successful_transactions").alias("successful"),
+            F.sum("failed_transactions").alias("failed"),
         )
+        .withColumn("success_rate_pct", rounded_percent("successful", attempts))
+        .orderBy("month_start_date")
     )
-    return totals.orderBy("month_start_date")
 
 
 def engagement_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts, views, likes, comments and the mean engagement rate, per category."""
-    mart = load_mart(spark, data_dir, Section.PLEDGES | Section.CONTENT | Section.ENGAGEMENT)
-    totals = mart.groupBy("creator_category").agg(
-        *named(
-            total_posts="sum(posts_published)",
-            total_views="sum(total_views)",
-            total_likes="sum(total_likes)",
-            total_comments="sum(total_comments)",
-            avg_engagement_rate=rounded_mean("patron_engagement_rate_pct"),
+    """Posts, views, likes, comments and a creator-month's mean engagement rate, per category."""
+    return (
+        load_mart(spark, data_dir, Section.PLEDGES | Section.CONTENT | Section.ENGAGEMENT)
+        .groupBy("creator_category")
+        .agg(
+            F.sum("posts_published").alias("total_posts"),
+            *sums("total_views", "total_likes", "total_comments"),
+            rounded_mean("patron_engagement_rate_pct").alias("avg_engagement_rate"),
         )
+        .orderBy(F.desc("total_views"), "creator_category")
     )
-    return totals.orderBy(F.desc("total_views"), "creator_category")
 
 
 def pledge_status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of pledges and their mean amount per status, as spelt in the data."""
-    by_status = read_raw(spark, data_dir, PLEDGES).groupBy("pledge_status")
-    totals = by_status.agg(
-        *named(pledge_count="count(*)", avg_pledge_amount=rounded_mean("pledge_amount_usd"))
+    return (
+        read_raw(spark, data_dir, PLEDGES)
+        .groupBy("pledge_status")
+        .agg(
+            F.count("*").alias("pledge_count"),
+            rounded_ratio(sum_usd("pledge_amount_usd"), F.count("*")).alias("avg_pledge_amount"),
+        )
+        .orderBy(F.desc("pledge_count"), "pledge_status")
     )
-    return totals.orderBy(F.desc("pledge_count"), "pledge_status")
 
 
 def transaction_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of transaction rows and their gross amount per status, as spelt in the data."""
-    by_status = read_raw(spark, data_dir, TRANSACTIONS).groupBy("transaction_status")
-    return by_status.agg(*named(tx_count="count(*)", total_amount=total("gross_amount_usd")))
+    return (
+        read_raw(spark, data_dir, TRANSACTIONS)
+        .groupBy("transaction_status")
+        .agg(F.count("*").alias("tx_count"), sum_usd("gross_amount_usd").alias("total_amount"))
+    )
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each raw table."""
     return union_all(
         read_raw(spark, data_dir, table).select(
-            *named(table_name=literal(table.name), row_count="count(*)")
+            F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")
         )
         for table in RAW_TABLES
     )

@@ -33,10 +33,17 @@ TUNING_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can only be given when a session starts. Recording the Python line behind every expression
+# would make building a wide plan several times slower.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's settings and any further ones."""
-    startup = {"spark.ui.enabled": "false", **(settings or {})}
+    startup = {**STARTUP_SETTINGS, **(settings or {})}
     return prepare(SparkSession.builder.appName("pledgemart").config(map=startup).getOrCreate())
 
 
@@ -50,7 +57,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def side_by_side(
+def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one Spark action per item at the same time, so that small tables don't idle the cluster.

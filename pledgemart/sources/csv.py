@@ -7,15 +7,15 @@ into text fields here, and each field is checked against its declared type befor
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pledgemart.functions.sql import first_match, literal, named
+from pledgemart.functions.columns import aliased, any_of, first_match
 from pledgemart.session import prepare
 from pledgemart.sources.files import Location
 from pledgemart.sources.raw import export_path
-from pledgemart.sources.schemas import Field, RawTable
+from pledgemart.sources.schemas import TEXT, Field, RawTable
 
 LOADED = "loaded"
 LINES_TABLE = "csv_lines"
@@ -38,9 +38,9 @@ def read_lines(spark: SparkSession, data_dir: str, table: RawTable) -> DataFrame
     lines_table = export_path(data_dir, LINES_TABLE)
     if Location(spark, lines_table).exists():
         lines = prepare(spark).read.schema(LINES_SCHEMA).parquet(lines_table)
-        return lines.where(f"file_name = {literal(file_name(table))}").drop("file_name")
+        return lines.where(F.col("file_name") == file_name(table)).drop("file_name")
     text = prepare(spark).read.text(f"{data_dir}/{file_name(table)}")
-    return text.select(*named(line_id="monotonically_increasing_id()", line_text="value"))
+    return text.select(F.monotonically_increasing_id(), "value").toDF("line_id", "line_text")
 
 
 def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
@@ -49,31 +49,27 @@ def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
     Empty lines and headers, also in mid-file, are skipped. The outcome is the first that applies
     of `malformed` (field count or quoting), `bad_type`, `missing_required` and `loaded`.
     """
-    header = ",".join(table.columns)
-    shape = f"{_FIELD}(?:,{_FIELD}){{{len(table.fields) - 1}}}"
+    line = F.col("line_text")
     text_schema = ", ".join(f"{name} STRING" for name in table.columns)
-    fields = F.from_csv("line_text", text_schema, {"quote": '"', "escape": '"'})
+    fields = F.from_csv(line, text_schema, {"quote": '"', "escape": '"'})
+    data_lines = lines.where(~line.isin("", ",".join(table.columns)))
     # As a generator the split runs once per line; filters on a projection would each repeat it.
-    split = lines.where(f"line_text NOT IN ('', {literal(header)})").select(
-        "line_id", "line_text", F.inline(F.array(fields))
-    )
+    split = data_lines.select("line_id", "line_text", F.inline(F.array(fields)))
 
-    typed = [field for field in table.fields if not isinstance(field.type, T.StringType)]
-    misfits = [f"({field.name} IS NOT NULL AND {_typed(field)} IS NULL)" for field in typed]
-    gaps = [f"{field.name} IS NULL" for field in table.fields if field.required]
+    values = {field.name: _typed(field) for field in table.fields}
+    converted = [field.name for field in table.fields if field.type != TEXT]
     rejections = {
-        f"NOT {_matches('line_text', shape)}": "malformed",
-        " OR ".join(misfits): "bad_type",
-        " OR ".join(gaps): "missing_required",
+        "malformed": ~_matches(line, f"{_FIELD}(?:,{_FIELD}){{{len(table.fields) - 1}}}"),
+        "bad_type": any_of(F.isnotnull(name) & values[name].isNull() for name in converted),
+        "missing_required": any_of(F.isnull(name) for name in table.required_columns),
     }
-    values = {field.name: _typed(field) for field in table.fields}
-    return split.select(
-        "line_id", "line_text", *named(outcome=first_match(rejections, LOADED), **values)
-    )
+    outcome = first_match(rejections, otherwise=LOADED)
+    return split.select("line_id", "line_text", outcome.alias("outcome"), *aliased(values))
 
 
-def _typed(field: Field) -> str:
+def _typed(field: Field) -> Column:
     """A text field as its declared type, null unless it is spelt exactly as that type is."""
+    text = F.col(field.name)
     match field.type:
         case T.TimestampType():
             spelling = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
@@ -84,11 +80,9 @@ def _typed(field: Field) -> str:
         case T.DecimalType(precision=precision, scale=scale):
             spelling = rf"-?\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?"
         case _:
-            return field.name
-    cast = f"try_cast({field.name} AS {field.type.simpleString()})"
-    return f"if({_matches(field.name, spelling)}, {cast}, NULL)"
+            return text
+    return F.when(_matches(text, spelling), text.try_cast(field.type.simpleString()))
 
 
-def _matches(text: str, pattern: str) -> str:
-    whole = rf"\A{pattern}\z"
-    return f"({text} RLIKE {literal(whole)})"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")

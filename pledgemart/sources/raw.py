@@ -7,15 +7,17 @@ a warehouse whose raw layer has been built.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import literal, named
 from pledgemart.session import prepare
+from pledgemart.sources.catalog import ExternalTable
 from pledgemart.sources.files import Location
-from pledgemart.sources.schemas import LOADED_AT, TABLES_BY_NAME, TIME, Field, RawTable
-from pledgemart.sources.warehouse import RAW, Warehouse
+from pledgemart.sources.schemas import LOAD_STAMP, TABLES_BY_NAME, Field, RawTable
+from pledgemart.sources.warehouse import RAW, Warehouse, catalog_entry
 
 Tables = Mapping[str, DataFrame]
 
@@ -57,9 +59,9 @@ def register_raw(warehouse: Warehouse, data_dir: str, table: RawTable) -> None:
     path = export_path(data_dir, table.name)
     stored = Warehouse(warehouse.spark, data_dir).raw_table(table)
     if Location(warehouse.spark, path).exists():
-        warehouse.register_files(RAW, table.name, table.comment, path, table.schema)
+        warehouse.register(RAW, table.name, ExternalTable(path, table.schema, table.comment))
     elif version := stored.current():
-        warehouse.register_stored(RAW, table.name, table.comment, stored.path, version)
+        warehouse.register(RAW, table.name, catalog_entry(stored.path, version, table.comment))
     else:
         raise FileNotFoundError(f"Found neither {path} nor a table at {stored.path}")
 
@@ -71,12 +73,11 @@ def conform(delivered: DataFrame, table: RawTable, loaded_at: datetime) -> DataF
     required column fails the job that evaluates the result.
     """
 
-    def value(field: Field) -> str:
-        given = field.name if field.name in delivered.columns else literal(field.default)
-        typed = f"CAST({given} AS {field.type.simpleString()})"
-        refusal = f"raise_error('{table.name}.{field.name} must not be null')"
-        return f"coalesce({typed}, {refusal})" if field.required else typed
+    def value(field: Field) -> Column:
+        given = F.col(field.name) if field.name in delivered.columns else F.lit(field.default)
+        typed = given.cast(field.type.simpleString())
+        if field.required:
+            typed = F.coalesce(typed, F.raise_error(f"{table.name}.{field.name} must not be null"))
+        return typed.alias(field.name, metadata={"comment": field.comment})
 
-    fields = (*table.fields, Field(LOADED_AT, TIME, "", default=loaded_at))
-    values = {field.name: value(field) for field in fields}
-    return delivered.select(*named(**values)).to(table.schema)
+    return delivered.select(*map(value, [*table.fields, replace(LOAD_STAMP, default=loaded_at)]))

@@ -25,6 +25,9 @@ class Field:
     default: object = None
 
 
+LOAD_STAMP = Field(LOADED_AT, TIME, "When the row was loaded")
+
+
 @dataclass(frozen=True)
 class RawTable:
     """A declared table; `fields` are its delivered columns, to which loading adds a time stamp.
@@ -49,17 +52,21 @@ class RawTable:
         """The names of the delivered columns."""
         return [field.name for field in self.fields]
 
+    @property
+    def required_columns(self) -> list[str]:
+        """The names of the columns that are never null."""
+        return [field.name for field in self.fields if field.required]
+
     @property
     def schema(self) -> T.StructType:
         """The stored columns with their comments.
 
         Spark reads every file column as nullable, so `required` is enforced on load instead.
         """
-        stamp = Field(LOADED_AT, TIME, "When the row was loaded")
         return T.StructType(
             [
                 T.StructField(field.name, field.type, metadata={"comment": field.comment})
-                for field in (*self.fields, stamp)
+                for field in (*self.fields, LOAD_STAMP)
             ]
         )
 

@@ -40,7 +40,7 @@ class Scratch:
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, once, and return them as a plain table scan."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
@@ -56,4 +56,4 @@ class Scratch:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them until the application exits."""
-    return Scratch(rows.sparkSession).keep(rows)
+    return Scratch(rows.sparkSession).materialize(rows)

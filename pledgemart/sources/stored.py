@@ -1,7 +1,7 @@
 """Write, then publish: Parquet tables that readers never see half-written.
 
-Every write goes to a new folder. It becomes visible when a small numbered version file, which
-lists the table's live folders, appears beside it:
+Spark's `overwrite` deletes the old files before the new ones exist, so every write goes to a new
+folder instead. It becomes visible when a small numbered file that lists the live folders appears:
 
     <table>/write_id=3fa2.../partition_month=2024-11-01/part-*.parquet
     <table>/_versions/0000000007.json
@@ -16,36 +16,42 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pledgemart.functions.columns import ColumnOrName
 from pledgemart.functions.dates import month_start
 from pledgemart.session import prepare
 from pledgemart.sources.files import Location
+from pledgemart.sources.local import empty_table
 
 Notes = Mapping[str, Any]
 
 PARTITION_MONTH = "partition_month"
+
+# Rows without a time, such as versions that are still open, share this partition.
+UNDATED_MONTH = date(9999, 12, 1)
+
+# An append merges the small files of a month once they lie in this many folders.
+MAX_FOLDERS_PER_MONTH = 32
+
 _WRITE_ID = "write_id"
 
 
 @dataclass(frozen=True)
 class ByMonth:
-    """Partitioning by the month of `time`, an expression that is never null, in `column`."""
+    """Partitioning by the month of the column `time`, which is stored in `column`."""
 
     time: str
     column: str = PARTITION_MONTH
 
-    @property
-    def label(self) -> str:
-        """A row's partition as text, the form in which partitions are selected."""
-        return f"CAST({month_start(self.time)} AS STRING)"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -65,25 +71,36 @@ class Version:
         return T.StructType([*self.schema, T.StructField(self.partition_column, T.DateType())])
 
 
+def partition_of(time: ColumnOrName) -> Column:
+    """The month partition that a time belongs to."""
+    return F.coalesce(month_start(time), F.lit(UNDATED_MONTH))
+
+
+def months_of(rows: DataFrame, *times: ColumnOrName) -> set[str]:
+    """The partitions, as ISO dates, that any of the times falls in; the calendar bounds them."""
+    found = [F.collect_set(partition_of(time)).cast("array<string>") for time in times]
+    return set().union(*rows.select(*found).first())
+
+
 def folder_month(folder: str) -> str:
     """The partition that a folder of a partitioned table holds."""
     return folder.rpartition("=")[2]
 
 
 class StoredTable:
-    """A table in a folder of its own; `on_publish` is told of every new version."""
+    """A table in a folder of its own; `register` enters a published version in the catalog."""
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         partitioning: ByMonth | None = None,
-        on_publish: Callable[[Version], None] | None = None,
+        register: Callable[[Version], None] | None = None,
     ) -> None:
         self.spark = prepare(spark)
         self.path = path
         self.partitioning = partitioning
-        self._on_publish = on_publish
+        self._register = register
 
     def current(self) -> Version | None:
         """The latest published version, if there is one."""
@@ -109,31 +126,28 @@ class StoredTable:
         if months is not None and version.partition_column:
             wanted = [folder for folder in version.folders if folder_month(folder) in months]
             version = replace(version, folders=wanted)
-        return self.scan(version).selectExpr(*version.schema.names)
+        return self.scan(version).to(version.schema)
 
     def scan(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the published one, with their partition column."""
         version = version or self._published()
         if not version.folders:
-            return self.spark.createDataFrame([], version.full_schema).limit(0)
+            return empty_table(self.spark, version.full_schema)
         schema = T.StructType([*version.full_schema, T.StructField(_WRITE_ID, T.StringType())])
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{name}" for name in version.folders))
-        return rows.to(version.full_schema)
+        return reader.parquet(*(f"{self.path}/{name}" for name in version.folders)).drop(_WRITE_ID)
 
-    def draft(self, rows: DataFrame, cluster_by: Collection[str] = ()) -> Version:
+    def draft(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Version:
         """Write rows as the next version without publishing it."""
         previous = self.current()
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
         column = self.partitioning.column if self.partitioning else None
         writer = self._lay_out(rows, cluster_by).write
+        writer.parquet(f"{self.path}/{folder}", partitionBy=column)
         folders = [folder]
         if column:
-            writer.partitionBy(column).parquet(f"{self.path}/{folder}")
             months = Location(self.spark, f"{self.path}/{folder}").names(f"{column}=*")
             folders = [f"{folder}/{month}" for month in months]
-        else:
-            writer.parquet(f"{self.path}/{folder}")
         number = previous.number + 1 if previous else 1
         return Version(number, rows.schema.toNullable(), column, folders)
 
@@ -143,12 +157,12 @@ class StoredTable:
         content = json.dumps(vars(version) | {"schema": version.schema.jsonValue()}, indent=1)
         path = f"{self.path}/_versions/{version.number:010d}.json"
         Location(self.spark, path).create_text(content)
-        self.announce(version)
+        self.sync_catalog()
 
-    def announce(self, version: Version | None = None) -> None:
-        """Tell `on_publish` of the published version, as a job that stopped may not have done."""
-        if self._on_publish:
-            self._on_publish(version or self._published())
+    def sync_catalog(self) -> None:
+        """Point the catalog at the published version, as a job that stopped may not have done."""
+        if self._register:
+            self._register(self._published())
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
         """Make the rows the table's whole content."""
@@ -162,14 +176,20 @@ class StoredTable:
         draft = self.draft(rows)
         if previous and self.partitioning:
             kept = [folder for folder in previous.folders if folder_month(folder) not in months]
-            draft = replace(draft, number=previous.number + 1, folders=kept + draft.folders)
+            draft = replace(previous, number=previous.number + 1, folders=kept + draft.folders)
         self.publish(draft, notes)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add rows to a partitioned table."""
-        if not self.partitioning:
-            raise ValueError(f"Only partitioned tables can be appended to, and {self.path} is not")
-        self.replace_months(rows, (), notes)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to a partitioned table, compacting the months that many appends have split up.
+
+        The catalog knows one folder per partition, so this is for tables that stay out of it.
+        """
+        if not self.partitioning or self._register:
+            raise ValueError(f"{self.path} is unpartitioned or in the catalog; use an upsert")
+        previous = self.current()
+        folders = Counter(map(folder_month, previous.folders if previous else []))
+        split_up = [month for month, count in folders.items() if count >= MAX_FOLDERS_PER_MONTH]
+        self.replace_months(rows.unionByName(self.read(split_up)) if split_up else rows, split_up)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. A draft in the making is never among them."""
@@ -188,12 +208,12 @@ class StoredTable:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return version
 
-    def _lay_out(self, rows: DataFrame, cluster_by: Collection[str]) -> DataFrame:
+    def _lay_out(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
         """Spread rows over evenly sized files: small months share a task, a large one is split."""
         leading = []
         if self.partitioning:
             leading = [self.partitioning.column]
-            rows = rows.withColumn(leading[0], F.expr(month_start(self.partitioning.time)))
+            rows = rows.withColumn(self.partitioning.column, partition_of(self.partitioning.time))
         if not cluster_by:
             return rows.hint("rebalance", *leading)
         # The input partition is the last range key, so that even equal keys can span many files.

@@ -4,13 +4,11 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import types as T
 
-from pledgemart.functions.sql import literal
 from pledgemart.session import prepare
+from pledgemart.sources.catalog import ExternalTable, create_namespace, register_table
 from pledgemart.sources.files import Location
 from pledgemart.sources.schemas import RawTable
 from pledgemart.sources.scratch import Scratch
@@ -47,11 +45,20 @@ class Warehouse:
         return output if isinstance(output, Warehouse) else cls(spark, output)
 
     def table(
-        self, layer: str, name: str, partitioning: ByMonth | None = None, comment: str = ""
+        self,
+        layer: str,
+        name: str,
+        partitioning: ByMonth | None = None,
+        comment: str = "",
+        properties: Mapping[str, str] | None = None,
     ) -> StoredTable:
         """A table whose catalog entry follows every version that is published."""
-        register = partial(self.register_stored, layer, name, comment, self.path(layer, name))
-        return StoredTable(self.spark, self.path(layer, name), partitioning, register)
+        path = self.path(layer, name)
+
+        def register(version: Version) -> None:
+            self.register(layer, name, catalog_entry(path, version, comment, properties))
+
+        return StoredTable(self.spark, path, partitioning, register)
 
     def raw_table(self, table: RawTable) -> StoredTable:
         """The stored copy of a declared raw table."""
@@ -82,65 +89,30 @@ class Warehouse:
     def create_namespaces(self, *layers: str) -> None:
         """Create the catalog namespaces of some layers, unless they exist."""
         for layer in layers:
-            self.spark.sql(
-                f"CREATE NAMESPACE IF NOT EXISTS `{self.prefix}{layer}` "
-                f"COMMENT {literal(LAYER_COMMENTS[layer])} LOCATION {literal(self.path(layer))}"
-            )
+            comment = LAYER_COMMENTS[layer]
+            create_namespace(self.spark, self.prefix + layer, comment, self.path(layer))
 
     def create_view(self, layer: str, name: str, query: str) -> None:
         """Publish a query as a catalog view, replacing the one before."""
         self.create_namespaces(layer)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(layer, name)} AS {query}")
 
-    def register_stored(
-        self, layer: str, name: str, comment: str, path: str, version: Version
-    ) -> None:
-        """Point a catalog table at one version of the stored table in `path`."""
-        folders = {folder_month(folder): f"{path}/{folder}" for folder in version.folders}
-        if version.partition_column:
-            schema, column = version.full_schema, version.partition_column
-            self.register_files(layer, name, comment, path, schema, column, folders)
-        else:
-            (folder,) = folders.values()
-            self.register_files(layer, name, comment, folder, version.schema)
-
-    def register_files(
-        self,
-        layer: str,
-        name: str,
-        comment: str,
-        location: str,
-        schema: T.StructType,
-        partition_column: str | None = None,
-        month_folders: Mapping[str, str] | None = None,
-    ) -> None:
-        """Point an external catalog table at Parquet files.
-
-        The entry is completed under another name first, so that no reader finds it with only some
-        of its partitions. A managed table is never replaced: dropping it would delete its files.
-        """
-        sql, catalog = self.spark.sql, self.spark.catalog
+    def register(self, layer: str, name: str, table: ExternalTable) -> None:
+        """Enter Parquet files in the catalog as a table, replacing the entry before."""
         self.create_namespaces(layer)
-        target = self.qualified(layer, name)
-        taken = catalog.tableExists(target)
-        if taken and catalog.getTable(target).tableType != "EXTERNAL":
-            raise ValueError(f"{target} exists and is not an external table")
-
-        pending = self.qualified(layer, f"{name}_{uuid.uuid4().hex[:8]}")
-        partitioned = f"PARTITIONED BY ({partition_column})" if partition_column else ""
-        sql(
-            f"CREATE TABLE {pending} ({schema.toDDL()}) USING parquet {partitioned} "
-            f"COMMENT {literal(comment)} LOCATION {literal(location)}"
-        )
-        if month_folders:
-            partitions = " ".join(
-                f"PARTITION ({partition_column} = {literal(month)}) LOCATION {literal(folder)}"
-                for month, folder in month_folders.items()
-            )
-            sql(f"ALTER TABLE {pending} ADD {partitions}")
-        if taken:
-            sql(f"DROP TABLE {target}")
-        sql(f"ALTER TABLE {pending} RENAME TO {target}")
+        register_table(self.spark, self.prefix + layer, name, table)
 
 
 Output = Warehouse | str | None
+
+
+def catalog_entry(
+    path: str, version: Version, comment: str, properties: Mapping[str, str] | None = None
+) -> ExternalTable:
+    """One version of the stored table in `path`, as the catalog describes it."""
+    folders = {folder_month(folder): f"{path}/{folder}" for folder in version.folders}
+    schema, column = version.full_schema, version.partition_column
+    if column:
+        return ExternalTable(path, schema, comment, properties or {}, column, folders)
+    (folder,) = folders.values()
+    return ExternalTable(folder, schema, comment, properties or {})

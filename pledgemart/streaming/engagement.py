@@ -2,108 +2,108 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.business import engagement_weight
 from pledgemart.functions.dates import slot_number
-from pledgemart.functions.sql import literal, named
+from pledgemart.models import staging
 from pledgemart.operators.intervals import merge_intervals
-from pledgemart.operators.joins import join_lookup, join_null_safe
-from pledgemart.operators.upsert import months_of, upsert
+from pledgemart.operators.joins import join_lookup
+from pledgemart.operators.upsert import upsert
 from pledgemart.sources.schemas import EVENTS
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, Notes, StoredTable
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable, months_of
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
-SESSION_GAP_SECONDS = 30 * 60
+SESSION_GAP = timedelta(minutes=30)
 
 _DAY = ["creator_id", "event_date"]
 _PAIR = ["patron_id", "creator_id"]
-_GAP = f"INTERVAL {SESSION_GAP_SECONDS} SECONDS"
 
 
 def stream_creator_engagement(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep daily engagement per creator current; an event that is delivered again counts once."""
+    """Keep daily engagement per creator current; an event that is delivered again counts once.
+
+    Rows that differ only in their load time are one event, however far apart they arrive.
+    """
     warehouse = Warehouse.at(spark, output)
     totals = warehouse.table(
         MARTS, "live_creator_engagement", ByMonth("event_date"), "Engagement per creator and day"
     )
-    seen = warehouse.state_table("distinct_events", ByMonth("event_date"))
-    events = read_arrivals(spark, data_dir, EVENTS, pace)
-    events = events.selectExpr(*EVENTS.columns, "date(event_at) AS event_date")
-    return maintain(totals, events, partial(_merge_engagement, totals, seen), pace)
+    received = warehouse.state_table("received_events", ByMonth("event_at"))
+    events = read_arrivals(spark, data_dir, EVENTS, pace).select(*EVENTS.columns)
+    return maintain(totals, events, partial(_merge_engagement, totals, received), pace)
 
 
 def stream_engagement_sessions(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of visits: a patron's events for a creator, at most half an hour apart.
+    """Keep a table of scored visits: a patron's events for a creator, up to half an hour apart.
 
     A visit is never final, since a late event may extend it or join it to the next one.
     """
     sessions = Warehouse.at(spark, output).table(
         MARTS, "engagement_sessions", ByMonth("session_start"), "One row per visit"
     )
-    events = read_arrivals(spark, data_dir, EVENTS, pace).select(*_PAIR, "event_type", "event_at")
+    events = staging.EVENTS.apply(read_arrivals(spark, data_dir, EVENTS, pace))
+    events = events.select(*_PAIR, "event_at", "engagement_weight")
     return maintain(sessions, events, partial(_merge_sessions, sessions), pace)
 
 
 def daily_engagement(events: DataFrame) -> DataFrame:
-    """Events by type, distinct patrons and the score, per creator and `event_date`."""
-    return events.groupBy(*_DAY).agg(
-        *named(
-            total_views="count_if(event_type = 'view')",
-            total_likes="count_if(event_type = 'like')",
-            total_comments="count_if(event_type = 'comment')",
-            total_shares="count_if(event_type = 'share')",
-            engaged_patrons="count(DISTINCT patron_id)",
-            total_engagement_score=f"sum({engagement_weight()})",
-        )
+    """Distinct raw events by type, their patrons and their score, per creator and `event_date`."""
+    event_type = F.col("event_type")
+    distinct = staging.EVENTS.apply(events.select(*EVENTS.columns).distinct())
+    return distinct.groupBy("creator_id", F.to_date("event_at").alias("event_date")).agg(
+        F.count_if(event_type == "view").alias("total_views"),
+        F.count_if(event_type == "like").alias("total_likes"),
+        F.count_if(event_type == "comment").alias("total_comments"),
+        F.count_if(event_type == "share").alias("total_shares"),
+        F.count_distinct("patron_id").alias("engaged_patrons"),
+        F.sum("engagement_weight").alias("total_engagement_score"),
     )
 
 
 def sessionize(events: DataFrame) -> DataFrame:
-    """Group events into visits.
+    """Group staged events into visits.
 
     All events within one gap-long slot belong to the same visit, so they are combined before the
     shuffle, and even a pair that holds most events has at most one row per slot.
     """
-    slots = events.groupBy(*_PAIR, *named(slot=slot_number("event_at", SESSION_GAP_SECONDS))).agg(
-        *named(
-            session_start="min(event_at)",
-            session_end="max(event_at)",
-            event_count="count(*)",
-            engagement_score=f"sum({engagement_weight()})",
-        )
+    slots = events.groupBy(*_PAIR, slot_number("event_at", SESSION_GAP)).agg(
+        F.min("event_at").alias("session_start"),
+        F.max("event_at").alias("session_end"),
+        F.count("*").alias("event_count"),
+        F.sum("engagement_weight").alias("engagement_score"),
     )
     return _join_sessions(slots)
 
 
 def _join_sessions(pieces: DataFrame) -> DataFrame:
-    sums = ["event_count", "engagement_score"]
-    return merge_intervals(pieces, _PAIR, "session_start", "session_end", SESSION_GAP_SECONDS, sums)
+    totals = ["event_count", "engagement_score"]
+    return merge_intervals(pieces, _PAIR, "session_start", "session_end", SESSION_GAP, totals)
 
 
 def _merge_engagement(
-    totals: StoredTable, seen: StoredTable, batch: DataFrame, notes: Notes
+    totals: StoredTable, received: StoredTable, batch: DataFrame, notes: Notes
 ) -> None:
-    """Add the unseen events to `seen`, then recount the touched days; both steps are repeatable."""
+    """File the batch by month, which may safely happen twice, and recount the days it touches."""
+    received.append(batch)
     if not totals.exists():
-        seen.replace(batch.distinct())
-        totals.replace(daily_engagement(seen.read()), notes)
+        totals.replace(daily_engagement(received.read()), notes)
         return
+    day = F.to_date("event_at").alias("event_date")
     with Scratch(totals.spark) as scratch:
-        events = scratch.keep(batch.distinct())
-        months, days = months_of(events, "event_date"), events.select(*_DAY).distinct()
-        known = scratch.keep(join_lookup(seen.read(months), days, _DAY, "left_semi"))
-        unseen = scratch.keep(join_null_safe(events, known, events.columns, "left_anti"))
-        seen.append(unseen)
-        upsert(totals, daily_engagement(known.unionByName(unseen)), _DAY, notes=notes)
+        touched = scratch.materialize(batch.select("creator_id", day).distinct())
+        in_months = received.read(months_of(touched, "event_date")).select("*", day)
+        recounted = daily_engagement(join_lookup(in_months, touched, _DAY, "left_semi"))
+        upsert(totals, recounted, _DAY, notes=notes)
 
 
 def _merge_sessions(sessions: StoredTable, batch: DataFrame, notes: Notes) -> None:
@@ -111,16 +111,19 @@ def _merge_sessions(sessions: StoredTable, batch: DataFrame, notes: Notes) -> No
     if not sessions.exists():
         sessions.replace(sessionize(batch), notes)
         return
+    start, end = F.col("session_start"), F.col("session_end")
+    since, until = F.min(start) - SESSION_GAP, F.max(end) + SESSION_GAP
     with Scratch(sessions.spark) as scratch:
-        arrived = scratch.keep(sessionize(batch))
-        (earliest,) = arrived.selectExpr(f"string(min(session_start) - {_GAP})").first()
-        reach = arrived.groupBy(*_PAIR).agg(
-            *named(since=f"min(session_start) - {_GAP}", until=f"max(session_end) + {_GAP}")
-        )
+        arrived = scratch.materialize(sessionize(batch))
         # This bound is a constant, so files that hold only older visits are skipped.
-        recent = sessions.read().where(f"session_end >= timestamp({literal(earliest)})")
-        paired = join_lookup(recent, reach, _PAIR)
-        near = paired.where("session_end >= since AND session_start <= until")
-        near = scratch.keep(near.drop("since", "until"))
+        (earliest,) = arrived.select(F.unix_micros(since)).first()
+        recent = sessions.read().where(end >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+
+        reach = arrived.groupBy(*_PAIR).agg(since.alias("since"), until.alias("until"))
+        near = scratch.materialize(
+            join_lookup(recent, reach, _PAIR)
+            .where((end >= F.col("since")) & (start <= F.col("until")))
+            .drop("since", "until")
+        )
         joined = _join_sessions(near.unionByName(arrived))
-        upsert(sessions, joined, [*_PAIR, "session_start"], near, notes)
+        upsert(sessions, joined, [*_PAIR, "session_start"], superseded=near, notes=notes)

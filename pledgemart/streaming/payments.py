@@ -7,26 +7,31 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemart.functions.business import FAILED, IS_ATTEMPT, IS_PAYMENT, RECOVERY_HOURS, SUCCEEDED
+from pledgemart.functions.business import (
+    RECOVERY_PERIOD,
+    has_failed,
+    has_succeeded,
+    is_attempt,
+    is_payment,
+)
+from pledgemart.functions.columns import aliased, one_row_each
 from pledgemart.functions.dates import slot_number
-from pledgemart.functions.money import total
+from pledgemart.functions.money import sum_usd
 from pledgemart.functions.ratios import rounded_percent
-from pledgemart.functions.sql import literal, named, stack
-from pledgemart.models.activity import KEY, Section, monthly_payments
-from pledgemart.models.mart_columns import measures_of
+from pledgemart.models.activity import KEY, monthly_payments
+from pledgemart.models.mart import BY_MART_MONTH, payment_measures
 from pledgemart.operators.joins import join_lookup
-from pledgemart.operators.upsert import months_of, upsert, upsert_latest
+from pledgemart.operators.upsert import upsert, upsert_latest
 from pledgemart.reports.health import DECLINE_BANDS
 from pledgemart.sources.schemas import LOADED_AT, TRANSACTIONS
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, Notes, StoredTable
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable, months_of
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
 MONITOR_WINDOW = "24 hours"
 MONITOR_SLIDE = "6 hours"
 
-_RECOVERY = f"INTERVAL {RECOVERY_HOURS} HOURS"
 _CLOCK = "latest_payment_at"
 
 
@@ -35,6 +40,7 @@ def stream_transaction_ingest(
 ) -> DataFrame:
     """Keep a table that holds each transaction once, in its latest delivered state.
 
+    A payment that was delivered as pending and later as succeeded thus ends as succeeded.
     Deliveries with the same load time are ordered by their values, so the winner never varies.
     """
     table = Warehouse.at(spark, output).table(
@@ -43,7 +49,7 @@ def stream_transaction_ingest(
     newness = [LOADED_AT, *TRANSACTIONS.columns[1:]]
 
     def merge(batch: DataFrame, notes: Notes) -> None:
-        upsert_latest(table, batch, [TRANSACTIONS.key], newness, notes)
+        upsert_latest(table, batch, TRANSACTIONS.key, newness, notes)
 
     return maintain(table, read_arrivals(spark, data_dir, TRANSACTIONS, pace), merge, pace)
 
@@ -52,41 +58,38 @@ def stream_creator_revenue(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each creator's monthly revenue and payment health current, as the mart defines them."""
+    comment = "Revenue and payment health per creator and month"
+    table = Warehouse.at(spark, output).table(MARTS, "live_creator_revenue", BY_MART_MONTH, comment)
     totals = monthly_payments(read_arrivals(spark, data_dir, TRANSACTIONS, pace))
-    rows = totals.select(*KEY, *named(**measures_of(Section.PAYMENTS)))
-    table = Warehouse.at(spark, output).table(
-        MARTS,
-        "live_creator_revenue",
-        ByMonth("month_start_date", "month_start_date"),
-        "Revenue and payment health per creator and month",
-    )
-    return _maintain_totals(table, rows, KEY, pace)
+    return _maintain_totals(table, totals.select(*KEY, *aliased(payment_measures())), KEY, pace)
 
 
 def stream_decline_monitor(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Grade the decline rate of each payment method in sliding windows, to catch outages early."""
-    attempts = read_arrivals(spark, data_dir, TRANSACTIONS, pace).where(IS_ATTEMPT)
-    window = F.window("transaction_at", MONITOR_WINDOW, MONITOR_SLIDE)
-    measures = {
-        "attempts": "count(*)",
-        "failed": f"count_if({FAILED})",
-        "declined_amount_usd": total("gross_amount_usd", where=FAILED),
-        "decline_rate_pct": rounded_percent(f"count_if({FAILED})", "count(*)"),
-    }
-    totals = attempts.groupBy(window, "payment_method").agg(*named(**measures))
-    rows = totals.select(
-        *named(window_start="window.start"),
-        "payment_method",
-        *measures,
-        *named(decline_band=DECLINE_BANDS.grade("decline_rate_pct")),
-    )
+    """Grade the decline rate of each payment method in sliding windows, to catch outages early.
+
+    Windows last a day and start every six hours from midnight, so each attempt lies in four.
+    """
     # A few rows per day, however many payments there are, so the table needs no partitions.
     table = Warehouse.at(spark, output).table(
         MARTS, "live_decline_windows", comment="Decline rate per payment method and window"
     )
-    return _maintain_totals(table, rows, ["window_start", "payment_method"], pace)
+    totals = {
+        "attempts": F.count("*"),
+        "failed": F.count_if(has_failed()),
+        "declined_amount_usd": sum_usd(F.when(has_failed(), F.col("gross_amount_usd"))),
+    }
+    windows = (
+        read_arrivals(spark, data_dir, TRANSACTIONS, pace)
+        .where(is_attempt())
+        .groupBy(F.window("transaction_at", MONITOR_WINDOW, MONITOR_SLIDE), "payment_method")
+        .agg(*aliased(totals))
+        .select(F.col("window.start").alias("window_start"), "payment_method", *totals)
+        .withColumn("decline_rate_pct", rounded_percent("failed", "attempts"))
+        .withColumn("decline_band", DECLINE_BANDS.grade(F.col("decline_rate_pct")))
+    )
+    return _maintain_totals(table, windows, ["window_start", "payment_method"], pace)
 
 
 def stream_unrecovered_payments(
@@ -102,7 +105,7 @@ def stream_unrecovered_payments(
         MARTS, "unrecovered_payments", ByMonth("failed_at"), "Failed payments still to be chased"
     )
     successes = warehouse.state_table("successful_payments", ByMonth("paid_at"))
-    payments = read_arrivals(spark, data_dir, TRANSACTIONS, pace).where(IS_PAYMENT)
+    payments = read_arrivals(spark, data_dir, TRANSACTIONS, pace).where(is_payment())
     payments = payments.select(
         "pledge_id", "transaction_id", "transaction_status", "gross_amount_usd", "transaction_at"
     )
@@ -115,19 +118,28 @@ def without_recovered(failures: DataFrame, successes: DataFrame) -> DataFrame:
     Time is cut into slots as long as the recovery period. A failure can only be recovered by the
     last success in its own slot or the first in the next, so it is joined with a single row.
     """
-    paid_slot = slot_number("paid_at", RECOVERY_HOURS * 3600)
-    roles = [(paid_slot, "paid_at", "NULL"), (f"{paid_slot} - 1", "NULL", "paid_at")]
-    slots = successes.select("pledge_id", stack(roles, "slot", "here", "next"))
-    nearest = slots.groupBy("pledge_id", "slot").agg(*named(last="max(here)", next="min(next)"))
-    slotted = failures.select("*", *named(slot=slot_number("failed_at", RECOVERY_HOURS * 3600)))
+    failed_at, paid_at = F.col("failed_at"), F.col("paid_at")
+    paid_slot = slot_number(paid_at, RECOVERY_PERIOD)
+    both_slots = one_row_each(
+        {"slot": paid_slot, "in_slot": paid_at, "in_next": None},
+        {"slot": paid_slot - 1, "in_slot": None, "in_next": paid_at},
+    )
+    nearest = (
+        successes.select("pledge_id", both_slots)
+        .groupBy("pledge_id", "slot")
+        .agg(F.max("in_slot").alias("last"), F.min("in_next").alias("next"))
+    )
+    is_recovered = (F.col("last") > failed_at) | (F.col("next") <= failed_at + RECOVERY_PERIOD)
+    slotted = failures.withColumn("slot", slot_number(failed_at, RECOVERY_PERIOD))
     joined = join_lookup(slotted, nearest, ["pledge_id", "slot"], "left")
-    recovered = f"last > failed_at OR next <= failed_at + {_RECOVERY}"
-    return joined.where(f"({recovered}) IS NOT TRUE").select(*failures.columns)
+    return joined.where(~F.coalesce(is_recovered, F.lit(False))).select(*failures.columns)
 
 
 def _maintain_totals(
     table: StoredTable, totals: DataFrame, key: list[str], pace: Pace
 ) -> DataFrame:
+    """Upsert the groups of a streaming aggregation as they change."""
+
     def merge(changed: DataFrame, notes: Notes) -> None:
         upsert(table, changed, key, notes=notes)
 
@@ -142,26 +154,29 @@ def _merge_failures(
     Listed failures are checked against the batch's successes only. Earlier successes are kept
     because a failure may arrive after the one that recovers it; keeping one twice does no harm.
     """
-    old_clock = f"timestamp({literal(failures.notes().get(_CLOCK))})"
-    (clock,) = batch.selectExpr(f"string(greatest(max(transaction_at), {old_clock}))").first()
-    paid = batch.where(SUCCEEDED).select("pledge_id", *named(paid_at="transaction_at"))
+    time, deadline = F.col("transaction_at"), F.col("failed_at") + RECOVERY_PERIOD
+    old_clock = F.lit(failures.notes().get(_CLOCK)).cast("timestamp")
+    (clock,) = batch.select(F.greatest(F.max(time), old_clock).cast("string")).first()
+    paid = batch.where(has_succeeded()).select("pledge_id", time.alias("paid_at"))
     names = {"transaction_at": "failed_at", "gross_amount_usd": "amount_usd"}
-    failed = batch.where(FAILED).withColumnsRenamed(names).drop("transaction_status")
+    failed = batch.where(has_failed()).withColumnsRenamed(names).drop("transaction_status")
 
     with Scratch(failures.spark) as scratch:
-        months, candidates, known = set(), scratch.keep(failed), paid
+        months, candidates, known = set(), scratch.materialize(failed), paid
         if failures.exists():
-            times = ["transaction_at", old_clock]
-            months = months_of(batch, *times, *(f"{time} - {_RECOVERY}" for time in times))
-            near = successes.read(months_of(candidates, "failed_at", f"failed_at + {_RECOVERY}"))
+            moments = [time, time - RECOVERY_PERIOD, old_clock, old_clock - RECOVERY_PERIOD]
+            months = months_of(batch, *moments)
+            near = successes.read(months_of(candidates, "failed_at", deadline))
             failing = candidates.select("pledge_id").distinct()
             known = paid.unionByName(join_lookup(near, failing, ["pledge_id"], "left_semi"))
             candidates = candidates.unionByName(failures.read(months).drop("state"))
         successes.append(paid)
 
-        still_open = without_recovered(candidates, known)
-        state = f"if(timestamp({literal(clock)}) > failed_at + {_RECOVERY}, 'expired', 'waiting')"
-        listed = still_open.groupBy("pledge_id", "transaction_id", "failed_at").agg(
-            *named(amount_usd="max(amount_usd)", state=state)
+        has_expired = F.lit(clock).cast("timestamp") > deadline
+        listed = (
+            without_recovered(candidates, known)
+            .groupBy("pledge_id", "transaction_id", "failed_at")
+            .agg(F.max("amount_usd").alias("amount_usd"))
+            .withColumn("state", F.when(has_expired, "expired").otherwise("waiting"))
         )
         failures.replace_months(listed, months, {**notes, _CLOCK: clock})

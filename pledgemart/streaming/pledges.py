@@ -5,10 +5,11 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pledgemart.functions.business import IS_CURRENTLY_ACTIVE
-from pledgemart.functions.money import total
-from pledgemart.functions.sql import named
+from pledgemart.functions.columns import sums
+from pledgemart.functions.money import sum_usd
+from pledgemart.models import staging
 from pledgemart.models.pledges import current_states, exported_states, updated_states
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.sources.raw import read_raw
@@ -18,12 +19,8 @@ from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 from pledgemart.streaming.runner import BATCH, CATCH_UP, Pace, maintain, read_arrivals
 
-_SUMS = {
-    "pledge_count": "sum(pledge_count)",
-    "active_pledges": "sum(active_pledges)",
-    "active_patrons": "sum(active_patrons)",
-    "current_mrr_usd": total("current_mrr_usd"),
-}
+_COUNTS = ["pledge_count", "active_pledges", "active_patrons"]
+_MRR = "current_mrr_usd"
 
 
 def stream_current_mrr(
@@ -41,15 +38,15 @@ def stream_current_mrr(
     return maintain(totals, updates, partial(_merge_changes, totals, changes, exported), pace)
 
 
-def current_mrr(pledges: DataFrame) -> DataFrame:
+def current_mrr(states: DataFrame) -> DataFrame:
     """Per creator: all pledges, and the number, patrons and MRR of the active, unpaused ones."""
+    is_paying = F.col("is_currently_active")
+    pledges = staging.PLEDGES.apply(current_states(states))
     return pledges.groupBy("creator_id").agg(
-        *named(
-            pledge_count="count(*)",
-            active_pledges=f"count_if({IS_CURRENTLY_ACTIVE})",
-            active_patrons=f"count(DISTINCT if({IS_CURRENTLY_ACTIVE}, patron_id, NULL))",
-            current_mrr_usd=total("pledge_amount_usd", where=IS_CURRENTLY_ACTIVE),
-        )
+        F.count("*").alias("pledge_count"),
+        F.count_if(is_paying).alias("active_pledges"),
+        F.count_distinct(F.when(is_paying, F.col("patron_id"))).alias("active_patrons"),
+        sum_usd(F.when(is_paying, F.col("pledge_amount_usd"))).alias(_MRR),
     )
 
 
@@ -61,21 +58,25 @@ def _merge_changes(
     Every figure adds up over a creator's patrons. So only the patrons that the batch touches are
     counted, once without it and once with it, however large their creators are.
     """
-    changes.append(batch.select("*", *named(logged_in=f"{notes[BATCH]}L")))
+    changes.append(batch.withColumn(BATCH, F.lit(notes[BATCH]).cast("bigint")))
     states = union_all([exported, changes.read()])
     if not totals.exists():
-        totals.replace(current_mrr(current_states(states)), notes)
+        totals.replace(current_mrr(states), notes)
         return
 
     with Scratch(totals.spark) as scratch:
 
         def states_with(ids: DataFrame) -> DataFrame:
-            return join_lookup(states, scratch.keep(ids.distinct()), ids.columns, "left_semi")
+            wanted = scratch.materialize(ids.distinct())
+            return join_lookup(states, wanted, ids.columns, "left_semi")
 
         members = states_with(batch.select("pledge_id")).select("creator_id", "patron_id")
-        theirs = scratch.keep(states_with(states_with(members).select("pledge_id")))
-        earlier = theirs.where(f"logged_in IS DISTINCT FROM {notes[BATCH]}")
-        after, before = (current_mrr(current_states(rows)) for rows in (theirs, earlier))
-        undone = before.select("creator_id", *named(**{name: f"-{name}" for name in _SUMS}))
-        moved = union_all([totals.read(), after, undone]).groupBy("creator_id").agg(*named(**_SUMS))
-        totals.replace(moved.where("pledge_count > 0"), notes)
+        theirs = scratch.materialize(states_with(states_with(members).select("pledge_id")))
+        before = current_mrr(theirs.where(~F.col(BATCH).eqNullSafe(notes[BATCH])))
+        undone = before.withColumns({name: -F.col(name) for name in (*_COUNTS, _MRR)})
+        moved = (
+            union_all([totals.read(), undone, current_mrr(theirs)])
+            .groupBy("creator_id")
+            .agg(*sums(*_COUNTS), sum_usd(_MRR).alias(_MRR))
+        )
+        totals.replace(moved.where(F.col("pledge_count") > 0), notes)

@@ -68,7 +68,7 @@ def maintain(
         else:
             # Spark commits a batch's state only once all of its rows have been read.
             batch.write.format("noop").mode("append").save()
-            result.announce()
+            result.sync_catalog()
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(merge_once).trigger(**trigger)

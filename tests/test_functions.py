@@ -1,21 +1,25 @@
-"""Expression builders, compared with exact arithmetic in Python."""
+"""Shared expressions, compared with exact arithmetic in Python."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from pledgemart.functions import business, dates
-from pledgemart.functions.money import cents, dollars, total
+from pledgemart.functions import dates
+from pledgemart.functions.business import expected_churn_pct, size_band
+from pledgemart.functions.columns import fingerprint, look_up
+from pledgemart.functions.money import cents, dollars, sum_usd
 from pledgemart.functions.ratios import percent, rounded_mean, rounded_percent, rounded_ratio
-from pledgemart.functions.sql import fingerprint, inline_table, literal, one_of
-from pledgemart.periods import Months
+from pledgemart.models.staging import price_bucket, value_tier
+from pledgemart.periods import Months, month_number_of
+from pledgemart.sources.local import local_table
 from tests.support import at, values
 
 
 def evaluate(spark, *expressions):
-    (row,) = values(spark.range(1).selectExpr(*expressions))
+    (row,) = values(spark.range(1).select(*expressions))
     return row
 
 
@@ -23,15 +27,15 @@ def test_cents_are_exact_up_to_fifteen_digits(spark):
     dice = random.Random(1)
     wanted = [dice.randrange(-(10**digits), 10**digits) for digits in range(16) for _ in range(40)]
     wanted += [10**15 - 1, 29, 57, 115]
-    amounts = inline_table(spark, [(Decimal(number).scaleb(-2),) for number in wanted], "usd")
-    converted = amounts.selectExpr(cents("usd"), f"{dollars(cents('usd'))} = usd")
+    amounts = local_table(spark, [(Decimal(number).scaleb(-2),) for number in wanted], "usd")
+    converted = amounts.select(cents("usd"), dollars(cents("usd")) == F.col("usd"))
     assert values(converted) == [(number, True) for number in sorted(wanted)]
 
 
 def test_a_total_of_nothing_is_zero(spark):
-    amounts = inline_table(spark, [(Decimal("0.10"),), (Decimal("0.20"),), (None,)], "usd")
-    sums = amounts.selectExpr(total("usd"), total("usd", where="usd > 1"))
-    assert values(sums) == [(Decimal("0.30"), 0)]
+    amounts = local_table(spark, [(Decimal("0.10"),), (Decimal("0.20"),), (None,)], "usd")
+    assert values(amounts.select(sum_usd("usd"))) == [(Decimal("0.30"),)]
+    assert values(amounts.where("usd > 1").select(sum_usd("usd"))) == [(0,)]
 
 
 @pytest.mark.parametrize("places", [2, 6])
@@ -39,7 +43,7 @@ def test_rounded_ratios_take_halves_away_from_zero(spark, places):
     wholes = [-200, -8, -3, 1, 7, 8, 40, 200, 2_000_000]
     pairs = [(part, whole) for part in [*range(-15, 16), 201, 10**11 + 1] for whole in wholes]
     quotient = rounded_ratio("part", "whole", places)
-    found = values(inline_table(spark, pairs, "part", "whole").selectExpr("*", quotient))
+    found = values(local_table(spark, pairs, "part", "whole").select("*", quotient))
     unit = Decimal(1).scaleb(-places)
     assert len(found) == len(pairs)
     for part, whole, rounded in found:
@@ -47,39 +51,40 @@ def test_rounded_ratios_take_halves_away_from_zero(spark, places):
 
 
 def test_a_zero_divisor_gives_null(spark):
-    assert evaluate(spark, percent("1", "0"), rounded_percent("1", "0.00")) == (None, None)
+    one, zero = F.lit(1), F.lit(Decimal("0.00"))
+    assert evaluate(spark, percent(one, zero), rounded_percent(one, zero)) == (None, None)
 
 
 def test_a_mean_is_rounded_only_once(spark):
     rows = spark.range(1_000_000).selectExpr("if(id < 499999, 0.01, 0.00) AS rate")
-    assert values(rows.selectExpr(rounded_mean("rate"))) == [(0,)]
+    assert values(rows.select(rounded_mean("rate"))) == [(0,)]
 
 
-@pytest.mark.parametrize(
-    "value",
-    ["it's", "back\\slash\\", "' OR true --", "${env:HOME}", "a\nb", 1e-9, date(2024, 2, 29), None],
-)
-def test_literals_come_back_unchanged(spark, value):
-    assert evaluate(spark, literal(value)) == (value,)
-
+def test_only_listed_keys_are_looked_up(spark):
+    found = [look_up(F.lit(key).cast("string"), {"pro": 8}) for key in ("pro", "Pro", None)]
+    assert evaluate(spark, *found) == (8, None, None)
 
-def test_nothing_is_one_of_no_values(spark):
-    assert evaluate(spark, one_of("1", []), one_of("1", [2, 1])) == (False, True)
 
-
-def test_elapsed_time_counts_whole_units_not_boundaries(spark):
-    late, early = literal(at("2024-01-31 23:00")), literal(at("2024-02-01 01:00"))
-    leap_day = literal(at("2024-02-29 23:30"))
+def test_elapsed_days_are_whole_ones_not_midnights(spark):
+    late, early = F.lit(at("2024-01-31 23:00")), F.lit(at("2024-02-01 01:00"))
+    leap_day = F.lit(at("2024-02-29 23:30"))
     spans = [dates.whole_days(late, early), dates.whole_days(leap_day, late)]
-    assert evaluate(spark, *spans, dates.whole_months(late, leap_day)) == (0, -29, 0)
+    assert evaluate(spark, *spans) == (0, -29)
 
 
 def test_slots_are_equally_long_on_both_sides_of_1970(spark):
     times = ["1969-12-31 23:59:59.999999", "1970-01-01 00:00", "1970-01-01 00:01"]
-    slots = [dates.slot_number(literal(at(time)), 60) for time in times]
+    slots = [dates.slot_number(F.lit(at(time)), timedelta(minutes=1)) for time in times]
     assert evaluate(spark, *slots) == (-1, 0, 1)
 
 
+def test_spark_and_python_number_months_alike(spark):
+    time = at("2024-12-31 23:59:59")
+    number = dates.month_number(F.lit(time))
+    expected = (month_number_of(time), date(2024, 12, 1))
+    assert evaluate(spark, number, dates.month_date(number)) == expected
+
+
 def test_reporting_months_are_the_complete_ones():
     months = Months.before(at("2025-02-14 09:00"), 3)
     assert (months.opening, months.close) == (at("2024-11-01"), at("2025-02-01"))
@@ -88,23 +93,23 @@ def test_reporting_months_are_the_complete_ones():
 @pytest.mark.parametrize(
     ("classify", "expected"),
     [
-        (business.value_tier, {"NULL": "casual", "99.99": "casual", "100": "regular"}),
-        (business.value_tier, {"500": "high_value", "999.99": "high_value", "1000": "whale"}),
-        (business.price_bucket, {"5": "micro", "5.01": "standard", "15": "standard"}),
-        (business.price_bucket, {"15.01": "premium", "30": "premium", "30.01": "whale"}),
-        (business.size_band, {"999.99": "emerging", "1000": "established", "10000": "top_creator"}),
-        (business.expected_churn_pct, {"1": 25, "3": 12, "4": 6, "12": 6, "13": 3}),
-        (business.engagement_weight, {"'share'": 7, "'unlike'": 1, "'Like'": 1}),
-        (business.access_type, {"'patrons_only'": "paywalled", "'patron_only'": "unknown"}),
+        (value_tier, {None: "casual", 99.99: "casual", 100: "regular", 499.99: "regular"}),
+        (value_tier, {500: "high_value", 999.99: "high_value", 1000: "whale"}),
+        (price_bucket, {5: "micro", 5.01: "standard", 15: "standard"}),
+        (price_bucket, {15.01: "premium", 30: "premium", 30.01: "whale"}),
+        (lambda usd: size_band(cents(usd)), {999.99: "emerging", 1000: "established"}),
+        (lambda usd: size_band(cents(usd)), {9999.99: "established", 10_000: "top_creator"}),
+        (lambda month: expected_churn_pct(F.col(month)), {1: 25, 3: 12, 4: 6, 12: 6, 13: 3}),
     ],
 )
 def test_business_classes_at_their_limits(spark, classify, expected):
-    assert evaluate(spark, *map(classify, expected)) == tuple(expected.values())
+    rows = local_table(spark, zip(expected), "value")
+    assert dict(values(rows.select("value", classify("value")))) == expected
 
 
 def test_fingerprints_ignore_order_but_nothing_else(spark):
     def digest(*rows):
-        return values(inline_table(spark, rows, "a", "b").selectExpr(fingerprint("ab")))
+        return values(local_table(spark, rows, "a", "b").select(fingerprint(["a", "b"])))
 
     one, other, swapped = ("x", None), ("y", "z"), (None, "x")
     assert digest(one, other) == digest(other, one)

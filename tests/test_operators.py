@@ -7,13 +7,13 @@ from itertools import groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import inline_table
 from pledgemart.operators.components import connected_components
 from pledgemart.operators.history import versions
 from pledgemart.operators.intervals import merge_intervals
 from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.ranking import latest_per_key, top_per_group, with_position
 from pledgemart.operators.spine import with_each_month
+from pledgemart.sources.local import local_table
 from tests.support import assert_same_rows, at, physical_plan, settings, values
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
@@ -67,7 +67,7 @@ def test_top_rows_are_picked_before_the_shuffle(spark):
 
 def test_the_latest_row_treats_null_as_oldest(spark):
     rows = [("a", None, 9), ("a", 1, 1), ("a", 1, 2), ("b", None, None)]
-    latest = latest_per_key(inline_table(spark, rows, "key", "time", "no"), ["key"], ["time", "no"])
+    latest = latest_per_key(local_table(spark, rows, "key", "time", "no"), ["key"], ["time", "no"])
     assert values(latest) == [("a", 1, 2), ("b", None, None)]
 
 
@@ -85,8 +85,8 @@ def test_intervals_merge_up_to_the_gap_and_through_long_ones(spark):
         return [at("2024-01-01") + timedelta(seconds=second) for second in (first, last)]
 
     pieces = [span(0, 100), span(10, 20), span(50, 60), span(105, 110), span(116, 116)]
-    rows = inline_table(spark, [("a", *piece, 1) for piece in pieces], "key", "start", "end", "n")
-    merged = merge_intervals(rows, ["key"], "start", "end", gap_seconds=5, sums=["n"])
+    rows = local_table(spark, [("a", *piece, 1) for piece in pieces], "key", "start", "end", "n")
+    merged = merge_intervals(rows, ["key"], "start", "end", timedelta(seconds=5), added_up=["n"])
     assert_same_rows(values(merged), [("a", *span(0, 110), 4), ("a", *span(116, 116), 1)])
 
 
@@ -102,14 +102,14 @@ def test_versions_carry_over_between_hours(spark):
         (key, number, value, start, end, end is None)
         for number, ((key, value, start), end) in enumerate(zip(openings, ends, strict=True), 1)
     ]
-    log = inline_table(spark, states, "key", "value", "valid_from")
+    log = local_table(spark, states, "key", "value", "valid_from")
     assert_same_rows(values(versions(log, "key", ["value"])), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(5).sample(range(100), 100)
     star = [(299, leaf) for leaf in range(200, 299)]
-    links = inline_table(spark, [*pairwise(chain), *star, *star, (400, 400)], "one", "other")
+    links = local_table(spark, [*pairwise(chain), *star, *star, (400, 400)], "one", "other")
     expected = [(node, 0) for node in range(1, 100)] + [(node, 200) for node in range(201, 300)]
     assert values(connected_components(links)) == expected
 

@@ -5,8 +5,8 @@ from itertools import permutations
 
 import pytest
 
-from pledgemart.functions.sql import inline_table
-from pledgemart.operators.overlap import SetOverlaps
+from pledgemart.operators.overlap import SetOverlaps, cheapest_hub_limit
+from pledgemart.sources.local import local_table
 from tests.support import values
 
 
@@ -23,7 +23,7 @@ def sets():
 @pytest.fixture(scope="module", params=[0, 5, 100], ids=["all hubs", "some hubs", "no hubs"])
 def overlaps(request, spark, sets):
     rows = [(name, member) for name, members in sets.items() for member in members]
-    return SetOverlaps(inline_table(spark, rows, "set_id", "member"), hub_degree=request.param)
+    return SetOverlaps(local_table(spark, rows, "set_id", "member"), hub_limit=request.param)
 
 
 def groups(links):
@@ -57,6 +57,11 @@ def test_similar_sets(overlaps, sets):
     assert groups(values(similar.links)) == groups(linked) != set()
 
 
+def test_mid_sized_members_are_paired_up_if_they_would_split_a_giant_into_classes():
+    assert cheapest_hub_limit({10**6: 1}) == cheapest_hub_limit({10**6: 1, 900: 2}) == 128
+    assert cheapest_hub_limit({10**6: 1, 900: 5000}) == 1024
+
+
 def test_members_of_all_sets_do_not_pair_them_up(spark):
     """Listing the 2.5 billion pairs of these sets would not finish."""
     size = 50_000

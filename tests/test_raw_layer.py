@@ -6,10 +6,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pledgemart.functions.sql import inline_table
 from pledgemart.plans.csv_load import csv_transactions_load, quarantine_table
 from pledgemart.plans.raw_layer import raw_layout_optimize, recluster, store_raw_tables
 from pledgemart.sources.csv import parse_lines
+from pledgemart.sources.local import local_table
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import CREATORS, PATRONS, PLEDGES, TIERS, TRANSACTIONS
 from pledgemart.sources.stored import StoredTable
@@ -39,7 +39,7 @@ TIER_LINES = {
 
 def test_each_line_gets_the_first_outcome_that_applies(spark):
     texts = ["", ",".join(TIERS.columns), *TIER_LINES]
-    parsed = parse_lines(inline_table(spark, enumerate(texts), "line_id", "line_text"), TIERS)
+    parsed = parse_lines(local_table(spark, enumerate(texts), "line_id", "line_text"), TIERS)
     assert dict(values(parsed, "line_text", "outcome")) == TIER_LINES
     assert values(parsed.where("outcome = 'loaded'"), "tier_name", "price_usd", "description") == [
         ("Fan", 5, None),
@@ -50,7 +50,7 @@ def test_each_line_gets_the_first_outcome_that_applies(spark):
 def test_a_very_long_field_is_kept_whole(spark):
     description = 'say "hi", ' * 50_000
     quoted = description.replace('"', '""')
-    line = inline_table(spark, [(1, f't,c,Fan,1,5,"{quoted}",,{TIME},')], "line_id", "line_text")
+    line = local_table(spark, [(1, f't,c,Fan,1,5,"{quoted}",,{TIME},')], "line_id", "line_text")
     assert values(parse_lines(line, TIERS), "outcome", "description") == [("loaded", description)]
 
 
@@ -90,7 +90,7 @@ def test_a_null_in_a_required_column_holds_back_all_tables(warehouse, tmp_path):
 def test_optimizing_merges_small_files_and_changes_no_row(spark, warehouse, awkward_export):
     rows, stored = read_raw(spark, awkward_export, TRANSACTIONS), warehouse.raw_table(TRANSACTIONS)
     for share in range(3):
-        stored.append(rows.where(f"pmod(hash(transaction_id), 3) = {share}"))
+        stored.replace_months(rows.where(f"pmod(hash(transaction_id), 3) = {share}"), months=[])
     months = stored.months()
 
     report = raw_layout_optimize(spark, awkward_export, warehouse)

@@ -3,8 +3,8 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from pledgemart.functions.sql import inline_table
 from pledgemart.jobs import JOBS
 from pledgemart.models.activity import KEY
 from pledgemart.models.mart import creator_monthly_performance, load_mart
@@ -13,6 +13,7 @@ from pledgemart.reports import health
 from pledgemart.reports.adhoc import RELATIONS, adhoc_analysis, describe, preview
 from pledgemart.reports.dashboards import DASHBOARDS, dashboard_table, refresh_dashboards
 from pledgemart.reports.metrics import metrics_by_time_grain, query_metrics, roll_up
+from pledgemart.sources.local import local_table
 from pledgemart.sources.schemas import TABLES_BY_NAME
 from pledgemart.sources.warehouse import Warehouse
 from tests.support import assert_matches_statement, values
@@ -38,7 +39,7 @@ def test_reports_on_a_warehouse_read_only_its_mart(spark, built, awkward_export,
 
 def test_metrics_are_filtered_by_declared_dimensions(spark, built):
     where = {"category": ["games", None, "') OR ('1' = '1"], "report_year": ["2024-01-01"]}
-    found = query_metrics(spark, built, ["total_revenue"], ["plan"], where)
+    found = query_metrics(load_mart(spark, built), ["total_revenue"], ["plan"], where)
     kept = "nvl(creator_category, 'games') = 'games' AND year(month_start_date) = 2024"
     expected = load_mart(spark, built).where(kept).groupBy("plan_type").sum("gross_revenue_usd")
     assert values(found) == values(expected) != []
@@ -55,7 +56,7 @@ def test_metrics_are_filtered_by_declared_dimensions(spark, built):
 )
 def test_undeclared_names_are_refused(spark, built, question):
     with pytest.raises(ValueError, match="Unknown"):
-        query_metrics(spark, built, **question)
+        query_metrics(load_mart(spark, built), **question)
 
 
 def test_a_grain_finer_than_the_mart_is_refused(spark, built):
@@ -64,10 +65,10 @@ def test_a_grain_finer_than_the_mart_is_refused(spark, built):
 
 
 def test_alerts_and_roll_ups_obey_the_metadata_of_the_given_mart(spark):
-    mart = inline_table(spark, [("ann", 1, 2), ("ann", 2, 6)], *KEY, "n")
+    mart = local_table(spark, [("ann", 1, 2), ("ann", 2, 6)], *KEY, "n")
     mart = mart.withMetadata("n", {"aggregation": "average", "alert_above": 2})
     assert values(health.find_breaches(mart)) == [("ann", 2, "n", 6, 2)]
-    assert values(roll_up(mart, creator="creator_id")) == [("ann", 2, 4.0)]
+    assert values(roll_up(mart, "creator_id")) == [("ann", 2, 4.0)]
 
 
 @pytest.mark.parametrize(
@@ -79,7 +80,7 @@ def test_alerts_and_roll_ups_obey_the_metadata_of_the_given_mart(spark):
     ],
 )
 def test_a_rate_on_a_limit_is_a_warning(spark, bands, rates):
-    graded = spark.range(1).selectExpr(*map(bands.grade, [*rates, "NULL"]))
+    graded = spark.range(1).select(*(bands.grade(F.expr(rate)) for rate in [*rates, "NULL"]))
     assert values(graded) == [("healthy", "warning", "warning", "critical", None)]
 
 

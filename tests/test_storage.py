@@ -6,9 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from pledgemart.functions.sql import inline_table
 from pledgemart.operators.upsert import upsert, upsert_latest
 from pledgemart.session import prepare
+from pledgemart.sources.catalog import ExternalTable
+from pledgemart.sources.local import local_table
 from pledgemart.sources.scratch import Scratch, shared_folder
 from pledgemart.sources.stored import ByMonth
 from pledgemart.sources.warehouse import MARTS
@@ -20,7 +21,7 @@ FIRST_ROWS = [("a", JANUARY, 1), ("b", FEBRUARY, 1)]
 
 @pytest.fixture
 def rows(spark):
-    return lambda *content: inline_table(spark, content, "key", "day", "serial")
+    return lambda *content: local_table(spark, content, "key", "day", "serial")
 
 
 @pytest.fixture
@@ -53,7 +54,7 @@ def test_of_two_writers_the_slower_is_refused(table, rows):
 def test_an_upsert_rewrites_only_its_months_and_the_catalog_follows(spark, warehouse, table, rows):
     january_files = table.read(["2024-01-01"]).inputFiles()
     upsert(table, rows(("b", FEBRUARY, 2), (None, MARCH, 2)), ["key"])
-    upsert(table, rows((None, MARCH, 3)), ["key"])
+    upsert(table, rows(("b", FEBRUARY, 2), (None, MARCH, 3)), ["key"])
     assert table.read(["2024-01-01"]).inputFiles() == january_files
     in_sql = spark.table(warehouse.qualified(MARTS, "things"))
     assert values(in_sql, "key", "serial") == [(None, 3), ("a", 1), ("b", 2)]
@@ -61,10 +62,20 @@ def test_an_upsert_rewrites_only_its_months_and_the_catalog_follows(spark, wareh
 
 def test_the_newest_row_wins_even_from_another_month(table, rows):
     for _ in range(2):
-        upsert_latest(table, rows(("a", MARCH, 2), ("b", MARCH, 0)), ["key"], ["serial"])
+        upsert_latest(table, rows(("a", MARCH, 2), ("b", MARCH, 0)), "key", ["serial"])
         assert values(table.read()) == [("a", MARCH, 2), ("b", FEBRUARY, 1)]
 
 
+def test_appends_compact_a_month_that_they_have_split_up(warehouse, rows, monkeypatch):
+    monkeypatch.setattr("pledgemart.sources.stored.MAX_FOLDERS_PER_MONTH", 2)
+    log, files = warehouse.state_table("log", ByMonth("day")), []
+    for serial in range(4):
+        log.append(rows(("a", JANUARY, serial)))
+        files.append(len(log.read().inputFiles()))
+    assert files == [1, 2, 1, 2]
+    assert values(log.read(), "serial") == [(0,), (1,), (2,), (3,)]
+
+
 def test_only_folders_of_earlier_versions_are_superseded(warehouse, table, rows):
     assert warehouse.superseded_folders() == []
     upsert(table, rows(("b", FEBRUARY, 2)), ["key"])
@@ -74,19 +85,27 @@ def test_only_folders_of_earlier_versions_are_superseded(warehouse, table, rows)
     assert not [path for path in table.read().inputFiles() if folder in path]
 
 
+def test_the_catalog_keeps_comment_and_properties_as_given(spark, warehouse, rows):
+    comment = "it's ${env:HOME} \\"
+    warehouse.table(MARTS, "things", None, comment, {"team": "data"}).replace(rows(*FIRST_ROWS))
+    name = warehouse.qualified(MARTS, "things")
+    assert spark.catalog.getTable(name).description == comment
+    assert ("team", "data") in values(spark.sql(f"SHOW TBLPROPERTIES {name}"))
+
+
 def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, rows):
     warehouse.create_namespaces(MARTS)
     rows(*FIRST_ROWS).write.saveAsTable(warehouse.qualified(MARTS, "theirs"))
     with pytest.raises(ValueError, match="not an external table"):
-        warehouse.register_files(MARTS, "theirs", "", warehouse.root, rows(*FIRST_ROWS).schema)
+        warehouse.register(MARTS, "theirs", ExternalTable(warehouse.root, rows(*FIRST_ROWS).schema))
     assert values(spark.table(warehouse.qualified(MARTS, "theirs"))) == FIRST_ROWS
 
 
 def test_scratch_removes_its_own_folder_and_nothing_else(spark):
     with Scratch(spark) as outer:
-        kept = outer.keep(spark.range(2))
+        kept = outer.materialize(spark.range(2))
         with Scratch(spark) as inner:
-            inner.keep(spark.range(3))
+            inner.materialize(spark.range(3))
         assert inner.folder.startswith(shared_folder(spark))
         assert not Path(inner.folder.removeprefix("file:")).exists()
         assert values(kept) == [(0,), (1,)]

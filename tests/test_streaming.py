@@ -51,7 +51,7 @@ def test_shuffled_arrivals_with_a_stop_in_mid_batch(deliver, tmp_path, name):
 def test_a_batch_that_was_published_but_not_committed_counts_once(deliver, tmp_path, name):
     source, result = STREAMS[name]
     rows = awkward_tables(seed=4)[source]
-    with stop_before_publishing(result, step="announce"):
+    with stop_before_publishing(result, step="sync_catalog"):
         deliver(JOBS[name], *rows[:100])
     assert_matches_statement(deliver(JOBS[name], *rows[100:200]), name, tmp_path)
 
