@@ -1,14 +1,16 @@
 """Why did a KPI move? A search for the few segments that explain the change between two periods.
 
 Payment attempts are first reduced to cells, one per combination of all attributes. Every segment
-of up to three attributes is then scored as a regression tree scores a split: by how far its
-contribution to the change exceeds its share of the volume. The best segment is taken, its cells are
-removed, and the search repeats, so the answers never overlap and their contributions add up.
+of up to three attributes is then scored by how far its contribution to the change exceeds its
+share of the volume, in standard deviations of what single payments do by chance. The best segment
+is taken, its cells are removed, and the search repeats, so the answers never overlap and their
+contributions add up. It ends when the move is explained or all that is left could be chance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from itertools import combinations
@@ -17,22 +19,23 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pledgemart.functions.business import has_failed, has_succeeded, is_attempt
-from pledgemart.functions.columns import all_of, any_of, first_match, look_up, sum_if, sums
+from pledgemart.functions.columns import all_of, any_of, first_match, look_up, sums
+from pledgemart.functions.dates import during, month_number
 from pledgemart.functions.money import cents
 from pledgemart.functions.ratios import if_positive, percent, ratio, share_pct
 from pledgemart.models.staging import price_bucket, staged_tables
 from pledgemart.operators.joins import join_lookup, union_all
-from pledgemart.periods import AS_OF, Months
+from pledgemart.periods import AS_OF, Months, first_instant, month_number_of
 from pledgemart.sources.raw import Tables
 from pledgemart.sources.scratch import materialize
 
 Period = tuple[datetime, datetime]
-Segment = dict[str, str]
 
 CREATOR_ATTRIBUTES = ("category", "plan", "country")
-PAYMENT_ATTRIBUTES = ("payment_method", "price_bucket", "pledge_kind")
+PAYMENT_ATTRIBUTES = ("payment_method", "day_of_month", "price_bucket", "pledge_kind")
 ATTRIBUTES = ("creator", *CREATOR_ATTRIBUTES, *PAYMENT_ATTRIBUTES)
 MAX_DEPTH = 3
+MIN_Z_SCORE = 3.0
 EXPLAINED_ENOUGH = 0.9
 REMAINDER = "everything else"
 
@@ -46,16 +49,15 @@ class Kpi:
     part: str
     whole: str | None = None
 
-    def value(self, period: str) -> Column:
-        """The KPI, in dollars or percent, of some cells in the period `before` or `after`."""
-        part = F.col(f"part_{period}")
-        return percent(part, f"whole_{period}") if self.whole else part / 100
+    def value(self, part: Column, whole: Column) -> Column:
+        """The KPI, in dollars or percent, from its sums."""
+        return percent(part, whole) if self.whole else part / 100
 
     def effect(self, total: Row) -> Column:
-        """What some cells add to the change of the KPI over all cells, whose sums are `total`.
+        """What some attempts add to the KPI's change over all attempts, whose sums are `total`.
 
-        For a rate, that is the change in how far the cells pull it away from its old overall
-        value, which covers both a change of their own rate and a shift of volume towards them.
+        For a rate, that is the change in how far they pull it away from its old overall value,
+        which covers both a change of their own rate and a shift of volume towards them.
         """
         if not self.whole:
             return (F.col("part_after") - F.col("part_before")) / 100
@@ -77,6 +79,23 @@ KPIS = {
 }
 
 
+@dataclass(frozen=True)
+class Segment:
+    """The attempts with some values of attributes, and how far they stood out when picked."""
+
+    values: Mapping[str, str]
+    z_score: float | None = None
+
+    @property
+    def label(self) -> str:
+        """The segment in words."""
+        return ", ".join(f"{name}={value}" for name, value in self.values.items()) or REMAINDER
+
+    def contains(self) -> Column:
+        """Whether a cell belongs to it."""
+        return all_of([F.lit(True), *(F.col(name) == value for name, value in self.values.items())])
+
+
 def kpi_root_cause_search(
     spark: SparkSession,
     data_dir: str,
@@ -88,45 +107,47 @@ def kpi_root_cause_search(
 ) -> DataFrame:
     """The segments that explain a KPI's move, best first, and one row for everything else.
 
-    A period includes its start and excludes its end; by default the last two complete months are
-    compared. Each row covers what no earlier row does, so contributions add up to the whole move.
+    A period includes its start and excludes its end. By default, the reporting month in which the
+    KPI moved most is compared with the month before it. Each row covers what no earlier row does.
     """
     if kpi not in KPIS:
         raise ValueError(f"Unknown KPI {kpi!r}; choose from {', '.join(KPIS)}")
-    latest = Months.before(as_of, 1)
-    after = after or (latest.opening, latest.close)
-    before = before or (Months.before(after[0], 1).opening, after[0])
-
-    cells = materialize(_cells(staged_tables(spark, data_dir), KPIS[kpi], before, after))
-    effect = KPIS[kpi].effect(cells.select(*sums(*_SUMS)).first())
-    segments = dict(enumerate(_search(cells, effect, max_segments), start=1))
-
-    last = len(segments) + 1
-    ranks = {rank: _contains(segment) for rank, segment in segments.items()} | {last: F.lit(True)}
-    labels = {rank: _label(segment) for rank, segment in segments.items()} | {last: REMAINDER}
-    parts = cells.groupBy(first_match(ranks).alias("segment_rank")).agg(*sums(*_SUMS))
+    staged, measure = staged_tables(spark, data_dir), KPIS[kpi]
+    attempts = _measured_attempts(staged["payment_transactions"], measure)
+    after = after or _month(_month_of_largest_move(attempts, measure, Months.before(as_of)))
+    before = before or _month(month_number_of(after[0]) - 1)
+
+    attempts = _by_period(attempts, {"before": before, "after": after})
+    effect = measure.effect(attempts.select(*sums(*_SUMS)).fillna(0).first())
+    cells = materialize(_cells(attempts, staged, effect))
+    ranked = dict(enumerate([*_search(cells, effect, max_segments), Segment({})], start=1))
+
+    rank = first_match({rank: segment.contains() for rank, segment in ranked.items()})
+    labels = {rank: segment.label for rank, segment in ranked.items()}
+    z_scores = {rank: segment.z_score for rank, segment in ranked.items()}
     move = F.round(F.sum(effect).over(Window.partitionBy()), 9)
+    parts = cells.groupBy(rank.alias("segment_rank")).agg(*sums(*_SUMS))
     return parts.select(
         F.lit(kpi).alias("kpi"),
         F.lit(before[0]).alias("before_start"),
         F.lit(after[0]).alias("after_start"),
         "segment_rank",
         look_up("segment_rank", labels).alias("segment"),
-        KPIS[kpi].value("before").alias("value_before"),
-        KPIS[kpi].value("after").alias("value_after"),
+        measure.value(F.col("part_before"), F.col("whole_before")).alias("value_before"),
+        measure.value(F.col("part_after"), F.col("whole_after")).alias("value_after"),
         effect.alias("contribution"),
         percent(effect, move).alias("share_of_change_pct"),
         share_pct(_volume()).alias("share_of_volume_pct"),
+        look_up("segment_rank", z_scores).cast("double").alias("z_score"),
     ).orderBy("segment_rank")
 
 
-def _cells(staged: Tables, kpi: Kpi, before: Period, after: Period) -> DataFrame:
-    """The KPI's sums in both periods per combination of all attributes."""
-    time = F.col("transaction_at")
-    periods = {
-        name: (time >= start) & (time < end)
-        for name, (start, end) in {"before": before, "after": after}.items()
-    }
+def _month(number: int) -> Period:
+    return first_instant(number), first_instant(number + 1)
+
+
+def _measured_attempts(transactions: DataFrame, kpi: Kpi) -> DataFrame:
+    """Payment attempts with what each adds to the KPI's `part` and `whole`."""
     figures = {
         "gross": F.when(has_succeeded(), cents("gross_amount_usd")),
         "fee": F.when(has_succeeded(), cents("platform_fee_usd")),
@@ -134,51 +155,84 @@ def _cells(staged: Tables, kpi: Kpi, before: Period, after: Period) -> DataFrame
         "failed": has_failed().cast("int"),
         "attempted": F.lit(1),
     }
-    totals = [
-        sum_if(in_period, figures[figure]).alias(f"{side}_{period}")
-        for side, figure in {"part": kpi.part, "whole": kpi.whole or kpi.part}.items()
-        for period, in_period in periods.items()
-    ]
-    attempts = staged["payment_transactions"].where(is_attempt() & any_of(periods.values()))
+    sides = {"part": figures[kpi.part], "whole": figures[kpi.whole or kpi.part]}
+    return transactions.where(is_attempt()).withColumns(sides)
+
+
+def _month_of_largest_move(attempts: DataFrame, kpi: Kpi, months: Months) -> int:
+    month_before = Window.orderBy("month").rangeBetween(-1, -1)
+    largest = (
+        attempts.where(during("transaction_at", months))
+        .groupBy(month_number("transaction_at").alias("month"))
+        .agg(kpi.value(F.sum("part"), F.sum("whole")).alias("value"))
+        .withColumn("move", F.abs(F.col("value") - F.sum("value").over(month_before)))
+        .orderBy(F.desc("move"), F.desc("month"))
+        .first()
+    )
+    return largest.month if largest else months.last
+
+
+def _by_period(attempts: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
+    """The attempts of the periods, with `part` and `whole` in columns of their own for each."""
+    time = F.col("transaction_at")
+    lies_in = {name: (time >= start) & (time < end) for name, (start, end) in periods.items()}
+    columns = {
+        f"{side}_{period}": F.zeroifnull(F.when(lies_in[period], F.col(side)))
+        for side in ("part", "whole")
+        for period in periods
+    }
+    return attempts.where(any_of(lies_in.values())).withColumns(columns)
+
+
+def _cells(attempts: DataFrame, staged: Tables, effect: Column) -> DataFrame:
+    """The sums per combination of all attributes, and the `variance` of their effect."""
     pledges = staged["pledges"].select(
         "pledge_id",
         price_bucket("pledge_amount_usd").alias("price_bucket"),
         F.when(F.col("is_first_pledge"), "first").otherwise("returning").alias("pledge_kind"),
     )
+    day = F.day("transaction_at").cast("string")
     names = {"creator_id": "creator", "plan_type": "plan", "country_code": "country"}
     return (
-        join_lookup(attempts, pledges, ["pledge_id"], "left")
+        join_lookup(attempts.withColumn("day_of_month", day), pledges, ["pledge_id"], "left")
         .groupBy("creator_id", *PAYMENT_ATTRIBUTES)
-        .agg(*totals)
+        .agg(*sums(*_SUMS), F.sum(effect * effect).alias("variance"))
         .join(staged["creators"], "creator_id", "left")
         .withColumnsRenamed(names)
-        .select(*ATTRIBUTES, *_SUMS)
+        .select(*ATTRIBUTES, *_SUMS, "variance")
         .fillna("(unknown)")
     )
 
 
 def _search(cells: DataFrame, effect: Column, max_segments: int) -> list[Segment]:
-    """Pick segments greedily; each pass brings back only its single best row."""
-    measured = [effect.alias("effect"), _volume().alias("volume")]
+    """Pick segments greedily; each pass brings back only its single best row.
+
+    Of equally good segments the smallest wins, and then the one with the shortest description.
+    """
+    measured = [effect.alias("effect"), _volume().alias("volume"), "variance"]
     depth = sum(F.isnotnull(name).cast("int") for name in ATTRIBUTES)
-    move, volume = cells.select(*sums(*_SUMS)).select(*measured).first()
+    move, volume, variance = cells.select(*sums(*_SUMS, "variance")).select(*measured).first()
     segments, unexplained = [], move
     while move and unexplained / move > 1 - EXPLAINED_ENOUGH and len(segments) < max_segments:
-        share = ratio("volume", F.lit(volume))
-        excess = F.round((F.col("effect") - share * unexplained) / move, 9)
-        score = excess / F.sqrt(if_positive(share * (1 - share)))
+        share, own = ratio("volume", F.lit(volume)), F.col("variance")
+        excess = math.copysign(1, move) * (F.col("effect") - share * unexplained)
+        noise = F.sqrt(if_positive(own * (1 - share) ** 2 + (variance - own) * share**2))
         best = (
             _candidates(cells)
             .select(*ATTRIBUTES, *measured)
-            .where((score > 0) & (F.col("effect") / move > 0))
-            .orderBy(score.desc(), depth, *map(F.asc_nulls_last, ATTRIBUTES))
+            .withColumn("z_score", F.round(excess / noise, 6))
+            .where((F.col("z_score") >= MIN_Z_SCORE) & (F.col("effect") / move > 0))
+            .orderBy(F.desc("z_score"), "volume", depth, *map(F.asc_nulls_last, ATTRIBUTES))
             .first()
         )
         if best is None:
             break
-        segments.append({name: best[name] for name in ATTRIBUTES if best[name] is not None})
-        cells = cells.where(~_contains(segments[-1]))
-        unexplained, volume = unexplained - best.effect, volume - best.volume
+        values = {name: best[name] for name in ATTRIBUTES if best[name] is not None}
+        segments.append(Segment(values, best.z_score))
+        cells = cells.where(~segments[-1].contains())
+        unexplained -= best.effect
+        volume -= best.volume
+        variance -= best.variance
     return segments
 
 
@@ -188,25 +242,17 @@ def _candidates(cells: DataFrame) -> DataFrame:
     Most combinations leave out the creator, so they are formed from the far fewer cells of all
     creators together. A creator, in turn, already settles category, plan and country.
     """
+    totals = sums(*_SUMS, "variance")
 
     def segments(rows: DataFrame, fixed: Sequence[str], free: Sequence[str]) -> DataFrame:
         sizes = range(1 - len(fixed), MAX_DEPTH + 1 - len(fixed))
         sets = [(*fixed, *names) for size in sizes for names in combinations(free, size)]
-        return rows.groupingSets(sets, *fixed, *free).agg(*sums(*_SUMS))
+        return rows.groupingSets(sets, *fixed, *free).agg(*totals)
 
     shared = [*CREATOR_ATTRIBUTES, *PAYMENT_ATTRIBUTES]
-    pooled = cells.groupBy(*shared).agg(*sums(*_SUMS))
-    by_creator = segments(cells, ["creator"], PAYMENT_ATTRIBUTES)
-    return union_all([segments(pooled, [], shared), by_creator])
+    pooled = segments(cells.groupBy(*shared).agg(*totals), [], shared)
+    return union_all([pooled, segments(cells, ["creator"], PAYMENT_ATTRIBUTES)])
 
 
 def _volume() -> Column:
     return F.abs("whole_before") + F.abs("whole_after")
-
-
-def _contains(segment: Segment) -> Column:
-    return all_of(F.col(name) == value for name, value in segment.items())
-
-
-def _label(segment: Segment) -> str:
-    return ", ".join(f"{name}={value}" for name, value in segment.items())

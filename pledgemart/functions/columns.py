@@ -50,8 +50,10 @@ def look_up(key: ColumnOrName, values: Mapping[Any, Any]) -> Column:
 
 def one_row_each(*rows: Mapping[str, Any]) -> Column:
     """A generator that turns every input row into the given rows of columns and constants."""
+    labels = {name: F.lit(name) for name in rows[0]}
     structs = [
-        F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows
+        F.named_struct(*(part for name in labels for part in (labels[name], F.lit(row[name]))))
+        for row in rows
     ]
     return F.inline(F.array(*structs))
 

@@ -36,27 +36,35 @@ ACTIVITY_TIMES = {
     "engagement_events": "event_at",
 }
 
-PATRON_COUNTS = ("total_patrons", "active_patrons", "new_patrons", "churned_patrons")
 TIER_COUNTS = ("tier_1_patrons", "tier_2_patrons", "tier_3_plus_patrons")
 
 
 class Section(Flag):
-    """The groups of measures. A job that needs only some doesn't read the tables of the others."""
+    """The groups of measures. A job that needs only some doesn't read the rows of the others.
 
-    PLEDGES = auto()
+    `MRR` is just the active patrons and gross MRR, for which the active pledges are enough.
+    `PLEDGES` adds the measures over all pledges, and the comparisons with earlier months.
+    """
+
+    MRR = auto()
+    _OTHER_PLEDGES = auto()
     TIERS = auto()
     PAYMENTS = auto()
     CONTENT = auto()
     ENGAGEMENT = auto()
+    PLEDGES = MRR | _OTHER_PLEDGES
     ALL = PLEDGES | TIERS | PAYMENTS | CONTENT | ENGAGEMENT
 
 
 def activity_by_section(staged: Tables, sections: Section = Section.ALL) -> list[DataFrame]:
     """For each section, one row per creator id, known or not, and month with such activity."""
     parts = []
-    if Section.PLEDGES in sections:
+    if Section.MRR in sections:
+        pledges = staged["pledges"]
+        if Section.PLEDGES not in sections:
+            pledges = pledges.where(is_active())
         tiers = staged["tiers"] if Section.TIERS in sections else None
-        parts.append(monthly_billings(staged["pledges"], staged["payment_transactions"], tiers))
+        parts.append(monthly_billings(pledges, staged["payment_transactions"], tiers))
     if Section.PAYMENTS in sections:
         parts.append(monthly_payments(staged["payment_transactions"]))
     if Section.CONTENT in sections:
@@ -195,7 +203,10 @@ def monthly_pledge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     billings = monthly_billings(staged["pledges"], staged["payment_transactions"], staged["tiers"])
     return with_previous(billings).select(
         *KEY,
-        *PATRON_COUNTS,
+        "total_patrons",
+        "active_patrons",
+        "new_patrons",
+        "churned_patrons",
         *TIER_COUNTS,
         dollars("gross_mrr_cents").alias("gross_mrr_usd"),
         dollars("new_mrr_cents").alias("new_mrr_usd"),

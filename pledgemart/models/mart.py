@@ -19,7 +19,6 @@ from pledgemart.functions.ratios import if_positive, rounded_percent
 from pledgemart.models.activity import (
     ACTIVITY_TIMES,
     KEY,
-    PATRON_COUNTS,
     TIER_COUNTS,
     Section,
     activity_by_section,
@@ -40,14 +39,6 @@ BY_MART_MONTH = ByMonth("month_start_date", column="month_start_date")
 # How the catalog classes the mart.
 MART_PROPERTIES = {"team": "data-platform", "tier": "gold", "domain": "creator_success"}
 
-# The columns that compare a month with the billed month before it.
-_COMPARISONS = [
-    "net_patron_change",
-    "patron_churn_rate_pct",
-    "mrr_change_usd",
-    "mrr_growth_rate_pct",
-]
-
 
 def creator_monthly_performance(
     spark: SparkSession, data_dir: str, output: Output = None
@@ -73,14 +64,16 @@ def load_mart(spark: SparkSession, data_dir: str, sections: Section = Section.AL
 
 
 def load_latest_month(spark: SparkSession, data_dir: str, sections: Section) -> DataFrame:
-    """The mart's latest month, without the columns that compare it with earlier ones.
+    """The mart's latest month, for sections that don't compare it with earlier ones.
 
     The month is looked up first, so that it reaches every scan as a constant and files of other
     months are skipped.
     """
+    if Section.PLEDGES in sections:
+        raise ValueError("Changes and churn need the earlier months too; use load_mart")
     stored = mart_table(Warehouse(spark, data_dir))
     if stored.exists():
-        return stored.read(stored.months()[-1:]).drop(*_COMPARISONS)
+        return stored.read(stored.months()[-1:])
 
     staged = staged_tables(spark, data_dir)
     (latest,) = staged["payment_transactions"].select(month_number(F.max("transaction_at"))).first()
@@ -90,7 +83,7 @@ def load_latest_month(spark: SparkSession, data_dir: str, sections: Section) ->
             return staged[name]
         return staged[name].where(during(ACTIVITY_TIMES[name], Months(latest, latest)))
 
-    return build_mart(LazyTables(narrowed), sections).drop(*_COMPARISONS)
+    return build_mart(LazyTables(narrowed), sections)
 
 
 def build_mart(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
@@ -117,9 +110,11 @@ def mart_rows(
 
     `updated_at` is the time of this call, the same in all rows however often they are computed.
     """
+    # The parts have one row per key and are partitioned by it already, so they need no sorting.
     for part in activity:
-        compared = with_previous(part) if "gross_mrr_cents" in part.columns else part
-        cells = cells.join(compared, KEY, "left")
+        if Section.PLEDGES in sections and "gross_mrr_cents" in part.columns:
+            part = with_previous(part)
+        cells = cells.join(part.hint("shuffle_hash"), KEY, "left")
     values = {
         "creator_month_key": F.md5(F.concat_ws("-", *KEY)),
         **{name: F.col(name) for name in (*KEY, "creator_name", "plan_type")},
@@ -152,10 +147,10 @@ def _billing_measures() -> dict[str, Column]:
     patron_change = F.col("active_patrons") - F.zeroifnull("prev_patrons")
     mrr_change = F.col("gross_mrr_cents") - F.zeroifnull("prev_mrr_cents")
     return {
-        **_counts(*PATRON_COUNTS),
+        **_counts("total_patrons", "new_patrons", "churned_patrons"),
         "net_patron_change": F.zeroifnull(patron_change),
         "patron_churn_rate_pct": F.zeroifnull(rounded_percent("churned_patrons", "prev_patrons")),
-        **_amounts("gross_mrr", "new_mrr", "churned_mrr"),
+        **_amounts("new_mrr", "churned_mrr"),
         "mrr_change_usd": dollars(mrr_change),
         "mrr_growth_rate_pct": rounded_percent(mrr_change, if_positive("prev_mrr_cents")),
         "avg_pledge_amount_usd": F.zeroifnull(average_pledge()),
@@ -165,6 +160,8 @@ def _billing_measures() -> dict[str, Column]:
 def _measures(sections: Section) -> dict[str, Column]:
     """Absent counts and amounts are 0, as are undefined churn and decline; other rates are null."""
     measures = {}
+    if Section.MRR in sections:
+        measures |= _counts("active_patrons") | _amounts("gross_mrr")
     if Section.PLEDGES in sections:
         measures |= _billing_measures()
     if Section.PAYMENTS in sections:
@@ -176,10 +173,10 @@ def _measures(sections: Section) -> dict[str, Column]:
         measures |= _counts("engaged_patrons", "total_engagement_score")
     if (Section.PLEDGES | Section.TIERS) in sections:
         measures |= _counts(*TIER_COUNTS)
-    if (Section.PLEDGES | Section.PAYMENTS) in sections:
+    if (Section.MRR | Section.PAYMENTS) in sections:
         collected = rounded_percent("gross_revenue_cents", if_positive("gross_mrr_cents"))
         measures["collection_rate_pct"] = collected
-    if (Section.PLEDGES | Section.ENGAGEMENT) in sections:
+    if (Section.MRR | Section.ENGAGEMENT) in sections:
         engaged = rounded_percent("engaged_patrons", "active_patrons")
         measures["patron_engagement_rate_pct"] = engaged
     return measures

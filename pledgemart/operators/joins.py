@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemart.functions.columns import all_of
@@ -45,44 +45,48 @@ def join_lookup(
 
     The lookup is broadcast if its size is within the session's broadcast limit. Beyond that, the
     hot keys are found in a sample; their facts are spread over several salts and their lookup rows
-    copied to each. The sample only decides where rows go, never which rows come out.
+    copied to each. The sample only decides where rows go, never which rows come out. If at least
+    a task's share of the lookup is within the limit, it is hashed and the facts need no sorting.
 
     Where the facts are costly to compute, `keyed_like` is a cheaper frame to take the sample from.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(keys), how)
+    spark, keys = facts.sparkSession, list(keys)
+    size, limit = _estimated_bytes(lookup), _broadcast_limit(spark)
+    if size <= limit:
+        return facts.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*keys)
-    hot_keys = _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash)
-    if not hot_keys:
-        return facts.join(lookup, list(keys), how)
+    if salts := _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash):
+        facts, lookup = _salted(facts, lookup, key_hash, salts)
+        keys.append("_salt")
+    if size <= limit * _shuffle_partitions(spark):
+        lookup = lookup.hint("shuffle_hash")
+    return facts.join(lookup, keys, how).drop("_salt")
 
-    hot = F.broadcast(local_table(facts.sparkSession, hot_keys.items(), "_hot_hash", "_salts"))
-    salts = F.coalesce("_salts", F.lit(1))
 
-    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+def _salted(
+    facts: DataFrame, lookup: DataFrame, key_hash: Column, salts: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    hot = F.broadcast(local_table(facts.sparkSession, salts.items(), "_hot_hash", "_salts"))
+    count = F.coalesce("_salts", F.lit(1))
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         marked = rows.join(hot, key_hash == F.col("_hot_hash"), "left")
         return marked.withColumn("_salt", salt).drop(*hot.columns)
 
     # Salting by input partition also separates identical rows, and a retried task repeats it.
-    left = salted(facts, F.spark_partition_id() % salts)
-    right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left.join(right, [*keys, "_salt"], how).drop("_salt")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    one_salt = F.spark_partition_id() % count
+    every_salt = F.explode(F.sequence(F.lit(0), count - 1))
+    return with_salt(facts, one_salt), with_salt(lookup, every_salt)
 
 
 def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     """How many salts each of the largest keys needs, by key hash."""
-    conf = facts.sparkSession.conf
-    rows_per_salt = int(conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    most_salts = 4 * int(conf.get("spark.sql.shuffle.partitions"))
+    spark = facts.sparkSession
+    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+    most_salts = 4 * _shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     sampled_per_salt = rows_per_salt * fraction
 
@@ -92,3 +96,15 @@ def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
         key: min(math.ceil(count / sampled_per_salt), most_salts)
         for key, count in hottest.limit(MAX_SALTED_KEYS).collect()
     }
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()

@@ -130,7 +130,7 @@ def daily_build(
     See `select_models` for selectors. A failed model holds back only those that depend on it.
     Give a stopped build's `run_id` again to resume it; without one, everything is rebuilt.
     """
-    warehouse, models = Warehouse.at(spark, output), select_models(select)
+    warehouse, models = Warehouse.at(spark, output, needs_catalog=True), select_models(select)
     build_models(warehouse, data_dir, models, Run(as_of, run_id))
     return union_all(
         spark.table(warehouse.qualified(model.layer, model.name)).select(
@@ -158,7 +158,7 @@ def csv_to_mart_run(
 
     Failing tests are logged but don't fail the setup. Returns the mart's headline columns.
     """
-    warehouse, run = Warehouse.at(spark, output), Run(as_of, run_id)
+    warehouse, run = Warehouse.at(spark, output, needs_catalog=True), Run(as_of, run_id)
     load_csv_files(warehouse, data_dir, run, one_row_per_key=True)
     run.write_once(warehouse.table(RAW, DIM_DATE, comment="One row per day"), dim_date(spark))
     build_models(warehouse, warehouse.root, MODELS, run)

@@ -13,14 +13,12 @@ from __future__ import annotations
 
 import logging
 from collections import ChainMap
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pledgemart.functions.columns import fingerprint
 from pledgemart.functions.dates import month_start
 from pledgemart.models.activity import ACTIVITY_TIMES, KEY, all_activity
 from pledgemart.models.mart import BY_MART_MONTH, creator_months, has_begun, mart_rows, mart_table
@@ -28,16 +26,15 @@ from pledgemart.models.staging import stage
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.operators.upsert import upsert, with_merge_action
 from pledgemart.periods import AS_OF, Months
+from pledgemart.plans.progress import Progress, measure_progress
 from pledgemart.sources.raw import Tables, raw_tables
-from pledgemart.sources.schemas import CREATORS, LOADED_AT, PLEDGES, TIERS
+from pledgemart.sources.schemas import LOADED_AT
 from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import months_of
 from pledgemart.sources.warehouse import Output, Warehouse
 
 log = logging.getLogger(__name__)
 
-# These tables hold a present state, which colours all past months of the mart.
-_SNAPSHOTS = (CREATORS, TIERS, PLEDGES)
 _REPORTED = [
     "gross_mrr_usd",
     "mrr_change_usd",
@@ -73,35 +70,6 @@ def loaded_before(raw: Tables, cutoff: datetime) -> Tables:
     return ChainMap(logs, raw)
 
 
-@dataclass(frozen=True)
-class LogPosition:
-    """How far an append log reaches: its last load time, and its rows with and without one."""
-
-    loaded_through: str | None = None
-    stamped_rows: int = 0
-    unstamped_rows: int = 0
-
-    def is_later(self) -> Column:
-        """Whether a row has a load time beyond this position."""
-        if self.loaded_through is None:
-            return F.isnotnull(LOADED_AT)
-        return F.col(LOADED_AT) > F.lit(self.loaded_through).cast("timestamp")
-
-    def added_since(self, earlier: LogPosition) -> Column:
-        """Which rows may be new. Unstamped ones can't be told apart, so one more means them all."""
-        if self.unstamped_rows == earlier.unstamped_rows:
-            return earlier.is_later()
-        return earlier.is_later() | F.isnull(LOADED_AT)
-
-
-@dataclass(frozen=True)
-class Progress:
-    """The state of the inputs that a mart was made from."""
-
-    digests: Mapping[str, str]
-    positions: Mapping[str, LogPosition]
-
-
 class IncrementalMart:
     """A warehouse's mart together with the state that its refreshes need."""
 
@@ -109,31 +77,19 @@ class IncrementalMart:
         self.mart = mart_table(warehouse)
         self._activity = warehouse.state_table("creator_month_activity", BY_MART_MONTH)
 
-    def progress(self) -> Progress | None:
-        """What has been merged; None if the mart is missing or came from another job."""
-        notes = self.mart.notes()
-        if "positions" not in notes:
-            return None
-        positions = {name: LogPosition(**noted) for name, noted in notes["positions"].items()}
-        return Progress(notes["digests"], positions)
-
     def refresh(self, raw: Tables, full: bool = False) -> None:
         """Bring the mart to what a rebuild from `raw` would give.
 
         It is rebuilt if asked to, and whenever merging can't get there: if creators, tiers or
         pledges have changed, or if log rows have gone or come with load times already merged.
         """
-        merged = self.progress()
-        present, only_appended = _measure(raw, merged)
-        if full or not only_appended:
+        merged = Progress.from_notes(self.mart.notes())
+        present, can_merge = measure_progress(raw, merged)
+        if full or not can_merge:
             log.info("Rebuilding %s in full", self.mart.path)
             self._rebuild(stage(raw), present)
         elif present != merged:
-            added = {
-                name: raw[name].where(position.added_since(merged.positions[name]))
-                for name, position in present.positions.items()
-            }
-            self._merge(stage(raw), added, present)
+            self._merge(stage(raw), present.rows_since(merged, raw), present)
         else:
             self.mart.sync_catalog()
 
@@ -163,32 +119,6 @@ class IncrementalMart:
         return opened.unionByName(creators.join(corrected, "creator_id").where(has_begun()))
 
 
-def _measure(raw: Tables, merged: Progress | None) -> tuple[Progress, bool]:
-    """The state of the inputs, and whether log rows have only been appended since `merged`."""
-    known = merged.positions if merged else dict.fromkeys(ACTIVITY_TIMES, LogPosition())
-    figures = {table.name: [fingerprint(table.columns).alias("digest")] for table in _SNAPSHOTS}
-    for name, position in known.items():
-        figures[name] = [
-            F.max(LOADED_AT).cast("string").alias("through"),
-            F.count(LOADED_AT).alias("stamped"),
-            F.count_if(F.isnull(LOADED_AT)).alias("unstamped"),
-            F.count_if(position.is_later()).alias("later"),
-        ]
-    summaries = (raw[name].select(F.lit(name).alias("name"), *figures[name]) for name in figures)
-    found = {row.name: row for row in union_all(summaries).collect()}
-
-    digests = {table.name: found.pop(table.name).digest for table in _SNAPSHOTS}
-    positions = {
-        name: LogPosition(row.through, row.stamped, row.unstamped) for name, row in found.items()
-    }
-    logs_intact = all(
-        row.stamped - row.later == known[name].stamped_rows
-        and row.unstamped >= known[name].unstamped_rows
-        for name, row in found.items()
-    )
-    return Progress(digests, positions), bool(merged) and digests == merged.digests and logs_intact
-
-
 def _with_month(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_start_date", month_start(ACTIVITY_TIMES[name]))
 

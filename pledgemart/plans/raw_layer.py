@@ -49,7 +49,7 @@ def raw_layer_build(
     Values are stored unchanged, repeats included. Pledges, transactions and events are partitioned
     by month; each of the other tables gives one row without a month.
     """
-    warehouse = Warehouse.at(spark, output)
+    warehouse = Warehouse.at(spark, output, needs_catalog=True)
     warehouse.create_namespaces(RAW, STAGING, MARTS)
     store_raw_tables(warehouse, data_dir, RAW_TABLES, as_of)
 

@@ -16,7 +16,6 @@ from pledgemart.models.mart import load_mart
 from pledgemart.models.mart_columns import declared
 
 KPI_VIEW = "creator_kpis"
-_KPI_SECTIONS = Section.PLEDGES | Section.PAYMENTS | Section.ENGAGEMENT
 
 
 @dataclass(frozen=True)
@@ -63,7 +62,8 @@ def health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creator_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI columns of each creator and month."""
-    return select_kpis(load_mart(spark, data_dir, _KPI_SECTIONS))
+    sections = Section.PLEDGES | Section.PAYMENTS | Section.ENGAGEMENT
+    return select_kpis(load_mart(spark, data_dir, sections))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,8 +72,8 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     The take and collection rates come from the month's totals, while the engagement rate is the
     mean over the creators who have one.
     """
-    mart = load_mart(spark, data_dir, _KPI_SECTIONS)
-    select_kpis(mart).createOrReplaceTempView(KPI_VIEW)
+    creator_kpis(spark, data_dir).createOrReplaceTempView(KPI_VIEW)
+    mart = load_mart(spark, data_dir, Section.MRR | Section.PAYMENTS | Section.ENGAGEMENT)
     mrr, revenue = sum_usd("gross_mrr_usd"), sum_usd("gross_revenue_usd")
     return mart.groupBy("month_start_date").agg(
         mrr.alias("gross_mrr_usd"),

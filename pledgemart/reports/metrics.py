@@ -37,6 +37,7 @@ class Metric:
 
 
 # Each measure's column in the mart. All of them can be added up in any number of steps.
+# `one` is a constant, by which rows are counted.
 MONEY_MEASURES = {
     "mrr": "gross_mrr_usd",
     "revenue": "gross_revenue_usd",
@@ -81,7 +82,7 @@ def query_metrics(
 
 def load_measured_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart with the sections that the declared metrics need."""
-    return load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
+    return load_mart(spark, data_dir, Section.MRR | Section.PAYMENTS)
 
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

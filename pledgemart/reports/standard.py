@@ -21,7 +21,7 @@ def top_creators_by_revenue(spark: SparkSession, data_dir: str, top: int = 20) -
     `total_patrons` adds up the months, so it counts patron-months rather than people.
     """
     return (
-        load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
+        load_mart(spark, data_dir, Section.MRR | Section.PAYMENTS)
         .groupBy("creator_name")
         .agg(
             sum_usd("gross_revenue_usd").alias("total_revenue"),
@@ -35,7 +35,7 @@ def top_creators_by_revenue(spark: SparkSession, data_dir: str, top: int = 20) -
 def top_creators_latest_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The creators with the highest MRR in the latest month that has a transaction."""
     return (
-        load_latest_month(spark, data_dir, Section.PLEDGES | Section.ENGAGEMENT)
+        load_latest_month(spark, data_dir, Section.MRR | Section.ENGAGEMENT)
         .select(
             "creator_id",
             "creator_name",
@@ -55,7 +55,7 @@ def high_performing_creators(
 ) -> DataFrame:
     """The creators with both a high engagement rate and a high MRR in the latest month."""
     return (
-        load_latest_month(spark, data_dir, Section.PLEDGES | Section.CONTENT | Section.ENGAGEMENT)
+        load_latest_month(spark, data_dir, Section.MRR | Section.CONTENT | Section.ENGAGEMENT)
         .where(F.col("patron_engagement_rate_pct") > engagement_above)
         .where(F.col("gross_mrr_usd") > mrr_above)
         .select(
@@ -77,7 +77,7 @@ def monthly_platform_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     or without activity.
     """
     return (
-        load_mart(spark, data_dir, Section.PLEDGES | Section.PAYMENTS)
+        load_mart(spark, data_dir, Section.MRR | Section.PAYMENTS)
         .groupBy("month_start_date")
         .agg(
             sum_usd("gross_revenue_usd").alias("total_revenue"),
@@ -137,7 +137,7 @@ def payment_success_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def engagement_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts, views, likes, comments and a creator-month's mean engagement rate, per category."""
     return (
-        load_mart(spark, data_dir, Section.PLEDGES | Section.CONTENT | Section.ENGAGEMENT)
+        load_mart(spark, data_dir, Section.MRR | Section.CONTENT | Section.ENGAGEMENT)
         .groupBy("creator_category")
         .agg(
             F.sum("posts_published").alias("total_posts"),

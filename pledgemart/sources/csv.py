@@ -24,6 +24,9 @@ LINES_SCHEMA = "line_id BIGINT, file_name STRING, line_text STRING"
 # One field: quoted with inner quotes doubled, or bare. Possessive, so long fields don't backtrack.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"\n]*+)'
 
+# Left at its default, the last option makes the reader drop NUL characters from quoted fields.
+_QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def file_name(table: RawTable) -> str:
     """The name of the file that delivers a table."""
@@ -51,7 +54,7 @@ def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
     """
     line = F.col("line_text")
     text_schema = ", ".join(f"{name} STRING" for name in table.columns)
-    fields = F.from_csv(line, text_schema, {"quote": '"', "escape": '"'})
+    fields = F.from_csv(line, text_schema, _QUOTING)
     data_lines = lines.where(~line.isin("", ",".join(table.columns)))
     # As a generator the split runs once per line; filters on a projection would each repeat it.
     split = data_lines.select("line_id", "line_text", F.inline(F.array(fields)))

@@ -15,6 +15,10 @@ class Location:
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute address; the catalog would take a relative one to be in its own folder."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is there."""
         return self._files.exists(self._path)

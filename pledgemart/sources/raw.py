@@ -56,7 +56,7 @@ def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def register_raw(warehouse: Warehouse, data_dir: str, table: RawTable) -> None:
     """Enter a raw table of `data_dir` in a warehouse's catalog, without copying it."""
-    path = export_path(data_dir, table.name)
+    path = Location(warehouse.spark, export_path(data_dir, table.name)).uri()
     stored = Warehouse(warehouse.spark, data_dir).raw_table(table)
     if Location(warehouse.spark, path).exists():
         warehouse.register(RAW, table.name, ExternalTable(path, table.schema, table.comment))

@@ -209,15 +209,19 @@ class StoredTable:
         return version
 
     def _lay_out(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-        """Spread rows over evenly sized files: small months share a task, a large one is split."""
-        leading = []
+        """Spread rows over evenly sized files: small months share a task, a large one is split.
+
+        Rows that the keys don't tell apart are spread by the input partition that they come from.
+        """
+        month, origin = [], F.spark_partition_id()
         if self.partitioning:
-            leading = [self.partitioning.column]
+            month = [self.partitioning.column]
             rows = rows.withColumn(self.partitioning.column, partition_of(self.partitioning.time))
-        if not cluster_by:
-            return rows.hint("rebalance", *leading)
-        # The input partition is the last range key, so that even equal keys can span many files.
-        order = [*leading, *cluster_by]
-        spread = rows.withColumn("_origin", F.spark_partition_id())
-        ranges = spread.repartitionByRange(*order, "_origin").drop("_origin")
-        return ranges.sortWithinPartitions(*order)
+        if cluster_by:
+            order = [*month, *cluster_by]
+            ranges = rows.withColumn("_origin", origin).repartitionByRange(*order, "_origin")
+            return ranges.drop("_origin").sortWithinPartitions(*order)
+        if self.partitioning:
+            rows = rows.withColumn("_origin", F.when(F.isnull(self.partitioning.time), origin))
+            return rows.hint("rebalance", *month, "_origin").drop("_origin")
+        return rows.hint("rebalance")

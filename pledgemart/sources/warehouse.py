@@ -28,20 +28,24 @@ LAYER_COMMENTS = {
 class Warehouse:
     """Where jobs write. Catalog namespaces are named after the layers, behind `prefix`."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", in_catalog: bool = True
+    ) -> None:
         self.spark = prepare(spark)
-        self.root = root.rstrip("/")
+        self.root = Location(spark, root).uri()
         self.prefix = prefix
+        self.in_catalog = in_catalog
 
     @classmethod
-    def at(cls, spark: SparkSession, output: Warehouse | str | None) -> Warehouse:
+    def at(cls, spark: SparkSession, output: Output, needs_catalog: bool = False) -> Warehouse:
         """The warehouse that a job's `output` argument stands for.
 
-        Without an output the job is a trial run: it gets namespaces of its own and a folder that
-        lasts as long as the application, and so cannot disturb any table in use.
+        Without an output the job is a trial run, which cannot disturb any table in use. It gets a
+        folder that lasts as long as the application and, if it needs any, namespaces of its own.
         """
         if output is None:
-            return cls(spark, Scratch(spark).folder, f"trial_{uuid.uuid4().hex[:8]}_")
+            prefix = f"trial_{uuid.uuid4().hex[:8]}_"
+            return cls(spark, Scratch(spark).folder, prefix, needs_catalog)
         return output if isinstance(output, Warehouse) else cls(spark, output)
 
     def table(
@@ -58,7 +62,7 @@ class Warehouse:
         def register(version: Version) -> None:
             self.register(layer, name, catalog_entry(path, version, comment, properties))
 
-        return StoredTable(self.spark, path, partitioning, register)
+        return StoredTable(self.spark, path, partitioning, register if self.in_catalog else None)
 
     def raw_table(self, table: RawTable) -> StoredTable:
         """The stored copy of a declared raw table."""

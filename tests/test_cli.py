@@ -63,4 +63,4 @@ def test_a_warehouse_is_built_streamed_into_and_tidied(run, tmp_path):
     assert "updated_at" in run(f"refresh --output {tmp_path}")[1]
     assert "current_mrr_usd" in run(f"stream stream_current_mrr --output {tmp_path}")[1]
     (folder,) = run("superseded", tmp_path)[1].splitlines()
-    assert folder.startswith(f"{tmp_path}/marts/time_spine/")
+    assert folder.startswith(f"file:{tmp_path}/marts/time_spine/")

@@ -103,6 +103,10 @@ def test_a_stopped_merge_of_unstamped_rows_still_opens_their_month(export, targe
     assert not refresh()
     assert last_written(target) == [("ann", 6), ("bob", 6)]
 
+    add_file(export, "payment_transactions", [payment("bob", "2024-03-09", None)])
+    assert not refresh()
+    assert last_written(target) == [("bob", 3)]
+
 
 def test_changes_that_cannot_be_merged_lead_to_a_rebuild(export, refresh):
     add_file(export, "payment_transactions", [payment("bob", "2024-01-09", "2024-01-10")])

@@ -1,5 +1,8 @@
 """Loading CSV files and exports into the raw layer. All lines and records are made up."""
 
+import csv
+import io
+import random
 from decimal import Decimal
 
 import pyarrow as pa
@@ -11,7 +14,7 @@ from pledgemart.plans.raw_layer import raw_layout_optimize, recluster, store_raw
 from pledgemart.sources.csv import parse_lines
 from pledgemart.sources.local import local_table
 from pledgemart.sources.raw import read_raw
-from pledgemart.sources.schemas import CREATORS, PATRONS, PLEDGES, TIERS, TRANSACTIONS
+from pledgemart.sources.schemas import CREATORS, EVENTS, PATRONS, PLEDGES, TIERS, TRANSACTIONS
 from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import RAW
 from tests.support import assert_same_rows, at, duck, settings, values, write_export
@@ -47,6 +50,19 @@ def test_each_line_gets_the_first_outcome_that_applies(spark):
     ]
 
 
+def test_any_text_survives_being_written_as_csv(spark):
+    dice, alphabet = random.Random(1), ['"', '"', ",", " ", "\\", "\t", "#", "'", "a", "é", "\0"]
+    rows, lines = [], io.StringIO()
+    for _ in range(3000):
+        row = ["".join(dice.choices(alphabet, k=dice.randint(1, 5))) for _ in range(5)]
+        quoting = dice.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        csv.writer(lines, quoting=quoting).writerow([*row, TIME])
+        rows.append(row)
+    texts = local_table(spark, enumerate(lines.getvalue().splitlines()), "line_id", "line_text")
+    loaded = parse_lines(texts, EVENTS).where("outcome = 'loaded'")
+    assert_same_rows(values(loaded, *EVENTS.columns[:5]), rows)
+
+
 def test_a_very_long_field_is_kept_whole(spark):
     description = 'say "hi", ' * 50_000
     quoted = description.replace('"', '""')

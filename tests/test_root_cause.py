@@ -1,9 +1,11 @@
-"""The search finds causes that were planted in made-up payments."""
+"""The search finds causes that were planted in made-up payments, and those of the samples."""
 
 from itertools import product
 
 import pytest
 
+from pledgemart.analysis.audiences import viral_creator_spikes
+from pledgemart.analysis.payments import decline_rate_anomalies
 from pledgemart.analysis.root_cause import REMAINDER, kpi_root_cause_search
 from tests.support import at, values, write_export
 
@@ -13,7 +15,7 @@ CREATORS = [
 ]
 
 
-def export_where(folder, december):
+def export_where(folder, december, copies=20):
     """Everyone is paid alike in November; `december` says what differs for a creator and method."""
     payments = [
         {
@@ -26,7 +28,7 @@ def export_where(folder, december):
         }
         for creator, method, month in product(CREATORS, ["card", "paypal", "bank"], [11, 12])
     ]
-    return write_export(folder, creators=CREATORS, payment_transactions=payments)
+    return write_export(folder, creators=CREATORS, payment_transactions=copies * payments)
 
 
 def test_two_causes_are_found_and_add_up_to_the_move(spark, tmp_path):
@@ -37,9 +39,9 @@ def test_two_causes_are_found_and_add_up_to_the_move(spark, tmp_path):
 
     found = kpi_root_cause_search(spark, export_where(tmp_path, december))
     assert values(found, "segment_rank", "segment", "value_before", "contribution") == [
-        (1, "category=games, payment_method=card", 90, -72),
-        (2, "creator=music_US_1", 30, -30),
-        (3, REMAINDER, 690, 0),
+        (1, "category=games, payment_method=card", 1800, -1440),
+        (2, "creator=music_US_1", 600, -600),
+        (3, REMAINDER, 13800, 0),
     ]
 
 
@@ -62,6 +64,31 @@ def test_a_move_that_is_the_same_everywhere_blames_nobody(spark, tmp_path):
     assert values(found, "segment", "share_of_change_pct") == [(REMAINDER, 100)]
 
 
+def test_a_single_large_payment_is_chance(spark, tmp_path):
+    def december(creator, method):
+        is_lucky = (creator["creator_id"], method) == ("music_US_1", "bank")
+        return {"gross_amount_usd": 500} if is_lucky else {}
+
+    found = kpi_root_cause_search(spark, export_where(tmp_path, december, copies=1))
+    assert values(found, "segment", "contribution", "z_score") == [(REMAINDER, 490, None)]
+
+
+def test_the_largest_revenue_move_of_the_samples_is_a_viral_creator(spark, large_export):
+    cause = kpi_root_cause_search(spark, large_export).first()
+    viral = viral_creator_spikes(spark, large_export).sort("peak_new_patrons").tail(1)[0]
+    assert cause.segment == f"creator={viral.creator_id}"
+
+
+def test_the_outage_in_the_samples_is_traced_to_its_days(spark, large_export):
+    found = kpi_root_cause_search(spark, large_export, "decline_rate")
+    [(month,)] = set(values(found, "after_start"))
+    anomalies = decline_rate_anomalies(spark, large_export).where("is_anomaly").collect()
+    days = [row.transaction_date for row in anomalies]
+    expected = {f"day_of_month={day.day}" for day in days if day.replace(day=1) == month.date()}
+    shares = dict(values(found, "segment", "share_of_change_pct"))
+    assert shares.pop(REMAINDER) < 10 and set(shares) == expected
+
+
 def test_an_unknown_kpi_is_refused(spark, empty_export):
     with pytest.raises(ValueError, match="Unknown KPI"):
         kpi_root_cause_search(spark, empty_export, "happiness")

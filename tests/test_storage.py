@@ -81,7 +81,7 @@ def test_only_folders_of_earlier_versions_are_superseded(warehouse, table, rows)
     upsert(table, rows(("b", FEBRUARY, 2)), ["key"])
     table.draft(rows(("c", MARCH, 3)))
     (folder,) = warehouse.superseded_folders()
-    assert folder.endswith("2024-02-01") and Path(folder).exists()
+    assert folder.endswith("2024-02-01") and Path(folder.removeprefix("file:")).exists()
     assert not [path for path in table.read().inputFiles() if folder in path]
 
 
