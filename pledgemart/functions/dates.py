@@ -15,7 +15,7 @@ from pledgemart.periods import Months
 def during(time: ColumnOrName, months: Months) -> Column:
     """Whether a time lies in a run of months, in the form that is pushed down to a scan."""
     time = as_column(time)
-    return (time >= months.opening) & (time < months.close)
+    return (time >= month_date(F.lit(months.first))) & (time < month_date(F.lit(months.last + 1)))
 
 
 def month_start(time: ColumnOrName) -> Column:

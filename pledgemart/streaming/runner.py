@@ -18,6 +18,9 @@ Merge = Callable[[DataFrame, Notes], None]
 BATCH = "batch_id"
 _NO_BATCH = -1
 
+# By default, Spark would ignore a new file that is dated a week before the newest one.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -40,7 +43,7 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: RawTable, pace: Pac
     path = export_path(data_dir, table.name)
     if not Location(spark, path).exists():
         raise FileNotFoundError(path)
-    reader = prepare(spark).readStream.schema(table.schema)
+    reader = prepare(spark).readStream.schema(table.schema).option("maxFileAge", _ANY_AGE)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     else:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -80,7 +80,7 @@ def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def values(rows: DataFrame, *columns: str) -> list[tuple]:
+def values(rows: DataFrame, *columns: Column | str) -> list[tuple]:
     """Rows as sorted tuples, with times in UTC whatever the machine's zone."""
     table = (rows.select(*columns) if columns else rows).toArrow()
     return _sorted(zip(*(column.to_pylist() for column in table.columns), strict=True))

@@ -166,6 +166,16 @@ def test_the_latest_month_is_pushed_down_to_the_logs(spark, export):
     assert "GreaterThanOrEqual(event_at," in physical_plan(latest)
 
 
+def test_the_latest_month_may_be_the_last_of_all(spark, tmp_path):
+    export = write_export(
+        tmp_path,
+        creators=[{"first_pledge_received_at": "2024-01-01"}],
+        payment_transactions=[{"transaction_at": "9999-12-31"}],
+    )
+    latest = load_latest_month(spark, export, Section.MRR)
+    assert values(latest, "month_start_date") == [(date(9999, 12, 1),)]
+
+
 def test_staging_measures_against_the_given_time_and_publishes_a_view(spark, export):
     stg_pledges(spark, export, as_of=at("2020-01-11"))
     durations = spark.sql("SELECT DISTINCT pledge_status, pledge_duration_days FROM stg_pledges")

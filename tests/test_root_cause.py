@@ -3,6 +3,7 @@
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from pledgemart.analysis.audiences import viral_creator_spikes
 from pledgemart.analysis.payments import decline_rate_anomalies
@@ -81,10 +82,10 @@ def test_the_largest_revenue_move_of_the_samples_is_a_viral_creator(spark, large
 
 def test_the_outage_in_the_samples_is_traced_to_its_days(spark, large_export):
     found = kpi_root_cause_search(spark, large_export, "decline_rate")
-    [(month,)] = set(values(found, "after_start"))
+    [compared] = set(values(found, F.to_date("before_start"), F.to_date("after_start")))
     anomalies = decline_rate_anomalies(spark, large_export).where("is_anomaly").collect()
     days = [row.transaction_date for row in anomalies]
-    expected = {f"day_of_month={day.day}" for day in days if day.replace(day=1) == month.date()}
+    expected = {f"day_of_month={day.day}" for day in days if day.replace(day=1) in compared}
     shares = dict(values(found, "segment", "share_of_change_pct"))
     assert shares.pop(REMAINDER) < 10 and set(shares) == expected
 

@@ -1,5 +1,6 @@
 """Streams give the batch answer however rows arrive, also across stops. All rows are made up."""
 
+import os
 import random
 
 import pytest
@@ -63,6 +64,13 @@ def test_a_late_event_joins_two_visits_across_a_month_end(deliver):
     assert values(joined, "event_count") == [(3,)]
 
 
+def test_a_file_with_an_old_date_is_not_too_late(deliver, tmp_path):
+    deliver(stream_engagement_sessions, {})
+    add_file(tmp_path, "engagement_events", [{}])
+    os.utime(max((tmp_path / "engagement_events.parquet").iterdir()), (1, 1))
+    assert values(deliver(stream_engagement_sessions), "event_count") == [(2,)]
+
+
 def test_a_failure_waits_expires_and_is_cleared_by_a_late_success(deliver):
     def states(pledge, status, time):
         row = {"pledge_id": pledge, "transaction_status": status, "transaction_at": time}
