@@ -13,7 +13,7 @@ from pledgemart.functions.dates import during, month_date, month_number, month_s
 from pledgemart.functions.ratios import exact_mean, percent, ratio
 from pledgemart.models.staging import staged_tables
 from pledgemart.operators.balances import month_spans
-from pledgemart.operators.joins import join_lookup, union_all
+from pledgemart.operators.joins import fits_broadcast, join_lookup, union_all
 from pledgemart.periods import AS_OF, Months
 from pledgemart.sources.raw import raw_tables
 from pledgemart.sources.stored import StoredTable
@@ -132,9 +132,16 @@ def approx_audience_reach(spark: SparkSession, data_dir: str, output: Output = N
 
 def audience_sketches(events: DataFrame, creators: DataFrame) -> DataFrame:
     """The event count and a HyperLogLog sketch of the patrons, per category and month."""
-    placed = join_lookup(events, creators.select("creator_id", "category"), ["creator_id"])
-    return placed.groupBy("category", month_start("event_at").alias("month_start_date")).agg(
-        F.count("*").alias("event_count"),
+    categories = creators.select("creator_id", "category")
+    dated = events.select(*_PAIR, month_start("event_at").alias("month_start_date"))
+    if fits_broadcast(categories):
+        counted = dated.withColumn("count", F.lit(1))
+    else:
+        # The join has to shuffle, so a patron's many events in a month are made one row first.
+        counted = dated.groupBy(*dated.columns).count()
+    placed = join_lookup(counted, categories, ["creator_id"], keyed_like=events)
+    return placed.groupBy("category", "month_start_date").agg(
+        F.sum("count").alias("event_count"),
         F.hll_sketch_agg("patron_id", SKETCH_BITS).alias("patron_sketch"),
     )
 

@@ -53,19 +53,23 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
     spark, keys = facts.sparkSession, list(keys)
-    size, limit = _estimated_bytes(lookup), _broadcast_limit(spark)
-    if size <= limit:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
     key_hash = F.xxhash64(*keys)
     if salts := _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash):
         facts, lookup = _salted(facts, lookup, key_hash, salts)
         keys.append("_salt")
-    if size <= limit * _shuffle_partitions(spark):
+    if _estimated_bytes(lookup) <= _broadcast_limit(spark) * _shuffle_partitions(spark):
         lookup = lookup.hint("shuffle_hash")
     return facts.join(lookup, keys, how).drop("_salt")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
+    return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, key_hash: Column, salts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemart.functions.business import (
@@ -14,7 +14,7 @@ from pledgemart.functions.business import (
     is_attempt,
     is_payment,
 )
-from pledgemart.functions.columns import aliased, one_row_each
+from pledgemart.functions.columns import aliased
 from pledgemart.functions.dates import slot_number
 from pledgemart.functions.money import sum_usd
 from pledgemart.functions.ratios import rounded_percent
@@ -112,27 +112,31 @@ def stream_unrecovered_payments(
     return maintain(failures, payments, partial(_merge_failures, failures, successes), pace)
 
 
-def without_recovered(failures: DataFrame, successes: DataFrame) -> DataFrame:
-    """The failures (`failed_at`) that no success (`paid_at`) of their pledge follows in time.
+def unrecovered(failures: DataFrame, successes: DataFrame) -> DataFrame:
+    """The distinct failures (`failed_at`) that no success (`paid_at`) of their pledge recovers.
 
-    Time is cut into slots as long as the recovery period. A failure can only be recovered by the
-    last success in its own slot or the first in the next, so it is joined with a single row.
+    Time is cut into slots as long as the recovery period. If any success recovers a failure, the
+    last in its own slot or the first in the next does, so it meets two rows, not all of a pledge's.
     """
-    failed_at, paid_at = F.col("failed_at"), F.col("paid_at")
-    paid_slot = slot_number(paid_at, RECOVERY_PERIOD)
-    both_slots = one_row_each(
-        {"slot": paid_slot, "in_slot": paid_at, "in_next": None},
-        {"slot": paid_slot - 1, "in_slot": None, "in_next": paid_at},
+    failed_at = F.col("failed_at")
+    own_slot = slot_number(failed_at, RECOVERY_PERIOD)
+    slotted = failures.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
+    paid_slot = slot_number("paid_at", RECOVERY_PERIOD).alias("slot")
+    paid = successes.groupBy("pledge_id", paid_slot).agg(
+        F.min("paid_at").alias("first"), F.max("paid_at").alias("last")
     )
-    nearest = (
-        successes.select("pledge_id", both_slots)
-        .groupBy("pledge_id", "slot")
-        .agg(F.max("in_slot").alias("last"), F.min("in_next").alias("next"))
+
+    def recovers(paid_at: Column) -> Column:
+        return (paid_at > failed_at) & (paid_at <= failed_at + RECOVERY_PERIOD)
+
+    recoveries = F.count_if(recovers(F.col("first")) | recovers(F.col("last")))
+    return (
+        join_lookup(slotted, paid, ["pledge_id", "slot"], "left")
+        .groupBy("pledge_id", "transaction_id", "failed_at")
+        .agg(F.max("amount_usd").alias("amount_usd"), recoveries.alias("recoveries"))
+        .where(F.col("recoveries") == 0)
+        .drop("recoveries")
     )
-    is_recovered = (F.col("last") > failed_at) | (F.col("next") <= failed_at + RECOVERY_PERIOD)
-    slotted = failures.withColumn("slot", slot_number(failed_at, RECOVERY_PERIOD))
-    joined = join_lookup(slotted, nearest, ["pledge_id", "slot"], "left")
-    return joined.where(~F.coalesce(is_recovered, F.lit(False))).select(*failures.columns)
 
 
 def _maintain_totals(
@@ -173,10 +177,6 @@ def _merge_failures(
         successes.append(paid)
 
         has_expired = F.lit(clock).cast("timestamp") > deadline
-        listed = (
-            without_recovered(candidates, known)
-            .groupBy("pledge_id", "transaction_id", "failed_at")
-            .agg(F.max("amount_usd").alias("amount_usd"))
-            .withColumn("state", F.when(has_expired, "expired").otherwise("waiting"))
-        )
+        state = F.when(has_expired, "expired").otherwise("waiting")
+        listed = unrecovered(candidates, known).withColumn("state", state)
         failures.replace_months(listed, months, {**notes, _CLOCK: clock})

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pledgemart.session import prepare
 from pledgemart.sources.files import Location
+from pledgemart.sources.local import empty_table
 from pledgemart.sources.raw import export_path
 from pledgemart.sources.schemas import RawTable
 from pledgemart.sources.stored import Notes, StoredTable
@@ -61,6 +62,10 @@ def maintain(
     `merge` gets each batch and the notes with which it must publish `result`, as its last step.
     Spark replays the latest batch after a stop; the notes show whether it had been merged.
     """
+    checkpoint = f"{result.path}/_checkpoint"
+    has_merged = result.notes().get(BATCH, _NO_BATCH) != _NO_BATCH
+    if has_merged and not Location(result.spark, checkpoint).exists():
+        raise RuntimeError(f"{checkpoint} is missing, so merged files can't be told from new ones")
 
     def merge_once(batch: DataFrame, batch_id: int) -> None:
         merged = result.notes().get(BATCH, _NO_BATCH)
@@ -75,11 +80,11 @@ def maintain(
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(merge_once).trigger(**trigger)
-    stream = writer.option("checkpointLocation", f"{result.path}/_checkpoint").start()
+    stream = writer.option("checkpointLocation", checkpoint).start()
     try:
         stream.awaitTermination()
     finally:
         stream.stop()
     if not result.exists():
-        merge(result.spark.createDataFrame([], rows.schema).limit(0), {BATCH: _NO_BATCH})
+        merge(empty_table(result.spark, rows.schema), {BATCH: _NO_BATCH})
     return result.read()

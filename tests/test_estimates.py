@@ -52,8 +52,8 @@ def test_reach_and_further_subtotals_from_the_stored_sketches(spark, warehouse,
     assert_reach_is_close(yearly, duck(large_export).sql(EXACT_YEARLY_REACH))
 
 
-def test_reach_tells_a_null_category_from_a_subtotal(spark, awkward_export):
-    reach = approx_audience_reach(spark, awkward_export)
+def test_reach_tells_a_null_category_from_a_subtotal(spark_at_scale, awkward_export):
+    reach = approx_audience_reach(spark_at_scale, awkward_export)
     assert_reach_is_close(reach, duck(awkward_export).sql(EXACT_REACH))
 
 

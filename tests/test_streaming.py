@@ -6,10 +6,11 @@ import random
 import pytest
 
 from pledgemart.jobs import JOBS, JOBS_BY_AREA
+from pledgemart.sources.warehouse import MARTS
 from pledgemart.streaming.engagement import stream_engagement_sessions
 from pledgemart.streaming.payments import stream_unrecovered_payments
 from pledgemart.streaming.pledges import stream_current_mrr
-from pledgemart.streaming.runner import Pace
+from pledgemart.streaming.runner import BATCH, Pace
 from tests.awkward import awkward_tables
 from tests.support import add_file, assert_matches_statement, stop_before_publishing, values
 
@@ -71,6 +72,12 @@ def test_a_file_with_an_old_date_is_not_too_late(deliver, tmp_path):
     assert values(deliver(stream_engagement_sessions), "event_count") == [(2,)]
 
 
+def test_a_table_without_its_checkpoint_is_refused(spark, warehouse, deliver):
+    warehouse.table(MARTS, "engagement_sessions").replace(spark.range(1), {BATCH: 0})
+    with pytest.raises(RuntimeError, match="_checkpoint is missing"):
+        deliver(stream_engagement_sessions, {})
+
+
 def test_a_failure_waits_expires_and_is_cleared_by_a_late_success(deliver):
     def states(pledge, status, time):
         row = {"pledge_id": pledge, "transaction_status": status, "transaction_at": time}
