@@ -27,6 +27,7 @@ from pledgemart.models.activity import (
 )
 from pledgemart.models.mart_columns import MART_COLUMNS
 from pledgemart.models.staging import staged_tables
+from pledgemart.operators.joins import fits_hash_join
 from pledgemart.operators.spine import with_each_month
 from pledgemart.periods import Months
 from pledgemart.sources.raw import LazyTables, Tables
@@ -110,11 +111,12 @@ def mart_rows(
 
     `updated_at` is the time of this call, the same in all rows however often they are computed.
     """
-    # The parts have one row per key and are partitioned by it already, so they need no sorting.
+    # The parts have a row per creator-month, so it is the creators' size that bounds theirs.
+    can_hash = fits_hash_join(cells)
     for part in activity:
         if Section.PLEDGES in sections and "gross_mrr_cents" in part.columns:
             part = with_previous(part)
-        cells = cells.join(part.hint("shuffle_hash"), KEY, "left")
+        cells = cells.join(part.hint("shuffle_hash") if can_hash else part, KEY, "left")
     values = {
         "creator_month_key": F.md5(F.concat_ws("-", *KEY)),
         **{name: F.col(name) for name in (*KEY, "creator_name", "plan_type")},

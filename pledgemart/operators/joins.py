@@ -52,7 +52,7 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    spark, keys = facts.sparkSession, list(keys)
+    keys = list(keys)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
 
@@ -60,7 +60,7 @@ def join_lookup(
     if salts := _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash):
         facts, lookup = _salted(facts, lookup, key_hash, salts)
         keys.append("_salt")
-    if _estimated_bytes(lookup) <= _broadcast_limit(spark) * _shuffle_partitions(spark):
+    if fits_hash_join(lookup):
         lookup = lookup.hint("shuffle_hash")
     return facts.join(lookup, keys, how).drop("_salt")
 
@@ -70,6 +70,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
+def fits_hash_join(rows: DataFrame) -> bool:
+    """Whether one shuffle partition's share is within that limit; a hash join cannot spill."""
+    spark = rows.sparkSession
+    return _estimated_bytes(rows) <= _broadcast_limit(spark) * _shuffle_partitions(spark)
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, key_hash: Column, salts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:

@@ -21,17 +21,20 @@ from pledgemart.functions.ratios import rounded_percent
 from pledgemart.models.activity import KEY, monthly_payments
 from pledgemart.models.mart import BY_MART_MONTH, payment_measures
 from pledgemart.operators.joins import join_lookup
-from pledgemart.operators.upsert import upsert, upsert_latest
+from pledgemart.operators.upsert import upsert_latest
 from pledgemart.reports.health import DECLINE_BANDS
 from pledgemart.sources.schemas import LOADED_AT, TRANSACTIONS
 from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import ByMonth, Notes, StoredTable, months_of
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
-from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
+from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, maintain_totals, read_arrivals
 
 MONITOR_WINDOW = "24 hours"
 MONITOR_SLIDE = "6 hours"
 
+# The monitor has a few rows per day, however many payments there are.
+MONITOR_STATE_PARTITIONS = 4
+
 _CLOCK = "latest_payment_at"
 
 
@@ -61,7 +64,7 @@ def stream_creator_revenue(
     comment = "Revenue and payment health per creator and month"
     table = Warehouse.at(spark, output).table(MARTS, "live_creator_revenue", BY_MART_MONTH, comment)
     totals = monthly_payments(read_arrivals(spark, data_dir, TRANSACTIONS, pace))
-    return _maintain_totals(table, totals.select(*KEY, *aliased(payment_measures())), KEY, pace)
+    return maintain_totals(table, totals.select(*KEY, *aliased(payment_measures())), KEY, pace)
 
 
 def stream_decline_monitor(
@@ -71,7 +74,6 @@ def stream_decline_monitor(
 
     Windows last a day and start every six hours from midnight, so each attempt lies in four.
     """
-    # A few rows per day, however many payments there are, so the table needs no partitions.
     table = Warehouse.at(spark, output).table(
         MARTS, "live_decline_windows", comment="Decline rate per payment method and window"
     )
@@ -89,7 +91,8 @@ def stream_decline_monitor(
         .withColumn("decline_rate_pct", rounded_percent("failed", "attempts"))
         .withColumn("decline_band", DECLINE_BANDS.grade(F.col("decline_rate_pct")))
     )
-    return _maintain_totals(table, windows, ["window_start", "payment_method"], pace)
+    key = ["window_start", "payment_method"]
+    return maintain_totals(table, windows, key, pace, MONITOR_STATE_PARTITIONS)
 
 
 def stream_unrecovered_payments(
@@ -139,17 +142,6 @@ def unrecovered(failures: DataFrame, successes: DataFrame) -> DataFrame:
     )
 
 
-def _maintain_totals(
-    table: StoredTable, totals: DataFrame, key: list[str], pace: Pace
-) -> DataFrame:
-    """Upsert the groups of a streaming aggregation as they change."""
-
-    def merge(changed: DataFrame, notes: Notes) -> None:
-        upsert(table, changed, key, notes=notes)
-
-    return maintain(table, totals, merge, pace, mode="update")
-
-
 def _merge_failures(
     failures: StoredTable, successes: StoredTable, batch: DataFrame, notes: Notes
 ) -> None:

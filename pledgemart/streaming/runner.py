@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pledgemart.session import prepare
+from pledgemart.operators.upsert import upsert
+from pledgemart.session import changed_settings, prepare
 from pledgemart.sources.files import Location
 from pledgemart.sources.local import empty_table
 from pledgemart.sources.raw import export_path
@@ -55,7 +56,12 @@ def read_arrivals(spark: SparkSession, data_dir: str, table: RawTable, pace: Pac
 
 
 def maintain(
-    result: StoredTable, rows: DataFrame, merge: Merge, pace: Pace, mode: str = "append"
+    result: StoredTable,
+    rows: DataFrame,
+    merge: Merge,
+    pace: Pace,
+    mode: str = "append",
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Run a stream into a table, and return the table's rows once the stream has stopped.
 
@@ -80,7 +86,10 @@ def maintain(
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(merge_once).trigger(**trigger)
-    stream = writer.option("checkpointLocation", checkpoint).start()
+    # A stream keeps the settings that it starts with, and Spark never merges state partitions.
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with changed_settings(rows.sparkSession, settings):
+        stream = writer.option("checkpointLocation", checkpoint).start()
     try:
         stream.awaitTermination()
     finally:
@@ -88,3 +97,18 @@ def maintain(
     if not result.exists():
         merge(empty_table(result.spark, rows.schema), {BATCH: _NO_BATCH})
     return result.read()
+
+
+def maintain_totals(
+    result: StoredTable,
+    totals: DataFrame,
+    key: Sequence[str],
+    pace: Pace,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Like `maintain`, for a streaming aggregation whose groups are upserted as they change."""
+
+    def merge(changed: DataFrame, notes: Notes) -> None:
+        upsert(result, changed, key, notes=notes)
+
+    return maintain(result, totals, merge, pace, "update", state_partitions)

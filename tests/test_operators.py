@@ -13,8 +13,9 @@ from pledgemart.operators.intervals import merge_intervals
 from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.ranking import latest_per_key, top_per_group, with_position
 from pledgemart.operators.spine import with_each_month
+from pledgemart.session import changed_settings
 from pledgemart.sources.local import local_table
-from tests.support import assert_same_rows, at, physical_plan, settings, values
+from tests.support import assert_same_rows, at, physical_plan, values
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.enabled": "false"}
 
@@ -40,17 +41,19 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark_at_scale, how):
 
 
 def test_a_salted_join_spreads_the_hot_key(spark_at_scale):
-    with settings(spark_at_scale, FIXED_PARTITIONS):
+    with changed_settings(spark_at_scale, FIXED_PARTITIONS):
         facts, lookup = skewed_facts(spark_at_scale), spark_at_scale.range(4000).toDF("key")
         assert largest_task_share(facts.join(lookup, "key", "left")) > 0.5
         assert largest_task_share(join_lookup(facts, lookup, ["key"], "left")) < 0.25
 
 
-def test_only_a_small_lookup_is_broadcast(spark):
-    facts = spark.range(100).toDF("key")
-    small, large = (spark.range(size).toDF("key") for size in (1000, 10**9))
-    assert "BuildRight" in physical_plan(join_lookup(facts, small, ["key"], "left"))
-    assert "Broadcast" not in physical_plan(join_lookup(facts, large, ["key"], "left"))
+@pytest.mark.parametrize(
+    ("rows", "strategy"),
+    [(10**3, "BroadcastHashJoin"), (3 * 10**6, "ShuffledHashJoin"), (10**9, "SortMergeJoin")],
+)
+def test_the_size_of_a_lookup_decides_how_it_is_joined(spark, rows, strategy):
+    facts, lookup = spark.range(100).toDF("key"), spark.range(rows).selectExpr("id AS key", "id")
+    assert strategy in physical_plan(join_lookup(facts, lookup, ["key"], "left"))
 
 
 def test_joins_that_keep_unmatched_lookup_rows_are_refused(spark):
@@ -73,7 +76,7 @@ def test_the_latest_row_treats_null_as_oldest(spark):
 
 def test_positions_run_on_across_tasks(spark):
     rows = spark.range(900).selectExpr("nullif(least(id % 9, 2), 0) AS team", "id")
-    with settings(spark, FIXED_PARTITIONS):
+    with changed_settings(spark, FIXED_PARTITIONS):
         placed = values(with_position(rows, [F.desc("id")], ["team"]))
     team = "OVER (PARTITION BY team"
     plain = rows.selectExpr("*", f"row_number() {team} ORDER BY id DESC)", f"count(*) {team})")

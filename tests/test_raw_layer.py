@@ -11,13 +11,14 @@ import pytest
 
 from pledgemart.plans.csv_load import csv_transactions_load, quarantine_table
 from pledgemart.plans.raw_layer import raw_layout_optimize, recluster, store_raw_tables
+from pledgemart.session import changed_settings
 from pledgemart.sources.csv import parse_lines
 from pledgemart.sources.local import local_table
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import CREATORS, EVENTS, PATRONS, PLEDGES, TIERS, TRANSACTIONS
 from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import RAW
-from tests.support import assert_same_rows, at, duck, settings, values, write_export
+from tests.support import assert_same_rows, at, duck, values, write_export
 
 TIME = "2024-02-29 10:00:00"
 TIER_LINES = {
@@ -120,7 +121,7 @@ def test_optimizing_merges_small_files_and_changes_no_row(spark, warehouse, awkw
 
 def test_clustered_files_hold_separate_ranges_of_keys(spark, warehouse, small_export):
     stored = warehouse.raw_table(PATRONS)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         recluster(stored, read_raw(spark, small_export, PATRONS), ["patron_id"])
     paths = stored.read().inputFiles()
     files = sorted(pq.read_table(path)["patron_id"].to_pylist() for path in paths)
