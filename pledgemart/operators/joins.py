@@ -40,6 +40,7 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     keyed_like: DataFrame | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with few rows per key.
 
@@ -49,20 +50,20 @@ def join_lookup(
     a task's share of the lookup is within the limit, it is hashed and the facts need no sorting.
 
     Where the facts are costly to compute, `keyed_like` is a cheaper frame to take the sample from.
+    With a `condition`, rows match only if they meet it besides having equal keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join cannot be salted")
-    keys = list(keys)
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+        return _join(facts, F.broadcast(lookup), keys, how, condition)
 
     key_hash = F.xxhash64(*keys)
     if salts := _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash):
         facts, lookup = _salted(facts, lookup, key_hash, salts)
-        keys.append("_salt")
+        keys = [*keys, "_salt"]
     if fits_hash_join(lookup):
         lookup = lookup.hint("shuffle_hash")
-    return facts.join(lookup, keys, how).drop("_salt")
+    return _join(facts, lookup, keys, how, condition).drop("_salt")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -76,6 +77,16 @@ def fits_hash_join(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= _broadcast_limit(spark) * _shuffle_partitions(spark)
 
 
+def _join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, condition: Column | None
+) -> DataFrame:
+    if condition is None:
+        return left.join(right, list(keys), how)
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = all_of(F.col(key) == F.col(other) for key, other in renamed.items()) & condition
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
 def _salted(
     facts: DataFrame, lookup: DataFrame, key_hash: Column, salts: Mapping[int, int]
 ) -> tuple[DataFrame, DataFrame]:

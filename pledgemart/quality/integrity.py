@@ -164,8 +164,8 @@ def uncovered_events(events: DataFrame, pledges: DataFrame) -> DataFrame:
 
     Events are never matched with pledges one by one, which is quadratic for a busy pair. Pledges
     that start on the same day and outlast it overlap at midnight, so a pair's pledges reduce to
-    at most one period per day, and those to one short list. Pledges that end on the day they start
-    are listed per day instead, and checked only against the events that are still left.
+    at most one period per day, which are then merged. Pledges that end on the day they start are
+    merged per day instead, and checked only against the events that are still left.
     """
     start, end, day = F.col("started_at"), F.col("ended_at"), F.col("day")
     periods = pledges.withColumns(
@@ -192,15 +192,9 @@ def uncovered_events(events: DataFrame, pledges: DataFrame) -> DataFrame:
 
 def _outside(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
     """The events that lie in none of the periods with the same keys."""
-    lists = (
-        merge_intervals(periods, keys, "started_at", "ended_at")
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("started_at", "ended_at")).alias("periods"))
-    )
-    time = F.col("event_at")
-    is_covered = F.exists("periods", lambda span: time.between(span.started_at, span.ended_at))
-    joined = join_lookup(events, lists, keys, "left")
-    return joined.where(~F.coalesce(is_covered, F.lit(False))).drop("periods")
+    merged = merge_intervals(periods, keys, "started_at", "ended_at")
+    is_covered = F.col("event_at").between(F.col("started_at"), F.col("ended_at"))
+    return join_lookup(events, merged, keys, "left_anti", condition=is_covered)
 
 
 def _row_rules(table: RawTable, as_of: datetime) -> dict[str, Column]:
