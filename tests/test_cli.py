@@ -64,3 +64,15 @@ def test_a_warehouse_is_built_streamed_into_and_tidied(run, tmp_path):
     assert "current_mrr_usd" in run(f"stream stream_current_mrr --output {tmp_path}")[1]
     (folder,) = run("superseded", tmp_path)[1].splitlines()
     assert folder.startswith(f"file:{tmp_path}/marts/time_spine/")
+
+
+def test_failures_are_stored_when_there_is_an_output(spark, run, small_export, tmp_path):
+    assert run(f"test --output {tmp_path}")[0] == 1
+    stored = spark.table("audit.test_failures")
+    assert_matches_statement(stored, "stored_test_failures", small_export)
+
+
+def test_a_model_is_trained_once_and_scores_later(run, tmp_path):
+    assert run(f"run churn_prediction --as-of 2025-01-01 --output {tmp_path}")[0] == 0
+    status, printed = run(f"score --as-of 2025-01-15 --output {tmp_path}")
+    assert status == 0 and "|pl_" in printed
