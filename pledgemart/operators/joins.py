@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemart.functions.columns import all_of
+from pledgemart.session import shuffle_partitions
 from pledgemart.sources.local import local_table
 
 ROWS_PER_SALT_SETTING = "spark.pledgemart.join.rowsPerSalt"
@@ -74,7 +75,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def fits_hash_join(rows: DataFrame) -> bool:
     """Whether one shuffle partition's share is within that limit; a hash join cannot spill."""
     spark = rows.sparkSession
-    return _estimated_bytes(rows) <= _broadcast_limit(spark) * _shuffle_partitions(spark)
+    return _estimated_bytes(rows) <= _broadcast_limit(spark) * shuffle_partitions(spark)
 
 
 def _join(
@@ -107,7 +108,7 @@ def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
     """How many salts each of the largest keys needs, by key hash."""
     spark = facts.sparkSession
     rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    most_salts = 4 * _shuffle_partitions(spark)
+    most_salts = 4 * shuffle_partitions(spark)
     fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
     sampled_per_salt = rows_per_salt * fraction
 
@@ -125,7 +126,3 @@ def _estimated_bytes(rows: DataFrame) -> int:
 
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().numShufflePartitions()

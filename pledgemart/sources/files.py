@@ -41,11 +41,15 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Like `create_bytes`, in UTF-8."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Make a new file appear with all of its content at once; never replace one."""
         pending = self._path_class(self._path.getParent(), f"_pending-{uuid.uuid4().hex}")
         stream = self._files.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(pending, self._path):
