@@ -26,6 +26,8 @@ _STRETCH_BYTES = 256
 
 _NONE = -1
 
+_ENCODED = "token_ids array<int>, n_tokens long"
+
 
 def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Add `token_ids` and `n_tokens`, equal to what the `tokenizers` library makes of `text`.
@@ -34,12 +36,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str | None = None) -> DataFram
     lies, repeated or not; other columns pass through unless they are named like a result.
     """
     tokenizer = SpeculativeTokenizer.broadcast(docs.sparkSession, tokenizer_path)
-
-    def encode(texts: pa.Array) -> Iterable:
-        ids, offsets = tokenizer.value.encode(texts)
-        return list_array(ids, offsets), np.diff(offsets)
-
-    return with_computed(docs, encode, ["text"], "token_ids array<int>, n_tokens long")
+    return with_computed(docs, lambda texts: _encoded(tokenizer.value, texts), ["text"], _ENCODED)
 
 
 def decode_tokens(rows: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -55,6 +52,22 @@ def decode_tokens(rows: DataFrame, tokenizer_path: str | None = None) -> DataFra
     return with_computed(rows, decode, ["token_ids"], "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one worker and with one transfer of the ids."""
+    tokenizer = SpeculativeTokenizer.broadcast(docs.sparkSession, tokenizer_path)
+
+    def round_trip(texts: pa.Array) -> Iterable:
+        ids, counts = _encoded(tokenizer.value, texts)
+        return ids, counts, tokenizer.value.decode(ids)
+
+    return with_computed(docs, round_trip, ["text"], f"{_ENCODED}, decoded string")
+
+
+def _encoded(tokenizer: ByteLevelTokenizer, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    ids, offsets = tokenizer.encode(texts)
+    return list_array(ids, offsets), np.diff(offsets)
+
+
 class SpeculativeTokenizer(ByteLevelTokenizer):
     """Encodes pre-tokens by itself, from the file's vocabulary and merges."""
 

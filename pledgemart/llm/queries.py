@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemart.llm.bpe import decode_tokens, encode_texts
+from pledgemart.llm.bpe import encode_and_decode
 from pledgemart.llm.embedding_dedup import near_duplicate_vectors
 from pledgemart.llm.frames import with_computed
 from pledgemart.llm.language_id import identify_languages, train_language_model
@@ -77,7 +77,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; give its token count and digests of the ids and text."""
-    decoded = decode_tokens(encode_texts(_texts(spark, data_dir)))
+    decoded = encode_and_decode(_texts(spark, data_dir))
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
     digests = _sha256(ids, "ids_sha256"), _sha256(F.col("decoded"), "decoded_sha256")
     return decoded.select("doc_id", "n_tokens", *digests)

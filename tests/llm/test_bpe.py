@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pledgemart.llm.bpe import SpeculativeTokenizer, decode_tokens, encode_texts
+from pledgemart.llm.bpe import SpeculativeTokenizer, decode_tokens, encode_and_decode, encode_texts
 from pledgemart.llm.tokenizer import ByteLevelTokenizer
 from tests.llm.support import (
     ODD_TEXTS,
@@ -64,7 +64,7 @@ def test_every_row_round_trips(spark):
     rows = 2 * [(None, text) for text in texts]
     docs = table(spark, rows, "doc_id long, text string", "token_ids", "other")
     result = decode_tokens(encode_texts(docs)).collect()
-    assert len(result) == len(rows)
+    assert len(result) == len(rows) and result == encode_and_decode(docs).collect()
     for row in result:
         assert (row.token_ids, row.n_tokens) == (library_ids(row.text), len(row.token_ids))
         assert (row.decoded, row.other) == (row.text or "", "mine")
