@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from pledgemart.functions.columns import ColumnOrName
 from pledgemart.llm.arrays import bounded_slices
+from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.ranking import top_per_group
 from pledgemart.session import changed_settings, prepare
 from pledgemart.sources.files import Location
@@ -29,8 +30,8 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 SLICE_BYTES = 2 << 20
 
-# Up to this many ids, 16 MB, are broadcast to pick rows without shuffling them.
-MAX_BROADCAST_IDS = 2_000_000
+# A table of up to this many 8-byte numbers, 16 MB, is broadcast rather than have texts shuffled.
+MAX_BROADCAST_NUMBERS = 2_000_000
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ARCHIVE = "pledgemart-code.zip"
@@ -65,9 +66,18 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
 
 def rows_with_ids(rows: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
     """The rows whose id is in the one column of `ids`, which has the same name in both."""
-    ids = scratch.materialize(ids.distinct())
-    small = ids.count() <= MAX_BROADCAST_IDS
-    return rows.join(F.broadcast(ids) if small else ids, ids.columns, "left_semi")
+    return join_counted(rows, scratch.materialize(ids), ids.columns, "left_semi")
+
+
+def join_counted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join bulky rows to a stored table of numbers and lists of them, with few rows per key.
+
+    The numbers are counted. Within the bound they are broadcast; beyond it, hot keys are salted.
+    """
+    per_row = sum(_numbers_in(F.col(field.name), field.dataType) for field in lookup.schema)
+    if (lookup.agg(F.sum(per_row)).first()[0] or 0) <= MAX_BROADCAST_NUMBERS:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return join_lookup(rows, lookup, keys, how)
 
 
 def with_computed(
@@ -132,6 +142,12 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.sparkContext.addPyFile(location.uri())
 
 
+def _numbers_in(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.ArrayType):
+        return F.zeroifnull(F.array_size(value)) * _numbers_in(F.get(value, 0), kind.elementType)
+    return F.lit(len(kind) if isinstance(kind, T.StructType) else 1)
+
+
 def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -17,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pledgemart.functions.columns import sum_if
-from pledgemart.llm.frames import one_row_per_id, temporary_name, workspace
+from pledgemart.llm.frames import join_counted, one_row_per_id, temporary_name, workspace
 from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.ranking import with_position
+from pledgemart.sources.scratch import materialize
 
 # The importance of a document for which none is given; it is drawn after all others.
 _NEGLIGIBLE = 1e-30
@@ -88,7 +89,8 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each document, with all its columns, as often as a result of `plan_mix` says."""
     docs, copies = one_row_per_id(docs, "doc_id", "text"), temporary_name()
-    counted = docs.join(plan.select("doc_id", F.col("copies").cast("int").alias(copies)), "doc_id")
+    wanted = plan.where(F.col("copies") > 0).select("doc_id", F.col("copies").cast("int"))
+    counted = join_counted(docs, materialize(wanted.toDF("doc_id", copies)), ["doc_id"])
     repeated = counted.withColumn(copies, F.explode(F.array_repeat(F.lit(0), copies)))
     return repeated.select(docs["*"])
 

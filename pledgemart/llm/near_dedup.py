@@ -67,7 +67,7 @@ def near_duplicate_groups(
         sketches = scratch.materialize(with_computed(texts, sketch, ["text"], schema).drop("text"))
         distinct = scratch.materialize(_distinct_sets(sketches))
         members = _unsettled(_band_members(distinct, similarity_percent), scratch)
-        candidates = rows_with_ids(texts, members.select("id"), scratch)
+        candidates = rows_with_ids(texts, members.select("id").distinct(), scratch)
         sets = with_computed(candidates, shingle, ["text"], "shingles array<long>").drop("text")
         roots = _Stars(scratch.materialize(sets), similarity_percent, scratch).connect(members)
 

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pledgemart.llm.arrays import Texts
 from pledgemart.llm.frames import (
     batch_rows,
+    join_counted,
     map_batches,
     one_row_per_id,
-    rows_with_ids,
     temporary_name,
     with_computed,
     workspace,
@@ -126,7 +126,7 @@ def _passages(texts: DataFrame, requests: DataFrame, scratch: Scratch) -> DataFr
 
     wanted = F.sort_array(F.collect_list(F.struct("shard", "indexed", "start", "end")))
     lists = requests.groupBy("doc_id").agg(wanted.alias("wanted"))
-    asked = rows_with_ids(texts, requests.select("doc_id"), scratch).join(lists, "doc_id")
+    asked = join_counted(texts, scratch.materialize(lists), ["doc_id"])
     schema = "shard long, indexed boolean, doc_id long, start long, text binary"
     return map_batches(asked, cut, schema)
 
@@ -177,7 +177,7 @@ def _match_in_lanes(docs: DataFrame, lanes: DataFrame, min_words: int) -> DataFr
     stream = partial(_stream_lanes, min_words=min_words)
     spans = map_batches(lanes, stream, "doc_id long, start long, end long")
     lists = spans.groupBy("doc_id").agg(F.collect_list(F.array("start", "end")).alias(name))
-    marked = docs.join(materialize(lists), "doc_id", "left").select(docs["*"], name)
+    marked = join_counted(docs, materialize(lists), ["doc_id"], "left").select(docs["*"], name)
     return with_computed(marked, cut, ["text", name], _RESULT).drop(name)
 
 
