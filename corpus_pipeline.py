@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pledgemart.llm.bpe import decode_tokens, encode_texts
+from pledgemart.llm.bpe import encode_and_decode
 from pledgemart.llm.language_id import identify_languages, train_language_model
 from pledgemart.llm.mixing import apply_mix, cycled_weights, plan_mix
 from pledgemart.llm.near_dedup import drop_near_duplicates
@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by `token_ids` and `n_tokens`; `lossless` says that they decode to it."""
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
-    checked = decode_tokens(encode_texts(docs)).withColumn("lossless", lossless)
+    checked = encode_and_decode(docs).withColumn("lossless", lossless)
     return checked.drop("text", "decoded")
 
 
