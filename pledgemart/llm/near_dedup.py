@@ -21,7 +21,13 @@ from pyspark.sql import functions as F
 
 from pledgemart.llm.arrays import list_array
 from pledgemart.llm.clusters import cluster_roots
-from pledgemart.llm.frames import one_row_per_id, rows_with_ids, with_computed, workspace
+from pledgemart.llm.frames import (
+    join_counted,
+    one_row_per_id,
+    rows_with_ids,
+    with_computed,
+    workspace,
+)
 from pledgemart.llm.minhash import ShingleSets
 from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.ranking import first_per_group
@@ -116,7 +122,8 @@ def _can_be_hub() -> Column:
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return rows.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    joined = join_counted(rows.drop("root"), roots, ["id"], "left")
+    return joined.withColumn("root", F.coalesce("root", "id"))
 
 
 def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
@@ -124,7 +131,7 @@ def _unsettled(members: DataFrame, scratch: Scratch) -> DataFrame:
     undecided = (F.min("root") < F.max("root")) & F.bool_or(_can_be_hub())
     buckets = members.groupBy("bucket").agg(undecided.alias("undecided")).where("undecided")
     buckets = scratch.materialize(buckets.select("bucket"))
-    return scratch.materialize(join_lookup(members, buckets, ["bucket"], "left_semi"))
+    return scratch.materialize(join_counted(members, buckets, ["bucket"], "left_semi"))
 
 
 @dataclass(frozen=True)
@@ -154,7 +161,7 @@ class _Stars:
         eligible = members.where(_can_be_hub())
         hubs = first_per_group(eligible, ["bucket"], ["size", "id"], hubs_per_bucket)
         hubs = hubs.groupBy("bucket").agg(F.collect_list(place).alias("hubs"))
-        beside_hubs = join_lookup(members, self.scratch.materialize(hubs), ["bucket"])
+        beside_hubs = join_counted(members, self.scratch.materialize(hubs), ["bucket"])
 
         def follows(hub: Column) -> Column:
             return (hub < place) & (hub["size"] <= F.col("reach"))
@@ -168,11 +175,14 @@ class _Stars:
             roots = cluster_roots(roots.union(self._confirmed(edges)), self.scratch)
         waiting = beside_hubs.where(follows(F.array_max("hubs"))).drop("hubs")
         waiting = self.scratch.materialize(_with_roots(waiting, roots))
-        return _unsettled(waiting, self.scratch), roots
+        return waiting if waiting.isEmpty() else _unsettled(waiting, self.scratch), roots
 
     def _confirmed(self, edges: DataFrame) -> DataFrame:
-        hub_sets = self.sets.toDF("hub", "hub_shingles")
-        pairs = join_lookup(edges.join(self.sets, "id"), hub_sets, ["hub"], keyed_like=edges)
+        """The edges that are links. Only the sets that they name are shuffled."""
+        hubs = edges.select("hub").distinct()
+        hub_sets = rows_with_ids(self.sets.toDF("hub", "hub_shingles"), hubs, self.scratch)
+        spokes = join_counted(self.sets, edges, ["id"])
+        pairs = join_lookup(spokes, hub_sets, ["hub"], keyed_like=edges)
         shared = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
         both = F.size("shingles").cast("long") + F.size("hub_shingles")
         return pairs.where(shared * (100 + self.percent) >= both * self.percent).select("id", "hub")
@@ -183,7 +193,8 @@ class _Stars:
         Only shingles that several groups have count. If one of them is the rarest that two sets
         share, they share at most that one and the commoner ones, which bounds their `reach`.
         """
-        shingles = self.sets.join(members.select("id", "root").distinct(), "id").select(
+        waiting = self.scratch.materialize(members.select("id", "root").distinct())
+        shingles = join_counted(self.sets, waiting, ["id"]).select(
             F.explode("shingles").alias("bucket"),
             "id",
             F.size("shingles").cast("long").alias("size"),
@@ -196,7 +207,7 @@ class _Stars:
         commonest_first = Window.partitionBy("id").orderBy(F.desc("sets"), "bucket")
         reach = _reach(F.row_number().over(commonest_first).cast("long"), self.percent)
         return self.scratch.materialize(
-            join_lookup(shingles, shared, ["bucket"])
+            join_counted(shingles, shared, ["bucket"])
             .select("bucket", "id", "size", reach, "root")
             .where(F.col("reach") * 100 >= F.col("size") * self.percent)
         )
