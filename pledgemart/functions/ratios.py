@@ -57,14 +57,15 @@ def rounded_ratio(
 ) -> Column:
     """The quotient of two 64-bit integers or decimals, as a `decimal(digits, places)`."""
     # One further place, cut off rather than rounded, is all that the cast needs to round rightly.
+    # The decimal factor widens the product, which could overflow 64 bits.
     scale = places + 1
-    cut = quotient(as_column(part) * 10**scale, F.nullifzero(whole))
+    cut = quotient(as_column(part) * Decimal(10**scale), F.nullifzero(whole))
     return (cut * Decimal(1).scaleb(-scale)).cast(f"decimal({digits},{places})")
 
 
 def rounded_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """A percentage with two decimal places."""
-    return rounded_ratio(as_column(part) * 100, whole)
+    return rounded_ratio(as_column(part) * Decimal(100), whole)
 
 
 def rounded_mean(column: ColumnOrName) -> Column:

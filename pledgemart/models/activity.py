@@ -131,9 +131,13 @@ def monthly_payments(transactions: DataFrame) -> DataFrame:
 
     Refunds and chargebacks are not pledge payments, and subtract nothing.
     """
+    return transaction_totals(transactions.where(is_payment()))
+
+
+def transaction_totals(transactions: DataFrame, *also_by: Column) -> DataFrame:
+    """The measures of `monthly_payments` over transactions of any type."""
     succeeded, failed, gross = has_succeeded(), has_failed(), cents("gross_amount_usd")
-    payments = transactions.where(is_payment())
-    return payments.groupBy("creator_id", _month("transaction_at")).agg(
+    return transactions.groupBy("creator_id", _month("transaction_at"), *also_by).agg(
         sum_if(succeeded, gross).alias("gross_revenue_cents"),
         sum_if(succeeded, cents("platform_fee_usd")).alias("platform_fees_cents"),
         sum_if(succeeded, cents("processing_fee_usd")).alias("processing_fees_cents"),

@@ -7,12 +7,14 @@ measures are counted, and `models.mart_columns` describes every column.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgemart.functions.business import is_payment
 from pledgemart.functions.dates import during, month_number, month_start
 from pledgemart.functions.money import dollars
 from pledgemart.functions.ratios import if_positive, rounded_percent
@@ -23,22 +25,23 @@ from pledgemart.models.activity import (
     Section,
     activity_by_section,
     average_pledge,
+    transaction_totals,
     with_previous,
 )
 from pledgemart.models.mart_columns import MART_COLUMNS
 from pledgemart.models.staging import staged_tables
-from pledgemart.operators.joins import fits_hash_join
 from pledgemart.operators.spine import with_each_month
 from pledgemart.periods import Months
 from pledgemart.sources.raw import LazyTables, Tables
+from pledgemart.sources.scratch import materialize
 from pledgemart.sources.stored import ByMonth, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
 MART = "creator_monthly_performance"
 BY_MART_MONTH = ByMonth("month_start_date", column="month_start_date")
 
-# How the catalog classes the mart.
-MART_PROPERTIES = {"team": "data-platform", "tier": "gold", "domain": "creator_success"}
+# A JSON object of labels, such as the owning team, for the mart's catalog entry.
+MART_LABELS_SETTING = "spark.pledgemart.mart.labels"
 
 
 def creator_monthly_performance(
@@ -53,11 +56,12 @@ def creator_monthly_performance(
 def mart_table(warehouse: Warehouse) -> StoredTable:
     """The stored mart, partitioned by month."""
     comment = "Patrons, revenue, payment health, content and engagement per creator and month"
-    return warehouse.table(MARTS, MART, BY_MART_MONTH, comment, MART_PROPERTIES)
+    labels = json.loads(warehouse.spark.conf.get(MART_LABELS_SETTING, "{}"))
+    return warehouse.table(MARTS, MART, BY_MART_MONTH, comment, labels)
 
 
 def load_mart(spark: SparkSession, data_dir: str, sections: Section = Section.ALL) -> DataFrame:
-    """The mart that is stored in `data_dir` or, if there is none, its sections as a lazy plan."""
+    """The mart that is stored in `data_dir` or, if there is none, its sections computed afresh."""
     stored = mart_table(Warehouse(spark, data_dir))
     if stored.exists():
         return stored.read()
@@ -88,10 +92,20 @@ def load_latest_month(spark: SparkSession, data_dir: str, sections: Section) ->
 
 
 def build_mart(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
-    """The mart over staged tables, with the columns that the given sections allow."""
-    times = staged["payment_transactions"].select("transaction_at")
-    cells = creator_months(staged["creators"], times)
-    return mart_rows(cells, activity_by_section(staged, sections), sections)
+    """The mart over staged tables, with the columns that the given sections allow.
+
+    Billings and payments each scan the transactions. Where both are wanted, the payment totals
+    are written out and also supply the months, which would otherwise take a third scan.
+    """
+    transactions = staged["payment_transactions"]
+    if (Section.MRR | Section.PAYMENTS) in sections:
+        totals = materialize(transaction_totals(transactions, is_payment().alias("is_payment")))
+        payments = totals.where("is_payment").drop("is_payment")
+        parts = [*activity_by_section(staged, sections & ~Section.PAYMENTS), payments]
+        times = totals.select("month_start_date")
+    else:
+        parts, times = activity_by_section(staged, sections), transactions.select("transaction_at")
+    return mart_rows(creator_months(staged["creators"], times), parts, sections)
 
 
 def creator_months(creators: DataFrame, times: DataFrame) -> DataFrame:
@@ -111,12 +125,10 @@ def mart_rows(
 
     `updated_at` is the time of this call, the same in all rows however often they are computed.
     """
-    # The parts have a row per creator-month, so it is the creators' size that bounds theirs.
-    can_hash = fits_hash_join(cells)
     for part in activity:
         if Section.PLEDGES in sections and "gross_mrr_cents" in part.columns:
             part = with_previous(part)
-        cells = cells.join(part.hint("shuffle_hash") if can_hash else part, KEY, "left")
+        cells = cells.join(part, KEY, "left")
     values = {
         "creator_month_key": F.md5(F.concat_ws("-", *KEY)),
         **{name: F.col(name) for name in (*KEY, "creator_name", "plan_type")},

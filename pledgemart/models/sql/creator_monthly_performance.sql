@@ -43,16 +43,30 @@ SELECT
     category AS creator_category,
     ifnull(plan_type, 'pro') AS plan_type,
     country_code AS creator_country,
-    ifnull(COLUMNS('^(total|active|new|churned)_patrons$'), 0),
+    ifnull(total_patrons, 0) AS total_patrons,
+    ifnull(active_patrons, 0) AS active_patrons,
+    ifnull(new_patrons, 0) AS new_patrons,
+    ifnull(churned_patrons, 0) AS churned_patrons,
     ifnull(active_patrons - ifnull(prev_patrons, 0), 0) AS net_patron_change,
     round(churn::DECIMAL(28, 10), 2)::DECIMAL(20, 2) AS patron_churn_rate_pct,
-    ifnull(COLUMNS('^(gross|new|churned)_mrr_usd$'), 0),
+    ifnull(gross_mrr_usd, 0) AS gross_mrr_usd,
+    ifnull(new_mrr_usd, 0) AS new_mrr_usd,
+    ifnull(churned_mrr_usd, 0) AS churned_mrr_usd,
     ifnull(gross_mrr_usd - ifnull(prev_mrr, 0), 0)::DECIMAL(20, 2) AS mrr_change_usd,
     round(growth::DECIMAL(28, 10), 2)::DECIMAL(20, 2) AS mrr_growth_rate_pct,
-    ifnull(COLUMNS('_(revenue|fees|earnings)_usd$'), 0),
+    ifnull(gross_revenue_usd, 0) AS gross_revenue_usd,
+    ifnull(platform_fees_usd, 0) AS platform_fees_usd,
+    ifnull(processing_fees_usd, 0) AS processing_fees_usd,
+    ifnull(net_creator_earnings_usd, 0) AS net_creator_earnings_usd,
     round(collection::DECIMAL(28, 10), 2)::DECIMAL(20, 2) AS collection_rate_pct,
-    ifnull(COLUMNS('_transactions$|^decline'), 0),
-    ifnull(COLUMNS('^tier_|^avg_pledge'), 0),
+    ifnull(successful_transactions, 0) AS successful_transactions,
+    ifnull(failed_transactions, 0) AS failed_transactions,
+    ifnull(declined_amount_usd, 0) AS declined_amount_usd,
+    ifnull(decline_rate_pct, 0) AS decline_rate_pct,
+    ifnull(tier_1_patrons, 0) AS tier_1_patrons,
+    ifnull(tier_2_patrons, 0) AS tier_2_patrons,
+    ifnull(tier_3_plus_patrons, 0) AS tier_3_plus_patrons,
+    ifnull(avg_pledge_amount_usd, 0) AS avg_pledge_amount_usd,
     ifnull(posts, 0) AS posts_published,
     ifnull(paywalled, 0) AS paywalled_posts,
     ifnull(free, 0) AS free_posts,

@@ -9,8 +9,11 @@ SELECT
     (2025 - year(created_at)) * 12 + 1 - month(created_at)
         - (created_at < '2025-01-01' AND created_at > date_trunc('month', created_at))::INT
         AS account_age_months,
-    ['casual', 'regular', 'high_value', 'whale'][
-        1 + len([step FOR step IN [100, 500, 1000] IF lifetime_spend_usd >= step])
-    ] AS patron_value_tier,
+    CASE
+        WHEN lifetime_spend_usd >= 1000 THEN 'whale'
+        WHEN lifetime_spend_usd >= 500 THEN 'high_value'
+        WHEN lifetime_spend_usd >= 100 THEN 'regular'
+        ELSE 'casual'
+    END AS patron_value_tier,
     TIMESTAMP '2025-01-01' AS _stg_loaded_at
 FROM patrons

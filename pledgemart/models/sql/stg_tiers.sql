@@ -5,8 +5,11 @@ SELECT
         created_at::TIMESTAMP AS created_at,
         archived_at::TIMESTAMP AS archived_at
     ),
-    ['micro', 'standard', 'premium', 'whale'][
-        1 + len([step FOR step IN [5, 15, 30] IF price_usd > step])
-    ] AS price_bucket,
+    CASE
+        WHEN price_usd <= 5 THEN 'micro'
+        WHEN price_usd <= 15 THEN 'standard'
+        WHEN price_usd <= 30 THEN 'premium'
+        ELSE 'whale'
+    END AS price_bucket,
     TIMESTAMP '2025-01-01' AS _stg_loaded_at
 FROM tiers

@@ -180,3 +180,22 @@ def test_staging_measures_against_the_given_time_and_publishes_a_view(spark, exp
     stg_pledges(spark, export, as_of=at("2020-01-11"))
     durations = spark.sql("SELECT DISTINCT pledge_status, pledge_duration_days FROM stg_pledges")
     assert values(durations) == [("active", None), ("churned", 10)]
+
+
+def test_ten_trillion_dollars_in_one_month_give_exact_means_and_rates(spark, tmp_path):
+    most = Decimal("99999999.99")
+    paid = {"transaction_type": "pledge_payment", "transaction_status": "succeeded"}
+    export = write_export(
+        tmp_path,
+        creators=[{"creator_id": "x", "first_pledge_received_at": "2020-01-01"}],
+        pledges=[{"pledge_id": "x", "pledge_amount_usd": most, "pledge_status": "active"}],
+        payment_transactions=100_000 * [{**paid, "gross_amount_usd": most}],
+    )
+    figures = "avg_pledge_amount_usd", "gross_mrr_usd", "collection_rate_pct"
+    assert values(load_mart(spark, export), *figures) == [(most, 100_000 * most, 100)]
+
+
+def test_the_months_cost_no_scan_and_no_hash_join_is_forced(spark_at_scale, small_export):
+    mart = load_mart(spark_at_scale, small_export)
+    assert physical_plan(mart).count("payment_transactions.parquet") == 1
+    assert "shuffle_hash" not in mart._jdf.queryExecution().analyzed().toString()
