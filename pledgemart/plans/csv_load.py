@@ -44,9 +44,12 @@ def csv_raw_load(
 def csv_transactions_load(
     spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Load only the payment file into its month-partitioned table, and return the stored rows."""
+    """Load only the payment file into its month-partitioned table, and return the stored rows.
+
+    The processor never pads its amounts, so here one with more digits than its type is rejected.
+    """
     warehouse = Warehouse.at(spark, output)
-    load_csv_file(warehouse, data_dir, Run(as_of), TRANSACTIONS)
+    load_csv_file(warehouse, data_dir, Run(as_of), TRANSACTIONS, zero_padding=False)
     return warehouse.raw_table(TRANSACTIONS).read().select(*TRANSACTIONS.columns)
 
 
@@ -65,7 +68,12 @@ def load_csv_files(
 
 
 def load_csv_file(
-    warehouse: Warehouse, data_dir: str, run: Run, table: RawTable, one_row_per_key: bool = False
+    warehouse: Warehouse,
+    data_dir: str,
+    run: Run,
+    table: RawTable,
+    one_row_per_key: bool = False,
+    zero_padding: bool = True,
 ) -> None:
     """Replace a raw table and its quarantine by the content of its file, which is parsed once.
 
@@ -76,7 +84,7 @@ def load_csv_file(
         return
 
     is_rejected = F.col("outcome") != LOADED
-    lines = parse_lines(read_lines(warehouse.spark, data_dir, table), table)
+    lines = parse_lines(read_lines(warehouse.spark, data_dir, table), table, zero_padding)
     lines = lines.withColumn("line_text", F.when(is_rejected, F.col("line_text")))
     with Scratch(warehouse.spark) as scratch:
         lines = scratch.materialize(lines)

@@ -27,7 +27,23 @@ WITH accepted AS MATERIALIZED (
         f[2] AS patron_id, f[3] AS creator_id, f[5] AS event_type,
         try_cast(f[6] AS TIMESTAMP) AS event_at, NULL AS _loaded_at
     FROM accepted WHERE file_name = 'engagement_events.csv'
-), payment_transactions AS ${csv_transactions_load}
+), payment_transactions AS (
+    SELECT
+        f[1] AS transaction_id,
+        f[2] AS pledge_id,
+        f[3] AS patron_id,
+        f[4] AS creator_id,
+        f[5] AS transaction_type,
+        f[6] AS transaction_status,
+        try_cast(f[7] AS DECIMAL(10, 2)) AS gross_amount_usd,
+        try_cast(f[8] AS DECIMAL(10, 2)) AS platform_fee_usd,
+        try_cast(f[9] AS DECIMAL(10, 2)) AS processing_fee_usd,
+        try_cast(f[10] AS DECIMAL(10, 2)) AS net_amount_usd,
+        f[11] AS payment_method,
+        f[12] AS failure_reason,
+        try_cast(f[13] AS TIMESTAMP) AS transaction_at
+    FROM accepted WHERE file_name = 'payment_transactions.csv'
+)
 SELECT
     creator_id, month_start_date, creator_name, plan_type, active_patrons,
     gross_mrr_usd, gross_revenue_usd, posts_published, engaged_patrons

@@ -1,4 +1,4 @@
--- The accepted lines of the payment file, typed.
+-- The accepted lines of the payment file, typed. Amounts may not be padded beyond their digits.
 SELECT
     f[1] AS transaction_id,
     f[2] AS pledge_id,
@@ -15,3 +15,4 @@ SELECT
     try_cast(f[13] AS TIMESTAMP) AS transaction_at
 FROM ${csv_fields}
 WHERE file_name = 'payment_transactions.csv' AND outcome = 'loaded'
+    AND len([x FOR x IN f[7:10] IF NOT regexp_full_match(x, '-?\d{1,8}(\.\d\d?)?')]) = 0

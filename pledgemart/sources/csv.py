@@ -46,11 +46,12 @@ def read_lines(spark: SparkSession, data_dir: str, table: RawTable) -> DataFrame
     return text.select(F.monotonically_increasing_id(), "value").toDF("line_id", "line_text")
 
 
-def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
+def parse_lines(lines: DataFrame, table: RawTable, zero_padding: bool = True) -> DataFrame:
     """Each data line with its `outcome` and, if that is `loaded`, the table's typed columns.
 
     Empty lines and headers, also in mid-file, are skipped. The outcome is the first that applies
     of `malformed` (field count or quoting), `bad_type`, `missing_required` and `loaded`.
+    With `zero_padding`, a number may have any leading and trailing zeros that leave its value alone.
     """
     line = F.col("line_text")
     text_schema = ", ".join(f"{name} STRING" for name in table.columns)
@@ -59,7 +60,7 @@ def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
     # As a generator the split runs once per line; filters on a projection would each repeat it.
     split = data_lines.select("line_id", "line_text", F.inline(F.array(fields)))
 
-    values = {field.name: _typed(field) for field in table.fields}
+    values = {field.name: _typed(field, zero_padding) for field in table.fields}
     converted = [field.name for field in table.fields if field.type != TEXT]
     rejections = {
         "malformed": ~_matches(line, f"{_FIELD}(?:,{_FIELD}){{{len(table.fields) - 1}}}"),
@@ -70,21 +71,23 @@ def parse_lines(lines: DataFrame, table: RawTable) -> DataFrame:
     return split.select("line_id", "line_text", outcome.alias("outcome"), *aliased(values))
 
 
-def _typed(field: Field) -> Column:
+def _typed(field: Field, zero_padding: bool) -> Column:
     """A text field as its declared type, null unless it is spelt exactly as that type is."""
-    text = F.col(field.name)
+    text = value = F.col(field.name)
+    zeros = "0*" if zero_padding else ""
     match field.type:
         case T.TimestampType():
             spelling = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
         case T.BooleanType():
             spelling = "(?i:true|false)"
         case T.IntegralType():
-            spelling = r"-?\d+"
+            spelling = r"-?\d+(?:\.0+)?" if zero_padding else r"-?\d+"
+            value = F.substring_index(text, ".", 1)
         case T.DecimalType(precision=precision, scale=scale):
-            spelling = rf"-?\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}})?"
+            spelling = rf"-?{zeros}\d{{1,{precision - scale}}}(?:\.\d{{1,{scale}}}{zeros})?"
         case _:
             return text
-    return F.when(_matches(text, spelling), text.try_cast(field.type.simpleString()))
+    return F.when(_matches(text, spelling), value.try_cast(field.type.simpleString()))
 
 
 def _matches(text: Column, pattern: str) -> Column:

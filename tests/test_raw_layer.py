@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pledgemart.plans.csv_load import csv_transactions_load, quarantine_table
+from pledgemart.plans.csv_load import csv_raw_load, csv_transactions_load, quarantine_table
 from pledgemart.plans.raw_layer import raw_layout_optimize, recluster, store_raw_tables
 from pledgemart.session import changed_settings
 from pledgemart.sources.csv import parse_lines
@@ -24,6 +24,7 @@ TIME = "2024-02-29 10:00:00"
 TIER_LINES = {
     f"t,c,Fan,1,5,,,{TIME},": "loaded",
     f't,c,"Fan, ""big"" ",-1,"-99999999.99","",TRUE,{TIME},': "loaded",
+    f"t,c,Fan,1.5,5,,,{TIME},": "bad_type",
     f"t,c,Fan,1,5,,,{TIME}": "malformed",
     f"t,c,Fan,1,5,,,{TIME},,": "malformed",
     f't,c,"Fan,1,5,,,{TIME},': "malformed",
@@ -137,3 +138,11 @@ def test_a_rewrite_that_loses_a_row_is_not_published(warehouse, small_export, mo
     with pytest.raises(RuntimeError, match="was not published"):
         recluster(stored, stored.read(), ["patron_id"])
     assert values(stored.read()) == before
+
+
+def test_padded_amounts_load_except_in_the_strict_payment_load(spark, tmp_path):
+    texts = [f"t,p,a,c,refund,failed,{amount},,,,,,{TIME}" for amount in ("5.000", "000000005.00")]
+    lines = [{"line_id": 1, "file_name": "payment_transactions.csv", "line_text": t} for t in texts]
+    export = write_export(tmp_path, csv_lines=lines)
+    assert values(csv_raw_load(spark, export), "outcome", "line_count") == [("loaded", 2)]
+    assert csv_transactions_load(spark, export).isEmpty()
