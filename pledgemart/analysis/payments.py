@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,11 +14,10 @@ from pledgemart.functions.business import (
     is_revenue,
 )
 from pledgemart.functions.columns import sum_if, sums
-from pledgemart.functions.dates import during, month_number, month_start
+from pledgemart.functions.dates import month_number, month_start
 from pledgemart.functions.money import cents, dollars, dollars_or_null
 from pledgemart.functions.ratios import cumulative_share_pct, if_positive, percent, ratio, share_pct
 from pledgemart.models.calendar import dim_date
-from pledgemart.periods import AS_OF, Months
 from pledgemart.reports.health import DECLINE_BANDS
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import TRANSACTIONS
@@ -52,27 +49,23 @@ def billing_day_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_revenue_calendar(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
-) -> DataFrame:
+def daily_revenue_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day's revenue beside that of the same day a month earlier, on the date dimension.
 
     Billing follows the day of the month, so that is the fair comparison; it is null where the
     month before has no such day.
     """
-    months = Months.before(as_of)
-    needed = Months(months.first - 1, months.last)
     daily = (
         read_raw(spark, data_dir, TRANSACTIONS)
-        .where(is_revenue() & during("transaction_at", needed))
+        .where(is_revenue())
         .groupBy(F.to_date("transaction_at").alias("full_date"))
         .agg(F.count("*").alias("payment_count"), F.sum(cents("gross_amount_usd")).alias("revenue"))
     )
-    days = dim_date(spark, needed.opening.date(), needed.close.date())
+    days = dim_date(spark)
     same_days = Window.partitionBy("day_of_month").orderBy(month_number("full_date"))
     revenue, before = F.col("revenue"), F.sum("revenue").over(same_days.rangeBetween(-1, -1))
     filled = days.join(daily, "full_date", "left").fillna(0)
-    compared = filled.select(
+    return filled.select(
         "full_date",
         "day_name",
         "is_weekend",
@@ -82,7 +75,6 @@ def daily_revenue_calendar(
         dollars_or_null(before).alias("month_before_usd"),
         percent(revenue - before, if_positive(before)).alias("change_pct"),
     )
-    return compared.where(during("full_date", months))
 
 
 def payment_reversals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,10 +104,14 @@ def tier_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tier_price_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rank, the tiers on offer and how many are priced outside the rank's expected range."""
+def tier_price_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Per rank, the tiers on offer and how many are priced outside the rank's expected range.
+
+    A tier is on offer if it is active and has not been archived by the as-of time.
+    """
     price, target = F.col("price_usd"), look_up("tier_rank", TIER_PRICE_TARGETS)
-    offered = staged_tables(spark, data_dir)["tiers"].where("is_active")
+    archived = F.isnotnull("archived_at") & (F.col("archived_at") <= as_of)
+    offered = staged_tables(spark, data_dir)["tiers"].where(F.col("is_active") & ~archived)
     return offered.groupBy("tier_rank").agg(
         target[0].alias("target_low_usd"),
         target[1].alias("target_high_usd"),

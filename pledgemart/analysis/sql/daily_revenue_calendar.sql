@@ -1,4 +1,4 @@
--- Each day of 2023 and 2024 with its revenue and that of the same day of the month before.
+-- Each day from 2020 to 2030 with its revenue and that of the same day of the month before.
 WITH paid AS (
     SELECT transaction_at::DATE AS paid_on, count(*) AS payments, sum(gross_amount_usd) AS revenue
     FROM payment_transactions
@@ -6,7 +6,7 @@ WITH paid AS (
     GROUP BY ALL
 ), days AS (
     SELECT range::DATE AS today, (range - INTERVAL 1 MONTH)::DATE AS earlier
-    FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 DAY)
+    FROM range(DATE '2020-01-01', DATE '2031-01-01', INTERVAL 1 DAY)
 )
 SELECT
     today AS full_date,
@@ -15,7 +15,7 @@ SELECT
     day(today) = 1 AS is_month_start,
     ifnull(now.payments, 0) AS payment_count,
     ifnull(now.revenue, 0)::DECIMAL(20, 2) AS revenue_usd,
-    if(day(earlier) = day(today), ifnull(past.revenue, 0), NULL)::DECIMAL(20, 2)
+    if(day(earlier) = day(today) AND year(earlier) >= 2020, ifnull(past.revenue, 0), NULL)::DECIMAL(20, 2)
         AS month_before_usd,
     100 * (revenue_usd - month_before_usd) / nullif(greatest(month_before_usd, 0), 0) AS change_pct
 FROM days

@@ -10,5 +10,5 @@ SELECT
 FROM tiers
 LEFT JOIN (VALUES (1, 2, 5), (2, 7, 15), (3, 20, 50), (4, 75, 150))
     AS targets (tier_rank, target_low_usd, target_high_usd) USING (tier_rank)
-WHERE is_active IS NOT FALSE
+WHERE is_active IS NOT FALSE AND (archived_at IS NULL OR archived_at > '2025-01-01')
 GROUP BY ALL

@@ -6,6 +6,7 @@ pledges only as they looked at the cutoff, so nothing that happened later can re
 
 from __future__ import annotations
 
+import logging
 import math
 from collections import ChainMap
 from datetime import datetime
@@ -25,6 +26,8 @@ from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import AUDIT, MARTS, Output, Warehouse
 
+log = logging.getLogger(__name__)
+
 HORIZON_MONTHS = 3
 
 # A whole year, so that no season is over-represented.
@@ -42,12 +45,17 @@ _LOG_STEPS = {
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, output: Output = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: Output = None,
+    as_of: datetime = AS_OF,
+    training_months: int = TRAINING_MONTHS,
 ) -> DataFrame:
     """Train a churn model up to the last quarter, and score the pledges running at its start.
 
     That quarter is held out: `churned` is what really happened in it. The model, the scores and
     their quality are stored; `score_running_pledges` applies the stored model to a later date.
+    It learns from all pledges of the last `training_months` snapshots whose outcome is known.
     """
     staged, warehouse = staged_tables(spark, data_dir), Warehouse.at(spark, output)
     held_out = Months.before(as_of, HORIZON_MONTHS)
@@ -57,7 +65,7 @@ def churn_prediction(
     scores = warehouse.table(MARTS, "churn_scores", comment="Churn risk in the held-out quarter")
 
     with Scratch(spark) as scratch:
-        months_back = HORIZON_MONTHS + TRAINING_MONTHS - 1
+        months_back = HORIZON_MONTHS + training_months - 1
         snapshots = scratch.materialize(known_snapshots(staged, cutoff, months_back))
         model = train(snapshots, cutoff)
         model.save(model_table(warehouse))
@@ -126,8 +134,8 @@ def train(snapshots: DataFrame, cutoff: int) -> LinearModel:
     """Fit on the snapshots whose outcome is known at the cutoff.
 
     Snapshots with the same rounded features become one weighted example. All of them count, yet
-    the passes of the fit run over a table that stops growing with the platform. With fewer cases
-    of an outcome than inputs, the model is just the smoothed overall rate.
+    the passes of the fit run over a table that stops growing with the platform. Unless both
+    outcomes occur there is nothing to tell apart, and the model is the smoothed overall rate.
     """
     rounded = [
         F.expm1(F.rint(F.log1p(name) / step) * step).alias(name)
@@ -143,7 +151,8 @@ def train(snapshots: DataFrame, cutoff: int) -> LinearModel:
     with Scratch(snapshots.sparkSession) as scratch:
         examples = scratch.materialize(profiles)
         ended, cases = examples.select(*sums("ended", "cases")).fillna(0).first()
-        if min(ended, cases - ended) < len(inputs):
+        if ended in (0, cases):
+            log.warning("%d of %d training cases churned, so all get the same risk", ended, cases)
             return LinearModel(math.log((ended + 1) / (cases - ended + 1)))
         learner = GeneralizedLinearRegression(
             family="binomial", weightCol="cases", regParam=1e-3, tol=1e-4

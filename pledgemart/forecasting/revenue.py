@@ -28,7 +28,6 @@ from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import AUDIT, MARTS, Output, Warehouse
 
 HORIZON_MONTHS = 3
-TRAINING_ORIGINS = 15
 LOOKBACK_MONTHS = 3
 
 
@@ -37,16 +36,17 @@ def revenue_forecast(
 ) -> DataFrame:
     """Forecast each creator's revenue for the coming quarter and, as a backtest, for the last.
 
-    Each of the two origins has its own model, fitted only on what happened before it. The
+    Each of the two origins has its own model, fitted on all that happened before it. The
     forecasts are stored, and so is the backtest's error beside that of the simple forecast.
     """
     warehouse = Warehouse.at(spark, output)
     last_quarter = Months.before(as_of, HORIZON_MONTHS)
     backtest, now = last_quarter.first, last_quarter.last + 1
     table = warehouse.table(MARTS, "revenue_forecast", comment="Forecast revenue per creator")
+    raw = raw_tables(spark, data_dir)
+    origins = Months(min(_first_origin(raw) or backtest, backtest), now)
     with Scratch(spark) as scratch:
-        origins = Months(backtest - TRAINING_ORIGINS, now)
-        cases = scratch.materialize(forecast_cases(raw_tables(spark, data_dir), origins))
+        cases = scratch.materialize(forecast_cases(raw, origins))
         table.replace(union_all(forecast(cases, origin, now) for origin in (backtest, now)))
     backtest_table(warehouse).replace(backtest_errors(table.read()))
     return table.read().drop("baseline_revenue_usd")
@@ -111,7 +111,7 @@ def train(cases: DataFrame, origin: int) -> LinearModel:
     """
     size = F.greatest(F.abs("last_revenue"), F.abs("recent_revenue"), F.abs("running_mrr"))
     examples = (
-        cases.where((F.col("month") < origin) & (F.col("origin") >= origin - TRAINING_ORIGINS))
+        cases.where(F.col("month") < origin)
         .withColumn("label", F.col("revenue_cents") / 100 - F.col("last_revenue"))
         .withColumn("weight", 1 / (10 + size))
     )
@@ -151,6 +151,12 @@ def backtest_errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _first_origin(raw: Tables) -> int | None:
+    """The month after the first one with revenue."""
+    paid = raw["payment_transactions"].where(is_revenue())
+    return paid.select(month_number(F.min("transaction_at")) + 1).first()[0]
+
+
 def _opening_mrr(month: Column) -> Column:
     """The dollars of MRR when a month opens: the sum of all earlier `changes`."""
     earlier = F.map_values(F.map_filter("changes", lambda changed_in, _: changed_in < month))
