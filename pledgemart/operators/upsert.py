@@ -1,8 +1,9 @@
-"""Merging rows into stored tables. Only the partitions that hold a changed row are rewritten."""
+"""Merging rows into stored tables. Only the folders that hold a changed row are rewritten."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,9 +37,12 @@ def upsert(
         if not table.exists():
             table.replace(content, notes)
             return
-        months = _partitions(table, changes)
-        untouched = join_null_safe(table.read(months), changes.select(*key), key, "left_anti")
-        table.replace_months(untouched.unionByName(content), months, notes)
+        matched = partial(join_null_safe, right=changes.select(*key), keys=key)
+        folders = table.folders(months := _partitions(table, changes))
+        if table.is_keyed:
+            folders = table.folders_with(partial(matched, how="left_semi"), months)
+        untouched = matched(table.read_folders(folders), how="left_anti")
+        table.replace_folders(untouched.unionByName(content), folders, notes)
 
 
 def upsert_latest(
@@ -60,16 +64,18 @@ def upsert_latest(
         newest = scratch.materialize(newest)
         lowest, highest = newest.select(F.min(key), F.max(key)).first()
 
-        def contenders(stored: DataFrame) -> DataFrame:
-            in_range = stored.where(F.col(key).between(lowest, highest))
-            return newest.unionByName(in_range.join(newest, key, "left_semi"))
+        def rivals(stored: DataFrame) -> DataFrame:
+            return stored.where(F.col(key).between(lowest, highest)).join(newest, key, "left_semi")
 
         # A key may move between months, so all are searched; the range of keys skips old files.
-        months = _partitions(table, contenders(table.read()))
-        stored = table.read(months)
-        winners = latest_per_key(contenders(stored), [key], newness)
+        if table.is_keyed:
+            folders = table.folders_with(rivals)
+        else:
+            folders = table.folders(_partitions(table, newest.unionByName(rivals(table.read()))))
+        stored = table.read_folders(folders)
+        winners = latest_per_key(newest.unionByName(rivals(stored)), [key], newness)
         untouched = stored.join(newest, key, "left_anti")
-        table.replace_months(winners.unionByName(untouched), months, notes)
+        table.replace_folders(winners.unionByName(untouched), folders, notes)
 
 
 def with_merge_action(

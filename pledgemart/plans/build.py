@@ -101,6 +101,7 @@ def select_models(selectors: Iterable[str] = ()) -> list[Model]:
 
 def build_models(warehouse: Warehouse, data_dir: str, models: Iterable[Model], run: Run) -> None:
     """Publish models in the given order. A failure holds back only what depends on it."""
+    warehouse.record_input(data_dir)
     failed: dict[str, Exception] = {}
     skipped: list[str] = []
     for model in models:
@@ -143,7 +144,7 @@ def daily_build(
 
 
 def results_table(warehouse: Warehouse) -> StoredTable:
-    """The results of the data tests that first-time setup ran."""
+    """The results of the data tests that first-time setup or the last sign-off ran."""
     return warehouse.table(AUDIT, "test_results", comment="Result of each declared column test")
 
 

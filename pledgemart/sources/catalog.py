@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -13,14 +13,14 @@ from pyspark.sql import types as T
 
 @dataclass(frozen=True)
 class ExternalTable:
-    """Parquet files as the catalog describes them; `partitions` maps each value to its folder."""
+    """Parquet files as the catalog describes them; `partitions` are folders such as `a=1/b=2`."""
 
     location: str
     schema: T.StructType
     comment: str = ""
     properties: Mapping[str, str] = field(default_factory=dict)
-    partition_column: str | None = None
-    partitions: Mapping[str, str] = field(default_factory=dict)
+    partition_columns: Sequence[str] = ()
+    partitions: Sequence[str] = ()
 
 
 def create_namespace(spark: SparkSession, name: str, comment: str, location: str) -> None:
@@ -34,33 +34,48 @@ def create_namespace(spark: SparkSession, name: str, comment: str, location: str
 def register_table(spark: SparkSession, namespace: str, name: str, table: ExternalTable) -> None:
     """Create or replace the catalog entry of an external table. No file is touched.
 
-    The entry is completed under another name first, so that no reader finds it with only some of
-    its partitions. A managed table is never replaced: dropping it would delete its files.
+    An unpartitioned table whose files alone have changed is moved in one step. Any other entry is
+    completed under another name first, so that no reader finds it with only some of its
+    partitions. A managed table is never replaced: dropping it would delete its files.
     """
     target, pending = f"`{namespace}`.`{name}`", f"`{namespace}`.`{name}_{uuid.uuid4().hex[:8]}`"
     is_taken = spark.catalog.tableExists(target)
     if is_taken and spark.catalog.getTable(target).tableType != "EXTERNAL":
         raise ValueError(f"{target} exists and is not an external table")
+    if is_taken and _differs_in_location_only(spark, target, table):
+        spark.sql(f"ALTER TABLE {target} SET LOCATION {_quoted(table.location)}")
+        return
 
     clauses = [f"COMMENT {_quoted(table.comment)}", f"LOCATION {_quoted(table.location)}"]
-    if table.partition_column:
-        clauses.append(f"PARTITIONED BY ({table.partition_column})")
+    if table.partition_columns:
+        clauses.append(f"PARTITIONED BY ({', '.join(table.partition_columns)})")
     if table.properties:
         pairs = (f"{_quoted(key)} = {_quoted(value)}" for key, value in table.properties.items())
         clauses.append(f"TBLPROPERTIES ({', '.join(pairs)})")
     spark.sql(f"CREATE TABLE {pending} ({table.schema.toDDL()}) USING parquet {' '.join(clauses)}")
 
     if table.partitions:
-        partitions = " ".join(
-            f"PARTITION ({table.partition_column} = {_quoted(value)}) LOCATION {_quoted(folder)}"
-            for value, folder in table.partitions.items()
-        )
+        partitions = " ".join(_partition(table, folder) for folder in table.partitions)
         spark.sql(f"ALTER TABLE {pending} ADD {partitions}")
     if is_taken:
         spark.sql(f"DROP TABLE {target}")
     spark.sql(f"ALTER TABLE {pending} RENAME TO {target}")
 
 
+def _differs_in_location_only(spark: SparkSession, target: str, table: ExternalTable) -> bool:
+    if table.partition_columns or table.properties:
+        return False
+    columns = [(field.name, field.dataType.simpleString(), False) for field in table.schema]
+    entered = [(own.name, own.dataType, own.isPartition) for own in spark.catalog.listColumns(target)]
+    return entered == columns and spark.catalog.getTable(target).description == table.comment
+
+
+def _partition(table: ExternalTable, folder: str) -> str:
+    levels = dict(level.split("=") for level in folder.split("/"))
+    values = ", ".join(f"{name} = {_quoted(levels[name])}" for name in table.partition_columns)
+    return f"PARTITION ({values}) LOCATION {_quoted(f'{table.location}/{folder}')}"
+
+
 def _quoted(text: str) -> str:
     """A SQL string. Braces are escaped too, or Spark would substitute a variable for `${name}`."""
     return "'" + re.sub(r"([\\'{])", r"\\\1", text) + "'"

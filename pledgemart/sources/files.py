@@ -23,6 +23,10 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._glob(pattern)]

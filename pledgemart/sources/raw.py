@@ -1,7 +1,7 @@
 """Reading the raw tables.
 
 A `data_dir` is either an export, which holds `<table>.parquet` files or folders, or the root of
-a warehouse whose raw layer has been built.
+a warehouse, which has a raw layer of its own or has noted the input that it was built from.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pledgemart.session import prepare
 from pledgemart.sources.catalog import ExternalTable
 from pledgemart.sources.files import Location
 from pledgemart.sources.schemas import LOAD_STAMP, TABLES_BY_NAME, Field, RawTable
+from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import RAW, Warehouse, catalog_entry
 
 Tables = Mapping[str, DataFrame]
@@ -40,13 +41,10 @@ def export_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, table: RawTable) -> DataFrame:
     """One raw table with its declared schema."""
-    path = export_path(data_dir, table.name)
-    if Location(spark, path).exists():
-        return prepare(spark).read.schema(table.schema).parquet(path)
-    stored = Warehouse(spark, data_dir).raw_table(table)
-    if not stored.exists():
-        raise FileNotFoundError(f"Found neither {path} nor a table at {stored.path}")
-    return stored.read()
+    source = _locate(spark, data_dir, table)
+    if isinstance(source, StoredTable):
+        return source.read()
+    return prepare(spark).read.schema(table.schema).parquet(source)
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
@@ -56,14 +54,12 @@ def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 def register_raw(warehouse: Warehouse, data_dir: str, table: RawTable) -> None:
     """Enter a raw table of `data_dir` in a warehouse's catalog, without copying it."""
-    path = Location(warehouse.spark, export_path(data_dir, table.name)).uri()
-    stored = Warehouse(warehouse.spark, data_dir).raw_table(table)
-    if Location(warehouse.spark, path).exists():
-        warehouse.register(RAW, table.name, ExternalTable(path, table.schema, table.comment))
-    elif version := stored.current():
-        warehouse.register(RAW, table.name, catalog_entry(stored.path, version, table.comment))
+    source = _locate(warehouse.spark, data_dir, table)
+    if isinstance(source, StoredTable):
+        entry = catalog_entry(source.path, source.current(), table.comment)
     else:
-        raise FileNotFoundError(f"Found neither {path} nor a table at {stored.path}")
+        entry = ExternalTable(Location(warehouse.spark, source).uri(), table.schema, table.comment)
+    warehouse.register(RAW, table.name, entry)
 
 
 def conform(delivered: DataFrame, table: RawTable, loaded_at: datetime) -> DataFrame:
@@ -81,3 +77,15 @@ def conform(delivered: DataFrame, table: RawTable, loaded_at: datetime) -> DataF
         return typed.alias(field.name, metadata={"comment": field.comment})
 
     return delivered.select(*map(value, [*table.fields, replace(LOAD_STAMP, default=loaded_at)]))
+
+
+def _locate(spark: SparkSession, data_dir: str, table: RawTable) -> str | StoredTable:
+    path = export_path(data_dir, table.name)
+    if Location(spark, path).exists():
+        return path
+    warehouse = Warehouse(spark, data_dir)
+    if (stored := warehouse.raw_table(table)).exists():
+        return stored
+    if (built_from := warehouse.recorded_input()) in (None, warehouse.root):
+        raise FileNotFoundError(f"Found neither {path} nor a table at {stored.path}")
+    return _locate(spark, built_from, table)

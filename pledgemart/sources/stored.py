@@ -16,10 +16,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,18 +39,26 @@ PARTITION_MONTH = "partition_month"
 # Rows without a time, such as versions that are still open, share this partition.
 UNDATED_MONTH = date(9999, 12, 1)
 
-# An append merges the small files of a month once they lie in this many folders.
+# Once a month lies in this many folders, the next write merges the smaller half of them.
 MAX_FOLDERS_PER_MONTH = 32
 
-_WRITE_ID = "write_id"
+# In a keyed table, each write spreads its undated rows over this many folders.
+UNDATED_FOLDERS = 8
+
+WRITE_ID = "write_id"
 
 
 @dataclass(frozen=True)
 class ByMonth:
-    """Partitioning by the month of the column `time`, which is stored in `column`."""
+    """Partitioning by the month of the column `time`, which is stored in `column`.
+
+    A table that gets many small changes names its `key`. A month may then lie in several folders,
+    so that new rows are only added and a change rewrites only the folder that held the row.
+    """
 
     time: str
     column: str = PARTITION_MONTH
+    key: str | None = None
 
 
 @dataclass(frozen=True)
@@ -100,6 +108,7 @@ class StoredTable:
         self.spark = prepare(spark)
         self.path = path
         self.partitioning = partitioning
+        self.is_keyed = bool(partitioning and partitioning.key)
         self._register = register
 
     def current(self) -> Version | None:
@@ -122,32 +131,51 @@ class StoredTable:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The published rows, optionally of some partitions only. Later writes don't alter them."""
-        version = self._published()
-        if months is not None and version.partition_column:
-            wanted = [folder for folder in version.folders if folder_month(folder) in months]
-            version = replace(version, folders=wanted)
+        return self.read_folders(self.folders(months))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the published folders."""
+        version = replace(self._published(), folders=folders)
         return self.scan(version).to(version.schema)
 
     def scan(self, version: Version | None = None) -> DataFrame:
         """The rows of a version, by default the published one, with their partition column."""
-        version = version or self._published()
-        if not version.folders:
-            return empty_table(self.spark, version.full_schema)
-        schema = T.StructType([*version.full_schema, T.StructField(_WRITE_ID, T.StringType())])
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{name}" for name in version.folders)).drop(_WRITE_ID)
+        return self._scan(version or self._published()).drop(WRITE_ID)
+
+    def folders(self, months: Collection[str] | None = None) -> list[str]:
+        """The published folders, optionally of some partitions only."""
+        version = self._published()
+        if months is None or not version.partition_column:
+            return version.folders
+        return [folder for folder in version.folders if folder_month(folder) in months]
+
+    def folders_with(
+        self, pick: Callable[[DataFrame], DataFrame], months: Collection[str] | None = None
+    ) -> list[str]:
+        """The folders of a partitioned table that hold any of the rows that `pick` keeps."""
+        version = replace(self._published(), folders=self.folders(months))
+        column = version.partition_column
+        found = pick(self._scan(version)).select(WRITE_ID, F.col(column).cast("string"))
+        return [f"{WRITE_ID}={write}/{column}={month}" for write, month in found.distinct().collect()]
 
     def draft(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Version:
         """Write rows as the next version without publishing it."""
-        previous = self.current()
-        folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
+        previous, write_id = self.current(), uuid.uuid4().hex
         column = self.partitioning.column if self.partitioning else None
-        writer = self._lay_out(rows, cluster_by).write
-        writer.parquet(f"{self.path}/{folder}", partitionBy=column)
-        folders = [folder]
+        laid_out, folders = self._lay_out(rows, cluster_by), [f"{WRITE_ID}={write_id}"]
+        if self.is_keyed:
+            share = F.pmod(F.xxhash64(self.partitioning.key), F.lit(UNDATED_FOLDERS))
+            name = F.concat_ws("-", F.lit(write_id), F.when(F.isnull(self.partitioning.time), share))
+            laid_out.withColumn(WRITE_ID, name).write.parquet(self.path, "append", [WRITE_ID, column])
+            folders = Location(self.spark, self.path).names(f"{WRITE_ID}={write_id}*")
+        else:
+            laid_out.write.parquet(f"{self.path}/{folders[0]}", partitionBy=column)
         if column:
-            months = Location(self.spark, f"{self.path}/{folder}").names(f"{column}=*")
-            folders = [f"{folder}/{month}" for month in months]
+            folders = [
+                f"{folder}/{month}"
+                for folder in folders
+                for month in Location(self.spark, f"{self.path}/{folder}").names(f"{column}=*")
+            ]
         number = previous.number + 1 if previous else 1
         return Version(number, rows.schema.toNullable(), column, folders)
 
@@ -172,24 +200,27 @@ class StoredTable:
         self, rows: DataFrame, months: Collection[str], notes: Notes | None = None
     ) -> None:
         """Drop the given partitions and add the rows; other partitions keep their files."""
+        self.replace_folders(rows, self.folders(months) if self.exists() else [], notes)
+
+    def replace_folders(
+        self, rows: DataFrame, folders: Collection[str], notes: Notes | None = None
+    ) -> None:
+        """Drop the given folders and add the rows, merging the small folders of crowded months."""
         previous = self.current()
-        draft = self.draft(rows)
-        if previous and self.partitioning:
-            kept = [folder for folder in previous.folders if folder_month(folder) not in months]
-            draft = replace(previous, number=previous.number + 1, folders=kept + draft.folders)
-        self.publish(draft, notes)
+        if not (previous and self.partitioning):
+            self.replace(rows, notes)
+            return
+        kept = set(previous.folders).difference(folders)
+        if small := self._small_folders(kept):
+            rows = rows.unionByName(self.read_folders(small))
+        live = sorted(kept.difference(small)) + self.draft(rows).folders
+        self.publish(replace(previous, number=previous.number + 1, folders=live), notes)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to a partitioned table, compacting the months that many appends have split up.
-
-        The catalog knows one folder per partition, so this is for tables that stay out of it.
-        """
+        """Add rows to a partitioned table that stays out of the catalog."""
         if not self.partitioning or self._register:
             raise ValueError(f"{self.path} is unpartitioned or in the catalog; use an upsert")
-        previous = self.current()
-        folders = Counter(map(folder_month, previous.folders if previous else []))
-        split_up = [month for month, count in folders.items() if count >= MAX_FOLDERS_PER_MONTH]
-        self.replace_months(rows.unionByName(self.read(split_up)) if split_up else rows, split_up)
+        self.replace_folders(rows, [])
 
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use. A draft in the making is never among them."""
@@ -198,6 +229,21 @@ class StoredTable:
         superseded = set().union(*used).difference(*used[-1:])
         return [f"{self.path}/{folder}" for folder in sorted(superseded)]
 
+    def _scan(self, version: Version) -> DataFrame:
+        schema = T.StructType([*version.full_schema, T.StructField(WRITE_ID, T.StringType())])
+        if not version.folders:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{name}" for name in version.folders))
+
+    def _small_folders(self, folders: Collection[str]) -> list[str]:
+        def size(folder: str) -> int:
+            return Location(self.spark, f"{self.path}/{folder}").size()
+
+        months = [list(own) for _, own in groupby(sorted(folders, key=folder_month), folder_month)]
+        crowded = [sorted(own, key=size) for own in months if len(own) >= MAX_FOLDERS_PER_MONTH]
+        return [folder for own in crowded for folder in own[: len(own) // 2 + 1]]
+
     def _version(self, name: str) -> Version:
         stored = json.loads(Location(self.spark, f"{self.path}/_versions/{name}").read_text())
         return Version(**stored | {"schema": T.StructType.fromJson(stored["schema"])})

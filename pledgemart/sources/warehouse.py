@@ -6,16 +6,17 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
+from pyspark.sql import types as T
 
 from pledgemart.session import prepare
 from pledgemart.sources.catalog import ExternalTable, create_namespace, register_table
 from pledgemart.sources.files import Location
 from pledgemart.sources.schemas import RawTable
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, StoredTable, Version, folder_month
+from pledgemart.sources.stored import WRITE_ID, ByMonth, StoredTable, Version
 
 RAW, STAGING, MARTS, AUDIT = "raw", "staging", "marts", "audit"
-_STATE = "state"
+_STATE, _INPUTS = "state", "_inputs"
 
 LAYER_COMMENTS = {
     RAW: "Source records as they were delivered",
@@ -60,7 +61,8 @@ class Warehouse:
         path = self.path(layer, name)
 
         def register(version: Version) -> None:
-            self.register(layer, name, catalog_entry(path, version, comment, properties))
+            is_keyed = bool(partitioning and partitioning.key)
+            self.register(layer, name, catalog_entry(path, version, comment, properties, is_keyed))
 
         return StoredTable(self.spark, path, partitioning, register if self.in_catalog else None)
 
@@ -73,6 +75,17 @@ class Warehouse:
         """A table that an incremental job keeps for itself; it stays out of the catalog."""
         return StoredTable(self.spark, self.path(_STATE, name), partitioning)
 
+    def recorded_input(self) -> str | None:
+        """Where the raw tables of the last build lie, if there was one."""
+        name = Location(self.spark, self.path(_INPUTS)).last_name("*.txt")
+        return name and Location(self.spark, self.path(_INPUTS, name)).read_text()
+
+    def record_input(self, data_dir: str) -> None:
+        """Note where a build reads its raw tables, so that later sessions find them."""
+        if (source := Location(self.spark, data_dir).uri()) != self.recorded_input():
+            number = len(Location(self.spark, self.path(_INPUTS)).names("*.txt"))
+            Location(self.spark, self.path(_INPUTS, f"{number:010d}.txt")).create_text(source)
+
     def superseded_folders(self) -> list[str]:
         """The folders of all stored tables that their published versions no longer use."""
         tables = (
@@ -111,12 +124,19 @@ Output = Warehouse | str | None
 
 
 def catalog_entry(
-    path: str, version: Version, comment: str, properties: Mapping[str, str] | None = None
+    path: str,
+    version: Version,
+    comment: str,
+    properties: Mapping[str, str] | None = None,
+    is_keyed: bool = False,
 ) -> ExternalTable:
-    """One version of the stored table in `path`, as the catalog describes it."""
-    folders = {folder_month(folder): f"{path}/{folder}" for folder in version.folders}
-    schema, column = version.full_schema, version.partition_column
-    if column:
-        return ExternalTable(path, schema, comment, properties or {}, column, folders)
-    (folder,) = folders.values()
-    return ExternalTable(folder, schema, comment, properties or {})
+    """One version of the stored table in `path`, as the catalog describes it.
+
+    The catalog knows one folder per partition, so a keyed table is also partitioned by its writes.
+    """
+    schema, columns = version.full_schema, [version.partition_column]
+    if not version.partition_column:
+        return ExternalTable(f"{path}/{version.folders[0]}", schema, comment, properties or {})
+    if is_keyed:
+        schema, columns = T.StructType([*schema]).add(WRITE_ID, "string"), [*columns, WRITE_ID]
+    return ExternalTable(path, schema, comment, properties or {}, columns, version.folders)

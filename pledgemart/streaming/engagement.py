@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgemart.functions.columns import any_of
 from pledgemart.functions.dates import slot_number
 from pledgemart.models import staging
 from pledgemart.operators.intervals import merge_intervals
@@ -15,7 +16,7 @@ from pledgemart.operators.joins import join_lookup
 from pledgemart.operators.upsert import upsert
 from pledgemart.sources.schemas import EVENTS
 from pledgemart.sources.scratch import Scratch
-from pledgemart.sources.stored import ByMonth, Notes, StoredTable, months_of
+from pledgemart.sources.stored import ByMonth, Notes, StoredTable, partition_of
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 from pledgemart.streaming.runner import CATCH_UP, Pace, maintain, read_arrivals
 
@@ -33,9 +34,8 @@ def stream_creator_engagement(
     Rows that differ only in their load time are one event, however far apart they arrive.
     """
     warehouse = Warehouse.at(spark, output)
-    totals = warehouse.table(
-        MARTS, "live_creator_engagement", ByMonth("event_date"), "Engagement per creator and day"
-    )
+    layout, comment = ByMonth("event_date", key="creator_id"), "Engagement per creator and day"
+    totals = warehouse.table(MARTS, "live_creator_engagement", layout, comment)
     received = warehouse.state_table("received_events", ByMonth("event_at"))
     events = read_arrivals(spark, data_dir, EVENTS, pace).select(*EVENTS.columns)
     return maintain(totals, events, partial(_merge_engagement, totals, received), pace)
@@ -49,7 +49,7 @@ def stream_engagement_sessions(
     A visit is never final, since a late event may extend it or join it to the next one.
     """
     sessions = Warehouse.at(spark, output).table(
-        MARTS, "engagement_sessions", ByMonth("session_start"), "One row per visit"
+        MARTS, "engagement_sessions", ByMonth("session_start", key="patron_id"), "One row per visit"
     )
     events = staging.EVENTS.apply(read_arrivals(spark, data_dir, EVENTS, pace))
     events = events.select(*_PAIR, "event_at", "engagement_weight")
@@ -101,11 +101,20 @@ def _merge_engagement(
     day = F.to_date("event_at").alias("event_date")
     with Scratch(totals.spark) as scratch:
         touched = scratch.materialize(batch.select("creator_id", day).distinct())
-        in_months = received.read(months_of(touched, "event_date")).select("*", day)
-        recounted = daily_engagement(join_lookup(in_months, touched, _DAY, "left_semi"))
+        on_those_days = _events_on(received, touched).select("*", day)
+        recounted = daily_engagement(join_lookup(on_those_days, touched, _DAY, "left_semi"))
         upsert(totals, recounted, _DAY, notes=notes)
 
 
+def _events_on(received: StoredTable, days: DataFrame) -> DataFrame:
+    """Each month's events from its first to its last `event_date`, by bounds that skip files."""
+    bounds = F.min("event_date").cast("string"), (F.max("event_date") + 1).cast("string")
+    spans = days.groupBy(partition_of("event_date").cast("string")).agg(*bounds).collect()
+    time = F.col("event_at")
+    within = any_of([F.lit(False), *((time >= start) & (time < end) for _, start, end in spans)])
+    return received.read([month for month, _, _ in spans]).where(within)
+
+
 def _merge_sessions(sessions: StoredTable, batch: DataFrame, notes: Notes) -> None:
     """Join the batch's visits with the stored ones that they may reach."""
     if not sessions.exists():

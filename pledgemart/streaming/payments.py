@@ -46,8 +46,9 @@ def stream_transaction_ingest(
     A payment that was delivered as pending and later as succeeded thus ends as succeeded.
     Deliveries with the same load time are ordered by their values, so the winner never varies.
     """
+    layout = ByMonth("transaction_at", key=TRANSACTIONS.key)
     table = Warehouse.at(spark, output).table(
-        MARTS, "current_transactions", ByMonth("transaction_at"), "One row per transaction"
+        MARTS, "current_transactions", layout, "One row per transaction"
     )
     newness = [LOADED_AT, *TRANSACTIONS.columns[1:]]
 

@@ -125,3 +125,13 @@ def test_a_session_keeps_its_own_tuning_but_not_its_time_zone(spark):
     session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     assert prepare(session).conf.get("spark.sql.codegen.hugeMethodLimit") == "12345"
     assert session.conf.get("spark.sql.session.timeZone") == "UTC"
+
+
+def test_a_replaced_table_is_moved_in_the_catalog_without_being_dropped(spark, warehouse, rows):
+    stored, name = warehouse.table(MARTS, "things"), warehouse.qualified(MARTS, "things")
+    stored.replace(rows(*FIRST_ROWS))
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES (seen = 'before')")
+    assert values(spark.table(name)) == FIRST_ROWS
+    stored.replace(rows(("c", MARCH, 2)))
+    assert values(spark.table(name)) == [("c", MARCH, 2)]
+    assert ("seen", "before") in values(spark.sql(f"SHOW TBLPROPERTIES {name}"))

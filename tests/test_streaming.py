@@ -97,3 +97,13 @@ def test_a_stream_may_start_before_its_first_file(spark, warehouse, deliver, tmp
     assert values(stream_current_mrr(spark, str(tmp_path), warehouse)) == [("ann", 1, 1, 1, 10)]
     moved = deliver(stream_current_mrr, {**running, "update_id": 1, "creator_id": "bob"})
     assert values(moved) == [("bob", 1, 1, 1, 10)]
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_transaction_ingest", "stream_engagement_sessions", "stream_creator_engagement"]
+)
+def test_a_new_row_in_a_filled_month_rewrites_no_other(spark, warehouse, deliver, name):
+    files = set(deliver(JOBS[name], *({"creator_id": f"c{n}"} for n in range(50))).inputFiles())
+    (added,) = set(deliver(JOBS[name], {"creator_id": "new"}).inputFiles()) ^ files
+    assert spark.read.parquet(added).count() == 1
+    assert spark.table(warehouse.qualified(MARTS, STREAMS[name][1])).count() == 51
