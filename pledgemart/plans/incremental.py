@@ -5,6 +5,9 @@ that newly loaded rows fall in, however old, and recomputes the activity of just
 derives and upserts the mart rows that depend on them: their own, those of the billed months that
 are compared with them, and all rows of a month that has its first transaction.
 
+Creators, tiers and pledges apply to all months. A second table keeps digests per creator of what
+the mart takes from them, and a creator whose digests have changed is recomputed in all months.
+
 The mart's version notes record how far each log has been merged. They are published together with
 its rows, and recomputing is repeatable, so a stopped or repeated refresh applies nothing twice.
 """
@@ -24,9 +27,10 @@ from pledgemart.models.activity import ACTIVITY_TIMES, KEY, all_activity
 from pledgemart.models.mart import BY_MART_MONTH, creator_months, has_begun, mart_rows, mart_table
 from pledgemart.models.staging import stage
 from pledgemart.operators.joins import join_lookup, union_all
+from pledgemart.operators.spine import with_each_month
 from pledgemart.operators.upsert import upsert, with_merge_action
 from pledgemart.periods import AS_OF, Months
-from pledgemart.plans.progress import Progress, measure_progress
+from pledgemart.plans.progress import Progress, creator_digests, measure_progress
 from pledgemart.sources.raw import Tables, raw_tables
 from pledgemart.sources.schemas import LOADED_AT
 from pledgemart.sources.scratch import Scratch
@@ -76,38 +80,62 @@ class IncrementalMart:
     def __init__(self, warehouse: Warehouse) -> None:
         self.mart = mart_table(warehouse)
         self._activity = warehouse.state_table("creator_month_activity", BY_MART_MONTH)
+        self._digests = warehouse.state_table("creator_digests")
 
     def refresh(self, raw: Tables, full: bool = False) -> None:
         """Bring the mart to what a rebuild from `raw` would give.
 
-        It is rebuilt if asked to, and whenever merging can't get there: if creators, tiers or
-        pledges have changed, or if log rows have gone or come with load times already merged.
+        It is rebuilt if asked to, and whenever merging can't get there: if log rows have gone or
+        come with load times already merged, or if a stopped refresh was of yet other inputs.
         """
         merged = Progress.from_notes(self.mart.notes())
         present, can_merge = measure_progress(raw, merged)
-        if full or not can_merge:
+        if full or not can_merge or not self._is_in_step(merged, present):
             log.info("Rebuilding %s in full", self.mart.path)
             self._rebuild(stage(raw), present)
         elif present != merged:
-            self._merge(stage(raw), present.rows_since(merged, raw), present)
+            self._merge(raw, merged, present)
         else:
             self.mart.sync_catalog()
+        if self._digests.notes() != present.digests:
+            self._digests.replace(creator_digests(raw), present.digests)
+
+    def _is_in_step(self, merged: Progress, present: Progress) -> bool:
+        has_usable_activity = self._activity.notes() in (merged.digests, present.digests)
+        return has_usable_activity and self._digests.notes() == merged.digests
 
     def _rebuild(self, staged: Tables, progress: Progress) -> None:
-        self._activity.replace(all_activity(staged))
+        self._activity.replace(all_activity(staged), progress.digests)
         times = staged["payment_transactions"].select("transaction_at")
         rows = mart_rows(creator_months(staged["creators"], times), [self._activity.read()])
         self.mart.replace(rows, asdict(progress))
 
-    def _merge(self, staged: Tables, added: Tables, progress: Progress) -> None:
+    def _merge(self, raw: Tables, merged: Progress, present: Progress) -> None:
+        staged, added = stage(raw), present.rows_since(merged, raw)
         with Scratch(self.mart.spark) as scratch:
-            touched = scratch.materialize(_touched_cells(added, staged["pledges"]))
-            recomputed = all_activity(_narrowed(staged, touched))
-            upsert(self._activity, recomputed.join(touched, KEY, "left_semi"), KEY)
-
-            cells = scratch.materialize(self._outdated_cells(staged["creators"], added, touched))
+            touched = _touched_cells(added, staged["pledges"])
+            revised = touched.limit(0)
+            if present.digests != merged.digests:
+                revised = scratch.materialize(self._cells_of_changed_creators(raw))
+            touched = scratch.materialize(touched.union(revised).distinct())
+            recomputed = all_activity(_narrowed(staged, touched, scratch))
+            recomputed = recomputed.join(touched, KEY, "left_semi")
+            gone = self._activity.read().join(revised, KEY, "left_semi")
+            upsert(self._activity, recomputed, KEY, gone, present.digests)
+
+            outdated = self._outdated_cells(staged["creators"], added, touched)
+            renewed = staged["creators"].join(revised, "creator_id").where(has_begun())
+            cells = outdated.join(revised, KEY, "left_anti").unionByName(renewed)
+            cells = scratch.materialize(cells)
             activity = self._activity.read().join(cells, "creator_id", "left_semi")
-            upsert(self.mart, mart_rows(cells, [activity]), KEY, notes=asdict(progress))
+            gone = self.mart.read().join(revised, KEY, "left_semi")
+            upsert(self.mart, mart_rows(cells, [activity]), KEY, gone, asdict(present))
+
+    def _cells_of_changed_creators(self, raw: Tables) -> DataFrame:
+        both = creator_digests(raw).unionByName(self._digests.read())
+        unmatched = both.groupBy("creator_id", "digest").count().where(F.col("count") == 1)
+        times = raw["payment_transactions"].select("transaction_at")
+        return with_each_month(unmatched.select("creator_id").distinct(), times, "month_start_date")
 
     def _outdated_cells(self, creators: DataFrame, added: Tables, touched: DataFrame) -> DataFrame:
         """The creator-months whose mart rows have to be derived again, or for the first time."""
@@ -146,7 +174,7 @@ def _with_comparing_months(touched: DataFrame, activity: DataFrame) -> DataFrame
     )
 
 
-def _narrowed(staged: Tables, touched: DataFrame) -> Tables:
+def _narrowed(staged: Tables, touched: DataFrame, scratch: Scratch) -> Tables:
     """The staged tables without rows that can't count in any touched creator-month."""
     months = months_of(touched, "month_start_date")
     opening = F.lit(min(months, default=None)).cast("timestamp")
@@ -161,9 +189,16 @@ def _narrowed(staged: Tables, touched: DataFrame) -> Tables:
         return rows.drop("month_start_date")
 
     creators = touched.select("creator_id").distinct()
+    pledges = join_lookup(staged["pledges"], creators, ["creator_id"], "left_semi")
+    pledges = scratch.materialize(pledges)
+    theirs, others = (
+        join_lookup(in_range("payment_transactions"), creators, ["creator_id"], how)
+        for how in ("left_semi", "left_anti")
+    )
+    misbooked = join_lookup(others, pledges.select("pledge_id"), ["pledge_id"], "left_semi")
     narrowed = {
-        "pledges": join_lookup(staged["pledges"], creators, ["creator_id"], "left_semi"),
-        "payment_transactions": in_range("payment_transactions"),
+        "pledges": pledges,
+        "payment_transactions": theirs.unionByName(misbooked),
         "posts": in_cells("posts"),
         "engagement_events": in_cells("engagement_events"),
     }

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pledgemart.functions.columns import fingerprint
 from pledgemart.models.pledges import (
     NEWNESS,
     TERMS,
@@ -16,7 +17,7 @@ from pledgemart.models.pledges import (
     term_history,
     updated_states,
 )
-from pledgemart.operators.joins import join_lookup
+from pledgemart.operators.joins import join_lookup, join_null_safe
 from pledgemart.operators.upsert import upsert, upsert_latest, with_merge_action
 from pledgemart.sources.raw import raw_tables
 from pledgemart.sources.schemas import PLEDGES
@@ -24,7 +25,8 @@ from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
-_POSITION = "feed_position"
+# A table notes the last update id it has, and digests of the ids up to there and of the export.
+_POSITION, _FEED, _EXPORT = "feed_position", "feed_digest", "export_digest"
 
 
 def pledge_upsert(
@@ -36,8 +38,9 @@ def pledge_upsert(
     overwrites nothing. The backlog is committed in `loads` steps; a stop loses at most one of them.
     """
     raw, table = raw_tables(spark, data_dir), current_table(Warehouse.at(spark, output))
-    if not table.exists():
-        table.replace(exported_states(raw["pledges"]))
+    exported = exported_states(raw["pledges"])
+    if notes := _new_export_notes(table, exported):
+        _merge_export(table, exported, notes)
     for updates, notes in pending_loads(table, raw["pledge_updates"], loads):
         upsert_latest(table, updated_states(updates), "pledge_id", NEWNESS, notes)
     current = table.read().select(*PLEDGES.columns, F.col("update_id").alias("last_update_id"))
@@ -51,20 +54,28 @@ def pledge_history(
 
     Each of the `loads` replays the pledges that it touches from the export and the feed so far.
     That puts a late change at its right time, and revives a change that had seemed to change
-    nothing. The export must therefore stay the one that the feed starts from.
+    nothing. Pledges that are new or different in the export are replayed likewise.
     """
     raw, table = raw_tables(spark, data_dir), history_table(Warehouse.at(spark, output))
     exported, feed = exported_states(raw["pledges"]), raw["pledge_updates"]
-    if not table.exists():
-        table.replace(first_versions(exported))
-    for updates, notes in pending_loads(table, feed, loads):
-        arrived = updated_states(feed.where(F.col("update_id") <= notes[_POSITION]))
+
+    def replay(pledges: DataFrame, notes: Notes) -> None:
+        arrived = updated_states(feed.where(F.col("update_id") <= notes.get(_POSITION)))
         states = exported.unionByName(arrived).select("pledge_id", *TERMS, *NEWNESS)
         with Scratch(spark) as scratch:
-            touched = scratch.materialize(updates.select("pledge_id").distinct())
-            replayed = term_history(join_lookup(states, touched, ["pledge_id"], "left_semi"))
+            touched = scratch.materialize(pledges.select("pledge_id").distinct())
+            theirs = scratch.materialize(join_lookup(states, touched, ["pledge_id"], "left_semi"))
             superseded = join_lookup(table.read(), touched, ["pledge_id"], "left_semi")
-            upsert(table, replayed, ["pledge_id", "version"], superseded, notes)
+            upsert(table, term_history(theirs), ["pledge_id", "version"], superseded, notes)
+
+    if notes := _new_export_notes(table, exported):
+        first, compared = first_versions(exported), ["pledge_id", "valid_from", *TERMS]
+        if table.exists():
+            replay(join_null_safe(first, table.read(), compared, "left_anti"), notes)
+        else:
+            table.replace(first, notes)
+    for updates, notes in pending_loads(table, feed, loads):
+        replay(updates, notes)
     return table.read()
 
 
@@ -75,9 +86,9 @@ def current_table(warehouse: Warehouse) -> StoredTable:
 
 
 def history_table(warehouse: Warehouse) -> StoredTable:
-    """The versions of each pledge, by the month they were closed in; open ones lie together."""
+    """The versions of each pledge, by the month they were closed in; open ones by pledge."""
     comment = "One version per change of a pledge's tier, amount or status"
-    return warehouse.table(MARTS, "pledge_history", ByMonth("valid_to"), comment)
+    return warehouse.table(MARTS, "pledge_history", ByMonth("valid_to", key="pledge_id"), comment)
 
 
 def pending_loads(
@@ -85,14 +96,37 @@ def pending_loads(
 ) -> Iterator[tuple[DataFrame, Notes]]:
     """The updates that a table has not taken in yet, in arrival order, as up to `loads` loads.
 
-    Each comes with the notes to publish with it, after which it is never offered again.
+    Each comes with the notes to publish with it. If an update has since landed below the noted
+    position, the feed is offered again from its start; merging an update twice changes nothing.
     """
-    update_id = F.col("update_id")
-    if (position := table.notes().get(_POSITION)) is not None:
-        feed = feed.where(update_id > position)
-    first, last = feed.select(F.min(update_id), F.max(update_id)).first()
+    update_id, noted, pending = F.col("update_id"), table.notes(), feed
+
+    def digest_through(position: int) -> str:
+        return feed.where(update_id <= position).select(fingerprint(["update_id"])).first()[0]
+
+    if _POSITION in noted and digest_through(noted[_POSITION]) == noted.get(_FEED):
+        pending = feed.where(update_id > noted[_POSITION])
+    first, last = pending.select(F.min(update_id), F.max(update_id)).first()
     if first is None:
         return
     cuts = {first + (last - first + 1) * load // loads for load in range(loads + 1)}
     for start, stop in pairwise(sorted(cuts)):
-        yield feed.where(update_id.between(start, stop - 1)), {_POSITION: stop - 1}
+        notes = {**noted, _POSITION: stop - 1, _FEED: digest_through(stop - 1)}
+        yield feed.where(update_id.between(start, stop - 1)), notes
+
+
+def _new_export_notes(table: StoredTable, exported: DataFrame) -> Notes | None:
+    """The notes to publish once the table has taken in this export; none if it already has."""
+    (digest,), noted = exported.select(fingerprint(PLEDGES.columns)).first(), table.notes()
+    return None if digest == noted.get(_EXPORT) else {**noted, _EXPORT: digest}
+
+
+def _merge_export(table: StoredTable, exported: DataFrame, notes: Notes) -> None:
+    """Take in the exported pledges that are new or different, unless an update has beaten them."""
+    if not table.exists():
+        table.replace(exported, notes)
+        return
+    stored = table.read()
+    unbeaten = exported.join(stored.where(F.isnotnull("update_id")), "pledge_id", "left_anti")
+    fresh = join_null_safe(unbeaten, stored, PLEDGES.columns, "left_anti")
+    upsert(table, fresh, ["pledge_id"], stored.join(fresh, "pledge_id", "left_semi"), notes)

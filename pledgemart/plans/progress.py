@@ -11,13 +11,32 @@ from pyspark.sql import functions as F
 
 from pledgemart.functions.columns import fingerprint
 from pledgemart.models.activity import ACTIVITY_TIMES
-from pledgemart.operators.joins import union_all
+from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.sources.raw import Tables
-from pledgemart.sources.schemas import CREATORS, LOADED_AT, PLEDGES, TIERS
+from pledgemart.sources.schemas import LOADED_AT
 from pledgemart.sources.stored import Notes, partition_of
 
-# These tables hold a present state, which applies to all past months of the mart.
-_SNAPSHOTS = (CREATORS, TIERS, PLEDGES)
+# The columns that the mart takes from the tables whose present state applies to all its months.
+_SNAPSHOTS = {
+    "creators": [
+        "creator_id",
+        "creator_name",
+        "category",
+        "plan_type",
+        "country_code",
+        "first_pledge_received_at",
+    ],
+    "tiers": ["tier_id", "tier_rank"],
+    "pledges": [
+        "pledge_id",
+        "patron_id",
+        "creator_id",
+        "tier_id",
+        "pledge_amount_usd",
+        "pledge_status",
+        "is_first_pledge",
+    ],
+}
 
 
 @dataclass(frozen=True)
@@ -62,17 +81,17 @@ class Progress:
 
 
 def measure_progress(raw: Tables, merged: Progress | None) -> tuple[Progress, bool]:
-    """The state of the inputs, and whether nothing but new log rows sets it apart from `merged`."""
+    """The state of the inputs, and whether the logs have only gained new rows since `merged`."""
     known = merged.positions if merged else dict.fromkeys(ACTIVITY_TIMES, LogPosition())
     summaries = {name: _summary(raw[name], name, position) for name, position in known.items()}
-    for table in _SNAPSHOTS:
-        summaries[table.name] = raw[table.name].select(fingerprint(table.columns).alias("digest"))
+    for name, columns in _SNAPSHOTS.items():
+        summaries[name] = raw[name].select(fingerprint(columns).alias("digest"))
     labelled = (summary.withColumn("name", F.lit(name)) for name, summary in summaries.items())
     found = defaultdict(list)
     for row in union_all(labelled).collect():
         found[row.name].append(row)
 
-    digests = {table.name: found[table.name][0].digest for table in _SNAPSHOTS}
+    digests = {name: found[name][0].digest for name in _SNAPSHOTS}
     positions = {name: _position(found[name]) for name in known}
 
     def has_only_grown(name: str) -> bool:
@@ -82,10 +101,19 @@ def measure_progress(raw: Tables, merged: Progress | None) -> tuple[Progress, bo
             now.unstamped_rows.get(month, 0) >= rows for month, rows in then.unstamped_rows.items()
         )
 
-    can_merge = merged is not None and digests == merged.digests and all(map(has_only_grown, known))
+    can_merge = merged is not None and all(map(has_only_grown, known))
     return Progress(digests, positions), can_merge
 
 
+def creator_digests(raw: Tables) -> DataFrame:
+    """Per creator, one `digest` of what the mart takes from their account and one of their pledges."""
+    creators, tiers, pledges = (raw[name].select(columns) for name, columns in _SNAPSHOTS.items())
+    used = creators, join_lookup(pledges, tiers, ["tier_id"], "left")
+    return union_all(
+        rows.groupBy("creator_id").agg(fingerprint(rows.columns).alias("digest")) for rows in used
+    )
+
+
 def _month_label(name: str) -> Column:
     return partition_of(ACTIVITY_TIMES[name]).cast("string")
 

@@ -47,14 +47,14 @@ def records(table: str) -> list[Record]:
     return [dict(zip(header, row, strict=True)) for row in rows]
 
 
-def add_file(folder: Path, name: str, records: Iterable[Record]) -> None:
-    """Add one Parquet file to a table of an export.
+def add_file(folder: Path, name: str, records: Iterable[Record], part: int | None = None) -> None:
+    """Add one Parquet file to a table of an export, or write its numbered `part` anew.
 
     Any value may be given as text. Required columns that a record leaves out are filled in.
     """
     table_folder = folder / f"{name}.parquet"
     table_folder.mkdir(parents=True, exist_ok=True)
-    part = len(list(table_folder.iterdir()))
+    part = len(list(table_folder.iterdir())) if part is None else part
     if name == "csv_lines":
         content = pa.Table.from_pylist(list(records), _LINES)
     else:

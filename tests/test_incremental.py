@@ -111,20 +111,32 @@ def test_a_stopped_merge_of_unstamped_rows_still_opens_their_month(export, targe
 def test_changes_that_cannot_be_merged_lead_to_a_rebuild(export, refresh):
     add_file(export, "payment_transactions", [payment("bob", "2024-01-09", "2024-01-10")])
     assert refresh()
-    add_file(export, "pledges", [pledge("newcomer")])
-    assert refresh()
+
+
+def test_changed_pledges_and_accounts_recompute_only_their_creators(export, target, refresh):
+    begun = {"first_pledge_received_at": "2024-01-01", "last_post_at": "2024-06-01"}
+    ann, bob = ({"creator_id": name, **begun} for name in ("ann", "bob"))
+    version = target.mart.current()
+    add_file(export, "creators", [ann, bob], part=0)
+    assert not refresh() and target.mart.current() == version
+
+    add_file(export, "pledges", [pledge("ann"), pledge("bob") | {"creator_id": "gone"}], part=0)
+    add_file(export, "creators", [ann, bob | {"first_pledge_received_at": "2024-03-01"}], part=0)
+    assert not refresh()
+    assert last_written(target) == [("bob", 3), ("bob", 4), ("bob", 5)]
 
 
 @pytest.mark.parametrize(
     ("job", "table"), [(pledge_upsert, current_table), (pledge_history, history_table)]
 )
-def test_the_feed_may_grow_stop_and_be_offered_again(spark, warehouse, tmp_path, job, table):
+def test_feed_and_export_may_grow_in_any_order_across_a_stop(spark, warehouse, tmp_path, job, table):
     tables = awkward_tables(seed=2)
     feed = tables["pledge_updates"]
-    export = write_export(tmp_path, pledges=tables["pledges"], pledge_updates=feed[:200])
+    export = write_export(tmp_path, pledges=tables["pledges"][::2], pledge_updates=feed[100:200])
     assert_matches_statement(job(spark, export, warehouse, loads=1), job.__name__, export)
 
-    add_file(tmp_path, "pledge_updates", feed[200:])
+    add_file(tmp_path, "pledge_updates", feed[200:] + feed[:100])
+    add_file(tmp_path, "pledges", tables["pledges"][1::2])
     with stop_before_publishing(table(warehouse).path):
         job(spark, export, warehouse, loads=1)
     assert_matches_statement(job(spark, export, warehouse, loads=1), job.__name__, export)
