@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pledgemart.functions.columns import one_row_each
 from pledgemart.operators.joins import join_lookup
-from pledgemart.sources.scratch import materialize
+from pledgemart.sources.scratch import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,10 +23,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     higher, lower = F.greatest(*links.columns), F.least(*links.columns)
     downward = links.where(higher != lower).select(higher.alias("node"), lower.alias("root"))
-    edges = materialize(downward.distinct())
     steps = cycle([_large_star, _small_star])
+    # Each pass has a folder of its own, which goes when the next is written; the last one stays.
+    folder = Scratch(links.sparkSession)
+    edges = folder.materialize(downward.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(next(steps)(edges))
+        with folder:
+            folder = Scratch(links.sparkSession)
+            edges = folder.materialize(next(steps)(edges))
     return edges
 
 

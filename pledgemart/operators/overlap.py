@@ -5,6 +5,9 @@ belong to few sets. A member of more sets than a limit is a hub, and its sets ar
 Instead, sets with the same hubs form a class, and overlaps through hubs are worked out once per
 pair of classes: a hub that belongs to a million sets adds one class, not a trillion pairs. Nothing
 is capped or dropped; both kinds of member count in every result.
+
+Many hubs with unrelated sets make many classes, and the work is then quadratic in them. It is
+still spread over the cluster, since any member's pairs are made block by block.
 """
 
 from __future__ import annotations
@@ -18,11 +21,15 @@ from pyspark.sql import functions as F
 from pledgemart.functions.columns import sums
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.operators.ranking import first_per_group, top_per_group
+from pledgemart.session import shuffle_partitions
 from pledgemart.sources.scratch import materialize
 
-# The limits to choose from. Even the highest leaves a task only a few million pairs per member.
+# The limits to choose from.
 HUB_LIMITS = (128, 256, 512, 1024, 2048)
 
+# A member's sets are paired up in blocks of about this many.
+BLOCK_SETS = 256
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -181,6 +188,29 @@ class _HubOverlaps:
         return _count_shared(join_lookup(self._memberships, least_sets, ["set_id"], "left_semi"))
 
 
+def set_pairs(memberships: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+    """Each pair of sets, `low` up to `high`, once per member that they share.
+
+    A member's sets are dealt into blocks, and each pair of blocks has a join key of its own.
+    """
+    count, own, set_id = F.coalesce("blocks", F.lit(1)), F.col("own"), F.col("set_id")
+    sizes = memberships.groupBy("member").agg(F.ceil(F.count("*") / block_sets).alias("blocks"))
+    dealt = join_lookup(memberships, sizes.where(count > 1), ["member"], "left")
+    partner = F.explode(F.sequence(F.lit(0), count - 1)).alias("partner")
+    tile = F.least(own, "partner") * count + F.greatest(own, "partner")
+    # With an explicit number, Spark won't merge partitions that are small but make many pairs.
+    tiles = (
+        dealt.select("*", F.pmod(F.xxhash64(set_id), count).alias("own"), partner)
+        .select("member", tile.alias("tile"), "own", "partner", "set_id")
+        .repartition(shuffle_partitions(memberships.sparkSession), "member", "tile")
+    )
+    others = tiles.toDF("member", "tile", "other_own", "other_partner", "other_id")
+    within_block = (own == F.col("partner")) & (set_id <= F.col("other_id"))
+    pairs = tiles.join(others, ["member", "tile"]).where(within_block | (own < F.col("other_own")))
+    ends = set_id, "other_id"
+    return pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+
+
 def _find_hubs(memberships: DataFrame, limit: int | None) -> DataFrame | None:
     """The members of more than `limit` sets, if there are any. The limit is chosen if not given."""
     degree = F.col("count")
@@ -196,8 +226,11 @@ def _find_hubs(memberships: DataFrame, limit: int | None) -> DataFrame | None:
 
 
 def _count_shared(memberships: DataFrame) -> DataFrame:
-    pairs = memberships.join(memberships.withColumnRenamed("set_id", "other_id"), "member")
-    return pairs.groupBy("set_id", "other_id").agg(F.count("*").alias("shared"))
+    """Both directions of every pair of sets with `shared` members, and each set with itself."""
+    counted = set_pairs(memberships).groupBy("low", "high").agg(F.count("*").alias("shared"))
+    ends = F.struct(F.col("low").alias("set_id"), F.col("high").alias("other_id"))
+    mirrored = F.struct(F.col("high").alias("set_id"), F.col("low").alias("other_id"))
+    return counted.select(F.inline(F.array_distinct(F.array(ends, mirrored))), "shared")
 
 
 def _classes(profiles: DataFrame, alike: list[str]) -> DataFrame:

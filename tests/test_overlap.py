@@ -4,8 +4,9 @@ import random
 from itertools import permutations
 
 import pytest
+from pyspark.sql import functions as F
 
-from pledgemart.operators.overlap import SetOverlaps, cheapest_hub_limit
+from pledgemart.operators.overlap import SetOverlaps, cheapest_hub_limit, set_pairs
 from pledgemart.sources.local import local_table
 from tests.support import values
 
@@ -71,3 +72,10 @@ def test_members_of_all_sets_do_not_pair_them_up(spark):
     assert values(closest) == [(0, 2, size - 1), (1, 2, 1)]
     counts = overlaps.similar(min_shared=2, min_union_pct=5).counts
     assert values(counts.groupBy("link_count").count()) == [(size - 1, size)]
+
+
+def test_one_members_pairs_are_made_once_and_spread_over_all_tasks(spark):
+    pairs = set_pairs(spark.range(3000).selectExpr("id AS set_id", "id div 3000 AS member"))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3000 * 3001 // 2
+    assert len(per_task) == 8 and max(per_task) < sum(per_task) / 3
