@@ -5,6 +5,8 @@ of up to three attributes is then scored by how far its contribution to the chan
 share of the volume, in standard deviations of what single payments do by chance. The best segment
 is taken, its cells are removed, and the search repeats, so the answers never overlap and their
 contributions add up. It ends when the move is explained or all that is left could be chance.
+
+For MRR and churn, pledges take the place of payment attempts.
 """
 
 from __future__ import annotations
@@ -18,12 +20,13 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pledgemart.functions.business import has_failed, has_succeeded, is_attempt
+from pledgemart.functions.business import has_failed, has_succeeded, is_attempt, live_at
 from pledgemart.functions.columns import all_of, any_of, first_match, look_up, sums
 from pledgemart.functions.dates import during, month_number
 from pledgemart.functions.money import cents
 from pledgemart.functions.ratios import if_positive, percent, ratio, share_pct
 from pledgemart.models.staging import price_bucket, staged_tables
+from pledgemart.operators.balances import platform_balances
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.periods import AS_OF, Months, first_instant, month_number_of
 from pledgemart.sources.raw import Tables
@@ -70,12 +73,18 @@ class Kpi:
         return pull("after") - pull("before")
 
 
+_PLEDGE_KPIS = {
+    "mrr": Kpi("closing_cents"),
+    "churn_rate": Kpi("ended_pledges", whole="opening_pledges"),
+}
+
 KPIS = {
     "revenue": Kpi("gross"),
     "platform_fees": Kpi("fee"),
     "net_earnings": Kpi("net"),
     "take_rate": Kpi("fee", whole="gross"),
     "decline_rate": Kpi("failed", whole="attempted"),
+    **_PLEDGE_KPIS,
 }
 
 
@@ -113,11 +122,14 @@ def kpi_root_cause_search(
     if kpi not in KPIS:
         raise ValueError(f"Unknown KPI {kpi!r}; choose from {', '.join(KPIS)}")
     staged, measure = staged_tables(spark, data_dir), KPIS[kpi]
-    attempts = _measured_attempts(staged["payment_transactions"], measure)
-    after = after or _month(_month_of_largest_move(attempts, measure, Months.before(as_of)))
+    after = after or _month(_month_of_largest_move(staged, measure, Months.before(as_of)))
     before = before or _month(month_number_of(after[0]) - 1)
 
-    attempts = _by_period(attempts, {"before": before, "after": after})
+    periods = {"before": before, "after": after}
+    if kpi in _PLEDGE_KPIS:
+        attempts = _pledges_by_period(staged["pledges"], measure, periods)
+    else:
+        attempts = _by_period(_measured_attempts(staged["payment_transactions"], measure), periods)
     effect = measure.effect(attempts.select(*sums(*_SUMS)).fillna(0).first())
     cells = materialize(_cells(attempts, staged, effect))
     ranked = dict(enumerate([*_search(cells, effect, max_segments), Segment({})], start=1))
@@ -159,11 +171,17 @@ def _measured_attempts(transactions: DataFrame, kpi: Kpi) -> DataFrame:
     return transactions.where(is_attempt()).withColumns(sides)
 
 
-def _month_of_largest_move(attempts: DataFrame, kpi: Kpi, months: Months) -> int:
+def _month_of_largest_move(staged: Tables, kpi: Kpi, months: Months) -> int:
+    if kpi in _PLEDGE_KPIS.values():
+        sides = {"part": F.col(kpi.part), "whole": F.col(kpi.whole or kpi.part)}
+        measured = platform_balances(staged["pledges"], months).withColumns(sides)
+    else:
+        attempts = staged["payment_transactions"].where(during("transaction_at", months))
+        measured = _measured_attempts(attempts, kpi)
+        measured = measured.withColumn("month", month_number("transaction_at"))
     month_before = Window.orderBy("month").rangeBetween(-1, -1)
     largest = (
-        attempts.where(during("transaction_at", months))
-        .groupBy(month_number("transaction_at").alias("month"))
+        measured.groupBy("month")
         .agg(kpi.value(F.sum("part"), F.sum("whole")).alias("value"))
         .withColumn("move", F.abs(F.col("value") - F.sum("value").over(month_before)))
         .orderBy(F.desc("move"), F.desc("month"))
@@ -184,6 +202,22 @@ def _by_period(attempts: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
     return attempts.where(any_of(lies_in.values())).withColumns(columns)
 
 
+def _pledges_by_period(pledges: DataFrame, kpi: Kpi, periods: Mapping[str, Period]) -> DataFrame:
+    """Like `_by_period`, by whether each pledge is live when the periods open and close."""
+    unknown = F.lit(None)
+    columns = {"transaction_at": unknown.cast("timestamp"), "payment_method": unknown.cast("string")}
+    for period, (start, end) in periods.items():
+        figures = {
+            "closing_cents": live_at(end).cast("int") * cents("pledge_amount_usd"),
+            "opening_pledges": live_at(start).cast("int"),
+            "ended_pledges": (live_at(start) & ~live_at(end)).cast("int"),
+        }
+        columns[f"part_{period}"] = figures[kpi.part]
+        columns[f"whole_{period}"] = figures[kpi.whole or kpi.part]
+    live = any_of(live_at(instant) for period in periods.values() for instant in period)
+    return pledges.where(live).withColumns(columns)
+
+
 def _cells(attempts: DataFrame, staged: Tables, effect: Column) -> DataFrame:
     """The sums per combination of all attributes, and the `variance` of their effect."""
     pledges = staged["pledges"].select(

@@ -1,20 +1,41 @@
 """The search finds causes that were planted in made-up payments, and those of the samples."""
 
-from itertools import product
+from collections import defaultdict
+from fractions import Fraction
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from pledgemart.analysis.audiences import viral_creator_spikes
+from pledgemart.analysis.monthly_causes import mrr_churn_root_causes
 from pledgemart.analysis.payments import decline_rate_anomalies
 from pledgemart.analysis.root_cause import REMAINDER, kpi_root_cause_search
-from tests.support import at, values, write_export
+from tests.support import at, duck, values, write_export
 
 CREATORS = [
     {"creator_id": f"{category}_{country}_{no}", "category": category, "country_code": country}
     for category, country, no in product(["games", "music", "video"], ["DE", "US", None], range(3))
 ]
 
+MOVES = """
+    WITH observed AS (
+        SELECT *, started_at < range AND ifnull(ended_at >= range, true) AS at_opening,
+            started_at < range + INTERVAL 1 MONTH
+                AND ifnull(ended_at >= range + INTERVAL 1 MONTH, true) AS at_close,
+            started_at < range - INTERVAL 1 MONTH
+                AND ifnull(ended_at >= range - INTERVAL 1 MONTH, true) AS a_month_before
+        FROM pledges, range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH)
+    )
+    SELECT kpi, range::DATE, 'creator=' || creator_id,
+        [concat('category=', category), 'plan=' || ifnull(plan_type, 'pro'),
+            concat('country=', country_code)],
+        sum(if(kpi = 'mrr', at_opening::INT * pledge_amount_usd, (a_month_before > at_opening)::INT)),
+        sum(if(kpi = 'mrr', at_close::INT * pledge_amount_usd, (at_opening > at_close)::INT))
+    FROM observed JOIN creators USING (creator_id), (VALUES ('mrr'), ('churn')) AS kpis (kpi)
+    GROUP BY ALL
+"""
+
 
 def export_where(folder, december, copies=20):
     """Everyone is paid alike in November; `december` says what differs for a creator and method."""
@@ -93,3 +114,38 @@ def test_the_outage_in_the_samples_is_traced_to_its_days(spark, large_export):
 def test_an_unknown_kpi_is_refused(spark, empty_export):
     with pytest.raises(ValueError, match="Unknown KPI"):
         kpi_root_cause_search(spark, empty_export, "happiness")
+
+
+@pytest.mark.parametrize(
+    ("kpi", "leaving", "cause"),
+    [("mrr", "games", "category=games"), ("churn_rate", "music_US_1", "creator=music_US_1")],
+)
+def test_a_collapse_or_an_exodus_comes_first(spark, tmp_path, kpi, leaving, cause):
+    ids = [creator["creator_id"] for creator in CREATORS]
+    pledges = [{"creator_id": one, "ended_at": "2024-06-09" if leaving in one else None} for one in ids]
+    export = write_export(tmp_path, creators=CREATORS, pledges=30 * pledges)
+    found = kpi_root_cause_search(spark, export, kpi, as_of=at("2024-07-01")).first()
+    assert (found.segment, found.share_of_change_pct) == (cause, pytest.approx(100))
+
+
+def test_every_months_causes_equal_a_search_in_exact_fractions(spark, small_export):
+    moves, expected = defaultdict(dict), []
+    for kpi, month, creator, shared, *sides in duck(small_export).sql(MOVES).fetchall():
+        names = [";".join(some) for size in (1, 2, 3) for some in combinations(shared, size)]
+        moves[kpi, month][creator, *names] = sides
+    for move, left in moves.items():
+        for rank in range(1, 6):
+            totals = defaultdict(lambda: (0, 0))
+            for names, (a, b) in left.items():
+                totals.update({n: (totals[n][0] + a, totals[n][1] + b) for n in ("all", *names)})
+            scored = []
+            for name, (a, b) in totals.items():
+                c, d = totals["all"][0] - a, totals["all"][1] - b
+                if a * d != b * c and 0 < a + b < c + d:
+                    score = Fraction(a * d - b * c) ** 2 / Fraction((a + b) * (c + d))
+                    scored.append((-score, len(name), name))
+            if scored:
+                best = min(scored)[2]
+                expected.append((*move, rank, best, *totals[best]))
+                left = {names: sides for names, sides in left.items() if best not in names}
+    assert values(mrr_churn_root_causes(spark, small_export)) == sorted(expected) != []
