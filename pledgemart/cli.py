@@ -15,6 +15,7 @@ from pledgemart.forecasting.churn_model import score_running_pledges
 from pledgemart.jobs import JOBS, JOBS_BY_AREA
 from pledgemart.plans.build import csv_to_mart_run, daily_build
 from pledgemart.plans.incremental import IncrementalMart
+from pledgemart.plans.sign_off import reconciliation_table, sign_off
 from pledgemart.quality.column_tests import all_passed, data_test_suite, stored_test_failures
 from pledgemart.quality.freshness import MAX_AGE, all_fresh, source_freshness
 from pledgemart.reports.adhoc import RELATIONS, adhoc_analysis, describe, preview
@@ -68,13 +69,20 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
 
 
 def _test(spark: SparkSession, options: Namespace) -> int:
-    """Run the declared column tests; with an output, also store what breaks them."""
-    results = materialize(data_test_suite(spark, options.input, options.model))
+    """Run the declared column tests; with an output, on its mart, and store what breaks them."""
+    results = materialize(data_test_suite(spark, options.input, options.model, options.output))
     if options.output:
         stored_test_failures(spark, options.input, options.output)
     return _deliver(results.sort("passed", "model"), options, all_passed(results))
 
 
+def _sign_off(spark: SparkSession, options: Namespace) -> int:
+    """Test a built warehouse and reconcile its mart with the raw tables."""
+    warehouse = Warehouse(spark, options.input)
+    passed = sign_off(warehouse, options.model)
+    return _deliver(reconciliation_table(warehouse).read(), options, passed)
+
+
 def _freshness(spark: SparkSession, options: Namespace) -> int:
     """Check that every raw table was loaded recently."""
     ages = materialize(source_freshness(spark, options.input, options.as_of, options.max_hours))
@@ -188,7 +196,8 @@ def _parser() -> ArgumentParser:
         resumable.add_argument("--run-id", help="give the same id again to resume a stopped run")
     refresh = add("refresh", _refresh, needs_output=True)
     refresh.add_argument("--full", action="store_true", help="rebuild instead of merging")
-    add("test", _test).add_argument("--model", help="only this raw table's tests, or the mart's")
+    for testing in (add("test", _test), add("sign-off", _sign_off)):
+        testing.add_argument("--model", help="only the tests of this model, such as stg_creators")
     add("freshness", _freshness).add_argument("--max-hours", type=_hours, default=MAX_AGE)
     add("run", _run).add_argument("job", choices=JOBS, metavar="JOB")
 

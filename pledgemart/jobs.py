@@ -6,10 +6,28 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pledgemart.analysis import audiences, churn, engagement, mrr, payments, profiles, root_cause
+from pledgemart.analysis import (
+    audiences,
+    churn,
+    engagement,
+    monthly_causes,
+    mrr,
+    payments,
+    post_reach,
+    profiles,
+    root_cause,
+)
 from pledgemart.forecasting import churn_model, features, projection, revenue
 from pledgemart.models import activity, mart, staging
-from pledgemart.plans import build, csv_load, incremental, pledge_changes, raw_layer
+from pledgemart.plans import (
+    build,
+    csv_load,
+    incremental,
+    payouts,
+    pledge_changes,
+    raw_layer,
+    sign_off,
+)
 from pledgemart.quality import column_tests, freshness, integrity, reconciliation
 from pledgemart.reports import adhoc, dashboards, health, metrics, standard
 from pledgemart.streaming import engagement as engagement_streams
@@ -29,6 +47,8 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         incremental.mart_incremental_refresh,
         pledge_changes.pledge_upsert,
         pledge_changes.pledge_history,
+        payouts.creator_payout_close,
+        sign_off.warehouse_reconciliation,
     ),
     "models": (
         staging.stg_creators,
@@ -113,6 +133,8 @@ JOBS_BY_AREA: dict[str, tuple[Job, ...]] = {
         audiences.creator_ramp_up,
         audiences.viral_creator_spikes,
         root_cause.kpi_root_cause_search,
+        monthly_causes.mrr_churn_root_causes,
+        post_reach.post_audience_reach,
     ),
     "forecasting": (
         features.churn_features,

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from pledgemart.functions.business import PLAN_FEE_RATES
 from pledgemart.functions.columns import any_of, one_row_each
-from pledgemart.models.mart import load_mart
-from pledgemart.models.staging import staged_tables
+from pledgemart.models.activity import Section
+from pledgemart.models.mart import MART, load_mart, mart_table
+from pledgemart.models.staging import STAGING_VIEWS, staged_tables
 from pledgemart.operators.joins import union_all
 from pledgemart.sources.local import local_table
 from pledgemart.sources.raw import LazyTables, Tables
@@ -28,6 +29,9 @@ UNIQUE, NOT_NULL = "unique", "not_null"
 ACCEPTED_VALUES, RELATIONSHIPS = "accepted_values", "relationships"
 MART_MODEL = "mart"
 
+# The names that the build gives the tested models.
+_BUILD_NAMES = {MART: MART_MODEL, **{view.name: view.source.name for view in STAGING_VIEWS}}
+
 
 @dataclass(frozen=True)
 class ColumnTest:
@@ -87,7 +91,8 @@ DECLARED_TESTS = (
 
 
 def declared_for(model: str | None) -> list[ColumnTest]:
-    """The declared tests of one model, or all of them."""
+    """The declared tests of one model, named as in the build or by its raw table, or all of them."""
+    model = _BUILD_NAMES.get(model, model)
     tests = [test for test in DECLARED_TESTS if model in (None, test.model)]
     if not tests:
         raise ValueError(f"No tests are declared for {model!r}")
@@ -155,17 +160,25 @@ def failures_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table(AUDIT, "test_failures", comment="Values that break a staging test")
 
 
-def data_test_suite(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def data_test_suite(
+    spark: SparkSession, data_dir: str, model: str | None = None, output: Output = None
+) -> DataFrame:
     """Run the declared tests on the staged tables and the mart, or on one `model` of them.
 
     A failing test is a row of the result, not an error, so it never hides the others;
-    `all_passed` gives the overall verdict.
+    `all_passed` gives the overall verdict. The mart is the one published in `output` or in
+    `data_dir`. Only if neither has one are its rows derived from the raw tables.
     """
     staged = staged_tables(spark, data_dir)
-    models = LazyTables(
-        lambda name: load_mart(spark, data_dir) if name == MART_MODEL else staged[name]
-    )
-    return run_tests(models, declared_for(model))
+
+    def open_model(name: str) -> DataFrame:
+        if name != MART_MODEL:
+            return staged[name]
+        if output and (published := mart_table(Warehouse.at(spark, output))).exists():
+            return published.read()
+        return load_mart(spark, data_dir, Section(0))
+
+    return run_tests(LazyTables(open_model), declared_for(model))
 
 
 def stored_test_failures(spark: SparkSession, data_dir: str, output: Output = None) -> DataFrame:

@@ -6,7 +6,9 @@ import pytest
 
 from pledgemart.cli import main
 from pledgemart.jobs import JOBS
-from tests.support import assert_matches_statement
+from pledgemart.models.mart import mart_table
+from pledgemart.sources.warehouse import Warehouse
+from tests.support import assert_matches_statement, write_export
 
 
 @pytest.fixture
@@ -76,3 +78,20 @@ def test_a_model_is_trained_once_and_scores_later(run, tmp_path):
     assert run(f"run churn_prediction --as-of 2025-01-01 --output {tmp_path}")[0] == 0
     status, printed = run(f"score --as-of 2025-01-15 --output {tmp_path}")
     assert status == 0 and "|pl_" in printed
+
+
+def test_a_built_warehouse_is_reopened_and_its_published_mart_is_tested(spark, run, tmp_path):
+    # A made-up export that passes all tests.
+    paid = {"transaction_type": "pledge_payment", "transaction_status": "succeeded"}
+    creator = {"creator_id": "x", "first_pledge_received_at": "2020-01-01"}
+    export = write_export(tmp_path / "export", creators=[creator], payment_transactions=[paid])
+    built = tmp_path / "warehouse"
+    run(f"build --select creator_monthly_performance --output {built}", export)
+    assert "|pro" in run("sql 'SELECT plan_type FROM stg_creators'", built)[1]
+    assert run("sign-off", built)[0] == 0
+
+    mart = mart_table(Warehouse(spark, str(built)))
+    mart.replace(mart.read().union(mart.read()))
+    assert run(f"test --output {built}", export)[0] == 1
+    status, printed = run("sign-off --model stg_creators", built)
+    assert status == 1 and "|-10.00" in printed
