@@ -52,6 +52,8 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample exports, one per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

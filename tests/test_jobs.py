@@ -1,8 +1,10 @@
 """Every job on ordinary, awkward and empty tables, against its SQL statement where it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pledgemart import crosscheck
 from pledgemart.jobs import JOBS
@@ -14,6 +16,11 @@ STATED = [name for name in JOBS if crosscheck.has_statement(name)]
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow"]
 
 
+def assert_scalable(rows):
+    plan = physical_plan(rows)
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
 @pytest.fixture(scope="module")
 def inputs(spark, spark_at_scale, samples, awkward_export, empty_export):
     return {
@@ -26,18 +33,23 @@ def inputs(spark, spark_at_scale, samples, awkward_export, empty_export):
 @pytest.fixture(scope="module")
 def outcomes(request, inputs):
     """The selected cases, started a few at a time: planning them takes longer than running them."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer, *arguments, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
 
     def check(name, tables):
         session, export = inputs[tables]
         result = JOBS[name](session, export)
-        assert not [operator for operator in UNSCALABLE if operator in physical_plan(result)]
+        assert_scalable(result)
         if name in STATED:
             assert_matches_statement(result, name, export)
         else:
             assert values(result) or tables == "empty"
 
     cases = [item.callspec for item in request.session.items if "outcomes" in item.fixturenames]
-    with ThreadPoolExecutor(max_workers=6) as pool:
+    with patch.object(DataFrameWriter, "parquet", checked_write), ThreadPoolExecutor(6) as pool:
         yield {case.id: pool.submit(check, **case.params) for case in cases}
         pool.shutdown(cancel_futures=True)
 
