@@ -39,7 +39,7 @@ from pledgemart.llm.frames import (
     with_computed,
     workspace,
 )
-from pledgemart.operators.ranking import first_per_group
+from pledgemart.operators.ranking import with_position
 
 UNDETERMINED = "und"
 
@@ -75,17 +75,18 @@ def train_language_model(
     labelled = docs.where(F.col("lang").isNotNull()).select("doc_id", "lang", "text")
     labelled = one_row_per_id(labelled, "doc_id", "text")
     shares = max(labelled.select("lang").distinct().count(), 1) * (longest_ngram + 1)
-    at_random = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = first_per_group(labelled, ["lang"], at_random, max_docs_per_language).select("doc_id")
+    lots = labelled.select("doc_id", "lang", F.xxhash64("doc_id").alias("lot"))
     with workspace(docs.sparkSession) as scratch:
+        drawn = with_position(lots, ["lot", "doc_id"], by=["lang"])
+        chosen = drawn.where(F.col("position") <= max_docs_per_language).select("doc_id")
         counts = map_batches(
             rows_with_ids(labelled, chosen, scratch),
             partial(_count_features, longest_ngram=longest_ngram),
             "lang string, order int, feature long, count long",
         )
         totals = counts.groupBy("lang", "order", "feature").agg(F.sum("count").alias("count"))
-        commonest = [F.desc("count"), "feature"]
-        kept = first_per_group(totals, ["lang", "order"], commonest, max_features // shares)
+        ranked = with_position(totals, [F.desc("count"), "feature"], by=["lang", "order"])
+        kept = ranked.where(F.col("position") <= max_features // shares).select(*totals.columns)
         return LanguageModel.of(kept.toArrow())
 
 
