@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pledgemart.llm.arrays import Texts, bounded_slices, expand, hash_sequences, run_offsets
-from pledgemart.llm.frames import BATCH_BYTES, batch_rows, map_batches
+from pledgemart.llm.frames import SLICE_BYTES, batch_rows, map_batches
 from pledgemart.session import shuffle_partitions
 
 # A bucket holds the windows of about this much text, and one step makes 2^12 buckets at most.
-TEXT_BYTES_PER_BUCKET = 8 << 20
+TEXT_BYTES_PER_BUCKET = 4 << 20
 BITS_PER_STEP = 12
 
 # The windows of one candidate start within this many words.
@@ -69,7 +69,7 @@ def repeat_candidates(
 
 def _first_step(batches: Iterator[pa.RecordBatch], window: int, bits: int) -> Iterator[Iterable]:
     for batch in batches:
-        for part in bounded_slices(batch["text"], BATCH_BYTES):
+        for part in bounded_slices(batch["text"], SLICE_BYTES):
             windows = _windows(batch["doc_id"][part], Texts.of(batch["text"][part]), window)
             yield zip(*_split(windows, bits))
 

@@ -28,6 +28,7 @@ from pledgemart.llm.frames import (
     join_counted,
     map_batches,
     one_row_per_id,
+    rows_with_ids,
     temporary_name,
     with_computed,
     workspace,
@@ -38,8 +39,8 @@ from pledgemart.operators.joins import join_lookup
 from pledgemart.sources.scratch import Scratch, materialize
 
 # An automaton takes about 400 bytes of a worker's memory per word, besides the words themselves.
-SHARD_WORDS = 50_000
-BROADCAST_WORDS = 150_000
+SHARD_WORDS = 20_000
+BROADCAST_WORDS = 100_000
 MAX_BROADCAST_BYTES = 8 << 20
 
 # A shard that more words than this are streamed through is copied to several lanes.
@@ -126,7 +127,7 @@ def _passages(texts: DataFrame, requests: DataFrame, scratch: Scratch) -> DataFr
 
     wanted = F.sort_array(F.collect_list(F.struct("shard", "indexed", "start", "end")))
     lists = requests.groupBy("doc_id").agg(wanted.alias("wanted"))
-    asked = join_counted(texts, scratch.materialize(lists), ["doc_id"])
+    asked = rows_with_ids(texts, lists.select("doc_id"), scratch).join(lists, "doc_id")
     schema = "shard long, indexed boolean, doc_id long, start long, text binary"
     return map_batches(asked, cut, schema)
 
