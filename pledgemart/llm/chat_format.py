@@ -44,8 +44,8 @@ def format_chats(
 
     def segments(message: Column) -> Column:
         head = F.concat(F.lit(_OPEN), _replace(_escape(message.role), "\n", "&#10;"), F.lit("\n"))
-        in_loss = message.role.isin(*loss_roles)
-        return F.struct(head.alias("head"), _escape(message.text).alias("body"), in_loss.alias("on"))
+        in_loss = message.role.isin(*loss_roles).alias("on")
+        return F.struct(head.alias("head"), _escape(message.text).alias("body"), in_loss)
 
     def span(turn: Column, offset: Column) -> Column:
         return F.when(turn.on, _span(offset + F.length(turn.head), F.length(turn.body)))
@@ -103,8 +103,8 @@ def fold_events(events: DataFrame, turns_per_record: int = TURNS_PER_RECORD) ->
 
     def folded(own: Column) -> Column:
         role = F.coalesce(F.try_element_at(F.array_compact(own.role), F.lit(-1)), F.lit(""))
-        text = F.array_join(own.text, "")
-        message = F.struct(own[0].message.turn.alias("turn"), role.alias("role"), text.alias("text"))
+        turn, text = own[0].message.turn, F.array_join(own.text, "")
+        message = F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"))
         return F.when(own[0].kind != DELETE, message)
 
     messages = F.array_compact(F.transform(F.transform("starts", events_from), folded))

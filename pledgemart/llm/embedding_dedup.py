@@ -43,7 +43,7 @@ def near_duplicate_vectors(
     cosine, in double precision, is at least `min_cosine`. The tables are sized so that a pair right
     at that cosine is found with probability `recall` at any size of input; closer pairs more often.
 
-    A vector stands alone if it or its `within` is null, or if it is empty or zero or holds a null or
+    A vector stands alone if it or its `within` is null, or it is empty or zero or holds a null or
     non-finite component. There is one row per id and none for a null id; other columns are ignored.
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
@@ -62,7 +62,8 @@ def near_duplicate_vectors(
         )
         groups = distinct.groupBy("group", F.size("embedding").alias("width")).count()
         width, largest = groups.agg(F.max("width"), F.max("count")).first()
-        hasher = LatticeHash.tuned(width or 1, (largest or 0) / VECTORS_PER_CELL, min_cosine, recall)
+        cells = (largest or 0) / VECTORS_PER_CELL
+        hasher = LatticeHash.tuned(width or 1, cells, min_cosine, recall)
 
         tiles = (
             _tiles(scratch.materialize(_visits(distinct, hasher)), tile_vectors, scratch)
@@ -169,7 +170,9 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield batch, np.array([0, len(batch)])
 
 
-def _first_meetings(pairs: np.ndarray, ids: np.ndarray, cells: np.ndarray, table: int) -> np.ndarray:
+def _first_meetings(
+    pairs: np.ndarray, ids: np.ndarray, cells: np.ndarray, table: int
+) -> np.ndarray:
     """The (visitor, resident) pairs that no earlier table has, nor this one the other way round."""
     for earlier in range(table):
         one, other = cells[pairs, earlier]
@@ -179,7 +182,7 @@ def _first_meetings(pairs: np.ndarray, ids: np.ndarray, cells: np.ndarray, table
 
 
 def _summary(pairs: np.ndarray, ids: np.ndarray, copies: np.ndarray) -> np.ndarray:
-    """For each linked vector: its id, one id for its group here, and the vectors it is linked to."""
+    """For each linked vector: its id, one id for its group here, and its number of links."""
     links, roots = np.zeros_like(copies), ids.copy()
     np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
     members, leaders = spanning_stars(*pairs)

@@ -40,7 +40,7 @@ _SHIPPING = threading.Lock()
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Scratch]:
-    """Working tables for a block, in which a step's shuffle files go as soon as the step is done."""
+    """Working tables for a block, in which a step's shuffle files go as soon as it is done."""
     with changed_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}), Scratch(spark) as scratch:
         yield scratch
 
@@ -65,11 +65,13 @@ def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
 
 
 def rows_with_ids(rows: DataFrame, ids: DataFrame, scratch: Scratch) -> DataFrame:
-    """The rows whose id is in the one column of `ids`, which has the same name in both."""
+    """The rows whose id is among the distinct `ids`, one column that has the same name in both."""
     return join_counted(rows, scratch.materialize(ids), ids.columns, "left_semi")
 
 
-def join_counted(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """Join bulky rows to a stored table of numbers and lists of them, with few rows per key.
 
     The numbers are counted. Within the bound they are broadcast; beyond it, hot keys are salted.

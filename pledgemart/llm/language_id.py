@@ -108,7 +108,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class Vocabulary(NamedTuple):
-    """A batch's distinct `words`, each between spaces; `which` word stands in which of the `rows`."""
+    """A batch's distinct `words`, each between spaces; `which` word stands in which `rows`."""
 
     words: Texts
     which: np.ndarray

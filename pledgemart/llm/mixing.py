@@ -78,7 +78,8 @@ def plan_mix(
         uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
         inclusion = F.col("picks") * F.col("importance") / F.col("class_importance")
         quotient = uniform / (1 - uniform) * F.try_divide(1 - inclusion, inclusion)
-        drawn = join_lookup(sized, samples, ["key", "length_class"]).withColumn("quotient", quotient)
+        drawn = join_lookup(sized, samples, ["key", "length_class"])
+        drawn = drawn.withColumn("quotient", quotient)
         ranked = with_position(drawn, ["quotient", "doc_id"], by=["key", "length_class"])
 
     copies = F.col("certain") + (F.col("position") <= F.col("picks")).cast("long")

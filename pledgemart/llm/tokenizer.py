@@ -177,7 +177,8 @@ class ByteLevelTokenizer:
 
         def classify(character: str) -> int:
             examples = {_LETTER: "a", _NUMBER: "1", _OTHER: "!"}.items()
-            return next((kind for kind, one in examples if len(split(one + character)) == 1), _SPACE)
+            joins = (kind for kind, one in examples if len(split(one + character)) == 1)
+            return next(joins, _SPACE)
 
         return CharacterClasses(classify)
 
