@@ -42,7 +42,7 @@ def mrr_churn_root_causes(
             best = spark.createDataFrame(_best_segments(cells))
             picks.append(best.withColumn("cause_rank", F.lit(rank)))
             picked = best.select(*_MOVE, F.struct(*_ATTRIBUTES).alias("pick"))
-            covered = all_of(F.coalesce(f"pick.{name}", name) == F.col(name) for name in _ATTRIBUTES)
+            covered = all_of(F.coalesce(f"pick.{own}", own) == F.col(own) for own in _ATTRIBUTES)
             cells = cells.join(F.broadcast(picked), _MOVE).where(~covered).drop("pick")
     return union_all(picks).select(
         "kpi",
@@ -92,6 +92,7 @@ def _best_segments(cells: DataFrame) -> pa.Table:
     text = F.concat_ws(";", *(F.concat(F.lit(f"{name}="), name) for name in _ATTRIBUTES))
     described = F.length(text).alias("length"), text.alias("segment"), *_ATTRIBUTES
     rough_score = (gap.cast("double") ** 2 / own / rest).cast("float")
+    best_first = Window.partitionBy(*_MOVE).orderBy(F.desc("rough"))
     finalists = (
         union_all([cells.drop(*_SHARED), groups])
         .join(F.broadcast(totals), _MOVE)
@@ -102,7 +103,7 @@ def _best_segments(cells: DataFrame) -> pa.Table:
         .groupBy(*_MOVE, "gap", "own", "rest")
         .agg(F.min(F.struct(*described, "before", "after")).alias("first"))
         .withColumn("rough", rough_score)
-        .withColumn("place", F.dense_rank().over(Window.partitionBy(*_MOVE).orderBy(F.desc("rough"))))
+        .withColumn("place", F.dense_rank().over(best_first))
         .where(F.col("place") <= 2)
         .select(*_MOVE, "gap", "own", "rest", "first.*")
         .toArrow()
@@ -111,7 +112,8 @@ def _best_segments(cells: DataFrame) -> pa.Table:
 
     def order(index: int) -> tuple:
         row = rows[index]
-        return -Fraction(int(row["gap"]) ** 2, row["own"] * row["rest"]), row["length"], row["segment"]
+        score = Fraction(int(row["gap"]) ** 2, row["own"] * row["rest"])
+        return -score, row["length"], row["segment"]
 
     worst_first = sorted(range(len(rows)), key=order, reverse=True)
     best = {(rows[index]["kpi"], rows[index]["month"]): index for index in worst_first}

@@ -1,7 +1,7 @@
 """How many members could see each post when it appeared, and how many of them it reached.
 
 Posts are never paired with pledges. Pledges book their start and end on a time line, and a post
-reads the running total at its instant, so a creator's work is posts plus pledges, not their product.
+reads the running total at its instant, so the work is posts plus pledges, not their product.
 """
 
 from __future__ import annotations

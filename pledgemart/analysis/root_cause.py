@@ -204,8 +204,8 @@ def _by_period(attempts: DataFrame, periods: Mapping[str, Period]) -> DataFrame:
 
 def _pledges_by_period(pledges: DataFrame, kpi: Kpi, periods: Mapping[str, Period]) -> DataFrame:
     """Like `_by_period`, by whether each pledge is live when the periods open and close."""
-    unknown = F.lit(None)
-    columns = {"transaction_at": unknown.cast("timestamp"), "payment_method": unknown.cast("string")}
+    null = F.lit(None)
+    columns = {"transaction_at": null.cast("timestamp"), "payment_method": null.cast("string")}
     for period, (start, end) in periods.items():
         figures = {
             "closing_cents": live_at(end).cast("int") * cents("pledge_amount_usd"),

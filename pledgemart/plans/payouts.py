@@ -46,7 +46,8 @@ def creator_payout_close(
         bookings = [_bookings(transactions, months)]
         if ledger.exists():
             bookings.append(_brought_forward(ledger.read(), first))
-        ledger.replace_months(_close(union_all(bookings), months), [], {_NEXT_MONTH: months.last + 1})
+        closed = _close(union_all(bookings), months)
+        ledger.replace_months(closed, [], {_NEXT_MONTH: months.last + 1})
     return ledger.read()
 
 

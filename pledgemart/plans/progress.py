@@ -106,7 +106,7 @@ def measure_progress(raw: Tables, merged: Progress | None) -> tuple[Progress, bo
 
 
 def creator_digests(raw: Tables) -> DataFrame:
-    """Per creator, one `digest` of what the mart takes from their account and one of their pledges."""
+    """Per creator, a `digest` each of what the mart takes from their account and their pledges."""
     creators, tiers, pledges = (raw[name].select(columns) for name, columns in _SNAPSHOTS.items())
     used = creators, join_lookup(pledges, tiers, ["tier_id"], "left")
     return union_all(

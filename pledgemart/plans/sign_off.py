@@ -52,7 +52,8 @@ def sign_off(warehouse: Warehouse, model: str | None = None) -> bool:
     Only the warehouse's location is needed. The test results and the reconciliation are stored in
     it, the latter with the verdict as its note `passed`. `model` narrows the tests to one model.
     """
-    spark, results, table = warehouse.spark, results_table(warehouse), reconciliation_table(warehouse)
+    spark = warehouse.spark
+    results, table = results_table(warehouse), reconciliation_table(warehouse)
     draft = table.draft(reconcile(raw_tables(spark, warehouse.root), mart_table(warehouse).read()))
     results.replace(data_test_suite(spark, warehouse.root, model))
     tested, differences = all_passed(results.read()), table.scan(draft).where("unexplained != 0")
@@ -114,10 +115,11 @@ def _source_amounts(raw: Tables) -> dict[str, DataFrame]:
     paid = transactions.where(is_revenue())
     bills = transactions.groupBy("pledge_id", month_start("transaction_at").alias("billed")).count()
     billed = bills.join(raw["pledges"].where(is_active()), "pledge_id")
+    mrr = F.sum(F.col("count") * F.col("pledge_amount_usd"))
     views = raw["engagement_events"].where(F.col("event_type") == "view")
     return {
         "gross_revenue_usd": monthly(paid, "transaction_at", sum_usd("gross_amount_usd")),
-        "gross_mrr_usd": monthly(billed, "billed", F.sum(billed["count"] * billed.pledge_amount_usd)),
+        "gross_mrr_usd": monthly(billed, "billed", mrr),
         "posts_published": monthly(raw["posts"], "published_at", F.count_distinct("post_id")),
         "total_views": monthly(views, "event_at", F.count("*")),
     }

@@ -91,7 +91,7 @@ DECLARED_TESTS = (
 
 
 def declared_for(model: str | None) -> list[ColumnTest]:
-    """The declared tests of one model, named as in the build or by its raw table, or all of them."""
+    """The declared tests of one model, named as in the build or by its raw table, or else all."""
     model = _BUILD_NAMES.get(model, model)
     tests = [test for test in DECLARED_TESTS if model in (None, test.model)]
     if not tests:

@@ -66,7 +66,8 @@ def _differs_in_location_only(spark: SparkSession, target: str, table: ExternalT
     if table.partition_columns or table.properties:
         return False
     columns = [(field.name, field.dataType.simpleString(), False) for field in table.schema]
-    entered = [(own.name, own.dataType, own.isPartition) for own in spark.catalog.listColumns(target)]
+    listed = spark.catalog.listColumns(target)
+    entered = [(column.name, column.dataType, column.isPartition) for column in listed]
     return entered == columns and spark.catalog.getTable(target).description == table.comment
 
 

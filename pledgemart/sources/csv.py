@@ -51,7 +51,7 @@ def parse_lines(lines: DataFrame, table: RawTable, zero_padding: bool = True) ->
 
     Empty lines and headers, also in mid-file, are skipped. The outcome is the first that applies
     of `malformed` (field count or quoting), `bad_type`, `missing_required` and `loaded`.
-    With `zero_padding`, a number may have any leading and trailing zeros that leave its value alone.
+    With `zero_padding`, a number may have any leading and trailing zeros that keep its value.
     """
     line = F.col("line_text")
     text_schema = ", ".join(f"{name} STRING" for name in table.columns)

@@ -155,8 +155,8 @@ class StoredTable:
         """The folders of a partitioned table that hold any of the rows that `pick` keeps."""
         version = replace(self._published(), folders=self.folders(months))
         column = version.partition_column
-        found = pick(self._scan(version)).select(WRITE_ID, F.col(column).cast("string"))
-        return [f"{WRITE_ID}={write}/{column}={month}" for write, month in found.distinct().collect()]
+        found = pick(self._scan(version)).select(WRITE_ID, F.col(column).cast("string")).distinct()
+        return [f"{WRITE_ID}={write}/{column}={month}" for write, month in found.collect()]
 
     def draft(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Version:
         """Write rows as the next version without publishing it."""
@@ -165,8 +165,9 @@ class StoredTable:
         laid_out, folders = self._lay_out(rows, cluster_by), [f"{WRITE_ID}={write_id}"]
         if self.is_keyed:
             share = F.pmod(F.xxhash64(self.partitioning.key), F.lit(UNDATED_FOLDERS))
-            name = F.concat_ws("-", F.lit(write_id), F.when(F.isnull(self.partitioning.time), share))
-            laid_out.withColumn(WRITE_ID, name).write.parquet(self.path, "append", [WRITE_ID, column])
+            suffix = F.when(F.isnull(self.partitioning.time), share)
+            named = laid_out.withColumn(WRITE_ID, F.concat_ws("-", F.lit(write_id), suffix))
+            named.write.parquet(self.path, "append", [WRITE_ID, column])
             folders = Location(self.spark, self.path).names(f"{WRITE_ID}={write_id}*")
         else:
             laid_out.write.parquet(f"{self.path}/{folders[0]}", partitionBy=column)
