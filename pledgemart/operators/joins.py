@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,33 @@ MAX_SALTED_KEYS = 1000
 # The sample is drawn so that a key just large enough to be split shows up about this often.
 _SAMPLED_ROWS_PER_SALT = 100
 
+# Up to this many wanted keys are collected and handed to the scan as a filter.
+MAX_LISTED_KEYS = 1000
+
+
+class HotKeys:
+    """The largest keys of a table, sampled when a join first needs them and kept for later ones."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows = rows
+        self.key_hash = F.xxhash64(*keys)
+
+    @cached_property
+    def salts(self) -> dict[int, int]:
+        """How many salts each of the largest keys needs, by key hash."""
+        spark = self._rows.sparkSession
+        rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+        most_salts = 4 * shuffle_partitions(spark)
+        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+        sampled_per_salt = rows_per_salt * fraction
+
+        sample = self._rows.select(self.key_hash.alias("key")).sample(fraction, seed=0)
+        hot = sample.groupBy("key").count().where(F.col("count") > sampled_per_salt)
+        return {
+            key: min(math.ceil(count / sampled_per_salt), most_salts)
+            for key, count in hot.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()
+        }
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null there."""
@@ -40,7 +67,7 @@ def join_lookup(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    keyed_like: DataFrame | None = None,
+    keyed_like: DataFrame | HotKeys | None = None,
     condition: Column | None = None,
 ) -> DataFrame:
     """Join facts, of which one key may hold any share, to a table with few rows per key.
@@ -51,6 +78,7 @@ def join_lookup(
     a task's share of the lookup is within the limit, it is hashed and the facts need no sorting.
 
     Where the facts are costly to compute, `keyed_like` is a cheaper frame to take the sample from.
+    Joins that share some of their keys can share one sample, given as the `HotKeys` of those.
     With a `condition`, rows match only if they meet it besides having equal keys.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -58,15 +86,28 @@ def join_lookup(
     if fits_broadcast(lookup):
         return _join(facts, F.broadcast(lookup), keys, how, condition)
 
-    key_hash = F.xxhash64(*keys)
-    if salts := _salts_of_hot_keys(facts if keyed_like is None else keyed_like, key_hash):
-        facts, lookup = _salted(facts, lookup, key_hash, salts)
+    sampled = facts if keyed_like is None else keyed_like
+    hot = sampled if isinstance(sampled, HotKeys) else HotKeys(sampled, keys)
+    if hot.salts:
+        facts, lookup = _salted(facts, lookup, hot.key_hash, hot.salts)
         keys = [*keys, "_salt"]
     if fits_hash_join(lookup):
         lookup = lookup.hint("shuffle_hash")
     return _join(facts, lookup, keys, how, condition).drop("_salt")
 
 
+def rows_with_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows that match any row of `keys`, whose columns are ids and cheap to read.
+
+    A few keys also become a filter on the scan, with which Parquet skips row groups and pages.
+    """
+    listed = keys.head(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        wanted = (F.col(name).isin({row[name] for row in listed}) for name in keys.columns)
+        stored = stored.where(all_of(wanted))
+    return join_lookup(stored, keys, keys.columns, "left_semi")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
     return _estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
@@ -104,22 +145,6 @@ def _salted(
     return with_salt(facts, one_salt), with_salt(lookup, every_salt)
 
 
-def _salts_of_hot_keys(facts: DataFrame, key_hash: Column) -> dict[int, int]:
-    """How many salts each of the largest keys needs, by key hash."""
-    spark = facts.sparkSession
-    rows_per_salt = int(spark.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    most_salts = 4 * shuffle_partitions(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-    sampled_per_salt = rows_per_salt * fraction
-
-    counts = facts.select(key_hash.alias("key")).sample(fraction, seed=0).groupBy("key").count()
-    hottest = counts.where(F.col("count") > sampled_per_salt).orderBy(F.desc("count"))
-    return {
-        key: min(math.ceil(count / sampled_per_salt), most_salts)
-        for key, count in hottest.limit(MAX_SALTED_KEYS).collect()
-    }
-
-
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

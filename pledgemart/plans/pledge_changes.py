@@ -17,7 +17,7 @@ from pledgemart.models.pledges import (
     term_history,
     updated_states,
 )
-from pledgemart.operators.joins import join_lookup, join_null_safe
+from pledgemart.operators.joins import join_null_safe, rows_with_keys
 from pledgemart.operators.upsert import upsert, upsert_latest, with_merge_action
 from pledgemart.sources.raw import raw_tables
 from pledgemart.sources.schemas import PLEDGES
@@ -64,8 +64,8 @@ def pledge_history(
         states = exported.unionByName(arrived).select("pledge_id", *TERMS, *NEWNESS)
         with Scratch(spark) as scratch:
             touched = scratch.materialize(pledges.select("pledge_id").distinct())
-            theirs = scratch.materialize(join_lookup(states, touched, ["pledge_id"], "left_semi"))
-            superseded = join_lookup(table.read(), touched, ["pledge_id"], "left_semi")
+            theirs = scratch.materialize(rows_with_keys(states, touched))
+            superseded = rows_with_keys(table.read(), touched)
             upsert(table, term_history(theirs), ["pledge_id", "version"], superseded, notes)
 
     if notes := _new_export_notes(table, exported):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pledgemart.functions.columns import any_of, one_row_each, sum_if
 from pledgemart.operators.intervals import merge_intervals
-from pledgemart.operators.joins import join_lookup, union_all
+from pledgemart.operators.joins import HotKeys, join_lookup, union_all
 from pledgemart.periods import AS_OF
 from pledgemart.quality.column_tests import (
     NOT_NULL,
@@ -31,7 +31,6 @@ from pledgemart.sources.schemas import (
     TIME,
     RawTable,
 )
-from pledgemart.sources.scratch import materialize
 
 MAX_TIERS = 8
 
@@ -182,19 +181,20 @@ def uncovered_events(events: DataFrame, pledges: DataFrame) -> DataFrame:
         .agg(F.max(end).alias("ended_at"))
     )
 
-    columns = ["event_id", *_PAIR, "event_at"]
-    candidates = materialize(_outside(events.select(*columns), lasting, _PAIR))
-    left = _outside(candidates.withColumn("day", F.to_date("event_at")), brief, [*_PAIR, "day"])
+    columns, busy = ["event_id", *_PAIR, "event_at"], HotKeys(events, _PAIR)
+    candidates = _outside(events.select(*columns), lasting, _PAIR, busy)
+    dated = candidates.withColumn("day", F.to_date("event_at"))
+    left = _outside(dated, brief, [*_PAIR, "day"], busy)
     pairs = pledges.select(*_PAIR).distinct().withColumn("reason", F.lit("outside_period"))
-    explained = join_lookup(left, pairs, _PAIR, "left", keyed_like=candidates)
+    explained = join_lookup(left, pairs, _PAIR, "left", keyed_like=busy)
     return explained.select(*columns, F.coalesce("reason", F.lit("never_pledged")).alias("reason"))
 
 
-def _outside(events: DataFrame, periods: DataFrame, keys: list[str]) -> DataFrame:
+def _outside(events: DataFrame, periods: DataFrame, keys: list[str], busy: HotKeys) -> DataFrame:
     """The events that lie in none of the periods with the same keys."""
     merged = merge_intervals(periods, keys, "started_at", "ended_at")
     is_covered = F.col("event_at").between(F.col("started_at"), F.col("ended_at"))
-    return join_lookup(events, merged, keys, "left_anti", condition=is_covered)
+    return join_lookup(events, merged, keys, "left_anti", busy, is_covered)
 
 
 def _row_rules(table: RawTable, as_of: datetime) -> dict[str, Column]:

@@ -54,11 +54,13 @@ class ByMonth:
 
     A table that gets many small changes names its `key`. A month may then lie in several folders,
     so that new rows are only added and a change rewrites only the folder that held the row.
+    With `cluster_by`, every write is sorted by those columns, so that a lookup skips most of it.
     """
 
     time: str
     column: str = PARTITION_MONTH
     key: str | None = None
+    cluster_by: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -263,6 +265,7 @@ class StoredTable:
         month, origin = [], F.spark_partition_id()
         if self.partitioning:
             month = [self.partitioning.column]
+            cluster_by = cluster_by or self.partitioning.cluster_by
             rows = rows.withColumn(self.partitioning.column, partition_of(self.partitioning.time))
         if cluster_by:
             order = [*month, *cluster_by]
