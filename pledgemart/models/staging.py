@@ -115,6 +115,7 @@ def _days_so_far(start: str, end: str) -> str:
 
 _ACCOUNT_AGE = "timestampdiff(MONTH, created_at, {as_of})"
 _ACTIVE = "pledge_status = 'active'"
+IS_CURRENTLY_ACTIVE = f"({_ACTIVE} AND pause_started_at IS NULL) IS TRUE"
 _SUCCEEDED = "transaction_status = 'succeeded'"
 
 CREATORS = StagingView(
@@ -140,7 +141,7 @@ PLEDGES = StagingView(
     {
         "pledge_month": "date_trunc('month', started_at)",
         "pledge_duration_days": f"if({_ACTIVE}, NULL, {_days_so_far('started_at', 'ended_at')})",
-        "is_currently_active": f"({_ACTIVE} AND pause_started_at IS NULL) IS TRUE",
+        "is_currently_active": IS_CURRENTLY_ACTIVE,
     },
 )
 TRANSACTIONS = StagingView(

@@ -1,17 +1,24 @@
-"""The stream over arriving pledge changes."""
+"""The stream over arriving pledge changes.
+
+It keeps two logs of its own, each sorted by its key: the states of the pledges, and how many paying
+pledges each patron has with each creator. A batch looks up the keys that it touches, adds to both
+logs and moves the totals of its creators by the difference.
+"""
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pledgemart.functions.columns import sums
-from pledgemart.functions.money import sum_usd
+from pledgemart.functions.money import MONEY, sum_usd
 from pledgemart.models import staging
-from pledgemart.models.pledges import current_states, exported_states, updated_states
-from pledgemart.operators.joins import join_lookup, union_all
+from pledgemart.models.pledges import NEWNESS, current_states, exported_states, updated_states
+from pledgemart.operators.joins import rows_with_keys, union_all
+from pledgemart.operators.ranking import latest_per_key
+from pledgemart.operators.upsert import upsert
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import PLEDGE_UPDATES, PLEDGES
 from pledgemart.sources.scratch import Scratch
@@ -19,64 +26,110 @@ from pledgemart.sources.stored import ByMonth, Notes, StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 from pledgemart.streaming.runner import BATCH, CATCH_UP, Pace, maintain, read_arrivals
 
-_COUNTS = ["pledge_count", "active_pledges", "active_patrons"]
+_MEMBER = ["creator_id", "patron_id"]
 _MRR = "current_mrr_usd"
 
+# When a batch wrote the row; null for the rows of the first load.
+_MERGED_AT = "merged_at"
+
 
 def stream_current_mrr(
     spark: SparkSession, data_dir: str, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each creator's current MRR and active patrons up to date as pledges change.
 
-    The exported pledges are the starting point, and must stay as they are while the stream lives.
+    Per creator it gives all pledges, and the number, patrons and MRR of the active, unpaused ones.
+    The exported pledges are the starting point, and only the first batch reads them.
     """
-    warehouse = Warehouse.at(spark, output)
-    totals = warehouse.table(MARTS, "live_creator_mrr", comment="Current MRR per creator")
-    changes = warehouse.state_table("pledge_changes", ByMonth("changed_at"))
-    exported = exported_states(read_raw(spark, data_dir, PLEDGES))
+    warehouse, by_creator = Warehouse.at(spark, output), ByMonth(_MERGED_AT, key="creator_id")
+    tables = _LiveMrr(
+        exported_states(read_raw(spark, data_dir, PLEDGES)),
+        warehouse.state_table("pledge_states", ByMonth(_MERGED_AT, cluster_by=["pledge_id"])),
+        warehouse.state_table("paying_members", ByMonth(_MERGED_AT, cluster_by=_MEMBER)),
+        warehouse.table(MARTS, "live_creator_mrr", by_creator, "Current MRR per creator"),
+    )
     updates = updated_states(read_arrivals(spark, data_dir, PLEDGE_UPDATES, pace))
-    return maintain(totals, updates, partial(_merge_changes, totals, changes, exported), pace)
-
-
-def current_mrr(states: DataFrame) -> DataFrame:
-    """Per creator: all pledges, and the number, patrons and MRR of the active, unpaused ones."""
-    is_paying = F.col("is_currently_active")
-    pledges = staging.PLEDGES.apply(current_states(states))
-    return pledges.groupBy("creator_id").agg(
-        F.count("*").alias("pledge_count"),
-        F.count_if(is_paying).alias("active_pledges"),
-        F.count_distinct(F.when(is_paying, F.col("patron_id"))).alias("active_patrons"),
-        sum_usd(F.when(is_paying, F.col("pledge_amount_usd"))).alias(_MRR),
+    return maintain(tables.totals, updates, tables.merge, pace).drop(_MERGED_AT)
+
+
+@dataclass(frozen=True)
+class _LiveMrr:
+    """The stream's tables. The totals are published last, and a batch may be logged twice."""
+
+    exported: DataFrame
+    pledges: StoredTable
+    members: StoredTable
+    totals: StoredTable
+
+    def merge(self, batch: DataFrame, notes: Notes) -> None:
+        """Take in one batch of updates."""
+        with Scratch(self.totals.spark) as scratch:
+            step = self._move if self.totals.exists() else self._load
+            step(_narrow(batch), notes, scratch)
+
+    def _load(self, batch: DataFrame, notes: Notes, scratch: Scratch) -> None:
+        stamp = _stamp(notes, F.lit(None))
+        current = scratch.materialize(current_states(_narrow(self.exported).unionByName(batch)))
+        members = scratch.materialize(_per_member(current.withColumn("sign", F.lit(1))))
+        paying = F.col("active_pledges").alias("paying")
+        self.pledges.replace(current.withColumns(stamp))
+        self.members.replace(members.where(paying > 0).select(*_MEMBER, paying).withColumns(stamp))
+        totals = _per_creator(members.withColumn("active_patrons", _as_patron(paying)))
+        self.totals.replace(totals.withColumn(_MERGED_AT, stamp[_MERGED_AT]), notes)
+
+    def _move(self, batch: DataFrame, notes: Notes, scratch: Scratch) -> None:
+        def logged(log: StoredTable, keys: DataFrame) -> DataFrame:
+            return rows_with_keys(log.read().where(F.col(BATCH) < notes[BATCH]), keys)
+
+        arrived = scratch.materialize(current_states(batch))
+        known = logged(self.pledges, arrived.select("pledge_id")).select(*arrived.columns)
+        before = scratch.materialize(current_states(known))
+        after = current_states(before.unionByName(arrived))
+        signed = [after.withColumn("sign", F.lit(1)), before.withColumn("sign", F.lit(-1))]
+        moves = scratch.materialize(_per_member(union_all(signed)))
+
+        held = latest_per_key(logged(self.members, moves.select(*_MEMBER)), _MEMBER, [BATCH])
+        had = F.zeroifnull("paying")
+        has = had + F.col("active_pledges")
+        counts = {"paying": has, "active_patrons": _as_patron(has) - _as_patron(had)}
+        moves = moves.join(held.select(*_MEMBER, "paying"), _MEMBER, "left").withColumns(counts)
+        moves = scratch.materialize(moves)
+
+        stamp = _stamp(notes, F.current_timestamp())
+        recounted = moves.where(F.col("active_pledges") != 0).select(*_MEMBER, "paying")
+        self.pledges.append(arrived.withColumns(stamp))
+        self.members.append(recounted.withColumns(stamp))
+
+        change = scratch.materialize(_per_creator(moves))
+        stored = rows_with_keys(self.totals.read(), change.select("creator_id"))
+        moved = _per_creator(union_all([stored, change])).where(F.col("pledge_count") > 0)
+        moved = moved.withColumn(_MERGED_AT, stamp[_MERGED_AT])
+        upsert(self.totals, moved, ["creator_id"], stored, notes)
+
+
+def _narrow(states: DataFrame) -> DataFrame:
+    is_paying = F.expr(staging.IS_CURRENTLY_ACTIVE).alias("is_paying")
+    return states.select("pledge_id", *_MEMBER, "pledge_amount_usd", is_paying, *NEWNESS)
+
+
+def _stamp(notes: Notes, time: Column) -> dict[str, Column]:
+    return {BATCH: F.lit(notes[BATCH]).cast("bigint"), _MERGED_AT: time.cast("timestamp")}
+
+
+def _as_patron(paying_pledges: Column) -> Column:
+    return (paying_pledges > 0).cast("bigint")
+
+
+def _per_member(states: DataFrame) -> DataFrame:
+    """Add up states, each with its `sign`."""
+    paying = F.when(F.col("is_paying"), F.col("sign")).otherwise(0)
+    return states.groupBy(*_MEMBER).agg(
+        F.sum("sign").alias("pledge_count"),
+        F.sum(paying).alias("active_pledges"),
+        sum_usd(paying * F.col("pledge_amount_usd")).alias(_MRR),
     )
 
 
-def _merge_changes(
-    totals: StoredTable, changes: StoredTable, exported: DataFrame, batch: DataFrame, notes: Notes
-) -> None:
-    """Log the batch, which may safely happen twice, and move the totals by what it changed.
-
-    Every figure adds up over a creator's patrons. So only the patrons that the batch touches are
-    counted, once without it and once with it, however large their creators are.
-    """
-    changes.append(batch.withColumn(BATCH, F.lit(notes[BATCH]).cast("bigint")))
-    states = union_all([exported, changes.read()])
-    if not totals.exists():
-        totals.replace(current_mrr(states), notes)
-        return
-
-    with Scratch(totals.spark) as scratch:
-
-        def states_with(ids: DataFrame) -> DataFrame:
-            wanted = scratch.materialize(ids.distinct())
-            return join_lookup(states, wanted, ids.columns, "left_semi")
-
-        members = states_with(batch.select("pledge_id")).select("creator_id", "patron_id")
-        theirs = scratch.materialize(states_with(states_with(members).select("pledge_id")))
-        before = current_mrr(theirs.where(~F.col(BATCH).eqNullSafe(notes[BATCH])))
-        undone = before.withColumns({name: -F.col(name) for name in (*_COUNTS, _MRR)})
-        moved = (
-            union_all([totals.read(), undone, current_mrr(theirs)])
-            .groupBy("creator_id")
-            .agg(*sums(*_COUNTS), sum_usd(_MRR).alias(_MRR))
-        )
-        totals.replace(moved.where(F.col("pledge_count") > 0), notes)
+def _per_creator(parts: DataFrame) -> DataFrame:
+    counts = sums("pledge_count", "active_pledges", "active_patrons")
+    return parts.groupBy("creator_id").agg(*counts, F.sum(_MRR).cast(MONEY).alias(_MRR))

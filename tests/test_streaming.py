@@ -3,6 +3,7 @@
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from pledgemart.jobs import JOBS, JOBS_BY_AREA
@@ -107,3 +108,22 @@ def test_a_new_row_in_a_filled_month_rewrites_no_other(spark, warehouse, deliver
     (added,) = set(deliver(JOBS[name], {"creator_id": "new"}).inputFiles()) ^ files
     assert spark.read.parquet(added).count() == 1
     assert spark.table(warehouse.qualified(MARTS, STREAMS[name][1])).count() == 51
+
+
+def test_a_pledge_change_needs_no_export_and_writes_few_rows(deliver, tmp_path):
+    def pledge(number, **changes):
+        ids = {"pledge_id": f"p{number}", "creator_id": f"c{number % 400}"}
+        return {**ids, "pledge_status": "active", **changes}
+
+    def stored_files():
+        return set((tmp_path / "warehouse").rglob("part-*.parquet"))
+
+    add_file(tmp_path, "pledges", map(pledge, range(800)))
+    deliver(stream_current_mrr, pledge(7, update_id=1, pledge_status="cancelled"))
+    before = stored_files()
+
+    add_file(tmp_path, "pledges", [], part=0)
+    totals = deliver(stream_current_mrr, pledge(407, update_id=2, pledge_status="cancelled"))
+    assert values(totals.where("active_pledges != 2")) == [("c7", 2, 0, 0, 0)]
+    assert totals.count() == 400
+    assert sum(pq.read_metadata(file).num_rows for file in stored_files() - before) < 80
