@@ -65,13 +65,12 @@ class SetOverlaps:
     """The overlaps of a family of sets; `sizes` has each `set_id` with its `size`."""
 
     def __init__(self, memberships: DataFrame, hub_limit: int | None = None) -> None:
-        memberships = materialize(memberships)
+        self._memberships = self._without_hubs = memberships = materialize(memberships)
         self.sizes = memberships.groupBy("set_id").agg(F.count("*").alias("size"))
         self._hubs = None
         if (hubs := _find_hubs(memberships, hub_limit)) is not None:
             self._hubs = _HubOverlaps(join_lookup(memberships, hubs, ["member"], "left_semi"))
-            memberships = join_lookup(memberships, hubs, ["member"], "left_anti")
-        self._pairs = _count_shared(memberships).where(_are_different())
+            self._without_hubs = join_lookup(memberships, hubs, ["member"], "left_anti")
 
     def largest(self, n: int) -> DataFrame:
         """For each set, the `n` others (`other_id`) with the most `shared` members, by `rank`.
@@ -79,21 +78,27 @@ class SetOverlaps:
         Ties go to the lesser id. A set that shares only hubs can be among the first `n` only if it
         is among the first `n` by hubs alone, so no further candidates are needed.
         """
-        pairs = self._pairs
+        pairs = _count_shared(self._without_hubs, _are_different())
         if self._hubs:
             candidates = union_all([self._hubs.added_to(pairs), self._hubs.largest(n)])
             pairs = candidates.groupBy("set_id", "other_id").agg(F.max("shared").alias("shared"))
         return top_per_group(pairs, ["set_id"], [F.desc("shared"), "other_id"], n, "rank")
 
     def similar(self, min_shared: int, min_union_pct: int) -> Similarity:
-        """Link the sets that share `min_shared` members and `min_union_pct` of their union."""
+        """Link the sets that share `min_shared` members and `min_union_pct` of their union.
+
+        Two sets share no more members than either has in common with any set. Sets and pairs that
+        fall short even then, because most of a set's members are its own or the sizes are too far
+        apart, are left out before anything is counted.
+        """
 
         def is_enough(shared: Column) -> Column:
             union = F.col("size") + F.col("other_size") - shared
             return (shared >= min_shared) & (100 * shared >= min_union_pct * union)
 
         is_linked = is_enough(F.col("shared"))
-        pairs, through_hubs = self._pairs, []
+        may_link = _are_different() & is_enough(F.least("common", "other_common"))
+        pairs, through_hubs = _count_shared(self._linkable(is_enough), may_link), []
         if self._hubs:
             pairs = self._hubs.added_to(pairs)
             through_hubs = self._hubs.links(self.sizes, is_enough)
@@ -106,6 +111,19 @@ class SetOverlaps:
         counts = links.groupBy("set_id").agg(*sums("link_count"))
         return Similarity(links.drop("link_count"), counts)
 
+    def _linkable(self, is_enough: Callable[[Column], Column]) -> DataFrame:
+        """Memberships without hubs, of the sets with enough `common` members for their `size`."""
+        degrees = self._memberships.groupBy("member").count().where(F.col("count") > 1)
+        profiles = (
+            join_lookup(self._memberships, degrees, ["member"], "left")
+            .groupBy("set_id")
+            .agg(F.count("*").alias("size"), F.count("count").alias("common"))
+            .withColumn("other_size", F.col("common"))
+            .where(is_enough(F.col("common")))
+            .drop("other_size")
+        )
+        return materialize(join_lookup(self._without_hubs, profiles, ["set_id"]))
+
 
 class _HubOverlaps:
     """The part of the overlaps that runs through hubs."""
@@ -168,7 +186,9 @@ class _HubOverlaps:
         # A set's most favourable partner would consist of nothing but the set's own hubs.
         profiles = self._profiles.join(sizes, "set_id").withColumn("other_size", F.col("hub_count"))
         classes = _classes(profiles.where(is_enough(F.col("hub_count"))), ["hub_list", "size"])
-        linked = _with_sizes(materialize(self._class_pairs(classes)), sizes)
+        described = classes.join(profiles.select("set_id", "size", "hub_count"), "set_id")
+        may_link = is_enough(F.least("hub_count", "other_hub_count"))
+        linked = _with_sizes(materialize(self._class_pairs(described, may_link)), sizes)
         linked = materialize(linked.where(is_enough(F.col("shared"))).select("set_id", "other_id"))
 
         class_sizes = classes.groupBy(F.col("class_id").alias("other_id")).count()
@@ -182,16 +202,20 @@ class _HubOverlaps:
         to_least = to_least.withColumnRenamed("class_id", "other_id")
         return [to_least, linked.withColumn("link_count", F.lit(0))]
 
-    def _class_pairs(self, classes: DataFrame) -> DataFrame:
+    def _class_pairs(self, classes: DataFrame, condition: Column | None = None) -> DataFrame:
         """The hubs that classes share, also each with itself, named by their least sets."""
-        least_sets = classes.where(F.col("set_id") == F.col("class_id")).select("set_id")
-        return _count_shared(join_lookup(self._memberships, least_sets, ["set_id"], "left_semi"))
+        least_sets = classes.where(F.col("set_id") == F.col("class_id")).drop("class_id")
+        return _count_shared(join_lookup(self._memberships, least_sets, ["set_id"]), condition)
 
 
-def set_pairs(memberships: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame:
+def set_pairs(
+    memberships: DataFrame, condition: Column | None = None, block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """Each pair of sets, `low` up to `high`, once per member that they share.
 
-    A member's sets are dealt into blocks, and each pair of blocks has a join key of its own.
+    A member's sets are dealt into blocks, and each pair of blocks has a join key of its own. A
+    `condition` drops pairs within the join. It must treat both ends alike, and sees the other end
+    as `other_id` and its further columns with the prefix `other_`.
     """
     count, own, set_id = F.coalesce("blocks", F.lit(1)), F.col("own"), F.col("set_id")
     sizes = memberships.groupBy("member").agg(F.ceil(F.count("*") / block_sets).alias("blocks"))
@@ -201,12 +225,15 @@ def set_pairs(memberships: DataFrame, block_sets: int = BLOCK_SETS) -> DataFrame
     # With an explicit number, Spark won't merge partitions that are small but make many pairs.
     tiles = (
         dealt.select("*", F.pmod(F.xxhash64(set_id), count).alias("own"), partner)
-        .select("member", tile.alias("tile"), "own", "partner", "set_id")
+        .select(*memberships.columns, tile.alias("tile"), "own", "partner")
         .repartition(shuffle_partitions(memberships.sparkSession), "member", "tile")
     )
-    others = tiles.toDF("member", "tile", "other_own", "other_partner", "other_id")
+    names = {"member": "member", "tile": "tile", "set_id": "other_id"}
+    others = tiles.toDF(*(names.get(name, f"other_{name}") for name in tiles.columns))
     within_block = (own == F.col("partner")) & (set_id <= F.col("other_id"))
     pairs = tiles.join(others, ["member", "tile"]).where(within_block | (own < F.col("other_own")))
+    if condition is not None:
+        pairs = pairs.where(condition)
     ends = set_id, "other_id"
     return pairs.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
 
@@ -225,9 +252,10 @@ def _find_hubs(memberships: DataFrame, limit: int | None) -> DataFrame | None:
     return materialize(large.where(degree > limit).select("member"))
 
 
-def _count_shared(memberships: DataFrame) -> DataFrame:
-    """Both directions of every pair of sets with `shared` members, and each set with itself."""
-    counted = set_pairs(memberships).groupBy("low", "high").agg(F.count("*").alias("shared"))
+def _count_shared(memberships: DataFrame, condition: Column | None) -> DataFrame:
+    """Both directions of each of the `set_pairs`, with the number of `shared` members."""
+    pairs = set_pairs(memberships, condition)
+    counted = pairs.groupBy("low", "high").agg(F.count("*").alias("shared"))
     ends = F.struct(F.col("low").alias("set_id"), F.col("high").alias("other_id"))
     mirrored = F.struct(F.col("high").alias("set_id"), F.col("low").alias("other_id"))
     return counted.select(F.inline(F.array_distinct(F.array(ends, mirrored))), "shared")

@@ -2,6 +2,7 @@
 
 import random
 from itertools import permutations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,3 +80,19 @@ def test_one_members_pairs_are_made_once_and_spread_over_all_tasks(spark):
     per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 3000 * 3001 // 2
     assert len(per_task) == 8 and max(per_task) < sum(per_task) / 3
+
+
+def test_sets_that_cannot_link_are_never_paired(spark):
+    family = {
+        "single": [0],
+        "pair": [0, 1],
+        "forty": range(40),
+        "forty_one": range(41),
+        "private": [0, 1, *range(100, 139)],
+    }
+    rows = [(name, member) for name, members in family.items() for member in members]
+    with patch("pledgemart.operators.overlap.set_pairs", wraps=set_pairs) as pairing:
+        similar = SetOverlaps(local_table(spark, rows, "set_id", "member")).similar(2, 5)
+    made = set_pairs(*pairing.call_args.args).distinct()
+    assert values(made) == [("forty", "forty_one"), ("forty", "pair")]
+    assert values(similar.counts) == [("forty", 2), ("forty_one", 1), ("pair", 1)]
