@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from pledgemart.jobs import JOBS
 from pledgemart.operators.joins import ROWS_PER_SALT_SETTING
 from pledgemart.session import create_session, prepare
 from pledgemart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import write_export
+from tests.support import Record, records, write_export
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +82,14 @@ def empty_export(tmp_path_factory: pytest.TempPathFactory) -> str:
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     """An empty warehouse whose catalog names no other test uses."""
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid.uuid4().hex[:8]}_")
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a job by name on an export of the given records or text tables."""
+
+    def job(name: str, **tables: str | Iterable[Record]) -> DataFrame:
+        texts = {table: records(rows) for table, rows in tables.items() if isinstance(rows, str)}
+        return JOBS[name](spark, write_export(tmp_path, **tables | texts))
+
+    return job

@@ -1,6 +1,7 @@
 """The learned models: accurate on held-out months, and blind to everything after their cutoff."""
 
 import math
+from unittest.mock import patch
 
 import pytest
 
@@ -9,7 +10,9 @@ from pledgemart.forecasting.churn_model import (
     quality_table,
     score_running_pledges,
 )
+from pledgemart.forecasting.linear import LinearModel
 from pledgemart.forecasting.revenue import backtest_table, revenue_forecast
+from pledgemart.periods import month_number_of
 from pledgemart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, at, duck, values
 
@@ -132,3 +135,31 @@ def test_the_backtest_ignores_what_came_after_its_origin(spark, forecasts, expor
         for rows in (revenue_forecast(spark, export_at_cutoff), forecasts)
     )
     assert_same_rows(blind, informed)
+
+
+def test_one_churned_pledge_is_enough_to_learn_from(run):
+    pledges = """
+    pledge_id | started_at | ended_at
+    veteran   | 2021-01-01 |
+    left      | 2024-03-20 | 2024-04-10
+    newcomer  | 2024-09-20 |
+    """
+    risks = probabilities(run("churn_prediction", pledges=pledges))
+    assert risks["newcomer"] > risks["veteran"]
+
+
+def test_the_forecast_learns_from_the_oldest_history_too(run):
+    first_origins = []
+
+    def fit(examples, *_):
+        first_origins.append(examples.groupBy().min("origin").first()[0])
+        return LinearModel()
+
+    payments = """
+    transaction_type | transaction_status | transaction_at
+    pledge_payment   | succeeded          | 2019-01-05
+    pledge_payment   | succeeded          | 2024-09-05
+    """
+    with patch.object(LinearModel, "fit", fit):
+        run("revenue_forecast", payment_transactions=payments)
+    assert first_origins == [month_number_of(at("2019-02-01"))] * 2

@@ -3,10 +3,7 @@
 from datetime import date
 from decimal import Decimal
 
-import pytest
-
-from pledgemart.jobs import JOBS
-from tests.support import assert_same_rows, records, values, write_export
+from tests.support import assert_same_rows, records, values
 
 PAID = {"transaction_type": "pledge_payment", "transaction_status": "succeeded"}
 NOVEMBER, DECEMBER = date(2024, 11, 1), date(2024, 12, 1)
@@ -24,15 +21,6 @@ passes    | 999               | 2024-11-02 | 2024-11-03
 """
 
 
-@pytest.fixture
-def run(spark, tmp_path):
-    def job(name, **tables):
-        given = {key: records(rows) if isinstance(rows, str) else rows for key, rows in tables.items()}
-        return JOBS[name](spark, write_export(tmp_path, **given))
-
-    return job
-
-
 def test_mrr_bridge(run):
     assert [row[2:] for row in values(run("mrr_bridge", pledges=MEMBERS))] == [
         (0, 125, 0, 0, 0, 125),
