@@ -4,6 +4,9 @@ Equal vectors are handled once. In every table, a vector resides in one lattice
 that cell and the nearest neighbouring ones; visitors are compared with residents. A crowded cell
 is cut into tiles of bounded size. A pair counts only where it first meets, and a tile passes on
 counts and a spanning forest rather than pairs.
+
+Only a small sketch makes all those visits. The vector follows it to the tiles in which some other
+sketch is close, so most vectors without a near copy are sent to no tile at all.
 """
 
 from __future__ import annotations
@@ -19,8 +22,15 @@ from pyspark.sql import functions as F
 
 from pledgemart.llm.arrays import list_array, matrix, run_offsets
 from pledgemart.llm.clusters import cluster_roots, spanning_stars
-from pledgemart.llm.frames import map_batches, one_row_per_id, with_computed, workspace
+from pledgemart.llm.frames import (
+    join_counted,
+    map_batches,
+    one_row_per_id,
+    with_computed,
+    workspace,
+)
 from pledgemart.llm.lattice import LatticeHash, probes_home
+from pledgemart.llm.sign_sketch import SKETCH_WORDS, SignSketch
 from pledgemart.operators.joins import join_lookup
 from pledgemart.sources.scratch import Scratch, materialize
 
@@ -29,6 +39,11 @@ VECTORS_PER_CELL = 64
 
 TILE_VECTORS = 1024
 
+# The sketches' share of the misses that the recall allows; the tables have the rest.
+_SKETCH_MISS_SHARE = 0.01
+
+_PLACES = "cell long, tile long, table long, id long, hosts boolean, visits boolean"
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -63,19 +78,19 @@ def near_duplicate_vectors(
         groups = distinct.groupBy("group", F.size("embedding").alias("width")).count()
         width, largest = groups.agg(F.max("width"), F.max("count")).first()
         cells = (largest or 0) / VECTORS_PER_CELL
-        hasher = LatticeHash.tuned(width or 1, cells, min_cosine, recall)
+        sketch = SignSketch(width or 1, min_cosine, (1 - recall) * _SKETCH_MISS_SHARE)
+        hasher = LatticeHash.tuned(width or 1, cells, min_cosine, recall + sketch.miss)
 
-        tiles = (
-            _tiles(scratch.materialize(_visits(distinct, hasher)), tile_vectors, scratch)
-            .join(distinct.drop("group"), "id")
-            .repartition("cell", "tile")
-            .sortWithinPartitions("cell", "tile")
-        )
+        visits = scratch.materialize(_visits(distinct, hasher, sketch))
+        sketched = _by_tile(_tiles(visits, tile_vectors, scratch))
+        places = map_batches(sketched, partial(_screen_tiles, sketch=sketch), _PLACES)
+        tiles = _by_tile(join_counted(distinct.drop("group"), scratch.materialize(places), ["id"]))
         compare = partial(_compare_tiles, hasher=hasher, min_cosine=min_cosine)
         found = scratch.materialize(map_batches(tiles, compare, "id long, root long, links long"))
         classes = distinct.join(
             found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left"
         ).join(cluster_roots(found.select("id", "root"), scratch), "id", "left")
+        classes = scratch.materialize(classes.where((F.col("copies") > 1) | (F.col("links") > 0)))
 
         root = F.coalesce("root", "id", "vec_id")
         return materialize(
@@ -95,17 +110,19 @@ def _units(lists: pa.Array, width: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def _visits(vectors: DataFrame, hasher: LatticeHash) -> DataFrame:
-    """One narrow row for each `cell` that an `id` probes, with the `table` and if it `resides`."""
+def _visits(vectors: DataFrame, hasher: LatticeHash, sketch: SignSketch) -> DataFrame:
+    """A row for each `cell` that an `id` probes: its `signs`, the `table` and if it `resides`."""
 
-    def cells(lists: pa.Array) -> Iterable:
-        keys = hasher.cells(_units(lists, hasher.dimensions))
-        return [list_array(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)]
+    def hashes(lists: pa.Array) -> Iterable:
+        units = _units(lists, hasher.dimensions)
+        for values in (hasher.cells(units), sketch.signs(units)):
+            yield list_array(values.ravel(), np.arange(len(values) + 1) * values[0].size)
 
-    hashed = with_computed(vectors, cells, ["embedding"], "keys array<long>")
+    hashed = with_computed(vectors, hashes, ["embedding"], "keys array<long>, signs array<long>")
     return hashed.select("*", F.posexplode("keys").alias("slot", "key")).select(
         F.xxhash64("group", F.size("embedding"), "key").alias("cell"),
         "id",
+        "signs",
         F.floor(F.col("slot") / (1 + hasher.probes)).alias("table"),
         (F.col("slot") % (1 + hasher.probes) == 0).alias("resides"),
     )
@@ -132,32 +149,49 @@ def _tiles(visits: DataFrame, tile_vectors: int, scratch: Scratch) -> DataFrame:
         join_lookup(visits, scratch.materialize(grids.where("shared")), ["cell"])
         .withColumn("tile", F.explode(own_tiles))
         .withColumns({"hosts": hosts, "visits": tile % columns == own_column})
-        .select("cell", "tile", "table", "id", "hosts", "visits")
+        .select("cell", "tile", "table", "id", "hosts", "visits", "signs")
     )
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    return rows.repartition("cell", "tile").sortWithinPartitions("cell", "tile")
+
+
+def _screen_tiles(batches: Iterator[pa.RecordBatch], sketch: SignSketch) -> Iterator[Iterable]:
+    """The places of the vectors that may have a partner in their tile."""
+    for batch, offsets in _whole_tiles(batches):
+        signs, wanted = matrix(batch["signs"], SKETCH_WORDS), np.zeros(len(batch), bool)
+        for visitors, residents in _sides(batch, offsets):
+            close = sketch.may_be_close(signs[visitors], signs[residents])
+            close &= visitors[:, None] != residents
+            wanted[visitors[close.any(axis=1)]] = wanted[residents[close.any(axis=0)]] = True
+        yield batch.drop_columns("signs").filter(wanted).columns
+
+
 def _compare_tiles(
     batches: Iterator[pa.RecordBatch], hasher: LatticeHash, min_cosine: float
 ) -> Iterator[np.ndarray]:
     for batch, offsets in _whole_tiles(batches):
         units = _units(batch["embedding"], hasher.dimensions)
-        tables, ids, copies, hosts, visits = (
-            batch[name].to_numpy(zero_copy_only=False)
-            for name in ("table", "id", "copies", "hosts", "visits")
-        )
+        tables, ids, copies = (batch[name].to_numpy() for name in ("table", "id", "copies"))
         found = [np.empty((3, 0), np.int64)]
-        for start, end in pairwise(offsets.tolist()):
-            visitors = start + np.flatnonzero(visits[start:end])
-            residents = start + np.flatnonzero(hosts[start:end])
+        for visitors, residents in _sides(batch, offsets):
             close = units[visitors] @ units[residents].T >= min_cosine
             left, right = np.nonzero(close & (visitors[:, None] != residents))
             if len(left):
                 own, pairs = np.unique([visitors[left], residents[right]], return_inverse=True)
-                pairs = _first_meetings(pairs, ids[own], hasher.cells(units[own]), tables[start])
+                pairs = _first_meetings(pairs, ids[own], hasher.cells(units[own]), tables[own[0]])
                 found.append(_summary(pairs, ids[own], copies[own]))
         yield np.hstack(found)
 
 
+def _sides(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each tile, the row numbers of its visitors and of its residents."""
+    visits, hosts = (batch[name].to_numpy(zero_copy_only=False) for name in ("visits", "hosts"))
+    for start, end in pairwise(offsets.tolist()):
+        yield start + np.flatnonzero(visits[start:end]), start + np.flatnonzero(hosts[start:end])
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Batches with the offsets of their finished tiles; a last tile waits for the next batch."""
     waiting = []

@@ -7,6 +7,7 @@ import pytest
 
 from pledgemart.llm.embedding_dedup import near_duplicate_vectors
 from pledgemart.llm.lattice import NEIGHBOUR_STEPS, LatticeHash, nearest_lattice_points, probes_home
+from pledgemart.llm.sign_sketch import SignSketch
 from tests.llm.support import assert_matches_statement, least_reachable, table
 
 VECTORS = "vec_id long, embedding array<double>, label int"
@@ -40,6 +41,15 @@ def test_tables_of_any_fineness_reach_their_recall_at_the_threshold(cells):
     assert (one[1:, :, 0] == one[:-1, :, 0]).mean() < 10 / cells
 
 
+@pytest.mark.parametrize("miss", [1e-2, 1e-5])
+def test_sketches_keep_pairs_at_the_threshold_and_rule_out_unrelated_ones(miss):
+    random, sketch = np.random.default_rng(3), SignSketch(32, 0.93, miss)
+    points = units(random, 2000)
+    close = sketch.may_be_close(sketch.signs(points), sketch.signs(at_cosine(random, points, 0.93)))
+    assert close.diagonal().mean() >= 1 - 2 * miss
+    assert np.triu(close, 1).mean() < 0.001
+
+
 def test_links_and_groups_equal_those_of_comparing_all_pairs(spark_at_scale):
     random = np.random.default_rng(2)
     spread = units(random, 80)
