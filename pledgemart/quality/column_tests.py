@@ -1,13 +1,14 @@
 """Declared tests on single columns.
 
-However many tests run, each table is scanned once and there is one shuffle: every row hands over
-only the values that some test has to count, and those are counted per test and value.
+Every row hands over only the values that some test has to count, and those are counted per test
+and value. The `unique` tests, which have about as many values as rows, share one count whose tasks
+are of bounded size. All other tests share one scan of each table and one shuffle.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pledgemart.functions.columns import any_of, one_row_each
 from pledgemart.models.activity import Section
 from pledgemart.models.mart import MART, load_mart, mart_table
 from pledgemart.models.staging import STAGING_VIEWS, staged_tables
+from pledgemart.operators.counting import count_by_key
 from pledgemart.operators.joins import union_all
 from pledgemart.sources.local import local_table
 from pledgemart.sources.raw import LazyTables, Tables
@@ -104,28 +106,10 @@ def count_values(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
 
     The keys of parent tables are counted along with the rest, so foreign keys need no join.
     """
-    cells = defaultdict(list)
-
-    def count(model: str, test_no: int, column: str, where: Column, is_parent: bool) -> None:
-        value = F.col(column).cast("string")
-        cells[model].append(
-            {"test_no": test_no, "value": value, "is_parent": is_parent, "counts": where}
-        )
-
-    for number, test in enumerate(tests):
-        count(test.model, number, test.column, test.is_suspect(), is_parent=False)
-        if test.parent:
-            count(test.parent.name, number, test.parent.key, F.lit(True), is_parent=True)
-
-    # The first filter reaches the scan, which can then skip files without any suspect row.
-    values = union_all(
-        tables[model].where(any_of(cell["counts"] for cell in own)).select(one_row_each(*own))
-        for model, own in cells.items()
-    ).where("counts")
-    return values.groupBy("test_no", "value").agg(
-        F.count_if(~F.col("is_parent")).alias("row_count"),
-        F.bool_or("is_parent").alias("has_parent"),
-    )
+    unique = {number: test for number, test in enumerate(tests) if test.kind == UNIQUE}
+    others = {number: test for number, test in enumerate(tests) if test.kind != UNIQUE}
+    groups = ((_count_keys, unique), (_count_suspects, others))
+    return union_all(count(tables, own) for count, own in groups if own)
 
 
 def find_failures(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
@@ -192,6 +176,43 @@ def stored_test_failures(spark: SparkSession, data_dir: str, output: Output = No
     return table.read().where(F.isnotnull("failing_value"))
 
 
+def _count_keys(tables: Tables, tests: Mapping[int, ColumnTest]) -> DataFrame:
+    keys = union_all(
+        tables[test.model].select(
+            F.lit(number).alias("test_no"), F.col(test.column).cast("string").alias("value")
+        )
+        for number, test in tests.items()
+    )
+    # Dropping nulls last lets the tables be sized without reading their keys.
+    counted = count_by_key(keys, "value", "test_no").where(F.isnotnull("value"))
+    return counted.withColumnRenamed("count", "row_count").withColumn("has_parent", F.lit(False))
+
+
+def _count_suspects(tables: Tables, tests: Mapping[int, ColumnTest]) -> DataFrame:
+    cells = defaultdict(list)
+
+    def count(model: str, test_no: int, column: str, where: Column, is_parent: bool) -> None:
+        value = F.col(column).cast("string")
+        cells[model].append(
+            {"test_no": test_no, "value": value, "is_parent": is_parent, "counts": where}
+        )
+
+    for number, test in tests.items():
+        count(test.model, number, test.column, test.is_suspect(), is_parent=False)
+        if test.parent:
+            count(test.parent.name, number, test.parent.key, F.lit(True), is_parent=True)
+
+    # The first filter reaches the scan, which can then skip files without any suspect row.
+    values = union_all(
+        tables[model].where(any_of(cell["counts"] for cell in own)).select(one_row_each(*own))
+        for model, own in cells.items()
+    ).where("counts")
+    return values.groupBy("test_no", "value").agg(
+        F.count_if(~F.col("is_parent")).alias("row_count"),
+        F.bool_or("is_parent").alias("has_parent"),
+    )
+
+
 def _offences(tables: Tables, tests: Sequence[ColumnTest]) -> DataFrame:
     unique = [number for number, test in enumerate(tests) if test.kind == UNIQUE]
     tolerated_rows = F.col("test_no").isin(unique).cast("int")

@@ -3,8 +3,17 @@
 from datetime import timedelta
 
 import pytest
-
-from pledgemart.quality.column_tests import all_passed, data_test_suite, stored_test_failures
+from pyspark.sql import functions as F
+
+from pledgemart.quality.column_tests import (
+    UNIQUE,
+    ColumnTest,
+    all_passed,
+    count_values,
+    data_test_suite,
+    find_failures,
+    stored_test_failures,
+)
 from pledgemart.quality.freshness import all_fresh, source_freshness
 from pledgemart.quality.integrity import events_outside_pledges, required_column_audit
 from tests.support import at, records, values, write_export
@@ -56,6 +65,27 @@ def test_one_model_can_be_tested_alone(spark, tmp_path):
         data_test_suite(spark, export, "invoices")
 
 
+@pytest.mark.parametrize("rows", [2_000_000, 4_000_000])
+def test_more_keys_are_counted_by_more_tasks_and_not_by_larger_ones(spark, rows):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    counted = count_values({"log": session.range(rows)}, [ColumnTest("log", "id", UNIQUE)])
+    tasks = counted.groupBy(F.spark_partition_id()).count()
+    [(largest, total)] = values(tasks, F.max("count"), F.sum("count"))
+    assert largest < 800_000 and total == rows
+
+
+def test_hot_rare_and_null_keys_of_a_large_table_are_judged_exactly(spark):
+    key = "CASE WHEN id < 400000 THEN -1 WHEN id >= 700000 THEN id % 299998 END AS key"
+    tables = {"log": spark.range(1_000_000).selectExpr(key), "other": spark.range(-1, 2)}
+    tests = [ColumnTest("log", "key", UNIQUE), ColumnTest("other", "id", UNIQUE)]
+    assert values(find_failures(tables, tests), "model", "failing_value", "row_count") == [
+        ("log", "-1", 400_000),
+        ("log", "100004", 2),
+        ("log", "100005", 2),
+    ]
+
+
 def test_stored_failures_go_once_the_test_passes(spark, warehouse, tmp_path):
     broken = export_with(tmp_path / "broken", posts={})
     repaired = export_with(tmp_path / "repaired")
