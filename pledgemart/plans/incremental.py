@@ -26,11 +26,18 @@ from pledgemart.functions.dates import month_start
 from pledgemart.models.activity import ACTIVITY_TIMES, KEY, all_activity
 from pledgemart.models.mart import BY_MART_MONTH, creator_months, has_begun, mart_rows, mart_table
 from pledgemart.models.staging import stage
-from pledgemart.operators.joins import join_lookup, union_all
+from pledgemart.operators.joins import fits_broadcast, join_lookup, union_all
 from pledgemart.operators.spine import with_each_month
 from pledgemart.operators.upsert import upsert, with_merge_action
 from pledgemart.periods import AS_OF, Months
-from pledgemart.plans.progress import Progress, creator_digests, measure_progress
+from pledgemart.plans.progress import (
+    SNAPSHOTS,
+    Progress,
+    creator_digests,
+    measure_progress,
+    summarize_loads,
+    transaction_months,
+)
 from pledgemart.sources.raw import Tables, raw_tables
 from pledgemart.sources.schemas import LOADED_AT
 from pledgemart.sources.scratch import Scratch
@@ -88,15 +95,17 @@ class IncrementalMart:
         It is rebuilt if asked to, and whenever merging can't get there: if log rows have gone or
         come with load times already merged, or if a stopped refresh was of yet other inputs.
         """
-        merged = Progress.from_notes(self.mart.notes())
-        present, can_merge = measure_progress(raw, merged)
-        if full or not can_merge or not self._is_in_step(merged, present):
-            log.info("Rebuilding %s in full", self.mart.path)
-            self._rebuild(stage(raw), present)
-        elif present != merged:
-            self._merge(raw, merged, present)
-        else:
-            self.mart.sync_catalog()
+        merged = None if full else Progress.from_notes(self.mart.notes())
+        with Scratch(self.mart.spark) as scratch:
+            loads = scratch.materialize(summarize_loads(raw, merged))
+            present, can_merge = measure_progress(raw, loads, merged)
+            if not can_merge or not self._is_in_step(merged, present):
+                log.info("Rebuilding %s in full", self.mart.path)
+                self._rebuild(stage(raw), loads, present)
+            elif present != merged:
+                self._merge(raw, loads, merged, present)
+            else:
+                self.mart.sync_catalog()
         if self._digests.notes() != present.digests:
             self._digests.replace(creator_digests(raw), present.digests)
 
@@ -104,46 +113,47 @@ class IncrementalMart:
         has_usable_activity = self._activity.notes() in (merged.digests, present.digests)
         return has_usable_activity and self._digests.notes() == merged.digests
 
-    def _rebuild(self, staged: Tables, progress: Progress) -> None:
+    def _rebuild(self, staged: Tables, loads: DataFrame, progress: Progress) -> None:
         self._activity.replace(all_activity(staged), progress.digests)
-        times = staged["payment_transactions"].select("transaction_at")
-        rows = mart_rows(creator_months(staged["creators"], times), [self._activity.read()])
-        self.mart.replace(rows, asdict(progress))
+        cells = creator_months(staged["creators"], transaction_months(loads))
+        self.mart.replace(mart_rows(cells, [self._activity.read()]), asdict(progress))
 
-    def _merge(self, raw: Tables, merged: Progress, present: Progress) -> None:
-        staged, added = stage(raw), present.rows_since(merged, raw)
+    def _merge(self, raw: Tables, loads: DataFrame, merged: Progress, present: Progress) -> None:
+        staged, added = stage(raw), present.rows_since(merged, loads)
         with Scratch(self.mart.spark) as scratch:
             touched = _touched_cells(added, staged["pledges"])
             revised = touched.limit(0)
             if present.digests != merged.digests:
-                revised = scratch.materialize(self._cells_of_changed_creators(raw))
+                revised = scratch.materialize(self._cells_of_changed_creators(raw, loads))
             touched = scratch.materialize(touched.union(revised).distinct())
             recomputed = all_activity(_narrowed(staged, touched, scratch))
             recomputed = recomputed.join(touched, KEY, "left_semi")
             gone = self._activity.read().join(revised, KEY, "left_semi")
             upsert(self._activity, recomputed, KEY, gone, present.digests)
 
-            outdated = self._outdated_cells(staged["creators"], added, touched)
+            activity = self._activity.read()
+            outdated = self._outdated_cells(staged["creators"], activity, added, touched)
             renewed = staged["creators"].join(revised, "creator_id").where(has_begun())
             cells = outdated.join(revised, KEY, "left_anti").unionByName(renewed)
-            cells = scratch.materialize(cells)
-            activity = self._activity.read().join(cells, "creator_id", "left_semi")
+            cells = scratch.materialize(cells.select(*SNAPSHOTS["creators"], "month_start_date"))
+            activity = activity.join(cells, "creator_id", "left_semi")
             gone = self.mart.read().join(revised, KEY, "left_semi")
             upsert(self.mart, mart_rows(cells, [activity]), KEY, gone, asdict(present))
 
-    def _cells_of_changed_creators(self, raw: Tables) -> DataFrame:
+    def _cells_of_changed_creators(self, raw: Tables, loads: DataFrame) -> DataFrame:
         both = creator_digests(raw).unionByName(self._digests.read())
         unmatched = both.groupBy("creator_id", "digest").count().where(F.col("count") == 1)
-        times = raw["payment_transactions"].select("transaction_at")
-        return with_each_month(unmatched.select("creator_id").distinct(), times, "month_start_date")
+        changed = unmatched.select("creator_id").distinct()
+        return with_each_month(changed, transaction_months(loads), "month_start_date")
 
-    def _outdated_cells(self, creators: DataFrame, added: Tables, touched: DataFrame) -> DataFrame:
+    def _outdated_cells(
+        self, creators: DataFrame, activity: DataFrame, added: DataFrame, touched: DataFrame
+    ) -> DataFrame:
         """The creator-months whose mart rows have to be derived again, or for the first time."""
         is_stored = F.col("month_start_date").cast("string").isin(self.mart.months())
-        activity = self._activity.read().join(touched, "creator_id", "left_semi")
+        activity = activity.join(touched, "creator_id", "left_semi")
         corrected = _with_comparing_months(touched, activity).where(is_stored)
-        billed = _with_month("payment_transactions", added["payment_transactions"])
-        opened = creator_months(creators, billed.where(~is_stored).select("transaction_at"))
+        opened = creator_months(creators, transaction_months(added).where(~is_stored))
         return opened.unionByName(creators.join(corrected, "creator_id").where(has_begun()))
 
 
@@ -151,11 +161,10 @@ def _with_month(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn("month_start_date", month_start(ACTIVITY_TIMES[name]))
 
 
-def _touched_cells(added: Tables, pledges: DataFrame) -> DataFrame:
+def _touched_cells(added: DataFrame, pledges: DataFrame) -> DataFrame:
     """The creator-months that new rows count in; a transaction also counts for its pledge's."""
-    dated = {name: _with_month(name, rows) for name, rows in added.items()}
-    bills = dated["payment_transactions"].select("pledge_id", "month_start_date").distinct()
-    sources = [*dated.values(), bills.join(pledges, "pledge_id")]
+    bills = added.select("pledge_id", "month_start_date").distinct()
+    sources = [added, bills.join(pledges, "pledge_id")]
     return union_all(rows.select(*KEY) for rows in sources).dropna().distinct()
 
 
@@ -175,7 +184,7 @@ def _with_comparing_months(touched: DataFrame, activity: DataFrame) -> DataFrame
 
 
 def _narrowed(staged: Tables, touched: DataFrame, scratch: Scratch) -> Tables:
-    """The staged tables without rows that can't count in any touched creator-month."""
+    """The staged tables, cut down but with every row that counts in a touched creator-month."""
     months = months_of(touched, "month_start_date")
     opening = F.lit(min(months, default=None)).cast("timestamp")
     close = F.add_months(F.lit(max(months, default=None)), 1).cast("timestamp")
@@ -190,15 +199,15 @@ def _narrowed(staged: Tables, touched: DataFrame, scratch: Scratch) -> Tables:
 
     creators = touched.select("creator_id").distinct()
     pledges = join_lookup(staged["pledges"], creators, ["creator_id"], "left_semi")
-    pledges = scratch.materialize(pledges)
-    theirs, others = (
-        join_lookup(in_range("payment_transactions"), creators, ["creator_id"], how)
-        for how in ("left_semi", "left_anti")
-    )
-    misbooked = join_lookup(others, pledges.select("pledge_id"), ["pledge_id"], "left_semi")
+    pledges = scratch.materialize(pledges.select(SNAPSHOTS["pledges"]))
+    transactions, pledge_ids = in_range("payment_transactions"), pledges.select("pledge_id")
+    # Picking transactions through a shuffle would move more than adding all of them up does.
+    if fits_broadcast(creators) and fits_broadcast(pledge_ids):
+        is_theirs = F.col("creator_id").isin(creators) | F.col("pledge_id").isin(pledge_ids)
+        transactions = transactions.where(is_theirs)
     narrowed = {
         "pledges": pledges,
-        "payment_transactions": theirs.unionByName(misbooked),
+        "payment_transactions": transactions,
         "posts": in_cells("posts"),
         "engagement_events": in_cells("engagement_events"),
     }

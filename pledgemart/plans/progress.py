@@ -9,15 +9,16 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pledgemart.functions.columns import fingerprint
+from pledgemart.functions.columns import aliased, any_of, fingerprint, sum_if
+from pledgemart.functions.dates import month_start
 from pledgemart.models.activity import ACTIVITY_TIMES
 from pledgemart.operators.joins import join_lookup, union_all
 from pledgemart.sources.raw import Tables
-from pledgemart.sources.schemas import LOADED_AT
+from pledgemart.sources.schemas import LOADED_AT, TRANSACTIONS
 from pledgemart.sources.stored import Notes, partition_of
 
 # The columns that the mart takes from the tables whose present state applies to all its months.
-_SNAPSHOTS = {
+SNAPSHOTS = {
     "creators": [
         "creator_id",
         "creator_name",
@@ -69,29 +70,53 @@ class Progress:
         positions = {name: LogPosition(**noted) for name, noted in notes["positions"].items()}
         return cls(notes["digests"], positions)
 
-    def rows_since(self, earlier: Progress, raw: Tables) -> Tables:
-        """The log rows that may be new; one new unstamped row means all those of its month."""
-        added = {}
+    def rows_since(self, earlier: Progress, loads: DataFrame) -> DataFrame:
+        """The `loads` that may be new; one new unstamped row means all those of its month."""
+        tests = [F.col("is_later")]
         for name, now in self.positions.items():
             then = earlier.positions[name]
             grown = [month for month, _ in now.unstamped_rows.items() - then.unstamped_rows.items()]
-            is_unstamped = F.isnull(LOADED_AT) & _month_label(name).isin(grown)
-            added[name] = raw[name].where(then.is_later() | is_unstamped)
-        return added
+            tests.append((F.col("name") == name) & _unstamped_month().isin(grown))
+        return loads.where(any_of(tests))
 
 
-def measure_progress(raw: Tables, merged: Progress | None) -> tuple[Progress, bool]:
-    """The state of the inputs, and whether the logs have only gained new rows since `merged`."""
+def summarize_loads(raw: Tables, merged: Progress | None) -> DataFrame:
+    """The rows of the logs, counted in one pass under each log's `name`.
+
+    Rows that may have come since `merged` are counted per creator, month and pledge, which is all
+    that a refresh needs to know of them. Of the others, only transactions keep their month.
+    """
+    known = merged.positions if merged else {}
+    return union_all(_summary(raw[name], name, known.get(name)) for name in ACTIVITY_TIMES)
+
+
+def transaction_months(loads: DataFrame) -> DataFrame:
+    """The `month_start_date` of the transactions among summarized loads, with repeats."""
+    return loads.where(F.col("name") == TRANSACTIONS.name).select("month_start_date")
+
+
+def measure_progress(
+    raw: Tables, loads: DataFrame, merged: Progress | None
+) -> tuple[Progress, bool]:
+    """The state of the inputs, and whether the logs have only gained new rows since `merged`.
+
+    The logs are not read again: `loads` is what `summarize_loads` made of them.
+    """
     known = merged.positions if merged else dict.fromkeys(ACTIVITY_TIMES, LogPosition())
-    summaries = {name: _summary(raw[name], name, position) for name, position in known.items()}
-    for name, columns in _SNAPSHOTS.items():
-        summaries[name] = raw[name].select(fingerprint(columns).alias("digest"))
-    labelled = (summary.withColumn("name", F.lit(name)) for name, summary in summaries.items())
+    logs = loads.groupBy("name", _unstamped_month().alias("month")).agg(
+        F.sum("rows").alias("rows"),
+        F.max("through").cast("string").alias("through"),
+        sum_if(F.col("is_later"), "rows").alias("later"),
+    )
+    snapshots = (
+        raw[name].select(F.lit(name).alias("name"), fingerprint(columns).alias("digest"))
+        for name, columns in SNAPSHOTS.items()
+    )
     found = defaultdict(list)
-    for row in union_all(labelled).collect():
+    for row in union_all([logs, *snapshots]).collect():
         found[row.name].append(row)
 
-    digests = {name: found[name][0].digest for name in _SNAPSHOTS}
+    digests = {name: found[name][0].digest for name in SNAPSHOTS}
     positions = {name: _position(found[name]) for name in known}
 
     def has_only_grown(name: str) -> bool:
@@ -107,23 +132,32 @@ def measure_progress(raw: Tables, merged: Progress | None) -> tuple[Progress, bo
 
 def creator_digests(raw: Tables) -> DataFrame:
     """Per creator, a `digest` each of what the mart takes from their account and their pledges."""
-    creators, tiers, pledges = (raw[name].select(columns) for name, columns in _SNAPSHOTS.items())
+    creators, tiers, pledges = (raw[name].select(columns) for name, columns in SNAPSHOTS.items())
     used = creators, join_lookup(pledges, tiers, ["tier_id"], "left")
     return union_all(
         rows.groupBy("creator_id").agg(fingerprint(rows.columns).alias("digest")) for rows in used
     )
 
 
-def _month_label(name: str) -> Column:
-    return partition_of(ACTIVITY_TIMES[name]).cast("string")
-
-
-def _summary(log: DataFrame, name: str, known: LogPosition) -> DataFrame:
-    """One row for all stamped rows of a log, and one per `month` for the unstamped ones."""
-    return log.groupBy(F.when(F.isnull(LOADED_AT), _month_label(name)).alias("month")).agg(
-        F.count("*").alias("rows"),
-        F.max(LOADED_AT).cast("string").alias("through"),
-        F.count_if(known.is_later()).alias("later"),
+def _unstamped_month() -> Column:
+    return F.when(F.col("is_unstamped"), partition_of("month_start_date").cast("string"))
+
+
+def _summary(log: DataFrame, name: str, known: LogPosition | None) -> DataFrame:
+    """One log's part of `summarize_loads`; without a known position, no row counts as new."""
+    is_unstamped, month = F.isnull(LOADED_AT), month_start(ACTIVITY_TIMES[name])
+    is_later = known.is_later() if known else F.lit(False)
+    may_be_new = (is_later | is_unstamped) if known else F.lit(False)
+    groups = {
+        "is_unstamped": is_unstamped,
+        "is_later": is_later,
+        "creator_id": F.when(may_be_new, F.col("creator_id")),
+        "month_start_date": F.when(is_later | is_unstamped, month),
+    }
+    if name == TRANSACTIONS.name:
+        groups |= {"month_start_date": month, "pledge_id": F.when(may_be_new, F.col("pledge_id"))}
+    return log.groupBy(*aliased(groups)).agg(
+        F.lit(name).alias("name"), F.count("*").alias("rows"), F.max(LOADED_AT).alias("through")
     )
 
 

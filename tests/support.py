@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -106,6 +106,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of all that is written to Parquet inside the block."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
 @contextmanager
 def stop_before_publishing(table: str, step: str = "publish") -> Iterator[None]:
     """Make the job inside the block fail when it reaches one step of writing the named table."""

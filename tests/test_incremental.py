@@ -1,10 +1,12 @@
 """Merging loads into the stored mart and pledge tables. All records are made up."""
 
 import logging
+import re
 
 import pytest
 
-from pledgemart.models.mart import MART
+from pledgemart.models.activity import ACTIVITY_TIMES
+from pledgemart.models.mart import MART, load_mart
 from pledgemart.plans.incremental import IncrementalMart
 from pledgemart.plans.pledge_changes import (
     current_table,
@@ -13,6 +15,7 @@ from pledgemart.plans.pledge_changes import (
     pledge_upsert,
 )
 from pledgemart.sources.raw import raw_tables
+from pledgemart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import (
     add_file,
@@ -20,6 +23,7 @@ from tests.support import (
     stop_before_publishing,
     values,
     write_export,
+    written_plans,
 )
 
 
@@ -126,6 +130,45 @@ def test_changed_pledges_and_accounts_recompute_only_their_creators(export, targ
     assert last_written(target) == [("bob", 3), ("bob", 4), ("bob", 5)]
 
 
+def test_a_merge_scans_a_log_once_for_news_and_once_per_section(export, refresh):
+    add_file(export, "payment_transactions", [payment("ann", "2024-06-09", "2024-06-10")])
+    with written_plans() as plans:
+        assert not refresh()
+    scanned = re.findall(r"FileScan .*/(\w+)\.parquet\]", "\n".join(plans))
+    scans = {name: scanned.count(name) for name in ACTIVITY_TIMES}
+    assert scans == {"payment_transactions": 3, "posts": 2, "engagement_events": 2}
+
+
+@pytest.mark.parametrize("session", ["spark", "spark_at_scale"])
+def test_odd_rows_are_merged_as_a_rebuild_counts_them(request, tmp_path, export, caplog, session):
+    spark = request.getfixturevalue(session)
+    target = IncrementalMart(Warehouse(spark, str(tmp_path / "warehouse"), in_catalog=False))
+    target.refresh(raw_tables(spark, str(export)))
+
+    late = payment("ann", "2024-03-09", "2024-07-01")
+    odd = [
+        late,
+        late,
+        late | {"creator_id": "stranger"},
+        late | {"creator_id": None, "_loaded_at": None},
+        late | {"pledge_id": None},
+        late | {"creator_id": None, "pledge_id": None, "transaction_at": "2024-06-01"},
+    ]
+    add_file(export, "payment_transactions", odd)
+    event = {"creator_id": "ann", "patron_id": None, "event_at": "2024-05-02"}
+    add_file(export, "engagement_events", [event, event, event | {"creator_id": None}])
+    rebuilt = values(load_mart(spark, str(export)).drop("updated_at"))
+
+    # A row without a time falls in no month, so merging it changes nothing.
+    add_file(export, "payment_transactions", [payment("ann", None, None)])
+    caplog.clear()
+    with caplog.at_level(logging.INFO, "pledgemart"):
+        target.refresh(raw_tables(spark, str(export)))
+
+    assert "Rebuilding" not in caplog.text
+    assert values(target.mart.read().drop("updated_at")) == rebuilt
+
+
 @pytest.mark.parametrize(
     ("job", "table"), [(pledge_upsert, current_table), (pledge_history, history_table)]
 )
