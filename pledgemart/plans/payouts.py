creator_payout_close: shuffle the transactions once

Symptom: Closing 24 months shuffled 366 MB for 0.04 GB of transactions.
Evidence: 340 MB of that were whole transaction rows, shuffled four times. Each of the two runs went through the history again, first by id and month and then by id.
Fix: Bookings per creator and month are worked out once for all runs, after a single shuffle by id. Hot ids are thinned out before it. Each run still continues from the stored ledger.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 700 -> 532 s, shuffle 4.01 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.49 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 470 -> 386 MB; at 6 GB of input CPU 2772 -> 1524 s, shuffle 25.43 -> 8.89 GB, spill 6.61 -> 0.00 GB, read 3.57 -> 2.94 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1007 -> 403 MB; with hot keys, at 1 GB of input CPU 689 -> 468 s, shuffle 3.91 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.47 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 386 MB.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,11 +14,12 @@ from pledgemart.functions.columns import any_of, one_row_each, sums
 from pledgemart.functions.dates import month_date, month_number
 from pledgemart.functions.money import cents, dollars
 from pledgemart.models.mart import BY_MART_MONTH
-from pledgemart.operators.joins import union_all
+from pledgemart.operators.joins import HotKeys, union_all
 from pledgemart.operators.ranking import latest_per_key
 from pledgemart.periods import AS_OF, Months
 from pledgemart.sources.raw import read_raw
 from pledgemart.sources.schemas import LOADED_AT, TRANSACTIONS
+from pledgemart.sources.scratch import Scratch
 from pledgemart.sources.stored import StoredTable
 from pledgemart.sources.warehouse import MARTS, Output, Warehouse
 
@@ -41,13 +43,18 @@ def creator_payout_close(
     """
     ledger, due = ledger_table(Warehouse.at(spark, output)), Months.before(as_of)
     transactions = read_raw(spark, data_dir, TRANSACTIONS)
-    for first in range(ledger.notes().get(_NEXT_MONTH, due.first), due.last + 1, months_per_run):
-        months = Months(first, min(first + months_per_run - 1, due.last))
-        bookings = [_bookings(transactions, months)]
-        if ledger.exists():
-            bookings.append(_brought_forward(ledger.read(), first))
-        closed = _close(union_all(bookings), months)
-        ledger.replace_months(closed, [], {_NEXT_MONTH: months.last + 1})
+    unclosed = Months(ledger.notes().get(_NEXT_MONTH, due.first), due.last)
+    if unclosed.first > unclosed.last:
+        return ledger.read()
+    with Scratch(spark) as scratch:
+        monthly = scratch.materialize(_bookings(transactions, unclosed))
+        for first in range(unclosed.first, unclosed.last + 1, months_per_run):
+            months = Months(first, min(first + months_per_run - 1, unclosed.last))
+            bookings = [_for_run(monthly, months)]
+            if ledger.exists():
+                bookings.append(_brought_forward(ledger.read(), first))
+            closed = _close(union_all(bookings), months)
+            ledger.replace_months(closed, [], {_NEXT_MONTH: months.last + 1})
     return ledger.read()
 
 
@@ -58,8 +65,9 @@ def ledger_table(warehouse: Warehouse) -> StoredTable:
 
 
 def _bookings(transactions: DataFrame, months: Months) -> DataFrame:
-    """Each state of a transaction enters at the close that first knows it, and undoes the last.
+    """What is `earned` and `reversed` per creator and month, and the `change` of their total.
 
+    Each state of a transaction enters at the close that first knows it, and undoes the last.
     All that was known before the first of the months is booked in that month.
     """
     net, dated = F.zeroifnull(cents("net_amount_usd")), month_number("transaction_at")
@@ -67,19 +75,20 @@ def _bookings(transactions: DataFrame, months: Months) -> DataFrame:
     is_reversal = F.col("transaction_type").isin("refund", "chargeback") & went_through
     # A row that is loaded at the very instant of a close is in time for it.
     loaded = month_number(F.timestamp_micros(F.unix_micros(LOADED_AT) - 1))
-    known = transactions.withColumn("month", F.greatest(dated, loaded, F.lit(months.first)))
+    month = F.greatest(dated, loaded, F.lit(months.first))
+    known = transactions.withColumns({"dated": dated, "month": month})
     known = known.where((F.col("transaction_at") < months.close) & (F.col("month") <= months.last))
 
-    newness = [LOADED_AT, *TRANSACTIONS.columns[1:]]
+    # The last column to break a tie is the time, of which only the month can change a booking.
+    newness = [LOADED_AT, *TRANSACTIONS.columns[1:-1], "dated"]
     state = F.struct(
         *newness,
-        dated.alias("dated"),
         F.when(is_revenue(), net).otherwise(0).alias("earned"),
         F.when(is_reversal, F.abs(net)).otherwise(0).alias("reversed"),
     )
     closes = Window.partitionBy("transaction_id").orderBy("month")
     states = (
-        latest_per_key(known, ["transaction_id", "month"], newness)
+        _latest_per_close(known, newness, HotKeys(transactions, ["transaction_id"]))
         .withColumn("now", F.max(state).over(closes))
         .withColumn("then", F.lag("now").over(closes))
     )
@@ -91,8 +100,32 @@ def _bookings(transactions: DataFrame, months: Months) -> DataFrame:
         {"creator_id": then.creator_id, "change": then.reversed - then.earned}
         | dict.fromkeys(entering, 0),
     )
-    booked = states.select("month", entries, F.lit(0).alias("old_debt"))
-    return booked.where(F.isnotnull("creator_id"))
+    booked = states.select("month", entries).where(F.isnotnull("creator_id"))
+    return booked.groupBy("creator_id", "month").agg(*sums("earned", "reversed", "change"))
+
+
+def _latest_per_close(known: DataFrame, newness: Sequence[str], hot: HotKeys) -> DataFrame:
+    """The latest row of each transaction and `month`, with a transaction's months in one task.
+
+    Few ids repeat, so rows are shuffled as they are, and by id alone: comparing the months then
+    takes no second shuffle. Only hot ids are thinned out first, so that none floods a task.
+    """
+    key, is_hot = ["transaction_id", "month"], hot.key_hash.isin(list(hot.salts))
+    thinned = known.where(~is_hot).unionByName(latest_per_key(known.where(is_hot), key, newness))
+    return latest_per_key(thinned.repartition("transaction_id"), key, newness)
+
+
+def _for_run(bookings: DataFrame, months: Months) -> DataFrame:
+    """The bookings up to a run's last month; earlier ones only change the total of its first."""
+    month = F.col("month")
+    is_open = (month >= months.first).cast("int")
+    return bookings.where(month <= months.last).select(
+        "creator_id",
+        F.greatest(month, F.lit(months.first)).alias("month"),
+        *((F.col(name) * is_open).alias(name) for name in ("earned", "reversed")),
+        "change",
+        F.lit(0).alias("old_debt"),
+    )
 
 
 def _brought_forward(ledger: DataFrame, month: int) -> DataFrame:

@@ -1,7 +1,16 @@
 """The payout ledger, on made-up transactions whose figures were worked out by hand."""
 
+import pytest
+
 from pledgemart.plans.payouts import creator_payout_close, ledger_table
-from tests.support import add_file, at, records, stop_before_publishing, values
+from tests.support import (
+    add_file,
+    at,
+    records,
+    stop_before_publishing,
+    values,
+    written_plans,
+)
 
 TRANSACTIONS = """
 transaction_id | transaction_type | transaction_status | net_amount_usd | transaction_at | _loaded_at
@@ -29,3 +38,44 @@ def test_debts_are_carried_and_closed_months_never_change(spark, warehouse, tmp_
         close("2024-06-01")
     for _ in range(2):
         assert close("2024-06-01") == [*closed, (3, 0, 0, 1, 0, -12), (4, 15, 0, 0, 3, 0)]
+
+
+def test_all_runs_share_one_shuffle_of_the_transactions(spark, warehouse, tmp_path):
+    add_file(tmp_path, "payment_transactions", records(TRANSACTIONS))
+    with written_plans() as plans:
+        for _ in range(2):
+            creator_payout_close(spark, str(tmp_path), warehouse)
+    assert ledger_table(warehouse).current().number == 2
+    assert "".join(plans).count("Exchange hashpartitioning(transaction_id") == 1
+
+
+ODD_ROWS = """
+transaction_id | patron_id | creator_id | net_amount_usd | transaction_at | _loaded_at
+               | a         | ann        | 1              | 2024-01-05     | 2024-01-05
+               | a         | ann        | 2              | 2024-01-06     | 2024-02-06
+tied           | b         | ann        | 10             | 2024-01-07     |
+tied           | a         | ann        | 20             | 2024-02-07     |
+redated        | a         | bob        | 100            | 2024-01-31     |
+redated        | a         | bob        | 100            | 2024-02-01     |
+disowned       | a         | bob        | 1000           | 2024-01-08     | 2024-01-08
+disowned       | a         |            | 1000           | 2024-01-08     | 2024-03-08
+no_amount      | a         | ann        |                | 2024-03-09     | 2024-03-09
+no_time        | a         | ann        | 5              |                | 2024-01-10
+"""
+
+
+@pytest.mark.parametrize(("session", "months_per_run"), [("spark", 22), ("spark_at_scale", 24)])
+def test_null_tied_and_hot_ids_count_once(request, tmp_path, session, months_per_run):
+    collected = {"transaction_type": "pledge_payment", "transaction_status": "succeeded"}
+    rows = [row | collected for row in records(ODD_ROWS)]
+    add_file(tmp_path, "payment_transactions", rows + 20 * rows[:4])
+    ledger = creator_payout_close(
+        request.getfixturevalue(session), str(tmp_path), None, at("2024-04-01"), months_per_run
+    )
+    assert [(creator, month.month, *amounts) for creator, month, *amounts in values(ledger)] == [
+        ("ann", 1, 11, 0, 0, 11, 0),
+        ("ann", 2, 0, 0, 1, 1, 0),
+        ("bob", 1, 1100, 0, 0, 1100, 0),
+        ("bob", 2, 100, 0, -100, 0, 0),
+        ("bob", 3, 0, 0, -1000, 0, -1000),
+    ]
