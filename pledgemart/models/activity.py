@@ -56,7 +56,9 @@ class Section(Flag):
     ALL = PLEDGES | TIERS | PAYMENTS | CONTENT | ENGAGEMENT
 
 
-def activity_by_section(staged: Tables, sections: Section = Section.ALL) -> list[DataFrame]:
+def activity_by_section(
+    staged: Tables, sections: Section = Section.ALL, distinct_mrr: bool = False
+) -> list[DataFrame]:
     """For each section, one row per creator id, known or not, and month with such activity."""
     parts = []
     if Section.MRR in sections:
@@ -64,7 +66,7 @@ def activity_by_section(staged: Tables, sections: Section = Section.ALL) -> list
         if Section.PLEDGES not in sections:
             pledges = pledges.where(is_active())
         tiers = staged["tiers"] if Section.TIERS in sections else None
-        parts.append(monthly_billings(pledges, staged["payment_transactions"], tiers))
+        parts.append(monthly_billings(pledges, staged["payment_transactions"], tiers, distinct_mrr))
     if Section.PAYMENTS in sections:
         parts.append(monthly_payments(staged["payment_transactions"]))
     if Section.CONTENT in sections:
@@ -76,18 +78,24 @@ def activity_by_section(staged: Tables, sections: Section = Section.ALL) -> list
 
 def all_activity(staged: Tables) -> DataFrame:
     """All sections in one table; a section's measures are null in a month without its activity."""
-    rows = union_all(activity_by_section(staged))
+    rows = union_all(activity_by_section(staged, distinct_mrr=True))
     return rows.groupBy(*KEY).agg(*sums(*rows.drop(*KEY).columns))
 
 
 def monthly_billings(
-    pledges: DataFrame, transactions: DataFrame, tiers: DataFrame | None = None
+    pledges: DataFrame,
+    transactions: DataFrame,
+    tiers: DataFrame | None = None,
+    distinct_mrr: bool = True,
 ) -> DataFrame:
     """Patrons and MRR over the pledges with a transaction in the month, by the pledge's creator.
 
     Two things follow from the definition of the mart. A pledge's amount counts once per
     transaction row of any kind, so a retry doubles it. And a pledge is classed by its status
     today, also in past months; `operators.balances` gives the point-in-time view.
+
+    With `distinct_mrr`, MRR is also given with each pledge counted once. That takes one more
+    shuffle of the transactions, to count them per pledge and month.
     """
     classes = {
         "active_patrons": is_active(),
@@ -104,7 +112,11 @@ def monthly_billings(
     in_class = {name: F.bit_get("classes", F.lit(bit)) for bit, name in enumerate(classes)}
     terms = pledges.withColumns({"amount": cents("pledge_amount_usd"), "classes": bits})
 
-    bills = transactions.groupBy("pledge_id", _month("transaction_at")).count()
+    bills = transactions.select("pledge_id", _month("transaction_at"))
+    if distinct_mrr:
+        bills = bills.groupBy(*bills.columns).count().join(terms, "pledge_id")
+    else:
+        bills = join_lookup(bills, terms, ["pledge_id"]).withColumn("count", F.lit(1))
     billed = F.col("amount") * F.col("count")
     amounts = {
         "gross_mrr_cents": F.sum(billed * in_class["active_patrons"]),
@@ -114,10 +126,10 @@ def monthly_billings(
         "billed_cents": F.sum(billed),
         "billings": F.sum("count"),
     }
-    patrons = (
-        bills.join(terms, "pledge_id")
-        .groupBy(*KEY, "patron_id")
-        .agg(F.bit_or("classes").alias("classes"), *aliased(amounts))
+    if not distinct_mrr:
+        del amounts["distinct_mrr_cents"]
+    patrons = bills.groupBy(*KEY, "patron_id").agg(
+        F.bit_or("classes").alias("classes"), *aliased(amounts)
     )
     return patrons.groupBy(*KEY).agg(
         F.count("*").alias("total_patrons"),

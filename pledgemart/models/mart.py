@@ -49,7 +49,7 @@ def creator_monthly_performance(
 ) -> DataFrame:
     """Rebuild the mart from the raw tables, replace the stored one and return its rows."""
     table = mart_table(Warehouse.at(spark, output))
-    table.replace(build_mart(staged_tables(spark, data_dir)))
+    table.replace(build_mart(staged_tables(spark, data_dir), laid_out_for=table), is_laid_out=True)
     return table.read()
 
 
@@ -91,7 +91,9 @@ def load_latest_month(spark: SparkSession, data_dir: str, sections: Section) ->
     return build_mart(LazyTables(narrowed), sections)
 
 
-def build_mart(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
+def build_mart(
+    staged: Tables, sections: Section = Section.ALL, laid_out_for: StoredTable | None = None
+) -> DataFrame:
     """The mart over staged tables, with the columns that the given sections allow.
 
     Billings and payments each scan the transactions. Where both are wanted, the payment totals
@@ -105,7 +107,7 @@ def build_mart(staged: Tables, sections: Section = Section.ALL) -> DataFrame:
         times = totals.select("month_start_date")
     else:
         parts, times = activity_by_section(staged, sections), transactions.select("transaction_at")
-    return mart_rows(creator_months(staged["creators"], times), parts, sections)
+    return mart_rows(creator_months(staged["creators"], times), parts, sections, laid_out_for)
 
 
 def creator_months(creators: DataFrame, times: DataFrame) -> DataFrame:
@@ -119,16 +121,24 @@ def has_begun() -> Column:
 
 
 def mart_rows(
-    cells: DataFrame, activity: Iterable[DataFrame], sections: Section = Section.ALL
+    cells: DataFrame,
+    activity: Iterable[DataFrame],
+    sections: Section = Section.ALL,
+    laid_out_for: StoredTable | None = None,
 ) -> DataFrame:
     """The mart's rows for some `creator_months`, given those creators' activity in all months.
 
     `updated_at` is the time of this call, the same in all rows however often they are computed.
+    Rows that are `laid_out_for` a table are shuffled into its files before the key, the decimal
+    amounts and the rates are derived, which double their size.
     """
     for part in activity:
         if Section.PLEDGES in sections and "gross_mrr_cents" in part.columns:
             part = with_previous(part)
         cells = cells.join(part, KEY, "left")
+    if laid_out_for is not None:
+        # Sorting here spares the writer its own sort by month, which would hold the wide rows.
+        cells = laid_out_for.lay_out(cells).sortWithinPartitions("month_start_date")
     values = {
         "creator_month_key": F.md5(F.concat_ws("-", *KEY)),
         **{name: F.col(name) for name in (*KEY, "creator_name", "plan_type")},

@@ -59,8 +59,8 @@ def _publish_time_spine(warehouse: Warehouse, data_dir: str, run: Run) -> None:
 
 
 def _publish_mart(warehouse: Warehouse, data_dir: str, run: Run) -> None:
-    staged = staged_tables(warehouse.spark, data_dir, run.as_of)
-    run.write_once(mart_table(warehouse), build_mart(staged))
+    staged, table = staged_tables(warehouse.spark, data_dir, run.as_of), mart_table(warehouse)
+    run.write_once(table, build_mart(staged, laid_out_for=table), is_laid_out=True)
 
 
 # In dependency order: a model comes after all that it needs.

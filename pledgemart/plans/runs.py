@@ -28,10 +28,10 @@ class Run:
         table.sync_catalog()
         return True
 
-    def write_once(self, table: StoredTable, rows: DataFrame) -> None:
+    def write_once(self, table: StoredTable, rows: DataFrame, is_laid_out: bool = False) -> None:
         """Replace a table's content, unless an earlier attempt of this run has done so."""
         if not self.has_written(table):
-            table.replace(rows, self._stamp)
+            table.replace(rows, self._stamp, is_laid_out)
 
     @property
     def _stamp(self) -> Notes:

@@ -160,11 +160,37 @@ class StoredTable:
         found = pick(self._scan(version)).select(WRITE_ID, F.col(column).cast("string")).distinct()
         return [f"{WRITE_ID}={write}/{column}={month}" for write, month in found.collect()]
 
-    def draft(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> Version:
-        """Write rows as the next version without publishing it."""
+    def lay_out(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
+        """Spread rows over evenly sized files: small months share a task, a large one is split.
+
+        Rows that the keys don't tell apart are spread by the input partition that they come from.
+        """
+        month, origin = [], F.spark_partition_id()
+        if self.partitioning:
+            month = [self.partitioning.column]
+            cluster_by = cluster_by or self.partitioning.cluster_by
+            rows = rows.withColumn(self.partitioning.column, partition_of(self.partitioning.time))
+        if cluster_by:
+            order = [*month, *cluster_by]
+            ranges = rows.withColumn("_origin", origin).repartitionByRange(*order, "_origin")
+            return ranges.drop("_origin").sortWithinPartitions(*order)
+        if self.partitioning:
+            rows = rows.withColumn("_origin", F.when(F.isnull(self.partitioning.time), origin))
+            return rows.hint("rebalance", *month, "_origin").drop("_origin")
+        return rows.hint("rebalance")
+
+    def draft(
+        self, rows: DataFrame, cluster_by: Sequence[str] = (), is_laid_out: bool = False
+    ) -> Version:
+        """Write rows as the next version without publishing it.
+
+        A caller that derives wide rows from narrow ones can pass the narrow ones through `lay_out`
+        itself, and say with `is_laid_out` that the wide ones need no shuffle.
+        """
         previous, write_id = self.current(), uuid.uuid4().hex
         column = self.partitioning.column if self.partitioning else None
-        laid_out, folders = self._lay_out(rows, cluster_by), [f"{WRITE_ID}={write_id}"]
+        laid_out = rows if is_laid_out else self.lay_out(rows, cluster_by)
+        folders = [f"{WRITE_ID}={write_id}"]
         if self.is_keyed:
             share = F.pmod(F.xxhash64(self.partitioning.key), F.lit(UNDATED_FOLDERS))
             suffix = F.when(F.isnull(self.partitioning.time), share)
@@ -195,9 +221,11 @@ class StoredTable:
         if self._register:
             self._register(self._published())
 
-    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make the rows the table's whole content."""
-        self.publish(self.draft(rows), notes)
+    def replace(
+        self, rows: DataFrame, notes: Notes | None = None, is_laid_out: bool = False
+    ) -> None:
+        """Make the rows the table's whole content; see `draft` for `is_laid_out`."""
+        self.publish(self.draft(rows, (), is_laid_out), notes)
 
     def replace_months(
         self, rows: DataFrame, months: Collection[str], notes: Notes | None = None
@@ -256,22 +284,3 @@ class StoredTable:
         if version is None:
             raise FileNotFoundError(f"No table has been published at {self.path}")
         return version
-
-    def _lay_out(self, rows: DataFrame, cluster_by: Sequence[str]) -> DataFrame:
-        """Spread rows over evenly sized files: small months share a task, a large one is split.
-
-        Rows that the keys don't tell apart are spread by the input partition that they come from.
-        """
-        month, origin = [], F.spark_partition_id()
-        if self.partitioning:
-            month = [self.partitioning.column]
-            cluster_by = cluster_by or self.partitioning.cluster_by
-            rows = rows.withColumn(self.partitioning.column, partition_of(self.partitioning.time))
-        if cluster_by:
-            order = [*month, *cluster_by]
-            ranges = rows.withColumn("_origin", origin).repartitionByRange(*order, "_origin")
-            return ranges.drop("_origin").sortWithinPartitions(*order)
-        if self.partitioning:
-            rows = rows.withColumn("_origin", F.when(F.isnull(self.partitioning.time), origin))
-            return rows.hint("rebalance", *month, "_origin").drop("_origin")
-        return rows.hint("rebalance")

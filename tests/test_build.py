@@ -1,13 +1,23 @@
 """Selecting, building and resuming the models."""
 
+import re
+
 import pytest
 
 from pledgemart.models.mart import MART, mart_table
 from pledgemart.plans import build
 from pledgemart.plans.build import BuildError, csv_to_mart_run, daily_build, select_models
 from pledgemart.sources.schemas import RAW_TABLES
-from pledgemart.sources.warehouse import MARTS, RAW, STAGING
-from tests.support import add_file, assert_matches_statement, at, stop_before_publishing, values
+from pledgemart.sources.warehouse import MARTS, RAW, STAGING, Warehouse
+from tests.support import (
+    add_file,
+    assert_matches_statement,
+    at,
+    stop_before_publishing,
+    values,
+    write_export,
+    written_plans,
+)
 
 
 @pytest.mark.parametrize(
@@ -57,6 +67,36 @@ def test_a_failure_skips_its_dependants_and_the_run_can_resume(spark, warehouse,
     assert warehouse.table(MARTS, "time_spine").current().number == 1
 
 
+def test_bills_are_shuffled_once_and_finished_rows_never(spark_at_scale, warehouse, small_export):
+    target = Warehouse(spark_at_scale, warehouse.root, warehouse.prefix)
+    with written_plans() as plans:
+        daily_build(spark_at_scale, small_export, target, select=[MART])
+    after_deriving, before = plans[-1].split("md5(")
+    assert "Exchange" not in after_deriving and "REBALANCE" in before
+    assert len(re.findall(r"Exchange hashpartitioning\(pledge_id", before)) == 2
+
+    mart = mart_table(target)
+    assert len(mart.read().inputFiles()) == len(mart.months())
+    assert_matches_statement(mart.read(), MART, small_export)
+
+
+def test_null_repeated_and_hot_pledge_ids_count_row_by_row(spark_at_scale, warehouse, tmp_path):
+    # These records are made up.
+    active = {"creator_id": "ann", "pledge_status": "active", "pledge_amount_usd": 10}
+    patrons = [("hot", "pat"), ("twice", None), ("twice", None), (None, "sam")]
+    billed = 50 * ["hot"] + 20 * [None] + ["twice", "unknown"]
+    export = write_export(
+        tmp_path / "export",
+        creators=2 * [{"creator_id": "ann", "first_pledge_received_at": "2020-01-01"}],
+        pledges=[active | {"pledge_id": pledge, "patron_id": patron} for pledge, patron in patrons],
+        payment_transactions=[{"pledge_id": pledge} for pledge in billed],
+    )
+    target = Warehouse(spark_at_scale, warehouse.root, warehouse.prefix)
+    daily_build(spark_at_scale, export, target, select=[MART])
+    figures = "active_patrons", "gross_mrr_usd", "avg_pledge_amount_usd"
+    assert values(mart_table(target).read(), *figures) == 2 * [(2, 520, 10)]
+
+
 def test_a_stopped_setup_resumes_without_loading_again(spark, warehouse, small_export):
     with stop_before_publishing(MART):
         csv_to_mart_run(spark, small_export, warehouse, run_id="first")
